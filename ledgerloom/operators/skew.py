@@ -1,0 +1,119 @@
+"""Joins, rankings and ordered scans that stay parallel when one key holds most of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom.schemas import Keys
+
+SALTS = 1024
+IDS_PER_BLOCK_BITS = 14
+
+
+def id_block(ids: Column | str) -> Column:
+    """The number of the block of 16,384 consecutive ids that an id lies in."""
+    return F.shiftright(ids, IDS_PER_BLOCK_BITS)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with at most one row per key. A null key is a key like any other.
+
+    Adaptive execution splits a skewed join partition only if both sides come straight from a
+    shuffle and nothing downstream relies on the join's partitioning. A plain join to an aggregate
+    over the same keys meets neither condition. The null-safe comparison hashes on expressions of
+    its own and so meets both: Spark broadcasts ``per_key`` if it measures it as small, and
+    otherwise spreads a hot key's rows over many tasks.
+
+    Without keys, ``per_key`` has one row at most and is read as a scalar subquery.
+    """
+    if not keys:
+        return _attach_single_row(rows, per_key, how)
+    aliases = {key: f"_joined_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def _attach_single_row(rows: DataFrame, single: DataFrame, how: str) -> DataFrame:
+    row = single.select(F.struct(*single.columns)).scalar()
+    if how != "left":
+        rows = rows.where(row.isNull() if how == "left_anti" else row.isNotNull())
+    if how in ("left_semi", "left_anti"):
+        return rows
+    return rows.withColumn("_joined", row).select(*rows.columns, "_joined.*")
+
+
+def ranked(
+    rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int | None = None
+) -> DataFrame:
+    """Number each key's rows from 1 as ``place``, and keep the first ``k``.
+
+    For ``k`` up to 1,000 Spark applies the limit in every input partition before the shuffle, so
+    any key may be hot. Without ``k`` a key's rows meet in one task: rank aggregates only.
+    """
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return placed if k is None else placed.where(F.col("place") <= k)
+
+
+def ranked_and_counted(
+    rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int, row_id: str, count: str
+) -> DataFrame:
+    """Like ``ranked``, with each key's full number of rows in the column ``count``.
+
+    Rows are counted and cut to ``k`` within salted slices of a key first, so the input is
+    evaluated once and at most ``k * SALTS`` rows of a key meet in one task.
+    """
+    in_slice = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slice_leaders = (
+        rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), SALTS))
+        .withColumns({
+            "_place": F.row_number().over(in_slice),
+            "_size": F.count("*").over(whole_slice),
+        })
+        .where(F.col("_place") <= k)
+    )
+    size = F.sum(F.when(F.col("_place") == 1, F.col("_size"))).over(Window.partitionBy(*keys))
+    return ranked(slice_leaders.select(*rows.columns, size.alias(count)), keys, order, k)
+
+
+def band_offsets(rows: DataFrame, keys: Keys, weight: Column, *extras: Column) -> DataFrame:
+    """The upper half of a running total that never sorts a whole key in one task.
+
+    ``rows`` has a column ``band`` that cuts each key's order into consecutive stretches. The
+    result has a row per key and band with its summed weight ``in_band``, the summed weight
+    ``before_band`` of all earlier bands, and any ``extras`` aggregates. Adding ``before_band`` to
+    a running total within the band gives the running total within the key.
+    """
+    bands = rows.groupBy(*keys, "band").agg(F.sum(weight).alias("in_band"), *extras)
+    through_band = F.sum("in_band").over(Window.partitionBy(*keys).orderBy("band"))
+    return bands.withColumn("before_band", through_band - F.col("in_band"))
+
+
+def with_previous(
+    rows: DataFrame, keys: Keys, levels: Sequence[Column | str], value: Column
+) -> DataFrame:
+    """Add ``previous``: the non-null ``value`` of the row before, as ``lag`` over a key would.
+
+    ``levels`` give the order from coarse to fine, and the last must identify a row. Rows first
+    look for a predecessor within their finest stretch. Only the row that opens a stretch goes on
+    to the next coarser level, carrying the stretch's last value, so no task sees a whole key.
+    """
+    names = [f"_level_{depth}" for depth in range(len(levels))]
+    columns = (F.col(level) if isinstance(level, str) else level for level in levels)
+    linked = rows.withColumns({**dict(zip(names, columns)), "_last": value, "previous": F.lit(None)})
+    for depth in reversed(range(len(names))):
+        set_aside = F.when(F.col("previous").isNotNull(), F.col(names[-1]))
+        stretch = Window.partitionBy(*keys, *names[:depth], "_aside").orderBy(names[depth])
+        whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        linked = linked.withColumn("_aside", set_aside).withColumns({
+            "previous": F.coalesce("previous", F.lag("_last").over(stretch)),
+            "_last": F.last("_last").over(whole),
+        })
+    return linked.select(*rows.columns, "previous")

@@ -1,0 +1,46 @@
+"""Where intermediate results live, so that the loss of an executor does not lose them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints, which every executor can reach.
+
+    A local session that names none gets a temporary one. On a cluster that is an error.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
+        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, given: str | None = None) -> str:
+    """The given folder, or else a new one in the shared folder that no other run uses."""
+    return given or f"{shared_folder(spark).rstrip('/')}/ledgerloom-{uuid.uuid4().hex}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions within the block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
