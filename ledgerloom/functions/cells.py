@@ -43,9 +43,12 @@ def split_line(line: Column, delimiter: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(plain)
 
 
+def _value(cell: Column) -> Column:
+    is_long = F.octet_length(cell) > max(map(len, MISSING_CELLS))
+    return F.when(is_long | ~F.array_contains(F.lit(list(MISSING_CELLS)), cell), cell)
+
+
 def fit_cells(cells: Column, width: Column) -> Column:
     """Exactly ``width`` cells: padded with nulls or cut, and null where a value is missing."""
     padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width))
-    return F.transform(
-        F.slice(padded, 1, width), lambda cell: F.when(~cell.isin(*MISSING_CELLS), cell)
-    )
+    return F.transform(F.slice(padded, 1, width), _value)

@@ -22,19 +22,17 @@ def _with_time(*forms: str) -> str:
     return whole_cell(rf"(?:{'|'.join(forms)})(?:[T ]\d\d?:\d\d(?s:.*+))?")
 
 
+_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
+
 # Each form captures year, month and day in groups of its own. The groups of the forms that do not
 # match are empty, so one replacement rewrites any of them as year-month-day.
 _IN_FIGURES = _with_time(
-    rf"(?<y1>{_YEAR})(?<s1>[-/])(?<m1>\d\d?)\k<s1>(?<d1>\d\d?)",
-    rf"(?<y2>{_YEAR})(?<m2>\d\d)(?<d2>\d\d)",
-    rf"(?<d3>{_OVER_TWELVE})(?<s3>[-/.])(?<m3>\d\d?)\k<s3>(?<y3>{_YEAR})",
-    rf"(?<m4>\d\d?)(?<s4>[-/.])(?<d4>\d\d?)\k<s4>(?<y4>{_YEAR})",
-)
-_FROM_FIGURES = "${y1}${y2}${y3}${y4}-${m1}${m2}${m3}${m4}-${d1}${d2}${d3}${d4}"
-_IN_WORDS = _with_time(
-    rf"{_MONTH_NAME} (?<d1>\d\d?), (?<y1>{_YEAR})",
-    rf"(?<d2>\d\d?) {_MONTH_NAME} (?<y2>{_YEAR})",
+    rf"({_OVER_TWELVE})([-/.])(\d\d?+)\2({_YEAR})",  # day 1, month 3, year 4
+    rf"(\d\d?+)([-/.])(\d\d?+)\6({_YEAR})",  # month 5, day 7, year 8
+    rf"({_YEAR})(?:([-/])(\d\d?+)\10(\d\d?+)|(\d\d)(\d\d))",  # year 9, month 11 or 13, day 12 or 14
 )
+_FROM_FIGURES = "$4$8$9-$3$5$11$13-$1$7$12$14"
+_IN_WORDS = _with_time(rf"(?:(\d\d?+) {_MONTH_NAME}|{_MONTH_NAME} (\d\d?+),) ({_YEAR})")
 _YEAR_LAST = _with_time(rf"(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}")
 
 
@@ -51,9 +49,10 @@ def parse_date(cell: Column) -> Column:
     or dots; the last is read day first only if its first number exceeds 12. A trailing time is
     cut off rather than parsed, so that its zone cannot move the day.
     """
-    from_words = F.format_string("${y1}${y2}-%d-${d1}${d2}", month_number(cell))
+    from_words = F.concat(F.lit("$3-"), month_number(cell), F.lit("-$1$2"))
     return (
-        F.when(cell.rlike(_IN_FIGURES), F.regexp_replace(cell, _IN_FIGURES, _FROM_FIGURES))
+        F.when(cell.rlike(_ISO_DATE), cell)
+        .when(cell.rlike(_IN_FIGURES), F.regexp_replace(cell, _IN_FIGURES, _FROM_FIGURES))
         .when(cell.rlike(_IN_WORDS), F.regexp_replace(cell, F.lit(_IN_WORDS), from_words))
         .try_cast("date")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import MONTH_NAMES, month_number
 from ledgerloom.functions.logic import first_match
-from ledgerloom.functions.text import matches
+from ledgerloom.functions.text import matches, whole_cell
 
 _CLOCK_TIME = (
     r"(?i)(?<!\d)\d\d?(?::\d\d){1,2}(?:\.\d+)?(?:\s*[ap]\.?m\b)?"
@@ -27,15 +27,16 @@ def date_parts(cell: Column) -> Column:
     return F.struct(
         month_number(F.regexp_extract(text, _MONTH_WORD, 0)).alias("month"),
         matches(F.regexp_replace(text, _RUN_TOGETHER, "$2 $3 $4"), r"\d++").alias("numbers"),
+        cell.rlike(whole_cell(r"\d++[-/]\d++")).alias("is_bare_pair"),
     )
 
 
 def date_from_parts(parts: Column, today: date) -> Column:
     """The first reading of ``date_parts`` that names a real day, else null.
 
-    Month-first readings are tried before day-first and year-first ones. A two-digit year is the
-    one within fifty years of ``today``. A month and a four-digit year mean that month's first
-    day. A missing year is never made up.
+    Month first is tried before day first, and the year comes first only where that number cannot
+    be a day. A two-digit year is the one within fifty years of ``today``. A month and a four-digit
+    year mean that month's first day. A missing year is never made up.
     """
     named, numbers = parts["month"], parts["numbers"]
     earliest_year = today.year - 50
@@ -50,7 +51,8 @@ def date_from_parts(parts: Column, today: date) -> Column:
         return F.format_string("%d-%s-%s", *year_month_day).try_cast("date")
 
     a, b, c = (F.get(numbers, index) for index in range(3))
-    year_a, year_b, year_c = year(a), year(b), year(c)
+    year_a, year_b, year_c = F.when(a.try_cast("int") > 31, year(a)), year(b), year(c)
+    is_pair = parts["is_bare_pair"]
     one, count = F.lit(1), F.size(numbers)
     in_words = first_match([
         (count == 2, F.coalesce(day(year_b, named, a), day(year_a, named, b))),
@@ -58,7 +60,7 @@ def date_from_parts(parts: Column, today: date) -> Column:
     ])
     in_figures = first_match([
         (count == 3, F.coalesce(day(year_c, a, b), day(year_c, b, a), day(year_a, b, c))),
-        ((count == 2) & (F.length(a) == 4), day(year_a, b, one)),
-        ((count == 2) & (F.length(b) == 4), day(year_b, a, one)),
+        (is_pair & (F.length(a) == 4), day(year_a, b, one)),
+        (is_pair & (F.length(b) == 4), day(year_b, a, one)),
     ])
     return F.when(named > 0, in_words).otherwise(in_figures)

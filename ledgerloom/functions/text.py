@@ -3,11 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property. Spark's own trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
@@ -17,13 +12,13 @@ def whole_cell(pattern: str) -> str:
 
 
 def stripped(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end. Spark's ``trim`` knows only U+0020."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def non_empty(text: Column) -> Column:
-    """The text, or null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
+    """The text, or null in place of the empty string. Unlike ``nullif``, this evaluates it once."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def folded(text: Column | str) -> Column:

@@ -130,12 +130,13 @@ def score_transactions(ledger: DataFrame, habits: Habits, fitted_on_these: bool)
     oddity does not excuse itself. A missing field adds no surprise.
     """
     own = int(fitted_on_these)
-    rows = attach(_features(ledger), habits.categories, (*ACCOUNT, "category"), "left")
-    rows = attach(rows, habits.merchants, (*ACCOUNT, "merchant"), "left")
-    rows = _with_expected_size(attach(rows, habits.accounts, ACCOUNT, "left"), own)
+    rows = attach(_features(ledger), habits.categories, (*ACCOUNT, "category"))
+    rows = attach(rows, habits.merchants, (*ACCOUNT, "merchant"))
+    rows = _with_expected_size(attach(rows, habits.accounts, ACCOUNT), own)
 
     def rarity(level: str) -> Column:
-        return F.col(f"typical_{level}") - F.log(F.col(f"of_{level}.rows"))
+        others = F.coalesce(F.col(f"of_{level}.rows") - own, F.lit(0))
+        return F.when(present(level), F.col(f"typical_{level}") - F.log1p(others))
 
     squared_z = F.pow(F.col("size") - F.col("mean"), 2) / (F.col("variance") + _MIN_VARIANCE)
     surprises = {

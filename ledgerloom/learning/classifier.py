@@ -1,14 +1,14 @@
-"""A naive Bayes classifier over sets of tokens, shared by the supervised jobs.
+"""Linear classifiers over sets of tokens, shared by the supervised jobs.
 
-Training is a fixed number of passes, and scoring needs no shuffle. The model holds a weight per
-label and token; the vocabulary is sized so that these never exceed ``MAX_WEIGHTS``.
+Scoring needs no shuffle, as every task gets the model. That holds a weight per label and token,
+and the vocabulary is sized so that these never exceed ``MAX_WEIGHTS``.
 """
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 MAX_LABELS = 10_000
 MAX_WEIGHTS = 1 << 24
 
+Learner = NaiveBayes | LogisticRegression
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -46,7 +48,17 @@ def label_sizes(rows: DataFrame) -> dict[str, int]:
     return dict(sizes)
 
 
-def train(examples: DataFrame, balanced: bool = False, smoothing: float = 0.1) -> PipelineModel | None:
+def naive_bayes() -> Learner:
+    """A learner that takes one pass however many labels there are."""
+    return NaiveBayes(smoothing=0.1)
+
+
+def logistic_regression() -> Learner:
+    """A slower learner that lets one telling token outweigh many that say nothing."""
+    return LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3)
+
+
+def train(examples: DataFrame, learner: Learner, balanced: bool = False) -> PipelineModel | None:
     """Fit a model to rows of ``tokens`` and ``label``, or return None if there are no rows.
 
     With ``balanced`` every label weighs the same, however rare it is.
@@ -56,17 +68,20 @@ def train(examples: DataFrame, balanced: bool = False, smoothing: float = 0.1) -
         if not sizes:
             return None
         labels, smallest = list(sizes), min(sizes.values())
+        weight = F.lit(1.0)
+        if balanced:
+            weights = F.lit([smallest / size for size in sizes.values()])
+            weight = F.get(weights, F.col("target").cast("int"))
         indexed = StringIndexerModel.from_labels(labels, "label", "target").transform(rows)
-        weights = F.lit([smallest / size for size in sizes.values()]) if balanced else None
-        weight = F.get(weights, F.col("target").cast("int")) if balanced else F.lit(1.0)
         vectorizer = CountVectorizer(
             inputCol="tokens", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)
         ).fit(rows)
-        bayes = NaiveBayes(labelCol="target", weightCol="weight", smoothing=smoothing).fit(
-            vectorizer.transform(indexed.withColumn("weight", weight))
+        fitted = learner.fit(
+            vectorizer.transform(indexed.withColumn("weight", weight)),
+            {learner.labelCol: "target", learner.weightCol: "weight"},
         )
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectorizer, bayes, namer])
+    return PipelineModel([vectorizer, fitted, namer])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -80,6 +95,7 @@ def learn_and_score(
     examples: DataFrame,
     unseen: DataFrame,
     output_dir: str,
+    learner: Learner,
     default: str | None,
     balanced: bool = False,
 ) -> Outcome:
@@ -89,7 +105,7 @@ def learn_and_score(
     only to measure accuracy. Writes ``predictions/`` and ``accuracy/``. Without examples every row
     gets the ``default`` label, and without a default there are no predictions.
     """
-    model = train(examples, balanced)
+    model = train(examples, learner, balanced)
     if model is None:
         scored = (
             unseen.drop("tokens")

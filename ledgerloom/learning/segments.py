@@ -46,6 +46,10 @@ def _distance_to(centre: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, square: sum_ + square))
 
 
+def _profiles_differ() -> Column:
+    return F.min("profile") < F.max("profile")
+
+
 def _centres(members: DataFrame) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
     return members.groupBy("segment").agg(mean.alias("centre"), F.count("*").alias("accounts"))
@@ -62,7 +66,7 @@ def _fill_unused_segments(members: DataFrame, segments: int) -> DataFrame:
     """Give each segment that k-means left empty the worst-fitting profile of a mixed segment."""
     used = {row.segment for row in members.select("segment").distinct().collect()}
     for segment in sorted(set(range(segments)) - used):
-        mixed = members.groupBy("segment").agg((F.min("profile") < F.max("profile")).alias("mixed"))
+        mixed = members.groupBy("segment").agg(_profiles_differ().alias("mixed"))
         movable = _with_distances(members, _centres(members)).join(mixed.where("mixed"), "segment")
         worst = movable.orderBy(F.desc("distance"), "account_id").first()
         if worst is None:
@@ -78,7 +82,7 @@ def cluster_accounts(ledger: DataFrame, output_dir: str, segments: int = 6, seed
     A centre is the mean profile of its segment. ``centres/`` holds them with their labels.
     """
     profiles, labels = spending_profiles(ledger)
-    if labels:
+    if profiles.agg(_profiles_differ()).first()[0]:
         model = KMeans(
             featuresCol="profile",
             predictionCol="segment",

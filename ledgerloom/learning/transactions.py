@@ -10,21 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import moment
-from ledgerloom.functions.ledger import category_label, name_core
+from ledgerloom.functions.ledger import category_label
 from ledgerloom.functions.logic import present
-from ledgerloom.functions.text import folded, letter_runs, non_empty
-from ledgerloom.learning.classifier import Outcome, learn_and_score, tagged
+from ledgerloom.functions.text import folded, letter_runs
+from ledgerloom.learning.classifier import (
+    Outcome,
+    learn_and_score,
+    logistic_regression,
+    naive_bayes,
+    tagged,
+)
 
 
 def transaction_tokens() -> Column:
-    """The words of description and merchant, the merchant as a whole, and the amount's size.
+    """The words of description and merchant, and the amount's order of magnitude.
 
     The sign is left out, as it only reflects the account's convention.
     """
-    size = F.coalesce(F.floor(F.log2(F.abs("amount") + 1)), F.lit(-1))
-    traits = F.array(tagged("size", size), tagged("merchant", non_empty(name_core("merchant"))))
+    size = F.coalesce(F.floor(F.log2(F.abs("amount").cast("double") + 1)), F.lit(-1))
     words = letter_runs(F.concat_ws(" ", "description", "merchant"))
-    return F.concat(words, F.array_compact(traits))
+    return F.concat(words, F.array(tagged("size", size)))
 
 
 def learn_categories(ledger: DataFrame, cutoff: datetime, output_dir: str) -> Outcome:
@@ -33,7 +38,7 @@ def learn_categories(ledger: DataFrame, cutoff: datetime, output_dir: str) -> Ou
     columns = ("txn_id", transaction_tokens().alias("tokens"), category_label().alias("label"))
     examples = ledger.where(is_history).select(*columns).where(present("label"))
     unseen = ledger.where(~is_history).select(*columns)
-    return learn_and_score(examples, unseen, output_dir, default=None)
+    return learn_and_score(examples, unseen, output_dir, naive_bayes(), default=None)
 
 
 def learn_missing_types(ledger: DataFrame, cutoff: datetime, output_dir: str) -> Outcome:
@@ -48,4 +53,6 @@ def learn_missing_types(ledger: DataFrame, cutoff: datetime, output_dir: str) ->
     columns = ("txn_id", present("label").alias("is_test"), transaction_tokens().alias("tokens"), "label")
     examples = rows.where(is_history & present("label")).select(*columns)
     unseen = rows.where(F.isnull("txn_type") | (~is_history & present("label"))).select(*columns)
-    return learn_and_score(examples, unseen, output_dir, default="expense", balanced=True)
+    return learn_and_score(
+        examples, unseen, output_dir, logistic_regression(), default="expense", balanced=True
+    )

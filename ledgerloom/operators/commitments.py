@@ -45,7 +45,7 @@ def fixed_and_variable_spending(ledger: DataFrame, keys: Keys = ACCOUNT) -> Data
     )
     amount, is_fixed = F.col("amount"), F.col("is_fixed")
     return (
-        attach(monthly, fixed, series, "left")
+        attach(monthly, fixed, series)
         .groupBy(*keys, "month_start")
         .agg(
             total(amount).alias("spend"),

@@ -47,7 +47,7 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return (
-        attach(rows, merges.withColumnRenamed("node", column), [column], "left")
+        attach(rows, merges.withColumnRenamed("node", column), [column])
         .withColumn(column, F.coalesce("merged_into", column))
         .drop("merged_into")
     )

@@ -74,7 +74,7 @@ def _summary(ledger: DataFrame, keys: Keys, medians: DataFrame) -> DataFrame:
         for place, name in enumerate(STATISTICS + CASH_FLOW, start=1)
     )
     return (
-        attach(stats, medians.select(*keys, "median"), keys, "left")
+        attach(stats, medians.select(*keys, "median"), keys)
         .selectExpr(
             *keys,
             "expenses",

@@ -44,7 +44,7 @@ def review_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
         .when(end < start, "reversed_range")
         .otherwise(ACCEPTED)
     )
-    return attach(requests.distinct(), files, FILE, "left").withColumns({
+    return attach(requests.distinct(), files, FILE).withColumns({
         "status": status,
         "first_row": start,
         "last_row": last,
@@ -92,7 +92,7 @@ def requested_rows(reviewed: DataFrame, lines: DataFrame, run_date: date) -> Dat
     rows = (
         data_rows(lines)
         .withColumn("row_block", F.shiftright("row_no", _BLOCK_BITS))
-        .join(_with_row_blocks(ranges), ["file_id", "row_block"])
+        .join(_with_row_blocks(ranges).hint("merge"), ["file_id", "row_block"])
         .where(F.col("row_no").between(F.col("first_row"), F.col("last_row")))
     )
     standardized = with_lenient_fields(
@@ -130,7 +130,7 @@ def row_range_coverage(requests: DataFrame, lines: DataFrame) -> DataFrame:
         "next_band_start", F.lead("band_start").over(across_bands)
     )
     return (
-        breaks.join(bands, ["file_id", "band"])
+        breaks.join(bands.hint("merge"), ["file_id", "band"])
         .select(
             "file_id",
             position,

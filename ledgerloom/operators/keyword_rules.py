@@ -83,7 +83,7 @@ def _match_by_join(ledger: DataFrame, keywords: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"))
     )
     return (
-        attach(rows, matched, ["_text"], "left")
+        attach(rows, matched, ["_text"])
         .withColumn("rule_ids", F.coalesce("rule_ids", F.array()))
         .drop("_text")
     )
@@ -97,7 +97,7 @@ def categorize_by_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     labels = rules.select("rule_id", title_case("rule_label").alias("rule_category"))
     winners = with_matching_rules(ledger, rules).withColumn("rule_id", F.get("rule_ids", 0))
     return (
-        attach(winners, labels, ["rule_id"], "left")
+        attach(winners, labels, ["rule_id"])
         .withColumn("category", F.coalesce("rule_category", "category"))
         .select(*ledger.columns, "rule_id")
     )
@@ -118,7 +118,7 @@ def keyword_rule_coverage(ledger: DataFrame, rules: DataFrame) -> DataFrame:
             leader("rival", "rows")["rival"].alias("shadowed_by"),
         )
     )
-    every_rule = attach(rules.select("rule_id"), coverage, ["rule_id"], "left")
+    every_rule = attach(rules.select("rule_id"), coverage, ["rule_id"])
     return every_rule.fillna(0, ["matched", "won"])
 
 

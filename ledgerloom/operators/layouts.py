@@ -4,7 +4,7 @@
 are skipped. A file's first other line is its header and every later one is a data row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import (
@@ -13,7 +13,7 @@ from ledgerloom.functions.cells import (
     split_line,
     without_byte_order_mark,
 )
-from ledgerloom.operators.skew import attach, band_offsets, id_block, ranked, with_previous
+from ledgerloom.operators.skew import band_offsets, id_block, ranked, up_to_row, with_previous
 from ledgerloom.schemas import ACCOUNT, FILE
 
 _FILE_ORDER = ("band", "line_no")
@@ -49,8 +49,8 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     """Every data row with its ``row_no`` from 0, its ``line_text`` and one of ``cells`` per column.
 
-    ``surplus`` is how many cells the line has beyond the header's, negative if it is short. The
-    columns of ``per_file``, a table with one row per file, are added at no extra shuffle.
+    ``surplus`` is how many cells the line has beyond the header's, negative if it is short. With
+    ``per_file``, a table with one row per wanted file, its columns are added at no extra shuffle.
 
     Lines are numbered within their band and then offset by the size of the file's earlier bands,
     so a huge file is spread over as many tasks as it has bands.
@@ -63,7 +63,7 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
         F.min("line_no").alias("first_line_no"),
         F.min_by("line_text", "line_no").alias("first_line"),
     )
-    file_start = F.first("first_line").over(Window.partitionBy("file_id").orderBy("band"))
+    file_start = F.first("first_line").over(up_to_row(FILE, ["band"]))
     bands = _with_layout(bands, file_start).select(
         "file_id",
         "band",
@@ -74,13 +74,13 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     )
     extras = []
     if per_file is not None:
-        bands = attach(bands, per_file, FILE)
+        bands = bands.join(per_file, "file_id")
         extras = [name for name in per_file.columns if name != "file_id"]
 
     written = split_line(F.col("line_text"), F.col("delimiter"))
     return (
         ranked(content, ["file_id", "band"], ["line_no"])
-        .join(bands, ["file_id", "band"])
+        .join(bands.hint("shuffle_hash"), ["file_id", "band"])
         .where(~F.col("line_no").eqNullSafe(F.col("header_line_no")))
         .select(
             "file_id",
@@ -93,22 +93,24 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     )
 
 
-def leading_rows(lines: DataFrame, count: int) -> DataFrame:
-    """Per file with a header: its layout and the cells of its first ``count`` data ``rows``."""
+def leading_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Per file with a header: its layout and the text of its first ``count`` data rows, ``lines``."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
     leading = (
         ranked(_content(lines), FILE, _FILE_ORDER, count + 1)
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"].alias("lines"))
-    )
-    rows = F.transform(
-        F.slice("lines", 2, count),
-        lambda line: fit_cells(split_line(line, F.col("delimiter")), F.size("column_names")),
+        .agg(in_order.alias("lines"))
     )
     return _with_layout(leading, F.get("lines", 0)).select(
-        "file_id", "delimiter", "column_names", rows.alias("rows")
+        "file_id", "delimiter", "column_names", F.slice("lines", 2, count).alias("lines")
     )
 
 
+def cells_of(line: Column) -> Column:
+    """One of the ``leading_lines`` as a cell per header column."""
+    return fit_cells(split_line(line, F.col("delimiter")), F.size("column_names"))
+
+
 def detect_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each listed file's delimiter and columns, and how many rows it has, and short or long ones."""
     ragged = data_rows(lines).groupBy("file_id").agg(

@@ -6,13 +6,15 @@ plan nor any one machine's memory grows with the number of files or layouts.
 """
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.fields import MerchantRule, capitals_pattern
 from ledgerloom.functions.numbers import parse_number
-from ledgerloom.operators.profiling import is_mostly, leading_columns, profile_columns
+from ledgerloom.operators.layouts import cells_of, leading_lines
+from ledgerloom.operators.profiling import is_mostly, profile_columns, with_leading_columns
 from ledgerloom.vocabulary import HEADER_KEYWORDS
 
 ROLES = ("date", "description", "amount", "debit", "credit", "category", "type")
@@ -42,10 +44,6 @@ def _name_holds(keywords: Iterable[str], whole_words: Iterable[str] = ()) -> Col
     return lambda column: F.lower(column["name"]).rlike(pattern)
 
 
-def _judged(column: Column) -> Column:
-    return F.slice(column["cells"], 1, ROWS_JUDGED)
-
-
 def _one_amount_rule() -> dict[str, Column]:
     """Keep debit and credit if there are both, and otherwise only the single amount column."""
     is_paired = F.col("debit_column").isNotNull() & F.col("credit_column").isNotNull()
@@ -59,7 +57,7 @@ def _one_amount_rule() -> dict[str, Column]:
 def _merchant_rule() -> Column:
     """The rule that suits the first descriptions in the sampled ``columns``."""
     position = F.array_position("column_names", F.col("description_column")).cast("int")
-    descriptions = _judged(F.get("columns", position - 1))
+    descriptions = F.get("columns", position - 1)["cells"]
 
     def some_description_has(pattern: str) -> Column:
         return F.exists(descriptions, lambda text: text.rlike(pattern))
@@ -72,20 +70,50 @@ def _merchant_rule() -> Column:
     )
 
 
-def _finished(sampled: DataFrame) -> DataFrame:
-    return sampled.withColumns({
-        **_one_amount_rule(),
-        "type_column": F.lit(None).cast("string"),
-    }).select(
-        "file_id",
-        "delimiter",
-        "column_names",
-        *ROLE_COLUMNS,
+@cache
+def _mapping_columns() -> tuple[Column, ...]:
+    """A finished mapping, from a sampled file whose columns have been given their roles."""
+    settled = {**_one_amount_rule(), "type_column": F.lit(None).cast("string")}
+    return (
+        *map(F.col, ("file_id", "delimiter", "column_names")),
+        *(settled.get(name, F.col(name)).alias(name) for name in ROLE_COLUMNS),
         _merchant_rule().alias("merchant_rule"),
-        F.slice("rows", 1, ROWS_SHOWN).alias("sample_rows"),
+        F.transform(F.slice("lines", 1, ROWS_SHOWN), cells_of).alias("sample_rows"),
     )
 
 
+@cache
+def _quick_roles() -> dict[str, Column]:
+    named = {role: _name_holds(keywords) for role, keywords in HEADER_KEYWORDS.items()}
+
+    def is_dense(column: Column) -> Column:
+        return is_mostly(F.size(F.array_compact(column["cells"])), F.size(column["cells"]))
+
+    def is_varied(column: Column) -> Column:
+        return F.size(F.array_distinct(column["cells"])) * 2 > F.size(column["cells"])
+
+    def has_text(column: Column) -> Column:
+        def is_text_in(line: Column) -> Column:
+            own = F.slice(cells_of(line), column["column_no"] + 1, 1)
+            return F.exists(own, lambda cell: cell.isNotNull() & parse_number(cell).isNull())
+
+        return F.exists("lines", is_text_in)
+
+    first_dense = _leftmost(is_dense)
+    return {
+        "date_column": F.coalesce(_leftmost(named["date"]), first_dense, F.lit("date")),
+        "description_column": F.coalesce(
+            _leftmost(named["description"]), _leftmost(is_varied, has_text), F.lit("description")
+        ),
+        "amount_column": F.coalesce(
+            _leftmost(named["amount"], is_dense), first_dense, F.lit("amount")
+        ),
+        "debit_column": _leftmost(named["debit"], is_dense),
+        "credit_column": _leftmost(named["credit"], is_dense),
+        "category_column": _leftmost(named["category"]),
+    }
+
+
 def infer_mappings(lines: DataFrame) -> DataFrame:
     """A quick mapping for each file with a header, from its header and first ten rows.
 
@@ -93,32 +121,8 @@ def infer_mappings(lines: DataFrame) -> DataFrame:
     first well-filled column whatever it holds, and descriptions to the first varied text column.
     ``infer_mappings_whole_file`` costs more and guesses better.
     """
-    named = {role: _name_holds(keywords) for role, keywords in HEADER_KEYWORDS.items()}
-
-    def is_dense(column: Column) -> Column:
-        cells = _judged(column)
-        return is_mostly(F.size(F.array_compact(cells)), F.size(cells))
-
-    def is_varied_text(column: Column) -> Column:
-        cells = _judged(column)
-        has_text = F.exists(F.array_compact(column["cells"]), lambda c: parse_number(c).isNull())
-        return (F.size(F.array_distinct(cells)) * 2 > F.size(cells)) & has_text
-
-    first_dense = _leftmost(is_dense)
-    return _finished(
-        leading_columns(lines, ROWS_READ).withColumns({
-            "date_column": F.coalesce(_leftmost(named["date"]), first_dense, F.lit("date")),
-            "description_column": F.coalesce(
-                _leftmost(named["description"]), _leftmost(is_varied_text), F.lit("description")
-            ),
-            "amount_column": F.coalesce(
-                _leftmost(named["amount"], is_dense), first_dense, F.lit("amount")
-            ),
-            "debit_column": _leftmost(named["debit"], is_dense),
-            "credit_column": _leftmost(named["credit"], is_dense),
-            "category_column": _leftmost(named["category"]),
-        })
-    )
+    sampled = with_leading_columns(leading_lines(lines, ROWS_READ), ROWS_JUDGED)
+    return sampled.withColumns(_quick_roles()).select(*_mapping_columns())
 
 
 def infer_columns_whole_file(lines: DataFrame) -> DataFrame:
@@ -182,5 +186,5 @@ def infer_mappings_whole_file(lines: DataFrame) -> DataFrame:
     The merchant rule still goes by the first rows, since some row of a long file has a word in
     capitals almost for certain.
     """
-    sampled = leading_columns(lines, ROWS_JUDGED)
-    return _finished(infer_columns_whole_file(lines).join(sampled, "file_id"))
+    sampled = with_leading_columns(leading_lines(lines, ROWS_JUDGED), ROWS_JUDGED)
+    return infer_columns_whole_file(lines).join(sampled, "file_id").select(*_mapping_columns())

@@ -42,7 +42,7 @@ def merchant_name_groups(ledger: DataFrame, min_letters: int = 8) -> DataFrame:
     components = connected_components(_lost_letter_links(names, min_letters))
     # A name without letters is its own group, and cannot be mistaken for a core.
     group = F.when(F.col("core") == "", F.col("merchant")).otherwise(F.coalesce("component", "core"))
-    grouped = attach(names, components.withColumnRenamed("node", "core"), ["core"], "left").select(
+    grouped = attach(names, components.withColumnRenamed("node", "core"), ["core"]).select(
         "merchant", "rows", group.alias("group")
     )
     groups = grouped.groupBy("group").agg(
@@ -56,7 +56,7 @@ def merchant_name_groups(ledger: DataFrame, min_letters: int = 8) -> DataFrame:
 def with_canonical_merchants(ledger: DataFrame, name_groups: DataFrame) -> DataFrame:
     """The ledger with each merchant under its canonical name; unknown names stay as they are."""
     return (
-        attach(ledger, name_groups.select("merchant", "canonical"), ["merchant"], "left")
+        attach(ledger, name_groups.select("merchant", "canonical"), ["merchant"])
         .withColumn("merchant", F.coalesce("canonical", "merchant"))
         .drop("canonical")
     )
@@ -78,6 +78,6 @@ def fill_categories_by_merchant(ledger: DataFrame) -> DataFrame:
         .agg(leader("proposed", "votes").alias("favourite"))
     )
     unlabelled = rows.where(F.col("proposed").isNull()).select("txn_id", "name")
-    return attach(unlabelled, favourites, ["name"], "left").select(
+    return attach(unlabelled, favourites, ["name"]).select(
         "txn_id", "favourite.proposed", F.coalesce("favourite.votes", F.lit(0)).alias("votes")
     )

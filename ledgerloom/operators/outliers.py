@@ -31,13 +31,13 @@ def exact_fences(
 
 
 def is_low() -> Column:
-    """True where the amount lies strictly below ``lower_fence``."""
-    return F.col("amount") < F.col("lower_fence")
+    """True where the amount lies strictly below ``lower_fence``; never null."""
+    return F.coalesce(F.col("amount") < F.col("lower_fence"), F.lit(False))
 
 
 def is_high() -> Column:
-    """True where the amount lies strictly above ``upper_fence``."""
-    return F.col("amount") > F.col("upper_fence")
+    """True where the amount lies strictly above ``upper_fence``; never null."""
+    return F.coalesce(F.col("amount") > F.col("upper_fence"), F.lit(False))
 
 
 def iqr_fences(ledger: DataFrame, keys: Keys = ACCOUNT, reach: Decimal = FENCE_REACH) -> DataFrame:
@@ -97,7 +97,7 @@ def distribution_summary(ledger: DataFrame, keys: Keys = ()) -> DataFrame:
     """Summary statistics with exact quartiles and the number of outliers on either side."""
     fences = exact_fences(ledger, keys, also=MEDIAN)
     return (
-        attach(ledger.select(*keys, "amount"), fences, keys, "left")
+        attach(ledger.select(*keys, "amount"), fences, keys)
         .groupBy(*keys)
         .agg(
             *moments(),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import exact
 from ledgerloom.functions.ledger import total
 from ledgerloom.operators.outliers import FENCE_REACH, with_fences
-from ledgerloom.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
+from ledgerloom.operators.quantiles import QUARTILES, value_counts, weighted_quantiles
 from ledgerloom.operators.skew import attach, union_all
 from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.sources.workspace import cut_lineage
@@ -105,7 +105,7 @@ def _peel_in_passes(counts: DataFrame, keys: Keys) -> DataFrame:
     lower, upper = F.col("lower_fence"), F.col("upper_fence")
     remaining, settled = counts, []
     for rounds in count():
-        fences = with_fences(quantiles_of_counts(remaining, keys, QUARTILES | _EXTREMES))
+        fences = with_fences(weighted_quantiles(remaining, keys, QUARTILES | _EXTREMES))
         bounds = cut_lineage(
             fences.select(
                 *keys,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import is_year_last_date, numbers_before_year, parse_date
 from ledgerloom.functions.numbers import parse_number
-from ledgerloom.operators.layouts import data_rows, headers, leading_rows
+from ledgerloom.operators.layouts import cells_of, data_rows, headers, leading_lines
 
 COLUMN = ("file_id", "column_no")
 
@@ -18,23 +18,31 @@ def is_mostly(part: Column, whole: Column) -> Column:
     return part * 100 > whole * MOSTLY_PCT
 
 
-def leading_columns(lines: DataFrame, count: int) -> DataFrame:
-    """``leading_rows`` with the same cells by column: ``columns``, each a name and its cells."""
-    columns = F.transform(
-        "column_names",
-        lambda name, position: F.struct(
-            name.alias("name"), F.transform("rows", lambda row: row[position]).alias("cells")
-        ),
-    )
-    return leading_rows(lines, count).withColumn("columns", columns)
+def with_leading_columns(leading: DataFrame, count: int) -> DataFrame:
+    """Add to ``leading_lines`` its ``columns``: each a position, a name and ``count`` cells."""
+
+    def transposed(rows: Column) -> Column:
+        return F.transform(
+            "column_names",
+            lambda name, position: F.struct(
+                position.alias("column_no"),
+                name.alias("name"),
+                F.transform(rows, lambda row: row[position]).alias("cells"),
+            ),
+        )
+
+    # Passing the rows as a lambda's argument has them split once, not once for every column.
+    rows = F.transform(F.slice("lines", 1, count), cells_of)
+    return leading.withColumn("columns", F.transform(F.array(rows), transposed)[0])
 
 
 def sample_sources(
     lines: DataFrame, rows: int = 10, preview_rows: int = 3, values: int = 5
 ) -> DataFrame:
     """Each column's first cells, and its first distinct ``values`` within the first ``rows``."""
+    count = max(rows, preview_rows)
     return (
-        leading_columns(lines, max(rows, preview_rows))
+        with_leading_columns(leading_lines(lines, count), count)
         .select("file_id", F.posexplode_outer("columns").alias("column_no", "column"))
         .select(
             *COLUMN,

@@ -8,61 +8,80 @@ a wanted rank are sorted.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.logic import any_of
-from ledgerloom.operators.skew import attach, band_offsets
+from ledgerloom.functions.logic import present
+from ledgerloom.operators.skew import band_offsets, up_to_row
 from ledgerloom.schemas import Keys
 
 Levels = Mapping[str, Decimal]
 MEDIAN = {"median": Decimal("0.5")}
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 
+# Positions between ranks are reckoned in whole hundredths.
+_STEPS = 100
+
+# Bands keep the order of the values. They are 10 wide near zero and 0.1% wide for large values,
+# so that all possible amounts fall in about 46,000 of them.
+_MAGNITUDE_BAND = "floor(signum(double(value)) * log1p(abs(double(value)) / 10000) * 1000)"
+
+
+def _values(rows: DataFrame, keys: Keys, column: str) -> DataFrame:
+    values = rows.select(*keys, F.col(column).alias("value"), F.lit(1).alias("copies"))
+    return values.where(present("value"))
+
+
+def _summed(values: DataFrame, keys: Keys) -> DataFrame:
+    return values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
+
 
 def value_counts(rows: DataFrame, keys: Keys, column: str) -> DataFrame:
     """Each key's distinct non-null values as ``value``, with their number of ``copies``."""
-    values = rows.select(*keys, F.col(column).alias("value")).where(F.col("value").isNotNull())
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    return _summed(_values(rows, keys, column), keys)
 
 
-def _magnitude_band(value: Column) -> Column:
-    """An order-preserving band: 10 wide near zero and 0.1% wide for large values.
+def _weight(level: Decimal) -> str:
+    """What the ``copies`` ranks after the first ``before`` contribute to a quantile, in steps.
 
-    All possible amounts fall in about 46,000 bands.
+    A quantile is interpolated between the two ranks around its position, so a run of ranks weighs
+    fully if it holds that position and less by its distance from it otherwise.
     """
-    size = value.cast("double")
-    return F.floor(F.signum(size) * F.log1p(F.abs(size) / 10_000) * 1_000)
+    position = f"(n - 1) * {int(level * _STEPS)}"
+    first, last = f"before * {_STEPS}", f"(before + copies - 1) * {_STEPS}"
+    return f"greatest(0, {_STEPS} - greatest(0, {first} - {position}, {position} - {last}))"
 
 
-def _weight(level: Decimal, before: Column, copies: Column) -> Column:
-    """What a run of ranks contributes to a quantile that is interpolated between two ranks."""
-    position = (F.col("values") - 1) * level
-    distance = F.greatest(before - position, position - (before + copies - 1), F.lit(0))
-    decimals = max(0, -level.as_tuple().exponent)
-    return F.greatest(1 - distance, F.lit(0)).cast(f"decimal({decimals + 1},{decimals})")
+def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFrame:
+    """``quantiles`` of rows that each stand for some ``copies`` of a ``value``."""
+    if any(not 0 <= level <= 1 or level * _STEPS % 1 for level in levels.values()):
+        raise ValueError("Quantile levels must be whole percentages between 0 and 1")
+    contributes = " OR ".join(f"{_weight(level)} > 0" for level in levels.values())
+    band, slot = F.expr(_MAGNITUDE_BAND), F.struct(*keys, "band").alias("slot")
+    copies = F.col("copies")
 
-
-def quantiles_of_counts(counts: DataFrame, keys: Keys, levels: Levels) -> DataFrame:
-    """``quantiles`` for input that has been through ``value_counts``."""
-    banded = counts.withColumn("band", _magnitude_band(F.col("value")))
-    before_band, in_band, copies = F.col("before_band"), F.col("in_band"), F.col("copies")
     wanted_bands = (
-        band_offsets(banded, keys, copies)
-        .withColumn("values", F.sum(in_band).over(Window.partitionBy(*keys)))
-        .where(any_of(_weight(level, before_band, in_band) > 0 for level in levels.values()))
+        band_offsets(values.withColumn("band", band), keys, copies)
+        .withColumnsRenamed({"before_band": "before", "in_band": "copies", "in_key": "n"})
+        .where(contributes)
+        .select(slot, "before", "n")
+    )
+    through_value = F.sum(copies).over(up_to_row(["slot"], ["value"]))
+    neighbours = (
+        _summed(values, keys)
+        .withColumn("band", band)
+        .select(slot, "value", copies)
+        .join(wanted_bands.hint("shuffle_hash"), "slot")
+        .select("slot.*", "value", copies, "n", (F.col("before") + through_value - copies).alias("before"))
+        .where(contributes)
     )
-    through_value = F.sum(copies).over(Window.partitionBy(*keys, "band").orderBy("value"))
-    candidates = attach(banded, wanted_bands, [*keys, "band"]).withColumn(
-        "before", before_band + through_value - copies
+    shares = {
+        name: F.expr(f"CAST({_weight(level)} / {_STEPS} AS decimal(3, 2))")
+        for name, level in levels.items()
+    }
+    return neighbours.groupBy(*keys, F.col("n").alias("values")).agg(
+        *(F.sum(F.col("value") * share).alias(name) for name, share in shares.items())
     )
-    return candidates.groupBy(*keys).agg(
-        F.max("values").alias("values"),
-        *(
-            F.sum(F.col("value") * _weight(level, F.col("before"), copies)).alias(name)
-            for name, level in levels.items()
-        ),
-    ).where(F.col("values").isNotNull())
 
 
 def quantiles(rows: DataFrame, keys: Keys, column: str, levels: Levels) -> DataFrame:
@@ -71,4 +90,4 @@ def quantiles(rows: DataFrame, keys: Keys, column: str, levels: Levels) -> DataF
     The quantile at level p lies at position p(n - 1) of the n sorted values and is interpolated
     linearly. Decimal input gives decimal quantiles without any rounding.
     """
-    return quantiles_of_counts(value_counts(rows, keys, column), keys, levels)
+    return weighted_quantiles(_values(rows, keys, column), keys, levels)

@@ -30,7 +30,7 @@ def mark_reimported_rows(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
         .where(F.col("dropped_copies") > 0)
     )
     return (
-        attach(ledger, contested, group, "left")
+        attach(ledger, contested, group)
         .withColumns({
             "dropped_copies": F.coalesce("dropped_copies", F.lit(0)),
             "is_reimport": F.coalesce(F.col("import_id") != F.col("believed_import"), F.lit(False)),

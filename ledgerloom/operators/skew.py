@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import Keys
 
+LeftJoin = Literal["left", "left_semi", "left_anti"]
+
 SALTS = 1024
 IDS_PER_BLOCK_BITS = 14
 
@@ -22,14 +25,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key. A null key is a key like any other.
+def up_to_row(keys: Keys, order: Sequence[Column | str]) -> WindowSpec:
+    """The window from a key's first row through the current one."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def all_rows(keys: Keys, order: Sequence[Column | str]) -> WindowSpec:
+    """The window over all of a key's rows. Its order lets it share a pass with ``up_to_row``."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Keys, how: LeftJoin = "left") -> DataFrame:
+    """Left-join ``rows`` to a table with at most one row per key. Null is a key like any other.
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A plain join to an aggregate
     over the same keys meets neither condition. The null-safe comparison hashes on expressions of
-    its own and so meets both: Spark broadcasts ``per_key`` if it measures it as small, and
-    otherwise spreads a hot key's rows over many tasks.
+    its own and so meets both: Spark broadcasts ``per_key`` if it is under the size threshold, and
+    otherwise spreads a hot key's rows over many tasks. It never broadcasts ``rows``.
 
     Without keys, ``per_key`` has one row at most and is read as a scalar subquery.
     """
@@ -40,13 +55,11 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Keys, how: str = "inner")
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _attach_single_row(rows: DataFrame, single: DataFrame, how: str) -> DataFrame:
+def _attach_single_row(rows: DataFrame, single: DataFrame, how: LeftJoin) -> DataFrame:
     row = single.select(F.struct(*single.columns)).scalar()
-    if how != "left":
-        rows = rows.where(row.isNull() if how == "left_anti" else row.isNotNull())
-    if how in ("left_semi", "left_anti"):
-        return rows
-    return rows.withColumn("_joined", row).select(*rows.columns, "_joined.*")
+    if how == "left":
+        return rows.withColumn("_joined", row).select(*rows.columns, "_joined.*")
+    return rows.where(row.isNotNull() if how == "left_semi" else row.isNull())
 
 
 def ranked(
@@ -57,7 +70,7 @@ def ranked(
     For ``k`` up to 1,000 Spark applies the limit in every input partition before the shuffle, so
     any key may be hot. Without ``k`` a key's rows meet in one task: rank aggregates only.
     """
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    placed = rows.withColumn("place", F.row_number().over(up_to_row(keys, order)))
     return placed if k is None else placed.where(F.col("place") <= k)
 
 
@@ -69,17 +82,16 @@ def ranked_and_counted(
     Rows are counted and cut to ``k`` within salted slices of a key first, so the input is
     evaluated once and at most ``k * SALTS`` rows of a key meet in one task.
     """
-    in_slice = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    salted = [*keys, "_salt"]
     slice_leaders = (
         rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), SALTS))
         .withColumns({
-            "_place": F.row_number().over(in_slice),
-            "_size": F.count("*").over(whole_slice),
+            "_place": F.row_number().over(up_to_row(salted, order)),
+            "_size": F.count("*").over(all_rows(salted, order)),
         })
         .where(F.col("_place") <= k)
     )
-    size = F.sum(F.when(F.col("_place") == 1, F.col("_size"))).over(Window.partitionBy(*keys))
+    size = F.sum(F.when(F.col("_place") == 1, F.col("_size"))).over(all_rows(keys, order))
     return ranked(slice_leaders.select(*rows.columns, size.alias(count)), keys, order, k)
 
 
@@ -87,13 +99,15 @@ def band_offsets(rows: DataFrame, keys: Keys, weight: Column, *extras: Column) -
     """The upper half of a running total that never sorts a whole key in one task.
 
     ``rows`` has a column ``band`` that cuts each key's order into consecutive stretches. The
-    result has a row per key and band with its summed weight ``in_band``, the summed weight
-    ``before_band`` of all earlier bands, and any ``extras`` aggregates. Adding ``before_band`` to
-    a running total within the band gives the running total within the key.
+    result has a row per key and band with any ``extras`` aggregates and three sums of the weight:
+    ``in_band``, ``before_band`` and ``in_key``. Adding ``before_band`` to a running total within
+    the band gives the running total within the key.
     """
     bands = rows.groupBy(*keys, "band").agg(F.sum(weight).alias("in_band"), *extras)
-    through_band = F.sum("in_band").over(Window.partitionBy(*keys).orderBy("band"))
-    return bands.withColumn("before_band", through_band - F.col("in_band"))
+    return bands.withColumns({
+        "before_band": F.sum("in_band").over(up_to_row(keys, ["band"])) - F.col("in_band"),
+        "in_key": F.sum("in_band").over(all_rows(keys, ["band"])),
+    })
 
 
 def with_previous(
@@ -110,10 +124,11 @@ def with_previous(
     linked = rows.withColumns({**dict(zip(names, columns)), "_last": value, "previous": F.lit(None)})
     for depth in reversed(range(len(names))):
         set_aside = F.when(F.col("previous").isNotNull(), F.col(names[-1]))
-        stretch = Window.partitionBy(*keys, *names[:depth], "_aside").orderBy(names[depth])
-        whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stretch, order = [*keys, *names[:depth], "_aside"], [names[depth]]
         linked = linked.withColumn("_aside", set_aside).withColumns({
-            "previous": F.coalesce("previous", F.lag("_last").over(stretch)),
-            "_last": F.last("_last").over(whole),
+            "previous": F.coalesce(
+                "previous", F.lag("_last").over(Window.partitionBy(*stretch).orderBy(*order))
+            ),
+            "_last": F.last("_last").over(all_rows(stretch, order)),
         })
     return linked.select(*rows.columns, "previous")

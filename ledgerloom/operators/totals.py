@@ -60,7 +60,7 @@ def summary_stats(
     if medians is None:
         medians = quantiles(ledger, keys, "amount", MEDIAN)
     stats = ledger.groupBy(*keys).agg(*moments())
-    return attach(stats, medians.select(*keys, "median"), keys, "left").select(
+    return attach(stats, medians.select(*keys, "median"), keys).select(
         *keys, "transactions", "total", "mean", F.col("median").cast("double"),
         "minimum", "maximum", "std_dev",
     )

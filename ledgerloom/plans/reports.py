@@ -48,9 +48,8 @@ def analyze_ledger(table: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> W
     return write_findings(findings(validate_ledger(table, keys), keys), output_dir)
 
 
-def report_on_ledger(table: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> Written:
-    """Check a ledger table and write its findings, its chart data and its illustrated reports."""
-    ledger = validate_ledger(table, keys)
+def report_on_ledger(ledger: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> Written:
+    """Write a ledger's findings, its chart data and its illustrated reports."""
     found = write_findings(findings(ledger, keys), output_dir)
     points = write_charts(chart_datasets(ledger, keys), output_dir)
     return write_documents(found.rows, points.rows, keys, output_dir)

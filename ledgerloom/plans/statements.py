@@ -14,7 +14,7 @@ from ledgerloom.operators.spending import total_of_type
 from ledgerloom.plans.imports import import_statements, import_with_quarantine
 from ledgerloom.plans.reports import write_charts, write_documents, write_findings
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
-from ledgerloom.sources.export_folder import read_export_folder
+from ledgerloom.sources.export_folder import list_exports, read_export_folder
 from ledgerloom.sources.ledger_json import read_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
 from ledgerloom.sources.workspace import cached
@@ -42,15 +42,15 @@ def statements_to_reports(
         else:
             mappings, written = import_statements(lines, output_dir, run_date)
 
-        stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")
-        with cached(stored.withColumnRenamed("row_no", "txn_id")) as ledger:
-            _check_complete(ledger, written.count)
-            points = write_charts(chart_datasets(ledger, FILE), output_dir)
-            found = write_findings(findings(ledger, FILE), output_dir)
-            if documents:
-                write_documents(found.rows, points.rows, FILE, output_dir)
-            runs = _runs(lines.select("file_id").distinct(), mappings.rows, ledger, found.rows)
-            return write_dataset(runs, f"{output_dir}/runs")
+    stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")
+    with cached(stored.withColumnRenamed("row_no", "txn_id")) as ledger:
+        _check_complete(ledger, written.count)
+        points = write_charts(chart_datasets(ledger, FILE), output_dir)
+        found = write_findings(findings(ledger, FILE), output_dir)
+        if documents:
+            write_documents(found.rows, points.rows, FILE, output_dir)
+        runs = _runs(list_exports(spark, input_dir), mappings.rows, ledger, found.rows)
+        return write_dataset(runs, f"{output_dir}/runs")
 
 
 def _check_complete(ledger: DataFrame, rows_written: int) -> None:
@@ -69,15 +69,15 @@ def _runs(files: DataFrame, mappings: DataFrame, ledger: DataFrame, found: DataF
         total_of_type("income").alias("income_total"),
     )
     gist = headlines(found, FILE).select("file_id", "months", "outliers", "top_category")
-    outcomes = sums.join(gist, "file_id")
-    readable = mappings.select("file_id").join(outcomes, "file_id", "left").select(
-        "file_id",
-        F.when(present("transactions"), "done").otherwise("empty").alias("status"),
-        *outcomes.columns[1:],
+    status = (
+        F.when(present("transactions"), "done")
+        .when(present("delimiter"), "empty")
+        .otherwise("unreadable")
+    )
+    return (
+        files.join(mappings, "file_id", "left")
+        .join(sums, "file_id", "left")
+        .join(gist, "file_id", "left")
+        .select("file_id", status.alias("status"), *sums.columns[1:], *gist.columns[1:])
+        .fillna(0)
     )
-    return with_unreadable_files(readable, files)
-
-
-def with_unreadable_files(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """A summary row for each of the files, ``unreadable`` for those that have none in ``runs``."""
-    return files.join(runs, "file_id", "left").fillna({"status": "unreadable"}).fillna(0)

@@ -7,6 +7,7 @@ were received and then by id. They may be applied in any order and any number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.logic import present
 from ledgerloom.operators.layouts import data_rows
 from ledgerloom.operators.skew import attach, ranked, ranked_and_counted
 from ledgerloom.schemas import FILE, TABLES
@@ -45,6 +46,7 @@ def _compare_versions(last_two: DataFrame, rows: DataFrame) -> DataFrame:
     is_last, surplus = F.col("place") == 1, F.col("now") - F.col("before")
     differences = (
         attach(rows.drop("batch"), last_two, FILE)
+        .where(present("place"))
         .groupBy(*_STATEMENT, "line_text")
         .agg(F.count_if(is_last).alias("now"), F.count_if(~is_last).alias("before"))
         .groupBy(*_STATEMENT)
@@ -65,7 +67,7 @@ def statements(store: Store) -> DataFrame:
 def statement_rows(store: Store) -> DataFrame:
     """The data rows of the last version of every statement."""
     current = store.read(STATEMENTS).select(*_STATEMENT, "file_id")
-    return attach(store.read(ROWS).drop("batch"), current, FILE)
+    return attach(store.read(ROWS).drop("batch"), current, FILE).where(present(*_STATEMENT))
 
 
 def compact_rows(store: Store) -> None:

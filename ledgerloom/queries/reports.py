@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.plans import reports
 from ledgerloom.queries import anomalies, recurrence, totals
 from ledgerloom.queries import sql_parts as sql
-from ledgerloom.sources.tables import read_table_as_stored
+from ledgerloom.sources.tables import read_table, read_table_as_stored
 from ledgerloom.sources.workspace import output_folder
 
 
@@ -53,5 +53,5 @@ def account_report_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a Markdown report and the four charts it shows per account; returns path and text."""
-    table = read_table_as_stored(spark, data_dir, "ledger")
-    return reports.report_on_ledger(table, output_folder(spark, output_dir)).rows
+    ledger = read_table(spark, data_dir, "ledger")
+    return reports.report_on_ledger(ledger, output_folder(spark, output_dir)).rows

@@ -5,6 +5,7 @@ An export is known by its path within the folder. A very long one may continue i
 before the export itself, whose arrival therefore says that it is complete.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,13 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines if more is None else lines.unionByName(more)
 
 
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` of every export, also of those without a byte, which no scan shows."""
+    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return listing.select(path_within(spark, folder, "uri").alias("file_id"))
+
+
 def arriving_exports(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -51,9 +51,9 @@ def write_named_files(lines: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def path_within(spark: SparkSession, folder: str) -> Column:
-    """For rows read from files under a folder: the file's path relative to that folder."""
+def path_within(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """A file's path relative to a folder, by default of the file that the row was read from."""
     prefix = unquote(urlsplit(qualified(spark, folder)).path).rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*+(?://[^/]*+)?", "")
+    encoded = F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(prefix) + 1))
