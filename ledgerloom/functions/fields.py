@@ -28,8 +28,12 @@ def capitals_pattern(min_length: int = 1) -> str:
 _WORD = r"(?U)\S++"
 _EXTRACTORS: dict[MerchantRule, Callable[[Column], Column]] = {
     MerchantRule.FIRST_WORD: lambda text: F.regexp_extract(text, _WORD, 0),
-    MerchantRule.FIRST_TWO_WORDS: lambda text: F.array_join(F.slice(matches(text, _WORD), 1, 2), " "),
-    MerchantRule.UPPERCASE_WORDS: lambda text: F.array_join(matches(text, capitals_pattern(3)), " "),
+    MerchantRule.FIRST_TWO_WORDS: lambda text: F.array_join(
+        F.slice(matches(text, _WORD), 1, 2), " "
+    ),
+    MerchantRule.UPPERCASE_WORDS: lambda text: F.array_join(
+        matches(text, capitals_pattern(3)), " "
+    ),
     MerchantRule.BEFORE_SEPARATOR: lambda text: stripped(F.regexp_extract(text, r"\A[^-(\[]*+", 0)),
 }
 
@@ -98,7 +102,7 @@ def usable_rules(rules: Column) -> Column:
 
 
 def rule_category(lowered: Column, rules: Column) -> Column:
-    """``keyword_category`` for rules that differ from row to row, as ``usable_rules`` gives them."""
+    """``keyword_category`` for a column of ``usable_rules``, which may differ from row to row."""
     matching = F.filter(
         rules, lambda rule: F.exists(rule["keywords"], lambda keyword: lowered.contains(keyword))
     )

@@ -3,13 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import folded
+from ledgerloom.functions.text import non_empty
 from ledgerloom.schemas import TOTAL
 
-# Folded values that an import writes for want of a real category or merchant.
-_NO_LABEL = ("", "other")
-_NO_MERCHANT = ("", "unknown", "no")
-
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum, 0 if there is nothing to add."""
@@ -35,16 +31,20 @@ def type_by_sign() -> Column:
     return F.when(F.col("amount") >= 0, "expense").otherwise("income")
 
 
+def _folded_unless(column: str, placeholders: str) -> Column:
+    """The text stripped and lower-cased in one pass; null if it is blank or a placeholder."""
+    pattern = rf"(?sU)\A\s*+(?!(?:{placeholders})\s*+\z)(.*\S)"
+    return non_empty(F.regexp_extract(F.lower(column), pattern, 1))
+
+
 def category_label() -> Column:
-    """The row's folded category, or null if it is missing or a placeholder."""
-    label = folded("category")
-    return F.when(~label.isin(*_NO_LABEL), label)
+    """The row's category, stripped and lower-cased; null if it is blank or ``other``."""
+    return _folded_unless("category", "other")
 
 
 def merchant_name() -> Column:
-    """The row's folded merchant, or null if it is missing or a placeholder."""
-    name = folded("merchant")
-    return F.when(~name.isin(*_NO_MERCHANT), name)
+    """The row's merchant, stripped and lower-cased; null if an import made it up."""
+    return _folded_unless("merchant", "unknown|no")
 
 
 def name_core(name: Column | str) -> Column:

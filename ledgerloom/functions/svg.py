@@ -90,7 +90,8 @@ def line_chart(title: Column, points: Column, peak: Column) -> Column:
         F.when(F.size(points) > 1, _label(F.try_element_at(points, F.lit(-1)))).otherwise(""),
         for_each_point("%1$.1f,%2$.1f"),
         for_each_point(
-            f'<circle cx="%1$.1f" cy="%2$.1f" r="4" fill="{_MARK}"><title>%3$s: %4$s</title></circle>'
+            f'<circle cx="%1$.1f" cy="%2$.1f" r="4" fill="{_MARK}">'
+            "<title>%3$s: %4$s</title></circle>"
         ),
     )
     return _picture(title, F.lit(_PLOT_HEIGHT + 22), content)

@@ -100,7 +100,9 @@ def _with_expected_size(rows: DataFrame, own: int) -> DataFrame:
         sums = F.col(f"of_{level}")
         count = sums["sizes"] - own + 1
         first = F.try_divide(sums["size_sum"] - own * size + mean, count)
-        second = F.try_divide(sums["size_squares"] - own * size * size + variance + mean * mean, count)
+        second = F.try_divide(
+            sums["size_squares"] - own * size * size + variance + mean * mean, count
+        )
         rows = rows.withColumns({
             "mean": F.coalesce(first, mean),
             "variance": F.coalesce(second - first * first, variance),
@@ -153,6 +155,8 @@ def score_transactions(ledger: DataFrame, habits: Habits, fitted_on_these: bool)
         "txn_id",
         "account_id",
         F.round(sum(parts), 6).alias("score"),
-        first_match((column == largest, part) for part, column in zip(PARTS, parts)).alias("reason"),
+        first_match(
+            (column == largest, part) for part, column in zip(PARTS, parts)
+        ).alias("reason"),
         *parts,
     )

@@ -14,14 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import LedgerError
 from ledgerloom.functions.logic import present
 from ledgerloom.sources.tables import write_dataset
 from ledgerloom.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-MAX_LABELS = 10_000
+MAX_LABELS = 1_000
 MAX_WEIGHTS = 1 << 24
 
 Learner = NaiveBayes | LogisticRegression
@@ -40,12 +39,9 @@ def tagged(tag: str, value: Column) -> Column:
     return F.concat(F.lit(f"{tag}="), value.cast("string"))
 
 
-def label_sizes(rows: DataFrame) -> dict[str, int]:
-    """The number of rows per ``label``, in label order; there may be ``MAX_LABELS`` at most."""
-    sizes = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise LedgerError(f"More than {MAX_LABELS} labels: the column holds free text, not classes")
-    return dict(sizes)
+def commonest_labels(rows: DataFrame, count: int) -> dict[str, int]:
+    """Up to ``count`` values of ``label`` with their numbers of rows, most rows first."""
+    return dict(rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(count))
 
 
 def naive_bayes() -> Learner:
@@ -61,10 +57,11 @@ def logistic_regression() -> Learner:
 def train(examples: DataFrame, learner: Learner, balanced: bool = False) -> PipelineModel | None:
     """Fit a model to rows of ``tokens`` and ``label``, or return None if there are no rows.
 
-    With ``balanced`` every label weighs the same, however rare it is.
+    It predicts one of the ``MAX_LABELS`` commonest labels. With ``balanced`` each of those weighs
+    the same, however rare it is.
     """
     with cached(examples.select("tokens", "label")) as rows:
-        sizes = label_sizes(rows)
+        sizes = commonest_labels(rows, MAX_LABELS)
         if not sizes:
             return None
         labels, smallest = list(sizes), min(sizes.values())
@@ -72,12 +69,12 @@ def train(examples: DataFrame, learner: Learner, balanced: bool = False) -> Pipe
         if balanced:
             weights = F.lit([smallest / size for size in sizes.values()])
             weight = F.get(weights, F.col("target").cast("int"))
-        indexed = StringIndexerModel.from_labels(labels, "label", "target").transform(rows)
+        indexer = StringIndexerModel.from_labels(labels, "label", "target", handleInvalid="skip")
         vectorizer = CountVectorizer(
             inputCol="tokens", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)
         ).fit(rows)
         fitted = learner.fit(
-            vectorizer.transform(indexed.withColumn("weight", weight)),
+            vectorizer.transform(indexer.transform(rows).withColumn("weight", weight)),
             {learner.labelCol: "target", learner.weightCol: "weight"},
         )
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)

@@ -19,7 +19,7 @@ OTHER = "other"
 
 
 def _with_tokens(profile: DataFrame) -> DataFrame:
-    """Describe a column by its name, its kind of content and its place among others of that kind."""
+    """Describe a column by its name, its kind of content and its place within that kind."""
 
     def fifths(count: str) -> Column:
         return F.floor(F.try_divide(F.col(count) * 5, "data_rows"))

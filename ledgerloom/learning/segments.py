@@ -1,99 +1,127 @@
-"""Segmenting accounts by how their spending is spread over categories."""
+"""Segmenting accounts by how their spending is spread over categories.
+
+An account's *profile* is each label's share of its labelled spend. Labels are an open vocabulary,
+so profiles, centres and distances are kept as rows per label. Only k-means itself sees vectors, in
+which the commonest labels have a dimension each and any others share a fixed number by hash.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import category_label, leader, total
 from ledgerloom.functions.logic import present
-from ledgerloom.learning.classifier import label_sizes
+from ledgerloom.learning.classifier import commonest_labels
+from ledgerloom.operators.skew import attach
 from ledgerloom.operators.spending import stated_expenses
+from ledgerloom.schemas import ACCOUNT
 from ledgerloom.sources.tables import write_dataset
-from ledgerloom.sources.workspace import cached, cut_lineage
+from ledgerloom.sources.workspace import cut_lineage
 
+OWN_DIMENSIONS = 256
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-3
 
 
-def spending_profiles(ledger: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each account's ``top_label`` and ``profile``: its shares of spend under the returned labels."""
-    by_label = (
+def spending_shares(ledger: DataFrame) -> DataFrame:
+    """Each account's ``spend`` and ``share`` of every ``label`` that it spent anything on."""
+    spend = (
         stated_expenses(ledger)
         .withColumn("label", category_label())
         .where(present("label") & (F.col("amount") > 0))
         .groupBy("account_id", "label")
         .agg(total("amount").alias("spend"))
     )
-    with cached(by_label) as spend:
-        labels = list(label_sizes(spend))
-        accounts = spend.groupBy("account_id").agg(
-            leader("label", "spend")["label"].alias("top_label"),
-            F.sum("spend").cast("double").alias("whole"),
-            F.map_from_entries(F.collect_list(F.struct("label", "spend"))).alias("spend"),
-        )
-        profile = F.transform(
-            F.lit(labels).cast("array<string>"),
-            lambda label: F.coalesce(F.try_element_at("spend", label) / F.col("whole"), F.lit(0.0)),
-        )
-        profiles = accounts.select("account_id", "top_label", profile.alias("profile"))
-        return cut_lineage(profiles), labels
-
-
-def _distance_to(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: F.pow(share - mean, 2))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, square: sum_ + square))
-
-
-def _profiles_differ() -> Column:
-    return F.min("profile") < F.max("profile")
-
-
-def _centres(members: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
-    return members.groupBy("segment").agg(mean.alias("centre"), F.count("*").alias("accounts"))
+    accounts = spend.groupBy("account_id").agg(F.sum("spend").cast("double").alias("whole"))
+    share = (F.col("spend") / F.col("whole")).alias("share")
+    return attach(spend, accounts, ACCOUNT).select(*spend.columns, share)
+
+
+def _vectors(shares: DataFrame, own_dimensions: int) -> DataFrame:
+    labels = list(commonest_labels(shares, own_dimensions))
+    width = len(labels) if len(labels) < own_dimensions else 2 * own_dimensions
+    position = F.array_position(F.lit(labels).cast("array<string>"), F.col("label"))
+    shared = own_dimensions + 1 + F.pmod(F.xxhash64("label"), own_dimensions)
+    vector = F.transform(
+        F.sequence(F.lit(1), F.lit(max(width, 1))),
+        lambda dimension: F.coalesce(F.try_element_at("entries", dimension), F.lit(0.0)),
+    )
+    return (
+        shares.groupBy("account_id", F.when(position > 0, position).otherwise(shared).alias("at"))
+        .agg(F.sum("share").alias("share"))
+        .groupBy("account_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("at", "share"))).alias("entries"))
+        .select("account_id", vector.alias("vector"))
+    )
 
 
-def _with_distances(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """``centres`` has a row per segment, which bounds the broadcast."""
-    return members.join(F.broadcast(centres), "segment").select(
-        *members.columns, _distance_to(F.col("centre")).alias("distance")
-    )
+def _vectors_differ() -> Column:
+    return F.min("vector") < F.max("vector")
 
 
-def _fill_unused_segments(members: DataFrame, segments: int) -> DataFrame:
-    """Give each segment that k-means left empty the worst-fitting profile of a mixed segment."""
-    used = {row.segment for row in members.select("segment").distinct().collect()}
-    for segment in sorted(set(range(segments)) - used):
-        mixed = members.groupBy("segment").agg(_profiles_differ().alias("mixed"))
-        movable = _with_distances(members, _centres(members)).join(mixed.where("mixed"), "segment")
-        worst = movable.orderBy(F.desc("distance"), "account_id").first()
-        if worst is None:
+def _assign_segments(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Run k-means, and give each segment that it leaves empty one vector from a mixed segment."""
+    if not vectors.agg(_vectors_differ()).first()[0]:
+        return vectors.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    model = k_means.setFeaturesCol("vector").setPredictionCol("segment").fit(vectors)
+    members = model.transform(vectors)
+    for unused in (at for at, size in enumerate(model.summary.clusterSizes) if size == 0):
+        spare = (
+            members.groupBy("segment")
+            .agg(F.when(_vectors_differ(), F.max("vector")).alias("spare"))
+            .agg(F.max("spare"))
+            .first()[0]
+        )
+        if spare is None:
             break
-        moved = F.when(F.col("profile") == F.lit(worst.profile), segment).otherwise(F.col("segment"))
+        moved = F.when(F.col("vector") == F.lit(spare), unused).otherwise(F.col("segment"))
         members = members.withColumn("segment", moved)
     return members
 
 
-def cluster_accounts(ledger: DataFrame, output_dir: str, segments: int = 6, seed: int = 1) -> DataFrame:
+def _distances(shares: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each account's distance to its centre, over its own labels and those that it lacks."""
+    mean = F.col("mean_share")
+    whole_centres = centres.groupBy("segment").agg(
+        F.sum(mean * mean).alias("all_squares"), F.count("*").alias("all_labels")
+    )
+    accounts = (
+        attach(shares, centres, ["segment", "label"])
+        .groupBy("account_id", "segment")
+        .agg(
+            leader("label", "spend")["label"].alias("top_label"),
+            F.sum(F.pow(F.col("share") - mean, 2)).alias("differences"),
+            F.sum(mean * mean).alias("own_squares"),
+            F.count("*").alias("own_labels"),
+        )
+    )
+    lacking = F.expr("if(own_labels < all_labels, greatest(all_squares - own_squares, 0), 0)")
+    distance = F.sqrt(F.col("differences") + lacking).alias("distance")
+    return attach(accounts, whole_centres, ["segment"]).select(
+        "account_id", "top_label", "segment", distance
+    )
+
+
+def cluster_accounts(
+    ledger: DataFrame,
+    output_dir: str,
+    segments: int = 6,
+    seed: int = 1,
+    own_dimensions: int = OWN_DIMENSIONS,
+) -> DataFrame:
     """Give every account with labelled spend a ``segment`` and its ``distance`` to the centre.
 
-    A centre is the mean profile of its segment. ``centres/`` holds them with their labels.
+    A centre is its segment's mean profile. ``centres/`` holds a row per segment and label.
     """
-    profiles, labels = spending_profiles(ledger)
-    if profiles.agg(_profiles_differ()).first()[0]:
-        model = KMeans(
-            featuresCol="profile",
-            predictionCol="segment",
-            k=segments,
-            seed=seed,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(profiles)
-        members = _fill_unused_segments(model.transform(profiles), segments)
-    else:
-        members = profiles.withColumn("segment", F.lit(0))
-    named = _centres(members).withColumn("labels", F.lit(labels).cast("array<string>"))
-    centres = write_dataset(named, f"{output_dir}/centres").rows
-    return _with_distances(members, centres).drop("profile")
+    shares = cut_lineage(spending_shares(ledger))
+    vectors = cut_lineage(_vectors(shares, own_dimensions))
+    members = _assign_segments(vectors, segments, seed).select("account_id", "segment")
+    shares = attach(shares, members, ACCOUNT)
+
+    sizes = members.groupBy("segment").agg(F.count("*").alias("accounts"))
+    sums = shares.groupBy("segment", "label").agg(F.sum("share").alias("share"))
+    centres = attach(sums, sizes, ["segment"]).select(
+        "segment", "accounts", "label", (F.col("share") / F.col("accounts")).alias("mean_share")
+    )
+    return _distances(shares, write_dataset(centres, f"{output_dir}/centres").rows)

@@ -50,7 +50,9 @@ def learn_missing_types(ledger: DataFrame, cutoff: datetime, output_dir: str) ->
     is_history = F.col("loaded_at") < moment(cutoff)
     stated = folded("txn_type")
     rows = ledger.withColumn("label", F.when(stated.isin("expense", "income"), stated))
-    columns = ("txn_id", present("label").alias("is_test"), transaction_tokens().alias("tokens"), "label")
+    columns = (
+        "txn_id", present("label").alias("is_test"), transaction_tokens().alias("tokens"), "label"
+    )
     examples = rows.where(is_history & present("label")).select(*columns)
     unseen = rows.where(F.isnull("txn_type") | (~is_history & present("label"))).select(*columns)
     return learn_and_score(

@@ -97,7 +97,9 @@ def price_changes(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     new, old = F.col("new_spend"), F.col("old_spend")
     before, second, third = (F.lag(new, distance).over(in_order) for distance in (1, 2, 3))
     is_change = (
-        (third == second) & (second == before) & (before != new) & (new == F.lead(new).over(in_order))
+        (third == second) & (second == before) & (before != new) & (
+            new == F.lead(new).over(in_order)
+        )
     )
     change = ((new - old) * 100).cast("double") / old.cast("double")
     return (

@@ -92,7 +92,9 @@ def _finding_text() -> Column:
             return F.format_string("- **%s**: %s", title, value)
         return F.format_string("- **%s**: %s (%s)", title, value, note)
 
-    outlier_count = F.format_string("Found **%s**.\n", formats.counted(tally, "unusual transaction"))
+    outlier_count = F.format_string(
+        "Found **%s**.\n", formats.counted(tally, "unusual transaction")
+    )
     outlier_details = F.concat_ws(
         ", ", name, formats.markdown_text(F.col("detail")), formats.long_date(day)
     )
@@ -117,7 +119,9 @@ def _finding_text() -> Column:
             F.when(F.col("place") == 1, outlier_count),
             item(amount, F.coalesce(non_empty(outlier_details), F.lit("No additional details"))),
         ),
-        "high_day": item(formats.long_date(day), amount, F.concat(F.lit("daily average "), context)),
+        "high_day": item(
+            formats.long_date(day), amount, F.concat(F.lit("daily average "), context)
+        ),
     }
     return first_match((F.col("section") == section, text) for section, text in texts.items())
 

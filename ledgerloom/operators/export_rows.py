@@ -51,7 +51,7 @@ def standardize_export_rows(
 
 
 def normalize_dates(rows: DataFrame, run_date: date) -> DataFrame:
-    """The day in each date cell as ``parsed_date``, and as ``txn_date`` with ``run_date`` for null."""
+    """Each date cell's day as ``parsed_date``, and as ``txn_date`` with ``run_date`` for null."""
     parsed = rows.select("row_id", parse_date(F.col("raw_date")).alias("parsed_date"))
     return parsed.withColumn("txn_date", F.coalesce("parsed_date", F.lit(run_date)))
 

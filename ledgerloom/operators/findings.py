@@ -117,7 +117,9 @@ def findings(ledger: DataFrame, keys: Keys = ACCOUNT, limits: Limits = DEFAULT_L
         ),
         section("category", totals.totals_by_category(ledger, keys), label="category", **sums),
         section(
-            "merchant", totals.top_merchants(ledger, keys, limits.merchant), label="merchant", **sums
+            "merchant", totals.top_merchants(
+                ledger, keys, limits.merchant
+            ), label="merchant", **sums
         ),
         section(
             "month",

@@ -3,7 +3,9 @@
 Transactions are summed per day first, so the windows here hold one row per calendar day at most.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import exact
@@ -18,33 +20,46 @@ from ledgerloom.schemas import ACCOUNT, Keys
 DEVIATIONS = 2
 
 
-def _above_baseline(days: DataFrame, baseline: WindowSpec, deviations: int) -> DataFrame:
-    """The days whose ``total`` strictly exceeds the threshold that their baseline sets."""
-    count, day_total = F.col("baseline_days"), F.col("total")
-    mean = exact.mean(F.col("baseline_total"), count)
-    measured = days.withColumns({
-        "baseline_days": F.count("*").over(baseline),
-        "baseline_total": F.sum(day_total).over(baseline),
-        "squares": F.try_sum(exact.square(day_total)).over(baseline),
-        "spread": F.stddev_samp(day_total.cast("double")).over(baseline),
-    }).withColumns({"daily_mean": mean, "threshold": mean + deviations * F.col("spread")})
+def _above_baseline(
+    days: DataFrame, over_baseline: Callable[[Column], Column], deviations: int
+) -> DataFrame:
+    """The days whose ``total`` strictly exceeds the threshold that their baseline sets.
 
-    whole = exact.units(F.col("baseline_total"))
+    ``over_baseline`` evaluates a sum over the days that a day is measured against.
+    """
+    count, day_total, baseline_total = map(F.col, ("baseline_days", "total", "baseline_total"))
+    whole, variance = exact.units(baseline_total), F.col("scaled_variance")
+    rough_variance = F.coalesce(
+        variance.cast("double") / exact.UNITS_PER_DOLLAR**2,
+        F.greatest(count * F.col("rough_squares") - F.pow(baseline_total, 2), F.lit(0.0)),
+    )
+    mean = exact.mean(baseline_total, count)
+    spread = F.sqrt(F.try_divide(rough_variance, count * (count - 1)))
     excess = exact.product(count, exact.units(day_total)) - whole
-    scaled_variance = exact.product(count, F.col("squares")) - exact.product(whole, whole)
     is_far_enough = F.coalesce(
-        exact.product(excess, excess, count - 1)
-        > exact.product(deviations**2, count, scaled_variance),
+        exact.product(excess, excess, count - 1) > exact.product(deviations**2, count, variance),
         day_total > F.col("threshold"),
     )
-    return measured.where((excess > 0) & is_far_enough).select(
-        *days.columns, "baseline_days", "daily_mean", "threshold"
+    return (
+        days.withColumn("square", exact.square(day_total))
+        .withColumns({
+            "baseline_days": over_baseline(F.count("*")),
+            "baseline_total": over_baseline(F.sum(day_total)),
+            "squares": over_baseline(F.try_sum("square")),
+            "rough_squares": over_baseline(F.sum(F.pow(day_total, 2))),
+        })
+        .withColumn(
+            "scaled_variance", exact.product(count, F.col("squares")) - exact.product(whole, whole)
+        )
+        .withColumns({"daily_mean": mean, "threshold": mean + deviations * spread})
+        .where((excess > 0) & is_far_enough)
+        .select(*days.columns, "baseline_days", "daily_mean", "threshold")
     )
 
 
 def high_days(days: DataFrame, keys: Keys = ACCOUNT, deviations: int = DEVIATIONS) -> DataFrame:
     """Of daily totals, those above their ledger's ``daily_mean`` by more than ``deviations``."""
-    return _above_baseline(days, Window.partitionBy(*keys), deviations)
+    return _above_baseline(days, lambda sum_: sum_.over(Window.partitionBy(*keys)), deviations)
 
 
 def high_spending_days(
@@ -84,14 +99,19 @@ def trailing_high_days(
     deviations: int = DEVIATIONS,
 ) -> DataFrame:
     """Expensive days judged against the preceding days only, as an alert on that day would be."""
-    baseline = (
-        Window.partitionBy(*keys).orderBy("day_number").rangeBetween(-lookback_days, -1)
-    )
+    by_day = Window.partitionBy(*keys).orderBy("day_number")
+    past = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = by_day.rangeBetween(Window.unboundedPreceding, -lookback_days - 1)
+
+    def over_baseline(sum_: Column) -> Column:
+        """Two running sums cost one step per day, where a sliding one starts over every day."""
+        return sum_.over(past) - F.coalesce(sum_.over(too_old), F.lit(0))
+
     days = totals_by_day(stated_expenses(ledger), keys).withColumn(
         "day_number", F.unix_date("txn_date")
     )
     return (
-        _above_baseline(days, baseline, deviations)
+        _above_baseline(days, over_baseline, deviations)
         .where(F.col("baseline_days") >= min_baseline_days)
         .select(*keys, "txn_date", F.col("total").alias("day_spend"), "baseline_days", "threshold")
     )

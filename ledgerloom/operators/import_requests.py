@@ -126,9 +126,8 @@ def row_range_coverage(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
     across_bands = Window.partitionBy("file_id").orderBy("band")
     in_band = Window.partitionBy("file_id", "band").orderBy(position)
-    bands = band_offsets(breaks, FILE, F.col("step"), F.min(position).alias("band_start")).withColumn(
-        "next_band_start", F.lead("band_start").over(across_bands)
-    )
+    bands = band_offsets(breaks, FILE, F.col("step"), F.min(position).alias("band_start"))
+    bands = bands.withColumn("next_band_start", F.lead("band_start").over(across_bands))
     return (
         breaks.join(bands.hint("merge"), ["file_id", "band"])
         .select(

@@ -19,11 +19,13 @@ from ledgerloom.schemas import ACCOUNT, FILE
 _FILE_ORDER = ("band", "line_no")
 
 
+def with_bands(lines: DataFrame) -> DataFrame:
+    """Cut each file into a ``band`` per stretch that fits a task, unless its source has done so."""
+    return lines if "band" in lines.columns else lines.withColumn("band", id_block("line_no"))
+
+
 def _content(lines: DataFrame) -> DataFrame:
-    """The lines that count, in bands small enough for a task. A source may bring its own bands."""
-    if "band" not in lines.columns:
-        lines = lines.withColumn("band", id_block("line_no"))
-    return lines.where(F.trim("line_text") != "")
+    return with_bands(lines).where(F.trim("line_text") != "")
 
 
 def _with_layout(rows: DataFrame, first_line: Column) -> DataFrame:
@@ -36,7 +38,7 @@ def _with_layout(rows: DataFrame, first_line: Column) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """The ``delimiter``, ``column_names`` and number of ``data_rows`` of each file with a header."""
+    """Per file with a header: its ``delimiter``, ``column_names`` and number of ``data_rows``."""
     files = _content(lines).groupBy("file_id").agg(
         F.min_by("line_text", F.struct(*_FILE_ORDER)).alias("first_line"),
         (F.count("*") - 1).alias("data_rows"),
@@ -94,7 +96,7 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
 
 
 def leading_lines(lines: DataFrame, count: int) -> DataFrame:
-    """Per file with a header: its layout and the text of its first ``count`` data rows, ``lines``."""
+    """Per file with a header: its layout, and as ``lines`` its first ``count`` data rows."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
     leading = (
         ranked(_content(lines), FILE, _FILE_ORDER, count + 1)
@@ -112,7 +114,7 @@ def cells_of(line: Column) -> Column:
 
 
 def detect_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each listed file's delimiter and columns, and how many rows it has, and short or long ones."""
+    """Each listed file's delimiter and columns, and its numbers of all, short and long rows."""
     ragged = data_rows(lines).groupBy("file_id").agg(
         F.count_if(F.col("surplus") < 0).alias("short_rows"),
         F.count_if(F.col("surplus") > 0).alias("long_rows"),
@@ -126,11 +128,15 @@ def detect_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def layout_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Uploads whose layout differs from the account's previous one, so a saved mapping may not fit."""
+    """Uploads whose layout differs from the account's last one, so a saved mapping may not fit."""
     uploads = with_previous(
         files.join(headers(lines), "file_id"),
         ACCOUNT,
-        levels=[F.col("received_at").cast("date"), F.struct("received_at", id_block("file_id")), "file_id"],
+        levels=[
+            F.col("received_at").cast("date"),
+            F.struct("received_at", id_block("file_id")),
+            "file_id",
+        ],
         value=F.struct("file_id", "delimiter", "column_names"),
     )
     names, previous_names = F.col("column_names"), F.col("previous.column_names")

@@ -24,7 +24,9 @@ def _has(key: str) -> Column:
 
 def _typed(record: Column) -> Column:
     text = {name: record[key].try_cast("string") for name, key in JSON_KEYS.items()}
-    typed = text | {"txn_date": parse_date(text["txn_date"]), "amount": parse_number(text["amount"])}
+    typed = text | {
+        "txn_date": parse_date(text["txn_date"]), "amount": parse_number(text["amount"])
+    }
     return F.struct(*(value.alias(name) for name, value in typed.items()))
 
 

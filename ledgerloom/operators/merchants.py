@@ -41,7 +41,9 @@ def merchant_name_groups(ledger: DataFrame, min_letters: int = 8) -> DataFrame:
     )
     components = connected_components(_lost_letter_links(names, min_letters))
     # A name without letters is its own group, and cannot be mistaken for a core.
-    group = F.when(F.col("core") == "", F.col("merchant")).otherwise(F.coalesce("component", "core"))
+    group = F.when(F.col("core") == "", F.col("merchant")).otherwise(
+        F.coalesce("component", "core")
+    )
     grouped = attach(names, components.withColumnRenamed("node", "core"), ["core"]).select(
         "merchant", "rows", group.alias("group")
     )
@@ -71,11 +73,10 @@ def fill_categories_by_merchant(ledger: DataFrame) -> DataFrame:
         "txn_id", "account_id", merchant_name().alias("name"), category_label().alias("proposed")
     )
     favourites = (
-        rows.where(present("name", "proposed"))
-        .groupBy("name", "proposed")
+        rows.groupBy("name", "proposed")
         .agg(F.count_distinct("account_id").alias("votes"))
         .groupBy("name")
-        .agg(leader("proposed", "votes").alias("favourite"))
+        .agg(F.when(present("name"), leader("proposed", "votes")).alias("favourite"))
     )
     unlabelled = rows.where(F.col("proposed").isNull()).select("txn_id", "name")
     return attach(unlabelled, favourites, ["name"]).select(

@@ -24,7 +24,10 @@ def with_fences(quartiles: DataFrame, reach: Decimal = FENCE_REACH) -> DataFrame
 
 
 def exact_fences(
-    ledger: DataFrame, keys: Keys = ACCOUNT, reach: Decimal = FENCE_REACH, also: Levels | None = None
+    ledger: DataFrame,
+    keys: Keys = ACCOUNT,
+    reach: Decimal = FENCE_REACH,
+    also: Levels | None = None,
 ) -> DataFrame:
     """Each ledger's quartiles and fences as unrounded decimals, with ``also`` further quantiles."""
     return with_fences(quantiles(ledger, keys, "amount", {**QUARTILES, **(also or {})}), reach)

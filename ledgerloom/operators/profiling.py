@@ -56,7 +56,9 @@ def sample_sources(
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    return data_rows(lines).select("file_id", F.posexplode_outer("cells").alias("column_no", "cell"))
+    return data_rows(lines).select(
+        "file_id", F.posexplode_outer("cells").alias("column_no", "cell")
+    )
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:

@@ -72,7 +72,13 @@ def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFra
         .withColumn("band", band)
         .select(slot, "value", copies)
         .join(wanted_bands.hint("shuffle_hash"), "slot")
-        .select("slot.*", "value", copies, "n", (F.col("before") + through_value - copies).alias("before"))
+        .select(
+            "slot.*",
+            "value",
+            copies,
+            "n",
+            (F.col("before") + through_value - copies).alias("before"),
+        )
         .where(contributes)
     )
     shares = {

@@ -13,6 +13,7 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.numbers import parse_number
 from ledgerloom.operators.outliers import with_fences
+from ledgerloom.operators.skew import SALTS
 from ledgerloom.schemas import Keys
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
@@ -87,12 +88,20 @@ def approx_frequent_merchants(
     # A frequent-items sketch of m counters errs by 3.5 / m at most, here under half the tolerance.
     counters = math.ceil(10 / tolerance)
     most_possible = math.ceil(1 / (min_share - tolerance))
-    leaders = F.call_function(
-        "approx_top_k", F.col("merchant"), F.lit(min(most_possible, counters)), F.lit(counters)
+    sketch = F.expr(f"approx_top_k_accumulate(merchant, {counters})")
+    leaders = F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), "
+        f"{min(most_possible, counters)})"
     )
+    # Sketches are merged in two steps, so that no task has to merge one from every other task.
+    # The constant key spares the second step from merging no sketches at all, which is an error.
     return (
         ledger.where(present("merchant"))
-        .agg(F.count("*").alias("rows"), leaders.alias("leaders"))
+        .select("merchant", (F.spark_partition_id() % SALTS).alias("slice"))
+        .groupBy("slice")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
         .select("rows", F.inline("leaders").alias("merchant", "transactions"))
         .where(F.col("transactions") >= F.col("rows") * cutoff)
         .drop("rows")

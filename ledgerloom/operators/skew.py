@@ -121,7 +121,9 @@ def with_previous(
     """
     names = [f"_level_{depth}" for depth in range(len(levels))]
     columns = (F.col(level) if isinstance(level, str) else level for level in levels)
-    linked = rows.withColumns({**dict(zip(names, columns)), "_last": value, "previous": F.lit(None)})
+    linked = rows.withColumns(
+        {**dict(zip(names, columns)), "_last": value, "previous": F.lit(None)}
+    )
     for depth in reversed(range(len(names))):
         set_aside = F.when(F.col("previous").isNotNull(), F.col(names[-1]))
         stretch, order = [*keys, *names[:depth], "_aside"], [names[depth]]

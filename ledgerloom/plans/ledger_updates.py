@@ -31,12 +31,14 @@ def initial_versions(ledger: DataFrame) -> DataFrame:
 
 
 def newer_versions(updates: DataFrame, store: Store) -> DataFrame:
-    """Rows of ``LEDGER`` for the updates that beat what is stored, with the row they ``replace``.
+    """Rows of ``LEDGER`` for updates that beat what is stored.
 
-    Of a transaction's updates the latest wins, and on a tie the one with the highest id.
+    Of a transaction's updates the latest wins, and on a tie the one with the highest id. The struct
+    ``replaces`` holds the gist of the stored row, if there is one.
     """
     winners = ranked(updates, LEDGER.key, [F.desc(name) for name in _VERSION], k=1)
-    stored = store.lookup(LEDGER, updates).select("txn_id", F.struct("*").alias("replaces"))
+    replaced = F.struct("account_id", "category", "amount", "origin", "removed", *_VERSION)
+    stored = store.lookup(LEDGER, updates).select("txn_id", replaced.alias("replaces"))
     stored_version = F.struct(*(F.col("replaces")[name].alias(name) for name in _VERSION))
     origin = F.when(F.col("replaces.origin") != "inserted", "updated").otherwise("inserted")
     return (

@@ -16,7 +16,9 @@ def export_by_month(ledger: DataFrame, output_dir: str) -> Written:
     Rebalancing gathers each month into few files, yet splits a large month over many tasks.
     """
     month = F.coalesce(month_label(F.col("txn_date")), F.lit("undated")).alias("folder_month")
-    records = ledger.select("txn_id", "account_id", month, *FIELDS).hint("rebalance", "folder_month")
+    records = ledger.select("txn_id", "account_id", month, *FIELDS).hint(
+        "rebalance", "folder_month"
+    )
     return write_ledger_json(records, f"{output_dir}/ledger", folders=["folder_month"])
 
 

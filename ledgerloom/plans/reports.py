@@ -33,7 +33,9 @@ def write_documents(found: DataFrame, points: DataFrame, keys: Keys, output_dir:
     def in_own_folder(name: Column) -> Column:
         return F.concat_ws("/", *keys, name).alias("path")
 
-    reports = report_documents(found, keys).select(*keys, in_own_folder(F.lit(REPORT_NAME)), "report")
+    reports = report_documents(found, keys).select(
+        *keys, in_own_folder(F.lit(REPORT_NAME)), "report"
+    )
     documents = write_dataset(reports, f"{output_dir}/documents")
     images = chart_images(documents.rows, points, keys).select(
         in_own_folder(F.concat("chart", F.lit(".svg"))), F.col("svg").alias("text")

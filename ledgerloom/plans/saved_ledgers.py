@@ -1,18 +1,21 @@
-"""Jobs over ledgers that users saved as JSON. A bad file is reported and never stops the job.
+"""Jobs over ledgers that users saved as JSON.
 
-Each takes ``files``: rows with a ``ledger_file_id`` and the file's text as ``body``.
+``files`` are rows with a ``ledger_file_id`` and the file's text as ``body``. Among those, a bad
+file is reported and never stops the job.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.functions.ledger import total
 from ledgerloom.operators.charts import chart_datasets
 from ledgerloom.operators.findings import DEFAULT_LIMITS, findings, headlines
 from ledgerloom.operators.ledger_files import (
     LEDGER_FILE,
+    VALID,
     chart_obstacle,
     chartable_records,
     parse_ledger_files,
@@ -25,8 +28,19 @@ from ledgerloom.sources.tables import Written, write_dataset
 from ledgerloom.sources.workspace import cached
 
 
+def open_ledger_file(spark: SparkSession, path: str) -> DataFrame:
+    """One saved file as a ledger without keys, or a ``LedgerError`` that says what is wrong."""
+    body = spark.read.text(path, wholetext=True).toDF("body")
+    parsed = parse_ledger_files(body)
+    status, missing = parsed.select("status", "missing_fields").first() or ("empty", None)
+    if status != VALID:
+        lacking = f", lacking {', '.join(missing)}" if missing else ""
+        raise LedgerError(f"{path} is refused as {status}{lacking}")
+    return valid_records(parsed, keys=()).withColumnRenamed("record_no", "txn_id")
+
+
 def load_ledger_files(files: DataFrame, output_dir: str, keys: Keys = LEDGER_FILE) -> Written:
-    """Write the typed records of valid files to ``records/`` and the rest's reasons to ``refused/``."""
+    """Write valid files' records to ``records/`` and other files' faults to ``refused/``."""
     with cached(parse_ledger_files(files)) as parsed:
         write_dataset(refusals(parsed, keys), f"{output_dir}/refused")
         return write_dataset(valid_records(parsed, keys), f"{output_dir}/records")

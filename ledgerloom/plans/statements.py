@@ -10,12 +10,13 @@ from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.charts import chart_datasets
 from ledgerloom.operators.findings import findings, headlines
+from ledgerloom.operators.quoted_lines import join_quoted_lines
 from ledgerloom.operators.spending import total_of_type
-from ledgerloom.plans.imports import import_statements, import_with_quarantine
+from ledgerloom.plans.imports import accepted_rows, import_statements, import_with_quarantine
 from ledgerloom.plans.reports import write_charts, write_documents, write_findings
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
 from ledgerloom.sources.export_folder import list_exports, read_export_folder
-from ledgerloom.sources.ledger_json import read_ledger_json
+from ledgerloom.sources.ledger_json import read_ledger_json, write_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
 from ledgerloom.sources.workspace import cached
 
@@ -26,21 +27,26 @@ def statements_to_reports(
     output_dir: str,
     run_date: date,
     strict: bool = False,
+    multiline: bool = False,
     documents: bool = False,
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
 
     Writes ``mappings/``, ``ledger/``, ``charts/``, ``findings/`` and last ``runs/``, the summary.
     Each replaces earlier output and depends on the input alone, so a stopped job is simply run
-    again. With ``strict``, rows without a readable date or amount go to ``quarantine/`` rather
-    than get ``run_date`` or a stand-in amount. ``documents`` adds illustrated Markdown reports.
+    again.
+
+    With ``strict``, a row without a readable date or amount is quarantined rather than given
+    ``run_date`` or a stand-in amount. ``multiline`` lets quoted cells hold line breaks.
+    ``documents`` adds an illustrated Markdown report per file.
     """
-    with cached(read_export_folder(spark, input_dir)) as lines:
+    lines = read_export_folder(spark, input_dir)
+    with cached(join_quoted_lines(lines) if multiline else lines) as records:
         if strict:
-            imported = import_with_quarantine(lines, output_dir)
-            mappings, written = imported.mappings, imported.accepted
+            mappings, judged = import_with_quarantine(records, output_dir)
+            written = write_ledger_json(accepted_rows(judged.rows), f"{output_dir}/ledger")
         else:
-            mappings, written = import_statements(lines, output_dir, run_date)
+            mappings, written = import_statements(records, output_dir, run_date)
 
     stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")
     with cached(stored.withColumnRenamed("row_no", "txn_id")) as ledger:

@@ -10,7 +10,8 @@ from ledgerloom.sources.workspace import output_folder
 _MATCHES = """matches AS (
     SELECT DISTINCT txn_id, rule_id
     FROM (SELECT txn_id, lower(description) AS lowered FROM ledger)
-    JOIN (SELECT rule_id, unnest(keywords) AS keyword FROM keyword_rules WHERE rule_label IS NOT NULL)
+    JOIN (SELECT rule_id, unnest(keywords) AS keyword
+          FROM keyword_rules WHERE rule_label IS NOT NULL)
       ON contains(lowered, keyword)),
 winners AS (SELECT txn_id, min(rule_id) AS winner FROM matches GROUP BY ALL)"""
 
@@ -57,7 +58,8 @@ def fill_categories_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame
 
 FILL_CATEGORIES_BY_MERCHANT_SQL = f"""
 WITH filed AS (
-    SELECT txn_id, account_id, lower({sql.strip("merchant")}) AS shop, {sql.LABEL} AS label FROM ledger),
+    SELECT txn_id, account_id, lower({sql.strip("merchant")}) AS shop, {sql.LABEL} AS label
+    FROM ledger),
 favourites AS (
     FROM (SELECT shop, label AS proposed, count(DISTINCT account_id) AS votes FROM filed
           WHERE label IS NOT NULL AND shop NOT IN ('', 'unknown', 'no') GROUP BY ALL)

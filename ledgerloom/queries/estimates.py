@@ -14,7 +14,9 @@ def approx_amount_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export column's filled cells and numbers, and its distinct cells within 5%."""
-    return sketches.approx_column_profile(read_table(spark, data_dir, "export_rows"), EXPORT_COLUMNS)
+    return sketches.approx_column_profile(
+        read_table(spark, data_dir, "export_rows"), EXPORT_COLUMNS
+    )
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:

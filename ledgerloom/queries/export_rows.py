@@ -18,7 +18,8 @@ _STATED_TYPE = f"coalesce({', '.join(map(sql.type_word, _TYPE_COLUMNS))})"
 _ANY_NUMBER = f"coalesce({', '.join(map(sql.number, ('amount', *EXPORT_COLUMNS)))}, 0)"
 _OWN_CATEGORY = sql.strip("coalesce(category, raw_type, raw_class)")
 _DESCRIBED = f"""(
-    SELECT *, {sql.strip(f"coalesce({', '.join(_DESCRIPTION_COLUMNS)}, 'No description')")} AS wording
+    SELECT *, {sql.strip(f"coalesce({', '.join(_DESCRIPTION_COLUMNS)}, 'No description')")}
+        AS wording
     FROM export_rows)"""
 
 
@@ -31,7 +32,9 @@ def standardize_default_mapping(
 ) -> DataFrame:
     """Import every row with no mapping but the built-in fallbacks, and write the ledger."""
     rows = read_table(spark, data_dir, "export_rows")
-    ledger = export_rows.standardize_export_rows(rows, run_date).select("row_id", "account_id", *FIELDS)
+    ledger = export_rows.standardize_export_rows(rows, run_date).select(
+        "row_id", "account_id", *FIELDS
+    )
     return write_ledger_json(ledger, f"{output_folder(spark, output_dir)}/ledger").rows
 
 
@@ -58,7 +61,9 @@ def normalize_free_form_dates(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Any date cell that a person could read as a calendar day."""
-    return export_rows.normalize_free_form_dates(read_table(spark, data_dir, "export_rows"), run_date)
+    return export_rows.normalize_free_form_dates(
+        read_table(spark, data_dir, "export_rows"), run_date
+    )
 
 
 def normalize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +98,8 @@ def recover_formatted_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOVER_FORMATTED_AMOUNTS_SQL = rf"""
 WITH lost AS (
     SELECT *, {sql.strip("cell")} AS bare,
-           regexp_replace(CASE WHEN bare LIKE '(%)' THEN bare[2:-2] WHEN bare LIKE '-%' THEN bare[2:]
-                          ELSE bare END, '^\$', '') AS body
+           regexp_replace(CASE WHEN bare LIKE '(%)' THEN bare[2:-2]
+                          WHEN bare LIKE '-%' THEN bare[2:] ELSE bare END, '^\$', '') AS body
     FROM (SELECT row_id, unnest(['amount', 'debit', 'credit']) AS column_name,
                  unnest([amount, debit, credit]) AS cell FROM export_rows)
     WHERE bare <> '' AND {sql.number("cell")} IS NULL)
@@ -125,7 +130,8 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_TYPES_SQL = f"""
 SELECT row_id, coalesce({_STATED_TYPE}, 'expense') AS txn_type,
-       CASE {" ".join(f"WHEN {sql.type_word(name)} NOTNULL THEN '{name}'" for name in _TYPE_COLUMNS)}
+       CASE
+       {" ".join(f"WHEN {sql.type_word(name)} NOTNULL THEN '{name}'" for name in _TYPE_COLUMNS)}
        END AS taken_from
 FROM export_rows"""
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.skew import union_all
 from ledgerloom.plans import imports, statements
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import RUN_DATE
@@ -21,8 +20,11 @@ def _under(*headers: str) -> list[str]:
 
 def _standardized(ids: str, mapped_rows: str, by_keywords: str, type_column: str = "'type'") -> str:
     """The six fields of data rows that are joined to their mapping."""
-    texts = [sql.cell("description_column"), *_under("note", "memo", "description", "payee", "merchant")]
+    texts = [
+        sql.cell("description_column"), *_under("note", "memo", "description", "payee", "merchant")
+    ]
     types = [sql.cell(type_column), *_under("type", "transaction_type", "kind", "category_type")]
+    shops = _under("merchant", "payee", "vendor", "store")
     credit, debit = (sql.number(sql.cell(f"{side}_column")) for side in ("credit", "debit"))
     return f"""
     SELECT {ids}, coalesce({sql.day(sql.cell("date_column"))}, DATE '{RUN_DATE}') AS txn_date,
@@ -30,11 +32,12 @@ def _standardized(ids: str, mapped_rows: str, by_keywords: str, type_column: str
            coalesce(if(coalesce(credit_column, debit_column) IS NOT NULL,
                        {sql.difference(credit, debit)},
                        coalesce({sql.number(sql.cell("amount_column"))},
-                                list_any_value(list_transform(cells, lambda c: {sql.number("c")})))),
+                                list_any_value(
+                                    list_transform(cells, lambda c: {sql.number("c")})))),
                     0) AS amount,
-           {sql.merchant("wording", "merchant_rule", *_under("merchant", "payee", "vendor", "store"))}
-               AS merchant,
-           coalesce(if(category_column IS NULL, {by_keywords}, {sql.strip(sql.cell("category_column"))}),
+           {sql.merchant("wording", "merchant_rule", *shops)} AS merchant,
+           coalesce(if(category_column IS NULL, {by_keywords},
+                       {sql.strip(sql.cell("category_column"))}),
                     {", ".join(map(sql.strip, _under("category", "type", "class")))},
                     {sql.builtin_category("wording")}) AS category,
            coalesce({", ".join(map(sql.type_word, types))}, 'expense') AS txn_type
@@ -62,7 +65,9 @@ def run_import_requests(
     """Import the rows that each request asks for under its own mapping, and store them."""
     store = Store(spark, output_folder(spark, output_dir))
     requests = read_table(spark, data_dir, "import_requests")
-    imports.run_import_requests(requests, read_table(spark, data_dir, "statement_lines"), store, run_date)
+    imports.run_import_requests(
+        requests, read_table(spark, data_dir, "statement_lines"), store, run_date
+    )
     return imports.imported_rows(store)
 
 
@@ -83,14 +88,14 @@ def import_with_quarantine(
 ) -> DataFrame:
     """Import sound rows and quarantine the rest; returns both, the latter with their problem."""
     lines = read_table(spark, data_dir, "statement_lines")
-    outputs = imports.import_with_quarantine(lines, output_folder(spark, output_dir))
-    return union_all([outputs.accepted.rows, outputs.quarantined.rows]).select(
-        "file_id", "row_no", "txn_date", "amount", "txn_type", "problem"
-    )
+    _, written = imports.import_with_quarantine(lines, output_folder(spark, output_dir))
+    return written.rows.select("file_id", "row_no", "txn_date", "amount", "txn_type", "problem")
 
 
 _TYPES_IN_ANY_CASE = ", ".join(
-    sql.type_word(f"cells[list_position(list_transform(column_names, lambda n: lower(n)), '{name}')]")
+    sql.type_word(
+        f"cells[list_position(list_transform(column_names, lambda n: lower(n)), '{name}')]"
+    )
     for name in ("type", "transaction_type", "kind", "category_type")
 )
 
@@ -104,7 +109,8 @@ SELECT file_id, row_no, {sql.day(sql.cell("date_column"))} AS txn_date,
             ELSE {sql.difference(sql.number("credit"), sql.number("debit"))} END AS amount,
        coalesce({_TYPES_IN_ANY_CASE},
                 if(debit_column IS NOT NULL AND amount > 0, 'income', 'expense')) AS txn_type,
-       CASE WHEN txn_date IS NULL THEN 'bad_date' WHEN amount IS NULL THEN 'bad_amount' END AS problem
+       CASE WHEN txn_date IS NULL THEN 'bad_date'
+            WHEN amount IS NULL THEN 'bad_amount' END AS problem
 FROM (SELECT *, {sql.cell("credit_column")} AS credit, {sql.cell("debit_column")} AS debit
       FROM data_rows JOIN mappings USING (file_id))"""
 
@@ -112,20 +118,22 @@ FROM (SELECT *, {sql.cell("credit_column")} AS credit, {sql.cell("debit_column")
 def statements_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Restore the uploads as a folder of CSV files, run the whole job on it and sum up each file."""
+    """Restore the uploads as CSV files, run the whole job on that folder and sum up each file."""
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "statement_files")
     write_uploads(files, read_table(spark, data_dir, "statement_lines"), f"{folder}/exports")
     runs = statements.statements_to_reports(spark, f"{folder}/exports", folder, run_date).rows
-    return files.select("file_id", "account_id").join(runs.withColumn("file_id", upload_id()), "file_id")
+    return files.select("file_id", "account_id").join(
+        runs.withColumn("file_id", upload_id()), "file_id"
+    )
 
 
 STATEMENTS_TO_REPORTS_SQL = f"""
 WITH imported AS MATERIALIZED ({STANDARDIZE_STATEMENTS_SQL})
 SELECT file_id, account_id,
        CASE WHEN count(row_no) > 0 THEN 'done'
-            WHEN file_id IN (SELECT file_id FROM statement_lines WHERE regexp_matches(line_text, '[^ ]'))
-                THEN 'empty'
+            WHEN file_id IN (SELECT file_id FROM statement_lines
+                             WHERE regexp_matches(line_text, '[^ ]')) THEN 'empty'
             ELSE 'unreadable' END AS status,
        count(row_no) AS transactions, {sql.total("amount")} AS total,
        {sql.total("if(txn_type = 'expense', abs(amount), 0)")} AS expense_total,

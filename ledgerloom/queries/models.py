@@ -11,7 +11,10 @@ from ledgerloom.sources.workspace import output_folder
 
 
 def learn_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HISTORY_CUTOFF,
 ) -> DataFrame:
     """A category and a confidence for every newer row, learned from the rows filed before."""
     outcome = transactions.learn_categories(
@@ -21,7 +24,10 @@ def learn_categories(
 
 
 def learn_missing_types(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HISTORY_CUTOFF,
 ) -> DataFrame:
     """Income or expense for every untyped row, and for the newer typed rows as a test."""
     outcome = transactions.learn_missing_types(
@@ -31,7 +37,10 @@ def learn_missing_types(
 
 
 def learn_column_roles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HISTORY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HISTORY_CUTOFF,
 ) -> DataFrame:
     """A role for every column of the newer exports, learned from users' mappings of older ones."""
     outcome = column_roles.learn_column_roles(
@@ -44,7 +53,9 @@ def learn_column_roles(
     return outcome.predictions.select("file_id", "column_no", "column_name", "predicted")
 
 
-def cluster_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Six segments of accounts that spread their spending alike; writes the segments' centres."""
     ledger = read_table(spark, data_dir, "ledger")
     return segments.cluster_accounts(ledger, output_folder(spark, output_dir))

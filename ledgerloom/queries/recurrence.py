@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import commitments, recurrence
+from ledgerloom.operators import commitments, merchants, recurrence
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.sources.tables import read_table
 
@@ -45,10 +45,30 @@ def recurring_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrence.recurring_transactions(read_table(spark, data_dir, "ledger"))
 
 
-RECURRING_TRANSACTIONS_SQL = f"""
-SELECT account_id, {sql.place("account_id", "mean_amount DESC, merchant")} AS place, merchant,
-       mean_amount, occurrences, frequency
-FROM {sql.recurring("ledger")} QUALIFY place <= 15"""
+def _largest_recurring(by: str) -> str:
+    return f"""
+    SELECT account_id, {sql.place("account_id", f"mean_amount DESC, {by}")} AS place, {by},
+           mean_amount, occurrences, frequency
+    FROM {sql.recurring("ledger", by=by)} QUALIFY place <= 15"""
+
+
+RECURRING_TRANSACTIONS_SQL = _largest_recurring("merchant")
+
+
+def recurring_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring transactions told apart by description, for ledgers with poor merchant names."""
+    rule = recurrence.RecurrenceRule(by="description")
+    return recurrence.recurring_transactions(read_table(spark, data_dir, "ledger"), rule=rule)
+
+
+RECURRING_BY_DESCRIPTION_SQL = _largest_recurring("description")
+
+
+def recurring_across_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring transactions with all spellings of a merchant counted as one, its commonest."""
+    ledger = read_table(spark, data_dir, "ledger")
+    renamed = merchants.with_canonical_merchants(ledger, merchants.merchant_name_groups(ledger))
+    return recurrence.recurring_transactions(renamed)
 
 
 def recurring_expense_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,14 @@ from ledgerloom.sources.tables import read_table, read_table_as_stored
 from ledgerloom.sources.workspace import output_folder
 
 
-def account_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every account's summary, trend, breakdowns, recurring charges and anomalies."""
     table = read_table_as_stored(spark, data_dir, "ledger")
-    return reports.analyze_ledger(table, output_folder(spark, output_dir)).rows.drop("day", "context")
+    return reports.analyze_ledger(
+        table, output_folder(spark, output_dir)
+    ).rows.drop("day", "context")
 
 
 def _statistics(source: str, first_place: int, *names: str) -> str:

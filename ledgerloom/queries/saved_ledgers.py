@@ -15,7 +15,13 @@ from ledgerloom.sources.workspace import output_folder
 def validate_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved ledger can be analysed, what it lacks, and its bad dates and amounts."""
     return parse_ledger_files(read_table(spark, data_dir, "ledger_files")).select(
-        "ledger_file_id", "status", "records", "missing_fields", "has_type", "bad_dates", "bad_amounts"
+        "ledger_file_id",
+        "status",
+        "records",
+        "missing_fields",
+        "has_type",
+        "bad_dates",
+        "bad_amounts",
     )
 
 
@@ -25,7 +31,9 @@ SELECT ledger_file_id, status, records, missing_fields, has_type, bad_dates, bad
 FROM saved_files"""
 
 
-def read_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_ledger_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Restore the saved ledgers as JSON files and load the valid ones into one typed table."""
     folder = output_folder(spark, output_dir)
     keys = ("ledger_file_id", "account_id")
@@ -72,7 +80,8 @@ UNION ALL
 {_summed_chart("income_vs_expenses", "shown", "label", "true")}
 UNION ALL
 SELECT ledger_file_id, 'top_expenses',
-       {sql.place("ledger_file_id", "abs(amount) DESC, record_no")} AS place, description, abs(amount)
+       {sql.place("ledger_file_id", "abs(amount) DESC, record_no")} AS place,
+       description, abs(amount)
 FROM charted
 WHERE shown = 'expense' AND amount IS NOT NULL AND NOT list_contains(missing_fields, 'description')
 QUALIFY place <= 10"""

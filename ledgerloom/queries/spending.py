@@ -109,11 +109,13 @@ def _every_month(source: str) -> str:
         SELECT account_id, unnest(generate_series(
             min({sql.MONTH}), max({sql.MONTH}), INTERVAL 1 MONTH))::DATE AS month_start
         FROM {source} GROUP BY account_id)
-        LEFT JOIN (SELECT *, {sql.MONTH} AS month_start FROM {source}) USING (account_id, month_start)"""
+        LEFT JOIN (SELECT *, {sql.MONTH} AS month_start FROM {source})
+        USING (account_id, month_start)"""
 
 
 MONTHLY_CASH_FLOW_SQL = f"""
-SELECT *, sum(net) OVER (PARTITION BY account_id ORDER BY month_start)::DECIMAL(28, 4) AS running_net
+SELECT *,
+       sum(net) OVER (PARTITION BY account_id ORDER BY month_start)::DECIMAL(28, 4) AS running_net
 FROM (SELECT account_id, month_start,
              {sql.total("if(lower(txn_type) = 'income', abs(amount), 0)")} AS income,
              {sql.total(f"if({sql.IS_EXPENSE}, abs(amount), 0)")} AS spend,

@@ -64,12 +64,15 @@ def day(cell: str) -> str:
         r"|[A-Za-z]+ \d\d?, \d{4}|\d\d? [A-Za-z]+ \d{4}"
     )
     year_first = ["%Y-%m-%d", "%Y/%m/%d", "%Y%m%d"]
-    year_last = [mark.join(order) for order in (("%m", "%d", "%Y"), ("%d", "%m", "%Y")) for mark in "/-."]
+    year_last = [
+        mark.join(order) for order in (("%m", "%d", "%Y"), ("%d", "%m", "%Y")) for mark in "/-."
+    ]
     year_last += ["%B %d, %Y", "%b %d, %Y", "%d %B %Y", "%d %b %Y"]
     return _given(
         "d",
         rf"regexp_replace({strip(cell)}, '(?s)[T ]\d\d?:\d\d.*', '')",
-        rf"""CASE WHEN NOT regexp_full_match(d, '{forms}') OR regexp_matches(d, '^0000|0000$') THEN NULL
+        rf"""CASE WHEN NOT regexp_full_match(d, '{forms}') THEN NULL
+             WHEN regexp_matches(d, '^0000|0000$') THEN NULL
              WHEN regexp_matches(d, '^\d{{4}}') THEN try_strptime(d, {year_first})::DATE
              ELSE try_strptime(d, {year_last})::DATE END""",
     )
@@ -181,7 +184,8 @@ def series(source: str, key: str = "account_id", by: str = "merchant") -> str:
                     WHEN mean_gap BETWEEN 28 AND 33 THEN 'monthly'
                     ELSE 'every ' || span // gaps || ' days' END AS frequency
         FROM (SELECT *, {units("amount")} AS whole, if(abs(amount) < 1e10, whole, 0) AS small,
-                     txn_date - lag(txn_date) OVER (PARTITION BY {key}, {by} ORDER BY txn_date) AS gap
+                     txn_date - lag(txn_date) OVER (PARTITION BY {key}, {by} ORDER BY txn_date)
+                         AS gap
               FROM {source} WHERE {by} IS NOT NULL)
         GROUP BY {key}, {by})"""
 
@@ -226,13 +230,15 @@ def _split(line: str) -> str:
 # The stored lines as ``headers``, ``header_columns``, ``data_rows`` and ``data_cells``.
 STATEMENTS = f"""
 numbered AS (
-    SELECT file_id, line_text, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 2 AS row_no
+    SELECT file_id, line_text,
+           row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 2 AS row_no
     FROM statement_lines WHERE NOT regexp_full_match(line_text, ' *')),
 headers AS MATERIALIZED (
     SELECT file_id, delimiter, {_split("header")} AS column_names
     FROM (SELECT file_id, header,
                  coalesce(list_filter([';', ',', chr(9), '|'], lambda mark:
-                     contains(regexp_replace(header, '"[^"]*"', '', 'g'), mark))[1], ',') AS delimiter
+                     contains(regexp_replace(header, '"[^"]*"', '', 'g'), mark)
+                 )[1], ',') AS delimiter
           FROM (SELECT file_id, regexp_replace(line_text, '^' || chr(65279), '') AS header
                 FROM numbered WHERE row_no = -1))),
 header_columns AS (

@@ -23,7 +23,8 @@ def write_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 WRITE_LEDGER_SQL = f"""
-SELECT txn_id, account_id, coalesce(strftime(txn_date, '%Y-%m'), 'undated') AS folder_month, {_FIELDS}
+SELECT txn_id, account_id, coalesce(strftime(txn_date, '%Y-%m'), 'undated') AS folder_month,
+       {_FIELDS}
 FROM ledger"""
 
 
@@ -39,10 +40,11 @@ def drop_reimported_rows(
 
 DROP_REIMPORTED_ROWS_SQL = """
 WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY account_id, txn_date, amount, description, alone, import_id)
-                  AS copies
+    SELECT *, count(*) OVER (
+               PARTITION BY account_id, txn_date, amount, description, alone, import_id) AS copies
     FROM (SELECT *, if(txn_date IS NULL OR amount IS NULL, txn_id, NULL) AS alone FROM ledger))
-SELECT txn_id, account_id, import_id, txn_date, amount, count(*) OVER alike - copies AS dropped_copies
+SELECT txn_id, account_id, import_id, txn_date, amount,
+       count(*) OVER alike - copies AS dropped_copies
 FROM counted
 WINDOW alike AS (PARTITION BY account_id, txn_date, amount, description, alone)
 QUALIFY rank() OVER (alike ORDER BY copies DESC, import_id) = 1"""
@@ -62,13 +64,17 @@ MERGE_LEDGER_UPDATES_SQL = f"""
 SELECT txn_id, account_id, {_FIELDS}, 'kept' AS origin
 FROM ledger WHERE txn_id NOT IN (SELECT txn_id FROM ledger_updates)
 UNION ALL
-SELECT txn_id, account_id, {_FIELDS}, if(txn_id IN (SELECT txn_id FROM ledger), 'updated', 'inserted')
+SELECT txn_id, account_id, {_FIELDS},
+       if(txn_id IN (SELECT txn_id FROM ledger), 'updated', 'inserted')
 FROM ledger_updates
 QUALIFY {sql.place("txn_id", "changed_at DESC, update_id DESC")} = 1 AND NOT removed"""
 
 
 def refresh_monthly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = REFRESH_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = REFRESH_CUTOFF,
 ) -> DataFrame:
     """Store monthly totals as of the cutoff, add the rows loaded since, and show what changed."""
     store = Store(spark, output_folder(spark, output_dir))
@@ -91,7 +97,7 @@ WHERE txn_date IS NOT NULL GROUP BY ALL"""
 def replace_reuploaded_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store the uploads batch by batch, each replacing its earlier version, and report the changes."""
+    """Store the uploads batch by batch, each replacing its last version, and report changes."""
     store = Store(spark, output_folder(spark, output_dir))
     lines = read_table(spark, data_dir, "statement_lines")
     for files in deliveries(read_table(spark, data_dir, "statement_files"), "received_at", batches):
@@ -114,5 +120,6 @@ tagged AS (
     UNION ALL SELECT *, 'added' FROM (FROM latest EXCEPT ALL FROM former)
     UNION ALL SELECT *, 'dropped' FROM (FROM former EXCEPT ALL FROM latest))
 SELECT account_id, file_name, file_id, versions, count(*) FILTER (tag = 'held') AS data_rows,
-       count(*) FILTER (tag = 'added') AS rows_added, count(*) FILTER (tag = 'dropped') AS rows_dropped
+       count(*) FILTER (tag = 'added') AS rows_added,
+       count(*) FILTER (tag = 'dropped') AS rows_dropped
 FROM uploads LEFT JOIN tagged USING (account_id, file_name) WHERE age = 1 GROUP BY ALL"""

@@ -27,8 +27,12 @@ def upload_id() -> Column:
 
 def write_uploads(files: DataFrame, lines: DataFrame, folder: str) -> int:
     """Restore exactly the listed uploads; one without lines becomes a file with a blank line."""
-    listed = files.select("file_id").join(lines, "file_id", "left")
-    return write_export_folder(listed.fillna({"line_no": 0, "line_text": ""}), folder)
+    listed = files.select(*FILE)
+    blanks = listed.join(lines.select(*FILE).distinct(), "file_id", "left_anti").withColumns({
+        "line_no": F.lit(0),
+        "line_text": F.lit(""),
+    })
+    return write_export_folder(attach(lines, listed, FILE, "left_semi").unionByName(blanks), folder)
 
 
 def write_export_folder(

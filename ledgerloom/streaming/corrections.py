@@ -45,7 +45,9 @@ def load_ledger_and_totals(ledger: DataFrame, store: Store) -> None:
             batch.write(CATEGORY_TOTALS, _sum_entries(stored.select(F.inline(F.array(_entry(1))))))
 
 
-def apply_corrections(updates: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def apply_corrections(
+    updates: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Merge arriving updates into the stored ledger and move the totals by the difference."""
 
     def write(arrived: DataFrame, batch: Batch) -> None:

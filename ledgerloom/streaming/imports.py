@@ -52,7 +52,9 @@ def import_arriving_exports(
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         with cached(complete_exports(arrived, landing_dir)) as lines:
-            rows = batch.write(STATEMENT_LEDGER, standardize(lines, infer_mappings(lines), run_date))
+            rows = batch.write(
+                STATEMENT_LEDGER, standardize(lines, infer_mappings(lines), run_date)
+            )
             counts = rows.groupBy("file_id").agg(F.count("*").alias("rows"))
             files = lines.select("file_id").distinct()
             batch.write(IMPORTED_FILES, files.join(counts, "file_id", "left").fillna(0))
@@ -76,7 +78,9 @@ def load_arriving_ledgers(
             records = batch.write(RECORDS, valid_records(parsed, _SAVED_FILE))
             refused = batch.write(
                 QUARANTINE,
-                parsed.where(is_refused).withColumnsRenamed({"status": "reason", "original": "body"}),
+                parsed.where(is_refused).withColumnsRenamed(
+                    {"status": "reason", "original": "body"}
+                ),
             )
         batch.write(ACCOUNT_TALLIES, _tallies_after(records, refused, store))
 

@@ -18,15 +18,16 @@ TEXTS = [
     "City supermarket", "phone utility", "x" * 3000 + " coffee",
 ]
 AMOUNT_CELLS = [
-    "12.50", "-7", "+3.", ".5", " 8\u00a0", "1250e-2", "1E3", "0.00005", "-0.00005", "0.000049", "0",
-    "99999999999999.9999", "-99999999999999", "100000000000000", "$1,234.56", "(5.00)", "12,50",
-    "-$12,50", "($1,234)", "1,23,456", "12d", "NaN", "-", ".", "1.2.3", "--5", "١٢", " ", "$-5", "(5",
+    "12.50", "-7", "+3.", ".5", " 8\u00a0", "1250e-2", "1E3", "0.00005", "-0.00005", "0.000049",
+    "0", "99999999999999.9999", "-99999999999999", "100000000000000", "$1,234.56", "(5.00)",
+    "12,50", "-$12,50", "($1,234)", "1,23,456", "12d", "NaN", "-", ".", "1.2.3", "--5", "١٢", " ",
+    "$-5", "(5",
 ]
 DATE_CELLS = [
     "2024-01-05", "2024/2/9", "20240229", "20230229", "03/04/2024", "13/04/2024", "04/13/2024",
-    "5.5.2024", "31-12-2023", "13/13/2024", " 1/2/2024\t", "Jan 5, 2024", "5 MARCH 2024", "Sept 5, 2024",
-    "2024-01-31T23:30:00-05:00", "2/3/2024 9:15 pm", "2023-02-29", "5/18/23", "1234", "pending", " ",
-    "0000-01-01", "1999-12-31",
+    "5.5.2024", "31-12-2023", "13/13/2024", " 1/2/2024\t", "Jan 5, 2024", "5 MARCH 2024",
+    "Sept 5, 2024", "2024-01-31T23:30:00-05:00", "2/3/2024 9:15 pm", "2023-02-29", "5/18/23",
+    "1234", "pending", " ", "0000-01-01", "1999-12-31",
 ]
 TYPE_CELLS = ["expense", " DEBIT ", "Deposit", "in", "out\u3000", "transfer", " ", "payment due"]
 MERCHANTS = [
@@ -57,7 +58,13 @@ CELLS_UNDER = {
 
 def _series(account: int, merchant: str, days: list, amounts: list, **fields) -> list[dict]:
     return [
-        {"account_id": account, "merchant": merchant, "txn_date": day(at), "amount": amount, **fields}
+        {
+            "account_id": account,
+            "merchant": merchant,
+            "txn_date": day(at),
+            "amount": amount,
+            **fields,
+        }
         for at, amount in zip(days, amounts, strict=True)
     ]
 
@@ -103,14 +110,24 @@ def _random_fields(random: Random) -> dict:
 
 
 def _ledger(random: Random) -> list[dict]:
-    rows = [{"account_id": random.choice([1, 1, 1, 2, 3, 4]), **_random_fields(random)} for _ in range(500)]
+    rows = [
+        {"account_id": random.choice([1, 1, 1, 2, 3, 4]), **_random_fields(random)}
+        for _ in range(500)
+    ]
     rows += random.choices(rows[:40], k=80) + [rows[0]] * 30 + _boundary_rows()
-    rows += [{"account_id": n % 4, "description": "Sunday Brunch", "category": "Food"} for n in range(9)]
+    rows += [
+        {"account_id": n % 4, "description": "Sunday Brunch", "category": "Food"} for n in range(9)
+    ]
     rows += [{"description": "brunch", "category": category} for category in ("Home", "Other")]
     random.shuffle(rows)
     ids = random.sample(range(-20_000, 60_000), len(rows))
     return transactions(
-        {**row, "txn_id": txn_id, "import_id": random.randrange(3), "loaded_at": random.choice(TIMES)}
+        {
+            **row,
+            "txn_id": txn_id,
+            "import_id": random.randrange(3),
+            "loaded_at": random.choice(TIMES),
+        }
         for row, txn_id in zip(rows, ids)
     )
 
@@ -152,7 +169,9 @@ def _export_text(random: Random) -> list[str]:
     lines = [*random.choice([[], [], ["", "  "]]), header]
     for _ in range(random.choice([0, 1, 3, 10, 14, 30])):
         cells = [cell(name) for name in names]
-        lines.append(random.choice([line(cells)] * 12 + [line(cells[:1]), line(cells * 2), " ", header]))
+        lines.append(
+            random.choice([line(cells)] * 12 + [line(cells[:1]), line(cells * 2), " ", header])
+        )
     return lines
 
 
@@ -176,7 +195,9 @@ def _statement_files(random: Random, texts: dict[int, list[str]]) -> list[dict]:
         {
             "file_id": file_id,
             "account_id": random.randrange(4),
-            "file_name": random.choice(["relevé 1.csv", "Relevé 1.csv", "a/b.csv", f"{file_id}.csv"]),
+            "file_name": random.choice(
+                ["relevé 1.csv", "Relevé 1.csv", "a/b.csv", f"{file_id}.csv"]
+            ),
             "received_at": random.choice(TIMES),
         }
         for file_id in listed
@@ -184,7 +205,21 @@ def _statement_files(random: Random, texts: dict[int, list[str]]) -> list[dict]:
 
 
 def _keywords(random: Random) -> list | None:
-    pool = [None, "shop", "Shop", "cafe", "50%", "a_b", "a.b", "(ref", "料金", "😀", "e", "market", "supermarket"]
+    pool = [
+        None,
+        "shop",
+        "Shop",
+        "cafe",
+        "50%",
+        "a_b",
+        "a.b",
+        "(ref",
+        "料金",
+        "😀",
+        "e",
+        "market",
+        "supermarket",
+    ]
     return random.choice([None, [], *(random.choices(pool, k=3) for _ in range(6))])
 
 
@@ -228,7 +263,9 @@ def _export_rows(random: Random) -> list[dict]:
             "row_id": row_id,
             "account_id": random.randrange(3),
             "received_at": random.choice(TIMES),
-            **{name: random.choice([None] * 40 + pools.get(name, TEXTS)) for name in EXPORT_COLUMNS},
+            **{
+                name: random.choice([None] * 40 + pools.get(name, TEXTS)) for name in EXPORT_COLUMNS
+            },
         }
         for row_id in range(600)
     ]
@@ -248,23 +285,30 @@ def _saved_ledger(random: Random) -> str:
             fields["merchant"] = "Gym"
         elif not is_tidy:
             fields["txn_date"] = random.choice([fields["txn_date"], *DATE_CELLS])
-            fields["amount"] = random.choice([1.00005, 1e15, True, [1], "x", "12.50", " 1e2 ", "$5"])
+            fields["amount"] = random.choice(
+                [1.00005, 1e15, True, [1], "x", "12.50", " 1e2 ", "$5"]
+            )
         record = {key: value for key, value in zip(keys, fields.values()) if key != absent}
         records.append(random.choice([record] * 12 + [{}, None, 7, json.dumps(record), [record]]))
     return json.dumps(records, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
 
 
 def _ledger_files(random: Random) -> list[dict]:
-    nulls = '{"date": null, "description": null, "amount": null, "merchant": null, "category": null}'
+    nulls = json.dumps(dict.fromkeys(["date", "description", "amount", "merchant", "category"]))
     by_hand = [
         None, "", " ", "null", "7", '"[1]"', "[]", " [ ]\n", nulls, f"[{nulls}]", f"[{nulls}] x",
-        f"[{nulls}][]", f"[{nulls}], 1", f"[{nulls}]]", f"[{nulls}, {nulls[:30]}", "[1, 2]", "[null]",
-        f'[{{"nested": {nulls}}}]', f"[{nulls.replace('date', 'Date')}]",
+        f"[{nulls}][]", f"[{nulls}], 1", f"[{nulls}]]", f"[{nulls}, {nulls[:30]}", "[1, 2]",
+        "[null]", f'[{{"nested": {nulls}}}]', f"[{nulls.replace('date', 'Date')}]",
         f'[{nulls}, {{"type": null, "amount": 1234567.56785}}]',
         f'[{nulls}, {{"\\u0061mount": 125e-1}}]',
     ]
     return [
-        {"ledger_file_id": number, "account_id": number % 9, "saved_at": random.choice(TIMES), "body": body}
+        {
+            "ledger_file_id": number,
+            "account_id": number % 9,
+            "saved_at": random.choice(TIMES),
+            "body": body,
+        }
         for number, body in enumerate(by_hand + [_saved_ledger(random) for _ in range(60)])
     ]
 

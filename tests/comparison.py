@@ -34,7 +34,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows are the same in any order: doubles up to rounding, everything else exactly."""
 
     def ordered(rows: list[tuple]) -> list[tuple]:
-        return sorted(map(tuple, rows), key=lambda row: repr([v for v in row if type(v) is not float]))
+        return sorted(
+            map(tuple, rows), key=lambda row: repr([v for v in row if type(v) is not float])
+        )
 
     differing = [
         (ours, theirs)

@@ -61,10 +61,14 @@ def test_findings_of_one_ledger_without_keys(household):
         "trend": [("Increasing", 90.45, 3)],
         "growth": [("Travel", 2500, None), ("Food", 50, None), ("Fun", 0, None)],
         "category": [
-            ("Shopping", 600, 2), ("Health", 122, 3), ("Food", 105, 3), ("Fun", 45, 3), ("Travel", 25, 1),
+            ("Shopping", 600, 2), ("Health", 122, 3), ("Food", 105, 3), ("Fun", 45, 3), (
+                "Travel", 25, 1
+            ),
         ],
         "merchant": [
-            ("TechCo", 600, 2), ("GymCo", 122, 3), ("CafeCo", 105, 3), ("StreamCo", 45, 3), ("CabCo", 25, 1),
+            ("TechCo", 600, 2), ("GymCo", 122, 3), ("CafeCo", 105, 3), ("StreamCo", 45, 3), (
+                "CabCo", 25, 1
+            ),
         ],
         "month": [("2024-01", 157, 5), ("2024-02", 670, 4), ("2024-03", 70, 3)],
         "recurring": [("GymCo", 40.67, 3), ("StreamCo", 15, 3)],
@@ -111,7 +115,9 @@ def test_cadence_thresholds(spark):
         (0, 9, 19): "every 9 days",
         (0, 33): "monthly",
     }
-    ledger = ledger_of(spark, ({"merchant": str(days), "txn_date": day(n)} for days in expected for n in days))
+    ledger = ledger_of(
+        spark, ({"merchant": str(days), "txn_date": day(n)} for days in expected for n in days)
+    )
     found = dict(rows_of(recurrence.merchant_cadence(ledger), "merchant", "frequency"))
     assert found == {str(days): frequency for days, frequency in expected.items()}
 
@@ -132,7 +138,9 @@ def test_trend_thresholds(spark):
             for month, amount in enumerate(amounts)
         ),
     )
-    directions = [word for _, word in rows_of(trends.spending_trend(ledger), "account_id", "direction")]
+    directions = [
+        word for _, word in rows_of(trends.spending_trend(ledger), "account_id", "direction")
+    ]
     assert directions == ["Stable", "Increasing", "Stable", "Decreasing", "Stable", "Increasing"]
 
 
@@ -146,7 +154,9 @@ def test_growth_is_ranked_beyond_the_precision_of_doubles(spark):
             for month, amount in enumerate(ends[name])
         ),
     )
-    assert rows_of(trends.category_growth(ledger), "place", "category") == [(1, "b"), (2, "c"), (3, "a")]
+    assert rows_of(
+        trends.category_growth(ledger), "place", "category"
+    ) == [(1, "b"), (2, "c"), (3, "a")]
 
 
 def test_a_day_exactly_two_deviations_up_is_not_high(spark):
@@ -172,14 +182,18 @@ def test_an_unusable_ledger_is_refused(household):
 def test_unreadable_text_becomes_null_unless_strict(household):
     amount = F.when(F.col("txn_id") == 0, "x").otherwise("1.5")
     table = household.limit(2).drop("txn_type").withColumn("amount", amount)
-    assert rows_of(validate_ledger(table), "amount", "txn_type") == [(None, None), (money("1.5"), None)]
+    assert rows_of(validate_ledger(table), "amount", "txn_type") == [
+        (None, None), (money("1.5"), None)
+    ]
     with pytest.raises(PySparkException, match="Unreadable amount: x"):
         validate_ledger(table, strict=True).collect()
 
 
 def test_reports_read_well_and_their_charts_exist(spark, tmp_path):
     # Names full of markup, made up for the test.
-    markup = {"account_id": 2, "merchant": "**a**\n# <b>", "category": "x & <y>\x00", "description": None}
+    markup = {
+        "account_id": 2, "merchant": "**a**\n# <b>", "category": "x & <y>\x00", "description": None
+    }
     bare = {"account_id": 3, **dict.fromkeys(["txn_date", "amount", "merchant", "category"])}
     documents = report_on_ledger(ledger_of(spark, [*household_rows(), markup, bare]), str(tmp_path))
 
@@ -188,9 +202,13 @@ def test_reports_read_well_and_their_charts_exist(spark, tmp_path):
         file = tmp_path / "reports" / path
         assert file.read_text() == report + "\n"
         reports[account] = report.splitlines()
-        links = [line.split("(")[1].rstrip(")") for line in reports[account] if line.startswith("![")]
+        links = [
+            line.split("(")[1].rstrip(")") for line in reports[account] if line.startswith("![")
+        ]
         assert len(links) == 4
-        assert all(ElementTree.parse(file.parent / link).getroot().tag.endswith("svg") for link in links)
+        assert all(
+            ElementTree.parse(file.parent / link).getroot().tag.endswith("svg") for link in links
+        )
     assert {
         "- **Total Income**: $1,197.00",
         "- **Min Transaction**: -$300.00",

@@ -63,14 +63,17 @@ def test_dates_in_any_time_zone(spark, settings, zone):
 
 def read_freely(spark, cells):
     rows = table_of(spark, "export_rows", ({"raw_date": cell} for cell in cells))
-    return dict(normalize_free_form_dates(rows, RUN_DATE).select("raw_date", "parsed_date").collect())
+    return dict(
+        normalize_free_form_dates(rows, RUN_DATE).select("raw_date", "parsed_date").collect()
+    )
 
 
 def test_free_form_dates_survive_a_round_trip(spark):
     patterns = [
         "%m/%d/%y", "%d of %B, %Y", "%Y %B %d", "%A, %B %d %Y", "%d-%b-%y", "%d%b%Y", "%Y.%m.%d",
-        "%a, %d %b %Y 23:59:01 -0500", "%a %b %d 07:05:00 UTC %Y", "on the %dth day of %B %Y at 5pm",
-        "%b. %d '%y", "%Y%m%dT235901Z", "%Y年%m月%d日", "%m %d %Y", "10:30 am, %m/%d/%Y",
+        "%a, %d %b %Y 23:59:01 -0500", "%a %b %d 07:05:00 UTC %Y",
+        "on the %dth day of %B %Y at 5pm", "%b. %d '%y", "%Y%m%dT235901Z", "%Y年%m月%d日", "%m %d %Y",
+        "10:30 am, %m/%d/%Y",
     ]
     days = [date(1980, 1, 1) + timedelta(days=step * 397) for step in range(60)]
     expected = {day.strftime(pattern): day for day in days for pattern in patterns}
@@ -96,15 +99,23 @@ def test_free_form_dates_agree_with_standard_ones_and_add_more(spark, sample_dir
 
 
 def test_stripping_covers_unicode_white_space_only(spark):
-    check(spark, stripped, {"\u3000\ta \n b \n": "a \n b", "  ": "", "\u200bx": "\u200bx", None: None})
+    check(
+        spark, stripped, {"\u3000\ta \n b \n": "a \n b", "  ": "", "\u200bx": "\u200bx", None: None}
+    )
 
 
 def test_title_case(spark):
-    check(spark, title_case, {text: text.title() for text in ["kid's 2go", "FAST-food", "santé", ""]})
+    check(
+        spark, title_case, {text: text.title() for text in ["kid's 2go", "FAST-food", "santé", ""]}
+    )
 
 
 def test_delimiter_priority_ignores_quoted_text(spark):
-    check(spark, detect_delimiter, {"a;b,c": ";", '"a;b",c': ",", "a|b\tc": "\t", "a|b": "|", "a": ","})
+    check(
+        spark,
+        detect_delimiter,
+        {"a;b,c": ";", '"a;b",c': ",", "a|b\tc": "\t", "a|b": "|", "a": ","},
+    )
 
 
 @examples(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -118,7 +129,9 @@ def test_splitting_undoes_a_csv_writer(spark, delimiter, rows):
         csv.writer(text, delimiter=delimiter, lineterminator="\n").writerow(cells)
         return text.getvalue().removesuffix("\n")
 
-    check(spark, lambda line: split_line(line, F.lit(delimiter)), {written(row): row for row in rows})
+    check(
+        spark, lambda line: split_line(line, F.lit(delimiter)), {written(row): row for row in rows}
+    )
 
 
 def test_a_very_long_quoted_cell_is_split_whole(spark):

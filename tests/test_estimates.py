@@ -61,7 +61,9 @@ def test_monthly_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_frequent_merchants_are_all_found_and_rare_ones_never(spark, data_dir):
-    _, rows = run_sql("SELECT merchant, count(*) FROM ledger WHERE merchant NOTNULL GROUP BY 1", data_dir)
+    _, rows = run_sql(
+        "SELECT merchant, count(*) FROM ledger WHERE merchant NOTNULL GROUP BY 1", data_dir
+    )
     exact = dict(rows)
     whole = sum(exact.values())
     found = dict(rows_of(estimates.approx_frequent_merchants(spark, data_dir)))

@@ -1,5 +1,7 @@
 """From exports to ledgers. The statements here are made up for the tests."""
 
+import csv
+import io
 import json
 from datetime import date, datetime
 
@@ -10,6 +12,7 @@ from ledgerloom.errors import ReconciliationError
 from ledgerloom.functions.fields import MerchantRule
 from ledgerloom.operators import import_requests, mappings, standardize
 from ledgerloom.operators.layouts import data_rows, headers
+from ledgerloom.operators.quoted_lines import join_quoted_lines
 from ledgerloom.plans import imports, statements
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.export_folder import read_export_folder, write_export_folder
@@ -29,7 +32,9 @@ DEBIT_AND_CREDIT = [
     "01/07/2024,City supermarket,60.00,",
     "01/08/2024,7-Eleven fuel,30.00,",
 ]
-NO_KEYWORDS = ["text\tposted\teur", "bus ticket home\t2024-03-01\t2.80", "water bill due\t2024-03-02\t31.00"]
+NO_KEYWORDS = [
+    "text\tposted\teur", "bus ticket home\t2024-03-01\t2.80", "water bill due\t2024-03-02\t31.00"
+]
 
 
 @pytest.fixture
@@ -42,13 +47,16 @@ def column(ledger, name):
 
 
 def test_quick_import_of_mixed_layouts(mixed_lines):
-    ledger = standardize.standardize(mixed_lines, mappings.infer_mappings(mixed_lines), RUN_DATE).collect()
+    ledger = standardize.standardize(
+        mixed_lines, mappings.infer_mappings(mixed_lines), RUN_DATE
+    ).collect()
     assert column(ledger, "merchant") == [
         "NETFLIX", "ACME CORP", "corner", "Corner Cafe", "Payroll", "City supermarket", "7",
         "bus ticket", "water bill",
     ]
     assert column(ledger, "category") == [
-        "Expense", "Income", "transfer", "Food", "Other", "Shopping", "Transport", "Other", "Utilities",
+        "Expense", "Income", "transfer", "Food", "Other", "Shopping", "Transport", "Other",
+        "Utilities",
     ]
     assert column(ledger, "amount") == list(map(money, [15, 2500, 4.5, 4.5, 2500, 60, 30, 2.8, 31]))
     assert column(ledger, "txn_type") == ["expense", "income"] + ["expense"] * 7
@@ -66,7 +74,10 @@ def test_strict_import_of_mixed_layouts(mixed_lines):
 
 
 def test_a_hand_written_mapping_for_split_columns(spark):
-    rows = spark.createDataFrame([(7, "5.3.2024", "Imbiss Ost - Bon 4", "4.20", None)], "id int, a string, b string, c string, d string")
+    rows = spark.createDataFrame(
+        [(7, "5.3.2024", "Imbiss Ost - Bon 4", "4.20", None)],
+        "id int, a string, b string, c string, d string",
+    )
     mapping = standardize.ColumnMapping(
         date_column="Tag",
         description_column="Text",
@@ -77,7 +88,15 @@ def test_a_hand_written_mapping_for_split_columns(spark):
     )
     columns = {"Tag": "a", "Text": "b", "Soll (EUR)": "c", "Haben": "d"}
     assert rows_of(standardize.standardize_columns(rows, columns, RUN_DATE, mapping)) == [
-        (7, date(2024, 5, 3), "Imbiss Ost - Bon 4", money("-4.2"), "Imbiss Ost", "Fast-Food", "expense")
+        (
+            7,
+            date(2024, 5, 3),
+            "Imbiss Ost - Bon 4",
+            money("-4.2"),
+            "Imbiss Ost",
+            "Fast-Food",
+            "expense",
+        )
     ]
 
 
@@ -103,7 +122,9 @@ def requests_for(spark, *ranges):
 
 def test_ranges_of_a_file_with_many_bands(spark):
     lines = lines_of(spark, ["amount", *map(str, range(40_000))])
-    requests = requests_for(spark, (1, 0, 100, 16_500), (2, 0, 16_400, 33_000), (3, 0, 33_001, 33_010))
+    requests = requests_for(
+        spark, (1, 0, 100, 16_500), (2, 0, 16_400, 33_000), (3, 0, 33_001, 33_010)
+    )
     assert rows_of(import_requests.row_range_coverage(requests, lines).drop("file_id")) == [
         (0, 99, 0), (100, 16_399, 1), (16_400, 16_500, 2), (16_501, 33_010, 1), (33_011, 39_999, 0),
     ]
@@ -115,7 +136,9 @@ def test_ranges_of_a_file_with_many_bands(spark):
 
 def test_requests_are_reported_and_a_retry_replaces_only_its_own_rows(spark, tmp_path, mixed_lines):
     store = Store(spark, str(tmp_path))
-    first = requests_for(spark, (1, 0, 0, -1), (2, 1, 1, 2), (3, 9, 0, 1), (4, 0, -3, 1), (5, 0, 2, 1))
+    first = requests_for(
+        spark, (1, 0, 0, -1), (2, 1, 1, 2), (3, 9, 0, 1), (4, 0, -3, 1), (5, 0, 2, 1)
+    )
     report = imports.run_import_requests(first, mixed_lines, store, RUN_DATE)
     assert rows_of(report, "request_id", "status", "rows") == [
         (1, "accepted", 3), (2, "accepted", 2), (3, "unknown_file", 0), (4, "negative_bound", 0),
@@ -127,17 +150,36 @@ def test_requests_are_reported_and_a_retry_replaces_only_its_own_rows(spark, tmp
 
 def test_quarantine_keeps_the_line_and_the_counts_are_checked(spark, tmp_path):
     lines = lines_of(spark, [*DEBIT_AND_CREDIT, "soon,Cinema,9.00,", "01/09/2024,Cinema,$9,"])
-    outputs = imports.import_with_quarantine(lines, str(tmp_path))
-    assert (outputs.accepted.count, outputs.accepted.rows.columns) == (4, ["file_id", "row_no", *FIELDS])
-    assert rows_of(outputs.quarantined.rows, "problem", "line_text") == [
+    _, written = imports.import_with_quarantine(lines, str(tmp_path))
+    accepted = imports.accepted_rows(written.rows)
+    assert (accepted.dropna().count(), accepted.columns) == (4, ["file_id", "row_no", *FIELDS])
+    quarantined = spark.read.parquet(str(tmp_path / "rows/outcome=quarantined"))
+    assert rows_of(quarantined, "problem", "line_text") == [
         ("bad_amount", "01/09/2024,Cinema,$9,"), ("bad_date", "soon,Cinema,9.00,"),
     ]
     with pytest.raises(ReconciliationError, match="File 0"):
-        imports.reconcile(headers(lines), outputs.accepted.rows)
+        imports.reconcile(headers(lines), accepted)
+
+
+def test_line_breaks_in_quoted_cells_survive_a_round_trip(spark):
+    cells = ["plain", "two\nlines", 'a "quote"\n\n and, more\n', "\n" * 9, '"']
+    records = [[first, second] for first in cells for second in cells]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([["a", "b\nc"], *records])
+    lines = lines_of(spark, text.getvalue().splitlines(), step=5000)
+    assert rows_of(data_rows(join_quoted_lines(lines)), "row_no", "cells") == [*enumerate(records)]
+
+
+def test_a_stray_quote_swallows_only_a_few_lines(spark):
+    joined = join_quoted_lines(lines_of(spark, ["h", '5" nail', "a", "b", "c"]), max_record_lines=2)
+    texts = [text for _, text in rows_of(joined, "line_no", "line_text")]
+    assert texts == ["h", '5" nail\na', "b", "c"]
 
 
 def test_mappings_are_written_with_columns_and_sample_rows(spark, tmp_path):
-    imports.write_mappings(mappings.infer_mappings(lines_of(spark, DEBIT_AND_CREDIT)), str(tmp_path))
+    imports.write_mappings(
+        mappings.infer_mappings(lines_of(spark, DEBIT_AND_CREDIT)), str(tmp_path)
+    )
     mapping = json.loads("".join(part.read_text() for part in tmp_path.glob("mappings/*.json")))
     assert mapping["column_names"] == ["Date", "Description", "Debit", "Credit"]
     assert len(mapping["sample_rows"]) == 3
@@ -145,7 +187,9 @@ def test_mappings_are_written_with_columns_and_sample_rows(spark, tmp_path):
 
 
 def test_rows_keep_their_order_across_splits_and_volumes(spark, settings, tmp_path):
-    texts = ["", "n", *(text for n in range(3000) for text in ([str(n)] if n % 7 else [" ", str(n)]))]
+    texts = [
+        "", "n", *(text for n in range(3000) for text in ([str(n)] if n % 7 else [" ", str(n)]))
+    ]
     folder = str(tmp_path / "50% of é+x")
     assert write_export_folder(lines_of(spark, texts), folder, lines_per_volume=300) == 1
     with settings({"spark.sql.files.maxPartitionBytes": "700"}):
@@ -171,7 +215,9 @@ def export_dir(tmp_path):
     return tmp_path / "in"
 
 
-def test_the_whole_job_gives_the_same_outputs_after_a_stop(spark, export_dir, tmp_path, monkeypatch):
+def test_the_whole_job_gives_the_same_outputs_after_a_stop(
+    spark, export_dir, tmp_path, monkeypatch
+):
     arguments = (spark, str(export_dir), str(tmp_path / "out"), RUN_DATE)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(statements, "findings", lambda *_: 1 / 0)
@@ -191,7 +237,7 @@ def test_the_whole_job_gives_the_same_outputs_after_a_stop(spark, export_dir, tm
 
 
 def test_the_command_line_writes_illustrated_reports(spark, export_dir, tmp_path, capsys):
-    main([str(export_dir), str(tmp_path / "out"), "--strict"])
+    main([str(export_dir), str(tmp_path / "out"), "--strict", "--multiline"])
     assert capsys.readouterr().out.splitlines() == ["done: 2", "empty: 2", "unreadable: 2"]
     folder = tmp_path / "out/reports/2024/january.CSV"
     assert "- **Total Expenses**: $94.50" in (folder / "report.md").read_text()

@@ -1,6 +1,5 @@
 """The models are accurate on held-out rows and never look at what they are to predict."""
 
-from collections import Counter
 from datetime import date, datetime
 from random import Random
 
@@ -40,7 +39,9 @@ def test_the_categories_of_scored_rows_change_nothing(spark, awkward_dir, tmp_pa
     is_new = F.col("loaded_at") >= moment(HISTORY_CUTOFF)
     refiled = ledger.withColumn("category", F.when(is_new, "Travel").otherwise(F.col("category")))
     first, second = (
-        transactions.learn_categories(rows, HISTORY_CUTOFF, str(tmp_path)).predictions.drop("label").collect()
+        transactions.learn_categories(
+            rows, HISTORY_CUTOFF, str(tmp_path)
+        ).predictions.drop("label").collect()
         for rows in (ledger, refiled)
     )
     assert_same_rows(first, second)
@@ -53,7 +54,9 @@ def test_income_is_told_from_expense(spark, sample_dir):
             WHERE txn_type IS NULL OR ({IS_NEW} AND label IN ('expense', 'income'))""",
         sample_dir,
     )
-    assert sorted(row[:2] for row in rows) == sorted((key, label is not None) for key, label in labels)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (key, label is not None) for key, label in labels
+    )
     predicted = {row.txn_id: row.predicted for row in rows}
     for word in ("expense", "income"):
         assert share_right(predicted, [pair for pair in labels if pair[1] == word]) >= 0.9
@@ -68,7 +71,9 @@ def test_without_history_there_are_no_categories_and_only_expenses(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("learn", "label"), [(transactions.learn_categories, "home"), (transactions.learn_missing_types, "income")]
+    ("learn", "label"), [
+        (transactions.learn_categories, "home"), (transactions.learn_missing_types, "income")
+    ]
 )
 def test_a_single_blank_example_is_enough(spark, tmp_path, learn, label):
     blank = {"txn_type": "income", **dict.fromkeys(["description", "merchant", "amount"])}
@@ -79,11 +84,11 @@ def test_a_single_blank_example_is_enough(spark, tmp_path, learn, label):
 def test_column_roles_are_predicted_for_newer_files(spark, sample_dir):
     rows = models.learn_column_roles(spark, sample_dir).collect()
     roles = ("date", "description", "amount", "debit", "credit", "category", "type")
+    named = " ".join(f"WHEN {role}_column = column_name THEN '{role}'" for role in roles)
     _, labels = run_sql(
         f"""WITH {sql_parts.STATEMENTS}
             SELECT (file_id, column_no, column_name),
-                   CASE {" ".join(f"WHEN {role}_column = column_name THEN '{role}'" for role in roles)}
-                        WHEN request_id NOTNULL THEN 'other' END
+                   CASE {named} WHEN request_id NOTNULL THEN 'other' END
             FROM header_columns JOIN statement_files USING (file_id)
             LEFT JOIN (SELECT DISTINCT ON (file_id) * FROM import_requests WHERE date_column NOTNULL
                        ORDER BY request_id DESC) USING (file_id)
@@ -95,8 +100,11 @@ def test_column_roles_are_predicted_for_newer_files(spark, sample_dir):
     assert share_right({row[:3]: row.predicted for row in rows}, labels) >= 0.85
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "sample_dir"])
-def test_segments_are_tight_and_their_centres_written(spark, request, tmp_path, folder):
+@pytest.mark.parametrize(
+    ("folder", "own_dimensions"),
+    [("awkward_dir", 256), ("small_dir", 256), ("sample_dir", 256), ("sample_dir", 12)],
+)
+def test_segments_are_tight_and_centres_written(spark, request, tmp_path, folder, own_dimensions):
     data_dir = request.getfixturevalue(folder)
     _, spend = run_sql(
         f"""SELECT account_id, {sql_parts.LABEL} AS label, sum(amount)::DOUBLE AS spend
@@ -109,7 +117,9 @@ def test_segments_are_tight_and_their_centres_written(spark, request, tmp_path,
         profiles[accounts.index(account), labels.index(label)] = amount
     profiles /= profiles.sum(axis=1, keepdims=True)
 
-    ids, top_labels, own, distances = zip(*rows_of(models.cluster_accounts(spark, data_dir, str(tmp_path))))
+    ledger = read_table(spark, data_dir, "ledger")
+    found = segments.cluster_accounts(ledger, str(tmp_path), own_dimensions=own_dimensions)
+    ids, top_labels, own, distances = zip(*rows_of(found))
     assert list(ids) == accounts
     assert list(top_labels) == [labels[at] for at in profiles.argmax(axis=1)]
     used = sorted(set(own))
@@ -119,17 +129,21 @@ def test_segments_are_tight_and_their_centres_written(spark, request, tmp_path,
     assert distances == pytest.approx(to_centres[range(len(own)), own], abs=1e-9)
     assert np.mean(to_centres.argmin(axis=1) == own) >= 0.95
     assert np.square(distances).sum() <= 0.7 * np.square(profiles - profiles.mean(axis=0)).sum()
-    written = rows_of(spark.read.parquet(str(tmp_path / "centres")), "segment", "centre")
-    assert np.allclose([centre for _, centre in written], centres)
+    written = np.zeros_like(centres)
+    for row in spark.read.parquet(str(tmp_path / "centres")).collect():
+        written[row.segment, labels.index(row.label)] = row.mean_share
+    assert np.allclose(written, centres)
 
 
 @pytest.mark.parametrize("kinds", [0, 1, 6])
 def test_every_differing_profile_gets_a_segment_among_many_copies(spark, tmp_path, kinds):
     categories = [f"kind {n}" for n in range(kinds)] + ["kind 0"] * 500 * bool(kinds)
-    ledger = ledger_of(spark, ({"account_id": n, "category": name} for n, name in enumerate(categories)))
+    ledger = ledger_of(
+        spark, ({"account_id": n, "category": name} for n, name in enumerate(categories))
+    )
     rows = segments.cluster_accounts(ledger, str(tmp_path)).collect()
     assert len(rows) == len(categories)
-    assert len(Counter(row.segment for row in rows)) == kinds
+    assert len({row.segment for row in rows}) == kinds
     assert all(row.distance == 0 for row in rows)
 
 
@@ -137,9 +151,16 @@ def routine(random, year):
     """A year of weekday groceries and lunches, and rent on the first of each month."""
     weekdays = [d for d in map(day, range(365 * year, 365 * year + 360)) if d.weekday() < 5]
     rows = [
-        {"txn_date": when, "merchant": name, "category": category, "amount": round(random.uniform(*span), 2)}
+        {
+            "txn_date": when,
+            "merchant": name,
+            "category": category,
+            "amount": round(random.uniform(*span), 2),
+        }
         for when in weekdays
-        for name, category, span in [("Grocer", "Groceries", (30, 70)), ("Canteen", "Food", (8, 14))]
+        for name, category, span in [
+            ("Grocer", "Groceries", (30, 70)), ("Canteen", "Food", (8, 14))
+        ]
         if random.random() < 0.4
     ]
     rent = {"merchant": "Landlord", "category": "Housing", "amount": 1200}
@@ -149,12 +170,19 @@ def routine(random, year):
 @pytest.mark.parametrize("held_out", [True, False])
 def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path, held_out):
     random = Random(3)
-    grocer = {"merchant": "Grocer", "category": "Groceries", "amount": 50, "txn_date": date(2025, 3, 4)}
+    grocer = {
+        "merchant": "Grocer", "category": "Groceries", "amount": 50, "txn_date": date(2025, 3, 4)
+    }
     planted = {
         "amount": {**grocer, "amount": 1200},
         "merchant": {**grocer, "merchant": "Stranger"},
         "category": {**grocer, "category": "Casino"},
-        "timing": {"merchant": "Landlord", "category": "Housing", "amount": 1200, "txn_date": date(2025, 3, 16)},
+        "timing": {
+            "merchant": "Landlord",
+            "category": "Housing",
+            "amount": 1200,
+            "txn_date": date(2025, 3, 16),
+        },
     }
     blank = dict.fromkeys(["txn_date", "amount", "merchant", "category"])
     scored = ledger_of(spark, [*planted.values(), blank, {"account_id": 2}, *routine(random, 1)])
@@ -169,5 +197,7 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path, he
 
 def test_every_awkward_row_gets_one_finite_score(spark, awkward_dir):
     scores = rows_of(models.learn_anomaly_scores(spark, awkward_dir), "txn_id", "score")
-    assert [(txn_id,) for txn_id, _ in scores] == rows_of(read_table(spark, awkward_dir, "ledger"), "txn_id")
+    assert [(txn_id,) for txn_id, _ in scores] == rows_of(
+        read_table(spark, awkward_dir, "ledger"), "txn_id"
+    )
     assert all(0 <= score < np.inf for _, score in scores)

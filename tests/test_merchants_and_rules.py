@@ -6,14 +6,16 @@ import pytest
 
 from ledgerloom.operators import keyword_rules, merchants
 from ledgerloom.operators.components import connected_components
-from ledgerloom.queries import categories
+from ledgerloom.queries import categories, recurrence
 from ledgerloom.sources.tables import read_table
-from tests.builders import ledger_of, rows_of
+from tests.builders import day, ledger_of, rows_of, transactions, write_tables
 from tests.comparison import run_sql
 
 
 def are_linked(first, second):
-    short, long = sorted(("".join(filter(str.isalpha, name.lower())) for name in (first, second)), key=len)
+    short, long = sorted(
+        ("".join(filter(str.isalpha, name.lower())) for name in (first, second)), key=len
+    )
     if short == long:
         return short != ""
     return len(short) >= 8 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
@@ -26,7 +28,12 @@ def groups_by_brute_force(rows_of_name):
             merged = group_of[first] | group_of[second]
             group_of |= dict.fromkeys(merged, merged)
     return sorted(
-        (name, min(group, key=lambda n: (-rows_of_name[n], n)), len(group), sum(map(rows_of_name.get, group)))
+        (
+            name,
+            min(group, key=lambda n: (-rows_of_name[n], n)),
+            len(group),
+            sum(map(rows_of_name.get, group)),
+        )
         for name, group in group_of.items()
     )
 
@@ -34,8 +41,12 @@ def groups_by_brute_force(rows_of_name):
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
 def test_name_groups_match_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    _, counts = run_sql("SELECT merchant, count(*) FROM ledger WHERE merchant NOTNULL GROUP BY 1", data_dir)
-    assert rows_of(categories.merchant_name_groups(spark, data_dir)) == groups_by_brute_force(dict(counts))
+    _, counts = run_sql(
+        "SELECT merchant, count(*) FROM ledger WHERE merchant NOTNULL GROUP BY 1", data_dir
+    )
+    assert rows_of(
+        categories.merchant_name_groups(spark, data_dir)
+    ) == groups_by_brute_force(dict(counts))
 
 
 def test_a_chain_of_lost_letters_is_one_group_down_to_eight(spark):
@@ -45,12 +56,23 @@ def test_a_chain_of_lost_letters_is_one_group_down_to_eight(spark):
     assert rows_of(renamed.groupBy("merchant").count()) == [(name[:7], 1), (name[:11], 8)]
 
 
+def test_a_charge_recurs_across_its_spellings(spark, tmp_path):
+    names = ["Streamflix Plus", "STREAMFLIX PLUS #2", "Streamflix Plus", "Streamflx Plus"]
+    rows = transactions({"merchant": name, "txn_date": day(30 * n)} for n, name in enumerate(names))
+    data_dir = write_tables(tmp_path, {"ledger": rows})
+    assert recurrence.recurring_transactions(spark, data_dir).isEmpty()
+    found = recurrence.recurring_across_spellings(spark, data_dir)
+    assert rows_of(found) == [(1, 1, "Streamflix Plus", 10, 4, "monthly")]
+
+
 def test_components_of_long_paths_a_cycle_and_a_star(spark):
     groups = [range(0, 200), range(200, 230), range(300, 400)]
     edges = [(n, n + 1) for group in groups[:2] for n in group[:-1]] + [(229, 200)]
     edges += [(300, n) for n in groups[2][1:]]
     members = {}
-    for node, component in connected_components(spark.createDataFrame(edges, ["source", "target"])).collect():
+    for node, component in connected_components(
+        spark.createDataFrame(edges, ["source", "target"])
+    ).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(group) for group in groups]
 

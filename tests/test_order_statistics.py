@@ -31,7 +31,9 @@ def peeled(values):
 
 
 def ledger_with(spark, amounts):
-    return ledger_of(spark, ({"account_id": key, "amount": a} for key in amounts for a in amounts[key]))
+    return ledger_of(
+        spark, ({"account_id": key, "amount": a} for key in amounts for a in amounts[key])
+    )
 
 
 def test_quantiles_are_exact_for_any_spread_of_values(spark):
@@ -39,7 +41,9 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
     amounts = {
         account: [Decimal(random.randint(-limit, limit)).scaleb(-4) for _ in range(size)]
         for account, (limit, size) in enumerate(
-            (limit, size) for limit in (0, 2, 10**6, 10**18 - 1) for size in (1, 2, 3, 4, 5, 101, 1000)
+            (limit, size) for limit in (0, 2, 10**6, 10**18 - 1) for size in (
+                1, 2, 3, 4, 5, 101, 1000
+            )
         )
     }
     amounts[None] = [Decimal(1), Decimal(2)]
@@ -60,7 +64,8 @@ def test_a_level_between_percentages_is_refused(spark):
 def test_peeling_matches_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     _, accounts = run_sql(
-        "SELECT account_id, list(amount) FROM ledger WHERE amount NOTNULL GROUP BY 1 ORDER BY 1", data_dir
+        "SELECT account_id, list(amount) FROM ledger WHERE amount NOTNULL GROUP BY 1 ORDER BY 1",
+        data_dir,
     )
     expected = [(account, *peeled(amounts)) for account, amounts in accounts]
     assert rows_of(anomalies.peel_outliers(spark, data_dir)) == expected

@@ -43,7 +43,9 @@ def comparisons(spark, request):
         query, statement = STATED[name]
         return assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
-    selected = (item.callspec.params for item in request.session.items if item.parent is request.node)
+    selected = (
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    )
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -70,14 +70,20 @@ def test_no_forced_broadcast_cross_join_or_python(spark, small_dir, settings, pl
 
 @pytest.mark.parametrize(
     "query",
-    [export_rows.normalize_dates, export_rows.extract_merchants, saved_ledgers.validate_ledger_files],
+    [
+        export_rows.normalize_dates,
+        export_rows.extract_merchants,
+        saved_ledgers.validate_ledger_files,
+    ],
 )
 def test_row_by_row_work_needs_no_shuffle(spark, small_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
 @pytest.mark.parametrize(
-    "query", [recurrence.merchant_cadence, spending.forecast_monthly_expense, layouts.sample_sources]
+    "query", [
+        recurrence.merchant_cadence, spending.forecast_monthly_expense, layouts.sample_sources
+    ]
 )
 def test_one_shuffle_is_enough(spark, small_dir, plan_of, query):
     assert plan_of(query(spark, small_dir)).count("Exchange") == 1

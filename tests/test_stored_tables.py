@@ -8,10 +8,12 @@ from unittest import mock
 
 import pytest
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, saved_ledgers, uploads
 from ledgerloom.queries import upkeep
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.sources import store as store_module
+from ledgerloom.sources.ledger_json import write_ledger_folder
 from ledgerloom.sources.store import Store, Table
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workspace import shared_folder
@@ -45,7 +47,9 @@ def test_a_batch_that_was_not_committed_is_never_seen(store):
         set_prices(store, "second", tea=9, ham=9)
     set_prices(store, "third", jam=3)
     assert rows_of(store.read(PRICES), "item", "price") == [("jam", 3), ("tea", 1)]
-    assert [store.has(label) for label in ("first: a/b.c", "second", "third")] == [True, False, True]
+    assert [
+        store.has(label) for label in ("first: a/b.c", "second", "third")
+    ] == [True, False, True]
 
 
 def test_compaction_keeps_the_rows_and_bounds_the_folders_read(store, monkeypatch):
@@ -69,15 +73,21 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_updates_merge_in_any_order_through_stops_and_repeats(spark, store, awkward_dir):
-    ledger, updates = (read_table(spark, awkward_dir, name) for name in ("ledger", "ledger_updates"))
+    ledger, updates = (
+        read_table(spark, awkward_dir, name) for name in ("ledger", "ledger_updates")
+    )
     ledger_updates.load_ledger(ledger, store)
     with stop_before_commit():
         ledger_updates.merge_updates(updates, store)
-    assert rows_of(ledger_updates.current_ledger(store).groupBy("origin").count()) == [("kept", ledger.count())]
+    assert rows_of(
+        ledger_updates.current_ledger(store).groupBy("origin").count()
+    ) == [("kept", ledger.count())]
 
     for part in ("update_id >= 45", "update_id < 45", "true"):
         ledger_updates.merge_updates(updates.where(part), store)
-    assert_matches_sql(ledger_updates.current_ledger(store), upkeep.MERGE_LEDGER_UPDATES_SQL, awkward_dir)
+    assert_matches_sql(
+        ledger_updates.current_ledger(store), upkeep.MERGE_LEDGER_UPDATES_SQL, awkward_dir
+    )
 
 
 def test_a_repeated_refresh_adds_nothing_twice(spark, store, awkward_dir):
@@ -92,7 +102,9 @@ def test_a_repeated_refresh_adds_nothing_twice(spark, store, awkward_dir):
 
     monthly_totals.refresh_monthly_totals(ledger, store, "third")
     again = monthly_totals.monthly_totals(store, "third")
-    assert rows_of(again.drop("total_before", "status")) == rows_of(refreshed.drop("total_before", "status"))
+    assert rows_of(again.drop("total_before", "status")) == rows_of(
+        refreshed.drop("total_before", "status")
+    )
     assert rows_of(again.select("status").distinct()) == [("unchanged",)]
 
 
@@ -102,14 +114,21 @@ def test_the_last_version_of_a_statement_wins_whenever_it_is_applied(spark, stor
         spark,
         "statement_files",
         (
-            {"file_id": n, "account_id": 1, "file_name": name, "received_at": datetime(2024, 1, 1 + n)}
+            {
+                "file_id": n,
+                "account_id": 1,
+                "file_name": name,
+                "received_at": datetime(2024, 1, 1 + n),
+            }
             for n, name in enumerate(["may.csv", "may.csv", "may.csv", "june.csv"])
         ),
     )
     for batch in ("file_id IN (2, 3)", "file_id IN (0, 1)", "file_id IN (1, 2)"):
         uploads.apply_uploads(files.where(batch), lines, store)
     uploads.compact_rows(store)
-    assert rows_of(uploads.statements(store)) == [(1, "june.csv", 3, 1, 1, 1, 0), (1, "may.csv", 2, 3, 3, 2, 1)]
+    assert rows_of(uploads.statements(store)) == [
+        (1, "june.csv", 3, 1, 1, 1, 0), (1, "may.csv", 2, 3, 3, 2, 1)
+    ]
     assert rows_of(uploads.statement_rows(store), "file_name", "row_no", "line_text") == [
         ("june.csv", 0, "other"), ("may.csv", 0, "a"), ("may.csv", 1, "a"), ("may.csv", 2, "c"),
     ]
@@ -129,8 +148,12 @@ def test_an_export_replaces_the_one_before_and_keeps_null_keys(spark, tmp_path):
 
 def test_cleaning_loses_no_row_and_is_done_after_one_run(spark, awkward_dir, tmp_path):
     ledger = read_table(spark, awkward_dir, "ledger")
-    kept = ledger_upkeep.drop_reimported_rows(ledger, str(tmp_path / "once")).select(*ledger.columns)
-    dropped = spark.read.parquet(str(tmp_path / "once/ledger/outcome=dropped")).select(*ledger.columns)
+    kept = ledger_upkeep.drop_reimported_rows(
+        ledger, str(tmp_path / "once")
+    ).select(*ledger.columns)
+    dropped = spark.read.parquet(
+        str(tmp_path / "once/ledger/outcome=dropped")
+    ).select(*ledger.columns)
     assert rows_of(kept.union(dropped)) == rows_of(ledger)
     assert ledger_upkeep.drop_reimported_rows(kept, str(tmp_path / "twice")).count() == kept.count()
 
@@ -145,7 +168,11 @@ def saved_files(spark):
         '[{"date": "2024-01-05", "amount": "2"}]',
         '[{"date": "2024-',
     ]
-    return table_of(spark, "ledger_files", ({"ledger_file_id": n, "body": body} for n, body in enumerate(bodies)))
+    return table_of(
+        spark,
+        "ledger_files",
+        ({"ledger_file_id": n, "body": body} for n, body in enumerate(bodies)),
+    )
 
 
 def test_loading_keeps_every_digit_and_reports_refused_files(spark, saved_files, tmp_path):
@@ -161,8 +188,20 @@ def test_loading_keeps_every_digit_and_reports_refused_files(spark, saved_files,
 def test_charting_reports_the_charts_made_or_why_none_was(spark, saved_files, tmp_path):
     saved_ledgers.chart_ledger_files(saved_files, str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "chart_report"))) == [
-        (0, ["income_vs_expenses", "spending_by_category", "spending_over_time", "top_expenses"], None),
+        (
+            0,
+            ["income_vs_expenses", "spending_by_category", "spending_over_time", "top_expenses"],
+            None,
+        ),
         (1, ["income_vs_expenses", "spending_over_time"], None),
         (2, [], "bad_amount"),
         (3, [], "malformed"),
     ]
+
+
+def test_opening_one_file_names_what_is_wrong_with_it(spark, saved_files, tmp_path):
+    write_ledger_folder(saved_files, str(tmp_path))
+    ledger = saved_ledgers.open_ledger_file(spark, f"{tmp_path}/0.json")
+    assert rows_of(ledger, "txn_id", "merchant") == [(0, "Cafe")]
+    with pytest.raises(LedgerError, match="incomplete, lacking description, category"):
+        saved_ledgers.open_ledger_file(spark, f"{tmp_path}/1.json")

@@ -68,7 +68,11 @@ def states_after_each_delivery(spark, tmp_path, start, read, *deliveries):
     store, states = Store(spark, str(tmp_path / "store")), []
     ledger = ledger_of(
         spark,
-        ({**row, "loaded_at": datetime(2025, 1, 1 + n)} for n, rows in enumerate(deliveries) for row in rows),
+        (
+            {**row, "loaded_at": datetime(2025, 1, 1 + n)}
+            for n, rows in enumerate(deliveries)
+            for row in rows
+        ),
     )
 
     def run(stream):
@@ -108,17 +112,28 @@ def test_a_late_refund_withdraws_a_high_day(spark, tmp_path):
 
 def test_exports_arrive_one_per_batch_with_all_their_volumes(spark, tmp_path):
     landing, store = str(tmp_path / "landing"), Store(spark, str(tmp_path / "store"))
-    write_export_folder(lines_of(spark, ["amount", *"01234"], ["header only"]), landing, lines_per_volume=2)
-    imports.import_arriving_exports(landing, store, RUN_DATE, max_files_per_batch=1).awaitTermination()
+    write_export_folder(
+        lines_of(spark, ["amount", *"01234"], ["header only"]), landing, lines_per_volume=2
+    )
+    imports.import_arriving_exports(
+        landing, store, RUN_DATE, max_files_per_batch=1
+    ).awaitTermination()
     files = store.read(imports.IMPORTED_FILES)
     assert rows_of(files, "file_id", "rows") == [("0.csv", 5), ("1.csv", 0)]
     assert rows_of(files, "batch") == [(0,), (1,)]
-    assert rows_of(store.read(imports.STATEMENT_LEDGER), "row_no", "amount") == [(n, n) for n in range(5)]
+    assert rows_of(
+        store.read(imports.STATEMENT_LEDGER), "row_no", "amount"
+    ) == [(n, n) for n in range(5)]
 
 
 def test_refused_ledgers_are_quarantined_with_their_text(spark, tmp_path):
     # A cut-off file, made up for the test.
     files = table_of(spark, "ledger_files", [{"ledger_file_id": 1, "account_id": 1, "body": "[{"}])
     store = Store(spark, str(tmp_path / "store"))
-    replay(files, "ledger_file_id", str(tmp_path / "landing"), lambda s: imports.load_arriving_ledgers(s, store))
+    replay(
+        files,
+        "ledger_file_id",
+        str(tmp_path / "landing"),
+        lambda s: imports.load_arriving_ledgers(s, store),
+    )
     assert rows_of(store.read(imports.QUARANTINE), "reason", "body") == [("malformed", "[{")]
