@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ledger import category_label, merchant_name, name_core
 from ledgerloom.functions.logic import first_match, present
 from ledgerloom.functions.text import non_empty
-from ledgerloom.operators.skew import attach
 from ledgerloom.schemas import ACCOUNT
+from ledgerloom.skew import attach
 from ledgerloom.sources.tables import write_dataset
 
 PARTS = ("amount", "merchant", "category", "timing")

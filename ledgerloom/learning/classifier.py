@@ -11,17 +11,18 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
+from ledgerloom.sources.filesystem import require_only
 from ledgerloom.sources.tables import write_dataset
-from ledgerloom.sources.workspace import cached
+from ledgerloom.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 MAX_LABELS = 1_000
-MAX_WEIGHTS = 1 << 24
+MAX_WEIGHTS = 1 << 22
 
 Learner = NaiveBayes | LogisticRegression
 
@@ -110,12 +111,17 @@ def learn_and_score(
             .where(present("predicted"))
         )
     else:
-        model.write().overwrite().save(f"{output_dir}/model")
-        scored = predict(PipelineModel.load(f"{output_dir}/model"), unseen)
+        scored = predict(_saved_copy(model, f"{output_dir}/model", unseen.sparkSession), unseen)
     predictions = write_dataset(scored, f"{output_dir}/predictions").rows
     return Outcome(predictions, _report_accuracy(predictions, f"{output_dir}/accuracy"))
 
 
+def _saved_copy(model: PipelineModel, path: str, spark: SparkSession) -> PipelineModel:
+    require_only(spark, path, ("metadata", "stages"))
+    model.write().session(spark).overwrite().save(path)
+    return PipelineModel.read().session(spark).load(path)
+
+
 def _report_accuracy(predictions: DataFrame, path: str) -> DataFrame:
     """Write and log the share predicted rightly per label and, under a null label, overall."""
     shares = (

@@ -11,9 +11,9 @@ from ledgerloom.functions.text import folded, letter_runs
 from ledgerloom.learning.classifier import Outcome, learn_and_score, naive_bayes, tagged
 from ledgerloom.operators.mappings import ROLE_COLUMNS, ROLES
 from ledgerloom.operators.profiling import profile_columns
-from ledgerloom.operators.skew import ranked
 from ledgerloom.schemas import FILE
-from ledgerloom.sources.workspace import cached
+from ledgerloom.skew import ranked
+from ledgerloom.workspace import cached
 
 OTHER = "other"
 

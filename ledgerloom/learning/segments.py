@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ledger import category_label, leader, total
 from ledgerloom.functions.logic import present
 from ledgerloom.learning.classifier import commonest_labels
-from ledgerloom.operators.skew import attach
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.schemas import ACCOUNT
+from ledgerloom.skew import attach
 from ledgerloom.sources.tables import write_dataset
-from ledgerloom.sources.workspace import cut_lineage
+from ledgerloom.workspace import cut_lineage
 
 OWN_DIMENSIONS = 256
 _MAX_ITERATIONS = 200

@@ -7,9 +7,10 @@ from ledgerloom.functions import svg
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.logic import first_match
 from ledgerloom.operators import display
-from ledgerloom.operators.skew import ranked, union_all
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
+from ledgerloom.skew import ranked, union_all
 
+# The name of each chart's dataset and image, and its title.
 CHART_TITLES = {
     "spending_by_category": "Spending by Category",
     "spending_over_time": "Spending Over Time",

@@ -8,9 +8,9 @@ from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.quantiles import MEDIAN, quantiles
 from ledgerloom.operators.recurrence import recurring_series
-from ledgerloom.operators.skew import attach
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach
 
 
 def recurring_expense_schedule(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:

@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import attach
-from ledgerloom.sources.workspace import cut_lineage
+from ledgerloom.skew import attach
+from ledgerloom.workspace import cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

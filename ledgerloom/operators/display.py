@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.ledger import total, type_by_sign
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import attach, ranked
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach, ranked
 
 
 def _shown(shown_type: Column) -> dict[str, Column]:

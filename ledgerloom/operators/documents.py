@@ -9,6 +9,7 @@ from ledgerloom.functions.text import non_empty
 from ledgerloom.operators.charts import CHART_TITLES
 from ledgerloom.schemas import ACCOUNT, Keys
 
+# The headings of a report, with a slot for each section of the findings.
 _REPORT = """\
 # Financial Transaction Analysis Report
 
@@ -57,7 +58,7 @@ _REPORT = """\
 _WITHOUT_FINDINGS = {
     "summary": "No transactions.",
     "trend": "A trend needs transactions in at least two months.",
-    "growth": "No category can be compared between the first and the last month.",
+    "growth": "No category shows growth from the first month to the last.",
     "category": "No transaction has a category.",
     "merchant": "No transaction has a merchant.",
     "month": "No transaction has a date.",
@@ -66,6 +67,7 @@ _WITHOUT_FINDINGS = {
     "high_day": "No day stands out.",
 }
 
+# The caption of each summary statistic.
 _STATISTIC_TITLES = {
     "transactions": "Total Transactions",
     "total": "Total Amount",

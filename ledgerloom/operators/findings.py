@@ -30,8 +30,8 @@ from ledgerloom.operators.high_days import high_spending_days
 from ledgerloom.operators.outliers import amount_outliers, exact_fences
 from ledgerloom.operators.quantiles import MEDIAN
 from ledgerloom.operators.recurrence import recurring_transactions
-from ledgerloom.operators.skew import attach, ranked, union_all
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach, ranked, union_all
 
 STATISTICS = ("transactions", "total", "mean", "median", "minimum", "maximum", "std_dev")
 CASH_FLOW = ("expenses", "income", "net")

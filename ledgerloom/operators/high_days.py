@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import exact
 from ledgerloom.functions.ledger import leader, total
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import ranked
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.operators.totals import totals_by_day
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import ranked
 
 # How many sample standard deviations above the mean a day has to lie.
 DEVIATIONS = 2

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import fields
 from ledgerloom.operators.layouts import data_rows, headers
-from ledgerloom.operators.skew import attach, band_offsets, id_block
 from ledgerloom.operators.standardize import ColumnMapping, resolved_mapping, with_lenient_fields
 from ledgerloom.schemas import FIELDS, FILE
+from ledgerloom.skew import attach, band_offsets, id_block
 
 TO_THE_END = -1
 ACCEPTED = "accepted"
@@ -30,7 +30,7 @@ def row_range(rows: DataFrame, start_row: int = 0, end_row: int = TO_THE_END) ->
     return rows if end_row == TO_THE_END else rows.where(F.col("row_no") <= end_row)
 
 
-def review_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each distinct request with its ``status``, its clipped range and the ``rows`` in it.
 
     ``files`` is the output of ``headers``. The status is ``accepted``, or the reason for rejection:
@@ -67,15 +67,15 @@ def _with_row_blocks(ranges: DataFrame) -> DataFrame:
     ).withColumn("row_block", F.explode(within))
 
 
-def requested_rows(reviewed: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
-    """The standardized rows of every reviewed request; overlapping requests each get theirs.
+def requested_rows(checked: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
+    """The standardized rows of every checked request; overlapping requests each get theirs.
 
     Ranges are joined to rows block by block, so a large file that is imported in many small ranges
     does not meet every one of them in every row.
     """
     defaults = ColumnMapping()
     ranges = (
-        reviewed.where(F.col("rows") > 0)
+        checked.where(F.col("rows") > 0)
         .fillna({
             name: getattr(defaults, name)
             for name in ("date_column", "description_column", "amount_column", "type_column")
@@ -115,7 +115,7 @@ def row_range_coverage(requests: DataFrame, lines: DataFrame) -> DataFrame:
         return rows.select("file_id", "data_rows", ends.alias("first_row", "step"))
 
     position, size = F.col("first_row"), F.col("data_rows")
-    ranges = review_requests(bounds, files).where(F.col("rows") > 0)
+    ranges = check_requests(bounds, files).where(F.col("rows") > 0)
     breaks = (
         steps(ranges, position, F.col("last_row") + 1, 1)
         .unionByName(steps(files, F.lit(0).cast("bigint"), size, 0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ledger import category_label, leader
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.text import letter_runs, title_case
-from ledgerloom.operators.skew import attach
+from ledgerloom.skew import attach
 
 # Rule sets up to this many bytes of keywords and ids are sent to every task.
 MAX_AUTOMATON_BYTES = 4_000_000

@@ -13,8 +13,8 @@ from ledgerloom.functions.cells import (
     split_line,
     without_byte_order_mark,
 )
-from ledgerloom.operators.skew import band_offsets, id_block, ranked, up_to_row, with_previous
 from ledgerloom.schemas import ACCOUNT, FILE
+from ledgerloom.skew import band_offsets, id_block, ranked, up_to_row, with_previous
 
 _FILE_ORDER = ("band", "line_no")
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ledger import category_label, leader, merchant_name, name_core
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.skew import attach
-from ledgerloom.sources.workspace import cut_lineage
+from ledgerloom.skew import attach
+from ledgerloom.workspace import cut_lineage
 
 
 def _lost_letter_links(names: DataFrame, min_letters: int) -> DataFrame:

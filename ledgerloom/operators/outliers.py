@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.quantiles import MEDIAN, QUARTILES, Levels, quantiles
-from ledgerloom.operators.skew import attach, ranked_and_counted
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.operators.totals import moments
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach, ranked_and_counted
 
 # How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_REACH = Decimal("1.5")

@@ -16,11 +16,11 @@ from ledgerloom.functions import exact
 from ledgerloom.functions.ledger import total
 from ledgerloom.operators.outliers import FENCE_REACH, with_fences
 from ledgerloom.operators.quantiles import QUARTILES, value_counts, weighted_quantiles
-from ledgerloom.operators.skew import attach, union_all
-from ledgerloom.schemas import ACCOUNT, Keys
-from ledgerloom.sources.workspace import cut_lineage
+from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
+from ledgerloom.skew import attach, union_all
+from ledgerloom.workspace import cut_lineage
 
-MAX_VALUES_IN_TASK = 100_000
+MAX_VALUES_IN_TASK = 200_000
 _EXTREMES = {"least": Decimal(0), "greatest": Decimal(1)}
 
 
@@ -32,75 +32,102 @@ def peel_outliers(
     Gives the number of ``rounds`` that removed something, the amounts ``kept`` and ``removed``,
     and the range and total of the kept ones.
     """
-    counts = cut_lineage(value_counts(ledger, keys, "amount"))
-    large = cut_lineage(counts.groupBy(*keys).count().where(F.col("count") > max_values_in_task))
-    if large.isEmpty():
-        bounded = _peel_in_tasks(counts, keys)
-    else:
-        bounded = _peel_in_tasks(attach(counts, large, keys, "left_anti"), keys).unionByName(
-            _peel_in_passes(cut_lineage(attach(counts, large, keys, "left_semi")), keys)
-        )
-    value, copies = F.col("value"), F.col("copies")
-    return bounded.groupBy(*keys, "rounds").agg(
-        F.sum(F.when(_in_bounds(), copies).otherwise(0)).alias("kept"),
-        F.sum(F.when(_in_bounds(), 0).otherwise(copies)).alias("removed"),
-        F.min(F.when(_in_bounds(), value)).alias("minimum"),
-        F.max(F.when(_in_bounds(), value)).alias("maximum"),
-        total(F.when(_in_bounds(), value * copies)).alias("total"),
+    long_ledgers = cut_lineage(_keys_with_more_rows(ledger, keys, max_values_in_task))
+    if long_ledgers.isEmpty():
+        return _peel_in_tasks(value_counts(ledger, keys, "amount"), keys)
+
+    short = value_counts(attach(ledger, long_ledgers, keys, "left_anti"), keys, "amount")
+    long = cut_lineage(
+        value_counts(attach(ledger, long_ledgers, keys, "left_semi"), keys, "amount")
     )
+    varied = cut_lineage(_keys_with_more_rows(long, keys, max_values_in_task))
+    peeled = _peel_in_tasks(short.unionByName(attach(long, varied, keys, "left_anti")), keys)
+    if varied.isEmpty():
+        return peeled
+    return peeled.unionByName(_peel_in_passes(attach(long, varied, keys, "left_semi"), keys))
 
 
-def _in_bounds() -> Column:
-    return F.col("value").between(F.col("low"), F.col("high"))
+def _keys_with_more_rows(rows: DataFrame, keys: Keys, limit: int) -> DataFrame:
+    return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
 def _peel_in_tasks(counts: DataFrame, keys: Keys) -> DataFrame:
-    """The counts with their ledger's ``rounds`` and final bounds, ``low`` and ``high``."""
+    """Gather each ledger's value counts in one row, and peel them by binary search."""
     reach, scale = FENCE_REACH.as_integer_ratio()
 
-    @F.udf("rounds int, first int, last int", useArrow=True)
+    @F.udf("rounds int, kept bigint, removed bigint, first int, last int", useArrow=True)
     def surviving_stretch(values, copies):
-        values = [int(value) for value in values]
         ranks = [0, *accumulate(map(int, copies))]
-        # Quartiles are whole in quarter units, and fences in 1 / (4 * scale) units.
-        scaled = [4 * scale * value for value in values]
 
         def quartile(quarters, start, stop):
+            """In quarter units, which keep it whole."""
             offset, part = divmod(quarters * (ranks[stop] - ranks[start] - 1), 4)
             rank = ranks[start] + offset
             below, above = (values[bisect_right(ranks, at) - 1] for at in (rank, rank + bool(part)))
-            return below * (4 - part) + above * part
+            return int(below) * (4 - part) + int(above) * part
 
-        stretch = (0, len(values))
+        def scaled(value):
+            return 4 * scale * int(value)
+
+        start, stop = 0, len(values)
         for rounds in count():
-            q1, q3 = quartile(1, *stretch), quartile(3, *stretch)
+            q1, q3 = quartile(1, start, stop), quartile(3, start, stop)
             narrowed = (
-                bisect_left(scaled, scale * q1 - reach * (q3 - q1), *stretch),
-                bisect_right(scaled, scale * q3 + reach * (q3 - q1), *stretch),
+                bisect_left(values, scale * q1 - reach * (q3 - q1), start, stop, key=scaled),
+                bisect_right(values, scale * q3 + reach * (q3 - q1), start, stop, key=scaled),
             )
-            if narrowed == stretch:
-                return rounds, stretch[0], stretch[1] - 1
-            stretch = narrowed
+            if narrowed == (start, stop):
+                kept = ranks[stop] - ranks[start]
+                return rounds, kept, ranks[-1] - kept, start, stop - 1
+            start, stop = narrowed
 
     whole_units = exact.units(F.col("value")).cast("bigint").alias("units")
     entries = F.sort_array(F.collect_list(F.struct(whole_units, "value", "copies")))
+    first, last = F.col("stretch.first"), F.col("stretch.last")
+    kept_total = F.aggregate(
+        F.slice("entries", first + 1, last - first + 1),
+        F.lit(0).cast(TOTAL),
+        lambda sum_, entry: (sum_ + entry["value"] * entry["copies"]).cast(TOTAL),
+    )
     return (
         counts.groupBy(*keys)
         .agg(entries.alias("entries"))
         .where(F.size("entries") > 0)
         .withColumn("stretch", surviving_stretch("entries.units", "entries.copies"))
-        .withColumns({
-            "rounds": F.col("stretch.rounds"),
-            "low": F.get("entries", F.col("stretch.first"))["value"],
-            "high": F.get("entries", F.col("stretch.last"))["value"],
-        })
-        .select(*keys, "rounds", "low", "high", F.inline("entries"))
-        .drop("units")
+        .select(
+            *keys,
+            "stretch.rounds",
+            "stretch.kept",
+            "stretch.removed",
+            F.get("entries", first)["value"].alias("minimum"),
+            F.get("entries", last)["value"].alias("maximum"),
+            kept_total.alias("total"),
+        )
     )
 
 
 def _peel_in_passes(counts: DataFrame, keys: Keys) -> DataFrame:
     """Like ``_peel_in_tasks``, for ledgers whose distinct amounts do not fit in a task."""
+    value, copies = F.col("value"), F.col("copies")
+    return (
+        attach(counts, _final_bounds(counts, keys), keys)
+        .groupBy(*keys, "rounds")
+        .agg(
+            F.sum(F.when(_in_bounds(), copies).otherwise(0)).alias("kept"),
+            F.sum(F.when(_in_bounds(), 0).otherwise(copies)).alias("removed"),
+            F.min(F.when(_in_bounds(), value)).alias("minimum"),
+            F.max(F.when(_in_bounds(), value)).alias("maximum"),
+            total(F.when(_in_bounds(), value * copies)).alias("total"),
+        )
+    )
+
+
+def _in_bounds() -> Column:
+    return F.coalesce(F.col("value").between(F.col("low"), F.col("high")), F.lit(False))
+
+
+def _final_bounds(counts: DataFrame, keys: Keys) -> DataFrame:
+    """Each ledger's ``rounds``, and the bounds ``low`` and ``high`` of what it keeps."""
     least, greatest = F.col("least"), F.col("greatest")
     lower, upper = F.col("lower_fence"), F.col("upper_fence")
     remaining, settled = counts, []
@@ -118,5 +145,5 @@ def _peel_in_passes(counts: DataFrame, keys: Keys) -> DataFrame:
         settled.append(bounds.where("is_settled"))
         unsettled = bounds.where(~F.col("is_settled"))
         if unsettled.isEmpty():
-            return attach(counts, union_all(settled).drop("is_settled"), keys)
+            return union_all(settled)
         remaining = attach(counts, unsettled, keys).where(_in_bounds()).select(*counts.columns)

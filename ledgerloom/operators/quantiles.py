@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import band_offsets, up_to_row
 from ledgerloom.schemas import Keys
+from ledgerloom.skew import band_offsets, up_to_row
 
 Levels = Mapping[str, Decimal]
 MEDIAN = {"median": Decimal("0.5")}

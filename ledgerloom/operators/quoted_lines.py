@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.layouts import with_bands
-from ledgerloom.operators.skew import band_offsets, up_to_row
 from ledgerloom.schemas import FILE
+from ledgerloom.skew import band_offsets, up_to_row
 
 MAX_RECORD_LINES = 100
 _BAND = ["file_id", "band"]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import exact
 from ledgerloom.functions.logic import first_match, present
-from ledgerloom.operators.skew import id_block, ranked, with_previous
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import id_block, ranked, with_previous
 
 # Named frequencies with the least and the greatest mean gap, in days, that they cover.
 FREQUENCIES = {"weekly": (5, 9), "bi-weekly": (12, 16), "monthly": (28, 33)}

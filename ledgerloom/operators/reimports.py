@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import leader
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import attach
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach
 
 
 def mark_reimported_rows(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:

@@ -13,8 +13,8 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.numbers import parse_number
 from ledgerloom.operators.outliers import with_fences
-from ledgerloom.operators.skew import SALTS
 from ledgerloom.schemas import Keys
+from ledgerloom.skew import SALTS
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_index, month_start
 from ledgerloom.functions.ledger import is_type, total
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import attach, ranked
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
+from ledgerloom.skew import attach, ranked
 
 
 def stated_expenses(ledger: DataFrame) -> DataFrame:

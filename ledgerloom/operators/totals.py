@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import exact
@@ -10,8 +10,8 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.quantiles import MEDIAN, quantiles
-from ledgerloom.operators.skew import attach, ranked
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
+from ledgerloom.skew import attach, ranked
 
 
 def totals_by(ledger: DataFrame, keys: Keys, *dimensions: str) -> DataFrame:
@@ -20,7 +20,8 @@ def totals_by(ledger: DataFrame, keys: Keys, *dimensions: str) -> DataFrame:
     Rows with a null dimension are left out. ``month_start`` is derived from ``txn_date``.
     """
     if "month_start" in dimensions:
-        ledger = ledger.withColumn("month_start", month_start("txn_date"))
+        dated = ledger.where(present("txn_date"))
+        ledger = dated.withColumn("month_start", month_start("txn_date"))
     return (
         ledger.where(present(*dimensions))
         .groupBy(*keys, *dimensions)
@@ -95,19 +96,23 @@ def totals_by_day(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
 
 def category_month_matrix(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """A total for each month and category that occur in a ledger, 0 where they never meet."""
-    ledger_months = F.sort_array(F.collect_set("month_start").over(Window.partitionBy(*keys)))
+    months = (
+        ledger.where(present("txn_date", "category"))
+        .select(*keys, month_start("txn_date").alias("month_start"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.collect_list("month_start").alias("months"))
+    )
     categories = (
         totals_by(ledger, keys, "month_start", "category")
-        .withColumn("months", ledger_months)
         .groupBy(*keys, "category")
-        .agg(
-            F.first("months").alias("months"),
-            F.map_from_entries(F.collect_list(F.struct("month_start", "total"))).alias("totals"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("month_start", "total"))).alias("totals"))
     )
     cell = F.coalesce(F.try_element_at("totals", F.col("month_start")), F.lit(0)).cast(TOTAL)
-    return categories.withColumn("month_start", F.explode("months")).select(
-        *keys, "month_start", "category", cell.alias("total")
+    return (
+        attach(categories, months, keys)
+        .withColumn("month_start", F.explode("months"))
+        .select(*keys, "month_start", "category", cell.alias("total"))
     )
 
 

@@ -7,10 +7,10 @@ from ledgerloom.functions import exact
 from ledgerloom.functions.dates import month_index, month_start
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.skew import ranked
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.operators.totals import totals_by, totals_by_month
 from ledgerloom.schemas import ACCOUNT, Keys
+from ledgerloom.skew import attach, ranked
 
 
 def spending_trend(
@@ -64,21 +64,26 @@ def category_growth(ledger: DataFrame, keys: Keys = ACCOUNT, k: int | None = 5)
     A category absent from the first month is measured against one dollar. Of the first ``k``
     places, those without a positive total in the last month are left out and stay vacant.
     """
-    whole_ledger = Window.partitionBy(*keys)
-    month = F.col("month_start")
     first, last = F.col("first_total"), F.col("last_total")
     base = F.when(first == 0, 1).otherwise(first)
+    spans = (
+        ledger.where(present("category"))
+        .groupBy(*keys)
+        .agg(
+            month_start(F.min("txn_date")).alias("first_month"),
+            month_start(F.max("txn_date")).alias("last_month"),
+        )
+    )
+
+    def total_in(month: str) -> Column:
+        return total(F.when(F.col("month_start") == F.col(month), F.col("total")))
+
     ends = (
-        totals_by(ledger, keys, "month_start", "category")
-        .withColumns({
-            "first_month": F.min(month).over(whole_ledger),
-            "last_month": F.max(month).over(whole_ledger),
-        })
+        attach(totals_by(ledger, keys, "month_start", "category"), spans, keys)
         .where(F.col("first_month") < F.col("last_month"))
         .groupBy(*keys, "category")
         .agg(
-            total(F.when(month == F.col("first_month"), F.col("total"))).alias("first_total"),
-            total(F.when(month == F.col("last_month"), F.col("total"))).alias("last_total"),
+            total_in("first_month").alias("first_total"), total_in("last_month").alias("last_total")
         )
         .withColumns({
             "gain": exact.units(F.when(first < 0, first - last).otherwise(last - first)),

@@ -7,8 +7,8 @@ version. A stale or repeated update is therefore recognized, whichever batch bri
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import ranked
 from ledgerloom.schemas import FIELDS_DDL
+from ledgerloom.skew import ranked
 from ledgerloom.sources.store import Store, Table
 
 LEDGER = Table(

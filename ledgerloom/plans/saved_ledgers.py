@@ -25,7 +25,7 @@ from ledgerloom.operators.ledger_files import (
 from ledgerloom.plans.reports import write_charts, write_findings
 from ledgerloom.schemas import Keys
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.sources.workspace import cached
+from ledgerloom.workspace import cached
 
 
 def open_ledger_file(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerloom.schemas import FILE, REQUIRED_FIELDS
 from ledgerloom.sources.export_folder import list_exports, read_export_folder
 from ledgerloom.sources.ledger_json import read_ledger_json, write_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.sources.workspace import cached
+from ledgerloom.workspace import cached
 
 
 def statements_to_reports(

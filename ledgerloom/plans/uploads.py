@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.layouts import data_rows
-from ledgerloom.operators.skew import attach, ranked, ranked_and_counted
 from ledgerloom.schemas import FILE, TABLES
+from ledgerloom.skew import attach, ranked, ranked_and_counted
 from ledgerloom.sources.store import Store, Table
-from ledgerloom.sources.workspace import cached
+from ledgerloom.workspace import cached
 
 _STATEMENT = ("account_id", "file_name")
 UPLOADS = Table("uploads", TABLES["statement_files"])

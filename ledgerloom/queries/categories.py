@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import keyword_rules, merchants
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.sources.tables import read_table, write_dataset
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 _MATCHES = """matches AS (
     SELECT DISTINCT txn_id, rule_id

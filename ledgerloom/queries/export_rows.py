@@ -10,7 +10,7 @@ from ledgerloom.queries.defaults import RUN_DATE
 from ledgerloom.schemas import EXPORT_COLUMNS, FIELDS
 from ledgerloom.sources.ledger_json import write_ledger_json
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 _TYPE_COLUMNS = ("raw_type", "transaction_type", "kind", "category_type")
 _DESCRIPTION_COLUMNS = ("description", "note", "memo", "payee", "merchant")

@@ -11,7 +11,7 @@ from ledgerloom.queries.layouts import QUICK_MAPPINGS, WHOLE_FILE_MAPPINGS
 from ledgerloom.sources.export_folder import upload_id, write_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 
 def _under(*headers: str) -> list[str]:

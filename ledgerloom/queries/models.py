@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.learning import anomaly_scores, column_roles, segments, transactions
 from ledgerloom.queries.defaults import HISTORY_CUTOFF
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 
 def learn_categories(

@@ -6,7 +6,7 @@ from ledgerloom.plans import reports
 from ledgerloom.queries import anomalies, recurrence, totals
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.sources.tables import read_table, read_table_as_stored
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 
 def account_findings(

@@ -9,7 +9,7 @@ from ledgerloom.queries import sql_parts as sql
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.ledger_json import read_ledger_folder, write_ledger_folder
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
+from ledgerloom.workspace import output_folder
 
 
 def validate_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import moment
-from ledgerloom.operators.skew import attach
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import HISTORY_CUTOFF, RUN_DATE
 from ledgerloom.queries.imports import STANDARDIZE_STATEMENTS_SQL
 from ledgerloom.queries.upkeep import MERGE_LEDGER_UPDATES_SQL
 from ledgerloom.schemas import FIELDS, FILE
+from ledgerloom.skew import attach
 from ledgerloom.sources.export_folder import upload_id, write_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
 from ledgerloom.streaming import corrections, imports, monitors
 from ledgerloom.streaming.replay import deliveries, replay
+from ledgerloom.workspace import output_folder
 
 
 def _landing_and_store(spark: SparkSession) -> tuple[str, Store]:

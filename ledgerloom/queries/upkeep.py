@@ -10,8 +10,8 @@ from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import output_folder
 from ledgerloom.streaming.replay import deliveries
+from ledgerloom.workspace import output_folder
 
 _FIELDS = ", ".join(FIELDS)
 

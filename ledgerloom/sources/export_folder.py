@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
-from ledgerloom.operators.skew import attach
 from ledgerloom.schemas import FILE
+from ledgerloom.skew import attach
 from ledgerloom.sources.filesystem import list_names
 from ledgerloom.sources.named_files import path_within, write_named_files
 
@@ -102,7 +102,10 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` of every export, also of those without a byte, which no scan shows."""
+    """The ``file_id`` of every export, also of those without a byte, which no scan shows.
+
+    The names come from the listing that Spark makes for any read of the folder.
+    """
     uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     return listing.select(path_within(spark, folder, "uri").alias("file_id"))

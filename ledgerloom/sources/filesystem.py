@@ -20,7 +20,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _open(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Joined in the JVM, so that a long listing costs one call and not two per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> None:
+    """Refuse a folder with an entry whose name starts with none of the prefixes."""
+    for name in list_names(spark, folder):
+        if not name.lstrip(".").startswith(prefixes):
+            raise FileExistsError(f"{folder} is not replaced, because {name} is no earlier output")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.skew import attach, ranked
 from ledgerloom.schemas import Keys
+from ledgerloom.skew import attach, ranked
 from ledgerloom.sources.filesystem import create_marker, list_names
 
 # A keyed table is compacted once it is spread over this many folders.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import TABLES
+from ledgerloom.sources.filesystem import require_only
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +37,11 @@ def write_dataset(
 ) -> Written:
     """Write rows in place of any earlier output, with a subfolder per value of ``folders``.
 
-    The rows are counted on their way out, and the count is logged.
+    A folder that holds anything other than such output is left alone, and is an error. The rows
+    are counted on their way out, and the count is logged.
     """
+    own_names = ("_SUCCESS", "_temporary", "part-", *(f"{name}=" for name in folders))
+    require_only(rows.sparkSession, path, own_names)
     observation = Observation()
     counted = rows.observe(observation, F.count("*").alias("rows"))
     counted.write.save(path, file_format, "overwrite", list(folders), ignoreNullFields=False)

@@ -9,8 +9,8 @@ from ledgerloom.functions.logic import present
 from ledgerloom.plans.ledger_updates import INITIAL_LOAD, LEDGER, initial_versions, newer_versions
 from ledgerloom.schemas import TOTAL
 from ledgerloom.sources.store import Batch, Store, Table
-from ledgerloom.sources.workspace import cached
 from ledgerloom.streaming.sink import commit_batches
+from ledgerloom.workspace import cached
 
 CATEGORY_TOTALS = Table(
     "category_totals",

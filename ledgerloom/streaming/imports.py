@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.ledger import total
 from ledgerloom.operators.ledger_files import VALID, parse_ledger_files, valid_records
 from ledgerloom.operators.mappings import infer_mappings
-from ledgerloom.operators.skew import union_all
 from ledgerloom.operators.standardize import standardize
 from ledgerloom.schemas import ACCOUNT, FIELDS_DDL, TOTAL
+from ledgerloom.skew import union_all
 from ledgerloom.sources.export_folder import arriving_exports, complete_exports
 from ledgerloom.sources.store import Batch, Store, Table
-from ledgerloom.sources.workspace import cached
 from ledgerloom.streaming.sink import commit_batches
+from ledgerloom.workspace import cached
 
 STATEMENT_LEDGER = Table("ledger", f"file_id string, row_no bigint, {FIELDS_DDL}")
 IMPORTED_FILES = Table("imported_files", "file_id string, rows bigint")

@@ -10,10 +10,10 @@ from ledgerloom.functions.logic import present
 from ledgerloom.operators.high_days import high_days
 from ledgerloom.operators.outliers import exact_fences, outside_fences
 from ledgerloom.operators.recurrence import series_profiles
-from ledgerloom.operators.skew import ranked
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.operators.totals import totals_by_day
 from ledgerloom.schemas import ACCOUNT, MONEY, TOTAL
+from ledgerloom.skew import ranked
 from ledgerloom.sources.store import Batch, Store, Table
 from ledgerloom.streaming.sink import commit_batches
 

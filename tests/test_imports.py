@@ -128,8 +128,8 @@ def test_ranges_of_a_file_with_many_bands(spark):
     assert rows_of(import_requests.row_range_coverage(requests, lines).drop("file_id")) == [
         (0, 99, 0), (100, 16_399, 1), (16_400, 16_500, 2), (16_501, 33_010, 1), (33_011, 39_999, 0),
     ]
-    reviewed = import_requests.review_requests(requests, headers(lines))
-    imported = import_requests.requested_rows(reviewed, lines, RUN_DATE)
+    checked = import_requests.check_requests(requests, headers(lines))
+    imported = import_requests.requested_rows(checked, lines, RUN_DATE)
     counts = imported.groupBy("request_id", imported.amount == imported.row_no).count()
     assert rows_of(counts) == [(1, True, 16_401), (2, True, 16_601), (3, True, 10)]
 

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import attach
 from ledgerloom.queries import (
     anomalies,
     categories,
@@ -16,6 +15,7 @@ from ledgerloom.queries import (
     spending,
     totals,
 )
+from ledgerloom.skew import attach
 from tests.builders import rows_of
 
 

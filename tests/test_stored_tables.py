@@ -16,7 +16,7 @@ from ledgerloom.sources import store as store_module
 from ledgerloom.sources.ledger_json import write_ledger_folder
 from ledgerloom.sources.store import Store, Table
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.workspace import shared_folder
+from ledgerloom.workspace import shared_folder
 from tests.builders import ledger_of, lines_of, money, rows_of, table_of
 from tests.comparison import assert_matches_sql
 
@@ -146,6 +146,14 @@ def test_an_export_replaces_the_one_before_and_keeps_null_keys(spark, tmp_path):
     }
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "ledger").mkdir()
+    (tmp_path / "ledger/taxes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="taxes.txt"):
+        ledger_upkeep.export_by_month(ledger_of(spark, [{}]), str(tmp_path))
+    assert (tmp_path / "ledger/taxes.txt").read_text() == "keep"
+
+
 def test_cleaning_loses_no_row_and_is_done_after_one_run(spark, awkward_dir, tmp_path):
     ledger = read_table(spark, awkward_dir, "ledger")
     kept = ledger_upkeep.drop_reimported_rows(
