@@ -15,7 +15,8 @@ LEDGER = Table(
     "ledger",
     f"txn_id bigint, account_id bigint, {FIELDS_DDL}, origin string, "
     "removed boolean, changed_at timestamp_ntz, update_id bigint",
-    ("txn_id",),
+    key=("txn_id",),
+    sorted_by="txn_id",
 )
 INITIAL_LOAD = "initial-load"
 _VERSION = ("changed_at", "update_id")

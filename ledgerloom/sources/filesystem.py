@@ -20,10 +20,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _open(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    # Joined in the JVM, so that a long listing costs one call and not two per entry.
+    # Printed as {a,b} in the JVM, so that a long listing costs one call and not three per entry.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    printed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = file_system.makeQualified(hadoop_path).toString().rstrip("/")
+    return sorted(f",{printed[1:-1]}".split(f",{parent}/")[1:])
 
 
 def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> None:

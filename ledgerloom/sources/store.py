@@ -5,8 +5,9 @@ Readers ignore folders without a marker, so a job that stops at any point leaves
 state of all its tables. A batch may carry a label, which lets a job tell that it has done a piece
 of work before. Nothing is ever overwritten or deleted. A store has one writer at a time.
 
-    <store>/<table>/000007-<token>        rows that batch 7 added or changed
-    <store>/<table>/000008-<token>.all    all rows as of batch 8; earlier folders are obsolete
+    <store>/<table>/000007-<token>            rows that batch 7 added or changed
+    <store>/<table>/000008-<token>.changes    stands for all earlier folders but the table's base
+    <store>/<table>/000009-<token>.all        stands for all earlier folders, and is the new base
     <store>/_commits/000007-<token>.<label>
 """
 
@@ -16,26 +17,32 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.logic import any_of
 from ledgerloom.schemas import Keys
 from ledgerloom.skew import attach, ranked
 from ledgerloom.sources.filesystem import create_marker, list_names
 
-# A keyed table is compacted once it is spread over this many folders.
+# The changes to a keyed table are merged once it is spread over this many folders.
 MAX_PARTS = 24
-_COMPLETE = ".all"
+_ALL, _CHANGES = ".all", ".changes"
+_MAX_KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. With a ``key`` newer rows replace older ones; without, they add up."""
+    """A table of a store. With a ``key`` newer rows replace older ones; without, they add up.
+
+    A table ``sorted_by`` a numeric key column lets lookups skip the stretches that they miss.
+    """
 
     name: str
     ddl: str
     key: Keys = ()
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -64,16 +71,18 @@ class Store:
         """The table's current rows."""
         parts = self._parts(table)
         if not table.key or len(parts) < 2:
-            return self.scan(table, parts)
-        # The first part is usually most of the table, and this way it need not be sorted.
-        base, changes = self.scan(table, parts[:1]), self.scan(table, parts[1:])
+            return self._scan(table, parts)
+        # The base is usually most of the table, and this way it need not be sorted.
+        base, changes = self._scan(table, parts[:1]), self._scan(table, parts[1:])
         unchanged = base.join(changes, list(table.key), "left_anti")
         return _newest(changes, table).unionByName(unchanged)
 
     def lookup(self, table: Table, wanted: DataFrame, keys: Keys | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in ``keys``, all or part of the key."""
         keys = keys or table.key
-        versions = self.scan(table, self._parts(table))
+        versions = self._scan(table, self._parts(table))
+        if table.sorted_by in keys:
+            versions = versions.where(_within_ranges_of(wanted, table.sorted_by))
         found = attach(versions, wanted.select(*keys).distinct(), keys, "left_semi")
         return _newest(found, table) if table.key else found
 
@@ -92,18 +101,20 @@ class Store:
         batch = Batch(self, number, f"{number:06d}-{uuid.uuid4().hex}")
         yield batch
         create_marker(self.spark, f"{self.path}/_commits/{batch.token}.{quote(label, safe='')}")
-        for table in batch.tables:
-            if table.key and len(self._parts(table)) >= MAX_PARTS:
-                self.compact(table)
+        for table in batch.keyed_tables:
+            parts = self._parts(table)
+            if len(parts) >= MAX_PARTS:
+                self._rewrite(table, _newest(self._scan(table, parts[1:]), table), _CHANGES)
 
     def compact(self, table: Table, keep: DataFrame | None = None) -> None:
-        """Rewrite the table's current rows, or the subset ``keep`` of them, as one folder."""
+        """Rewrite the table's current rows, or the subset ``keep`` of them, as a new base."""
+        self._rewrite(table, self.read(table) if keep is None else keep, _ALL)
+
+    def _rewrite(self, table: Table, rows: DataFrame, suffix: str) -> None:
         with self.batch("compaction") as batch:
-            rows = self.read(table) if keep is None else keep
-            rows.write.parquet(f"{self.path}/{table.name}/{batch.token}{_COMPLETE}")
+            _write(rows, table, f"{self.path}/{table.name}/{batch.token}{suffix}")
 
-    def scan(self, table: Table, parts: list[str]) -> DataFrame:
-        """All rows in the given folders of a table."""
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         folders = (f"{self.path}/{table.name}/{part}" for part in parts)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
@@ -111,12 +122,15 @@ class Store:
         return list_names(self.spark, f"{self.path}/_commits")
 
     def _parts(self, table: Table) -> list[str]:
-        """The table's committed folders, oldest first, from its last compaction on."""
+        """The committed folders that make up the table: its base, then its changes in order."""
         committed = {name.partition(".")[0] for name in self._commits()}
-        folders = list_names(self.spark, f"{self.path}/{table.name}")
-        parts = sorted((p for p in folders if p.removesuffix(_COMPLETE) in committed), key=_number)
-        start = max((at for at, part in enumerate(parts) if part.endswith(_COMPLETE)), default=0)
-        return parts[start:]
+        parts: list[str] = []
+        for folder in sorted(list_names(self.spark, f"{self.path}/{table.name}"), key=_number):
+            token, dot, kind = folder.partition(".")
+            if token in committed:
+                still_needed = {_ALL: [], _CHANGES: parts[:1]}.get(dot + kind, parts)
+                parts = [*still_needed, folder]
+        return parts
 
 
 @dataclass(frozen=True)
@@ -126,19 +140,36 @@ class Batch:
     store: Store
     number: int
     token: str
-    tables: list[Table] = field(default_factory=list)
+    keyed_tables: list[Table] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, once per batch and at most one per key, and read them back."""
-        stamped = rows.withColumn("batch", F.lit(self.number)).to(table.schema)
-        stamped.write.parquet(f"{self.store.path}/{table.name}/{self.token}")
-        self.tables.append(table)
-        return self.store.scan(table, [self.token])
+        folder = f"{self.store.path}/{table.name}/{self.token}"
+        _write(rows.withColumn("batch", F.lit(self.number)), table, folder)
+        if table.key:
+            self.keyed_tables.append(table)
+        return self.store.spark.read.schema(table.schema).parquet(folder)
 
 
 def _number(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+def _write(rows: DataFrame, table: Table, folder: str) -> None:
+    rows = rows.to(table.schema)
+    (rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows).write.parquet(folder)
+
+
 def _newest(versions: DataFrame, table: Table) -> DataFrame:
     return ranked(versions, table.key, [F.desc("batch")], k=1).drop("place")
+
+
+def _within_ranges_of(wanted: DataFrame, name: str) -> Column:
+    """A few ranges that cover the wanted values, which Parquet can check against its statistics."""
+    value, extremes = F.col(name), (F.min(name), F.max(name))
+    least, greatest = wanted.agg(*extremes).first()
+    if least is None:
+        return F.lit(False)
+    width = (greatest - least) // _MAX_KEY_RANGES + 1
+    ranges = wanted.groupBy(F.floor(value / width)).agg(*extremes).collect()
+    return any_of(F.expr(f"{name} >= {low} AND {name} <= {high}") for _, low, high in ranges)

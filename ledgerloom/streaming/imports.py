@@ -73,15 +73,13 @@ def load_arriving_ledgers(
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         is_refused = F.col("status") != VALID
-        judged = parse_ledger_files(arrived.withColumn("original", F.col("body")))
-        with cached(judged) as parsed:
+        judged = parse_ledger_files(arrived.withColumn("original", F.col("body"))).withColumns({
+            "reason": F.col("status"),
+            "body": F.when(is_refused, F.col("original")),
+        })
+        with cached(judged.drop("original")) as parsed:
             records = batch.write(RECORDS, valid_records(parsed, _SAVED_FILE))
-            refused = batch.write(
-                QUARANTINE,
-                parsed.where(is_refused).withColumnsRenamed(
-                    {"status": "reason", "original": "body"}
-                ),
-            )
+            refused = batch.write(QUARANTINE, parsed.where(is_refused))
         batch.write(ACCOUNT_TALLIES, _tallies_after(records, refused, store))
 
     return commit_batches(files.select(*_SAVED_FILE, "body"), store, write, interval)

@@ -13,6 +13,7 @@ from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, save
 from ledgerloom.queries import upkeep
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.sources import store as store_module
+from ledgerloom.sources.filesystem import list_names
 from ledgerloom.sources.ledger_json import write_ledger_folder
 from ledgerloom.sources.store import Store, Table
 from ledgerloom.sources.tables import read_table
@@ -53,13 +54,40 @@ def test_a_batch_that_was_not_committed_is_never_seen(store):
 
 
 def test_compaction_keeps_the_rows_and_bounds_the_folders_read(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    set_prices(store, tea=0, jam=0)
-    for price in (1, 2, 3):
-        set_prices(store, tea=price)
-    current = store.read(PRICES)
-    assert rows_of(current, "item", "price") == [("jam", 0), ("tea", 3)]
-    assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
+    def batches_read():
+        current = store.read(PRICES)
+        assert rows_of(current, "item", "price") == [("ham", 2), ("jam", 0), ("tea", 3)]
+        return sorted({int(path.split("/")[-2][:6]) for path in current.inputFiles()})
+
+    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    for prices in [{"tea": 0, "jam": 0}, {"tea": 1}, {"ham": 2}, {"tea": 3}]:
+        set_prices(store, **prices)
+    assert batches_read() == [0, 4]
+    store.compact(PRICES)
+    assert batches_read() == [5]
+
+
+def test_a_lookup_tells_the_scan_which_stretches_to_read(spark, store, settings, capsys):
+    table = Table("numbers", "id bigint", ("id",), sorted_by="id")
+    with store.batch() as batch:
+        batch.write(table, spark.range(1000))
+    found = store.lookup(table, spark.range(1000).where("id IN (3, 5, 900)"))
+    assert rows_of(found, "id") == [(3,), (5,), (900,)]
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        found.explain()
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in capsys.readouterr().out
+    assert store.lookup(table, spark.range(0)).isEmpty()
+
+
+def test_a_listing_keeps_any_name_whole(spark, tmp_path):
+    folder = tmp_path / "50% a,b"
+    assert list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert list_names(spark, str(folder)) == []
+    names = ["a,b", "x%20é y", "{c}"]
+    for name in names:
+        (folder / name).touch()
+    assert list_names(spark, f"{folder}/") == list_names(spark, f"file://{folder}") == names
 
 
 def test_a_cluster_must_name_its_shared_folder():
