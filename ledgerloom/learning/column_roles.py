@@ -13,7 +13,7 @@ from ledgerloom.operators.mappings import ROLE_COLUMNS, ROLES
 from ledgerloom.operators.profiling import profile_columns
 from ledgerloom.schemas import FILE
 from ledgerloom.skew import ranked
-from ledgerloom.workspace import cached
+from ledgerloom.workspace import cut_lineage
 
 OTHER = "other"
 
@@ -69,7 +69,7 @@ def learn_column_roles(
             (F.col("received_at") < moment(cutoff)).alias("is_history"),
         )
     )
-    with cached(labelled) as columns:
-        examples = columns.where(F.col("is_history") & present("label"))
-        unseen = columns.where(~F.col("is_history")).drop("is_history")
-        return learn_and_score(examples, unseen, output_dir, naive_bayes(), default=OTHER)
+    columns = cut_lineage(labelled)
+    examples = columns.where(F.col("is_history") & present("label"))
+    unseen = columns.where(~F.col("is_history")).drop("is_history")
+    return learn_and_score(examples, unseen, output_dir, naive_bayes(), default=OTHER)

@@ -7,14 +7,15 @@ version. A stale or repeated update is therefore recognized, whichever batch bri
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import FIELDS_DDL
+from ledgerloom.schemas import FIELDS, FIELDS_DDL, MONEY
 from ledgerloom.skew import ranked
 from ledgerloom.sources.store import Store, Table
 
 LEDGER = Table(
     "ledger",
     f"txn_id bigint, account_id bigint, {FIELDS_DDL}, origin string, "
-    "removed boolean, changed_at timestamp_ntz, update_id bigint",
+    "removed boolean, changed_at timestamp_ntz, update_id bigint, "
+    f"replaced struct<account_id: bigint, category: string, amount: {MONEY}, removed: boolean>",
     key=("txn_id",),
     sorted_by="txn_id",
 )
@@ -27,7 +28,7 @@ def initial_versions(ledger: DataFrame) -> DataFrame:
     return ledger.withColumns({
         "origin": F.lit("kept"),
         "removed": F.lit(False),
-        **dict.fromkeys(_VERSION, F.lit(None)),
+        **dict.fromkeys([*_VERSION, "replaced"], F.lit(None)),
     })
 
 
@@ -35,16 +36,16 @@ def newer_versions(updates: DataFrame, store: Store) -> DataFrame:
     """Rows of ``LEDGER`` for updates that beat what is stored.
 
     Of a transaction's updates the latest wins, and on a tie the one with the highest id. The struct
-    ``replaces`` holds the gist of the stored row, if there is one.
+    ``replaced`` holds the gist of the stored row, if there is one.
     """
     winners = ranked(updates, LEDGER.key, [F.desc(name) for name in _VERSION], k=1)
     replaced = F.struct("account_id", "category", "amount", "origin", "removed", *_VERSION)
-    stored = store.lookup(LEDGER, updates).select("txn_id", replaced.alias("replaces"))
-    stored_version = F.struct(*(F.col("replaces")[name].alias(name) for name in _VERSION))
-    origin = F.when(F.col("replaces.origin") != "inserted", "updated").otherwise("inserted")
+    stored = store.lookup(LEDGER, updates).select("txn_id", replaced.alias("replaced"))
+    stored_version = F.struct(*(F.col("replaced")[name].alias(name) for name in _VERSION))
+    origin = F.when(F.col("replaced.origin") != "inserted", "updated").otherwise("inserted")
     return (
         winners.join(stored, "txn_id", "left")
-        .where(F.isnull("replaces.update_id") | (F.struct(*_VERSION) > stored_version))
+        .where(F.isnull("replaced.update_id") | (F.struct(*_VERSION) > stored_version))
         .withColumn("origin", origin)
     )
 
@@ -64,4 +65,5 @@ def merge_updates(updates: DataFrame, store: Store) -> None:
 
 def current_ledger(store: Store) -> DataFrame:
     """The remaining transactions, with an ``origin`` of ``kept``, ``updated`` or ``inserted``."""
-    return store.read(LEDGER).where(~F.col("removed")).drop("removed", *_VERSION, "batch")
+    remaining = store.read(LEDGER).where(~F.col("removed"))
+    return remaining.select("txn_id", "account_id", *FIELDS, "origin")

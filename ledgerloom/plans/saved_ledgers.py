@@ -25,7 +25,7 @@ from ledgerloom.operators.ledger_files import (
 from ledgerloom.plans.reports import write_charts, write_findings
 from ledgerloom.schemas import Keys
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.workspace import cached
+from ledgerloom.workspace import cached, cut_lineage
 
 
 def open_ledger_file(spark: SparkSession, path: str) -> DataFrame:
@@ -74,10 +74,10 @@ def analyze_ledger_files(files: DataFrame, output_dir: str) -> Written:
     """Load the files, write the ``findings/`` of each valid one, and their gist to ``summary/``."""
     ledger = load_ledger_files(files, output_dir).rows.withColumnRenamed("record_no", "txn_id")
     countable = replace(DEFAULT_LIMITS, recurring=None, high_day=None)
-    with cached(findings(ledger, LEDGER_FILE, countable)) as found:
-        write_findings(found.where(DEFAULT_LIMITS.admit()), output_dir)
-        sums = ledger.groupBy(*LEDGER_FILE).agg(
-            F.count("*").alias("transactions"), total("amount").alias("total")
-        )
-        summary = sums.join(headlines(found, LEDGER_FILE), list(LEDGER_FILE))
-        return write_dataset(summary, f"{output_dir}/summary")
+    found = cut_lineage(findings(ledger, LEDGER_FILE, countable))
+    write_findings(found.where(DEFAULT_LIMITS.admit()), output_dir)
+    sums = ledger.groupBy(*LEDGER_FILE).agg(
+        F.count("*").alias("transactions"), total("amount").alias("total")
+    )
+    summary = sums.join(headlines(found, LEDGER_FILE), list(LEDGER_FILE))
+    return write_dataset(summary, f"{output_dir}/summary")

@@ -4,7 +4,7 @@ Uploads with the same account and file name are versions of one *statement*, ord
 were received and then by id. They may be applied in any order and any number of times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
@@ -12,7 +12,6 @@ from ledgerloom.operators.layouts import data_rows
 from ledgerloom.schemas import FILE, TABLES
 from ledgerloom.skew import attach, ranked, ranked_and_counted
 from ledgerloom.sources.store import Store, Table
-from ledgerloom.workspace import cached
 
 _STATEMENT = ("account_id", "file_name")
 UPLOADS = Table("uploads", TABLES["statement_files"])
@@ -25,7 +24,7 @@ STATEMENTS = Table(
 )
 
 
-def _newest_first() -> list:
+def _newest_first() -> list[Column]:
     return [F.desc("received_at"), F.desc("file_id")]
 
 
@@ -33,12 +32,12 @@ def apply_uploads(files: DataFrame, lines: DataFrame, store: Store) -> None:
     """Take in a batch of uploads and restate just the statements that they are versions of."""
     with store.batch("uploads") as batch:
         new = batch.write(UPLOADS, files.join(store.read(UPLOADS), "file_id", "left_anti"))
+        new_rows = batch.write(ROWS, data_rows(attach(lines, new, FILE, "left_semi")))
         versions = store.lookup(UPLOADS, new, _STATEMENT).unionByName(new)
-        newest = ranked_and_counted(versions, _STATEMENT, _newest_first(), 2, "file_id", "versions")
-        with cached(newest) as last_two:
-            arrivals = last_two.where(F.col("batch") == batch.number).select("file_id")
-            rows = store.read(ROWS).unionByName(batch.write(ROWS, data_rows(lines, arrivals)))
-            batch.write(STATEMENTS, _compare_versions(last_two, rows))
+        last_two = ranked_and_counted(
+            versions, _STATEMENT, _newest_first(), k=2, row_id="file_id", count="versions"
+        )
+        batch.write(STATEMENTS, _compare_versions(last_two, store.read(ROWS).unionByName(new_rows)))
 
 
 def _compare_versions(last_two: DataFrame, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerloom.skew import attach
 from ledgerloom.sources.filesystem import list_names
 from ledgerloom.sources.named_files import path_within, write_named_files
 
-LINES_PER_VOLUME = 500_000
+LINES_PER_VOLUME = 100_000
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
 

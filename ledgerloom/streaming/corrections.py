@@ -10,7 +10,6 @@ from ledgerloom.plans.ledger_updates import INITIAL_LOAD, LEDGER, initial_versio
 from ledgerloom.schemas import TOTAL
 from ledgerloom.sources.store import Batch, Store, Table
 from ledgerloom.streaming.sink import commit_batches
-from ledgerloom.workspace import cached
 
 CATEGORY_TOTALS = Table(
     "category_totals",
@@ -51,13 +50,10 @@ def apply_corrections(
     """Merge arriving updates into the stored ledger and move the totals by the difference."""
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(newer_versions(arrived, store)) as versions:
-            batch.write(LEDGER, versions)
-            moves = _sum_entries(
-                versions.select(F.inline(F.array(_entry(1), _entry(-1, "replaces."))))
-            )
-            before = store.lookup(CATEGORY_TOTALS, moves).drop("batch")
-            batch.write(CATEGORY_TOTALS, _sum_entries(before.unionByName(moves)))
+        versions = batch.write(LEDGER, newer_versions(arrived, store))
+        moves = versions.select(F.inline(F.array(_entry(1), _entry(-1, "replaced."))))
+        before = store.lookup(CATEGORY_TOTALS, moves).drop("batch")
+        batch.write(CATEGORY_TOTALS, _sum_entries(before.unionByName(moves)))
 
     return commit_batches(updates, store, write, interval)
 
