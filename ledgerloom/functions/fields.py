@@ -1,6 +1,6 @@
 """Deriving description, merchant, type and category from the cells of an export row."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -25,19 +25,6 @@ def capitals_pattern(min_length: int = 1) -> str:
     return rf"(?U)(?<!\S)(?=\S*?\p{{Upper}})[^\s\p{{Lower}}\p{{Lt}}]{{{min_length},}}+(?!\S)"
 
 
-_WORD = r"(?U)\S++"
-_EXTRACTORS: dict[MerchantRule, Callable[[Column], Column]] = {
-    MerchantRule.FIRST_WORD: lambda text: F.regexp_extract(text, _WORD, 0),
-    MerchantRule.FIRST_TWO_WORDS: lambda text: F.array_join(
-        F.slice(matches(text, _WORD), 1, 2), " "
-    ),
-    MerchantRule.UPPERCASE_WORDS: lambda text: F.array_join(
-        matches(text, capitals_pattern(3)), " "
-    ),
-    MerchantRule.BEFORE_SEPARATOR: lambda text: stripped(F.regexp_extract(text, r"\A[^-(\[]*+", 0)),
-}
-
-
 def first_text(cells: Iterable[Column]) -> Column:
     """The first non-null cell, stripped. A blank cell counts and gives the empty string."""
     return stripped(F.coalesce(*cells))
@@ -53,16 +40,30 @@ def named_merchant(cells: Iterable[Column]) -> Column:
     return F.coalesce(*(non_empty(stripped(cell)) for cell in cells))
 
 
+def _cut_out(text: Column, rule: MerchantRule) -> Column:
+    """What the rule finds in the text; empty if nothing."""
+    word = r"(?U)\S++"
+    match rule:
+        case MerchantRule.FIRST_TWO_WORDS:
+            return F.array_join(F.slice(matches(text, word), 1, 2), " ")
+        case MerchantRule.UPPERCASE_WORDS:
+            return F.array_join(matches(text, capitals_pattern(min_length=3)), " ")
+        case MerchantRule.BEFORE_SEPARATOR:
+            return stripped(F.regexp_extract(text, r"\A[^-(\[]*+", 0))
+        case _:
+            return F.regexp_extract(text, word, 0)
+
+
 def merchant_in(text: Column, rule: MerchantRule | Column) -> Column:
     """The merchant that a rule, or a column of rule names, finds in a description.
 
     A rule that finds nothing, or is null or unknown, gives the first word.
     """
     if isinstance(rule, MerchantRule):
-        found = _EXTRACTORS[rule](text)
+        found = _cut_out(text, rule)
     else:
-        found = first_match((rule == known.value, cut(text)) for known, cut in _EXTRACTORS.items())
-    first_word = _EXTRACTORS[MerchantRule.FIRST_WORD](text)
+        found = first_match((rule == known.value, _cut_out(text, known)) for known in MerchantRule)
+    first_word = _cut_out(text, MerchantRule.FIRST_WORD)
     return F.coalesce(non_empty(found), non_empty(first_word), F.lit(vocabulary.UNKNOWN_MERCHANT))
 
 

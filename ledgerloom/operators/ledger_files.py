@@ -18,72 +18,73 @@ LEDGER_FILE = ("ledger_file_id",)
 VALID = "valid"
 
 
-def _has(key: str) -> Column:
-    return F.array_contains("fields", key)
-
-
-def _typed(record: Column) -> Column:
-    text = {name: record[key].try_cast("string") for name, key in JSON_KEYS.items()}
-    typed = text | {
-        "txn_date": parse_date(text["txn_date"]), "amount": parse_number(text["amount"])
-    }
-    return F.struct(*(value.alias(name) for name, value in typed.items()))
-
-
-def parse_ledger_files(files: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its verdict, its tallies and its typed ``transactions``.
-
-    ``status`` is the first that applies of ``missing``, ``malformed``, ``not_array``, ``empty``,
-    ``incomplete`` (see ``missing_fields``) and ``valid``. The other added columns are null unless
-    there are records. A date or amount that cannot be read becomes null and is counted as bad.
-    """
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add the ``raw`` records of each body, or else the ``defect`` for which it has none."""
     # The parser stops after one value. Making the body the first of two elements exposes any text
     # that trails it, because the second element, a fingerprint, is then not found.
     fingerprint = F.xxhash64("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), fingerprint, F.lit("]")))
+    wrapped = F.concat(F.lit("["), "body", F.lit(","), fingerprint, F.lit("]"))
     is_one_value = F.try_variant_get("json", "$[1]", "bigint").eqNullSafe(fingerprint)
-    elements = F.try_variant_get("json", "$[0]", f"array<{RECORD_SCHEMA}>")
     defect = (
         F.when(F.isnull("body"), "missing")
         .when(~is_one_value, "malformed")
         .when(F.isnull("elements"), "not_array")
         .when(F.size("elements") == 0, "empty")
     )
+    return (
+        files.withColumn("json", F.try_parse_json(wrapped))
+        .withColumn("elements", F.try_variant_get("json", "$[0]", f"array<{RECORD_SCHEMA}>"))
+        .withColumn("defect", defect)
+        .withColumn("raw", F.when(F.isnull("defect"), F.col("elements")))
+    )
 
-    def filled(values: Column) -> Column:
-        return F.array_size(F.array_compact(values)).cast("bigint")
 
-    def unreadable(name: str) -> Column:
-        given = F.col("raw")[JSON_KEYS[name]].try_cast("array<string>")
-        return filled(given) - filled(F.col("transactions")[name])
+def _typed(record: Column) -> Column:
+    values = {name: record[key].try_cast("string") for name, key in JSON_KEYS.items()}
+    values["txn_date"] = parse_date(values["txn_date"])
+    values["amount"] = parse_number(values["amount"])
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
 
-    keys_held = (
+def _keys_held() -> Column:
+    held = (
         F.when(F.exists(F.col("raw")[key], lambda value: value.isNotNull()), key)
         for key in JSON_KEYS.values()
     )
+    return F.when(present("raw"), F.array_compact(F.array(*held)))
+
+
+def _unreadable(name: str) -> Column:
+    """How many records give the field a value that typing turned into null."""
+    given = F.col("raw")[JSON_KEYS[name]].try_cast("array<string>")
+    read = F.col("transactions")[name]
+    lost = F.array_size(F.array_compact(given)) - F.array_size(F.array_compact(read))
+    return lost.cast("bigint")
+
+
+def parse_ledger_files(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its verdict, its tallies and its typed ``transactions``.
+
+    ``status`` is the first that applies of ``missing``, ``malformed``, ``not_array``, ``empty``,
+    ``incomplete`` (see ``missing_fields``) and ``valid``. The other added columns are null unless
+    there are records. A date or amount that cannot be read becomes null and is counted as bad.
+    An object that gives a key twice makes its file malformed.
+    """
     missing = F.array_except(F.lit([JSON_KEYS[name] for name in REQUIRED_FIELDS]), "fields")
+    status = F.coalesce("defect", F.when(F.size(missing) > 0, "incomplete"), F.lit(VALID))
+    has_quoted_amounts = F.exists("raw.amount", lambda v: F.schema_of_variant(v) == "STRING")
     return (
-        files.withColumn("json", wrapped)
-        .withColumn("elements", elements)
-        .withColumn("defect", defect)
-        .withColumn("raw", F.when(F.isnull("defect"), F.col("elements")))
-        .withColumns({
-            "transactions": F.transform("raw", _typed),
-            "fields": F.when(present("raw"), F.array_compact(F.array(*keys_held))),
-        })
+        _with_records(files)
+        .withColumns({"transactions": F.transform("raw", _typed), "fields": _keys_held()})
         .select(
             *(name for name in files.columns if name != "body"),
-            F.coalesce("defect", F.when(F.size(missing) > 0, "incomplete"), F.lit(VALID)).alias(
-                "status"
-            ),
+            status.alias("status"),
             F.array_size("raw").cast("bigint").alias("records"),
             missing.alias("missing_fields"),
-            _has("type").alias("has_type"),
-            unreadable("txn_date").alias("bad_dates"),
-            unreadable("amount").alias("bad_amounts"),
-            F.exists("raw.amount", lambda value: F.schema_of_variant(value) == "STRING").alias(
-                "has_quoted_amounts"
-            ),
+            F.array_contains("fields", "type").alias("has_type"),
+            _unreadable("txn_date").alias("bad_dates"),
+            _unreadable("amount").alias("bad_amounts"),
+            has_quoted_amounts.alias("has_quoted_amounts"),
             "transactions",
         )
     )

@@ -32,9 +32,9 @@ def statements_to_reports(
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
 
-    Writes ``mappings/``, ``ledger/``, ``charts/``, ``findings/`` and last ``runs/``, the summary.
-    Each replaces earlier output and depends on the input alone, so a stopped job is simply run
-    again.
+    Writes ``mappings/``, the ledger as JSON in ``ledger/`` and as Parquet in ``transactions/``,
+    ``charts/``, ``findings/`` and last ``runs/``, the summary. Each replaces earlier output and
+    depends on the input alone, so a stopped job is simply run again.
 
     With ``strict``, a row without a readable date or amount is quarantined rather than given
     ``run_date`` or a stand-in amount. ``multiline`` lets quoted cells hold line breaks.
@@ -48,23 +48,25 @@ def statements_to_reports(
         else:
             mappings, written = import_statements(records, output_dir, run_date)
 
-    stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")
-    with cached(stored.withColumnRenamed("row_no", "txn_id")) as ledger:
-        _check_complete(ledger, written.count)
-        points = write_charts(chart_datasets(ledger, FILE), output_dir)
-        found = write_findings(findings(ledger, FILE), output_dir)
-        if documents:
-            write_documents(found.rows, points.rows, FILE, output_dir)
-        runs = _runs(list_exports(spark, input_dir), mappings.rows, ledger, found.rows)
-        return write_dataset(runs, f"{output_dir}/runs")
+    ledger = _read_back(spark, written, f"{output_dir}/transactions")
+    points = write_charts(chart_datasets(ledger, FILE), output_dir)
+    found = write_findings(findings(ledger, FILE), output_dir)
+    if documents:
+        write_documents(found.rows, points.rows, FILE, output_dir)
+    runs = _runs(list_exports(spark, input_dir), mappings.rows, ledger, found.rows)
+    return write_dataset(runs, f"{output_dir}/runs")
 
 
-def _check_complete(ledger: DataFrame, rows_written: int) -> None:
-    complete = ledger.where(present(*REQUIRED_FIELDS)).count()
-    if complete != rows_written:
+def _read_back(spark: SparkSession, written: Written, path: str) -> DataFrame:
+    """The JSON ledger as a columnar table, checked to have every row with all required fields."""
+    stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")
+    complete = stored.where(present(*REQUIRED_FIELDS)).withColumnRenamed("row_no", "txn_id")
+    table = write_dataset(complete, path)
+    if table.count != written.count:
         raise ReconciliationError(
-            f"Of {rows_written} ledger rows written, {complete} read back with all required fields"
+            f"Of {written.count} ledger rows, {table.count} read back with all required fields"
         )
+    return table.rows
 
 
 def _runs(files: DataFrame, mappings: DataFrame, ledger: DataFrame, found: DataFrame) -> DataFrame:

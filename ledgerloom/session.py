@@ -8,10 +8,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A micro-batch of exports would otherwise spend a task on listing every single file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # One report has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site per column operation doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
