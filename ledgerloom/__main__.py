@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from ledgerloom.errors import FolderError
 from ledgerloom.plans.statements import statements_to_reports
 from ledgerloom.session import build_session
 
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--strict",
         action="store_true",
-        help="judge columns on whole files and quarantine rows without a readable date or amount",
+        help="infer columns from whole files and quarantine rows without a readable date or amount",
     )
     parser.add_argument(
         "--multiline", action="store_true", help="let quoted cells hold line breaks"
@@ -38,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    runs = statements_to_reports(build_session(), **vars(arguments))
+    try:
+        runs = statements_to_reports(build_session(), **vars(arguments))
+    except FolderError as error:
+        parser.error(str(error))
     for status, files in runs.rows.groupBy("status").count().orderBy("status").collect():
         print(f"{status}: {files}")
 

@@ -5,5 +5,9 @@ class LedgerError(ValueError):
     """A ledger cannot be used: it is empty, lacks a field or holds unreadable values."""
 
 
+class FolderError(ValueError):
+    """A folder cannot serve as the input or output that it was given as."""
+
+
 class ReconciliationError(RuntimeError):
     """A job's outputs do not add up to its input."""

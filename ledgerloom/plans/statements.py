@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import ReconciliationError
+from ledgerloom.errors import FolderError, ReconciliationError
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.charts import chart_datasets
@@ -16,6 +16,7 @@ from ledgerloom.plans.imports import accepted_rows, import_statements, import_wi
 from ledgerloom.plans.reports import write_charts, write_documents, write_findings
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
 from ledgerloom.sources.export_folder import list_exports, read_export_folder
+from ledgerloom.sources.filesystem import is_folder, qualified
 from ledgerloom.sources.ledger_json import read_ledger_json, write_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
 from ledgerloom.workspace import cached
@@ -40,6 +41,7 @@ def statements_to_reports(
     ``run_date`` or a stand-in amount. ``multiline`` lets quoted cells hold line breaks.
     ``documents`` adds an illustrated Markdown report per file.
     """
+    _check_folders(spark, input_dir, output_dir)
     lines = read_export_folder(spark, input_dir)
     with cached(join_quoted_lines(lines) if multiline else lines) as records:
         if strict:
@@ -57,6 +59,14 @@ def statements_to_reports(
     return write_dataset(runs, f"{output_dir}/runs")
 
 
+def _check_folders(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    if not is_folder(spark, input_dir):
+        raise FolderError(f"{input_dir} is no folder of exports")
+    source, target = (qualified(spark, path).rstrip("/") + "/" for path in (input_dir, output_dir))
+    if target.startswith(source):
+        raise FolderError(f"{output_dir} lies within {input_dir}: results would be read as exports")
+
+
 def _read_back(spark: SparkSession, written: Written, path: str) -> DataFrame:
     """The JSON ledger as a columnar table, checked to have every row with all required fields."""
     stored = read_ledger_json(spark, written.path, "file_id string, row_no bigint")

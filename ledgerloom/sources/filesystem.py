@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from ledgerloom.errors import FolderError
+
 
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, hadoop_path = _open(spark, folder)
@@ -31,7 +39,7 @@ def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) ->
     """Refuse a folder with an entry whose name starts with none of the prefixes."""
     for name in list_names(spark, folder):
         if not name.lstrip(".").startswith(prefixes):
-            raise FileExistsError(f"{folder} is not replaced, because {name} is no earlier output")
+            raise FolderError(f"{folder} is not replaced, because {name} is no earlier output")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -242,3 +242,13 @@ def test_the_command_line_writes_illustrated_reports(spark, export_dir, tmp_path
     folder = tmp_path / "out/reports/2024/january.CSV"
     assert "- **Total Expenses**: $94.50" in (folder / "report.md").read_text()
     assert len(list(folder.glob("*.svg"))) == 4
+
+
+@pytest.mark.parametrize(
+    ("source", "target", "complaint"),
+    [("nowhere", "out", "is no folder"), ("in", "in/../in/out", "would be read as exports")],
+)
+def test_unusable_folders_are_refused(spark, export_dir, capsys, source, target, complaint):
+    with pytest.raises(SystemExit):
+        main([str(export_dir.parent / source), str(export_dir.parent / target)])
+    assert complaint in capsys.readouterr().err

@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from ledgerloom.errors import LedgerError
+from ledgerloom.errors import FolderError, LedgerError
 from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, saved_ledgers, uploads
 from ledgerloom.queries import upkeep
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
@@ -177,7 +177,7 @@ def test_an_export_replaces_the_one_before_and_keeps_null_keys(spark, tmp_path):
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "ledger").mkdir()
     (tmp_path / "ledger/taxes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="taxes.txt"):
+    with pytest.raises(FolderError, match="taxes.txt"):
         ledger_upkeep.export_by_month(ledger_of(spark, [{}]), str(tmp_path))
     assert (tmp_path / "ledger/taxes.txt").read_text() == "keep"
 
