@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import (
+    DELIMITERS,
     detect_delimiter,
     fit_cells,
     split_line,
     without_byte_order_mark,
 )
 from ledgerloom.schemas import ACCOUNT, FILE
-from ledgerloom.skew import band_offsets, id_block, ranked, up_to_row, with_previous
+from ledgerloom.skew import attach, band_offsets, id_block, ranked, up_to_row, with_previous
 
 _FILE_ORDER = ("band", "line_no")
 
@@ -51,8 +52,8 @@ def headers(lines: DataFrame) -> DataFrame:
 def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     """Every data row with its ``row_no`` from 0, its ``line_text`` and one of ``cells`` per column.
 
-    ``surplus`` is how many cells the line has beyond the header's, negative if it is short. With
-    ``per_file``, a table with one row per wanted file, its columns are added at no extra shuffle.
+    The columns of ``per_file``, a table with a row per wanted file, are added without another
+    shuffle of the lines.
 
     Lines are numbered within their band and then offset by the size of the file's earlier bands,
     so a huge file is spread over as many tasks as it has bands.
@@ -89,7 +90,6 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
             (F.col("before_band") + F.col("place") - 2).alias("row_no"),
             "line_text",
             fit_cells(written, F.col("width")).alias("cells"),
-            (F.size(written) - F.col("width")).alias("surplus"),
             *extras,
         )
     )
@@ -114,17 +114,27 @@ def cells_of(line: Column) -> Column:
 
 
 def detect_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each listed file's delimiter and columns, and its numbers of all, short and long rows."""
-    ragged = data_rows(lines).groupBy("file_id").agg(
-        F.count_if(F.col("surplus") < 0).alias("short_rows"),
-        F.count_if(F.col("surplus") > 0).alias("long_rows"),
+    """Each listed file's delimiter and columns, and its numbers of all, short and long rows.
+
+    Lines are tallied by their widths under all possible delimiters, so no line is shuffled to
+    meet its header.
+    """
+    line, layouts = F.col("line_text"), headers(lines)
+    widths = (
+        F.when(line.contains(mark), F.size(split_line(line, F.lit(mark)))).otherwise(1)
+        for mark in DELIMITERS
     )
-    return (
-        files.select("file_id")
-        .join(headers(lines), "file_id", "left")
-        .join(ragged, "file_id", "left")
-        .fillna(0, ["data_rows", "short_rows", "long_rows"])
+    shapes = _content(lines).groupBy("file_id", F.array(*widths).alias("widths")).count()
+    width = F.map_from_arrays(F.lit(list(DELIMITERS)), "widths")[F.col("delimiter")]
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    ragged = attach(shapes, layouts, FILE).groupBy(*layouts.columns).agg(
+        lines_where(width < F.size("column_names")).alias("short_rows"),
+        lines_where(width > F.size("column_names")).alias("long_rows"),
     )
+    return files.select("file_id").join(ragged, "file_id", "left").fillna(0)
 
 
 def layout_changes(files: DataFrame, lines: DataFrame) -> DataFrame:

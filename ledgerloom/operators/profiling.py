@@ -55,10 +55,8 @@ def sample_sources(
     )
 
 
-def _cells(lines: DataFrame) -> DataFrame:
-    return data_rows(lines).select(
-        "file_id", F.posexplode_outer("cells").alias("column_no", "cell")
-    )
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.select("file_id", F.posexplode_outer("cells").alias("column_no", "cell"))
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(value.isNotNull(), F.col("copies")))
 
     counts = (
-        _cells(lines)
+        _cells(data_rows(lines))
         .groupBy(*COLUMN, "cell")
         .agg(F.count("*").alias("copies"))
         .groupBy(*COLUMN)
@@ -105,8 +103,9 @@ def date_order_audit(lines: DataFrame) -> DataFrame:
     """
     first, second = F.col("first"), F.col("second")
     day_first, month_first = F.col("day_first"), F.col("month_first")
+    worth_splitting = F.col("line_text").rlike(r"[-/.]\d\d?[-/.]\d{4}")
     return (
-        _cells(lines)
+        _cells(data_rows(lines).where(worth_splitting))
         .where(is_year_last_date(F.col("cell")))
         .withColumns(dict(zip(("first", "second"), numbers_before_year(F.col("cell")))))
         .groupBy(*COLUMN)
