@@ -51,7 +51,8 @@ def date_from_parts(parts: Column, today: date) -> Column:
         return F.format_string("%d-%s-%s", *year_month_day).try_cast("date")
 
     a, b, c = (F.get(numbers, index) for index in range(3))
-    year_a, year_b, year_c = F.when(a.try_cast("int") > 31, year(a)), year(b), year(c)
+    year_a, year_b, year_c = (F.get(F.transform(numbers, year), index) for index in range(3))
+    year_a = F.when(a.try_cast("int") > 31, year_a)
     is_pair = parts["is_bare_pair"]
     one, count = F.lit(1), F.size(numbers)
     in_words = first_match([

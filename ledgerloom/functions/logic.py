@@ -1,7 +1,7 @@
 """Small combinators for conditions and choices."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
 
@@ -23,3 +23,8 @@ def first_match(branches: Iterable[tuple[Column, Any]]) -> Column:
     """The value of the first branch whose condition holds; open to ``otherwise``."""
     first, *rest = branches
     return reduce(lambda chain, branch: chain.when(*branch), rest, F.when(*first))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

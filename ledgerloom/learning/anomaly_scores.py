@@ -147,16 +147,17 @@ def score_transactions(ledger: DataFrame, habits: Habits, fitted_on_these: bool)
         "category": rarity("category"),
         "timing": _timing_surprise(own),
     }
-    parts = [F.col(f"{part}_surprise") for part in PARTS]
-    largest = F.nullif(F.greatest(*parts), F.lit(0.0))
-    return rows.withColumns(
-        {f"{part}_surprise": F.round(_at_least_zero(surprises[part]), 6) for part in PARTS}
-    ).select(
+    # Rounding hides the order in which the model's sums were added up.
+    rounded = F.transform(
+        F.array(*(surprises[part] for part in PARTS)),
+        lambda surprise: F.rint(_at_least_zero(surprise) * 1e6) / 1e6,
+    )
+    parts = {part: F.col("surprises")[at] for at, part in enumerate(PARTS)}
+    largest = F.nullif(F.array_max("surprises"), F.lit(0.0))
+    return rows.withColumn("surprises", rounded).select(
         "txn_id",
         "account_id",
-        F.round(sum(parts), 6).alias("score"),
-        first_match(
-            (column == largest, part) for part, column in zip(PARTS, parts)
-        ).alias("reason"),
-        *parts,
+        sum(parts.values()).alias("score"),
+        first_match((value == largest, part) for part, value in parts.items()).alias("reason"),
+        *(value.alias(f"{part}_surprise") for part, value in parts.items()),
     )

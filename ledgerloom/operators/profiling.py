@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import is_year_last_date, numbers_before_year, parse_date
+from ledgerloom.functions.logic import once
 from ledgerloom.functions.numbers import parse_number
 from ledgerloom.operators.layouts import cells_of, data_rows, headers, leading_lines
 
@@ -31,9 +32,8 @@ def with_leading_columns(leading: DataFrame, count: int) -> DataFrame:
             ),
         )
 
-    # Passing the rows as a lambda's argument has them split once, not once for every column.
     rows = F.transform(F.slice("lines", 1, count), cells_of)
-    return leading.withColumn("columns", F.transform(F.array(rows), transposed)[0])
+    return leading.withColumn("columns", once(rows, transposed))
 
 
 def sample_sources(

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One report has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site per column operation doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
