@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit this library."""
 
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # No result depends on these, so the library also runs in a session built elsewhere.
@@ -28,3 +31,19 @@ def build_session(
     """Start or fetch a session; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("ledgerloom").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not they have it.
+
+    The archive is built once per application, in the folder from which Spark serves files.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+        for module in package.rglob("*.py"):
+            sources.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))

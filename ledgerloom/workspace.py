@@ -1,6 +1,6 @@
 """Where intermediate results live, so that the loss of an executor does not lose them."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,19 +8,22 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "LEDGERLOOM_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which every executor can reach.
 
-    A local session that names none gets a temporary one. On a cluster that is an error.
+    On a cluster it is an error to name none. A local session falls back on the folder in the
+    environment variable ``LEDGERLOOM_LOCAL_DIR``, and then on one within its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,6 +40,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table can be read by column and has a known size, by which Spark
+    decides whether a join may broadcast it.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions within the block. Lost partitions are recomputed."""
