@@ -6,19 +6,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerloom.schemas import TABLES
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>"}
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The statement's columns, with their types as Spark names them, and its rows."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = f"{path}/*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
