@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.forest import Forest, fit_forest
 from ledgerloom.llm.secret_features import features
+from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_text
 from ledgerloom.skew import up_to_row
 from ledgerloom.workspace import output_folder, stored
@@ -105,7 +106,7 @@ def fit_secret_filter(
     """
     columns = ["value", "before", "after", "path", "is_secret"]
     labelled = findings.select(*columns).where(F.col("is_secret").isNotNull())
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_findings)
+    sample, _ = bounded_sample(labelled, max_findings)
     described = features()
     examples = stored(sample.withColumns(described).select(*described, "is_secret"))
     if examples.select("is_secret").distinct().count() < 2:

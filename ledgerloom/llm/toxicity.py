@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.llm.toxic_grammar import INSULTS, ClauseMatcher, words_of
 from ledgerloom.skew import attach
@@ -78,12 +79,8 @@ def fit_toxicity_model(
     labelled = labels.where(F.col("toxic").isNotNull()).select(
         "doc_id", F.col("toxic").cast("boolean").alias("toxic")
     )
-    toxic, harmless = (
-        labelled.where(F.col("toxic") == label)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples_per_class)
-        for label in (True, False)
-    )
+    toxic, toxic_weight = bounded_sample(labelled.where("toxic"), max_examples_per_class)
+    harmless, harmless_weight = bounded_sample(labelled.where("NOT toxic"), max_examples_per_class)
     examples = stored(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(toxic.union(harmless)), "doc_id")
@@ -92,11 +89,7 @@ def fit_toxicity_model(
     )
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    stands_for = {
-        label: max(1.0, count / max_examples_per_class)
-        for label, count in labelled.groupBy("toxic").count().collect()
-    }
-    weight = F.when(F.col("toxic"), stands_for[True]).otherwise(stands_for[False])
+    weight = F.when(F.col("toxic"), toxic_weight).otherwise(harmless_weight)
     examples = examples.withColumn("weight", weight)
     insults = _learn_insults(examples) | dict.fromkeys(INSULTS, 1.0)
     matched = _with_clauses(examples, insults).where(F.size("clauses") > 0)
