@@ -110,6 +110,34 @@ def band_offsets(rows: DataFrame, keys: Keys, weight: Column, *extras: Column) -
     })
 
 
+def magnitude_band(value: Column | str) -> Column:
+    """Bands that keep the order of the values: 10 wide near zero and 0.1% wide for large ones.
+
+    All possible amounts fall in about 46,000 of them.
+    """
+    return F.floor(F.signum(value) * F.log1p(F.abs(value).cast("double") / 10_000) * 1_000)
+
+
+def ranked_in_bands(
+    rows: DataFrame, keys: Keys, band: Column, order: Sequence[Column | str]
+) -> DataFrame:
+    """Like ``ranked`` without a limit, for keys of any size. ``band`` must rise with the order."""
+    banded = rows.withColumn("band", band)
+    slot = F.struct(*keys, "band").alias("_slot")
+    offsets = band_offsets(banded, keys, F.lit(1)).select(slot, "before_band")
+    place = F.col("before_band") + F.row_number().over(up_to_row(["_slot"], order))
+    return (
+        banded.select(*rows.columns, slot)
+        .join(offsets, "_slot")
+        .select(*rows.columns, place.cast("int").alias("place"))
+    )
+
+
+def ranked_by_amount(rows: DataFrame, keys: Keys, amount: str, name: str) -> DataFrame:
+    """Place all of a key's rows by an amount, largest first, and ties by a name."""
+    return ranked_in_bands(rows, keys, -magnitude_band(amount), [F.desc(amount), name])
+
+
 def with_previous(
     rows: DataFrame, keys: Keys, levels: Sequence[Column | str], value: Column
 ) -> DataFrame:

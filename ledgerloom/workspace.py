@@ -3,8 +3,10 @@
 import os
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,7 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, given: str | None = None) -> str:
     """The given folder, or else a new one in the shared folder that no other run uses."""
-    return given or f"{shared_folder(spark).rstrip('/')}/ledgerloom-{uuid.uuid4().hex}"
+    return given or fresh_folder(shared_folder(spark), "ledgerloom")
+
+
+def fresh_folder(parent: str, prefix: str) -> str:
+    """The path of a subfolder that holds nothing from any other run."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -51,6 +58,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_together(*tables: DataFrame) -> list[DataFrame]:
+    """``stored`` for several tables, whose jobs run side by side."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        jobs = [
+            pool.submit(inheritable_thread_target(table.sparkSession)(stored), table)
+            for table in tables
+        ]
+    return [job.result() for job in jobs]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions within the block. Lost partitions are recomputed."""
