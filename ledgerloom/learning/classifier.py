@@ -1,30 +1,26 @@
-"""Linear classifiers over sets of tokens, shared by the supervised jobs.
-
-Scoring needs no shuffle, as every task gets the model. That holds a weight per label and token,
-and the vocabulary is sized so that these never exceed ``MAX_WEIGHTS``.
-"""
+"""Training on sets of tokens, scoring and measuring: the steps that the supervised jobs share."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.sources.filesystem import require_only
 from ledgerloom.sources.tables import write_dataset
-from ledgerloom.workspace import cached
+from ledgerloom.workspace import stored
 
 logger = logging.getLogger(__name__)
 
-MAX_LABELS = 1_000
-MAX_WEIGHTS = 1 << 22
-
-Learner = NaiveBayes | LogisticRegression
+# Given examples, unseen rows and a folder: saves a model there, and with the reloaded copy adds
+# ``predicted`` and ``confidence`` to the unseen rows.
+Learner = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,88 +36,56 @@ def tagged(tag: str, value: Column) -> Column:
     return F.concat(F.lit(f"{tag}="), value.cast("string"))
 
 
-def commonest_labels(rows: DataFrame, count: int) -> dict[str, int]:
-    """Up to ``count`` values of ``label`` with their numbers of rows, most rows first."""
-    return dict(rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(count))
-
-
-def naive_bayes() -> Learner:
-    """A learner that takes one pass however many labels there are."""
-    return NaiveBayes(smoothing=0.1)
-
-
-def logistic_regression() -> Learner:
-    """A slower learner that lets one telling token outweigh many that say nothing."""
-    return LogisticRegression(regParam=1e-3, standardization=False, maxIter=30, tol=1e-3)
-
+def two_way_regression(usual: str, other: str, weights: int = 1 << 18) -> Learner:
+    """Logistic regression between two labels, which count the same however rare one is.
 
-def train(examples: DataFrame, learner: Learner, balanced: bool = False) -> PipelineModel | None:
-    """Fit a model to rows of ``tokens`` and ``label``, or return None if there are no rows.
-
-    It predicts one of the ``MAX_LABELS`` commonest labels. With ``balanced`` each of those weighs
-    the same, however rare it is.
+    Unlike naive Bayes it lets one telling token outweigh many that say nothing. There is no
+    vocabulary: every token counts, through the one of the ``weights`` that its hash picks.
     """
-    with cached(examples.select("tokens", "label")) as rows:
-        sizes = commonest_labels(rows, MAX_LABELS)
-        if not sizes:
-            return None
-        labels, smallest = list(sizes), min(sizes.values())
-        weight = F.lit(1.0)
-        if balanced:
-            weights = F.lit([smallest / size for size in sizes.values()])
-            weight = F.get(weights, F.col("target").cast("int"))
-        indexer = StringIndexerModel.from_labels(labels, "label", "target", handleInvalid="skip")
-        vectorizer = CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=MAX_WEIGHTS // max(len(labels), 16)
-        ).fit(rows)
-        fitted = learner.fit(
-            vectorizer.transform(indexer.transform(rows).withColumn("weight", weight)),
-            {learner.labelCol: "target", learner.weightCol: "weight"},
-        )
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectorizer, fitted, namer])
 
+    def learn(examples: DataFrame, unseen: DataFrame, model_dir: str) -> DataFrame:
+        spark, is_other = examples.sparkSession, F.col("label") == other
+        sizes = [max(size, 1) for size in examples.agg(*map(F.count_if, (~is_other, is_other))).first()]
+        weighted = examples.withColumns({
+            "label": is_other.cast("double"),
+            "weight": min(sizes) / F.when(is_other, sizes[1]).otherwise(sizes[0]),
+        })
+        steps = [
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=weights),
+            LogisticRegression(
+                weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-3
+            ),
+        ]
+        require_only(spark, model_dir, ("metadata", "stages"))
+        Pipeline(stages=steps).fit(weighted).write().session(spark).overwrite().save(model_dir)
+        return PipelineModel.read().session(spark).load(model_dir).transform(unseen).select(
+            *unseen.columns,
+            F.when(F.col("prediction") == 1, other).otherwise(usual).alias("predicted"),
+            F.array_max(vector_to_array("probability")).alias("confidence"),
+        )
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by the ``predicted`` label and the model's ``confidence`` in it."""
-    confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
-    kept = (name for name in rows.columns if name != "tokens")
-    return model.transform(rows).select(*kept, "predicted", confidence.alias("confidence"))
+    return learn
 
 
 def learn_and_score(
-    examples: DataFrame,
-    unseen: DataFrame,
-    output_dir: str,
-    learner: Learner,
-    default: str | None,
-    balanced: bool = False,
+    examples: DataFrame, unseen: DataFrame, output_dir: str, learner: Learner, default: str | None
 ) -> Outcome:
-    """Train on ``examples``, save to ``model/`` and score ``unseen`` with the reloaded copy.
+    """Train on all ``examples``, save to ``model/`` and score ``unseen`` with the reloaded copy.
 
     Both have ``tokens``, never empty, and a ``label``. That of an unseen row may be null and serves
     only to measure accuracy. Writes ``predictions/`` and ``accuracy/``. Without examples every row
     gets the ``default`` label, and without a default there are no predictions.
     """
-    model = train(examples, learner, balanced)
-    if model is None:
-        scored = (
-            unseen.drop("tokens")
-            .withColumns({"predicted": F.lit(default).cast("string"), "confidence": F.lit(0.0)})
-            .where(present("predicted"))
-        )
+    examples = stored(examples.select("tokens", "label"))
+    if examples.isEmpty():
+        fallback = {"predicted": F.lit(default).cast("string"), "confidence": F.lit(0.0)}
+        scored = unseen.withColumns(fallback).where(present("predicted"))
     else:
-        scored = predict(_saved_copy(model, f"{output_dir}/model", unseen.sparkSession), unseen)
-    predictions = write_dataset(scored, f"{output_dir}/predictions").rows
+        scored = learner(examples, unseen, f"{output_dir}/model")
+    predictions = write_dataset(scored.drop("tokens"), f"{output_dir}/predictions").rows
     return Outcome(predictions, _report_accuracy(predictions, f"{output_dir}/accuracy"))
 
 
-def _saved_copy(model: PipelineModel, path: str, spark: SparkSession) -> PipelineModel:
-    require_only(spark, path, ("metadata", "stages"))
-    model.write().session(spark).overwrite().save(path)
-    return PipelineModel.read().session(spark).load(path)
-
-
 def _report_accuracy(predictions: DataFrame, path: str) -> DataFrame:
     """Write and log the share predicted rightly per label and, under a null label, overall."""
     shares = (

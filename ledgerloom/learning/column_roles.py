@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import moment
 from ledgerloom.functions.logic import first_match, present
 from ledgerloom.functions.text import folded, letter_runs
-from ledgerloom.learning.classifier import Outcome, learn_and_score, naive_bayes, tagged
+from ledgerloom.learning.classifier import Outcome, learn_and_score, tagged
+from ledgerloom.learning.naive_bayes import naive_bayes
 from ledgerloom.operators.mappings import ROLE_COLUMNS, ROLES
 from ledgerloom.operators.profiling import profile_columns
 from ledgerloom.schemas import FILE
@@ -72,4 +73,4 @@ def learn_column_roles(
     columns = cut_lineage(labelled)
     examples = columns.where(F.col("is_history") & present("label"))
     unseen = columns.where(~F.col("is_history")).drop("is_history")
-    return learn_and_score(examples, unseen, output_dir, naive_bayes(), default=OTHER)
+    return learn_and_score(examples, unseen, output_dir, naive_bayes, default=OTHER)

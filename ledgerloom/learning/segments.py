@@ -1,24 +1,23 @@
 """Segmenting accounts by how their spending is spread over categories.
 
 An account's *profile* is each label's share of its labelled spend. Labels are an open vocabulary,
-so profiles, centres and distances are kept as rows per label. Only k-means itself sees vectors, in
-which the commonest labels have a dimension each and any others share a fixed number by hash.
+so profiles, centres and distances are kept as rows per label. Only k-means itself sees vectors:
+sparse ones, with a dimension for every label.
 """
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import category_label, leader, total
 from ledgerloom.functions.logic import present
-from ledgerloom.learning.classifier import commonest_labels
 from ledgerloom.operators.spending import stated_expenses
 from ledgerloom.schemas import ACCOUNT
-from ledgerloom.skew import attach
+from ledgerloom.skew import attach, ranked_in_bands
 from ledgerloom.sources.tables import write_dataset
-from ledgerloom.workspace import cut_lineage
+from ledgerloom.workspace import output_folder, stored
 
-OWN_DIMENSIONS = 256
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-3
 
@@ -37,26 +36,35 @@ def spending_shares(ledger: DataFrame) -> DataFrame:
     return attach(spend, accounts, ACCOUNT).select(*spend.columns, share)
 
 
-def _vectors(shares: DataFrame, own_dimensions: int) -> DataFrame:
-    labels = list(commonest_labels(shares, own_dimensions))
-    width = len(labels) if len(labels) < own_dimensions else 2 * own_dimensions
-    position = F.array_position(F.lit(labels).cast("array<string>"), F.col("label"))
-    shared = own_dimensions + 1 + F.pmod(F.xxhash64("label"), own_dimensions)
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(max(width, 1))),
-        lambda dimension: F.coalesce(F.try_element_at("entries", dimension), F.lit(0.0)),
+def _vectors(shares: DataFrame) -> DataFrame:
+    """Each account's sparse ``vector``, and a hash of it as ``profile``.
+
+    SQL has no constructor for sparse vectors, so they are written in the layout that MLlib stores.
+    """
+    labels = stored(shares.select("label").distinct())
+    numbered = ranked_in_bands(labels, (), F.pmod(F.xxhash64("label"), 4096), ["label"])
+    entries = F.col("entries")
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(labels.count()).alias("size"),
+        entries["at"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    return (
-        shares.groupBy("account_id", F.when(position > 0, position).otherwise(shared).alias("at"))
-        .agg(F.sum("share").alias("share"))
+    rows = (
+        attach(shares, numbered, ["label"])
+        .withColumn("at", F.col("place") - 1)
         .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "share"))).alias("entries"))
-        .select("account_id", vector.alias("vector"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "share"))).alias("entries"))
+        .select("account_id", F.xxhash64(entries).alias("profile"), vector.alias("vector"))
     )
+    path = output_folder(shares.sparkSession)
+    rows.write.parquet(path)
+    schema = rows.drop("vector").schema.add("vector", VectorUDT())
+    return shares.sparkSession.read.schema(schema).parquet(path)
 
 
 def _vectors_differ() -> Column:
-    return F.min("vector") < F.max("vector")
+    return F.min("profile") < F.max("profile")
 
 
 def _assign_segments(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -69,13 +77,13 @@ def _assign_segments(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
     for unused in (at for at, size in enumerate(model.summary.clusterSizes) if size == 0):
         spare = (
             members.groupBy("segment")
-            .agg(F.when(_vectors_differ(), F.max("vector")).alias("spare"))
+            .agg(F.when(_vectors_differ(), F.max("profile")).alias("spare"))
             .agg(F.max("spare"))
             .first()[0]
         )
         if spare is None:
             break
-        moved = F.when(F.col("vector") == F.lit(spare), unused).otherwise(F.col("segment"))
+        moved = F.when(F.col("profile") == spare, unused).otherwise(F.col("segment"))
         members = members.withColumn("segment", moved)
     return members
 
@@ -104,19 +112,14 @@ def _distances(shares: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def cluster_accounts(
-    ledger: DataFrame,
-    output_dir: str,
-    segments: int = 6,
-    seed: int = 1,
-    own_dimensions: int = OWN_DIMENSIONS,
+    ledger: DataFrame, output_dir: str, segments: int = 6, seed: int = 1
 ) -> DataFrame:
     """Give every account with labelled spend a ``segment`` and its ``distance`` to the centre.
 
     A centre is its segment's mean profile. ``centres/`` holds a row per segment and label.
     """
-    shares = cut_lineage(spending_shares(ledger))
-    vectors = cut_lineage(_vectors(shares, own_dimensions))
-    members = _assign_segments(vectors, segments, seed).select("account_id", "segment")
+    shares = stored(spending_shares(ledger))
+    members = _assign_segments(_vectors(shares), segments, seed).select("account_id", "segment")
     shares = attach(shares, members, ACCOUNT)
 
     sizes = members.groupBy("segment").agg(F.count("*").alias("accounts"))

@@ -13,13 +13,8 @@ from ledgerloom.functions.dates import moment
 from ledgerloom.functions.ledger import category_label
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.text import folded, letter_runs
-from ledgerloom.learning.classifier import (
-    Outcome,
-    learn_and_score,
-    logistic_regression,
-    naive_bayes,
-    tagged,
-)
+from ledgerloom.learning.classifier import Outcome, learn_and_score, tagged, two_way_regression
+from ledgerloom.learning.naive_bayes import naive_bayes
 
 
 def transaction_tokens() -> Column:
@@ -38,7 +33,7 @@ def learn_categories(ledger: DataFrame, cutoff: datetime, output_dir: str) -> Ou
     columns = ("txn_id", transaction_tokens().alias("tokens"), category_label().alias("label"))
     examples = ledger.where(is_history).select(*columns).where(present("label"))
     unseen = ledger.where(~is_history).select(*columns)
-    return learn_and_score(examples, unseen, output_dir, naive_bayes(), default=None)
+    return learn_and_score(examples, unseen, output_dir, naive_bayes, default=None)
 
 
 def learn_missing_types(ledger: DataFrame, cutoff: datetime, output_dir: str) -> Outcome:
@@ -55,6 +50,5 @@ def learn_missing_types(ledger: DataFrame, cutoff: datetime, output_dir: str) ->
     )
     examples = rows.where(is_history & present("label")).select(*columns)
     unseen = rows.where(F.isnull("txn_type") | (~is_history & present("label"))).select(*columns)
-    return learn_and_score(
-        examples, unseen, output_dir, logistic_regression(), default="expense", balanced=True
-    )
+    learner = two_way_regression("expense", "income")
+    return learn_and_score(examples, unseen, output_dir, learner, default="expense")

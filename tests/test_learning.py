@@ -12,7 +12,8 @@ from ledgerloom.learning import anomaly_scores, segments, transactions
 from ledgerloom.queries import models, sql_parts
 from ledgerloom.queries.defaults import HISTORY_CUTOFF
 from ledgerloom.sources.tables import read_table
-from tests.builders import day, ledger_of, rows_of
+from tests import builders
+from tests.builders import day, ledger_of, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 IS_NEW = f"loaded_at >= '{HISTORY_CUTOFF}'"
@@ -34,6 +35,16 @@ def test_categories_are_predicted_for_newer_rows(spark, sample_dir, tmp_path):
     assert reported.share == pytest.approx(accuracy)
 
 
+def test_no_category_or_word_is_too_rare_to_learn(spark, tmp_path):
+    def row(number):
+        word = "".join(chr(ord("a") + int(digit)) for digit in str(number))
+        return {"merchant": f"shop {word}", "category": f"kind {number}"}
+
+    rows = [*map(row, range(1_500)), *({**row(n), "loaded_at": LATER} for n in range(0, 1_500, 25))]
+    outcome = transactions.learn_categories(ledger_of(spark, rows), HISTORY_CUTOFF, str(tmp_path))
+    assert rows_of(outcome.accuracy.where("label IS NULL"), "rows", "correct") == [(60, 60)]
+
+
 def test_the_categories_of_scored_rows_change_nothing(spark, awkward_dir, tmp_path):
     ledger = read_table(spark, awkward_dir, "ledger")
     is_new = F.col("loaded_at") >= moment(HISTORY_CUTOFF)
@@ -100,11 +111,17 @@ def test_column_roles_are_predicted_for_newer_files(spark, sample_dir):
     assert share_right({row[:3]: row.predicted for row in rows}, labels) >= 0.85
 
 
-@pytest.mark.parametrize(
-    ("folder", "own_dimensions"),
-    [("awkward_dir", 256), ("small_dir", 256), ("sample_dir", 256), ("sample_dir", 12)],
-)
-def test_segments_are_tight_and_centres_written(spark, request, tmp_path, folder, own_dimensions):
+@pytest.fixture
+def many_labels_dir(tmp_path_factory):
+    """Six kinds of account, each with a label of its own that is rarer than 300 shared ones."""
+    shared = [(account, f"small {n}", 1) for account in range(24) for n in range(300)]
+    own = [(account, f"main {account % 6}", 900 + account) for account in range(24)]
+    rows = ({"account_id": a, "category": label, "amount": spend} for a, label, spend in shared + own)
+    return write_tables(tmp_path_factory.mktemp("labels"), {"ledger": builders.transactions(rows)})
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "sample_dir", "many_labels_dir"])
+def test_segments_are_tight_and_centres_written(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     _, spend = run_sql(
         f"""SELECT account_id, {sql_parts.LABEL} AS label, sum(amount)::DOUBLE AS spend
@@ -118,7 +135,7 @@ def test_segments_are_tight_and_centres_written(spark, request, tmp_path, folder
     profiles /= profiles.sum(axis=1, keepdims=True)
 
     ledger = read_table(spark, data_dir, "ledger")
-    found = segments.cluster_accounts(ledger, str(tmp_path), own_dimensions=own_dimensions)
+    found = segments.cluster_accounts(ledger, str(tmp_path))
     ids, top_labels, own, distances = zip(*rows_of(found))
     assert list(ids) == accounts
     assert list(top_labels) == [labels[at] for at in profiles.argmax(axis=1)]
