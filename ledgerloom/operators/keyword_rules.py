@@ -4,10 +4,6 @@ A rule (``rule_id``, ``rule_label``, ``keywords``) matches a row if one of its k
 literally and as written, occurs in the lower-cased description. The lowest matching id wins.
 """
 
-from collections.abc import Iterator
-
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,55 +12,20 @@ from ledgerloom.functions.logic import present
 from ledgerloom.functions.text import letter_runs, title_case
 from ledgerloom.skew import attach
 
-# Rule sets up to this many bytes of keywords and ids are sent to every task.
-MAX_AUTOMATON_BYTES = 4_000_000
 _ANCHOR_LENGTH = 6
 
 
-def with_matching_rules(
-    ledger: DataFrame, rules: DataFrame, max_automaton_bytes: int = MAX_AUTOMATON_BYTES
-) -> DataFrame:
+def with_matching_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule_ids``: the ids of all rules that match the row, lowest first.
 
-    A rule set of ordinary size is matched in one pass over each description, without a shuffle.
-    A larger one is joined to the ledger instead. The results are the same.
+    Every short piece of each different description is joined to the keywords that begin with that
+    piece, so the cost does not grow with the number of rules and no rule set is too large.
     """
     keywords = (
         rules.where(present("rule_label"))
         .select("rule_id", F.explode("keywords").alias("keyword"))
         .where(present("keyword"))
     )
-    size = keywords.agg(F.sum(F.octet_length("keyword") + 8)).first()[0] or 0
-    match = _match_by_automaton if size <= max_automaton_bytes else _match_by_join
-    return match(ledger, keywords)
-
-
-def _match_by_automaton(ledger: DataFrame, keywords: DataFrame) -> DataFrame:
-    rules_of: dict[str, set[int]] = {}
-    for rule_id, keyword in keywords.collect():
-        rules_of.setdefault(keyword, set()).add(rule_id)
-    always = rules_of.pop("", set())
-
-    @F.arrow_udf("array<bigint>")
-    def matching(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for keyword, rule_ids in rules_of.items():
-            automaton.add_word(keyword, rule_ids)
-        automaton.make_automaton()
-
-        def rules_for(text):
-            hits = automaton.iter(text) if rules_of else ()
-            return sorted(always.union(*(rule_ids for _, rule_ids in hits)))
-
-        for texts in batches:
-            found = [[] if text is None else rules_for(text) for text in texts.to_pylist()]
-            yield pa.array(found, pa.list_(pa.int64()))
-
-    return ledger.withColumn("rule_ids", matching(F.lower("description")))
-
-
-def _match_by_join(ledger: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Join every short piece of a description to the keywords that begin with that piece."""
     anchored = keywords.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH))
     lengths = anchored.agg(F.collect_set(F.length("anchor"))).scalar()
     rows = ledger.withColumn("_text", F.lower("description"))

@@ -1,113 +1,32 @@
 """Removing outliers again and again until a ledger has none left.
 
-What survives is always one stretch of the sorted amounts. A ledger with few distinct amounts is
-peeled to the end within a task. A larger one keeps its amounts distributed and only narrows its
-bounds, with one exact quantile job per pass.
+What survives is always one stretch of the sorted amounts. So the amounts stay distributed, as
+counts per value, and each pass only narrows the bounds of the ledgers that are still changing.
 """
 
-from bisect import bisect_left, bisect_right
 from decimal import Decimal
-from itertools import accumulate, count
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import exact
 from ledgerloom.functions.ledger import total
-from ledgerloom.operators.outliers import FENCE_REACH, with_fences
+from ledgerloom.operators.outliers import with_fences
 from ledgerloom.operators.quantiles import QUARTILES, value_counts, weighted_quantiles
-from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
+from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.skew import attach, union_all
-from ledgerloom.workspace import cut_lineage
+from ledgerloom.workspace import stored
 
-MAX_VALUES_IN_TASK = 200_000
 _EXTREMES = {"least": Decimal(0), "greatest": Decimal(1)}
 
 
-def peel_outliers(
-    ledger: DataFrame, keys: Keys = ACCOUNT, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def peel_outliers(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Each ledger's ordinary amounts: those left when removing outliers removes nothing more.
 
     Gives the number of ``rounds`` that removed something, the amounts ``kept`` and ``removed``,
     and the range and total of the kept ones.
     """
-    long_ledgers = cut_lineage(_keys_with_more_rows(ledger, keys, max_values_in_task))
-    if long_ledgers.isEmpty():
-        return _peel_in_tasks(value_counts(ledger, keys, "amount"), keys)
-
-    short = value_counts(attach(ledger, long_ledgers, keys, "left_anti"), keys, "amount")
-    long = cut_lineage(
-        value_counts(attach(ledger, long_ledgers, keys, "left_semi"), keys, "amount")
-    )
-    varied = cut_lineage(_keys_with_more_rows(long, keys, max_values_in_task))
-    peeled = _peel_in_tasks(short.unionByName(attach(long, varied, keys, "left_anti")), keys)
-    if varied.isEmpty():
-        return peeled
-    return peeled.unionByName(_peel_in_passes(attach(long, varied, keys, "left_semi"), keys))
-
-
-def _keys_with_more_rows(rows: DataFrame, keys: Keys, limit: int) -> DataFrame:
-    return rows.groupBy(*keys).count().where(F.col("count") > limit)
-
-
-def _peel_in_tasks(counts: DataFrame, keys: Keys) -> DataFrame:
-    """Gather each ledger's value counts in one row, and peel them by binary search."""
-    reach, scale = FENCE_REACH.as_integer_ratio()
-
-    @F.udf("rounds int, kept bigint, removed bigint, first int, last int", useArrow=True)
-    def surviving_stretch(values, copies):
-        ranks = [0, *accumulate(map(int, copies))]
-
-        def quartile(quarters, start, stop):
-            """In quarter units, which keep it whole."""
-            offset, part = divmod(quarters * (ranks[stop] - ranks[start] - 1), 4)
-            rank = ranks[start] + offset
-            below, above = (values[bisect_right(ranks, at) - 1] for at in (rank, rank + bool(part)))
-            return int(below) * (4 - part) + int(above) * part
-
-        def scaled(value):
-            return 4 * scale * int(value)
-
-        start, stop = 0, len(values)
-        for rounds in count():
-            q1, q3 = quartile(1, start, stop), quartile(3, start, stop)
-            narrowed = (
-                bisect_left(values, scale * q1 - reach * (q3 - q1), start, stop, key=scaled),
-                bisect_right(values, scale * q3 + reach * (q3 - q1), start, stop, key=scaled),
-            )
-            if narrowed == (start, stop):
-                kept = ranks[stop] - ranks[start]
-                return rounds, kept, ranks[-1] - kept, start, stop - 1
-            start, stop = narrowed
-
-    whole_units = exact.units(F.col("value")).cast("bigint").alias("units")
-    entries = F.sort_array(F.collect_list(F.struct(whole_units, "value", "copies")))
-    first, last = F.col("stretch.first"), F.col("stretch.last")
-    kept_total = F.aggregate(
-        F.slice("entries", first + 1, last - first + 1),
-        F.lit(0).cast(TOTAL),
-        lambda sum_, entry: (sum_ + entry["value"] * entry["copies"]).cast(TOTAL),
-    )
-    return (
-        counts.groupBy(*keys)
-        .agg(entries.alias("entries"))
-        .where(F.size("entries") > 0)
-        .withColumn("stretch", surviving_stretch("entries.units", "entries.copies"))
-        .select(
-            *keys,
-            "stretch.rounds",
-            "stretch.kept",
-            "stretch.removed",
-            F.get("entries", first)["value"].alias("minimum"),
-            F.get("entries", last)["value"].alias("maximum"),
-            kept_total.alias("total"),
-        )
-    )
-
-
-def _peel_in_passes(counts: DataFrame, keys: Keys) -> DataFrame:
-    """Like ``_peel_in_tasks``, for ledgers whose distinct amounts do not fit in a task."""
+    counts = stored(value_counts(ledger, keys, "amount"))
     value, copies = F.col("value"), F.col("copies")
     return (
         attach(counts, _final_bounds(counts, keys), keys)
@@ -133,7 +52,7 @@ def _final_bounds(counts: DataFrame, keys: Keys) -> DataFrame:
     remaining, settled = counts, []
     for rounds in count():
         fences = with_fences(weighted_quantiles(remaining, keys, QUARTILES | _EXTREMES))
-        bounds = cut_lineage(
+        bounds = stored(
             fences.select(
                 *keys,
                 F.lit(rounds).alias("rounds"),
@@ -146,4 +65,5 @@ def _final_bounds(counts: DataFrame, keys: Keys) -> DataFrame:
         unsettled = bounds.where(~F.col("is_settled"))
         if unsettled.isEmpty():
             return union_all(settled)
-        remaining = attach(counts, unsettled, keys).where(_in_bounds()).select(*counts.columns)
+        inside = attach(remaining, unsettled, keys).where(_in_bounds())
+        remaining = stored(inside.select(*counts.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import Keys
-from ledgerloom.skew import band_offsets, up_to_row
+from ledgerloom.skew import band_offsets, magnitude_band, up_to_row
 
 Levels = Mapping[str, Decimal]
 MEDIAN = {"median": Decimal("0.5")}
@@ -22,23 +22,11 @@ QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 # Positions between ranks are reckoned in whole hundredths.
 _STEPS = 100
 
-# Bands keep the order of the values. They are 10 wide near zero and 0.1% wide for large values,
-# so that all possible amounts fall in about 46,000 of them.
-_MAGNITUDE_BAND = "floor(signum(double(value)) * log1p(abs(double(value)) / 10000) * 1000)"
-
-
-def _values(rows: DataFrame, keys: Keys, column: str) -> DataFrame:
-    values = rows.select(*keys, F.col(column).alias("value"), F.lit(1).alias("copies"))
-    return values.where(present("value"))
-
-
-def _summed(values: DataFrame, keys: Keys) -> DataFrame:
-    return values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"))
-
 
 def value_counts(rows: DataFrame, keys: Keys, column: str) -> DataFrame:
     """Each key's distinct non-null values as ``value``, with their number of ``copies``."""
-    return _summed(_values(rows, keys, column), keys)
+    by_value = rows.where(present(column)).groupBy(*keys, F.col(column).alias("value"))
+    return by_value.agg(F.count("*").alias("copies"))
 
 
 def _weight(level: Decimal) -> str:
@@ -53,11 +41,11 @@ def _weight(level: Decimal) -> str:
 
 
 def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFrame:
-    """``quantiles`` of rows that each stand for some ``copies`` of a ``value``."""
+    """``quantiles`` from ``value_counts``."""
     if any(not 0 <= level <= 1 or level * _STEPS % 1 for level in levels.values()):
         raise ValueError("Quantile levels must be whole percentages between 0 and 1")
     contributes = " OR ".join(f"{_weight(level)} > 0" for level in levels.values())
-    band, slot = F.expr(_MAGNITUDE_BAND), F.struct(*keys, "band").alias("slot")
+    band, slot = magnitude_band("value"), F.struct(*keys, "band").alias("slot")
     copies = F.col("copies")
 
     wanted_bands = (
@@ -68,10 +56,9 @@ def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFra
     )
     through_value = F.sum(copies).over(up_to_row(["slot"], ["value"]))
     neighbours = (
-        _summed(values, keys)
-        .withColumn("band", band)
+        values.withColumn("band", band)
         .select(slot, "value", copies)
-        .join(wanted_bands.hint("shuffle_hash"), "slot")
+        .join(wanted_bands, "slot")
         .select(
             "slot.*",
             "value",
@@ -96,4 +83,4 @@ def quantiles(rows: DataFrame, keys: Keys, column: str, levels: Levels) -> DataF
     The quantile at level p lies at position p(n - 1) of the n sorted values and is interpolated
     linearly. Decimal input gives decimal quantiles without any rounding.
     """
-    return weighted_quantiles(_values(rows, keys, column), keys, levels)
+    return weighted_quantiles(value_counts(rows, keys, column), keys, levels)

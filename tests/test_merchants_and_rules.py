@@ -78,9 +78,19 @@ def test_components_of_long_paths_a_cycle_and_a_star(spark):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
-def test_a_rule_set_too_large_to_ship_matches_the_same_rows(spark, request, folder):
+def test_rules_match_as_plain_substrings(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     ledger, rules = (read_table(spark, data_dir, name) for name in ("ledger", "keyword_rules"))
-    shipped = keyword_rules.with_matching_rules(ledger, rules)
-    joined = keyword_rules.with_matching_rules(ledger, rules, max_automaton_bytes=0)
-    assert rows_of(joined, "txn_id", "rule_ids") == rows_of(shipped, "txn_id", "rule_ids")
+    usable = rules.where("rule_label IS NOT NULL").orderBy("rule_id").collect()
+
+    def matching(text):
+        return [
+            rule.rule_id
+            for rule in usable
+            if text is not None
+            and any(word in text.lower() for word in rule.keywords or () if word is not None)
+        ]
+
+    expected = [(txn_id, matching(text)) for txn_id, text in rows_of(ledger, "txn_id", "description")]
+    matched = keyword_rules.with_matching_rules(ledger, rules)
+    assert rows_of(matched, "txn_id", "rule_ids") == expected

@@ -71,7 +71,7 @@ def test_peeling_matches_brute_force(spark, request, folder):
     assert rows_of(anomalies.peel_outliers(spark, data_dir)) == expected
 
 
-def test_peeling_in_distributed_passes_gives_the_same(spark):
+def test_ledgers_settle_in_different_passes(spark):
     amounts = {
         1: [1, 2, 3, 4, 5, 6, 7, 14, 15, 900, -800, 1000],
         2: [5, 5, 5, 5, 6],
@@ -79,4 +79,4 @@ def test_peeling_in_distributed_passes_gives_the_same(spark):
     }
     expected = [(account, *peeled(values)) for account, values in amounts.items()]
     assert [passes for _, passes, *_ in expected] == [2, 1, 0]
-    assert rows_of(peel_outliers(ledger_with(spark, amounts), max_values_in_task=3)) == expected
+    assert rows_of(peel_outliers(ledger_with(spark, amounts))) == expected
