@@ -3,9 +3,7 @@
 Transactions are summed per day first, so the windows here hold one row per calendar day at most.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import exact
@@ -20,13 +18,8 @@ from ledgerloom.skew import ranked
 DEVIATIONS = 2
 
 
-def _above_baseline(
-    days: DataFrame, over_baseline: Callable[[Column], Column], deviations: int
-) -> DataFrame:
-    """The days whose ``total`` strictly exceeds the threshold that their baseline sets.
-
-    ``over_baseline`` evaluates a sum over the days that a day is measured against.
-    """
+def _above_baseline(days: DataFrame, baseline: WindowSpec, deviations: int) -> DataFrame:
+    """The days whose ``total`` strictly exceeds the threshold set by the days of their baseline."""
     count, day_total, baseline_total = map(F.col, ("baseline_days", "total", "baseline_total"))
     whole, variance = exact.units(baseline_total), F.col("scaled_variance")
     rough_variance = F.coalesce(
@@ -43,10 +36,10 @@ def _above_baseline(
     return (
         days.withColumn("square", exact.square(day_total))
         .withColumns({
-            "baseline_days": over_baseline(F.count("*")),
-            "baseline_total": over_baseline(F.sum(day_total)),
-            "squares": over_baseline(F.try_sum("square")),
-            "rough_squares": over_baseline(F.sum(F.pow(day_total, 2))),
+            "baseline_days": F.count("*").over(baseline),
+            "baseline_total": F.sum(day_total).over(baseline),
+            "squares": F.try_sum("square").over(baseline),
+            "rough_squares": F.sum(F.pow(day_total, 2)).over(baseline),
         })
         .withColumn(
             "scaled_variance", exact.product(count, F.col("squares")) - exact.product(whole, whole)
@@ -59,7 +52,7 @@ def _above_baseline(
 
 def high_days(days: DataFrame, keys: Keys = ACCOUNT, deviations: int = DEVIATIONS) -> DataFrame:
     """Of daily totals, those above their ledger's ``daily_mean`` by more than ``deviations``."""
-    return _above_baseline(days, lambda sum_: sum_.over(Window.partitionBy(*keys)), deviations)
+    return _above_baseline(days, Window.partitionBy(*keys), deviations)
 
 
 def high_spending_days(
@@ -99,19 +92,12 @@ def trailing_high_days(
     deviations: int = DEVIATIONS,
 ) -> DataFrame:
     """Expensive days judged against the preceding days only, as an alert on that day would be."""
-    by_day = Window.partitionBy(*keys).orderBy("day_number")
-    past = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    too_old = by_day.rangeBetween(Window.unboundedPreceding, -lookback_days - 1)
-
-    def over_baseline(sum_: Column) -> Column:
-        """Two running sums cost one step per day, where a sliding one starts over every day."""
-        return sum_.over(past) - F.coalesce(sum_.over(too_old), F.lit(0))
-
+    recent = Window.partitionBy(*keys).orderBy("day_number").rangeBetween(-lookback_days, -1)
     days = totals_by_day(stated_expenses(ledger), keys).withColumn(
         "day_number", F.unix_date("txn_date")
     )
     return (
-        _above_baseline(days, over_baseline, deviations)
+        _above_baseline(days, recent, deviations)
         .where(F.col("baseline_days") >= min_baseline_days)
         .select(*keys, "txn_date", F.col("total").alias("day_spend"), "baseline_days", "threshold")
     )
