@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import svg
-from ledgerloom.functions.dates import month_label
+from ledgerloom.functions.dates import month_label, month_start
 from ledgerloom.functions.logic import first_match
 from ledgerloom.operators import display
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
 from ledgerloom.skew import ranked, union_all
+from ledgerloom.workspace import stored
 
 # The name of each chart's dataset and image, and its title.
 CHART_TITLES = {
@@ -20,7 +21,10 @@ CHART_TITLES = {
 
 
 def chart_datasets(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """The points of each ledger's charts: ``chart``, ``place`` from 1, ``label`` and ``amount``."""
+    """The points of each ledger's charts: ``chart``, ``place`` from 1, ``label`` and ``amount``.
+
+    The ledger is scanned twice: for its largest expenses, and for sums that serve the other three.
+    """
 
     def points(chart: str, rows: DataFrame, label: str, amount: str) -> DataFrame:
         return rows.select(
@@ -31,13 +35,19 @@ def chart_datasets(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
             F.col(amount).cast(TOTAL).alias("amount"),
         )
 
-    months = ranked(display.expense_by_month(ledger, keys), keys, ["month_start"]).withColumn(
+    # Rows that are alike in all that these charts look at, the sign included, act as one.
+    sums = stored(
+        ledger.withColumn("txn_date", month_start("txn_date"))
+        .groupBy(*keys, "txn_type", "txn_date", "category", (F.col("amount") >= 0).alias("sign"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    months = ranked(display.expense_by_month(sums, keys), keys, ["month_start"]).withColumn(
         "month", month_label(F.col("month_start"))
     )
-    types = ranked(display.totals_by_type(ledger, keys), keys, ["shown_type"])
+    types = ranked(display.totals_by_type(sums, keys), keys, ["shown_type"])
     return union_all([
         points(
-            "spending_by_category", display.expense_by_category(ledger, keys), "category", "spend"
+            "spending_by_category", display.expense_by_category(sums, keys), "category", "spend"
         ),
         points("spending_over_time", months, "month", "spend"),
         points("top_expenses", display.top_expenses(ledger, keys), "description", "spend"),

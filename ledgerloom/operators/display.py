@@ -3,7 +3,7 @@
 A ledger in which no row states a type gets its types from the signs of the amounts. In any other
 ledger a row without a type stays without one. Which case applies is a fact about the whole ledger,
 so the aggregates here first reduce stated and guessed rows side by side and then decide on the
-reduced rows. That takes one scan and no join.
+reduced rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.ledger import total, type_by_sign
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import ACCOUNT, Keys
-from ledgerloom.skew import attach, ranked
+from ledgerloom.skew import attach, ranked, ranked_by_amount
 
 
 def _shown(shown_type: Column) -> dict[str, Column]:
@@ -24,15 +24,18 @@ def _shown(shown_type: Column) -> dict[str, Column]:
     }
 
 
+def _untyped(ledger: DataFrame, keys: Keys) -> DataFrame:
+    return ledger.groupBy(*keys).agg((F.count("txn_type") == 0).alias("untyped"))
+
+
 def display_ledger(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Add ``shown_type``, ``shown_amount`` and ``is_expense`` to every row.
 
     Only the rows without a type depend on the rest of their ledger, so only they are shuffled.
     """
     stated = ledger.where(present("txn_type")).withColumns(_shown(F.lower("txn_type")))
-    ledgers = ledger.groupBy(*keys).agg((F.count("txn_type") == 0).alias("untyped"))
     unstated = (
-        attach(ledger.where(F.col("txn_type").isNull()), ledgers, keys)
+        attach(ledger.where(F.col("txn_type").isNull()), _untyped(ledger, keys), keys)
         .withColumns(_shown(F.when(F.col("untyped"), type_by_sign())))
         .drop("untyped")
     )
@@ -61,24 +64,31 @@ def _drop_needless_guesses(reduced: DataFrame, keys: Keys) -> DataFrame:
 
 
 def _spend_by(ledger: DataFrame, keys: Keys, name: str, dimension: Column) -> DataFrame:
-    sums = (
+    """Stated and guessed spend per dimension; what is no expense falls under null."""
+    return (
         _with_guesses(ledger)
         .groupBy(*keys, "guessed", F.when(F.col("is_expense"), dimension).alias(name))
         .agg(total("shown_amount").alias("spend"))
     )
-    return _drop_needless_guesses(sums, keys).where(present(name)).select(*keys, name, "spend")
 
 
 def expense_by_category(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """What each ledger spent per category, placed largest first."""
-    spend = _spend_by(ledger, keys, "category", F.col("category"))
-    placed = ranked(spend, keys, [F.desc("spend"), "category"])
-    return placed.select(*keys, "category", "place", "spend")
+    """What each ledger spent per category, placed largest first.
+
+    Any text may serve as a category, so here a ledger's reduced rows never meet in one task.
+    """
+    sums = attach(_spend_by(ledger, keys, "category", F.col("category")), _untyped(ledger, keys), keys)
+    spend = sums.where(present("category") & (F.col("guessed") == F.col("untyped")))
+    return ranked_by_amount(spend, keys, "spend", "category").select(
+        *keys, "category", "place", "spend"
+    )
 
 
 def expense_by_month(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """What each ledger spent in every month that has an expense."""
-    return _spend_by(ledger, keys, "month_start", month_start("txn_date"))
+    sums = _spend_by(ledger, keys, "month_start", month_start("txn_date"))
+    months = _drop_needless_guesses(sums, keys).where(present("month_start"))
+    return months.select(*keys, "month_start", "spend")
 
 
 def totals_by_type(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:

@@ -23,15 +23,18 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_label
-from ledgerloom.functions.logic import first_match
-from ledgerloom.operators import totals, trends
+from ledgerloom.functions import exact
+from ledgerloom.functions.dates import month_label, month_start
+from ledgerloom.functions.ledger import total
+from ledgerloom.functions.logic import first_match, present
+from ledgerloom.operators import trends
 from ledgerloom.operators.high_days import high_spending_days
-from ledgerloom.operators.outliers import amount_outliers, exact_fences
-from ledgerloom.operators.quantiles import MEDIAN
-from ledgerloom.operators.recurrence import recurring_transactions
+from ledgerloom.operators.outliers import amount_outliers, with_fences
+from ledgerloom.operators.quantiles import MEDIAN, QUARTILES, weighted_quantiles
+from ledgerloom.operators.recurrence import largest_series, series_profiles
 from ledgerloom.schemas import ACCOUNT, Keys
-from ledgerloom.skew import attach, ranked, union_all
+from ledgerloom.skew import attach, ranked, ranked_by_amount, union_all
+from ledgerloom.workspace import stored, stored_together
 
 STATISTICS = ("transactions", "total", "mean", "median", "minimum", "maximum", "std_dev")
 CASH_FLOW = ("expenses", "income", "net")
@@ -66,16 +69,45 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def _summary(ledger: DataFrame, keys: Keys, medians: DataFrame) -> DataFrame:
+def _reduced(ledger: DataFrame, keys: Keys) -> list[DataFrame]:
+    """What the sections share: sums by day and category, series, and counts by amount."""
+    days = ledger.groupBy(*keys, "txn_date", "category").agg(
+        total("amount").alias("amount"), F.count("amount").alias("amounts")
+    )
+    series = series_profiles(ledger, keys).select(
+        *keys, "merchant", "occurrences", "amounts", "mean_amount", "frequency",
+        F.coalesce("total", F.lit(0)).alias("total"),
+        (F.col("is_steady") & F.col("is_regular")).alias("recurs"),
+    )
+    values = ledger.groupBy(*keys, F.col("amount").alias("value")).agg(F.count("*").alias("copies"))
+    return stored_together(days, series, values)
+
+
+def _summary(values: DataFrame, keys: Keys, medians: DataFrame) -> DataFrame:
     """The statistics in long form. Cash flow applies only where some amount is negative."""
-    stats = ledger.groupBy(*keys).agg(*totals.moments(), *totals.flows())
+    value, copies = F.col("value"), F.col("copies")
+    amounts = F.sum(F.when(present("value"), copies))
+    # The median lies within a deviation of the mean, so squares around it lose no precision.
+    offset = (value - F.col("median")).cast("double")
+    squares = F.sum(copies * offset * offset) - F.pow(F.sum(copies * offset), 2) / amounts
+    stats = attach(values, medians.select(*keys, "median"), keys).groupBy(*keys).agg(
+        F.coalesce(F.sum(copies), F.lit(0)).alias("transactions"),
+        total(value * copies).alias("total"),
+        exact.mean(total(value * copies), amounts).alias("mean"),
+        F.first("median").alias("median"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+        F.sqrt(F.try_divide(squares, amounts - 1)).alias("std_dev"),
+        total(F.when(value < 0, -value * copies)).alias("expenses"),
+        total(F.when(value > 0, value * copies)).alias("income"),
+        total(value * copies).alias("net"),
+    )
     entries = ", ".join(
         f"{place}, '{name}', double({name})"
         for place, name in enumerate(STATISTICS + CASH_FLOW, start=1)
     )
     return (
-        attach(stats, medians.select(*keys, "median"), keys)
-        .selectExpr(
+        stats.selectExpr(
             *keys,
             "expenses",
             f"stack({len(STATISTICS + CASH_FLOW)}, {entries}) AS (place, label, figure)",
@@ -87,7 +119,8 @@ def _summary(ledger: DataFrame, keys: Keys, medians: DataFrame) -> DataFrame:
 def findings(ledger: DataFrame, keys: Keys = ACCOUNT, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Every ledger's summary, trend, growth, breakdowns, recurring charges and anomalies.
 
-    Each section reads the few columns it needs, so cache a ledger that is not a columnar table.
+    The ledger is scanned four times: for three aggregates, which are stored in the shared folder,
+    and for the rows that are outliers.
     """
 
     def section(name: str, rows: DataFrame, **sources: str) -> DataFrame:
@@ -100,35 +133,41 @@ def findings(ledger: DataFrame, keys: Keys = ACCOUNT, limits: Limits = DEFAULT_L
             ),
         )
 
-    fences = exact_fences(ledger, keys, also=MEDIAN)
-    months = ranked(totals.totals_by_month(ledger, keys), keys, ["month_start"])
+    def totals_by(dimension: Column) -> DataFrame:
+        named = days.withColumn("label", dimension).where(present("label"))
+        return named.groupBy(*keys, "label").agg(
+            total("amount").alias("total"), F.sum("amounts").alias("amounts")
+        )
+
+    days, series, values = _reduced(ledger, keys)
+    levels = QUARTILES | MEDIAN
+    fences = stored(with_fences(weighted_quantiles(values.where(present("value")), keys, levels)))
+    categories = ranked_by_amount(totals_by(F.col("category")), keys, "total", "label")
+    merchants = ranked(series, keys, [F.desc("total"), "merchant"], limits.merchant)
+    months = ranked(totals_by(month_start("txn_date")), keys, ["label"])
     sums = {"figure": "total", "tally": "amounts"}
     return union_all([
-        section("summary", _summary(ledger, keys, fences), label="label", figure="figure"),
+        section("summary", _summary(values, keys, fences), label="label", figure="figure"),
         section(
             "trend",
-            trends.spending_trend(ledger, keys),
+            trends.spending_trend(days, keys),
             place="1", label="direction", figure="change_pct", tally="months",
         ),
         section(
             "growth",
-            trends.category_growth(ledger, keys, limits.growth),
+            trends.category_growth(days, keys, limits.growth),
             label="category", figure="growth_pct", context="last_total",
         ),
-        section("category", totals.totals_by_category(ledger, keys), label="category", **sums),
-        section(
-            "merchant", totals.top_merchants(
-                ledger, keys, limits.merchant
-            ), label="merchant", **sums
-        ),
+        section("category", categories, label="label", **sums),
+        section("merchant", merchants, label="merchant", **sums),
         section(
             "month",
-            months.withColumn("month", month_label(F.col("month_start"))),
-            label="month", day="month_start", **sums,
+            months.withColumn("month", month_label(F.col("label"))),
+            label="month", day="label", **sums,
         ),
         section(
             "recurring",
-            recurring_transactions(ledger, keys, limits.recurring),
+            largest_series(series.where("recurs"), keys, limits.recurring, "merchant"),
             label="merchant", figure="mean_amount", tally="occurrences", detail="frequency",
         ),
         section(
@@ -138,7 +177,7 @@ def findings(ledger: DataFrame, keys: Keys = ACCOUNT, limits: Limits = DEFAULT_L
         ),
         section(
             "high_day",
-            high_spending_days(ledger, keys, limits.high_day),
+            high_spending_days(days, keys, limits.high_day),
             label="txn_date", figure="total", day="txn_date", context="daily_mean",
         ),
     ])

@@ -158,6 +158,11 @@ def recurring_transactions(
     ledger: DataFrame, keys: Keys = ACCOUNT, k: int | None = 15, rule: RecurrenceRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each ledger's ``k`` recurring series with the largest mean amounts."""
+    return largest_series(recurring_series(ledger, keys, rule), keys, k, rule.by)
+
+
+def largest_series(series: DataFrame, keys: Keys, k: int | None, by: str) -> DataFrame:
+    """Of ``series_profiles``, each ledger's ``k`` with the largest mean amounts."""
     mean = exact.fraction_order(exact.units(F.col("total")), F.col("occurrences"))
-    placed = ranked(recurring_series(ledger, keys, rule), keys, [mean.desc(), rule.by], k)
-    return placed.select(*keys, "place", rule.by, "mean_amount", "occurrences", "frequency")
+    placed = ranked(series, keys, [mean.desc(), by], k)
+    return placed.select(*keys, "place", by, "mean_amount", "occurrences", "frequency")

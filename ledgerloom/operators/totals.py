@@ -11,7 +11,7 @@ from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.quantiles import MEDIAN, quantiles
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
-from ledgerloom.skew import attach, ranked
+from ledgerloom.skew import attach, ranked, ranked_by_amount
 
 
 def totals_by(ledger: DataFrame, keys: Keys, *dimensions: str) -> DataFrame:
@@ -74,7 +74,7 @@ def cash_flow(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
 
 def totals_by_category(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """Every category of each ledger, placed by its total, largest first."""
-    placed = ranked(totals_by(ledger, keys, "category"), keys, [F.desc("total"), "category"])
+    placed = ranked_by_amount(totals_by(ledger, keys, "category"), keys, "total", "category")
     return placed.select(*keys, "category", "place", "total", "amounts")
 
 
