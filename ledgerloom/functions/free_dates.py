@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import MONTH_NAMES, month_number
-from ledgerloom.functions.logic import first_match
+from ledgerloom.functions.logic import first_match, once
 from ledgerloom.functions.text import matches, whole_cell
 
 _CLOCK_TIME = (
     r"(?i)(?<!\d)\d\d?(?::\d\d){1,2}(?:\.\d+)?(?:\s*[ap]\.?m\b)?"
     r"(?:\s*(?:z\b|(?:utc|gmt)?[+-]\d\d:?\d\d\b))?"
-    r"|(?<!\d)\d\d?\s*[ap]\.?m\b"
+    r"|(?<![\d.])\d\d?(?:\.\d\d)?\s*(?:[ap]\.?m|o'clock)\b"
+    r"|(?<!\d)\d\d?\s?h(?:\s?\d\d)?\b"
+    r"|(?<=\d{4})(?:,?\s++(?:at\s++)?)(?:[01]?\d|2[0-3])\.[0-5]\d(?![\d.])"
     r"|(?<=\d{8})t?\d{4}(?:\d\d)?(?:z|[+-]\d{4})?(?!\d)"
 )
 _MONTH_WORD = r"(?i)(?<!\p{{L}})(?:{}|sept)(?!\p{{L}})".format(
@@ -20,23 +22,76 @@ _MONTH_WORD = r"(?i)(?<!\p{{L}})(?:{}|sept)(?!\p{{L}})".format(
 )
 _RUN_TOGETHER = r"\A(\D*+)(\d{4}|\d\d)(\d\d)(\d\d)(\D*+)\z"
 
+_UNITS = "first second third fourth fifth sixth seventh eighth ninth".split()
+_DAY_WORDS = (
+    *_UNITS,
+    *"tenth eleventh twelfth thirteenth fourteenth fifteenth".split(),
+    *"sixteenth seventeenth eighteenth nineteenth twentieth".split(),
+    *(f"twenty{unit}" for unit in _UNITS),
+    "thirtieth",
+    *(f"thirty{unit}" for unit in _UNITS),
+)
+_DAY_WORD = r"(?i)(?<!\p{{L}})(?:(?:twenty|thirty)[ -]?)?(?:{})(?!\p{{L}})".format(
+    "|".join(_DAY_WORDS)
+)
+
+# Repairs read two-digit years as 1975 to 2074.
+_MIDDLE_OF_CENTURY = date(2025, 1, 1)
+
+# Three numbers with one kind of separator, or a timestamp in one piece. A weekday may go before.
+_WEEKDAY = r"(?i:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+[.,]?\s*+)?"
+_FIGURES_ONLY = whole_cell(
+    rf"{_WEEKDAY}(?:\d\d?([-/.])\d\d?\1(?:\d\d){{1,2}}|\d{{4}}([-/. ])\d\d?\2\d\d?"
+    r"|\d\d?(\.? )\d\d?\3\d{4}|\d{8})[T.,]?"
+)
+_TWO_NUMBERS_FIRST = rf"(?U)\A\s*+{_WEEKDAY}([0-9][0-9]?)[-/. ]++([0-9][0-9]?)[-/. ]++[0-9]{{2}}"
+
 
 def date_parts(cell: Column) -> Column:
-    """What is left of a cell without clock time and filler: its named month and its numbers."""
+    """What is left of a cell without clock time and filler: its named month and its numbers.
+
+    A day written as a word comes first among the numbers. ``is_bare_month`` marks a cell that holds
+    nothing but a month and a number.
+    """
     text = F.regexp_replace(cell, _CLOCK_TIME, " ")
+    day_word = F.lower(F.translate(F.regexp_extract(cell, _DAY_WORD, 0), " -", ""))
+    spelled = F.find_in_set(day_word, F.lit(",".join(_DAY_WORDS))).cast("string")
+    figures = matches(F.regexp_replace(text, _RUN_TOGETHER, "$2 $3 $4"), r"\d++")
+    bare = rf"\d++[-/]\d++|{_MONTH_WORD}\W*+\d++|\d++\W*+{_MONTH_WORD}"
     return F.struct(
-        month_number(F.regexp_extract(text, _MONTH_WORD, 0)).alias("month"),
-        matches(F.regexp_replace(text, _RUN_TOGETHER, "$2 $3 $4"), r"\d++").alias("numbers"),
-        cell.rlike(whole_cell(r"\d++[-/]\d++")).alias("is_bare_pair"),
+        month_number(F.regexp_extract(cell, _MONTH_WORD, 0)).alias("month"),
+        F.concat(F.array_remove(F.array(spelled), "0"), figures).alias("numbers"),
+        cell.rlike(whole_cell(bare)).alias("is_bare_month"),
     )
 
 
+def parse_unmistakable_date(cell: Column) -> Column:
+    """The day of a cell that leaves no doubt about giving day, month and year; else null.
+
+    It either names its month or holds nothing but the three numbers, which are read month first
+    where possible. So no amount, serial number or incomplete date passes for one.
+    """
+    in_figures = F.regexp_replace(cell, _CLOCK_TIME, " ").rlike(_FIGURES_ONLY)
+    year_first = numbers_before_any_year(cell)[0] > 31
+    is_candidate = cell.rlike(r"\d\d") & (
+        cell.rlike(_MONTH_WORD) | (in_figures & ~F.coalesce(year_first, F.lit(False)))
+    )
+    complete = date_parts(cell).withField("is_bare_month", F.lit(False))
+    return F.when(is_candidate, once(complete, lambda p: date_from_parts(p, _MIDDLE_OF_CENTURY)))
+
+
+def numbers_before_any_year(cell: Column) -> tuple[Column, Column]:
+    """The two numbers of a date that is written as those and then a year; else nulls."""
+    first, second = (F.regexp_extract(cell, _TWO_NUMBERS_FIRST, n).try_cast("int") for n in (1, 2))
+    return first, second
+
+
 def date_from_parts(parts: Column, today: date) -> Column:
     """The first reading of ``date_parts`` that names a real day, else null.
 
     Month first is tried before day first, and the year comes first only where that number cannot
     be a day. A two-digit year is the one within fifty years of ``today``. A month and a four-digit
-    year mean that month's first day. A missing year is never made up.
+    year with nothing else mean that month's first day. A missing year is never made up.
     """
     named, numbers = parts["month"], parts["numbers"]
     earliest_year = today.year - 50
@@ -53,15 +108,16 @@ def date_from_parts(parts: Column, today: date) -> Column:
     a, b, c = (F.get(numbers, index) for index in range(3))
     year_a, year_b, year_c = (F.get(F.transform(numbers, year), index) for index in range(3))
     year_a = F.when(a.try_cast("int") > 31, year_a)
-    is_pair = parts["is_bare_pair"]
+    is_bare = parts["is_bare_month"]
     one, count = F.lit(1), F.size(numbers)
     in_words = first_match([
         (count == 2, F.coalesce(day(year_b, named, a), day(year_a, named, b))),
-        ((count == 1) & (F.length(a) == 4), day(year_a, named, one)),
+        (is_bare & (F.length(a) == 4), day(year_a, named, one)),
     ])
+    orders = [(year_c, a, b), (year_c, b, a), (year_a, b, c), (year_a, c, b)]
     in_figures = first_match([
-        (count == 3, F.coalesce(day(year_c, a, b), day(year_c, b, a), day(year_a, b, c))),
-        (is_pair & (F.length(a) == 4), day(year_a, b, one)),
-        (is_pair & (F.length(b) == 4), day(year_b, a, one)),
+        (count == 3, F.coalesce(*(day(*order) for order in orders))),
+        (is_bare & (F.length(a) == 4), day(year_a, b, one)),
+        (is_bare & (F.length(b) == 4), day(year_b, a, one)),
     ])
     return F.when(named > 0, in_words).otherwise(in_figures)

@@ -85,6 +85,12 @@ def test_free_form_dates_make_nothing_up(spark):
         "25/12/23": date(2023, 12, 25),
         "Sept 1st, 2024": date(2024, 9, 1),
         "March 2024": date(2024, 3, 1),
+        "2024 31 12": date(2024, 12, 31),
+        "the twenty-first of May 2024": date(2024, 5, 21),
+        **dict.fromkeys(
+            ["March fifth, 2024", "5 March 2024 14h30", "5 March 2024 14.30"], date(2024, 3, 5)
+        ),
+        **dict.fromkeys(["March umpteenth, 2024", "late March 2024", "thirty-second of May 2024"]),
         **dict.fromkeys([None, "", "--", "pending", "see note", "March 5", "1234", "2023-02-29"]),
         **dict.fromkeys(["31 of April, 2024", "29 Feb 23", "30/02/23", "maybe 5 2024", "12.50"]),
     }
