@@ -36,9 +36,14 @@ def leftmost_number(cells: Column) -> Column:
     return F.get(F.array_compact(F.transform(cells, parse_number)), 0)
 
 
+def exact_difference(credit: Column, debit: Column) -> Column:
+    """Credit minus debit, a null side counting 0. It has one digit more than money has."""
+    return F.coalesce(credit, zero()) - F.coalesce(debit, zero())
+
+
 def credit_minus_debit(credit: Column, debit: Column) -> Column:
-    """The difference of two amounts, a null side counting 0; null if it is too large."""
-    return (F.coalesce(credit, zero()) - F.coalesce(debit, zero())).try_cast(MONEY)
+    """The ``exact_difference`` as money; null if it is too large for that."""
+    return exact_difference(credit, debit).try_cast(MONEY)
 
 
 def parse_formatted_amount(cell: Column) -> Column:

@@ -16,7 +16,7 @@ from ledgerloom.functions.fields import MerchantRule
 from ledgerloom.functions.free_dates import date_from_parts, date_parts
 from ledgerloom.functions.logic import any_of, first_match, present
 from ledgerloom.functions.numbers import (
-    credit_minus_debit,
+    exact_difference,
     leftmost_number,
     parse_formatted_amount,
     parse_number,
@@ -92,7 +92,7 @@ def normalize_amounts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("from_column", amount).select(
         "row_id",
         "from_column",
-        credit_minus_debit(credit, debit).alias("credit_minus_debit"),
+        exact_difference(credit, debit).alias("credit_minus_debit"),
         F.coalesce("from_column", last_resort, zero()).alias("with_fallback"),
     )
 

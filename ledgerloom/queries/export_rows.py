@@ -85,7 +85,8 @@ def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_AMOUNTS_SQL = f"""
 SELECT row_id, {sql.number("amount")} AS from_column,
-       {sql.difference(sql.number("credit"), sql.number("debit"))} AS credit_minus_debit,
+       (coalesce({sql.number("credit")}, 0)::DECIMAL(19, 4) - coalesce({sql.number("debit")}, 0))
+           ::DECIMAL(19, 4) AS credit_minus_debit,
        {_ANY_NUMBER} AS with_fallback
 FROM export_rows"""
 
