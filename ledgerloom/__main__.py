@@ -26,9 +26,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         action="store_true",
         help="infer columns from whole files and quarantine rows without a readable date or amount",
     )
-    parser.add_argument(
-        "--multiline", action="store_true", help="let quoted cells hold line breaks"
-    )
     parser.add_argument(
         "--documents",
         action=argparse.BooleanOptionalAction,

@@ -14,8 +14,11 @@ from ledgerloom.vocabulary import MISSING_CELLS
 DELIMITERS = (";", ",", "\t", "|")
 BYTE_ORDER_MARK = "\ufeff"
 
-# One cell and the delimiter after it, with D standing for the delimiter.
-_CELL = r'("(?:[^"]++|"")*+"(?=[D])|[^D]*+)[D]'
+# The inside of a quoted cell; one cell with the delimiter after it; and a line that stops within
+# quotes. D stands for the delimiter.
+_INSIDE = r'(?:[^"]++|"")*+'
+_CELL = rf'((?:"{_INSIDE}")?+[^D]*+)[D]'
+_LEFT_OPEN = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^D]*+[D])*+"{_INSIDE}\z'
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -30,9 +33,23 @@ def detect_delimiter(header: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    is_wrapped = cell.rlike(r'(?s)\A".*"\z')
-    return F.when(is_wrapped, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """What the quotes hold, and then any text after the closing one as it is written."""
+    wrapped = rf'(?s)\A"({_INSIDE})"(.*+)'
+    inside, rest = (F.regexp_extract(cell, wrapped, group) for group in (1, 2))
+    opened = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    return F.when(cell.startswith('"') & cell.rlike(wrapped), opened).otherwise(cell)
+
+
+def ends_inside_cell(line: Column, delimiters: Column) -> Column:
+    """Whether a line that begins a record opens a quoted cell and does not close it."""
+    return F.rlike(line, F.replace(F.lit(_LEFT_OPEN), F.lit("D"), delimiters))
+
+
+def join_cells(cells: Column, delimiter: Column) -> Column:
+    """A line that ``split_line`` takes apart into these cells, each of them quoted."""
+    quote = F.lit('"')
+    quoted = F.transform(cells, lambda c: F.concat(quote, F.replace(c, quote, F.lit('""')), quote))
+    return F.call_function("array_join", quoted, delimiter)
 
 
 def split_line(line: Column, delimiter: Column) -> Column:

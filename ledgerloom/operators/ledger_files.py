@@ -17,13 +17,20 @@ RECORD_SCHEMA = "struct<{}>".format(", ".join(f"{key}: variant" for key in JSON_
 LEDGER_FILE = ("ledger_file_id",)
 VALID = "valid"
 
+# The parser would round a number with an exponent to a double. An amount written that way is
+# therefore wrapped, as text, in an object with this key.
+_EXACT = "exact_number"
+_AMOUNT_WITH_EXPONENT = r'"amount"\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?+[eE][+-]?\d++)'
+
 
 def _with_records(files: DataFrame) -> DataFrame:
     """Add the ``raw`` records of each body, or else the ``defect`` for which it has none."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.regexp_replace("body", _AMOUNT_WITH_EXPONENT, f'"amount":{{"{_EXACT}":"$1"}}')
     # The parser stops after one value. Making the body the first of two elements exposes any text
     # that trails it, because the second element, a fingerprint, is then not found.
     fingerprint = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), fingerprint, F.lit("]"))
+    wrapped = F.concat(F.lit("["), body, F.lit(","), fingerprint, F.lit("]"))
     is_one_value = F.try_variant_get("json", "$[1]", "bigint").eqNullSafe(fingerprint)
     defect = (
         F.when(F.isnull("body"), "missing")
@@ -41,8 +48,9 @@ def _with_records(files: DataFrame) -> DataFrame:
 
 def _typed(record: Column) -> Column:
     values = {name: record[key].try_cast("string") for name, key in JSON_KEYS.items()}
+    wrapped = F.try_variant_get(record["amount"], f"$.{_EXACT}", "string")
     values["txn_date"] = parse_date(values["txn_date"])
-    values["amount"] = parse_number(values["amount"])
+    values["amount"] = parse_number(F.coalesce(wrapped, values["amount"]))
     return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
@@ -68,7 +76,7 @@ def parse_ledger_files(files: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``missing``, ``malformed``, ``not_array``, ``empty``,
     ``incomplete`` (see ``missing_fields``) and ``valid``. The other added columns are null unless
     there are records. A date or amount that cannot be read becomes null and is counted as bad.
-    An object that gives a key twice makes its file malformed.
+    Where an object gives a key twice the last one counts; the session is set to allow that.
     """
     missing = F.array_except(F.lit([JSON_KEYS[name] for name in REQUIRED_FIELDS]), "fields")
     status = F.coalesce("defect", F.when(F.size(missing) > 0, "incomplete"), F.lit(VALID))

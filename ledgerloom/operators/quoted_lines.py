@@ -1,52 +1,162 @@
 """Putting together records whose quoted cells hold line breaks.
 
-Spark's ``multiLine`` option has one task read a whole file. Here a line continues a record if an
-odd number of quotes precedes it in its file, which is a running total and so splits into bands.
+A quote opens a cell only as its first character. Inside, two quotes are one and a lone quote closes
+the cell; any other quote is ordinary text.
+
+Spark's ``multiLine`` option has one task read a whole file. Here each line is tried both ways, as
+if it began outside and inside a cell. It then either settles the state, keeps it or flips it, so
+the state after any line follows from running totals, and those split into bands.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.layouts import with_bands
+from ledgerloom.functions.cells import (
+    BYTE_ORDER_MARK,
+    DELIMITERS,
+    ends_inside_cell,
+    join_cells,
+    split_line,
+    without_byte_order_mark,
+)
+from ledgerloom.functions.logic import any_of, present
+from ledgerloom.operators.layouts import headers, with_bands
 from ledgerloom.schemas import FILE
-from ledgerloom.skew import band_offsets, up_to_row
+from ledgerloom.skew import attach, up_to_row
+from ledgerloom.workspace import stored
 
-MAX_RECORD_LINES = 100
 _BAND = ["file_id", "band"]
+_LINE = [*_BAND, "line_no", "line_text"]
+
 
+@dataclass(frozen=True)
+class Records:
+    """``lines`` with a whole record in each, and the files that were ``cut_off`` inside a cell."""
 
-def join_quoted_lines(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """The same files with one whole record in every ``line_text``.
+    lines: DataFrame
+    cut_off: DataFrame
 
-    A quote that is still open after ``max_record_lines`` is taken for a stray one, and the lines
-    from there on stay records of their own.
+
+def join_quoted_lines(lines: DataFrame) -> Records:
+    """Join the lines of each record, however many. A file that is cut off gives no records.
+
+    Lines are joined by their ``ending``, or by a line feed if there is no such column. Files in
+    which no line leaves a cell open are passed on without a shuffle.
     """
-    earlier_bands = Window.partitionBy("file_id").orderBy("band")
-    earlier_bands = earlier_bands.rowsBetween(Window.unboundedPreceding, -1)
-    in_band = up_to_row(_BAND, ["line_no"])
-    quotes, position, start = F.col("quotes"), F.col("position"), F.col("start")
-
-    counted = with_bands(lines).withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
-    offsets = band_offsets(counted, FILE, quotes, F.count("*").alias("lines")).select(
-        *_BAND, "before_band", F.sum("lines").over(earlier_bands).alias("lines_before")
-    )
-    opens_record = (F.col("before_band") + F.sum(quotes).over(in_band) - quotes) % 2 == 0
-    marked = (
-        counted.join(offsets.hint("shuffle_hash"), _BAND)
-        .withColumn("position", F.coalesce("lines_before", F.lit(0)) + F.row_number().over(in_band))
-        .withColumn("start", F.when(opens_record, position))
+    lines = with_bands(lines)
+    if "ending" not in lines.columns:
+        lines = lines.withColumn("ending", F.lit("\n"))
+    doubtful = lines.where(_may_leave_open()).select(*FILE)
+    if doubtful.isEmpty():
+        return Records(lines.select(*_LINE), doubtful.limit(0))
+
+    doubtful = stored(doubtful.distinct())
+    own = stored(attach(lines, doubtful, FILE, "left_semi"))
+    starts = own.where(F.trim("line_text") != "").groupBy(*FILE).agg(F.min(_place()).alias("start"))
+    # Quotes in a header wrap whole cells, so its end is found before its delimiter is known.
+    tentative = _with_ends(own, starts.withColumn("delimiter", F.lit("".join(DELIMITERS))))
+    layouts = headers(_joined(tentative)).select(*FILE, "delimiter")
+    ended = stored(_with_ends(own, stored(starts.join(layouts, "file_id", "left"))))
+    cut_off = stored(ended.where(F.isnull("end")).select(*FILE).distinct())
+    plain = attach(lines, doubtful, FILE, "left_anti").select(*_LINE)
+    joined = stored(_joined(attach(ended, cut_off, FILE, "left_anti")))
+    return Records(plain.unionByName(joined), cut_off)
+
+
+def self_contained(records: DataFrame) -> DataFrame:
+    """Quote anew the records that would not read back as one from a file; their cells stay."""
+    line, delimiter = F.col("line_text"), F.col("delimiter")
+    is_unsafe = _may_leave_open() | line.contains("\n") | line.contains("\r")
+    unsafe = records.where(is_unsafe)
+    if unsafe.isEmpty():
+        return records
+    bare = without_byte_order_mark(line)
+    is_marked_header = (bare != line) & (split_line(bare, delimiter) == F.col("column_names"))
+    requoted = F.when(
+        is_marked_header,
+        F.concat(F.lit(BYTE_ORDER_MARK), join_cells(F.col("column_names"), delimiter)),
+    ).otherwise(join_cells(split_line(line, delimiter), delimiter))
+    mended = attach(unsafe, headers(records), FILE).withColumn("line_text", requoted)
+    return records.where(~is_unsafe).unionByName(mended.select(*records.columns))
+
+
+def _may_leave_open() -> Column:
+    """Whether a line leaves a cell open under any of the delimiters, as a header or otherwise."""
+
+    def under_any(text: Column) -> Column:
+        return any_of(ends_inside_cell(text, F.lit(mark)) for mark in DELIMITERS)
+
+    line = F.col("line_text")
+    as_header = line.startswith(BYTE_ORDER_MARK) & under_any(without_byte_order_mark(line))
+    return line.contains('"') & (under_any(line) | as_header)
+
+
+def _place() -> Column:
+    return F.struct("band", "line_no")
+
+
+def _inside_after(window: WindowSpec, starts_inside: bool) -> Column:
+    """The state after a row, from what each row leaves ``from_outside`` and ``from_inside``."""
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    flips = F.count_if(from_outside & ~from_inside).over(window)
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
+    last_settled = F.last(settled, ignorenulls=True).over(window)
+    return (F.coalesce(last_settled, F.lit(int(starts_inside))) + flips) % 2 == 1
+
+
+def _with_ends(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the place at which each line's record has its ``end``; null if it never ends."""
+    line = F.col("line_text")
+    line = F.when(_place() == F.col("start"), without_byte_order_mark(line)).otherwise(line)
+    delimiter, in_band = F.coalesce("delimiter", F.lit(",")), up_to_row(_BAND, ["line_no"])
+    tried = (
+        attach(lines, files, FILE)
+        .withColumns({
+            "from_outside": ends_inside_cell(line, delimiter),
+            "from_inside": ends_inside_cell(F.concat(F.lit('"'), line), delimiter),
+        })
+        .select(
+            *lines.columns,
+            _inside_after(in_band, False).alias("from_outside"),
+            _inside_after(in_band, True).alias("from_inside"),
+        )
     )
 
-    carried = (
-        marked.groupBy(*_BAND)
-        .agg(F.max(start).alias("start"))
-        .select(*_BAND, F.max(start).over(earlier_bands).alias("earlier_start"))
+    states = ("from_outside", "from_inside")
+    entered_inside = F.lag("left_inside", 1, False).over(Window.partitionBy(*FILE).orderBy("band"))
+
+    def as_entered(prefix: str) -> Column:
+        return F.when(F.col("entered_inside"), F.col(f"{prefix}from_inside")).otherwise(
+            F.col(f"{prefix}from_outside")
+        )
+
+    bands = (
+        tried.groupBy(*_BAND)
+        .agg(
+            *(F.max_by(state, "line_no").alias(state) for state in states),
+            *(F.min(F.when(~F.col(state), _place())).alias(f"end_{state}") for state in states),
+        )
+        .withColumn("left_inside", _inside_after(up_to_row(FILE, ["band"]), False))
+        .withColumn("entered_inside", entered_inside)
+        .withColumn("first_end", as_entered("end_"))
     )
-    record = F.when(position - start < max_record_lines, start).otherwise(position)
-    pieces = F.sort_array(F.collect_list(F.struct(position, "line_text")))["line_text"]
+    later_bands = Window.partitionBy(*FILE).orderBy(F.desc("band"))
+    later_end = F.min("first_end").over(later_bands.rowsBetween(Window.unboundedPreceding, -1))
+    own_end = F.min(F.when(~as_entered(""), _place())).over(up_to_row(_BAND, [F.desc("line_no")]))
+    return tried.join(
+        bands.select(*_BAND, "entered_inside", later_end.alias("later_end")), _BAND
+    ).select(*lines.columns, F.coalesce(own_end, "later_end").alias("end"))
+
+
+def _joined(ended: DataFrame) -> DataFrame:
+    """One line per record that ends, numbered like the last of its lines."""
+    piece = F.concat_ws("", "line_text", F.when(_place() != F.col("end"), F.col("ending")))
+    pieces = F.sort_array(F.collect_list(F.struct("band", "line_no", piece.alias("piece"))))
     return (
-        marked.join(carried.hint("shuffle_hash"), _BAND)
-        .withColumn("start", F.coalesce(F.max(start).over(in_band), "earlier_start"))
-        .groupBy("file_id", record.alias("line_no"))
-        .agg(F.array_join(pieces, "\n").alias("line_text"))
+        ended.where(present("end"))
+        .groupBy("file_id", "end")
+        .agg(F.array_join(pieces["piece"], "").alias("line_text"))
+        .select("file_id", "end.*", "line_text")
     )

@@ -10,16 +10,14 @@ from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.charts import chart_datasets
 from ledgerloom.operators.findings import findings, headlines
-from ledgerloom.operators.quoted_lines import join_quoted_lines
 from ledgerloom.operators.spending import total_of_type
 from ledgerloom.plans.imports import accepted_rows, import_statements, import_with_quarantine
 from ledgerloom.plans.reports import write_charts, write_documents, write_findings
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
-from ledgerloom.sources.export_folder import list_exports, read_export_folder
+from ledgerloom.sources.export_folder import Exports, open_export_folder
 from ledgerloom.sources.filesystem import is_folder, qualified
 from ledgerloom.sources.ledger_json import read_ledger_json, write_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.workspace import cached
 
 
 def statements_to_reports(
@@ -28,7 +26,6 @@ def statements_to_reports(
     output_dir: str,
     run_date: date,
     strict: bool = False,
-    multiline: bool = False,
     documents: bool = False,
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
@@ -38,24 +35,23 @@ def statements_to_reports(
     depends on the input alone, so a stopped job is simply run again.
 
     With ``strict``, a row without a readable date or amount is quarantined rather than given
-    ``run_date`` or a stand-in amount. ``multiline`` lets quoted cells hold line breaks.
-    ``documents`` adds an illustrated Markdown report per file.
+    ``run_date`` or a stand-in amount. ``documents`` adds an illustrated Markdown report per file.
+    A file without a header, or one that is refused, is ``unreadable`` and has a ``reason``.
     """
     _check_folders(spark, input_dir, output_dir)
-    lines = read_export_folder(spark, input_dir)
-    with cached(join_quoted_lines(lines) if multiline else lines) as records:
-        if strict:
-            mappings, judged = import_with_quarantine(records, output_dir)
-            written = write_ledger_json(accepted_rows(judged.rows), f"{output_dir}/ledger")
-        else:
-            mappings, written = import_statements(records, output_dir, run_date)
+    exports = open_export_folder(spark, input_dir)
+    if strict:
+        mappings, judged = import_with_quarantine(exports.records, output_dir)
+        written = write_ledger_json(accepted_rows(judged.rows), f"{output_dir}/ledger")
+    else:
+        mappings, written = import_statements(exports.records, output_dir, run_date)
 
     ledger = _read_back(spark, written, f"{output_dir}/transactions")
     points = write_charts(chart_datasets(ledger, FILE), output_dir)
     found = write_findings(findings(ledger, FILE), output_dir)
     if documents:
         write_documents(found.rows, points.rows, FILE, output_dir)
-    runs = _runs(list_exports(spark, input_dir), mappings.rows, ledger, found.rows)
+    runs = _runs(exports, mappings.rows, ledger, found.rows)
     return write_dataset(runs, f"{output_dir}/runs")
 
 
@@ -79,7 +75,7 @@ def _read_back(spark: SparkSession, written: Written, path: str) -> DataFrame:
     return table.rows
 
 
-def _runs(files: DataFrame, mappings: DataFrame, ledger: DataFrame, found: DataFrame) -> DataFrame:
+def _runs(exports: Exports, mappings: DataFrame, ledger: DataFrame, found: DataFrame) -> DataFrame:
     sums = ledger.groupBy("file_id").agg(
         F.count("*").alias("transactions"),
         total("amount").alias("total"),
@@ -92,10 +88,12 @@ def _runs(files: DataFrame, mappings: DataFrame, ledger: DataFrame, found: DataF
         .when(present("delimiter"), "empty")
         .otherwise("unreadable")
     )
+    reason = F.when(F.isnull("delimiter"), F.coalesce("reason", F.lit("no_header"))).alias("reason")
     return (
-        files.join(mappings, "file_id", "left")
+        exports.files.join(exports.refused, "file_id", "left")
+        .join(mappings, "file_id", "left")
         .join(sums, "file_id", "left")
         .join(gist, "file_id", "left")
-        .select("file_id", status.alias("status"), *sums.columns[1:], *gist.columns[1:])
+        .select("file_id", status.alias("status"), *sums.columns[1:], *gist.columns[1:], reason)
         .fillna(0)
     )

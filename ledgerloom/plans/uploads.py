@@ -1,52 +1,71 @@
 """A stored table of statement rows in which a later upload replaces one of the same name.
 
 Uploads with the same account and file name are versions of one *statement*, ordered by when they
-were received and then by id. They may be applied in any order and any number of times.
+were received and then by id. They may be applied in any order and any number of times. ``ROWS``
+holds each statement's last version, and ``PREVIOUS_ROWS`` the one before, to compare it with.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.operators.layouts import data_rows
 from ledgerloom.schemas import FILE, TABLES
-from ledgerloom.skew import attach, ranked, ranked_and_counted
+from ledgerloom.skew import attach, ranked_and_counted, union_all
 from ledgerloom.sources.store import Store, Table
+from ledgerloom.workspace import stored
 
 _STATEMENT = ("account_id", "file_name")
-UPLOADS = Table("uploads", TABLES["statement_files"])
-ROWS = Table("rows", "file_id bigint, row_no bigint, line_text string")
+_ROW = ("file_id", "row_no", "line_text")
+UPLOADS = Table("uploads", TABLES["statement_files"], sorted_by="account_id")
 STATEMENTS = Table(
     "statements",
     "account_id bigint, file_name string, file_id bigint, versions bigint, data_rows bigint, "
     "rows_added bigint, rows_dropped bigint",
     _STATEMENT,
+    sorted_by="account_id",
 )
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("received_at"), F.desc("file_id")]
+ROWS = Table(
+    "rows",
+    "account_id bigint, file_name string, file_id bigint, row_no bigint, line_text string",
+    sorted_by="account_id",
+    owner=STATEMENTS,
+)
+PREVIOUS_ROWS = replace(ROWS, name="previous_rows")
 
 
 def apply_uploads(files: DataFrame, lines: DataFrame, store: Store) -> None:
-    """Take in a batch of uploads and restate just the statements that they are versions of."""
+    """Take in a batch of uploads, reading and restating just the statements that they belong to."""
     with store.batch("uploads") as batch:
-        new = batch.write(UPLOADS, files.join(store.read(UPLOADS), "file_id", "left_anti"))
-        new_rows = batch.write(ROWS, data_rows(attach(lines, new, FILE, "left_semi")))
-        versions = store.lookup(UPLOADS, new, _STATEMENT).unionByName(new)
-        last_two = ranked_and_counted(
-            versions, _STATEMENT, _newest_first(), k=2, row_id="file_id", count="versions"
+        known = store.lookup(UPLOADS, files, _STATEMENT)
+        new = batch.write(UPLOADS, files.join(known, "file_id", "left_anti"))
+        versions = attach(known, new.select(*_STATEMENT).distinct(), _STATEMENT, "left_semi")
+        last_two = stored(
+            ranked_and_counted(
+                versions.unionByName(new).drop("batch"),
+                _STATEMENT,
+                [F.desc("received_at"), F.desc("file_id")],
+                k=2,
+                row_id="file_id",
+                count="versions",
+            )
         )
-        batch.write(STATEMENTS, _compare_versions(last_two, store.read(ROWS).unionByName(new_rows)))
+        sources = [store.lookup(table, new, _STATEMENT) for table in (ROWS, PREVIOUS_ROWS)]
+        sources.append(data_rows(attach(lines, new, FILE, "left_semi")))
+        at_hand = union_all(source.select(*_ROW) for source in sources)
+        rows = stored(attach(at_hand, last_two, FILE).where(present("place")))
+        batch.write(ROWS, rows.where(F.col("place") == 1))
+        batch.write(PREVIOUS_ROWS, rows.where(F.col("place") == 2))
+        batch.write(STATEMENTS, _compare_versions(last_two, rows))
 
 
 def _compare_versions(last_two: DataFrame, rows: DataFrame) -> DataFrame:
     """Each statement's last version, with the lines it gained and lost against the one before."""
     is_last, surplus = F.col("place") == 1, F.col("now") - F.col("before")
     differences = (
-        attach(rows.drop("batch"), last_two, FILE)
-        .where(present("place"))
-        .groupBy(*_STATEMENT, "line_text")
+        rows.groupBy(*_STATEMENT, "line_text")
         .agg(F.count_if(is_last).alias("now"), F.count_if(~is_last).alias("before"))
         .groupBy(*_STATEMENT)
         .agg(
@@ -65,11 +84,10 @@ def statements(store: Store) -> DataFrame:
 
 def statement_rows(store: Store) -> DataFrame:
     """The data rows of the last version of every statement."""
-    current = store.read(STATEMENTS).select(*_STATEMENT, "file_id")
-    return attach(store.read(ROWS).drop("batch"), current, FILE).where(present(*_STATEMENT))
+    return store.read(ROWS).drop("batch")
 
 
 def compact_rows(store: Store) -> None:
-    """Rewrite the rows without those of versions that no later upload can be compared with."""
-    needed = ranked(store.read(UPLOADS), _STATEMENT, _newest_first(), 2).select("file_id")
-    store.compact(ROWS, keep=attach(store.read(ROWS), needed, FILE, "left_semi"))
+    """Rewrite both tables of rows, so that their files no longer hold replaced versions."""
+    for table in (ROWS, PREVIOUS_ROWS):
+        store.compact(table)

@@ -9,7 +9,7 @@ from ledgerloom.queries import sql_parts as sql
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.ledger_json import read_ledger_folder, write_ledger_folder
 from ledgerloom.sources.tables import read_table
-from ledgerloom.workspace import output_folder
+from ledgerloom.workspace import fresh_folder, output_folder
 
 
 def validate_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,13 @@ def read_ledger_files(
     folder = output_folder(spark, output_dir)
     keys = ("ledger_file_id", "account_id")
     saved = read_table(spark, data_dir, "ledger_files")
-    write_ledger_folder(saved, f"{folder}/ledgers")
-    bodies = read_ledger_folder(spark, f"{folder}/ledgers").withColumn(
-        "ledger_file_id", F.col("ledger_file_id").cast("bigint")
+    restored = fresh_folder(folder, "ledgers")
+    write_ledger_folder(saved, restored, name=keys)
+    name = F.split("ledger_file_id", r"\.")
+    bodies = read_ledger_folder(spark, restored).withColumns(
+        {key: name[at].cast("bigint") for at, key in enumerate(keys)}
     )
-    files = saved.select(*keys).join(bodies, "ledger_file_id", "left")
+    files = bodies.unionByName(saved.where(F.isnull("body")).select(*keys, "body"))
     records = saved_ledgers.load_ledger_files(files, folder, keys).rows
     return records.select("ledger_file_id", "record_no", "account_id", *FIELDS)
 

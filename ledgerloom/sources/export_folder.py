@@ -1,24 +1,46 @@
-"""Folders of CSV exports in any mix of delimiters and layouts, read as plain lines.
+"""Folders of CSV exports in any mix of delimiters and layouts, read as one line of text per record.
 
 An export is known by its path within the folder. A very long one may continue in numbered volumes,
 ``_volumes/<path>/1`` and so on, so that no task has to write all of it. Those are put in place
 before the export itself, whose arrival therefore says that it is complete.
 """
 
-import pyarrow as pa
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
+from ledgerloom.operators.quoted_lines import join_quoted_lines, self_contained
 from ledgerloom.schemas import FILE
-from ledgerloom.skew import attach
-from ledgerloom.sources.filesystem import list_names
+from ledgerloom.skew import attach, union_all
+from ledgerloom.sources.filesystem import is_folder
+from ledgerloom.sources.listing import damaged_archives, list_files
 from ledgerloom.sources.named_files import path_within, write_named_files
+from ledgerloom.workspace import stored, stored_together
 
+MAX_FILES_PER_BATCH = 10_000
 LINES_PER_VOLUME = 100_000
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
 
+# Carriage returns are left in the text, as they may belong to a cell. Damaged archives do not stop
+# the scan; they are found separately, and what was read of them is discarded.
+_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
+
+
+@dataclass(frozen=True)
+class Exports:
+    """All ``files``, the ``records`` of the sound ones, and the others as ``refused``.
+
+    A refused file has no records. Its ``reason`` is ``damaged_archive`` or ``unclosed_quote``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+    refused: DataFrame
+
 
 def upload_id() -> Column:
     """For an export that ``write_export_folder`` restored: the upload's id, from ``file_id``."""
@@ -32,7 +54,8 @@ def write_uploads(files: DataFrame, lines: DataFrame, folder: str) -> int:
         "line_no": F.lit(0),
         "line_text": F.lit(""),
     })
-    return write_export_folder(attach(lines, listed, FILE, "left_semi").unionByName(blanks), folder)
+    own = self_contained(attach(lines, listed, FILE, "left_semi"))
+    return write_export_folder(own.unionByName(blanks), folder)
 
 
 def write_export_folder(
@@ -40,11 +63,9 @@ def write_export_folder(
 ) -> int:
     """Restore uploads from their stored lines as ``<file_id>.csv``, and return their number."""
     line, volume = F.col("line_text"), F.col("volume")
-    # Readers swallow a byte order mark that opens a file. Where that would change the meaning of
-    # a line, an empty line, which counts for nothing, goes first.
-    needs_guard = line.startswith(BYTE_ORDER_MARK) & (
-        (volume > 0) | line.rlike(rf"\A.(?: *+\z|{BYTE_ORDER_MARK})")
-    )
+    # Readers swallow a byte order mark that opens a file. Further volumes get one to spare. Where
+    # it would change the meaning of a header, an empty line, which counts for nothing, goes first.
+    needs_guard = line.startswith(BYTE_ORDER_MARK) & line.rlike(rf"\A.(?: *+\z|{BYTE_ORDER_MARK})")
     pieces = lines.withColumn("volume", F.floor(F.col("line_no") / lines_per_volume)).select(
         F.concat("file_id", F.lit(".csv")).alias("path"),
         F.col("line_no").alias("position"),
@@ -54,13 +75,11 @@ def write_export_folder(
     is_continuation = F.col("position") >= lines_per_volume
     heads, continuations = pieces.where(~is_continuation), pieces.where(is_continuation)
     if not continuations.isEmpty():
-        volume_path = F.concat_ws("/", "path", volume)
-        write_named_files(continuations.withColumn("path", volume_path), f"{folder}/{_VOLUMES}")
-        # An upload whose line numbers start high has no line of its own for the first volume.
-        stubs = continuations.select("path").distinct().withColumns({
-            "position": F.lit(lines_per_volume),
-            "text": F.lit(""),
-        })
+        in_volumes = continuations.withColumn("path", F.concat_ws("/", "path", volume))
+        write_named_files(in_volumes, f"{folder}/{_VOLUMES}", opening=BYTE_ORDER_MARK)
+        # An upload whose line numbers start high has no line of its own for the first volume. An
+        # empty one without a position goes before all others.
+        stubs = continuations.select("path").distinct().withColumn("text", F.lit(""))
         heads = heads.unionByName(stubs, allowMissingColumns=True)
     return write_named_files(heads, folder)
 
@@ -75,56 +94,82 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
 
 
 def _ordered(located: DataFrame) -> DataFrame:
-    """Add a ``line_no`` that rises within each band: one task reads a split from start to end."""
-    return located.withColumn("line_no", F.monotonically_increasing_id())
+    """Cut at lone carriage returns too, and set each line's ``ending`` apart.
+
+    ``line_no`` rises within each band, because one task reads a split from start to end.
+    """
+    text = F.concat("line_text", F.lit("\n"))
+    pieces = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
+    line = F.rtrim("piece", F.lit("\r\n"))
+    return located.withColumn("piece", F.explode(pieces)).select(
+        "file_id",
+        "band",
+        F.monotonically_increasing_id().alias("line_no"),
+        line.alias("line_text"),
+        F.substr("piece", F.length(line) + 1).alias("ending"),
+    )
 
 
-def _continuations(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The lines of all further volumes, if the folder has any."""
+def _continuations(spark: SparkSession, folder: str, patterns: list[str]) -> DataFrame:
+    """The text of the further volumes of the exports whose paths match the patterns."""
     volumes = f"{folder}/{_VOLUMES}"
-    if not list_names(spark, volumes):
-        return None
-    lines = _located(spark.read.text(f"{volumes}/*", recursiveFileLookup=True), volumes)
+    text = spark.read.options(**_READ_OPTIONS).text([f"{volumes}/{name}" for name in patterns])
     number = F.substring_index("file_id", "/", -1).cast("bigint")
-    return _ordered(
-        lines.withColumns({
-            "file_id": F.regexp_replace("file_id", r"/\d++\z", ""),
-            "band": F.shiftleft(number, _BYTES_PER_VOLUME_BITS) + F.col("band"),
-        })
-    )
+    return _located(text, volumes).withColumns({
+        "file_id": F.regexp_replace("file_id", r"/\d++\z", ""),
+        "band": F.shiftleft(number, _BYTES_PER_VOLUME_BITS) + F.col("band"),
+    })
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every export in and below a folder, with its path as ``file_id``."""
-    lines = _ordered(_located(spark.read.text(folder, recursiveFileLookup=True), folder))
-    more = _continuations(spark, folder)
-    return lines if more is None else lines.unionByName(more)
+def _exports(files: DataFrame, texts: list[DataFrame], folder: str) -> Exports:
+    """Read the text once into a table, so that later steps need not open every file again."""
+    files, lines = stored_together(files, _ordered(union_all(texts)))
+    damaged = stored(damaged_archives(files, folder))
+    if not damaged.isEmpty():
+        lines = attach(lines, damaged, FILE, "left_anti")
+    records = join_quoted_lines(lines)
+    refused = union_all([
+        damaged.withColumn("reason", F.lit("damaged_archive")),
+        records.cut_off.withColumn("reason", F.lit("unclosed_quote")),
+    ])
+    return Exports(files, records.lines, refused)
 
 
-def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` of every export, also of those without a byte, which no scan shows.
+def open_export_folder(spark: SparkSession, folder: str) -> Exports:
+    """Every export in and below a folder, with its path as ``file_id``."""
+    texts = [_located(spark.read.options(**_READ_OPTIONS).text(folder), folder)]
+    if is_folder(spark, f"{folder}/{_VOLUMES}"):
+        texts.append(_continuations(spark, folder, ["*"]))
+    return _exports(list_files(spark, folder), texts, folder)
 
-    The names come from the listing that Spark makes for any read of the folder.
-    """
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listing.select(path_within(spark, folder, "uri").alias("file_id"))
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of ``open_export_folder``."""
+    return open_export_folder(spark, folder).records
 
 
 def arriving_exports(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the exports that land in a folder. Pass each batch to ``complete_exports``."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _located(reader.text(folder, recursiveFileLookup=True), folder)
-
-
-def complete_exports(arrived: DataFrame, folder: str) -> DataFrame:
-    """All lines of the exports in one micro-batch of ``arriving_exports``."""
-    lines = _ordered(arrived)
-    more = _continuations(arrived.sparkSession, folder)
-    if more is None:
-        return lines
-    return lines.unionByName(attach(more, arrived.select(*FILE).distinct(), FILE, "left_semi"))
+    reader = spark.readStream.options(
+        **_READ_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+    )
+    return _located(reader.text(folder), folder)
+
+
+def complete_exports(arrived: DataFrame, uris: DataFrame, folder: str) -> Exports:
+    """The exports of one micro-batch of ``arriving_exports``, given each one's ``uri``.
+
+    Only their own volumes are read. The names fetched for that are those of one batch at most.
+    """
+    spark, texts = arrived.sparkSession, [arrived]
+    files = uris.select(path_within(spark, folder, "uri").alias("file_id"))
+    if is_folder(spark, f"{folder}/{_VOLUMES}"):
+        continued = [
+            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+            for name, in files.collect()
+            if is_folder(spark, f"{folder}/{_VOLUMES}/{name}")
+        ]
+        texts += [_continuations(spark, folder, continued)] if continued else []
+    return _exports(files, texts, folder)

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can use."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from ledgerloom.errors import FolderError
@@ -23,21 +27,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that PyArrow can open within a task."""
+    return qualified(spark, path).replace("s3a://", "s3://", 1)
+
+
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched one by one; none if the folder does not exist."""
     file_system, hadoop_path = _open(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    # Printed as {a,b} in the JVM, so that a long listing costs one call and not three per entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
-    printed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    parent = file_system.makeQualified(hadoop_path).toString().rstrip("/")
-    return sorted(f",{printed[1:-1]}".split(f",{parent}/")[1:])
+    if file_system.exists(hadoop_path):
+        entries = file_system.listStatusIterator(hadoop_path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> None:
     """Refuse a folder with an entry whose name starts with none of the prefixes."""
-    for name in list_names(spark, folder):
+    for name in entry_names(spark, folder):
         if not name.lstrip(".").startswith(prefixes):
             raise FolderError(f"{folder} is not replaced, because {name} is no earlier output")
 
@@ -48,7 +60,26 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in place all at once, and fail if there is one already."""
+    file_system, target = _open(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    no_overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, target, no_overwrite)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a file that ``create_marker`` wrote."""
     file_system, hadoop_path = _open(spark, path)
-    file_system.create(hadoop_path, False).close()
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -8,26 +8,35 @@ from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.filesystem import make_folder, qualified
+from ledgerloom.sources.filesystem import make_folder, qualified, task_uri
 
 
-def write_named_files(lines: DataFrame, folder: str) -> int:
+def write_named_files(lines: DataFrame, folder: str, opening: str = "") -> int:
     """Write rows of ``path``, ``position`` and ``text`` as UTF-8 files, and return how many.
 
     Spark's own writers choose file names themselves, so the tasks write these files. Each is
     streamed under a hidden name and then renamed: no reader sees half a file, and a task that
     runs again just replaces its files. A file is the work of one task, so callers bound its size.
+    Every file starts with ``opening``, and every text is followed by a line feed.
     """
     make_folder(lines.sparkSession, folder)
-    target = qualified(lines.sparkSession, folder).replace("s3a://", "s3://", 1)
+    target = task_uri(lines.sparkSession, folder)
+
+    def chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        """The lines that one batch has of each file, as one piece."""
+        paths = pc.run_end_encode(batch["path"])
+        by_file = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["text"])
+        nothing = pa.scalar(b"", batch["text"].type)
+        return zip(paths.values.to_pylist(), pc.binary_join(by_file, nothing).to_pylist())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(target)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (chunk for batch in batches for chunk in chunks(batch))
         files = 0
         for path, texts in groupby(rows, key=itemgetter(0)):
             if ".." in path.split("/"):
@@ -36,8 +45,9 @@ def write_named_files(lines: DataFrame, folder: str) -> int:
             draft = f"{parent}/.{uuid.uuid4().hex}"
             file_system.create_dir(parent)
             with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                stream.write(opening.encode())
                 for _, text in texts:
-                    stream.write(text + b"\n")
+                    stream.write(text)
             file_system.move(draft, f"{root}/{path}")
             files += 1
         yield pa.record_batch({"files": [files]})
@@ -45,7 +55,7 @@ def write_named_files(lines: DataFrame, folder: str) -> int:
     written = (
         lines.repartition("path")
         .sortWithinPartitions("path", "position")
-        .select("path", F.col("text").cast("binary"))
+        .select("path", F.concat("text", F.lit("\n")).cast("binary").alias("text"))
         .mapInArrow(write, "files bigint")
     )
     return written.agg(F.sum("files")).first()[0] or 0

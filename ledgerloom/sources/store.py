@@ -1,17 +1,19 @@
 """Parquet tables that jobs update in all-or-nothing batches.
 
-A batch writes only its new or changed rows, into fresh folders, and then creates one marker file.
-Readers ignore folders without a marker, so a job that stops at any point leaves the last complete
-state of all its tables. A batch may carry a label, which lets a job tell that it has done a piece
-of work before. Nothing is ever overwritten or deleted. A store has one writer at a time.
-
-    <store>/<table>/000007-<token>            rows that batch 7 added or changed
-    <store>/<table>/000008-<token>.changes    stands for all earlier folders but the table's base
-    <store>/<table>/000009-<token>.all        stands for all earlier folders, and is the new base
-    <store>/_commits/000007-<token>.<label>
+A batch writes only its new or changed rows, into fresh folders, and then creates one marker file
+that lists the folders of every table. Readers go by the latest marker, so a job that stops at any
+point leaves the last complete state of all its tables. A batch may carry a label, which lets a job
+tell that it has done a piece of work before. Nothing is ever overwritten or deleted. Of two batches
+that start from the same state, the second to commit fails.
+
+    <store>/<table>/000007-<token>    rows that batch 7 added or changed
+    <store>/_commits/000007           its marker
+    <store>/_labels/<label>/000007    says that batch 7 may have that label
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -24,11 +26,16 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.logic import any_of
 from ledgerloom.schemas import Keys
 from ledgerloom.skew import attach, ranked
-from ledgerloom.sources.filesystem import create_marker, list_names
+from ledgerloom.sources.filesystem import (
+    create_marker,
+    entry_names,
+    exists,
+    make_folder,
+    read_marker,
+)
 
 # The changes to a keyed table are merged once it is spread over this many folders.
 MAX_PARTS = 24
-_ALL, _CHANGES = ".all", ".changes"
 _MAX_KEY_RANGES = 64
 
 
@@ -36,13 +43,16 @@ _MAX_KEY_RANGES = 64
 class Table:
     """A table of a store. With a ``key`` newer rows replace older ones; without, they add up.
 
-    A table ``sorted_by`` a numeric key column lets lookups skip the stretches that they miss.
+    A table ``sorted_by`` a numeric key column lets lookups skip the stretches that they miss. The
+    rows of a table with an ``owner`` belong to the owner's row of the same key and batch: writing
+    that row again replaces them all, even by none.
     """
 
     name: str
     ddl: str
     key: Keys = ()
     sorted_by: str | None = None
+    owner: "Table | None" = None
 
     @property
     def schema(self) -> StructType:
@@ -58,10 +68,10 @@ class Store:
     path: str
 
     def batch_of(self, label: str) -> int | None:
-        """The number of the committed batch with that label, if there is one."""
-        commits = (name.partition(".") for name in self._commits())
-        wanted = quote(label, safe="")
-        return next((_number(token) for token, _, own in commits if own == wanted), None)
+        """The number of the first committed batch with that label, if there is one."""
+        tried = sorted(map(int, entry_names(self.spark, self._label_folder(label))))
+        committed = filter(self._is_committed, tried)
+        return next((number for number in committed if self._commit(number)["label"] == label), None)
 
     def has(self, label: str) -> bool:
         """Whether a batch with that label is committed."""
@@ -70,6 +80,8 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
         parts = self._parts(table)
+        if table.owner:
+            return _owned(self._scan(table, parts), self.read(table.owner), table)
         if not table.key or len(parts) < 2:
             return self._scan(table, parts)
         # The base is usually most of the table, and this way it need not be sorted.
@@ -80,57 +92,66 @@ class Store:
     def lookup(self, table: Table, wanted: DataFrame, keys: Keys | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in ``keys``, all or part of the key."""
         keys = keys or table.key
-        versions = self._scan(table, self._parts(table))
+        parts = self._parts(table)
+        versions = self._scan(table, parts)
+        if not parts:
+            return versions
         if table.sorted_by in keys:
             versions = versions.where(_within_ranges_of(wanted, table.sorted_by))
+        if table.owner:
+            return _owned(versions, self.lookup(table.owner, wanted, keys), table)
         found = attach(versions, wanted.select(*keys).distinct(), keys, "left_semi")
         return _newest(found, table) if table.key else found
 
-    def read_details(self, details: Table, owners: Table) -> DataFrame:
-        """The detail rows written in the same batch as the current version of their owner row.
-
-        Writing an owner again thus replaces all of its details, even by none.
-        """
-        version = [*owners.key, "batch"]
-        return attach(self.read(details), self.read(owners).select(*version), version, "left_semi")
-
     @contextmanager
     def batch(self, label: str = "unlabelled") -> Iterator["Batch"]:
         """Commit everything written within the block, or nothing if the block fails."""
-        number = max(map(_number, self._commits()), default=-1) + 1
-        batch = Batch(self, number, f"{number:06d}-{uuid.uuid4().hex}")
+        number, parts = self._state()
+        batch = Batch(self, label, number, f"{number:06d}-{uuid.uuid4().hex}", parts)
         yield batch
-        create_marker(self.spark, f"{self.path}/_commits/{batch.token}.{quote(label, safe='')}")
+        make_folder(self.spark, f"{self._label_folder(label)}/{number:06d}")
+        create_marker(self.spark, self._marker(number), json.dumps({"label": label, "parts": parts}))
         for table in batch.keyed_tables:
-            parts = self._parts(table)
-            if len(parts) >= MAX_PARTS:
-                self._rewrite(table, _newest(self._scan(table, parts[1:]), table), _CHANGES)
+            base, *changes = parts[table.name]
+            if len(changes) + 1 >= MAX_PARTS:
+                self._rewrite(table, _newest(self._scan(table, changes), table), beside=[base])
 
-    def compact(self, table: Table, keep: DataFrame | None = None) -> None:
-        """Rewrite the table's current rows, or the subset ``keep`` of them, as a new base."""
-        self._rewrite(table, self.read(table) if keep is None else keep, _ALL)
+    def compact(self, table: Table) -> None:
+        """Rewrite the table's current rows as a new base."""
+        self._rewrite(table, self.read(table), beside=[])
 
-    def _rewrite(self, table: Table, rows: DataFrame, suffix: str) -> None:
+    def _rewrite(self, table: Table, rows: DataFrame, beside: list[str]) -> None:
         with self.batch("compaction") as batch:
-            _write(rows, table, f"{self.path}/{table.name}/{batch.token}{suffix}")
+            _write(rows, table, f"{self.path}/{table.name}/{batch.token}")
+            batch.parts[table.name] = [*beside, batch.token]
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         folders = (f"{self.path}/{table.name}/{part}" for part in parts)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_commits")
+    def _label_folder(self, label: str) -> str:
+        return f"{self.path}/_labels/{quote(label, safe='')}"
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:06d}"
+
+    def _is_committed(self, number: int) -> bool:
+        return exists(self.spark, self._marker(number))
+
+    def _commit(self, number: int) -> dict:
+        return json.loads(read_marker(self.spark, self._marker(number)))
+
+    def _state(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of commits and each table's folders. Numbers have no gaps, so none is listed."""
+        beyond = 1
+        while self._is_committed(beyond - 1):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._is_committed(n))
+        return count, self._commit(count - 1)["parts"] if count else {}
 
     def _parts(self, table: Table) -> list[str]:
         """The committed folders that make up the table: its base, then its changes in order."""
-        committed = {name.partition(".")[0] for name in self._commits()}
-        parts: list[str] = []
-        for folder in sorted(list_names(self.spark, f"{self.path}/{table.name}"), key=_number):
-            token, dot, kind = folder.partition(".")
-            if token in committed:
-                still_needed = {_ALL: [], _CHANGES: parts[:1]}.get(dot + kind, parts)
-                parts = [*still_needed, folder]
-        return parts
+        return self._state()[1].get(table.name, [])
 
 
 @dataclass(frozen=True)
@@ -138,21 +159,25 @@ class Batch:
     """Writes that become visible together."""
 
     store: Store
+    label: str
     number: int
     token: str
+    parts: dict[str, list[str]]
     keyed_tables: list[Table] = field(default_factory=list)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, once per batch and at most one per key, and read them back."""
         folder = f"{self.store.path}/{table.name}/{self.token}"
         _write(rows.withColumn("batch", F.lit(self.number)), table, folder)
+        self.parts.setdefault(table.name, []).append(self.token)
         if table.key:
             self.keyed_tables.append(table)
         return self.store.spark.read.schema(table.schema).parquet(folder)
 
 
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+def _owned(rows: DataFrame, owners: DataFrame, table: Table) -> DataFrame:
+    version = [*table.owner.key, "batch"]
+    return attach(rows, owners.select(*version), version, "left_semi")
 
 
 def _write(rows: DataFrame, table: Table, folder: str) -> None:

@@ -12,13 +12,13 @@ from ledgerloom.operators.mappings import infer_mappings
 from ledgerloom.operators.standardize import standardize
 from ledgerloom.schemas import ACCOUNT, FIELDS_DDL, TOTAL
 from ledgerloom.skew import union_all
-from ledgerloom.sources.export_folder import arriving_exports, complete_exports
+from ledgerloom.sources.export_folder import MAX_FILES_PER_BATCH, arriving_exports, complete_exports
 from ledgerloom.sources.store import Batch, Store, Table
-from ledgerloom.streaming.sink import commit_batches
+from ledgerloom.streaming.sink import commit_batches, files_of
 from ledgerloom.workspace import cached
 
 STATEMENT_LEDGER = Table("ledger", f"file_id string, row_no bigint, {FIELDS_DDL}")
-IMPORTED_FILES = Table("imported_files", "file_id string, rows bigint")
+IMPORTED_FILES = Table("imported_files", "file_id string, rows bigint, reason string")
 
 _SAVED_FILE = ("ledger_file_id", "account_id")
 RECORDS = Table(
@@ -34,6 +34,7 @@ ACCOUNT_TALLIES = Table(
     f"account_id bigint, accepted bigint, refused bigint, records bigint, total {TOTAL}, "
     "last_date date",
     ACCOUNT,
+    sorted_by="account_id",
 )
 
 
@@ -42,22 +43,21 @@ def import_arriving_exports(
     store: Store,
     run_date: date,
     interval: str | None = None,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Watch a folder and append each new export to ``STATEMENT_LEDGER`` under its quick mapping.
 
-    ``IMPORTED_FILES`` records every file with its number of rows. Mappings are data, so a layout
-    never seen before needs no restart.
+    ``IMPORTED_FILES`` records every file with its number of rows, and with a ``reason`` if it was
+    refused. Mappings are data, so a layout never seen before needs no restart.
     """
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        with cached(complete_exports(arrived, landing_dir)) as lines:
-            rows = batch.write(
-                STATEMENT_LEDGER, standardize(lines, infer_mappings(lines), run_date)
-            )
-            counts = rows.groupBy("file_id").agg(F.count("*").alias("rows"))
-            files = lines.select("file_id").distinct()
-            batch.write(IMPORTED_FILES, files.join(counts, "file_id", "left").fillna(0))
+        exports = complete_exports(arrived, files_of(batch, arrived), landing_dir)
+        lines = exports.records
+        rows = batch.write(STATEMENT_LEDGER, standardize(lines, infer_mappings(lines), run_date))
+        counts = rows.groupBy("file_id").agg(F.count("*").alias("rows"))
+        files = exports.files.join(exports.refused, "file_id", "left")
+        batch.write(IMPORTED_FILES, files.join(counts, "file_id", "left").fillna(0))
 
     stream = arriving_exports(store.spark, landing_dir, max_files_per_batch)
     return commit_batches(stream, store, write, interval)

@@ -30,7 +30,10 @@ SERIES = Table(
     ("account_id", "merchant"),
 )
 DAILY_TOTALS = Table(
-    "daily_totals", f"account_id bigint, txn_date date, total {TOTAL}", ("account_id", "txn_date")
+    "daily_totals",
+    f"account_id bigint, txn_date date, total {TOTAL}",
+    ("account_id", "txn_date"),
+    sorted_by="account_id",
 )
 HIGH_DAYS = Table(
     "high_days",
@@ -88,7 +91,7 @@ def track_high_days(
     """Keep ``HIGH_DAYS``. One late row moves a threshold, so its account is judged afresh."""
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        changed = batch.write(DAILY_TOTALS, changed)
+        changed = batch.write(DAILY_TOTALS, changed.repartition(*ACCOUNT))
         versions = store.lookup(DAILY_TOTALS, changed, ACCOUNT).unionByName(changed)
         days = ranked(versions, DAILY_TOTALS.key, [F.desc("batch")], k=1)
         flagged = high_days(days).groupBy(*ACCOUNT).agg(

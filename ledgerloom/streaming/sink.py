@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.sources.filesystem import exists
 from ledgerloom.sources.store import Batch, Store
 
+_LABEL = "micro-batch-"
+
 
 def commit_batches(
     stream: DataFrame,
@@ -22,7 +25,7 @@ def commit_batches(
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        label = f"micro-batch-{batch_id}"
+        label = f"{_LABEL}{batch_id}"
         if store.has(label):
             # Spark's aggregation state advances only if the batch is evaluated.
             rows.write.format("noop").mode("append").save()
@@ -38,3 +41,17 @@ def commit_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def files_of(batch: Batch, rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in the micro-batch ``rows`` of a stream with one file source.
+
+    They come from the source's own log, so they include the empty files that give no row. Spark
+    folds every tenth entry of that log and all before it into one.
+    """
+    number = int(batch.label.removeprefix(_LABEL))
+    entry = f"{batch.store.path}/_checkpoint/sources/0/{number}"
+    if not exists(rows.sparkSession, entry):
+        entry += ".compact"
+    logged = rows.sparkSession.read.json(entry, "path string, batchId bigint")
+    return logged.where(logged["batchId"] == number).select(logged["path"].alias("uri"))

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.charts import chart_datasets
+from ledgerloom.operators.findings import findings
 from ledgerloom.queries import (
     anomalies,
     categories,
@@ -16,6 +19,9 @@ from ledgerloom.queries import (
     totals,
 )
 from ledgerloom.skew import attach
+from ledgerloom.sources.store import Store
+from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming.monitors import DAILY_TOTALS
 from tests.builders import rows_of
 
 
@@ -60,6 +66,7 @@ def test_limits_apply_before_the_shuffle(spark, small_dir, plan_of, query):
         spending.monthly_cash_flow, anomalies.amount_outliers, anomalies.whole_ledger_summary,
         anomalies.trailing_high_days, recurrence.subscription_merchants, layouts.row_range_coverage,
         layouts.infer_mappings_whole_file, categories.fill_categories_by_merchant,
+        categories.keyword_rule_coverage, anomalies.peel_outliers, spending.expense_by_category,
     ],
 )
 def test_no_forced_broadcast_cross_join_or_python(spark, small_dir, settings, plan_of, query):
@@ -97,3 +104,33 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
 
 def test_a_saved_ledger_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(saved_ledgers.validate_ledger_files(spark, small_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(("analysis", "scans"), [(findings, 4), (chart_datasets, 2)])
+def test_sections_share_their_scans(spark, small_dir, plan_of, monkeypatch, analysis, scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    plans.append(plan_of(analysis(read_table(spark, small_dir, "ledger"))))
+    assert "".join(plans).count("ledger.parquet") == scans
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_days(spark, tmp_path):
+    days = spark.range(400_000, numPartitions=1).selectExpr(
+        "id % 1000 AS account_id", "date_from_unix_date(int(id / 1000)) AS txn_date", "id AS total"
+    )
+    store = Store(spark, str(tmp_path))
+    with store.batch() as batch:
+        batch.write(DAILY_TOTALS, days)
+    found = store.lookup(DAILY_TOTALS, spark.range(7, 8).toDF("account_id"), ["account_id"])
+    assert len(found.collect()) == 400
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last = executions.executionsList().last().executionId()
+    graph = executions.planGraph(last).makeDotFile(executions.executionMetrics(last))
+    scanned = re.search(r"Scan parquet.*?number of output rows: ([\d,]+)", graph)[1]
+    assert 400 <= int(scanned.replace(",", "")) <= 40_000

@@ -7,13 +7,15 @@ from decimal import Decimal
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledgerloom.errors import FolderError, LedgerError
+from ledgerloom.operators.ledger_files import parse_ledger_files
 from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, saved_ledgers, uploads
 from ledgerloom.queries import upkeep
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.sources import store as store_module
-from ledgerloom.sources.filesystem import list_names
+from ledgerloom.sources.filesystem import entry_names
 from ledgerloom.sources.ledger_json import write_ledger_folder
 from ledgerloom.sources.store import Store, Table
 from ledgerloom.sources.tables import read_table
@@ -53,6 +55,14 @@ def test_a_batch_that_was_not_committed_is_never_seen(store):
     ] == [True, False, True]
 
 
+def test_of_two_writers_the_second_to_commit_fails(store):
+    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"), store.batch("slow") as slow:
+        slow.write(PRICES, store.spark.createDataFrame([("tea", 9)], PRICES.ddl))
+        set_prices(store, "quick", tea=1)
+    assert rows_of(store.read(PRICES), "item", "price") == [("tea", 1)]
+    assert (store.batch_of("quick"), store.batch_of("slow")) == (0, None)
+
+
 def test_compaction_keeps_the_rows_and_bounds_the_folders_read(store, monkeypatch):
     def batches_read():
         current = store.read(PRICES)
@@ -81,13 +91,14 @@ def test_a_lookup_tells_the_scan_which_stretches_to_read(spark, store, settings,
 
 def test_a_listing_keeps_any_name_whole(spark, tmp_path):
     folder = tmp_path / "50% a,b"
-    assert list_names(spark, str(folder)) == []
+    assert list(entry_names(spark, str(folder))) == []
     folder.mkdir()
-    assert list_names(spark, str(folder)) == []
+    assert list(entry_names(spark, str(folder))) == []
     names = ["a,b", "x%20é y", "{c}"]
     for name in names:
         (folder / name).touch()
-    assert list_names(spark, f"{folder}/") == list_names(spark, f"file://{folder}") == names
+    for path in (f"{folder}/", f"file://{folder}"):
+        assert sorted(entry_names(spark, path)) == names
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -153,7 +164,11 @@ def test_the_last_version_of_a_statement_wins_whenever_it_is_applied(spark, stor
     )
     for batch in ("file_id IN (2, 3)", "file_id IN (0, 1)", "file_id IN (1, 2)"):
         uploads.apply_uploads(files.where(batch), lines, store)
+    assert rows_of(store.read(uploads.ROWS).groupBy("file_id").count()) == [(2, 3), (3, 1)]
+    assert rows_of(store.read(uploads.PREVIOUS_ROWS), "line_text") == [("a",), ("b",)]
     uploads.compact_rows(store)
+    own_files = [path for path in store.read(uploads.ROWS).inputFiles() if "/rows/" in path]
+    assert spark.read.parquet(*own_files).count() == 4
     assert rows_of(uploads.statements(store)) == [
         (1, "june.csv", 3, 1, 1, 1, 0), (1, "may.csv", 2, 3, 3, 2, 1)
     ]
@@ -221,6 +236,24 @@ def test_loading_keeps_every_digit_and_reports_refused_files(spark, saved_files,
     ]
 
 
+def test_repeated_keys_refuse_no_file_and_exponents_lose_no_digit(spark):
+    record = '"date": "2024-01-05", "description": "", "merchant": "", "category": "", "amount":'
+    bodies = [
+        '{"k": 1, "k": 2}',
+        f'[{{{record} 1, "extra": {{"k": 1, "k": 2}}}}]',
+        f"[{{{record} 123456789012345678e-4}}]",
+        f"[{{{record} 1E14}}]",
+    ]
+    files = ({"ledger_file_id": n, "body": body} for n, body in enumerate(bodies))
+    parsed = parse_ledger_files(table_of(spark, "ledger_files", files))
+    assert rows_of(parsed, "ledger_file_id", "status", "transactions.amount", "bad_amounts") == [
+        (0, "not_array", None, None),
+        (1, "valid", [1], 0),
+        (2, "valid", [money("12345678901234.5678")], 0),
+        (3, "valid", [None], 1),
+    ]
+
+
 def test_charting_reports_the_charts_made_or_why_none_was(spark, saved_files, tmp_path):
     saved_ledgers.chart_ledger_files(saved_files, str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "chart_report"))) == [

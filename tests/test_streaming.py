@@ -1,5 +1,6 @@
 """Streams give the batch result even when they are stopped in the middle of their work."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -21,10 +22,10 @@ def stops(monkeypatch):
     pending = {"micro-batch-0": "before", "micro-batch-1": "after"}
     create_marker = store_module.create_marker
 
-    def unreliable(spark, path):
-        stop = pending.pop(path.rpartition(".")[2], None)
+    def unreliable(spark, path, text):
+        stop = pending.pop(json.loads(text)["label"], None)
         if stop != "before":
-            create_marker(spark, path)
+            create_marker(spark, path, text)
         if stop:
             raise OSError("stopped")
 
