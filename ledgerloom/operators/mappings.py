@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.fields import MerchantRule, capitals_pattern
 from ledgerloom.functions.numbers import parse_number
+from ledgerloom.functions.readings import PLAIN, Readings
 from ledgerloom.operators.layouts import cells_of, leading_lines
 from ledgerloom.operators.profiling import is_mostly, profile_columns, with_leading_columns
 from ledgerloom.vocabulary import HEADER_KEYWORDS
@@ -125,7 +126,7 @@ def infer_mappings(lines: DataFrame) -> DataFrame:
     return sampled.withColumns(_quick_roles()).select(*_mapping_columns())
 
 
-def infer_columns_whole_file(lines: DataFrame) -> DataFrame:
+def infer_columns_whole_file(lines: DataFrame, readings: Readings = PLAIN) -> DataFrame:
     """The column of each role, judged on what all cells of the file hold; null if there is none.
 
     Unlike the quick look, this finds debit and credit columns that are each half empty, takes only
@@ -154,7 +155,7 @@ def infer_columns_whole_file(lines: DataFrame) -> DataFrame:
         F.expr("filled > numbers AND distinct_cells * 2 > data_rows").alias("is_varied_text"),
     )
     return (
-        profile_columns(lines)
+        profile_columns(lines, readings)
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(traits)).alias("columns"))
         .withColumn(
@@ -180,11 +181,12 @@ def infer_columns_whole_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_mappings_whole_file(lines: DataFrame) -> DataFrame:
+def infer_mappings_whole_file(lines: DataFrame, readings: Readings = PLAIN) -> DataFrame:
     """Mappings with the columns of ``infer_columns_whole_file``.
 
     The merchant rule still goes by the first rows, since some row of a long file has a word in
     capitals almost for certain.
     """
     sampled = with_leading_columns(leading_lines(lines, ROWS_JUDGED), ROWS_JUDGED)
-    return infer_columns_whole_file(lines).join(sampled, "file_id").select(*_mapping_columns())
+    roles = infer_columns_whole_file(lines, readings)
+    return roles.join(sampled, "file_id").select(*_mapping_columns())

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import is_year_last_date, numbers_before_year, parse_date
+from ledgerloom.functions.dates import is_year_last_date, numbers_before_year
 from ledgerloom.functions.logic import once
-from ledgerloom.functions.numbers import parse_number
+from ledgerloom.functions.readings import PLAIN, Readings
 from ledgerloom.operators.layouts import cells_of, data_rows, headers, leading_lines
 
 COLUMN = ("file_id", "column_no")
@@ -59,7 +59,7 @@ def _cells(rows: DataFrame) -> DataFrame:
     return rows.select("file_id", F.posexplode_outer("cells").alias("column_no", "cell"))
 
 
-def profile_columns(lines: DataFrame) -> DataFrame:
+def profile_columns(lines: DataFrame, readings: Readings = PLAIN) -> DataFrame:
     """Count the filled, distinct, numeric and date cells of every column, over all its rows.
 
     Equal cells are counted before they are parsed. Null counts as one distinct value.
@@ -77,8 +77,8 @@ def profile_columns(lines: DataFrame) -> DataFrame:
         .agg(
             copies_with(cell).alias("filled"),
             F.count("*").alias("distinct_cells"),
-            copies_with(parse_number(cell)).alias("numbers"),
-            copies_with(parse_date(cell)).alias("dates"),
+            copies_with(readings.number(cell)).alias("numbers"),
+            copies_with(readings.date(cell)).alias("dates"),
         )
     )
     columns = headers(lines).select(

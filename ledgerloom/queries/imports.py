@@ -3,15 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.layouts import data_rows
 from ledgerloom.plans import imports, statements
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import RUN_DATE
 from ledgerloom.queries.layouts import QUICK_MAPPINGS, WHOLE_FILE_MAPPINGS
-from ledgerloom.sources.export_folder import upload_id, write_uploads
+from ledgerloom.sources.export_folder import (
+    open_export_folder,
+    upload_id,
+    write_export_folder,
+    write_uploads,
+)
 from ledgerloom.sources.store import Store
-from ledgerloom.sources.tables import read_table
-from ledgerloom.workspace import output_folder
+from ledgerloom.sources.tables import read_table, write_dataset
+from ledgerloom.workspace import fresh_folder, output_folder
 
 
 def _under(*headers: str) -> list[str]:
@@ -115,16 +122,55 @@ FROM (SELECT *, {sql.cell("credit_column")} AS credit, {sql.cell("debit_column")
       FROM data_rows JOIN mappings USING (file_id))"""
 
 
+def import_with_repairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import in each file's own date order, reading free-form dates and formatted amounts."""
+    lines = read_table(spark, data_dir, "statement_lines")
+    _, written = imports.import_with_repairs(lines, output_folder(spark, output_dir))
+    return written.rows.select(
+        "file_id", "row_no", "txn_date", "amount", "txn_type", "problem", "day_first"
+    )
+
+
+def reconcile_statement_balances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each step of an export's running balance against the amounts that should explain it."""
+    lines = read_table(spark, data_dir, "statement_lines")
+    return imports.check_balances(lines, output_folder(spark, output_dir)).rows
+
+
+def read_multiline_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Restore exports whose cells hold line breaks, import them, and give each record's cells.
+
+    Files that end inside a quoted cell are listed in ``refused/``.
+    """
+    folder = output_folder(spark, output_dir)
+    restored = fresh_folder(folder, "exports")
+    write_export_folder(read_table(spark, data_dir, "multiline_lines"), restored)
+    exports = open_export_folder(spark, restored)
+    write_dataset(exports.refused, f"{folder}/refused")
+    imports.import_statements(exports.records, folder, run_date)
+    lines_spanned = F.regexp_count("line_text", F.lit(r"\n")).cast("bigint") + 1
+    return data_rows(exports.records).select(
+        upload_id().alias("file_id"), "row_no", "cells", lines_spanned.alias("lines_spanned")
+    )
+
+
 def statements_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Restore the uploads as CSV files, run the whole job on that folder and sum up each file."""
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "statement_files")
-    write_uploads(files, read_table(spark, data_dir, "statement_lines"), f"{folder}/exports")
-    runs = statements.statements_to_reports(spark, f"{folder}/exports", folder, run_date).rows
+    restored = fresh_folder(folder, "exports")
+    write_uploads(files, read_table(spark, data_dir, "statement_lines"), restored)
+    runs = statements.statements_to_reports(spark, restored, folder, run_date).rows
     return files.select("file_id", "account_id").join(
-        runs.withColumn("file_id", upload_id()), "file_id"
+        runs.withColumn("file_id", upload_id()).drop("reason"), "file_id"
     )
 
 

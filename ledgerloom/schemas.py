@@ -50,6 +50,7 @@ TABLES = {
         "file_id bigint, account_id bigint, file_name string, received_at timestamp_ntz"
     ),
     "statement_lines": "file_id bigint, line_no bigint, line_text string",
+    "multiline_lines": "file_id bigint, line_no bigint, line_text string",
     "import_requests": (
         "request_id bigint, file_id bigint, start_row bigint, end_row bigint, "
         "date_column string, description_column string, amount_column string, "

@@ -45,3 +45,6 @@ MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "
 NO_DESCRIPTION = "No description"
 UNKNOWN_MERCHANT = "Unknown"
 OTHER_CATEGORY = "Other"
+
+# Pieces of the names of columns that hold a running balance.
+BALANCE_KEYWORDS = ("balance", "saldo")
