@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.minhash import CirculantMinHash, shingle_hashes, shingle_set
 from ledgerloom.llm.prefix_filter import possible_pairs
+from ledgerloom.llm.selection import possibly_among
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.operators.components import connected_components
 from ledgerloom.skew import all_rows, attach
@@ -88,7 +89,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = _bucket_members(sets)
     wanted = stored(sets.join(members, "set_id", "left_semi").select("row_key", "set_id"))
-    texts = stored(rows.join(wanted, "row_key").dropDuplicates(["row_key"]).select("set_id", "text"))
+    fetched = possibly_among(rows, wanted, "row_key").join(wanted, "row_key")
+    texts = stored(fetched.dropDuplicates(["row_key"]).select("set_id", "text"))
 
     outer = members.where(F.col("set_id") != F.col("centre"))
     spokes = outer.select(F.col("set_id").alias("source"), F.col("centre").alias("target"))

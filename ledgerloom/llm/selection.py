@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _LOTS = 1 << 53
 
+# The filter of ``possibly_among`` has at most so many words of 64 bits.
+FILTER_WORDS = 1 << 20
+
 
 def bounded_sample(rows: DataFrame, size: int) -> tuple[DataFrame, float]:
     """The ``size`` rows with the lowest hashes, and how many rows each of them stands for.
@@ -15,3 +18,25 @@ def bounded_sample(rows: DataFrame, size: int) -> tuple[DataFrame, float]:
     stands_for = max(1.0, rows.count() / size)
     lot = F.pmod(F.xxhash64(*rows.columns), _LOTS)
     return rows.where(lot < 2 * _LOTS / stands_for).orderBy(lot).limit(size), stands_for
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is wanted, and some others, without a shuffle. Follow it with a join.
+
+    The wanted keys are folded into a Bloom filter of a fixed size, which is broadcast. It lets few
+    other rows through up to ten million keys, and gradually more beyond that.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 12), FILTER_WORDS).alias("_word")
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, 64).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6))
+    )
+    mask = one.bitwiseOR(other)
+    words = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(words), "_word")
+        .where(F.col("_bits").bitwiseAND(mask) == mask)
+        .drop("_word", "_bits")
+    )
