@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.main_text import Region, main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
+from ledgerloom.llm.workers import prepare_workers
 from ledgerloom.llm.wrappers import absorb, from_json, to_json, trim
-from ledgerloom.session import ship_library
 from ledgerloom.skew import attach
 from ledgerloom.workspace import stored
 
@@ -33,7 +33,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages are not shuffled: each task aligns those that it reads. A host's partial wrappers are then
     merged in salted groups, and the at most ``SALTS`` results of those are merged last.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     schema = "host string, salt int, wrapper string"
     salt = F.pmod(F.spark_partition_id(), SALTS).alias("salt")
     wrappers = (

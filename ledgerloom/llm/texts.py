@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerloom.session import ship_library
+from ledgerloom.llm.workers import prepare_workers, release_memory
 
 # Working arrays are several times the size of their text, so batches are cut to about this size.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1_500_000
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -70,9 +70,10 @@ def with_fields(
             as_struct(compute(*(array[batch] for array in arrays)))
             for batch in small_batches(arrays[0])
         ]
+        release_memory()
         return pa.concat_arrays([pa.array([], fields), *parts])
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     # A generator keeps Spark from copying the call into filters on its results.
     return rows.select(*other_columns(rows, fields.names), F.inline(F.array(derive(*inputs))))
 

@@ -16,13 +16,13 @@ from ledgerloom.llm.addressable_codes import AddressableCodes
 from ledgerloom.llm.texts import small_batches, whole_text
 from ledgerloom.llm.token_shard import TokenShard
 from ledgerloom.llm.tokenizer import TokenizerFile
-from ledgerloom.session import ship_library
+from ledgerloom.llm.workers import prepare_workers, release_memory
 from ledgerloom.skew import attach, band_offsets, up_to_row
 from ledgerloom.sources.filesystem import is_folder, make_folder, qualified
 from ledgerloom.workspace import stored
 
-SHARD_TOKENS = 4_000_000
-SHARDS_PER_TASK = 4
+SHARD_TOKENS = 2_000_000
+SHARDS_PER_TASK = 8
 
 # Positions find their shards by an equi-join on blocks of 2 ** 20 positions.
 _BLOCK_BITS = 20
@@ -59,8 +59,9 @@ class TokenStore:
                     "n_tokens": np.diff(shard.bounds),
                     "ids": ids.cast(pa.binary()),
                 })
+            release_memory()
 
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         shards = self.manifest().select("file", "start")
         return shards.repartition(shards.count() // SHARDS_PER_TASK + 1).mapInArrow(
             read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -84,7 +85,7 @@ class TokenStore:
                         {"position": asked["position"], "token_id": ids.astype(np.int64)}
                     )
 
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         position, last = F.col("position").cast("bigint"), F.col("start") + F.col("n_tokens") - 1
         blocks = F.sequence(F.shiftright("start", _BLOCK_BITS), F.shiftright(last, _BLOCK_BITS))
         return (
@@ -134,8 +135,9 @@ def write_token_store(
                 "n_documents": len(shard.doc_ids),
                 "n_bytes": shard.write(f"{root}/{file}"),
             }])
+            release_memory()
 
-    ship_library(spark)
+    prepare_workers(spark)
     order = ["doc_id", "text_hash"]
     shards = stored(
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.texts import from_bytes, text_bytes
 
 IDS = pa.large_list(pa.uint32())
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 40 << 20
 TEXTS_PER_CALL = 512
 
 # Covers the places where tokenizers look across a space: common phrases, runs of white space,
