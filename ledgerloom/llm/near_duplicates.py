@@ -64,7 +64,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, that ``group_near_duplicates`` keeps; one if id and text are repeated."""
+    """The rows, unchanged, that ``group_near_duplicates`` keeps; one per id and text."""
     kept = stored(_grouped(docs, similarity).where("kept").select("row_key"))
     rows = docs.select(whole_row(docs), _row_key())
     return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -147,10 +147,10 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
     # The id of a heading or section is mostly made from its title, and says nothing of its role.
     own_id = values.get("id", "")
     named_by_title = re.fullmatch("h[1-6]", tag) or len(_NAME_WORD.findall(own_id)) > 2
-    listed = f"{values.get('class', '')} {'' if named_by_title else own_id} {values.get('role', '')}"
+    listed = [values.get("class", ""), "" if named_by_title else own_id, values.get("role", "")]
     names = [
         [word.lower() for word in _NAME_WORD.findall(name)]
-        for name in listed.split()
+        for name in " ".join(listed).split()
         if not _STATE_OR_TOPIC.match(name)
     ]
     cues = FURNITURE_WORDS.intersection(word for name in names for word in name)

@@ -18,7 +18,7 @@ from ledgerloom.workspace import stored
 def possible_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (``source``, ``target``) of different groups that may reach the Jaccard threshold.
 
-    ``elements`` has a row per ``element`` of each ``set_id``, with the set's ``size`` and ``group``.
+    ``elements`` has a row per ``element`` of each ``set_id``, with its ``size`` and ``group``.
     A set looks only for sets that are no larger than itself, by a key that holds their size, and a
     member of the group that dominates a passage looks only among the other groups.
     """

@@ -118,7 +118,7 @@ def fit_secret_filter(
 def scan_secrets(
     docs: DataFrame, forest: Forest | None, path: Column | str = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """Each of ``find_candidates`` with the forest's ``score``, and ``is_secret`` from the threshold.
+    """Each of ``find_candidates`` with the forest's ``score`` and the verdict ``is_secret``.
 
     The values themselves are left out. A ``fingerprint``, their SHA-256, shows where the same one
     recurs. Without a forest nothing is ruled out, and every candidate scores 1. Columns other than

@@ -39,7 +39,8 @@ def test_the_search_finds_every_occurrence(length, alphabet):
     draw = np.random.default_rng(length)
     words = draw.integers(0, alphabet, 3_000)
     windows = np.lib.stride_tricks.sliding_window_view(words, length)
-    patterns = np.concatenate([windows[::97], windows[-1:], draw.integers(0, alphabet, (9, length))])
+    strangers = draw.integers(0, alphabet, (9, length))
+    patterns = np.concatenate([windows[::97], windows[-1:], strangers])
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
     assert sorted(zip(*WuManber(patterns).find(words))) == list(map(tuple, expected))
     assert len(WuManber(patterns).find(words[: length - 1])[0]) == 0

@@ -92,8 +92,14 @@ def test_the_wrapper_finds_an_article_that_no_single_page_reveals():
             "</article></section></article><aside>more</aside>",
             ["T", "a", "b", "c", "d", "a"],
         ),
-        ("<form><nav>m</nav><div><h1>T</h1><div><p>a long text</div></div></form>", ["T", "a long text"]),
-        ("<div><h1>T</h1><p>i</p><div><p>much more text</p></div></div>", ["T", "i", "much more text"]),
+        (
+            "<form><nav>m</nav><div><h1>T</h1><div><p>a long text</div></div></form>",
+            ["T", "a long text"],
+        ),
+        (
+            "<div><h1>T</h1><p>i</p><div><p>much more text</p></div></div>",
+            ["T", "i", "much more text"],
+        ),
     ],
     ids=range(9),
 )

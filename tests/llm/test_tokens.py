@@ -101,7 +101,8 @@ def test_the_store_reads_back_in_id_order_and_at_any_position(spark, tmp_path):
 
 def test_the_store_keeps_repeated_rows_and_may_be_empty(spark, tmp_path):
     file = TokenizerFile.read(WORDS)
-    store = write_token_store(docs_of(spark, ["a", "a", None], [3, 3, None]), str(tmp_path), file, 1)
+    docs = docs_of(spark, ["a", "a", None], [3, 3, None])
+    store = write_token_store(docs, str(tmp_path), file, 1)
     assert rows_of(store.documents().drop("ids")) == [(None, 0, 1), (3, 1, 2), (3, 3, 2)]
     empty = write_token_store(docs_of(spark, []), str(tmp_path / "empty"), file, 1)
     assert empty.documents().collect() == []
