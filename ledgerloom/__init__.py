@@ -5,4 +5,4 @@ DataFrames, ``sources`` reads and writes files, ``plans`` and ``streaming`` comp
 batch and streaming jobs, and ``queries`` runs each of them over a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -45,7 +45,8 @@ def two_way_regression(usual: str, other: str, weights: int = 1 << 18) -> Learne
 
     def learn(examples: DataFrame, unseen: DataFrame, model_dir: str) -> DataFrame:
         spark, is_other = examples.sparkSession, F.col("label") == other
-        sizes = [max(size, 1) for size in examples.agg(*map(F.count_if, (~is_other, is_other))).first()]
+        counts = examples.agg(F.count_if(~is_other), F.count_if(is_other)).first()
+        sizes = [max(count, 1) for count in counts]
         weighted = examples.withColumns({
             "label": is_other.cast("double"),
             "weight": min(sizes) / F.when(is_other, sizes[1]).otherwise(sizes[0]),

@@ -77,8 +77,8 @@ def expense_by_category(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
 
     Any text may serve as a category, so here a ledger's reduced rows never meet in one task.
     """
-    sums = attach(_spend_by(ledger, keys, "category", F.col("category")), _untyped(ledger, keys), keys)
-    spend = sums.where(present("category") & (F.col("guessed") == F.col("untyped")))
+    sums = _spend_by(ledger, keys, "category", F.col("category")).where(present("category"))
+    spend = attach(sums, _untyped(ledger, keys), keys).where(F.col("guessed") == F.col("untyped"))
     return ranked_by_amount(spend, keys, "spend", "category").select(
         *keys, "category", "place", "spend"
     )

@@ -71,7 +71,7 @@ class Store:
         """The number of the first committed batch with that label, if there is one."""
         tried = sorted(map(int, entry_names(self.spark, self._label_folder(label))))
         committed = filter(self._is_committed, tried)
-        return next((number for number in committed if self._commit(number)["label"] == label), None)
+        return next((n for n in committed if self._commit(n)["label"] == label), None)
 
     def has(self, label: str) -> bool:
         """Whether a batch with that label is committed."""
@@ -110,7 +110,8 @@ class Store:
         batch = Batch(self, label, number, f"{number:06d}-{uuid.uuid4().hex}", parts)
         yield batch
         make_folder(self.spark, f"{self._label_folder(label)}/{number:06d}")
-        create_marker(self.spark, self._marker(number), json.dumps({"label": label, "parts": parts}))
+        state = json.dumps({"label": label, "parts": parts})
+        create_marker(self.spark, self._marker(number), state)
         for table in batch.keyed_tables:
             base, *changes = parts[table.name]
             if len(changes) + 1 >= MAX_PARTS:
@@ -142,11 +143,11 @@ class Store:
         return json.loads(read_marker(self.spark, self._marker(number)))
 
     def _state(self) -> tuple[int, dict[str, list[str]]]:
-        """The number of commits and each table's folders. Numbers have no gaps, so none is listed."""
+        """The number of commits and each table's folders, found by bisection and not by listing."""
         beyond = 1
         while self._is_committed(beyond - 1):
             beyond *= 2
-        count = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._is_committed(n))
+        count = bisect_left(range(beyond), True, key=lambda n: not self._is_committed(n))
         return count, self._commit(count - 1)["parts"] if count else {}
 
     def _parts(self, table: Table) -> list[str]:

@@ -62,7 +62,8 @@ def test_records_match_a_csv_reader_across_splits_and_volumes(spark, settings, t
     texts.append('memo,n\n"' + "\n".join(f"\ufeffline, {n}" for n in range(150)) + '",1\nlast,2')
     lines = lines_of(spark, *(text.split("\n") for text in texts))
     write_export_folder(lines, str(tmp_path), lines_per_volume=20)
-    with settings({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"}):
+    splits = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"}
+    with settings(splits):
         exports = open_export_folder(spark, str(tmp_path))
 
     expected = {f"{number}.csv": read_plainly(text) for number, text in enumerate(texts)}
@@ -98,7 +99,8 @@ def test_stored_records_stay_whole_and_a_rerun_sees_only_its_own_files(spark, tm
         data_dir = write_tables(tmp_path, {"statement_lines": line_rows(files)})
         rows = layouts.read_delimited(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(rows) == [
-        (3, 0, ["x\ry", "1"]), (3, 1, ["x\ny", "2"]), (3, 2, ["3", '"open']), (3, 3, ["plain", "4"]),
+        (3, 0, ["x\ry", "1"]), (3, 1, ["x\ny", "2"]),
+        (3, 2, ["3", '"open']), (3, 3, ["plain", "4"]),
     ]
 
 
@@ -133,6 +135,6 @@ def test_a_stream_records_bad_and_empty_files_too(spark, troubled_dir, tmp_path)
     store = Store(spark, str(tmp_path / "store"))
     import_arriving_exports(troubled_dir, store, RUN_DATE).awaitTermination()
     assert rows_of(store.read(IMPORTED_FILES), "file_id", "rows", "reason") == [
-        ("a.csv.gz", 1, None), ("b.csv.gz", 0, "damaged_archive"), ("c.csv.gz", 0, "damaged_archive"),
-        ("d é.csv", 0, None), ("e.csv", 0, "unclosed_quote"),
+        ("a.csv.gz", 1, None), ("b.csv.gz", 0, "damaged_archive"),
+        ("c.csv.gz", 0, "damaged_archive"), ("d é.csv", 0, None), ("e.csv", 0, "unclosed_quote"),
     ]

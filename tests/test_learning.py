@@ -116,7 +116,7 @@ def many_labels_dir(tmp_path_factory):
     """Six kinds of account, each with a label of its own that is rarer than 300 shared ones."""
     shared = [(account, f"small {n}", 1) for account in range(24) for n in range(300)]
     own = [(account, f"main {account % 6}", 900 + account) for account in range(24)]
-    rows = ({"account_id": a, "category": label, "amount": spend} for a, label, spend in shared + own)
+    rows = ({"account_id": a, "category": label, "amount": n} for a, label, n in shared + own)
     return write_tables(tmp_path_factory.mktemp("labels"), {"ledger": builders.transactions(rows)})
 
 

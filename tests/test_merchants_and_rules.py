@@ -91,6 +91,6 @@ def test_rules_match_as_plain_substrings(spark, request, folder):
             and any(word in text.lower() for word in rule.keywords or () if word is not None)
         ]
 
-    expected = [(txn_id, matching(text)) for txn_id, text in rows_of(ledger, "txn_id", "description")]
+    expected = [(key, matching(text)) for key, text in rows_of(ledger, "txn_id", "description")]
     matched = keyword_rules.with_matching_rules(ledger, rules)
     assert rows_of(matched, "txn_id", "rule_ids") == expected

@@ -193,7 +193,8 @@ def test_each_account_has_one_vote_at_a_merchant(run):
         (9, "DELI ", "Other"), (9, "Unknown", None), (1, "unknown", "toys"),
         *[(1, "deli", "bakery")] * 3, (2, "Deli", " Food"), (3, "deli", "food"),
     )
-    assert run(categories.fill_categories_by_merchant, ledger=rows) == [(0, "food", 2), (1, None, 0)]
+    proposals = run(categories.fill_categories_by_merchant, ledger=rows)
+    assert proposals == [(0, "food", 2), (1, None, 0)]
 
 
 def test_keywords_need_three_accounts_and_nine_rows_in_ten(run):
@@ -220,7 +221,8 @@ EXPORTS = {
 
 def test_layouts_and_their_changes(run):
     assert run(layouts.detect_layouts, **EXPORTS) == [
-        (0, ",", ["d;x", "n"], 4, 1, 1), (1, None, None, 0, 0, 0), (2, ";", ["n", "z", "a"], 0, 0, 0),
+        (0, ",", ["d;x", "n"], 4, 1, 1), (1, None, None, 0, 0, 0),
+        (2, ";", ["n", "z", "a"], 0, 0, 0),
     ]
     assert run(layouts.layout_changes, **EXPORTS) == [(2, 1, 0, True, ["a", "z"], ["d;x"])]
 
@@ -270,7 +272,8 @@ def test_the_gist_of_a_saved_ledger(run):
         {"date": when, "description": "", "amount": amount, "merchant": name, "category": name}
         for when, name, amount in entries
     ]
-    files = [{"ledger_file_id": 1, "body": json.dumps(records)}, {"ledger_file_id": 2, "body": "[]"}]
+    bodies = [json.dumps(records), "[]"]
+    files = [{"ledger_file_id": n, "body": body} for n, body in enumerate(bodies, start=1)]
     assert run(saved_ledgers.analyze_ledger_files, ledger_files=files) == [
         (1, 5, 130, 10, 2, "Decreasing", "shop", "shop", 1, 1, 0),
     ]
