@@ -10,6 +10,7 @@ from ledgerloom.operators.validation import validate_ledger
 from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.sources.named_files import write_named_files
 from ledgerloom.sources.tables import Written, write_dataset
+from ledgerloom.workspace import side_by_side
 
 REPORT_NAME = "report.md"
 
@@ -24,6 +25,15 @@ def write_charts(points: DataFrame, output_dir: str) -> Written:
     return write_dataset(points, f"{output_dir}/charts", folders=["chart"])
 
 
+def write_findings_and_charts(ledger: DataFrame, output_dir: str, keys: Keys) -> list[Written]:
+    """Work out and write both at the same time."""
+    return side_by_side(
+        ledger.sparkSession,
+        lambda: write_findings(findings(ledger, keys), output_dir),
+        lambda: write_charts(chart_datasets(ledger, keys), output_dir),
+    )
+
+
 def write_documents(found: DataFrame, points: DataFrame, keys: Keys, output_dir: str) -> Written:
     """Write a Markdown report and its four chart images per ledger to ``reports/<keys>/``.
 
@@ -52,6 +62,5 @@ def analyze_ledger(table: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> W
 
 def report_on_ledger(ledger: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> Written:
     """Write a ledger's findings, its chart data and its illustrated reports."""
-    found = write_findings(findings(ledger, keys), output_dir)
-    points = write_charts(chart_datasets(ledger, keys), output_dir)
+    found, points = write_findings_and_charts(ledger, output_dir, keys)
     return write_documents(found.rows, points.rows, keys, output_dir)

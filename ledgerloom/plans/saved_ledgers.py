@@ -51,9 +51,9 @@ def chart_ledger_files(files: DataFrame, output_dir: str) -> Written:
 
     ``chart_report/`` lists per file the ``charts`` made, or the ``reason`` why none was.
     """
-    with cached(parse_ledger_files(files)) as parsed, cached(chartable_records(parsed)) as records:
+    with cached(parse_ledger_files(files)) as parsed:
         points = (
-            chart_datasets(records, [*LEDGER_FILE, "has_description"])
+            chart_datasets(chartable_records(parsed), [*LEDGER_FILE, "has_description"])
             .where(F.col("has_description") | (F.col("chart") != "top_expenses"))
             .drop("has_description")
         )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import FolderError, ReconciliationError
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
-from ledgerloom.operators.charts import chart_datasets
-from ledgerloom.operators.findings import findings, headlines
+from ledgerloom.operators.findings import headlines
 from ledgerloom.operators.spending import total_of_type
 from ledgerloom.plans.imports import accepted_rows, import_statements, import_with_quarantine
-from ledgerloom.plans.reports import write_charts, write_documents, write_findings
+from ledgerloom.plans.reports import write_documents, write_findings_and_charts
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
 from ledgerloom.sources.export_folder import Exports, open_export_folder
 from ledgerloom.sources.filesystem import is_folder, qualified
@@ -47,8 +46,7 @@ def statements_to_reports(
         mappings, written = import_statements(exports.records, output_dir, run_date)
 
     ledger = _read_back(spark, written, f"{output_dir}/transactions")
-    points = write_charts(chart_datasets(ledger, FILE), output_dir)
-    found = write_findings(findings(ledger, FILE), output_dir)
+    found, points = write_findings_and_charts(ledger, output_dir, FILE)
     if documents:
         write_documents(found.rows, points.rows, FILE, output_dir)
     runs = _runs(exports, mappings.rows, ledger, found.rows)

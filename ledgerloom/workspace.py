@@ -2,9 +2,10 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -58,14 +59,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent jobs at the same time, so that one fills the cores that another leaves."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def stored_together(*tables: DataFrame) -> list[DataFrame]:
-    """``stored`` for several tables, whose jobs run side by side."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        jobs = [
-            pool.submit(inheritable_thread_target(table.sparkSession)(stored), table)
-            for table in tables
-        ]
-    return [job.result() for job in jobs]
+    """``stored`` for several tables, side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(stored, table) for table in tables))
 
 
 @contextmanager

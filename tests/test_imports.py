@@ -10,7 +10,7 @@ from ledgerloom.errors import ReconciliationError
 from ledgerloom.functions.fields import MerchantRule
 from ledgerloom.operators import import_requests, mappings, standardize
 from ledgerloom.operators.layouts import data_rows, headers
-from ledgerloom.plans import imports, statements
+from ledgerloom.plans import imports, reports, statements
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.export_folder import read_export_folder, write_export_folder
 from ledgerloom.sources.store import Store
@@ -202,7 +202,7 @@ def test_the_whole_job_gives_the_same_outputs_after_a_stop(
 ):
     arguments = (spark, str(export_dir), str(tmp_path / "out"), RUN_DATE)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(statements, "findings", lambda *_: 1 / 0)
+        patch.setattr(reports, "findings", lambda *_: 1 / 0)
         statements.statements_to_reports(*arguments)
 
     runs = statements.statements_to_reports(*arguments).rows
