@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from ledgerloom.llm.workers import prepare_workers, release_memory
 
 # Working arrays are several times the size of their text, so batches are cut to about this size.
-BATCH_BYTES = 1_500_000
+BATCH_BYTES = 2_200_000
 
 
 def whole_text(column: Column | str = "text") -> Column:
