@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here values
 are counted, the counts are summed over narrow bands of magnitude, and only the few bands that hold
-a wanted rank are sorted.
+a wanted rank are sorted. Floating-point values can crowd a band without bound, so their wanted
+bands are first cut into finer ones in the same way.
 """
 
 from collections.abc import Mapping
@@ -22,6 +23,9 @@ QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 # Positions between ranks are reckoned in whole hundredths.
 _STEPS = 100
 
+# Makes a band of everyday values a tenth as wide as the last decimal of an amount.
+_FINE_HALVINGS = 20
+
 
 def value_counts(rows: DataFrame, keys: Keys, column: str) -> DataFrame:
     """Each key's distinct non-null values as ``value``, with their number of ``copies``."""
@@ -40,6 +44,20 @@ def _weight(level: Decimal) -> str:
     return f"greatest(0, {_STEPS} - greatest(0, {first} - {position}, {position} - {last}))"
 
 
+def _in_finer_bands(candidates: DataFrame, contributes: str) -> DataFrame:
+    """Cut each ``slot`` into finer bands, and keep the values of those that hold a wanted rank."""
+    banded = candidates.withColumn("band", magnitude_band("value", _FINE_HALVINGS))
+    slot = F.col("slot").withField("band", F.col("band")).alias("slot")
+    before = (F.col("before") + F.col("before_band")).alias("before")
+    wanted_bands = (
+        band_offsets(banded, ["slot", "before", "n"], F.col("copies"))
+        .select(slot, before, "n", F.col("in_band").alias("copies"))
+        .where(contributes)
+        .drop("copies")
+    )
+    return banded.select(slot, "value", "copies").join(wanted_bands, "slot")
+
+
 def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFrame:
     """``quantiles`` from ``value_counts``."""
     if any(not 0 <= level <= 1 or level * _STEPS % 1 for level in levels.values()):
@@ -54,12 +72,13 @@ def weighted_quantiles(values: DataFrame, keys: Keys, levels: Levels) -> DataFra
         .where(contributes)
         .select(slot, "before", "n")
     )
+    banded = values.withColumn("band", band).select(slot, "value", copies)
+    candidates = banded.join(wanted_bands, "slot")
+    if dict(values.dtypes)["value"] in ("float", "double"):
+        candidates = _in_finer_bands(candidates, contributes)
     through_value = F.sum(copies).over(up_to_row(["slot"], ["value"]))
     neighbours = (
-        values.withColumn("band", band)
-        .select(slot, "value", copies)
-        .join(wanted_bands, "slot")
-        .select(
+        candidates.select(
             "slot.*",
             "value",
             copies,

@@ -110,12 +110,13 @@ def band_offsets(rows: DataFrame, keys: Keys, weight: Column, *extras: Column) -
     })
 
 
-def magnitude_band(value: Column | str) -> Column:
+def magnitude_band(value: Column | str, halvings: int = 0) -> Column:
     """Bands that keep the order of the values: 10 wide near zero and 0.1% wide for large ones.
 
-    All possible amounts fall in about 46,000 of them.
+    All possible amounts fall in about 46,000 of them. ``halvings`` cuts each in two so many times.
     """
-    return F.floor(F.signum(value) * F.log1p(F.abs(value).cast("double") / 10_000) * 1_000)
+    magnitude = F.signum(value) * F.log1p(F.abs(value).cast("double") / 10_000)
+    return F.floor(magnitude * (1_000 << halvings))
 
 
 def ranked_in_bands(

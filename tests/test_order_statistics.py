@@ -55,6 +55,22 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
     }
 
 
+def test_floating_point_values_that_crowd_one_band(spark):
+    random = Random(2)
+    prices = {
+        "crowded": [9.99 + random.random() / 1000 for _ in range(2000)] + [-5.0, 0.0, 1e9],
+        "spread": [random.uniform(-500, 500) for _ in range(500)],
+        None: [1.5, 1.5, 2.25, 70.0],
+    }
+    rows = [(shop, price) for shop in prices for price in prices[shop]]
+    levels = {f"p{pct}": Decimal(pct) / 100 for pct in (0, 25, 50, 99, 100)}
+    table = spark.createDataFrame(rows, "shop string, price double")
+    assert {row[0]: row[2:] for row in quantiles(table, ["shop"], "price", levels).collect()} == {
+        shop: pytest.approx([float(quantile(own, level)) for level in levels.values()], rel=1e-13)
+        for shop, own in prices.items()
+    }
+
+
 def test_a_level_between_percentages_is_refused(spark):
     with pytest.raises(ValueError, match="whole percentages"):
         quantiles(ledger_of(spark, []), (), "amount", {"tail": Decimal("0.999")})
