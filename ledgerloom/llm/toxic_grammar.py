@@ -21,6 +21,9 @@ TARGET_WEIGHT = 3.0
 NEGATION_WEIGHT = 0.1
 REPORT_WEIGHT = 0.15
 
+# A lexicon entry such as "idiot*" stands for all longer words that start with these five letters.
+STEM_LETTERS, ANY_ENDING = 5, "*"
+
 
 class Word(IntEnum):
     """The classes of words and marks, and the two kinds of hit."""
@@ -153,8 +156,13 @@ def words_of(text: str) -> list[str]:
     return _TOKEN.findall(fold(text))
 
 
+def stem_of(word: str) -> str | None:
+    """The entry that a word shares with its inflections and compounds; None for a short word."""
+    return word[:STEM_LETTERS] + ANY_ENDING if len(word) > STEM_LETTERS else None
+
+
 class ClauseMatcher:
-    """The grammar with a lexicon of insults, each of which has a weight of its own."""
+    """The grammar with a lexicon of insulting words and stems, each with a weight of its own."""
 
     def __init__(self, insults: Mapping[str, float]):
         fixed = {word: kind for kind, words in FUNCTION_WORDS.items() for word in words.split()}
@@ -162,7 +170,7 @@ class ClauseMatcher:
         self._classes = dict.fromkeys(self._insults, Word.INSULT) | fixed
         self._triggers = ahocorasick.Automaton()
         for word in (*self._insults, *FUNCTION_WORDS[Word.HARM].split()):
-            self._triggers.add_word(word, word)
+            self._triggers.add_word(word.removesuffix(ANY_ENDING), word)
         self._triggers.make_automaton()
 
     def clauses(self, text: str) -> list[Clause]:
@@ -180,13 +188,20 @@ class ClauseMatcher:
     def _may_hit(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
 
+    def _class_of(self, word: str) -> Word:
+        return self._classes.get(word) or self._classes.get(stem_of(word), Word.OTHER)
+
+    def _weight_of(self, word: str) -> float:
+        entries = (entry for entry in (word, stem_of(word)) if entry in self._insults)
+        return max(map(self._insults.get, entries), default=1.0)
+
     def _read(self, text: str, start: int, end: int) -> Iterator[Clause]:
         tokens = list(_TOKEN.finditer(text, start, end))
-        arcs = GRAMMAR.run(self._classes.get(token[0], Word.OTHER) for token in tokens)
+        arcs = GRAMMAR.run(self._class_of(token[0]) for token in tokens)
         first, hits = 0, []
         for at, arc in enumerate([*arcs, Arc(0, Word.PAUSE)]):
             if arc.output in HITS:
-                hits.append((arc.weight * self._insults.get(tokens[at][0], 1.0), HITS[arc.output]))
+                hits.append((arc.weight * self._weight_of(tokens[at][0]), HITS[arc.output]))
             elif arc.output == Word.PAUSE:
                 if hits:
                     weight = sum(weight for weight, _ in hits)

@@ -1,5 +1,6 @@
 """Scoring documents for toxicity by their abusive clauses, with a lexicon learned from labels."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
-from ledgerloom.llm.toxic_grammar import INSULTS, ClauseMatcher, words_of
+from ledgerloom.llm.toxic_grammar import INSULTS, ClauseMatcher, stem_of, words_of
 from ledgerloom.skew import attach
 from ledgerloom.workspace import stored
 
@@ -113,7 +114,9 @@ def _terms() -> list[Column]:
 
 
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
-    """The words that explain why examples are toxic, weighted by how sure a sign each is.
+    """The words and stems that explain why examples are toxic, weighted by how sure a sign each is.
+
+    A stem pools the evidence of all its forms, which may each be too rare to be learned alone.
 
     The rare words of a much-copied toxic text also occur in toxic examples only. So each example
     shares one unit of blame among its suspects, in proportion to how often they are suspected, and
@@ -121,23 +124,30 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """
 
     def different_words(texts: pa.Array) -> Iterator[tuple]:
-        return ((list(dict.fromkeys(words_of(text))),) for text in texts.to_pylist())
+        for text in texts.to_pylist():
+            forms = dict.fromkeys(words_of(text), 1)
+            forms.update(Counter(filter(None, map(stem_of, forms))))
+            yield list(forms), list(forms.values())
 
     def words_in(rows: DataFrame) -> DataFrame:
-        fields = pa.struct({"words": pa.list_(pa.string())})
+        fields = pa.struct({"word": pa.list_(pa.string()), "forms": pa.list_(pa.int32())})
         numbered = rows.withColumn("example", F.xxhash64("text"))
         listed = with_fields(numbered, different_words, fields, F.col("text"))
-        return listed.select("example", "toxic", "weight", F.explode("words").alias("word"))
+        return listed.select("example", "toxic", "weight", F.inline(F.arrays_zip("word", "forms")))
+
+    def in_toxic(value: Column) -> Column:
+        return F.sum(F.when(F.col("toxic"), value))
 
-    toxic_weight = F.sum(F.when(F.col("toxic"), F.col("weight")))
+    weight = F.col("weight") * F.col("forms")
     suspects = stored(
         words_in(examples)
         .groupBy("word")
         .agg(
-            F.count_if("toxic").alias("support"),
-            (toxic_weight / F.sum("weight")).alias("toxic_share"),
+            F.count_if("toxic").alias("toxic_examples"),
+            in_toxic(F.col("forms")).alias("support"),
+            (in_toxic(weight) / F.sum(weight)).alias("toxic_share"),
         )
-        .where(F.col("support") >= MIN_TOXIC_EXAMPLES)
+        .where(F.col("toxic_examples") >= MIN_TOXIC_EXAMPLES)
         .where(F.col("toxic_share") >= MIN_TOXIC_SHARE)
     )
     support = F.col("support")

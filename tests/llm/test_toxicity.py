@@ -76,6 +76,17 @@ def test_unknown_insults_are_learned_without_the_held_out_labels(spark, tmp_path
     assert sum(row.predicted != labels[row.doc_id] for row in unseen) <= 2
 
 
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    endings = iter(first + last for first in "aeiou" for last in "bdfgklmn")
+    toxic = [f"{prose(at, 60)} snarg{next(endings)} snarg{next(endings)}" for at in range(20)]
+    texts = toxic + [prose(at, 60) for at in range(100)]
+    labels = [(at, int(at < len(toxic))) for at in range(len(texts))]
+    truth = spark.createDataFrame(labels, "doc_id bigint, toxic int").coalesce(1)
+    model = fit_toxicity_model(docs_of(spark, texts), truth)
+    unseen = [f"{prose(500, 60)} {words}" for words in ("snargish snargers", "snarl unsnarged")]
+    assert rows_of(drop_toxic(docs_of(spark, unseen, [1, 2]), model), "doc_id") == [(2,)]
+
+
 def test_the_rare_words_of_a_much_copied_toxic_text_are_no_insults(spark):
     copies = [(f"{prose(777, 200)} {' '.join(SLURS)} copy{at}", 1) for at in range(8)]
     texts, labels = zip(*map(labelled_text, range(300)), *copies, (None, 0), ("", None))
