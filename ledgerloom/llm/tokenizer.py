@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib.metadata import version
@@ -22,10 +23,18 @@ TEXTS_PER_CALL = 512
 
 # Covers the places where tokenizers look across a space: common phrases, runs of white space,
 # contractions, numbers, punctuation and combining marks.
-_PROBE = "It's one of the  best\n in the U.S. , 1 000 's \u0301e ΟΔΟΣ ( a ) \u00a0 \t 中 文 ! ! \n"
+_PROBE = (
+    "It's one of the  best\n in the U.S. , 1 000 's \u0301e ΟΔΟΣ ( a ) \u00a0 \t 中 文 ! ! \n"
+    "Yes, no...\nA well-known f(x)=y;\n\nand/or a@b.org!\r\nend\n"
+)
 
 # The last byte but one of every non-ASCII character that any library takes for white space.
 _NEAR_WHITE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# Apostrophes and underscores are parts of words for some tokenizers, depending on what follows.
+_MARKS = set(string.punctuation) - set("'_")
+_PLAIN_WORD = r"\A [\p{Latin}\p{Cyrillic}]+\z"
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,7 @@ class _Encoder:
             return
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(file.content)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(file.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._call = lambda texts: [
@@ -81,6 +90,7 @@ class _Encoder:
         ]
         added = tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE])
+        self._breaks = _breaks_of(tokenizer)
         self._by_word = (
             not any(token.rstrip or " " in token.content.lstrip(" ") for token in added)
             and len(set(tokenizer.encode("of the", add_special_tokens=False).word_ids)) == 2
@@ -96,7 +106,7 @@ class _Encoder:
         return pa.concat_arrays([pa.array([], IDS), *parts])
 
     def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut_into_words(texts, self._breaks)
         numbered = words.dictionary_encode()
         ids = self._recall(numbered.dictionary).take(numbered.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_words), ids.values)
@@ -114,19 +124,55 @@ class _Encoder:
         places[places < 0] = len(self._words) + np.arange(len(unknown))
         self._words, self._ids = (
             pa.concat_arrays([self._words, unknown]),
-            pa.concat_arrays([self._ids, self._encode_whole(unknown)]),
+            pa.concat_arrays([self._ids, self._encode_new(unknown)]),
         )
         return self._ids.take(places)
 
+    def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
+        """Starting on a text costs the library as much as a word, so plain words go in runs."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        runs = batched(words.filter(plain).to_pylist(), TEXTS_PER_CALL)
+        parts = [self._encode_whole(words.filter(~plain)), *map(self._encode_run, runs)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _encode_run(self, words: tuple[str, ...]) -> pa.LargeListArray:
+        """Encode words as one text, and give each the tokens that start within it."""
+        encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_starts = [start for start, _ in encoded.offsets]
+        bounds = np.searchsorted(token_starts, np.cumsum([0, *map(len, words)]))
+        return pa.LargeListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32()))
+
+
+def _breaks_of(tokenizer: Tokenizer) -> np.ndarray:
+    """For each byte, whether the tokenizer starts a new word with it.
+
+    Cutting there too makes "end", "end," and "end." one word to remember, and parts the last word
+    of a line from the first of the next, a pair that hardly ever comes again.
+    """
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def starts_word(character: str, after: str) -> bool:
+        encoded = tokenizer.encode(f"{after}{character}the", add_special_tokens=False)
+        parted = encoded.char_to_word(len(after) - 1) != encoded.char_to_word(len(after))
+        return parted and character not in reserved
+
+    breaks = [" ", *(mark for mark in _MARKS if starts_word(mark, "of"))]
+    if all(starts_word("\n", after) for after in ("of", "of.", "1")):
+        breaks.append("\n")
+    return np.isin(np.arange(256), list(map(ord, breaks)))
+
+
+def _cut_into_words(texts: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut before ``breaks``: white space that follows none, and marks that follow a letter.
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows no white space. Also gives each text's first piece."""
+    Also gives each text's first piece.
+    """
     data, offsets = text_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    before = data[spaces - 1]
-    after_white_space = (before <= 0x20) | ((before >= 0x80) & _NEAR_WHITE_SPACE[data[spaces - 2]])
+    places = np.flatnonzero(breaks[data[2:]]) + 2
+    before = data[places - 1]
+    after_white_space = (before <= 0x20) | ((before >= 0x80) & _NEAR_WHITE_SPACE[data[places - 2]])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~after_white_space]] = True
+    is_cut[places] = np.where(data[places] <= 0x20, ~after_white_space, _LETTERS[before])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_bytes(data, cuts), np.searchsorted(cuts, offsets)

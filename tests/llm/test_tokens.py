@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerloom.errors import FolderError
 from ledgerloom.llm import queries, tokenizer
@@ -27,7 +27,7 @@ from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashing
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="No vocabulary files")
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-PIECES = [*"aB1'.é中 \n\t", "  ", "'s", " ", " ", "\x85", "́", "Σ", "<|endoftext|>"]
+PIECES = [*"aB1'.,!=é中 \n\t", "  ", "'s", " ", " ", "\x85", "́", "Σ", "<|endoftext|>"]
 
 
 def library(name):
@@ -49,6 +49,21 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, monkeypatch):
     agrees()
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_sent_in_runs_get_their_own_tokens_whatever_their_letters(name):
+    letters = filter(str.isalpha, map(chr, [*range(0x2200), *range(0xFB00, 0xFB07)]))
+    texts = [f"of {letter} {letter}x x{letter}" for letter in letters]
+    encoded = TokenizerFile.read(name).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library(name), texts))
+
+
+def test_marks_stay_on_their_words_if_the_tokenizer_keeps_them_there():
+    model = Tokenizer(models.WordLevel({"?": 0, "end": 1, "end.": 2, ".": 3}, unk_token="?"))
+    model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    file = TokenizerFile("tokenizers", model.to_str().encode())
+    assert file.encode(pa.array(["end end.\nend ."])).to_pylist() == [[1, 2, 1, 3]]
+
+
 def test_sentencepiece_models_encode_whole_texts():
     file, texts = TokenizerFile.read("piece_bpe_32k.model"), ODD_TEXTS[1:-1]
     expected = SentencePieceProcessor(model_proto=file.content).encode(texts)
