@@ -1,7 +1,7 @@
 """Simple charts as SVG text, so that they are drawn in parallel and need no plotting library.
 
-``points`` is an array of structs with a ``label`` and a non-negative ``amount``, and ``peak`` is
-the largest of those amounts.
+A point is a struct with a ``place`` from 1, a ``label`` and a non-negative ``amount``, and ``peak``
+is the largest amount of a chart. A picture is the text of a chart, then any bars, then ``END``.
 """
 
 from pyspark.sql import Column
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.formats import NOT_AVAILABLE, money, xml_text
 
+END = "</svg>"
+
 _WIDTH, _TOP, _MARGIN = 760, 52, 16
 _BAR_START, _BAR_SPAN, _BAR_PITCH = 300, 340, 26
 _PLOT_LEFT, _PLOT_WIDTH, _PLOT_HEIGHT = 120, 590, 220
@@ -20,7 +22,7 @@ def _picture(title: Column, height: Column, content: Column) -> Column:
         f'<svg xmlns="http://www.w3.org/2000/svg" width="{_WIDTH}" height="%1$d" role="img" '
         f'font-family="sans-serif" font-size="12" fill="{_INK}"><title>%2$s</title>'
         f'<rect width="{_WIDTH}" height="%1$d" fill="{_PAPER}"/>'
-        f'<text x="{_MARGIN}" y="28" font-size="16" font-weight="bold">%2$s</text>%3$s</svg>'
+        f'<text x="{_MARGIN}" y="28" font-size="16" font-weight="bold">%2$s</text>%3$s'
     )
     return F.format_string(template, height + _TOP + _MARGIN, title, content)
 
@@ -38,8 +40,13 @@ def empty_chart(title: Column) -> Column:
     return _picture(title, F.lit(0), F.lit(f'<text x="{_MARGIN}" y="{_TOP}">No data</text>'))
 
 
-def bar_chart(title: Column, points: Column, peak: Column) -> Column:
-    """A horizontal bar per point. A label too long for its column shows in full on hover."""
+def bar_chart(title: Column, bars: Column) -> Column:
+    """A chart with room for so many bars."""
+    return _picture(title, bars * _BAR_PITCH, F.lit(""))
+
+
+def bar(point: Column, peak: Column) -> Column:
+    """A horizontal bar. A label too long for its column shows in full on hover."""
     template = (
         '<g transform="translate(0 %1$d)"><title>%2$s: %3$s</title>'
         f'<svg x="{_MARGIN}" width="{_BAR_START - _MARGIN - 8}" height="{_BAR_PITCH}">'
@@ -47,21 +54,17 @@ def bar_chart(title: Column, points: Column, peak: Column) -> Column:
         f'<rect x="{_BAR_START}" width="%4$.1f" height="18" fill="{_MARK}"/>'
         f'<text x="{_BAR_START + 6}" dx="%4$.1f" y="13">%3$s</text></g>'
     )
-    bars = F.transform(
-        points,
-        lambda point, index: F.format_string(
-            template,
-            index * _BAR_PITCH + _TOP,
-            _label(point),
-            money(point["amount"]),
-            _scaled(point, peak, _BAR_SPAN),
-        ),
+    return F.format_string(
+        template,
+        (point["place"].cast("bigint") - 1) * _BAR_PITCH + _TOP,
+        _label(point),
+        money(point["amount"]),
+        _scaled(point, peak, _BAR_SPAN),
     )
-    return _picture(title, F.size(points) * _BAR_PITCH, F.array_join(bars, ""))
 
 
 def line_chart(title: Column, points: Column, peak: Column) -> Column:
-    """A line through evenly spaced points, above a zero baseline."""
+    """A line through an array of evenly spaced points, above a zero baseline."""
     floor, right = _TOP + _PLOT_HEIGHT, _PLOT_LEFT + _PLOT_WIDTH
     pitch = _PLOT_WIDTH / F.greatest(F.size(points) - 1, F.lit(1))
 

@@ -43,3 +43,8 @@ def title_case(text: Column | str) -> Column:
         F.transform(runs, lambda run: F.when(run.rlike(r"\A\p{L}"), F.initcap(run)).otherwise(run)),
         "",
     )
+
+
+def positioned(position: Column | int, text: Column | str) -> Column:
+    """A piece of a document as a struct of its ``position`` and its ``text``."""
+    return F.struct(F.lit(position).cast("bigint").alias("position"), F.lit(text).alias("text"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import svg
 from ledgerloom.functions.dates import month_label, month_start
-from ledgerloom.functions.logic import first_match
+from ledgerloom.functions.logic import first_match, present
+from ledgerloom.functions.text import positioned
 from ledgerloom.operators import display
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
-from ledgerloom.skew import ranked, union_all
+from ledgerloom.skew import attach, ranked, union_all
 from ledgerloom.workspace import stored
 
 # The name of each chart's dataset and image, and its title.
@@ -55,23 +56,28 @@ def chart_datasets(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     ])
 
 
-def chart_images(ledgers: DataFrame, points: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """All four charts as ``svg`` text for each key in ``ledgers``, even those without points."""
-    chart = F.col("chart")
-    point = F.struct("chart", "place", "label", F.col("amount").cast("double").alias("amount"))
-    title = first_match((chart == name, text) for name, text in CHART_TITLES.items())
-    own = F.col("own_points")
-    picture = (
-        F.when(F.size(own) == 0, svg.empty_chart(title))
-        .when(chart == "spending_over_time", svg.line_chart(title, own, F.col("peak")))
-        .otherwise(svg.bar_chart(title, own, F.col("peak")))
+def chart_lines(ledgers: DataFrame, points: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """The SVG text of all four charts of each key in ``ledgers``, even those without points.
+
+    The rows have ``chart``, ``position`` and ``text``. Any text may serve as a category, so each
+    bar is a row of its own; only the months of the line chart are gathered.
+    """
+    chart, count, peak = F.col("chart"), F.col("points"), F.col("peak")
+    is_line = chart == "spending_over_time"
+    point = F.struct("place", "label", F.col("amount").cast("double").alias("amount"))
+    wanted = ledgers.select(*keys, F.explode(F.lit(list(CHART_TITLES))).alias("chart"))
+    charts = union_all([points, wanted]).groupBy(*keys, "chart").agg(
+        F.count("place").alias("points"),
+        F.max(point["amount"]).alias("peak"),
+        F.sort_array(F.collect_list(F.when(is_line & present("place"), point))).alias("months"),
     )
-    return (
-        union_all([points, ledgers.select(*keys)])
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .withColumn("chart", F.explode(F.lit(list(CHART_TITLES))))
-        .withColumn("own_points", F.filter("points", lambda entry: entry["chart"] == chart))
-        .withColumn("peak", F.array_max(own["amount"]))
-        .select(*keys, chart, picture.alias("svg"))
+    title = first_match((chart == name, text) for name, text in CHART_TITLES.items())
+    opening = (
+        F.when(count == 0, svg.empty_chart(title))
+        .when(is_line, svg.line_chart(title, F.col("months"), peak))
+        .otherwise(svg.bar_chart(title, count))
     )
+    ends = F.inline(F.array(positioned(0, opening), positioned(count + 1, svg.END)))
+    bars = attach(points.where(~is_line), charts.select(*keys, "chart", "peak"), [*keys, "chart"])
+    bar = F.col("place").alias("position"), svg.bar(point, peak).alias("text")
+    return charts.select(*keys, "chart", ends).unionByName(bars.select(*keys, "chart", *bar))

@@ -1,72 +1,38 @@
-"""Findings as Markdown reports. A report's size depends on its findings, not on its ledger."""
+"""Findings as Markdown reports, a row per line, so that no report has to fit in one row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import formats
 from ledgerloom.functions.logic import first_match
-from ledgerloom.functions.text import non_empty
+from ledgerloom.functions.text import non_empty, positioned
 from ledgerloom.operators.charts import CHART_TITLES
 from ledgerloom.schemas import ACCOUNT, Keys
 
-# The headings of a report, with a slot for each section of the findings.
-_REPORT = """\
-# Financial Transaction Analysis Report
-
-## Summary Statistics
-
-{summary}
-
-## Visualizations
-
-{charts}
-
-## Spending Trends
-
-{trend}
-
-### Top Growing Categories
-
-{growth}
-
-## Category & Merchant Breakdown
-
-### By Category
-
-{category}
-
-### Top Merchants
-
-{merchant}
-
-### By Month
-
-{month}
-
-## Recurring Transactions
-
-{recurring}
-
-## Anomaly Detection
-
-{outlier}
-
-### High Spending Days
-
-{high_day}"""
-
-_WITHOUT_FINDINGS = {
-    "summary": "No transactions.",
-    "trend": "A trend needs transactions in at least two months.",
-    "growth": "No category shows growth from the first month to the last.",
-    "category": "No transaction has a category.",
-    "merchant": "No transaction has a merchant.",
-    "month": "No transaction has a date.",
-    "recurring": "No transactions recur.",
-    "outlier": "No amount is unusual.",
-    "high_day": "No day stands out.",
+_TITLE = "# Financial Transaction Analysis Report"
+_CHART_LINKS = "\n\n".join(f"![{title}]({chart}.svg)" for chart, title in CHART_TITLES.items())
+
+# The sections of a report in order: the heading of each, and its text if it has no findings.
+_SECTIONS = {
+    "summary": ("## Summary Statistics", "No transactions."),
+    "charts": ("## Visualizations", _CHART_LINKS),
+    "trend": ("## Spending Trends", "A trend needs transactions in at least two months."),
+    "growth": (
+        "### Top Growing Categories", "No category shows growth from the first month to the last."
+    ),
+    "category": (
+        "## Category & Merchant Breakdown\n\n### By Category", "No transaction has a category."
+    ),
+    "merchant": ("### Top Merchants", "No transaction has a merchant."),
+    "month": ("### By Month", "No transaction has a date."),
+    "recurring": ("## Recurring Transactions", "No transactions recur."),
+    "outlier": ("## Anomaly Detection", "No amount is unusual."),
+    "high_day": ("### High Spending Days", "No day stands out."),
 }
 
+# The position of each heading. The gaps leave room for every place that a finding can have.
+_STARTS = {section: number << 32 for number, section in enumerate(_SECTIONS, start=1)}
+
 # The caption of each summary statistic.
 _STATISTIC_TITLES = {
     "transactions": "Total Transactions",
@@ -128,24 +94,25 @@ def _finding_text() -> Column:
     return first_match((F.col("section") == section, text) for section, text in texts.items())
 
 
-def report_documents(found: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
-    """Each ledger's ``report``, linking to chart images that lie beside it as ``<chart>.svg``."""
+def report_lines(found: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Each ledger's report as rows of ``position`` and ``text``: its title, headings and findings.
 
-    def section_text(section: str) -> Column:
-        own = F.filter("entries", lambda entry: entry["section"] == section)
-        return F.coalesce(
-            non_empty(F.array_join(own["text"], "\n")), F.lit(_WITHOUT_FINDINGS[section])
-        )
+    Joined by line feeds in the order of their positions, the texts are a Markdown document that
+    links to chart images lying beside it as ``<chart>.svg``.
+    """
 
-    template = _REPORT.format(
-        charts="\n\n".join(f"![{title}]({chart}.svg)" for chart, title in CHART_TITLES.items()),
-        **{section: f"%{number}$s" for number, section in enumerate(_WITHOUT_FINDINGS, start=1)},
-    )
-    entry = F.struct("section", "place", _finding_text().alias("text"))
-    return (
+    def opening(section: str) -> Column:
+        heading, without_findings = _SECTIONS[section]
+        text = F.when(F.array_contains("sections", section), f"\n{heading}\n")
+        return positioned(_STARTS[section], text.otherwise(f"\n{heading}\n\n{without_findings}"))
+
+    headings = (
         found.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            *keys, F.format_string(template, *map(section_text, _WITHOUT_FINDINGS)).alias("report")
-        )
+        .agg(F.collect_set("section").alias("sections"))
+        .select(*keys, F.inline(F.array(positioned(0, _TITLE), *map(opening, _SECTIONS))))
+    )
+    start = first_match((F.col("section") == section, at) for section, at in _STARTS.items())
+    items = found.select(
+        *keys, (start + F.col("place")).alias("position"), _finding_text().alias("text")
     )
+    return headings.unionByName(items)

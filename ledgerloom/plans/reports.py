@@ -1,16 +1,19 @@
 """Jobs that write what is known about ledgers: findings, chart data and readable reports."""
 
+import posixpath
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.charts import chart_datasets, chart_images
-from ledgerloom.operators.documents import report_documents
+from ledgerloom.operators.charts import chart_datasets, chart_lines
+from ledgerloom.operators.documents import report_lines
 from ledgerloom.operators.findings import findings
 from ledgerloom.operators.validation import validate_ledger
 from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.sources.named_files import write_named_files
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.workspace import side_by_side
+from ledgerloom.workspace import fresh_folder, side_by_side
 
 REPORT_NAME = "report.md"
 
@@ -35,24 +38,23 @@ def write_findings_and_charts(ledger: DataFrame, output_dir: str, keys: Keys) ->
 
 
 def write_documents(found: DataFrame, points: DataFrame, keys: Keys, output_dir: str) -> Written:
-    """Write a Markdown report and its four chart images per ledger to ``reports/<keys>/``.
+    """Write a Markdown report and its four chart images per ledger to ``reports/<run>/<keys>/``.
 
-    The returned table, ``documents/``, lists each ``report`` and its ``path`` below ``reports/``.
+    Each run has a folder of its own, named by its time, so that its reports never mix with earlier
+    ones. The returned table, ``documents/``, is written last and names the finished ``run``. It has
+    the ``position`` and ``text`` of each line of each report, with the ``path`` within that folder.
     """
 
-    def in_own_folder(name: Column) -> Column:
-        return F.concat_ws("/", *keys, name).alias("path")
+    def as_file(lines: DataFrame, name: Column) -> DataFrame:
+        return lines.select(*keys, F.concat_ws("/", *keys, name).alias("path"), "position", "text")
 
-    reports = report_documents(found, keys).select(
-        *keys, in_own_folder(F.lit(REPORT_NAME)), "report"
-    )
-    documents = write_dataset(reports, f"{output_dir}/documents")
-    images = chart_images(documents.rows, points, keys).select(
-        in_own_folder(F.concat("chart", F.lit(".svg"))), F.col("svg").alias("text")
-    )
-    files = documents.rows.select("path", F.col("report").alias("text")).unionByName(images)
-    write_named_files(files.withColumn("position", F.lit(0)), f"{output_dir}/reports")
-    return documents
+    folder = fresh_folder(f"{output_dir}/reports", f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
+    reports = as_file(report_lines(found, keys), F.lit(REPORT_NAME))
+    ledgers = found.select(*keys).distinct()
+    images = as_file(chart_lines(ledgers, points, keys), F.concat("chart", F.lit(".svg")))
+    write_named_files(reports.unionByName(images), folder)
+    run = F.lit(posixpath.basename(folder))
+    return write_dataset(reports.withColumn("run", run), f"{output_dir}/documents")
 
 
 def analyze_ledger(table: DataFrame, output_dir: str, keys: Keys = ACCOUNT) -> Written:

@@ -56,6 +56,6 @@ UNION ALL SELECT account_id, 'high_day', place, txn_date::VARCHAR, total, NULL,
 def account_report_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a Markdown report and the four charts it shows per account; returns path and text."""
+    """Write a Markdown report and its four charts per account; returns the reports' lines."""
     ledger = read_table(spark, data_dir, "ledger")
-    return reports.report_on_ledger(ledger, output_folder(spark, output_dir)).rows
+    return reports.report_on_ledger(ledger, output_folder(spark, output_dir)).rows.drop("run")

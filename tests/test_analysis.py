@@ -1,7 +1,9 @@
 """The analyses on a small ledger whose results were worked out by hand, and at their thresholds."""
 
+import re
 from datetime import date
 from fractions import Fraction
+from itertools import groupby
 from xml.etree import ElementTree
 
 import pytest
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.operators import display, high_days, recurrence, totals, trends
+from ledgerloom.operators.charts import chart_lines
 from ledgerloom.operators.findings import findings
 from ledgerloom.operators.validation import validate_ledger
-from ledgerloom.plans.reports import report_on_ledger
+from ledgerloom.plans.reports import report_on_ledger, write_documents
 from tests.builders import day, ledger_of, money, rows_of
 
 HOUSEHOLD = [
@@ -198,8 +201,9 @@ def test_reports_read_well_and_their_charts_exist(spark, tmp_path):
     documents = report_on_ledger(ledger_of(spark, [*household_rows(), markup, bare]), str(tmp_path))
 
     reports = {}
-    for account, path, report in documents.rows.collect():
-        file = tmp_path / "reports" / path
+    lines = sorted(documents.rows.select("account_id", "run", "path", "position", "text").collect())
+    for (account, run, path), own in groupby(lines, key=lambda line: line[:3]):
+        file, report = tmp_path / "reports" / run / path, "\n".join(line.text for line in own)
         assert file.read_text() == report + "\n"
         reports[account] = report.splitlines()
         links = [
@@ -222,4 +226,43 @@ def test_reports_read_well_and_their_charts_exist(spark, tmp_path):
     } <= set(reports[1])
     assert r"- **\*\*a\*\* # \<b\>**: $10.00 (1 transaction)" in reports[2]
     assert {"- **Median Transaction**: n/a", "No transaction has a date."} <= set(reports[3])
-    assert "$970.00" in (tmp_path / "reports/1/spending_over_time.svg").read_text()
+    assert reports[3][:5] == [
+        "# Financial Transaction Analysis Report", "", "## Summary Statistics", "",
+        "- **Total Transactions**: 1",
+    ]
+    assert "$970.00" in (tmp_path / "reports" / run / "1/spending_over_time.svg").read_text()
+
+
+@pytest.mark.parametrize("keys", [("account_id",), ()])
+def test_thousands_of_categories_are_all_reported_in_small_rows(spark, tmp_path, keys):
+    names = [f"label {number}" for number in range(1, 3001)]
+    found, points = category_findings(spark, accounts=[1], categories=len(names))
+    lines = write_documents(found, points, keys, str(tmp_path)).rows
+    pictures = chart_lines(found.select(*keys).distinct(), points, keys)
+    assert max(len(line.text) for line in [*lines.collect(), *pictures.collect()]) < 500
+
+    (report,) = tmp_path.glob("reports/**/report.md")
+    assert re.findall(r"\*\*(label \d+)\*\*", report.read_text()) == names
+    picture = ElementTree.parse(report.parent / "spending_by_category.svg").getroot()
+    assert [text.text for text in picture.findall("{*}g/{*}svg/{*}text")] == names
+    widths = [float(bar.get("width")) for bar in picture.findall("{*}g/{*}rect")]
+    assert widths[:2] == [340, 170] and int(picture.get("height")) > 26 * len(names)
+
+
+def test_a_second_run_leaves_no_earlier_report_among_its_own(spark, tmp_path):
+    for accounts in (["1", "2"], ["3"]):
+        found, points = category_findings(spark, accounts, categories=1)
+        documents = write_documents(found, points, ["account_id"], str(tmp_path)).rows
+        (run,) = {line.run for line in documents.collect()}
+        assert sorted(folder.name for folder in (tmp_path / "reports" / run).iterdir()) == accounts
+
+
+def category_findings(spark, accounts, categories):
+    """Findings and chart points in which the category at place n has a total of 6000 / n."""
+    rows = spark.range(1, categories + 1).withColumn("account_id", F.explode(F.lit(accounts)))
+    shared = "account_id", "int(id) AS place", "concat('label ', id) AS label"
+    found = rows.selectExpr(
+        *shared, "'category' AS section", "6000 / id AS figure", "1L AS tally",
+        "string(NULL) AS detail", "date(NULL) AS day", "double(NULL) AS context",
+    )
+    return found, rows.selectExpr(*shared, "'spending_by_category' AS chart", "6000 / id AS amount")

@@ -221,7 +221,7 @@ def test_the_whole_job_gives_the_same_outputs_after_a_stop(
 def test_the_command_line_writes_illustrated_reports(spark, export_dir, tmp_path, capsys):
     main([str(export_dir), str(tmp_path / "out"), "--strict"])
     assert capsys.readouterr().out.splitlines() == ["done: 2", "empty: 2", "unreadable: 2"]
-    folder = tmp_path / "out/reports/2024/january.CSV"
+    (folder,) = tmp_path.glob("out/reports/*/2024/january.CSV")
     assert "- **Total Expenses**: $94.50" in (folder / "report.md").read_text()
     assert len(list(folder.glob("*.svg"))) == 4
 
