@@ -122,15 +122,20 @@ def magnitude_band(value: Column | str, halvings: int = 0) -> Column:
 def ranked_in_bands(
     rows: DataFrame, keys: Keys, band: Column, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Like ``ranked`` without a limit, for keys of any size. ``band`` must rise with the order."""
-    banded = rows.withColumn("band", band)
-    slot = F.struct(*keys, "band").alias("_slot")
-    offsets = band_offsets(banded, keys, F.lit(1)).select(slot, "before_band")
-    place = F.col("before_band") + F.row_number().over(up_to_row(["_slot"], order))
-    return (
-        banded.select(*rows.columns, slot)
-        .join(offsets, "_slot")
-        .select(*rows.columns, place.cast("int").alias("place"))
+    """Like ``ranked`` without a limit, for keys of any size. ``band`` must rise with the order.
+
+    Rows are numbered within their bands. Those with the same number then meet, one per band at
+    most, and the first rows among them bring back the size of all earlier bands. Nothing is joined,
+    so the input is evaluated once.
+    """
+    in_bands = rows.withColumn("_slot", F.struct(*keys, band.alias("band"))).withColumns({
+        "_number": F.row_number().over(up_to_row(["_slot"], order)),
+        "_size": F.count("*").over(all_rows(["_slot"], order)),
+    })
+    through_band = F.sum("_size").over(up_to_row([*keys, "_number"], ["_slot.band"]))
+    place = F.first("_before").over(up_to_row(["_slot"], ["_number"])) + F.col("_number")
+    return in_bands.withColumn("_before", through_band - F.col("_size")).select(
+        *rows.columns, place.cast("int").alias("place")
     )
 
 

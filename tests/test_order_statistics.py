@@ -1,5 +1,6 @@
-"""Exact quantiles and outlier peeling against plain Python with fractions."""
+"""Exact quantiles, full rankings and outlier peeling against plain Python with fractions."""
 
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from random import Random
@@ -9,6 +10,7 @@ import pytest
 from ledgerloom.operators.peeling import peel_outliers
 from ledgerloom.operators.quantiles import quantiles
 from ledgerloom.queries import anomalies
+from ledgerloom.skew import ranked_by_amount
 from tests.builders import ledger_of, rows_of
 from tests.comparison import run_sql
 
@@ -71,6 +73,21 @@ def test_floating_point_values_that_crowd_one_band(spark):
     }
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_full_ranking_equals_sorting(spark, keys):
+    draw = Random(5)
+    amounts = [0.0, 9.99, *(draw.uniform(-1, 1) * 10 ** draw.randrange(9) for _ in range(200))]
+    rows = [(draw.choice([None, 1, 1, 2]), draw.choice(amounts), f"n{n}") for n in range(2000)]
+    expected, sizes = {}, Counter()
+    for key, _, name in sorted(rows, key=lambda row: (-row[1], row[2])):
+        group = key if keys else None
+        sizes[group] += 1
+        expected[name] = sizes[group]
+    table = spark.createDataFrame(rows, "key int, amount double, name string")
+    placed = ranked_by_amount(table, keys, "amount", "name")
+    assert dict(rows_of(placed, "name", "place")) == expected
+
+
 def test_a_level_between_percentages_is_refused(spark):
     with pytest.raises(ValueError, match="whole percentages"):
         quantiles(ledger_of(spark, []), (), "amount", {"tail": Decimal("0.999")})
