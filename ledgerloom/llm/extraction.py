@@ -84,7 +84,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Each page is matched to the wrapper of the host in its ``url``. The article is the part of the
     wrapper whose slots hold most of the host's varying prose, less what the template repeats, boxes
-    of links, and elements marked as menus, adverts, notices, forms or comments.
+    of links, and what its tag, name or heading marks as a menu, advert, notice, form or comments.
 
     Without ``wrappers`` they are inferred from these pages. A page without a host or a wrapper is
     its own template. Null or empty html, or none with an article, gives an empty text. Repeated

@@ -32,6 +32,20 @@ FURNITURE_WORDS = frozenset("""
     newsletter subscribe signup login search comment comments reply replies respond
 """.split())
 
+# Headings that mark the box they open as furniture, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*+(?:
+        (?:no\ |reader\ |user\ )?comments? | leave\ a\ (?:reply|comment)
+      | (?:related|recommended|popular)\ (?:articles|posts|stories) | most\ read
+      | advertisement | sponsored
+      | (?:leser)?kommentare | ähnliche\ artikel | meistgelesen | anzeige
+      | commentaires | articles\ similaires | à\ lire\ aussi | publicité
+      | comentarios | artículos\ relacionados | lo\ más\ leído | publicidad
+    )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+
 # The open elements that a tag ends although they were not closed. Any block ends a paragraph.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -96,6 +110,8 @@ def read_page(markup: str) -> Term:
             label = LINKS if 2 * linked > len(text) else TEXT
             digest = xxhash.xxh3_64_intdigest(text.encode())
             path[-1].terms.append(Term(label, [], 1, len(text), digest, text=text))
+            if tags[-1] in _SUBHEADINGS and "article" not in tags:
+                _mark_by_heading(path[-2], text)
         pieces.clear()
         linked = 0
 
@@ -131,6 +147,13 @@ def read_page(markup: str) -> Term:
     return path[0]
 
 
+def _mark_by_heading(box: Term, heading: str) -> None:
+    """Make a box furniture if its first part is a heading such as "12 comments"."""
+    opens_box = box.tag in ("div", "section") and len(box.terms) == 1
+    if opens_box and _FURNITURE_HEADING.fullmatch(heading):
+        box.label = box.label.removesuffix(FURNITURE) + FURNITURE
+
+
 def _decode(text: str) -> str:
     if "&#" in text:
         # Eight digits are already no character, and Python refuses to read thousands.

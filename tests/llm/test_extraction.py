@@ -67,6 +67,35 @@ def test_mismatches_become_slots_options_and_repeats(pages, expected):
     assert expression(wrapper_for(pages)) == expected
 
 
+@pytest.mark.parametrize(
+    "heading",
+    ["Comments", "{} comments", "Kommentare ({})", "Comentarios:", "Related articles", "Publicité"],
+)
+def test_a_box_that_only_its_heading_gives_away_is_left_out(heading):
+    def page_and_article(seed):
+        blocks = [sentence(seed, 5), sentence(100 + seed, 40)]
+        thread = "".join(f"<div><p>{sentence(200 + seed + at, 50)}</p></div>" for at in range(seed))
+        article = "<div class='a1'><h1>{}</h1><p>{}</p></div>".format(*blocks)
+        return f"{article}<div class='b2'><h3>{heading.format(seed)}</h3>{thread}</div>", blocks
+
+    pages, articles = zip(*map(page_and_article, range(8)))
+    for site in (wrapper_for(pages), None):
+        assert [blocks_of(page, site) for page in pages] == list(articles)
+
+
+@pytest.mark.parametrize(
+    "page, heading",
+    [
+        ("<article><h1>{}</h1><p>{}</p><section><h2>{}</h2><p>{}</section></article>", "Comments"),
+        ("<div><h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</div>", "Comments"),
+        ("<div><h1>{}</h1><p>{}</p><section><h2>{}</h2><p>{}</section></div>", "Comments in C"),
+    ],
+)
+def test_a_part_of_the_article_may_be_about_comments(page, heading):
+    blocks = [sentence(1, 5), sentence(2, 40), heading, sentence(3, 40)]
+    assert blocks_of(page.format(*blocks)) == blocks
+
+
 def test_the_wrapper_finds_an_article_that_no_single_page_reveals():
     pages, articles = zip(*map(unmarked_page, range(12)))
     merged = wrapper_for(pages[:5])
