@@ -1,6 +1,6 @@
 """Scoring documents for toxicity by their abusive clauses, with a lexicon learned from labels."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.minhash import CirculantMinHash, shingle_hashes
 from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.llm.toxic_grammar import INSULTS, ClauseMatcher, stem_of, words_of
@@ -22,8 +23,13 @@ MAX_EXAMPLES_PER_CLASS = 10_000
 MIN_TOXIC_EXAMPLES = 3
 MIN_TOXIC_SHARE = 0.8
 
-# It is one if it takes this share of the blame for those toxic examples, as a geometric mean.
-MIN_BLAME = 0.02
+# It is one unless each of those toxic examples holds a suspect with over so many times its support.
+CLEARLY_BETTER = 3
+
+# Examples are near copies if this share of their MinHash signatures agrees. Those that agree in a
+# whole band of so many places are compared.
+COPY_AGREEMENT = 0.5
+SHINGLE_WORDS, BAND_PLACES = 3, 4
 
 # The logistic weights without any labels, and how firmly the fit is drawn towards them.
 DEFAULT_COEFFICIENTS = (-2.0, 4.5, -0.6)
@@ -74,8 +80,9 @@ def fit_toxicity_model(
 
     The examples are at most ``max_examples_per_class`` toxic and as many harmless documents, drawn
     by a hash of their ids and weighted back to the labels' proportions. Null labels are ignored,
-    copies of a text count once, and a text is toxic if any of its labels says so. Without examples
-    of both classes the result is the default model.
+    copies of a text count once, and a text is toxic if any of its labels says so. Near copies with
+    the same label share the weight of one example. Without examples of both classes the result is
+    the default model.
     """
     labelled = labels.where(F.col("toxic").isNotNull()).select(
         "doc_id", F.col("toxic").cast("boolean").alias("toxic")
@@ -87,11 +94,12 @@ def fit_toxicity_model(
         .join(F.broadcast(toxic.union(harmless)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .withColumn("example", F.xxhash64("text"))
     )
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     weight = F.when(F.col("toxic"), toxic_weight).otherwise(harmless_weight)
-    examples = examples.withColumn("weight", weight)
+    examples = _with_copies(examples).withColumn("weight", weight / F.col("copies"))
     insults = _learn_insults(examples) | dict.fromkeys(INSULTS, 1.0)
     matched = _with_clauses(examples, insults).where(F.size("clauses") > 0)
     rows = matched.select(*_terms(), F.col("toxic").cast("double"), "weight").collect()
@@ -113,14 +121,44 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), F.log1p(evidence), F.log1p("n_words")]
 
 
+def _with_copies(examples: DataFrame) -> DataFrame:
+    """Add ``copies``: the size of the example's group of near copies with the same label.
+
+    An example joins the group whose first member it is most like, so texts that merely share a
+    passage do not chain into one group. Only the signatures of the examples are collected.
+    """
+    minhash = CirculantMinHash()
+
+    def sign(texts: pa.Array) -> Iterator[tuple]:
+        for shingles in shingle_hashes(texts, SHINGLE_WORDS):
+            yield (minhash.signature(shingles).astype(np.uint16).tobytes(),)
+
+    signed = with_fields(examples, sign, pa.struct({"signature": pa.binary()}), F.col("text"))
+    rows = sorted(signed.select("example", "toxic", "signature").collect())
+    signatures = np.array([np.frombuffer(row.signature, np.uint16) for row in rows])
+    groups, firsts = np.arange(len(rows)), defaultdict(list)
+    for at, (row, signature) in enumerate(zip(rows, signatures)):
+        bands = [bytes([row.toxic]) + band.tobytes() for band in signature.reshape(-1, BAND_PLACES)]
+        candidates = sorted({first for band in bands for first in firsts.get(band, ())})
+        agreement = (signatures[candidates] == signature).mean(axis=1)
+        if agreement.max(initial=0) >= COPY_AGREEMENT:
+            groups[at] = candidates[agreement.argmax()]
+        else:
+            for band in bands:
+                firsts[band].append(at)
+    copies = np.bincount(groups)[groups]
+    sizes = pa.table({"example": [row.example for row in rows], "copies": copies})
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(sizes)), "example")
+
+
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The words and stems that explain why examples are toxic, weighted by how sure a sign each is.
 
     A stem pools the evidence of all its forms, which may each be too rare to be learned alone.
 
-    The rare words of a much-copied toxic text also occur in toxic examples only. So each example
-    shares one unit of blame among its suspects, in proportion to how often they are suspected, and
-    a word that only ever accompanies better suspects is let off. That also bounds the lexicon.
+    The rare words of a much-copied toxic text also occur in toxic examples only. So a group of near
+    copies supports a word as one example would, and a suspect is let off if every toxic example
+    that holds it has a clearly better one. No example loses its best suspect, however many it has.
     """
 
     def different_words(texts: pa.Array) -> Iterator[tuple]:
@@ -131,9 +169,9 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
 
     def words_in(rows: DataFrame) -> DataFrame:
         fields = pa.struct({"word": pa.list_(pa.string()), "forms": pa.list_(pa.int32())})
-        numbered = rows.withColumn("example", F.xxhash64("text"))
-        listed = with_fields(numbered, different_words, fields, F.col("text"))
-        return listed.select("example", "toxic", "weight", F.inline(F.arrays_zip("word", "forms")))
+        listed = with_fields(rows, different_words, fields, F.col("text"))
+        words = F.inline(F.arrays_zip("word", "forms"))
+        return listed.select("example", "toxic", "weight", "copies", words)
 
     def in_toxic(value: Column) -> Column:
         return F.sum(F.when(F.col("toxic"), value))
@@ -144,8 +182,8 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         .groupBy("word")
         .agg(
             F.count_if("toxic").alias("toxic_examples"),
-            in_toxic(F.col("forms")).alias("support"),
-            (in_toxic(weight) / F.sum(weight)).alias("toxic_share"),
+            F.round(in_toxic(F.col("forms") / F.col("copies")), 9).alias("support"),
+            F.round(in_toxic(weight) / F.sum(weight), 9).alias("toxic_share"),
         )
         .where(F.col("toxic_examples") >= MIN_TOXIC_EXAMPLES)
         .where(F.col("toxic_share") >= MIN_TOXIC_SHARE)
@@ -155,14 +193,10 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     return dict(
         attach(words_in(examples.where("toxic")), suspects, ["word"])
         .where(support.isNotNull())
-        .withColumn("blame", support / F.sum(support).over(Window.partitionBy("example")))
+        .withColumn("best_support", F.max(support).over(Window.partitionBy("example")))
+        .where(F.col("best_support") <= CLEARLY_BETTER * support)
         .groupBy("word")
-        .agg(
-            F.exp(F.avg(F.log("blame"))).alias("blame"),
-            F.round(F.max(certainty), 6).alias("certainty"),
-        )
-        .where(F.col("blame") >= MIN_BLAME)
-        .select("word", "certainty")
+        .agg(F.round(F.max(certainty), 6))
         .collect()
     )
 

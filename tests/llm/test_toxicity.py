@@ -96,6 +96,31 @@ def test_the_rare_words_of_a_much_copied_toxic_text_are_no_insults(spark):
     assert score_toxicity(docs_of(spark, [prose(777, 200)]), model).first().score < 0.7
 
 
+@pytest.mark.parametrize("edits", [1, 12])
+def test_near_copies_in_a_third_of_the_labels_hide_no_insult(spark, edits):
+    def near_copy(seed):
+        draw, words = random.Random(seed), prose(777, 300).split(" ")
+        for at in draw.sample(range(len(words)), edits):
+            words[at] = str(seed)
+        return " ".join(words + [SLURS[0]] * 5), 1
+
+    texts, labels = zip(*map(labelled_text, range(400)), *map(near_copy, range(200)))
+    truth = spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, toxic int").coalesce(1)
+    model = fit_toxicity_model(docs_of(spark, texts), truth)
+    assert set(SLURS) <= set(model.insults)
+    toxic = [near_copy(200)[0], *(f"{prose(900, 60)} {slur} {slur} {slur}" for slur in SLURS)]
+    kept = drop_toxic(docs_of(spark, [prose(777, 300), prose(900, 60), *toxic]), model)
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+
+
+def test_an_insult_is_learned_from_near_copies_that_differ_in_it(spark):
+    texts = [f"{prose(777, 200)} {'grub' * (at % 2)} {at}" for at in range(20)]
+    labels = [(at, at % 2) for at in range(20)]
+    truth = spark.createDataFrame(labels, "doc_id bigint, toxic int").coalesce(1)
+    model = fit_toxicity_model(docs_of(spark, texts), truth)
+    assert set(model.insults) - set(ToxicityModel().insults) == {"grub"}
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
     empty = docs_of(spark, [])
     model = fit_toxicity_model(empty, empty.withColumn("toxic", F.lit(1)))
