@@ -11,12 +11,10 @@ from ledgerloom.llm.main_text import Region, main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.llm.workers import prepare_workers
-from ledgerloom.llm.wrappers import absorb, from_json, to_json, trim
+from ledgerloom.llm.wrappers import absorb, from_json, to_json
 from ledgerloom.skew import attach
 from ledgerloom.workspace import stored
 
-# A wrapper keeps its commonest terms. Parts of a page that it lacks are judged on their own.
-WRAPPER_TERMS = 1_000
 HOSTS_IN_MEMORY = 512
 SALTS = 128
 
@@ -31,7 +29,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host`` with the ``wrapper``, as JSON, that was inferred from all its pages.
 
     Pages are not shuffled: each task aligns those that it reads. A host's partial wrappers are then
-    merged in salted groups, and the at most ``SALTS`` results of those are merged last.
+    merged in salted groups, and the at most ``SALTS`` results of those are merged last. A wrapper
+    keeps every term, so it grows with the variety of its host's markup.
     """
     prepare_workers(pages.sparkSession)
     schema = "host string, salt int, wrapper string"
@@ -61,8 +60,6 @@ def _align(
     schema = pa.schema({"host": pa.string(), "salt": pa.int32(), "wrapper": pa.string()})
 
     def flush() -> pa.RecordBatch:
-        for wrapper in wrappers.values():
-            trim(wrapper, WRAPPER_TERMS)
         columns = [*map(list, zip(*wrappers)), list(map(to_json, wrappers.values()))]
         wrappers.clear()
         return pa.record_batch(columns, schema=schema)
@@ -71,10 +68,7 @@ def _align(
         for key, sample in zip(zip(hosts.to_pylist(), salts.to_pylist()), samples):
             if key not in wrappers and len(wrappers) == HOSTS_IN_MEMORY:
                 yield flush()
-            wrapper = wrappers.setdefault(key, Term(PAGE))
-            absorb(wrapper, read(sample.as_py()))
-            if wrapper.seen % 16 == 0:
-                trim(wrapper, WRAPPER_TERMS)
+            absorb(wrappers.setdefault(key, Term(PAGE)), read(sample.as_py()))
     if wrappers:
         yield flush()
 

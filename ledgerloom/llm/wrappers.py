@@ -6,16 +6,16 @@ Tags that differ become a repeated group if they match something that came befor
 optional. A wrapper can be aligned like a page, so partial wrappers can be merged.
 """
 
-import heapq
 import json
-from itertools import chain, count, groupby
+from collections import Counter
+from itertools import chain, groupby
 
 from ledgerloom.llm.page_tokens import LINKS, PAGE, TEXT, Term
 
 # Tags that lay a page out. Two of them are the same thing only if their content is alike.
 LAYOUT_TAGS = frozenset("div section table tbody tr td center".split())
 
-# How many terms to either side are searched for a match, which keeps alignment linear.
+# So many terms to either side are near. A match among them goes before one that is further away.
 REACH = 64
 
 
@@ -35,10 +35,13 @@ def absorb(wrapper: Term, sample: Term) -> None:
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     terms, cursor = wrapper.terms, 0
+    labels = {term.label for term in terms}
     for part in sample.terms:
         # Whether layout repeats shows only when pages differ in it.
-        at = None if first and part.label in LAYOUT_TAGS else locate(terms, cursor, part)
+        is_new = part.label not in labels or (first and part.label in LAYOUT_TAGS)
+        at = None if is_new else locate(terms, cursor, part)
         if at is None:
+            labels.add(part.label)
             at = cursor
             in_group = 0 < at < len(terms) and terms[at - 1].repeated and terms[at].repeated
             terms.insert(at, Term(part.label, optional=not first, repeated=in_group))
@@ -50,15 +53,16 @@ def absorb(wrapper: Term, sample: Term) -> None:
         cursor = at + 1
     for missing in terms[cursor:]:
         missing.optional = True
-    if len(terms) > 1 and len({term.label for term in terms}) < len(terms):
+    if len(labels) < len(terms):
         _fold_squares(terms)
 
 
 def locate(terms: list[Term], cursor: int, part: Term) -> int | None:
     """The place of the term that a part matches: the next one, or else the nearest earlier one."""
     ahead = range(cursor, min(len(terms), cursor + REACH))
-    behind = reversed(range(max(0, cursor - REACH), cursor))
-    for at in chain(ahead, behind):
+    behind = range(max(0, cursor - REACH), cursor)
+    far_ahead, far_behind = range(ahead.stop, len(terms)), range(behind.start)
+    for at in chain(ahead, reversed(behind), far_ahead, reversed(far_behind)):
         if terms[at].label == part.label and _alike_within(terms[at], part):
             return at
     return None
@@ -75,9 +79,10 @@ def _alike_within(term: Term, other: Term) -> bool:
 
 def _fold_squares(terms: list[Term]) -> None:
     """Merge each optional or repeated term into an earlier twin; all between them then repeats."""
+    uses = Counter(term.label for term in terms)
     for at in reversed(range(len(terms))):
         term, first = terms[at], max(0, at - REACH)
-        if term.optional or term.repeated:
+        if uses[term.label] > 1 and (term.optional or term.repeated):
             twin = locate(terms[first:at], at - first, term)
             if twin is not None:
                 term.optional = False
@@ -86,20 +91,6 @@ def _fold_squares(terms: list[Term]) -> None:
                     member.repeated = True
 
 
-def trim(wrapper: Term, size: int) -> None:
-    """Keep the ``size`` terms that were seen most. The rest is particular to a few pages."""
-    order = count()
-    frontier, kept = [(0, next(order), wrapper)], {}
-    while frontier and len(kept) < size:
-        *_, term = heapq.heappop(frontier)
-        kept[id(term)] = term
-        for part in term.terms:
-            heapq.heappush(frontier, (-part.seen, next(order), part))
-    if frontier:
-        for term in kept.values():
-            term.terms = [part for part in term.terms if id(part) in kept]
-
-
 def to_json(wrapper: Term) -> str:
     """The wrapper as nested arrays."""
 

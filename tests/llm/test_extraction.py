@@ -11,7 +11,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.extraction import extract_main_text, infer_wrappers
 from ledgerloom.llm.main_text import Region, main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
-from ledgerloom.llm.wrappers import absorb, expression, from_json, to_json, trim
+from ledgerloom.llm.wrappers import absorb, expression, from_json, to_json
 from tests.builders import rows_of
 from tests.llm.corpus import prose, with_clashing
 
@@ -141,7 +141,7 @@ def test_copies_and_rare_parts_lose_no_text():
     site = wrapper_for(copy.format(number) for number in range(9))
     assert blocks_of(copy.format(0), site) == ["T", "same"]
     rare = "<article><h1>U</h1><pre>code</pre><ol><li>item</ol></article>"
-    trim(site, 3)
+    site.terms = [Term(term.label, seen=term.seen) for term in site.terms[:2]]
     assert blocks_of(rare, site) == ["U", "code", "item"]
 
 
@@ -175,6 +175,32 @@ def test_hosts_are_inferred_across_partitions_and_odd_rows_stay(spark):
     assert extract_main_text(table.limit(0)).collect() == []
 
 
+def name_of(number):
+    """A class name of its own for each number, in letters because labels leave digits out."""
+    return "x" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_a_host_with_thousands_of_terms_keeps_them_all(spark):
+    menu = "".join(f"<div class={name_of(at)}><a href=/>link</a></div>" for at in range(1_100))
+    pages, articles = zip(*map(unmarked_page, range(36)))
+    pages = [f"<nav>{menu}</nav>{page}" for page in pages]
+    whole = wrapper_for(pages)
+    assert [blocks_of(page, whole) for page in pages] == list(articles)
+    rows = [(at, "a.example", page) for at, page in enumerate(pages)]
+    for partitions in (1, 3):
+        table = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
+        assert rows_of(extract_main_text(table), "page_id", "text") == [
+            (at, "\n\n".join(blocks)) for at, blocks in enumerate(articles)
+        ]
+
+
+def test_a_layout_is_found_again_among_hundreds():
+    pages = [f"<div class={name_of(at % 300)}><p>{sentence(at, 9)}</div>" for at in range(900)]
+    site = Region.of(wrapper_for(pages))
+    assert [part.term.seen for part in site.parts] == [3] * 300
+    assert all(site.align(read_page(page))[0][1] in site.parts for page in pages)
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.S)[1].replace("<b>", "")
