@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from ledgerloom.llm.page_tokens import FURNITURE, LINKS, TEXT, Term
+from ledgerloom.llm.page_tokens import FURNITURE, LINKS, TEXT, WRAPPING_TAGS, Term
 from ledgerloom.llm.wrappers import locate, wrapper_of
 
 # A text belongs to the template once it was the same on so many pages, and on half of all.
@@ -36,7 +36,7 @@ class Region:
         self.titled = (self.tag == "h1" and self.varies) or any(part.titled for part in content)
         self.paragraphs = self.tag == "p" or any(part.paragraphs for part in content)
         # Some sites wrap the whole article in a form, or in a box named after its sidebar.
-        holds_article = self.titled and self.paragraphs and self.tag in ("div", "form", "article")
+        holds_article = self.titled and self.paragraphs and self.tag in WRAPPING_TAGS
         self.furniture = term.label.endswith(FURNITURE) and not holds_article
 
     @classmethod

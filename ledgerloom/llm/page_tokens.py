@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ TEXT, LINKS, PAGE = "#text", "#links", "#page"
 # Ends the label of an element that its markup declares to be no part of an article.
 FURNITURE = "!"
 
-# Like browsers, stop nesting at some depth. Deeper text goes to the deepest element.
+# A page keeps so many outer and as many inner levels. The boxes between them are dissolved.
 MAX_DEPTH = 100
 
 INLINE_TAGS = frozenset("""
@@ -22,6 +23,9 @@ INLINE_TAGS = frozenset("""
 """.split())
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 
+# Furniture with one of these tags may yet wrap the whole article, with its title and paragraphs.
+WRAPPING_TAGS = frozenset({"div", "form", "article"})
+
 # Words that mark furniture in a class, id or role.
 FURNITURE_WORDS = frozenset("""
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
@@ -100,6 +104,8 @@ def read_page(markup: str) -> Term:
     into single spaces. Unclosed elements end with their parent, and stray end tags only end a text.
     """
     path, tags = [Term(PAGE, seen=1)], [PAGE]
+    open_tags: dict[str, int] = defaultdict(int)
+    deep_boxes: list[Term] = []
     pieces: list[str] = []
     done = linked = 0
     in_link = False
@@ -110,11 +116,16 @@ def read_page(markup: str) -> Term:
             label = LINKS if 2 * linked > len(text) else TEXT
             digest = xxhash.xxh3_64_intdigest(text.encode())
             path[-1].terms.append(Term(label, [], 1, len(text), digest, text=text))
-            if tags[-1] in _SUBHEADINGS and "article" not in tags:
+            if tags[-1] in _SUBHEADINGS and not open_tags["article"]:
                 _mark_by_heading(path[-2], text)
         pieces.clear()
         linked = 0
 
+    def end_element() -> str:
+        open_tags[tags[-1]] -= 1
+        path.pop()
+        return tags.pop()
+
     for match in _MARKUP.finditer(markup):
         if match.start() > done:
             pieces.append(_decode(markup[done : match.start()]))
@@ -131,22 +142,53 @@ def read_page(markup: str) -> Term:
                 end_text()
             if closes:
                 in_link = False
-                if tag in tags:
-                    depth = len(tags) - 1 - tags[::-1].index(tag)
-                    del path[depth:], tags[depth:]
+                while open_tags[tag]:
+                    if end_element() == tag:
+                        break
                 continue
             while tags[-1] == "p" or tags[-1] in _ENDS.get(tag, ()):
-                del path[-1], tags[-1]
-            if tag != "hr" and len(path) < MAX_DEPTH:
-                element = Term(_label(tag, attributes, "article" in tags), seen=1)
+                end_element()
+            if tag != "hr":
+                element = Term(_label(tag, attributes, open_tags["article"] > 0), seen=1)
                 path[-1].terms.append(element)
                 path.append(element)
                 tags.append(tag)
+                open_tags[tag] += 1
+                if len(path) == MAX_DEPTH:
+                    deep_boxes.append(element)
     pieces.append(_decode(markup[done:]))
     end_text()
+    for box in deep_boxes:
+        _flatten(box)
     return path[0]
 
 
+def _flatten(box: Term) -> None:
+    """Replace each element in the box that is over ``MAX_DEPTH`` levels high by its parts.
+
+    That lets pages be walked by recursion. Furniture so high goes with its parts, which would
+    otherwise lose its mark.
+    """
+    terms, article = [box], {"h1", "p"}
+    for term in terms:
+        terms.extend(term.terms)
+    heights, signs, furniture = {}, {}, set()
+    for term in reversed(terms):
+        parts = set(map(id, term.terms))
+        heights[id(term)] = 1 + max(map(heights.get, parts), default=0)
+        signs[id(term)] = (article & {term.tag}).union(*map(signs.get, parts - furniture))
+        holds_article = term.tag in WRAPPING_TAGS and signs[id(term)] == article
+        if term.label.endswith(FURNITURE) and not holds_article:
+            furniture.add(id(term))
+    pending, box.terms = box.terms[::-1], []
+    while pending:
+        term = pending.pop()
+        if heights[id(term)] <= MAX_DEPTH:
+            box.terms.append(term)
+        elif id(term) not in furniture:
+            pending.extend(reversed(term.terms))
+
+
 def _mark_by_heading(box: Term, heading: str) -> None:
     """Make a box furniture if its first part is a heading such as "12 comments"."""
     opens_box = box.tag in ("div", "section") and len(box.terms) == 1

@@ -136,6 +136,23 @@ def test_single_pages(page, expected):
     assert blocks_of(page) == expected
 
 
+@pytest.mark.parametrize("depth", [98, 150, 5_000])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<h1>T</h1><p>a</p><nav>m</nav><form>f</form><p>b</p><footer>c</footer>",
+        "<h1>T</h1><p>a</p><p>b</p><div><h3>Comments</h3><p>a long thread</p></div>",
+        "<h1>T</h1><p>a</p><div class=comments>{down}x{up}<p>a long thread</p></div><p>b</p>",
+        "<form>{down}<nav>m</nav><h1>T</h1><p>a</p><p>b</p>{up}</form>",
+    ],
+    ids=range(4),
+)
+def test_furniture_is_told_from_the_article_at_any_depth(body, depth):
+    page = "<div>" * depth + body.format(down="<div>" * depth, up="</div>" * depth)
+    for site in (None, from_json(to_json(wrapper_for([page] * 2)))):
+        assert blocks_of(page, site) == ["T", "a", "b"]
+
+
 def test_copies_and_rare_parts_lose_no_text():
     copy = "<nav>m</nav><article><h1>T</h1><p>same</p></article><div>{}</div>"
     site = wrapper_for(copy.format(number) for number in range(9))
