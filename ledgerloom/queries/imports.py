@@ -150,7 +150,7 @@ def read_multiline_records(
     """
     folder = output_folder(spark, output_dir)
     restored = fresh_folder(folder, "exports")
-    write_export_folder(read_table(spark, data_dir, "multiline_lines"), restored)
+    write_export_folder(read_table(spark, data_dir, "multiline_lines"), restored, spread=True)
     exports = open_export_folder(spark, restored)
     write_dataset(exports.refused, f"{folder}/refused")
     imports.import_statements(exports.records, folder, run_date)
@@ -167,7 +167,7 @@ def statements_to_reports(
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "statement_files")
     restored = fresh_folder(folder, "exports")
-    write_uploads(files, read_table(spark, data_dir, "statement_lines"), restored)
+    write_uploads(files, read_table(spark, data_dir, "statement_lines"), restored, spread=True)
     runs = statements.statements_to_reports(spark, restored, folder, run_date).rows
     return files.select("file_id", "account_id").join(
         runs.withColumn("file_id", upload_id()).drop("reason"), "file_id"

@@ -22,6 +22,7 @@ from ledgerloom.workspace import stored, stored_together
 
 MAX_FILES_PER_BATCH = 10_000
 LINES_PER_VOLUME = 100_000
+SUBFOLDERS = 256
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
 
@@ -44,10 +45,10 @@ class Exports:
 
 def upload_id() -> Column:
     """For an export that ``write_export_folder`` restored: the upload's id, from ``file_id``."""
-    return F.substring_index("file_id", ".", 1).cast("bigint")
+    return F.substring_index(F.substring_index("file_id", "/", -1), ".", 1).cast("bigint")
 
 
-def write_uploads(files: DataFrame, lines: DataFrame, folder: str) -> int:
+def write_uploads(files: DataFrame, lines: DataFrame, folder: str, spread: bool = False) -> int:
     """Restore exactly the listed uploads; one without lines becomes a file with a blank line."""
     listed = files.select(*FILE)
     blanks = listed.join(lines.select(*FILE).distinct(), "file_id", "left_anti").withColumns({
@@ -55,19 +56,25 @@ def write_uploads(files: DataFrame, lines: DataFrame, folder: str) -> int:
         "line_text": F.lit(""),
     })
     own = self_contained(attach(lines, listed, FILE, "left_semi"))
-    return write_export_folder(own.unionByName(blanks), folder)
+    return write_export_folder(own.unionByName(blanks), folder, spread=spread)
 
 
 def write_export_folder(
-    lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME
+    lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME, spread: bool = False
 ) -> int:
-    """Restore uploads from their stored lines as ``<file_id>.csv``, and return their number."""
+    """Restore uploads from their stored lines as ``<file_id>.csv``, and return their number.
+
+    With ``spread`` they go into subfolders by a hash of their ids, so that no task lists them all.
+    """
+    path = F.concat("file_id", F.lit(".csv"))
+    if spread:
+        path = F.concat(F.pmod(F.xxhash64("file_id"), SUBFOLDERS), F.lit("/"), path)
     line, volume = F.col("line_text"), F.col("volume")
     # Readers swallow a byte order mark that opens a file. Further volumes get one to spare. Where
     # it would change the meaning of a header, an empty line, which counts for nothing, goes first.
     needs_guard = line.startswith(BYTE_ORDER_MARK) & line.rlike(rf"\A.(?: *+\z|{BYTE_ORDER_MARK})")
     pieces = lines.withColumn("volume", F.floor(F.col("line_no") / lines_per_volume)).select(
-        F.concat("file_id", F.lit(".csv")).alias("path"),
+        path.alias("path"),
         F.col("line_no").alias("position"),
         F.when(needs_guard, F.concat(F.lit("\n"), line)).otherwise(line).alias("text"),
         volume,

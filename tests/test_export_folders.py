@@ -104,6 +104,20 @@ def test_stored_records_stay_whole_and_a_rerun_sees_only_its_own_files(spark, tm
     ]
 
 
+def test_restored_exports_are_spread_over_subfolders_with_their_volumes(spark, tmp_path):
+    files = {file_id: ["h", "first", "continued"] for file_id in range(40)}
+    data_dir = write_tables(tmp_path, {"statement_lines": line_rows(files, step=60_000)})
+    assert rows_of(layouts.read_delimited(spark, data_dir, str(tmp_path / "out"))) == [
+        (file_id, row_no, [cell])
+        for file_id, lines in files.items()
+        for row_no, cell in enumerate(lines[1:])
+    ]
+    (restored,) = (tmp_path / "out").iterdir()
+    exports = [path for path in restored.glob("*/*.csv") if path.is_file()]
+    assert len(exports) == len(files)
+    assert len({path.parent for path in exports}) > len(files) / 2
+
+
 @pytest.fixture
 def troubled_dir(tmp_path):
     text = "date,amount\n" + "".join(f"2024-01-05,{n}\n" for n in range(20_000))
