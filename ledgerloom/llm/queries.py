@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import settings, stages, toxicity
 from ledgerloom.llm.decontamination import find_contamination
 from ledgerloom.llm.extraction import extract_main_text
+from ledgerloom.llm.infilling import fill_in_middle, restored_text
 from ledgerloom.llm.mixing import mix
 from ledgerloom.llm.near_duplicates import Similarity, group_near_duplicates
+from ledgerloom.llm.packing import cut_into_pieces, place_pieces
 from ledgerloom.llm.personal_data import find_personal_data
 from ledgerloom.llm.quality import score_quality
 from ledgerloom.llm.settings import documents
 from ledgerloom.llm.token_counts import CountCache, count_tokens
 from ledgerloom.llm.tokenizer import TokenizerFile
+from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
 from ledgerloom.sources.tables import read_table_as_stored
 from ledgerloom.workspace import output_folder, stored
 
@@ -171,3 +174,75 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
         F.size("clauses").alias("n_clauses"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each of the eight leading principal axes.
+
+    Every result is centred, so none depends on where the grid has its origin. From a few million
+    vectors on, ``deviation`` outgrows 64 bits and is null; ``wide_deviation`` still holds it.
+    """
+    vectors = read_table_as_stored(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, settings.WHITENED_COMPONENTS)
+    whitened = stored(whiten(vectors, fit).drop("embedding"))
+    coordinates = F.posexplode("whitened").alias("axis", "coordinate")
+    return whitened.select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fit.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        F.get(F.lit(fit.explained), "axis").alias("explained"),
+        F.lit(identity_error(whitened, fit)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts and form, with digests of its output and of the text rebuilt from it."""
+    return fill_in_middle(documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT
+            FOR start IN [1, 9, 17, 25]] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+             WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parted AS (
+    SELECT *, coalesce(array_to_string(units[1:cuts[1]], ''), '') AS head,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS tail
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                     ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parted
+"""
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    tokenizer, capacity = TokenizerFile.read(settings.PACKING_TOKENIZER), settings.SEQUENCE_TOKENS
+    pieces = cut_into_pieces(
+        documents(spark, data_dir), tokenizer, capacity, settings.PACKING_END_ID
+    )
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

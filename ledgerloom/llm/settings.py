@@ -11,6 +11,12 @@ END_ID = 1
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_END_ID = 0
+SEQUENCE_TOKENS = 2048
+
+WHITENED_COMPONENTS = 8
+
 # The sources of each curated domain. All others are web text.
 DOMAIN_SOURCES = {
     "books": ("src1", "src2", "src3"),
