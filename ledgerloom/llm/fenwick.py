@@ -6,7 +6,7 @@ import numpy as np
 class FenwickTree:
     """Running totals of several counts per block.
 
-    Node i holds the totals of the blocks that end with the i-th, as many as its lowest set bit says.
+    Node i totals the blocks that end with the i-th, as many as its lowest set bit says.
     """
 
     def __init__(self, counts: np.ndarray):

@@ -38,7 +38,7 @@ class Infilling:
         if any(one.startswith(other) for one, other in permutations(self.marks, 2)) or any(
             one[0] in other[1:] for one in self.marks for other in self.marks
         ):
-            raise ValueError("No mark may start with another, or hold a mark's first character later")
+            raise ValueError("No mark may start with another, or repeat any mark's first character")
 
     @property
     def marks(self) -> tuple[str, str, str]:
@@ -49,13 +49,14 @@ class Infilling:
 def fill_in_middle(docs: DataFrame, rule: Infilling = Infilling()) -> DataFrame:
     """Add each text's ``n_units``, ``form``, ``prefix_chars``, ``middle_chars`` and ``output``.
 
-    The form ``psm`` is prefix, suffix, middle and ``spm`` is suffix, prefix, middle, each piece after
-    its mark. A ``plain`` output is the text itself, and its two lengths are null. Null and empty
-    texts are plain and empty, and texts that hold a mark stay plain. Equal cuts give an empty middle.
+    The form ``psm`` is prefix, suffix, middle and ``spm`` is suffix, prefix, middle, each piece
+    after its mark. A ``plain`` output is the text itself, and its two lengths are null. Null and
+    empty texts are plain and empty, and texts that hold a mark stay plain. Equal cuts give an empty
+    middle.
 
-    Cuts and form are drawn from the seed and ``doc_id`` alone, so a rerun or a repeated row gives the
-    same output; all null ids share one draw. Nothing is shuffled, texts of any length are handled
-    whole, and results replace input columns of their names.
+    Cuts and form are drawn from the seed and ``doc_id`` alone, so a rerun or a repeated row gives
+    the same output; all null ids share one draw. Nothing is shuffled, texts of any length are
+    handled whole, no rows give none, and results replace input columns of their names.
     """
     digest = F.sha2(F.concat_ws("", F.lit(f"{rule.seed}:"), F.col("doc_id").cast("string")), 256)
     one_cut, other_cut, chosen, order = (

@@ -1,8 +1,8 @@
 """Packing documents into training sequences without cutting any that fit (Ding et al., 2024).
 
-The packing is that of best-fit decreasing over the whole corpus, not of one run per partition. It is
-planned from the number of pieces of each length, and every piece finds its place in that plan by its
-rank among those of its length.
+The packing is that of best-fit decreasing over the whole corpus, not of one run per partition. It
+is planned from the number of pieces of each length, and every piece finds its place in that plan by
+its rank among those of its length.
 """
 
 from collections.abc import Iterator
@@ -37,8 +37,8 @@ def cut_into_pieces(
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token long. Only
     one that exceeds the capacity is cut: its first piece takes what full pieces leave over. ``ids``
-    holds little-endian unsigned 32-bit integers. Repeated rows and rows with a null id are documents
-    like any other. Other columns are ignored.
+    holds little-endian unsigned 32-bit integers. Repeated rows and rows with a null id are
+    documents like any other. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -67,8 +67,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     # The serial is stored, so that a task that is run again puts repeated rows in the same order.
-    lot, serial = F.xxhash64("doc_id", "piece"), F.monotonically_increasing_id()
-    rows = stored(pieces.select(whole_row(pieces), "length", lot.alias("lot"), serial.alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    lot = F.xxhash64("doc_id", "piece").alias("lot")
+    rows = stored(pieces.select(whole_row(pieces), "length", lot, serial))
     counts = stored(rows.groupBy("length").count())
     placements = np.array(list(best_fit_decreasing(dict(counts.collect()), capacity)), np.int64)
     columns = placements.reshape(-1, len(Placement._fields)).T
@@ -100,7 +101,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "n_tokens",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.about").alias("pieces"),
         )
     )

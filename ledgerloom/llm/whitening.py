@@ -73,9 +73,8 @@ def fit_whitening(
     noise = variances.max(initial=0) * len(variances) * np.finfo(float).eps
     kept = np.flatnonzero(variances > noise)[::-1][:components]
     signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
-    return Whitening(
-        count, tuple(sums), axes[:, kept] * signs, variances[kept], covariance.trace(), steps_per_unit
-    )
+    axes, variances = axes[:, kept] * signs, variances[kept]
+    return Whitening(count, tuple(sums), axes, variances, covariance.trace(), steps_per_unit)
 
 
 def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFrame:

@@ -68,7 +68,8 @@ def test_runs_fill_the_bins_as_single_pieces_would(data, capacity):
         ranks[run.length] += range(run.first_rank, run.end_rank)
         for turn in range(run.end_rank - run.first_rank):
             bins, pieces = divmod(turn, run.per_bin)
-            places.append((run.first_bin + bins, run.first_offset + pieces * run.length, run.length))
+            offset = run.first_offset + pieces * run.length
+            places.append((run.first_bin + bins, offset, run.length))
     assert ranks == {length: list(range(count)) for length, count in counts.items()}
     assert gapless_loads(places) == plain_best_fit(Counter(counts).elements(), capacity)
 
