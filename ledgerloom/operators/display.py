@@ -13,7 +13,9 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.ledger import total, type_by_sign
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import ACCOUNT, Keys
-from ledgerloom.skew import attach, ranked, ranked_by_amount
+from ledgerloom.skew import attach, magnitude_band, ranked, ranked_in_bands
+
+_BANDS_PER_BLOCK = 1 << 17
 
 
 def _shown(shown_type: Column) -> dict[str, Column]:
@@ -75,12 +77,17 @@ def _spend_by(ledger: DataFrame, keys: Keys, name: str, dimension: Column) -> Da
 def expense_by_category(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     """What each ledger spent per category, placed largest first.
 
-    Any text may serve as a category, so here a ledger's reduced rows never meet in one task.
+    Any text may serve as a category, so here a ledger's reduced rows never meet in one task. They
+    are ranked in blocks instead, the stated before the guessed and in each the categories before
+    the rest, and only the first block stays.
     """
-    sums = _spend_by(ledger, keys, "category", F.col("category")).where(present("category"))
-    spend = attach(sums, _untyped(ledger, keys), keys).where(F.col("guessed") == F.col("untyped"))
-    return ranked_by_amount(spend, keys, "spend", "category").select(
-        *keys, "category", "place", "spend"
+    sums = _spend_by(ledger, keys, "category", F.col("category"))
+    block = 2 * F.col("guessed").cast("int") + F.isnull("category").cast("int")
+    band = (block + 1) * _BANDS_PER_BLOCK - 1 - magnitude_band("spend")
+    return (
+        ranked_in_bands(sums, keys, band, [F.desc("spend"), "category"])
+        .where(present("category") & (F.floor(F.col("first_band") / _BANDS_PER_BLOCK) == block))
+        .select(*keys, "category", "place", "spend")
     )
 
 

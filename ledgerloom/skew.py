@@ -31,6 +31,11 @@ def up_to_row(keys: Keys, order: Sequence[Column | str]) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before_row(keys: Keys, order: Sequence[Column | str]) -> WindowSpec:
+    """The window over a key's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def all_rows(keys: Keys, order: Sequence[Column | str]) -> WindowSpec:
     """The window over all of a key's rows. Its order lets it share a pass with ``up_to_row``."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
@@ -110,6 +115,16 @@ def band_offsets(rows: DataFrame, keys: Keys, weight: Column, *extras: Column) -
     })
 
 
+def numbered(rows: DataFrame, keys: Keys, row_id: str) -> DataFrame:
+    """Add each row's ``number`` from 0 within its key, in the order of a unique whole-number id."""
+    slotted = rows.withColumn("_slot", F.struct(*keys, id_block(row_id).alias("band")))
+    offsets = band_offsets(slotted.select("_slot.*"), keys, F.lit(1)).select(
+        F.struct(*keys, "band").alias("_slot"), "before_band"
+    )
+    number = (F.col("before_band") + F.col("place") - 1).alias("number")
+    return ranked(slotted, ["_slot"], [row_id]).join(offsets, "_slot").select(*rows.columns, number)
+
+
 def magnitude_band(value: Column | str, halvings: int = 0) -> Column:
     """Bands that keep the order of the values: 10 wide near zero and 0.1% wide for large ones.
 
@@ -126,22 +141,32 @@ def ranked_in_bands(
 
     Rows are numbered within their bands. Those with the same number then meet, one per band at
     most, and the first rows among them bring back the size of all earlier bands. Nothing is joined,
-    so the input is evaluated once.
+    so the input is evaluated once. ``first_band`` is that of the key's first row.
     """
-    in_bands = rows.withColumn("_slot", F.struct(*keys, band.alias("band"))).withColumns({
-        "_number": F.row_number().over(up_to_row(["_slot"], order)),
-        "_size": F.count("*").over(all_rows(["_slot"], order)),
-    })
-    through_band = F.sum("_size").over(up_to_row([*keys, "_number"], ["_slot.band"]))
-    place = F.first("_before").over(up_to_row(["_slot"], ["_number"])) + F.col("_number")
-    return in_bands.withColumn("_before", through_band - F.col("_size")).select(
-        *rows.columns, place.cast("int").alias("place")
+    slot, same_number = [*keys, "_band"], up_to_row([*keys, "_number"], ["_band"])
+    before = F.sum("_size").over(same_number) - F.col("_size")
+    place, first_band = (
+        F.first(name).over(up_to_row(slot, ["_number"])) for name in ("_before", "first_band")
+    )
+    return (
+        rows.withColumn("_band", band)
+        .withColumns({
+            "_number": F.row_number().over(up_to_row(slot, order)),
+            "_size": F.count("*").over(all_rows(slot, order)),
+        })
+        .withColumns({"_before": before, "first_band": F.first("_band").over(same_number)})
+        .select(
+            *rows.columns,
+            (place + F.col("_number")).cast("int").alias("place"),
+            first_band.alias("first_band"),
+        )
     )
 
 
 def ranked_by_amount(rows: DataFrame, keys: Keys, amount: str, name: str) -> DataFrame:
     """Place all of a key's rows by an amount, largest first, and ties by a name."""
-    return ranked_in_bands(rows, keys, -magnitude_band(amount), [F.desc(amount), name])
+    placed = ranked_in_bands(rows, keys, -magnitude_band(amount), [F.desc(amount), name])
+    return placed.drop("first_band")
 
 
 def with_previous(

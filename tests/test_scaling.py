@@ -102,11 +102,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<account_id:bigint,txn_date:date,amount:decimal(18,4)>" in plan
 
 
-@pytest.mark.parametrize(
-    ("query", "scans"), [(totals.totals_by_category, 1), (spending.expense_by_category, 2)]
-)
-def test_a_full_ranking_adds_no_scan(spark, small_dir, plan_of, query, scans):
-    assert plan_of(query(spark, small_dir)).count("ledger.parquet") == scans
+@pytest.mark.parametrize("query", [totals.totals_by_category, spending.expense_by_category])
+def test_a_full_ranking_adds_no_scan(spark, small_dir, plan_of, query):
+    assert plan_of(query(spark, small_dir)).count("ledger.parquet") == 1
 
 
 def test_a_saved_ledger_is_parsed_once(spark, small_dir, plan_of):
