@@ -26,6 +26,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         action="store_true",
         help="infer columns from whole files and quarantine rows without a readable date or amount",
     )
+    parser.add_argument(
+        "--weigh-delimiters",
+        action="store_true",
+        help="choose each file's delimiter by all of its rows and not by its header alone",
+    )
     parser.add_argument(
         "--documents",
         action=argparse.BooleanOptionalAction,

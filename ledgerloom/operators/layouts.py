@@ -1,7 +1,8 @@
 """From the text lines of many exports to headers and numbered rows of cells.
 
 *Lines* are rows of ``file_id``, ``line_no`` and ``line_text``. Lines that are empty or only spaces
-are skipped. A file's first other line is its header and every later one is a data row.
+are skipped. A file's first other line is its header and every later one is a data row. Lines may
+carry their file's ``delimiter``; without that column it is the one that the header suggests.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,28 +26,39 @@ def with_bands(lines: DataFrame) -> DataFrame:
     return lines if "band" in lines.columns else lines.withColumn("band", id_block("line_no"))
 
 
-def _content(lines: DataFrame) -> DataFrame:
+def content_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not skipped, with their bands."""
     return with_bands(lines).where(F.trim("line_text") != "")
 
 
+def _given_delimiter(lines: DataFrame) -> Column:
+    """Aggregate: the delimiter that the lines carry, or null."""
+    given = F.first("delimiter") if "delimiter" in lines.columns else F.lit(None).cast("string")
+    return given.alias("delimiter")
+
+
 def _with_layout(rows: DataFrame, first_line: Column) -> DataFrame:
     header = F.col("header")
     return (
         rows.withColumn("header", without_byte_order_mark(first_line))
-        .withColumn("delimiter", detect_delimiter(header))
+        .withColumn("delimiter", F.coalesce("delimiter", detect_delimiter(header)))
         .withColumn("column_names", split_line(header, F.col("delimiter")))
     )
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file with a header: its ``delimiter``, ``column_names`` and number of ``data_rows``."""
-    files = _content(lines).groupBy("file_id").agg(
+def header_lines(lines: DataFrame) -> DataFrame:
+    """``headers``, each with the ``header`` as it is written, less any byte order mark."""
+    files = content_lines(lines).groupBy("file_id").agg(
         F.min_by("line_text", F.struct(*_FILE_ORDER)).alias("first_line"),
         (F.count("*") - 1).alias("data_rows"),
+        _given_delimiter(lines),
     )
-    return _with_layout(files, F.col("first_line")).select(
-        "file_id", "delimiter", "column_names", "data_rows"
-    )
+    return _with_layout(files, F.col("first_line")).drop("first_line")
+
+
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file with a header: its ``delimiter``, ``column_names`` and number of ``data_rows``."""
+    return header_lines(lines).select("file_id", "delimiter", "column_names", "data_rows")
 
 
 def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
@@ -58,13 +70,14 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
     Lines are numbered within their band and then offset by the size of the file's earlier bands,
     so a huge file is spread over as many tasks as it has bands.
     """
-    content = _content(lines)
+    content = content_lines(lines)
     bands = band_offsets(
         content,
         FILE,
         F.lit(1),
         F.min("line_no").alias("first_line_no"),
         F.min_by("line_text", "line_no").alias("first_line"),
+        _given_delimiter(lines),
     )
     file_start = F.first("first_line").over(up_to_row(FILE, ["band"]))
     bands = _with_layout(bands, file_start).select(
@@ -82,7 +95,7 @@ def data_rows(lines: DataFrame, per_file: DataFrame | None = None) -> DataFrame:
 
     written = split_line(F.col("line_text"), F.col("delimiter"))
     return (
-        ranked(content, ["file_id", "band"], ["line_no"])
+        ranked(content.drop("delimiter"), ["file_id", "band"], ["line_no"])
         .join(bands, ["file_id", "band"])
         .where(~F.col("line_no").eqNullSafe(F.col("header_line_no")))
         .select(
@@ -99,9 +112,9 @@ def leading_lines(lines: DataFrame, count: int) -> DataFrame:
     """Per file with a header: its layout, and as ``lines`` its first ``count`` data rows."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "line_text")))["line_text"]
     leading = (
-        ranked(_content(lines), FILE, _FILE_ORDER, count + 1)
+        ranked(content_lines(lines), FILE, _FILE_ORDER, count + 1)
         .groupBy("file_id")
-        .agg(in_order.alias("lines"))
+        .agg(in_order.alias("lines"), _given_delimiter(lines))
     )
     return _with_layout(leading, F.get("lines", 0)).select(
         "file_id", "delimiter", "column_names", F.slice("lines", 2, count).alias("lines")
@@ -124,7 +137,7 @@ def detect_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(line.contains(mark), F.size(split_line(line, F.lit(mark)))).otherwise(1)
         for mark in DELIMITERS
     )
-    shapes = _content(lines).groupBy("file_id", F.array(*widths).alias("widths")).count()
+    shapes = content_lines(lines).groupBy("file_id", F.array(*widths).alias("widths")).count()
     width = F.map_from_arrays(F.lit(list(DELIMITERS)), "widths")[F.col("delimiter")]
 
     def lines_where(condition: Column) -> Column:

@@ -39,11 +39,12 @@ class Records:
     cut_off: DataFrame
 
 
-def join_quoted_lines(lines: DataFrame) -> Records:
+def join_quoted_lines(lines: DataFrame, layouts: DataFrame | None = None) -> Records:
     """Join the lines of each record, however many. A file that is cut off gives no records.
 
     Lines are joined by their ``ending``, or by a line feed if there is no such column. Files in
-    which no line leaves a cell open are passed on without a shuffle.
+    which no line leaves a cell open are passed on without a shuffle. ``layouts`` may give each
+    file's ``delimiter`` in place of the one that its header suggests.
     """
     lines = with_bands(lines)
     if "ending" not in lines.columns:
@@ -55,10 +56,12 @@ def join_quoted_lines(lines: DataFrame) -> Records:
     doubtful = stored(doubtful.distinct())
     own = stored(attach(lines, doubtful, FILE, "left_semi"))
     starts = own.where(F.trim("line_text") != "").groupBy(*FILE).agg(F.min(_place()).alias("start"))
-    # Quotes in a header wrap whole cells, so its end is found before its delimiter is known.
-    tentative = _with_ends(own, starts.withColumn("delimiter", F.lit("".join(DELIMITERS))))
-    layouts = headers(_joined(tentative)).select(*FILE, "delimiter")
-    ended = stored(_with_ends(own, stored(starts.join(layouts, "file_id", "left"))))
+    if layouts is None:
+        # Quotes in a header wrap whole cells, so its end is found before its delimiter is known.
+        tentative = _with_ends(own, starts.withColumn("delimiter", F.lit("".join(DELIMITERS))))
+        layouts = headers(_joined(tentative))
+    files = stored(starts.join(layouts.select(*FILE, "delimiter"), "file_id", "left"))
+    ended = stored(_with_ends(own, files))
     cut_off = stored(ended.where(F.isnull("end")).select(*FILE).distinct())
     plain = attach(lines, doubtful, FILE, "left_anti").select(*_LINE)
     joined = stored(_joined(attach(ended, cut_off, FILE, "left_anti")))

@@ -13,7 +13,7 @@ from ledgerloom.operators.spending import total_of_type
 from ledgerloom.plans.imports import accepted_rows, import_statements, import_with_quarantine
 from ledgerloom.plans.reports import write_documents, write_findings_and_charts
 from ledgerloom.schemas import FILE, REQUIRED_FIELDS
-from ledgerloom.sources.export_folder import Exports, open_export_folder
+from ledgerloom.sources.export_folder import Dialect, Exports, open_export_folder
 from ledgerloom.sources.filesystem import is_folder, qualified
 from ledgerloom.sources.ledger_json import read_ledger_json, write_ledger_json
 from ledgerloom.sources.tables import Written, write_dataset
@@ -26,6 +26,7 @@ def statements_to_reports(
     run_date: date,
     strict: bool = False,
     documents: bool = False,
+    weigh_delimiters: bool = False,
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
 
@@ -36,9 +37,10 @@ def statements_to_reports(
     With ``strict``, a row without a readable date or amount is quarantined rather than given
     ``run_date`` or a stand-in amount. ``documents`` adds an illustrated Markdown report per file.
     A file without a header, or one that is refused, is ``unreadable`` and has a ``reason``.
+    With ``weigh_delimiters`` all rows of a file decide on its delimiter, and not only its header.
     """
     _check_folders(spark, input_dir, output_dir)
-    exports = open_export_folder(spark, input_dir)
+    exports = open_export_folder(spark, input_dir, Dialect(weigh_delimiters=weigh_delimiters))
     if strict:
         mappings, judged = import_with_quarantine(exports.records, output_dir)
         written = write_ledger_json(accepted_rows(judged.rows), f"{output_dir}/ledger")

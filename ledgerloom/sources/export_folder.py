@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import FolderError
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
+from ledgerloom.operators.delimiters import choose_delimiters
 from ledgerloom.operators.quoted_lines import join_quoted_lines, self_contained
 from ledgerloom.schemas import FILE
 from ledgerloom.skew import attach, union_all
+from ledgerloom.sources.completeness import READ_ERROR, incomplete_reads
 from ledgerloom.sources.filesystem import is_folder
-from ledgerloom.sources.listing import damaged_archives, list_files
+from ledgerloom.sources.listing import list_files
 from ledgerloom.sources.named_files import path_within, write_named_files
 from ledgerloom.workspace import stored, stored_together
 
@@ -26,21 +29,32 @@ SUBFOLDERS = 256
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
 
-# Carriage returns are left in the text, as they may belong to a cell. Damaged archives do not stop
-# the scan; they are found separately, and what was read of them is discarded.
+# Carriage returns are left in the text, as they may belong to a cell. A file that fails does not
+# stop the scan; ``_scan`` finds it by its missing bytes and discards what was read of it.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """Whether quoted cells may span lines, and whether all rows decide on the delimiter."""
+
+    multiline: bool = True
+    weigh_delimiters: bool = False
+
+
 @dataclass(frozen=True)
 class Exports:
     """All ``files``, the ``records`` of the sound ones, and the others as ``refused``.
 
-    A refused file has no records. Its ``reason`` is ``damaged_archive`` or ``unclosed_quote``.
+    A file is read whole or has no records at all. It is refused for the ``reason`` ``read_error``,
+    ``damaged_archive`` or ``unclosed_quote``. If delimiters were weighed, ``delimiters`` has the
+    outcome, and the records carry theirs.
     """
 
     files: DataFrame
     records: DataFrame
     refused: DataFrame
+    delimiters: DataFrame | None = None
 
 
 def upload_id() -> Column:
@@ -91,92 +105,138 @@ def write_export_folder(
     return write_named_files(heads, folder)
 
 
+def open_export_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> Exports:
+    """Every export in and below a folder, with its path as ``file_id``.
+
+    A file that fails is read a second time before it is refused. If more than
+    ``MAX_FILES_PER_BATCH`` fail, the storage is taken to be at fault and ``FolderError`` is raised.
+    """
+    text = _located(spark.read.options(**_READ_OPTIONS).text(folder), folder)
+    continued = [""] if is_folder(spark, f"{folder}/{_VOLUMES}") else []
+    return _exports(_scan(list_files(spark, folder), text, folder, continued), folder, dialect)
+
+
+def read_export_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """The records of ``open_export_folder``."""
+    return open_export_folder(spark, folder, dialect).records
+
+
+def arriving_exports(
+    spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the exports that land in a folder. Pass each batch to ``complete_exports``."""
+    reader = spark.readStream.options(
+        **_READ_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+    )
+    return _located(reader.text(folder), folder)
+
+
+def complete_exports(
+    arrived: DataFrame, uris: DataFrame, folder: str, dialect: Dialect = Dialect()
+) -> Exports:
+    """The exports of one micro-batch of ``arriving_exports``, given each one's ``uri``.
+
+    Only their own volumes are read. The names fetched for that are those of one batch at most.
+    """
+    files = uris.select(path_within(arrived.sparkSession, folder, "uri").alias("file_id"))
+    return _exports(_scan(files, arrived, folder, _continued(files, folder)), folder, dialect)
+
+
 def _located(text: DataFrame, folder: str) -> DataFrame:
-    """Text rows with their file, and as ``band`` the offset of the split that they were read in."""
+    """Text rows with their file, its size, and the offset of the split that they were read in."""
     return text.select(
         path_within(text.sparkSession, folder).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("band"),
+        F.lit(0).cast("bigint").alias("volume"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
 
 
+def _named_texts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The text in and below the named entries of a folder; an empty name stands for all."""
+    patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) or "*" for name in names)
+    text = spark.read.options(**_READ_OPTIONS).text([f"{folder}/{name}" for name in patterns])
+    return _located(text, folder)
+
+
+def _continued(files: DataFrame, folder: str) -> list[str]:
+    """Those of a bounded number of files that have further volumes."""
+    spark, volumes = files.sparkSession, f"{folder}/{_VOLUMES}"
+    if not is_folder(spark, volumes):
+        return []
+    return [name for name, in files.collect() if is_folder(spark, f"{volumes}/{name}")]
+
+
 def _ordered(located: DataFrame) -> DataFrame:
-    """Cut at lone carriage returns too, and set each line's ``ending`` apart.
+    """Cut at lone carriage returns too, set each line's ``ending`` apart and count its ``bytes``.
 
     ``line_no`` rises within each band, because one task reads a split from start to end.
     """
     text = F.concat("line_text", F.lit("\n"))
     pieces = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
     line = F.rtrim("piece", F.lit("\r\n"))
-    return located.withColumn("piece", F.explode(pieces)).select(
+    return located.select("*", F.posexplode(pieces).alias("place", "piece")).select(
         "file_id",
-        "band",
+        (F.shiftleft("volume", _BYTES_PER_VOLUME_BITS) + F.col("offset")).alias("band"),
         F.monotonically_increasing_id().alias("line_no"),
         line.alias("line_text"),
         F.substr("piece", F.length(line) + 1).alias("ending"),
+        "volume",
+        "size",
+        F.when(F.col("place") == 0, F.octet_length("line_text") + 1).alias("bytes"),
     )
 
 
-def _continuations(spark: SparkSession, folder: str, patterns: list[str]) -> DataFrame:
-    """The text of the further volumes of the exports whose paths match the patterns."""
-    volumes = f"{folder}/{_VOLUMES}"
-    text = spark.read.options(**_READ_OPTIONS).text([f"{volumes}/{name}" for name in patterns])
-    number = F.substring_index("file_id", "/", -1).cast("bigint")
-    return _located(text, volumes).withColumns({
-        "file_id": F.regexp_replace("file_id", r"/\d++\z", ""),
-        "band": F.shiftleft(number, _BYTES_PER_VOLUME_BITS) + F.col("band"),
-    })
-
-
-def _exports(files: DataFrame, texts: list[DataFrame], folder: str) -> Exports:
-    """Read the text once into a table, so that later steps need not open every file again."""
-    files, lines = stored_together(files, _ordered(union_all(texts)))
-    damaged = stored(damaged_archives(files, folder))
-    if not damaged.isEmpty():
-        lines = attach(lines, damaged, FILE, "left_anti")
-    records = join_quoted_lines(lines)
-    refused = union_all([
-        damaged.withColumn("reason", F.lit("damaged_archive")),
-        records.cut_off.withColumn("reason", F.lit("unclosed_quote")),
-    ])
-    return Exports(files, records.lines, refused)
-
-
-def open_export_folder(spark: SparkSession, folder: str) -> Exports:
-    """Every export in and below a folder, with its path as ``file_id``."""
-    texts = [_located(spark.read.options(**_READ_OPTIONS).text(folder), folder)]
-    if is_folder(spark, f"{folder}/{_VOLUMES}"):
-        texts.append(_continuations(spark, folder, ["*"]))
-    return _exports(list_files(spark, folder), texts, folder)
-
-
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of ``open_export_folder``."""
-    return open_export_folder(spark, folder).records
-
-
-def arriving_exports(
-    spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """A stream of the exports that land in a folder. Pass each batch to ``complete_exports``."""
-    reader = spark.readStream.options(
-        **_READ_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
+def _scan(files: DataFrame, text: DataFrame, folder: str, continued: list[str]) -> Exports:
+    """Read the text once into a table, and keep the lines of the files that came out whole."""
+    spark, volumes = files.sparkSession, f"{folder}/{_VOLUMES}"
+    parts, volume = files.withColumn("volume", F.lit(0).cast("bigint")), F.col("volume")
+    if continued:
+        of_export = {
+            "file_id": F.regexp_replace("file_id", r"/\d++\z", ""),
+            "volume": F.substring_index("file_id", "/", -1).cast("bigint"),
+        }
+        parts = parts.unionByName(list_files(spark, volumes, continued).withColumns(of_export))
+        text = text.unionByName(_named_texts(spark, volumes, continued).withColumns(of_export))
+    parts, lines = stored_together(parts, _ordered(text))
+
+    read = lines.groupBy(*parts.columns, "size").agg(F.sum("bytes").alias("bytes"))
+    path = F.when(volume > 0, F.concat_ws("/", F.lit(_VOLUMES), *parts.columns))
+    tallied = parts.join(read, parts.columns, "left").withColumn("path", F.coalesce(path, *FILE))
+    failed = stored(
+        incomplete_reads(tallied, folder).groupBy(*FILE).agg(F.min("reason").alias("reason"))
     )
-    return _located(reader.text(folder), folder)
-
-
-def complete_exports(arrived: DataFrame, uris: DataFrame, folder: str) -> Exports:
-    """The exports of one micro-batch of ``arriving_exports``, given each one's ``uri``.
-
-    Only their own volumes are read. The names fetched for that are those of one batch at most.
-    """
-    spark, texts = arrived.sparkSession, [arrived]
-    files = uris.select(path_within(spark, folder, "uri").alias("file_id"))
-    if is_folder(spark, f"{folder}/{_VOLUMES}"):
-        continued = [
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
-            for name, in files.collect()
-            if is_folder(spark, f"{folder}/{_VOLUMES}/{name}")
-        ]
-        texts += [_continuations(spark, folder, continued)] if continued else []
-    return _exports(files, texts, folder)
+    if not failed.isEmpty():
+        lines = attach(lines, failed, FILE, "left_anti")
+    files = parts.where(volume == 0).select(*FILE)
+    return Exports(files, lines.drop("volume", "size", "bytes"), failed)
+
+
+def _with_second_try(first: Exports, folder: str) -> Exports:
+    """Read the files again whose reading failed, since the fault may have been a passing one."""
+    is_read_error = F.col("reason") == READ_ERROR
+    files = first.refused.where(is_read_error).select(*FILE)
+    names = [name for name, in files.take(MAX_FILES_PER_BATCH + 1)]
+    if not names:
+        return first
+    if len(names) > MAX_FILES_PER_BATCH:
+        raise FolderError(f"More than {MAX_FILES_PER_BATCH} files in {folder} cannot be read")
+    text = _named_texts(files.sparkSession, folder, names)
+    second = _scan(files, text, folder, _continued(files, folder))
+    refused = first.refused.where(~is_read_error).unionByName(second.refused)
+    return Exports(first.files, first.records.unionByName(second.records), refused)
+
+
+def _exports(scanned: Exports, folder: str, dialect: Dialect) -> Exports:
+    """From the lines that a scan gave to the records that they make up."""
+    scanned = _with_second_try(scanned, folder)
+    records, refused = scanned.records.drop("ending"), scanned.refused
+    delimiters = stored(choose_delimiters(records)) if dialect.weigh_delimiters else None
+    if dialect.multiline:
+        joined = join_quoted_lines(scanned.records, delimiters)
+        cut_off = joined.cut_off.withColumn("reason", F.lit("unclosed_quote"))
+        records, refused = joined.lines, union_all([refused, cut_off])
+    if delimiters is not None:
+        records = attach(records, delimiters.select(*FILE, "delimiter"), FILE)
+    return Exports(scanned.files, records, refused, delimiters)

@@ -1,10 +1,7 @@
-"""Listing and inspecting the files of a folder in tasks, so that no one machine holds all names."""
+"""Listing the files of a folder in tasks, so that no one machine holds all names."""
 
-import bz2
-import gzip
 import posixpath
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,15 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.filesystem import task_uri
 
-# The endings by which Spark takes a file to be compressed.
-_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """As ``file_id`` the path of every file in and below a folder, even of those without a byte.
 
     Like Spark's readers, this passes over names that start with ``_`` or ``.``. One task lists the
-    folder itself, and its subfolders are shared out.
+    folder itself, or only the named ``subfolders``, and the folders within are shared out.
     """
     uri = task_uri(spark, folder)
 
@@ -40,7 +34,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return expand
 
     top = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("file_id"), F.lit(False).alias("is_file")
+        F.explode(F.lit(list(subfolders))).alias("file_id"), F.lit(False).alias("is_file")
     )
     is_visible = ~F.col("file_id").rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))|\._COPYING_\z")
     return (
@@ -51,33 +45,3 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("is_file") & is_visible)
         .select("file_id")
     )
-
-
-def damaged_archives(files: DataFrame, folder: str) -> DataFrame:
-    """The compressed files that cannot be shown to decompress to their end.
-
-    Spark can skip such a file, but would silently keep what came before the damage. Only gzip and
-    bzip2 can be verified, so files in other codecs are listed too.
-    """
-    uri = task_uri(files.sparkSession, folder)
-
-    def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
-
-        def is_whole(name: str) -> bool:
-            opener = {".gz": gzip.open, ".bz2": bz2.open}.get(posixpath.splitext(name)[1].lower())
-            if opener is None:
-                return False
-            with file_system.open_input_file(f"{root}/{name}") as raw, opener(raw) as content:
-                try:
-                    while content.read(1 << 20):
-                        pass
-                except (OSError, EOFError, zlib.error):
-                    return False
-            return True
-
-        for batch in batches:
-            yield batch.filter([not is_whole(name) for name in batch["file_id"].to_pylist()])
-
-    archives = files.where(F.col("file_id").rlike(_COMPRESSED)).select("file_id")
-    return archives.mapInArrow(damaged, "file_id string")

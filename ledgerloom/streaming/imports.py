@@ -12,7 +12,12 @@ from ledgerloom.operators.mappings import infer_mappings
 from ledgerloom.operators.standardize import standardize
 from ledgerloom.schemas import ACCOUNT, FIELDS_DDL, TOTAL
 from ledgerloom.skew import union_all
-from ledgerloom.sources.export_folder import MAX_FILES_PER_BATCH, arriving_exports, complete_exports
+from ledgerloom.sources.export_folder import (
+    MAX_FILES_PER_BATCH,
+    Dialect,
+    arriving_exports,
+    complete_exports,
+)
 from ledgerloom.sources.store import Batch, Store, Table
 from ledgerloom.streaming.sink import commit_batches, files_of
 from ledgerloom.workspace import cached
@@ -44,6 +49,7 @@ def import_arriving_exports(
     run_date: date,
     interval: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    dialect: Dialect = Dialect(),
 ) -> StreamingQuery:
     """Watch a folder and append each new export to ``STATEMENT_LEDGER`` under its quick mapping.
 
@@ -52,7 +58,7 @@ def import_arriving_exports(
     """
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        exports = complete_exports(arrived, files_of(batch, arrived), landing_dir)
+        exports = complete_exports(arrived, files_of(batch, arrived), landing_dir, dialect)
         lines = exports.records
         rows = batch.write(STATEMENT_LEDGER, standardize(lines, infer_mappings(lines), run_date))
         counts = rows.groupBy("file_id").agg(F.count("*").alias("rows"))

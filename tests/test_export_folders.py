@@ -1,17 +1,23 @@
 """Reading folders of exports record by record. All files here are made up, the broken ones too."""
 
+import bz2
 import csv
 import gzip
 import io
 import re
+import zlib
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from ledgerloom.errors import FolderError
 from ledgerloom.operators.layouts import data_rows
 from ledgerloom.plans.statements import statements_to_reports
 from ledgerloom.queries import imports, layouts
+from ledgerloom.sources import export_folder
 from ledgerloom.sources.export_folder import open_export_folder, write_export_folder
+from ledgerloom.sources.filesystem import create_marker
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming.imports import IMPORTED_FILES, import_arriving_exports
 from ledgerloom.vocabulary import MISSING_CELLS
@@ -118,19 +124,28 @@ def test_restored_exports_are_spread_over_subfolders_with_their_volumes(spark, t
     assert len({path.parent for path in exports}) > len(files) / 2
 
 
+LONG_TEXT = "date,amount\n" + "".join(f"2024-01-05,{n}\n" for n in range(20_000))
+
+
+def write_failing_midway(spark, path):
+    """Write a file with checksums, and change one digit in its middle behind their back."""
+    create_marker(spark, str(path), LONG_TEXT)
+    path.write_text(LONG_TEXT.replace(",10000\n", ",10001\n"))
+
+
 @pytest.fixture
-def troubled_dir(tmp_path):
-    text = "date,amount\n" + "".join(f"2024-01-05,{n}\n" for n in range(20_000))
+def troubled_dir(spark, tmp_path):
     files = {
         "a.csv.gz": gzip.compress(b'date,note,amount\n2024-01-05,"two\nlines",1\n'),
         "b.csv.gz": b"date,amount\n2024-01-05,1\n",
-        "c.csv.gz": gzip.compress(text.encode())[:-2_000],
+        "c.csv.gz": gzip.compress(LONG_TEXT.encode())[:-2_000],
         "d é.csv": b"",
         "e.csv": b'date,note\n2024-01-05,"cut',
     }
     (tmp_path / "in").mkdir()
     for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content)
+    write_failing_midway(spark, tmp_path / "in" / "f[1].csv")
     return str(tmp_path / "in")
 
 
@@ -142,6 +157,7 @@ def test_bad_files_are_reported_and_stop_nothing(spark, troubled_dir, tmp_path):
         ("c.csv.gz", "unreadable", 0, "damaged_archive"),
         ("d é.csv", "unreadable", 0, "no_header"),
         ("e.csv", "unreadable", 0, "unclosed_quote"),
+        ("f[1].csv", "unreadable", 0, "read_error"),
     ]
 
 
@@ -151,4 +167,53 @@ def test_a_stream_records_bad_and_empty_files_too(spark, troubled_dir, tmp_path)
     assert rows_of(store.read(IMPORTED_FILES), "file_id", "rows", "reason") == [
         ("a.csv.gz", 1, None), ("b.csv.gz", 0, "damaged_archive"),
         ("c.csv.gz", 0, "damaged_archive"), ("d é.csv", 0, None), ("e.csv", 0, "unclosed_quote"),
+        ("f[1].csv", 0, "read_error"),
+    ]
+
+
+def test_a_passing_fault_in_a_volume_costs_no_row(spark, tmp_path, monkeypatch):
+    volume = tmp_path / "_volumes" / "a.csv" / "1"
+    (tmp_path / "a.csv").write_text("\ufeffdate,amount")
+    write_failing_midway(spark, volume)
+    scan, refusals = export_folder._scan, []
+
+    def scan_and_recover(*arguments):
+        scanned = scan(*arguments)
+        refusals.append(rows_of(scanned.refused))
+        volume.write_text(LONG_TEXT)
+        return scanned
+
+    monkeypatch.setattr(export_folder, "_scan", scan_and_recover)
+    assert open_export_folder(spark, str(tmp_path)).records.count() == 20_002
+    assert refusals == [[("a.csv", "read_error")], []]
+
+
+def test_too_many_faults_stop_the_job(spark, tmp_path, monkeypatch):
+    write_failing_midway(spark, tmp_path / "a.csv")
+    monkeypatch.setattr(export_folder, "MAX_FILES_PER_BATCH", 0)
+    with pytest.raises(FolderError, match="cannot be read"):
+        open_export_folder(spark, str(tmp_path))
+
+
+def test_sound_archives_of_every_codec_are_read_and_cut_ones_refused(spark, tmp_path):
+    text = f"\ufeff{LONG_TEXT}{'long' * 200_000}"
+    archives = {
+        "bz2": bz2.compress(text.encode()),
+        "deflate": zlib.compress(text.encode()),
+        "gz": gzip.compress(text[:99].encode()) + gzip.compress(text[99:].encode()),
+        "zst": pa.compress(text.encode(), "zstd", asbytes=True),
+    }
+    for codec in ("lz4", "snappy"):
+        lines = spark.createDataFrame(pa.table({"line": text.split("\n")})).coalesce(1)
+        lines.write.text(str(tmp_path / codec), compression=codec)
+        archives[codec] = next((tmp_path / codec).glob("part-*")).read_bytes()
+    (tmp_path / "in").mkdir()
+    for ending, content in archives.items():
+        (tmp_path / "in" / f"sound.{ending}").write_bytes(content)
+        (tmp_path / "in" / f"cut.{ending}").write_bytes(content[: len(content) * 2 // 3])
+    exports = open_export_folder(spark, str(tmp_path / "in"))
+    endings = sorted(archives)
+    assert rows_of(exports.refused) == [(f"cut.{ending}", "damaged_archive") for ending in endings]
+    assert rows_of(exports.records.groupBy("file_id").count()) == [
+        (f"sound.{ending}", 20_002) for ending in endings
     ]
