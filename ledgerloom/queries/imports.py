@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.layouts import data_rows
-from ledgerloom.plans import imports, statements
+from ledgerloom.plans import account_reports, imports, statements
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import RUN_DATE
 from ledgerloom.queries.layouts import QUICK_MAPPINGS, WHOLE_FILE_MAPPINGS
 from ledgerloom.sources.export_folder import (
+    Dialect,
     open_export_folder,
     upload_id,
     write_export_folder,
@@ -160,6 +161,41 @@ def read_multiline_records(
     )
 
 
+def import_by_weighed_delimiters(
+    lines: DataFrame, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Restore uploads, and import each under the delimiter that its rows bear out.
+
+    Every stored line is one record, so a line break within it becomes a space. Returns what is
+    written to ``delimiters/``: each file's choice and the evidence for it.
+    """
+    folder = output_folder(lines.sparkSession, output_dir)
+    restored = fresh_folder(folder, "exports")
+    unbroken = lines.withColumn("line_text", F.translate("line_text", "\r\n", "  "))
+    write_export_folder(unbroken, restored, spread=True)
+    dialect = Dialect(multiline=False, weigh_delimiters=True)
+    exports = open_export_folder(lines.sparkSession, restored, dialect)
+    _, ledger = imports.import_statements(exports.records, folder, run_date)
+    imports.reconcile(exports.delimiters, ledger.rows)
+    chosen = exports.delimiters.withColumn("file_id", upload_id())
+    return write_dataset(chosen, f"{folder}/delimiters").rows
+
+
+def uploads_to_account_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restore the uploads, merge each account's into one ledger, report on it and sum it up."""
+    folder = output_folder(spark, output_dir)
+    files = read_table(spark, data_dir, "statement_files")
+    restored = fresh_folder(folder, "exports")
+    write_uploads(files, read_table(spark, data_dir, "statement_lines"), restored, spread=True)
+    exports = open_export_folder(spark, restored)
+    lines, refused = (
+        rows.withColumn("file_id", upload_id()) for rows in (exports.records, exports.refused)
+    )
+    return account_reports.report_on_uploads(files, lines, refused, folder).rows
+
+
 def statements_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
