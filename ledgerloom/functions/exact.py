@@ -28,12 +28,14 @@ def product(*factors: Column | int) -> Column:
 
 
 def square(money: Column) -> Column:
-    """The square of ``units(money)``, to be added up with ``try_sum``.
-
-    It saturates instead of turning null, because a sum would skip a null and come out wrong.
-    """
+    """The square of ``units(money)``, to be added up with ``try_sum``."""
     whole = units(money)
-    return F.coalesce(F.try_multiply(whole, whole), F.lit(_LARGEST_WHOLE))
+    return saturated(F.try_multiply(whole, whole))
+
+
+def saturated(whole: Column) -> Column:
+    """The largest number in place of an overflow's null, which a sum would wrongly skip."""
+    return F.coalesce(whole, F.lit(_LARGEST_WHOLE))
 
 
 def mean(total: Column, count: Column) -> Column:

@@ -94,9 +94,6 @@ def series_profiles(
     the allowed share of that mean. ``is_regular``: the gaps between dated rows deviate by less
     than the allowed days, or all positive gaps last the same number of whole weeks.
     """
-    days = F.col("days")
-    first_day, last_day = F.get(days, 0), F.try_element_at(days, F.lit(-1))
-    step_count = F.greatest(F.size(days) - 1, F.lit(0))
     sums = (
         ledger.where(present(rule.by))
         .groupBy(*keys, rule.by)
@@ -112,6 +109,14 @@ def series_profiles(
             F.sort_array(F.collect_set("txn_date")).alias("days"),
         )
     )
+    return with_verdicts(sums, rule)
+
+
+def with_verdicts(sums: DataFrame, rule: RecurrenceRule = DEFAULT_RULE) -> DataFrame:
+    """Complete ``series_profiles`` from their sums, however those were added up."""
+    days = F.col("days")
+    first_day, last_day = F.get(days, 0), F.try_element_at(days, F.lit(-1))
+    step_count = F.greatest(F.size(days) - 1, F.lit(0))
     return sums.withColumns({
         "mean_amount": exact.mean(F.col("total"), F.col("amounts")),
         "is_steady": _is_steady(rule),

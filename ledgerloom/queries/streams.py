@@ -21,7 +21,7 @@ from ledgerloom.skew import attach
 from ledgerloom.sources.export_folder import upload_id, write_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming import corrections, imports, monitors
+from ledgerloom.streaming import corrections, imports, missed_charges, monitors, month_close
 from ledgerloom.streaming.replay import deliveries, replay
 from ledgerloom.workspace import output_folder
 
@@ -138,3 +138,47 @@ def stream_ledger_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LEDGER_UPDATES_SQL = f"""
 SELECT account_id, category, count(*) AS transactions, {sql.total("amount")} AS total
 FROM ({MERGE_LEDGER_UPDATES_SQL}) WHERE category IS NOT NULL GROUP BY ALL"""
+
+
+def stream_month_close(
+    spark: SparkSession, data_dir: str, grace_days: int = month_close.GRACE_DAYS
+) -> DataFrame:
+    """Each account's closed months, with the totals as published and what came too late."""
+    landing, store = _landing_and_store(spark)
+    job = partial(month_close.close_months, store=store, grace_days=grace_days)
+    replay(read_table(spark, data_dir, "ledger"), "loaded_at", landing, job)
+    return month_close.closed_months(store)
+
+
+STREAM_MONTH_CLOSE_SQL = f"""
+SELECT account_id, month_start,
+       count(*) FILTER (on_time) AS transactions, {sql.total("if(on_time, amount, 0)")} AS total,
+       count(*) FILTER (NOT on_time) AS late_transactions,
+       {sql.total("if(on_time, 0, amount)")} AS late_total
+FROM (SELECT *, {sql.MONTH} AS month_start,
+             month_start + INTERVAL 1 MONTH + INTERVAL 60 DAY AS closing_time,
+             loaded_at < closing_time AS on_time FROM ledger)
+WHERE closing_time <= (SELECT max(loaded_at) FROM ledger) GROUP BY ALL"""
+
+
+def stream_missed_charges(
+    spark: SparkSession, data_dir: str, grace_days: int = missed_charges.GRACE_DAYS
+) -> DataFrame:
+    """The alerts raised, as the ledger streamed in, for recurring expenses that did not come."""
+    landing, store = _landing_and_store(spark)
+    job = partial(missed_charges.alert_on_missed_charges, store=store, grace_days=grace_days)
+    replay(read_table(spark, data_dir, "ledger"), "loaded_at", landing, job)
+    return store.read(missed_charges.MISSED_CHARGES).drop("batch")
+
+
+STREAM_MISSED_CHARGES_SQL = f"""
+WITH spans AS (
+    SELECT *, coalesce(lead(since) OVER (PARTITION BY account_id, merchant ORDER BY since) - 1,
+                       (SELECT max(loaded_at)::DATE FROM ledger)) AS until
+    FROM (SELECT DISTINCT account_id, merchant, loaded_at::DATE + 1 AS since FROM {sql.EXPENSES})),
+known AS (FROM {sql.EXPENSES} JOIN spans USING (account_id, merchant) WHERE loaded_at < since)
+SELECT account_id, merchant, last_date, last_date + (span // gaps)::INT AS next_due,
+       greatest(since, next_due + 100) AS alert_date, mean_amount AS mean_spend
+FROM {sql.recurring("known", "account_id, since, until")}
+WHERE span > 0 AND alert_date <= until
+QUALIFY {sql.place("account_id, merchant, last_date", "since")} = 1"""

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Transactions arrive up to months late and all of them count, so no job sets a watermark. State is
-kept per aggregate, never per transaction, and each micro-batch writes only the rows it changed.
+Transactions arrive up to months late. All of them count, except where months are closed for good,
+so only that job sets a watermark. State is kept per aggregate, never per transaction, and each
+micro-batch writes only the rows it changed.
 """

@@ -1,11 +1,13 @@
 """Committing each micro-batch of a stream to a store exactly once."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.filesystem import exists
+from ledgerloom.sources.filesystem import exists, read_marker
 from ledgerloom.sources.store import Batch, Store
 
 _LABEL = "micro-batch-"
@@ -16,12 +18,14 @@ def commit_batches(
     store: Store,
     write: Callable[[DataFrame, Batch], object],
     interval: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that hands the new or changed rows of every micro-batch to ``write``.
 
     The query stops once it has caught up, or with an ``interval`` such as ``"1 minute"`` keeps
     polling. Its checkpoint lies in the store, and the store's commits are labelled with the
-    micro-batch ids, so a batch that Spark offers again after a stop is not written again.
+    micro-batch ids, so a batch that Spark offers again after a stop is not written again. With
+    the ``output_mode`` ``append``, an aggregate is handed over only once its window has closed.
     """
 
     def commit(rows: DataFrame, batch_id: int) -> None:
@@ -36,7 +40,7 @@ def commit_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)
-        .outputMode("update")
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -55,3 +59,14 @@ def files_of(batch: Batch, rows: DataFrame) -> DataFrame:
         entry += ".compact"
     logged = rows.sparkSession.read.json(entry, "path string, batchId bigint")
     return logged.where(logged["batchId"] == number).select(logged["path"].alias("uri"))
+
+
+def evicted_until(batch: Batch) -> Column:
+    """The watermark of the micro-batch before this one, from the query's own log.
+
+    Windows that end by then are gone, and Spark leaves rows for them out of its aggregates.
+    """
+    before = int(batch.label.removeprefix(_LABEL)) - 1
+    entry = f"{batch.store.path}/_checkpoint/offsets/{max(before, 0)}"
+    _, metadata, *_ = read_marker(batch.store.spark, entry).splitlines()
+    return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))

@@ -10,7 +10,7 @@ from ledgerloom.queries import streams
 from ledgerloom.sources import store as store_module
 from ledgerloom.sources.export_folder import write_export_folder
 from ledgerloom.sources.store import Store
-from ledgerloom.streaming import corrections, imports, monitors
+from ledgerloom.streaming import corrections, imports, missed_charges, monitors, month_close
 from ledgerloom.streaming.replay import replay
 from tests.builders import RUN_DATE, day, ledger_of, lines_of, rows_of, table_of
 from tests.comparison import assert_matches_sql
@@ -43,6 +43,8 @@ def stops(monkeypatch):
         ("stream_high_spending_days", monitors, "track_high_days"),
         ("stream_outlier_alerts", monitors, "raise_outlier_alerts"),
         ("stream_ledger_updates", corrections, "apply_corrections"),
+        ("stream_month_close", month_close, "close_months"),
+        ("stream_missed_charges", missed_charges, "alert_on_missed_charges"),
     ],
 )
 def test_a_stopped_stream_resumes_without_losing_or_doubling(
