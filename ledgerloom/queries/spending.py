@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import display, spending, trends
+from ledgerloom.operators import display, refunds, spending, trends
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.tables import read_table
@@ -152,3 +152,38 @@ FROM (SELECT account_id, month_start, {sql.total("amount")} AS spend,
              {sql.place("account_id", "month_start")} - 1 AS step
       FROM {_every_month(sql.EXPENSES)} GROUP BY account_id, month_start)
 GROUP BY account_id HAVING months >= 3"""
+
+
+def match_refunds(
+    spark: SparkSession, data_dir: str, return_days: int = refunds.RETURN_DAYS
+) -> DataFrame:
+    """Each full or partial refund with the purchase that it pays back, no row twice."""
+    return refunds.match_refunds(read_table(spark, data_dir, "ledger"), return_days=return_days)
+
+
+MATCH_REFUNDS_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT txn_id, account_id, lower({sql.strip("merchant")}) AS shop, txn_date,
+           abs(amount) AS amount, lower(txn_type) AS kind
+    FROM ledger WHERE shop NOT IN ('', 'unknown', 'no') AND txn_date IS NOT NULL AND amount <> 0),
+choices AS MATERIALIZED (
+    SELECT account_id, shop, credit.txn_id AS refund_txn_id,
+           {sql.place("account_id, shop", "credit.txn_date, credit.txn_id")} AS turn,
+           list(bought.txn_id ORDER BY bought.amount, bought.txn_date DESC, bought.txn_id)
+               AS fitting
+    FROM usable credit JOIN usable bought USING (account_id, shop)
+    WHERE credit.kind = 'income' AND bought.kind = 'expense' AND bought.amount >= credit.amount
+      AND credit.txn_date - bought.txn_date BETWEEN 0 AND 90
+    GROUP BY account_id, shop, credit.txn_id, credit.txn_date),
+chosen AS (
+    SELECT DISTINCT account_id, shop, 0 AS turn, NULL::BIGINT AS refund_txn_id,
+           []::BIGINT[] AS taken FROM choices
+    UNION ALL
+    SELECT account_id, shop, choices.turn, choices.refund_txn_id,
+           list_append(taken, [id FOR id IN fitting IF NOT list_contains(taken, id)][1])
+    FROM chosen JOIN choices USING (account_id, shop) WHERE choices.turn = chosen.turn + 1)
+SELECT refund_txn_id, chosen.account_id, bought.txn_id AS purchase_txn_id,
+       credit.amount AS refunded, bought.amount AS spend,
+       (credit.txn_date - bought.txn_date)::INT AS gap_days
+FROM chosen JOIN usable credit ON credit.txn_id = refund_txn_id
+JOIN usable bought ON bought.txn_id = taken[-1]"""

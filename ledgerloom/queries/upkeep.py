@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, uploads
+from ledgerloom.operators import as_of
+from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, uploads, xml_exchange
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.schemas import FIELDS
@@ -123,3 +124,37 @@ SELECT account_id, file_name, file_id, versions, count(*) FILTER (tag = 'held')
        count(*) FILTER (tag = 'added') AS rows_added,
        count(*) FILTER (tag = 'dropped') AS rows_dropped
 FROM uploads LEFT JOIN tagged USING (account_id, file_name) WHERE age = 1 GROUP BY ALL"""
+
+
+def trace_updates_to_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction with the upload that its account had received last when it was made."""
+    updates = read_table(spark, data_dir, "ledger_updates")
+    return as_of.trace_updates_to_uploads(updates, read_table(spark, data_dir, "statement_files"))
+
+
+TRACE_UPDATES_TO_UPLOADS_SQL = f"""
+SELECT update_id, txn_id, u.account_id, file_id, file_name,
+       (epoch_us(changed_at) - epoch_us(received_at)) // 1000000 AS age_seconds
+FROM ledger_updates u
+LEFT JOIN statement_files f ON u.account_id = f.account_id AND received_at <= changed_at
+QUALIFY {sql.place("update_id", "received_at DESC, file_id DESC")} = 1"""
+
+
+def exchange_xml_statements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Send the ledger through nested XML statements, and return each row with any problem."""
+    ledger = read_table(spark, data_dir, "ledger")
+    return xml_exchange.exchange_statements(ledger, output_folder(spark, output_dir))
+
+
+EXCHANGE_XML_STATEMENTS_SQL = rf"""
+SELECT txn_id, account_id, import_id,
+       if(forbidden, NULL,
+          {sql.place("account_id, import_id, forbidden", "txn_id")}::BIGINT - 1) AS entry_no,
+       {_FIELDS},
+       CASE WHEN forbidden THEN 'bad_text' WHEN txn_date IS NULL THEN 'bad_date'
+            WHEN amount IS NULL THEN 'bad_amount' END AS problem
+FROM (SELECT *, regexp_matches(concat(description, merchant, category, txn_type),
+                               '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]') AS forbidden
+      FROM ledger)"""
