@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import high_days, outliers, peeling
+from ledgerloom.operators import high_days, outliers, peeling, rolling
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.sources.tables import read_table
 
@@ -101,3 +101,33 @@ SELECT own.account_id, own.txn_date, own.day_spend, count(*) AS baseline_days,
 FROM days AS own JOIN days AS past
   ON own.account_id = past.account_id AND own.txn_date - past.txn_date BETWEEN 1 AND 90
 GROUP BY ALL HAVING baseline_days >= 10 AND own.day_spend > threshold * (1 + 1e-12)"""
+
+
+def rolling_expense_scores(
+    spark: SparkSession, data_dir: str, days: int = rolling.BASELINE_DAYS
+) -> DataFrame:
+    """Each expense against the exact median and MAD of its account's preceding 90 days."""
+    return rolling.rolling_expense_scores(read_table(spark, data_dir, "ledger"), days=days)
+
+
+def _twice_the_median(values: str) -> str:
+    return f"{values}[(len({values}) + 1) // 2] + {values}[len({values}) // 2 + 1]"
+
+
+ROLLING_EXPENSE_SCORES_SQL = f"""
+WITH spends AS (
+    SELECT *, {sql.units("amount")} AS whole FROM {sql.EXPENSES}
+    WHERE txn_date IS NOT NULL AND amount IS NOT NULL),
+frames AS (
+    SELECT account_id, days.txn_date, list_sort(list(whole)) AS earlier
+    FROM (SELECT DISTINCT account_id, txn_date FROM spends) days JOIN spends USING (account_id)
+    WHERE days.txn_date - spends.txn_date BETWEEN 1 AND 90 GROUP BY ALL),
+centred AS (SELECT *, {_twice_the_median("earlier")} AS centre FROM frames),
+baselines AS (
+    SELECT *, {_twice_the_median("deviations")} AS spread
+    FROM (SELECT *, list_sort([abs(2 * v - centre) FOR v IN earlier]) AS deviations FROM centred))
+SELECT txn_id, account_id, txn_date, amount AS spend, coalesce(len(earlier), 0) AS baseline_size,
+       (centre::DECIMAL(30, 0) * 0.00005)::DECIMAL(19, 5) AS median,
+       (spread::DECIMAL(30, 0) * 0.000025)::DECIMAL(20, 6) AS mad,
+       2 * (2 * whole - centre) / nullif(spread, 0) AS score
+FROM spends LEFT JOIN baselines USING (account_id, txn_date)"""

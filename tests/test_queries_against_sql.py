@@ -12,9 +12,13 @@ from tests.comparison import assert_matches_sql
 TRIED_ON_EMPTY_TABLES = [
     "categorize_by_own_rules",
     "chart_datasets",
+    "exchange_xml_statements",
     "refresh_monthly_totals",
+    "rolling_expense_scores",
     "statements_to_reports",
     "stream_high_spending_days",
+    "stream_missed_charges",
+    "stream_month_close",
     "whole_ledger_summary",
     "write_ledger",
 ]
