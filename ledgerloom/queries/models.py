@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.learning import anomaly_scores, column_roles, segments, transactions
+from ledgerloom.plans.versions import link_versions
 from ledgerloom.queries.defaults import HISTORY_CUTOFF
 from ledgerloom.sources.tables import read_table
 from ledgerloom.workspace import output_folder
@@ -68,3 +69,15 @@ def learn_anomaly_scores(
     ledger = read_table(spark, data_dir, "ledger")
     habits = anomaly_scores.fit_habits(ledger, f"{output_folder(spark, output_dir)}/model")
     return anomaly_scores.score_transactions(ledger, habits, fitted_on_these=True)
+
+
+def link_transaction_versions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HISTORY_CUTOFF,
+) -> DataFrame:
+    """For each newer version of a transaction the ledger row that it is, judged by its fields."""
+    ledger, updates = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_updates"))
+    linkage = link_versions(ledger, updates, cutoff, output_folder(spark, output_dir))
+    return linkage.links.select("update_id", "account_id", "linked_txn_id", "confidence")
