@@ -38,13 +38,42 @@ _DAY_WORD = r"(?i)(?<!\p{{L}})(?:(?:twenty|thirty)[ -]?)?(?:{})(?!\p{{L}})".form
 # Repairs read two-digit years as 1975 to 2074.
 _MIDDLE_OF_CENTURY = date(2025, 1, 1)
 
-# Three numbers with one kind of separator, or a timestamp in one piece. A weekday may go before.
-_WEEKDAY = r"(?i:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+[.,]?\s*+)?"
+# The numbers from 1 to 99 in words, without spaces or hyphens.
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_CARDINALS = (*_ONES, *_TEENS, *(tens + ones for tens in _TENS for ones in ("", *_ONES)))
+
+_UNDER_TEN = "|".join(_ONES)
+_FROM_TEN = f"{'|'.join(_TEENS)}|(?:{'|'.join(_TENS)})(?:[ -]?(?:{_UNDER_TEN}))?"
+_NUMBER_WORD = rf"\b(?:{_DAY_WORD}|{_FROM_TEN}|{_UNDER_TEN})\b"
+
+# Captures the century's word and the year within it, as in "twenty twenty-four".
+_YEAR_IN_WORDS = (
+    rf"\b(two thousand|nineteen hundred|(?:nineteen|twenty)(?=[ -](?:oh|{_FROM_TEN})\b))"
+    rf"(?:[ -](?:oh[ -])?({_FROM_TEN}|{_UNDER_TEN})\b)?+(?![ -]{_NUMBER_WORD})"
+)
+
+# Words that may stand around a date without changing it: weekdays, zones and what banks put there.
+_FILLER_WORDS = """
+    monday tuesday wednesday thursday friday saturday sunday
+    mon tue tues wed weds thu thur thurs fri sat sun
+    z utc gmt bst cet cest eet eest est edt cst cdt mst mdt pst pdt ist jst aest
+    about and around as at by day in of on the this year date dated value effective due
+    paid posted posting booked booking settled cleared processed received charged transaction
+    morning afternoon evening night noon midnight local time
+""".split()
+_FILLER = rf"(?<!\p{{L}})(?:{'|'.join(_FILLER_WORDS)}|(?<=\d)(?:st|nd|rd|th|t))(?!\p{{L}})"
+
+# A bare date is three numbers with one kind of separator, eight digits, or numbers and a month.
 _FIGURES_ONLY = whole_cell(
-    rf"{_WEEKDAY}(?:\d\d?([-/.])\d\d?\1(?:\d\d){{1,2}}|\d{{4}}([-/. ])\d\d?\2\d\d?"
-    r"|\d\d?(\.? )\d\d?\3\d{4}|\d{8})[T.,]?"
+    r"\d\d?([-/.])\d\d?\1(?:\d\d){1,2}|\d{4}([-/. ])\d\d?\2\d\d?|\d\d?(\.? )\d\d?\3\d{4}|\d{8}"
 )
-_TWO_NUMBERS_FIRST = rf"(?U)\A\s*+{_WEEKDAY}([0-9][0-9]?)[-/. ]++([0-9][0-9]?)[-/. ]++[0-9]{{2}}"
+_WITH_MONTH = rf"\A\P{{L}}*+{_MONTH_WORD}\P{{L}}*+\z"
+_TWO_NUMBERS_FIRST = r"\A(\d\d?)[-/. ]++(\d\d?)[-/. ]++\d\d"
+
+# What a cell must at least hold to be worth cleaning.
+_DATE_LIKE = rf"(?U)\d[-/.\s]++\d++[-/.\s]++\d|\d{{8}}|{_MONTH_WORD}"
 
 
 def date_parts(cell: Column) -> Column:
@@ -68,24 +97,53 @@ def date_parts(cell: Column) -> Column:
 def parse_unmistakable_date(cell: Column) -> Column:
     """The day of a cell that leaves no doubt about giving day, month and year; else null.
 
-    It either names its month or holds nothing but the three numbers, which are read month first
-    where possible. So no amount, serial number or incomplete date passes for one.
+    Apart from a clock time and known filler words it holds nothing but those three, in digits or in
+    words. Three numbers are read month first where possible. So no amount, serial number, sentence
+    or incomplete date passes for one.
     """
-    in_figures = F.regexp_replace(cell, _CLOCK_TIME, " ").rlike(_FIGURES_ONLY)
-    year_first = numbers_before_any_year(cell)[0] > 31
-    is_candidate = cell.rlike(r"\d\d") & (
-        cell.rlike(_MONTH_WORD) | (in_figures & ~F.coalesce(year_first, F.lit(False)))
-    )
-    complete = date_parts(cell).withField("is_bare_month", F.lit(False))
-    return F.when(is_candidate, once(complete, lambda p: date_from_parts(p, _MIDDLE_OF_CENTURY)))
+
+    def read(text: Column) -> Column:
+        starts_with_short_year = text.rlike(r"\A(?:3[2-9]|[4-9]\d)\D")
+        is_date = text.rlike(_WITH_MONTH) | (text.rlike(_FIGURES_ONLY) & ~starts_with_short_year)
+        complete = date_parts(text).withField("is_bare_month", F.lit(False))
+        return F.when(is_date, once(complete, lambda p: date_from_parts(p, _MIDDLE_OF_CENTURY)))
+
+    in_digits = once(once(_without_filler(cell), _year_in_digits), _day_in_digits)
+    return F.when(cell.rlike(_DATE_LIKE), once(in_digits, read))
 
 
 def numbers_before_any_year(cell: Column) -> tuple[Column, Column]:
     """The two numbers of a date that is written as those and then a year; else nulls."""
-    first, second = (F.regexp_extract(cell, _TWO_NUMBERS_FIRST, n).try_cast("int") for n in (1, 2))
+    text = F.when(cell.rlike(r"\A[-/.\d]*+\z"), cell).otherwise(_without_filler(cell))
+    first, second = (F.regexp_extract(text, _TWO_NUMBERS_FIRST, n).try_cast("int") for n in (1, 2))
     return first, second
 
 
+def _without_filler(cell: Column) -> Column:
+    """In lower case, less clock time, filler words, needless spaces and marks at either end."""
+    text = F.lower(cell)
+    for pattern in (_CLOCK_TIME, _FILLER, r"(?U)\s++"):
+        text = F.regexp_replace(text, pattern, " ")
+    return F.regexp_replace(text, r"\A[ ,.:;(\[\])]++|[ ,.:;(\[\])-]++\z| (?=[-/.])|(?<=[-/]) ", "")
+
+
+def _position_among(words: Column, numbers: tuple[str, ...]) -> Column:
+    return F.find_in_set(F.translate(words, " -", ""), F.lit(",".join(numbers)))
+
+
+def _year_in_digits(text: Column) -> Column:
+    century, rest = (F.regexp_extract(text, _YEAR_IN_WORDS, group) for group in (1, 2))
+    start = F.when(century.startswith("nineteen"), 1900).otherwise(2000)
+    year = start + _position_among(rest, _CARDINALS)
+    return F.regexp_replace(text, F.lit(_YEAR_IN_WORDS), year.cast("string"))
+
+
+def _day_in_digits(text: Column) -> Column:
+    words = F.regexp_extract(text, _NUMBER_WORD, 0)
+    day = _position_among(words, _DAY_WORDS) + _position_among(words, _CARDINALS)
+    return F.regexp_replace(text, F.lit(_NUMBER_WORD), day.cast("string"))
+
+
 def date_from_parts(parts: Column, today: date) -> Column:
     """The first reading of ``date_parts`` that names a real day, else null.
 
