@@ -1,15 +1,19 @@
 """Multinomial naive Bayes as two tables, so that neither labels nor tokens need fit a machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import leader
 from ledgerloom.functions.logic import present
-from ledgerloom.skew import all_rows, attach
+from ledgerloom.skew import all_rows, attach, union_all
 from ledgerloom.sources.tables import write_dataset
+from ledgerloom.workspace import stored
 
 SMOOTHING = 0.1
 
+# A token that was seen with more labels than this is broad, and the others are narrow.
+NARROW_LABELS = 16
+
 
 def naive_bayes(examples: DataFrame, unseen: DataFrame, model_dir: str) -> DataFrame:
     """Save the counts of ``examples`` and score ``unseen`` by joining it to the saved tables.
@@ -37,29 +41,85 @@ def naive_bayes(examples: DataFrame, unseen: DataFrame, model_dir: str) -> DataF
 def _likeliest(token_sets: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
     """A token that a label never had adds the same to its score as any other such token does.
 
-    So the sum over all known tokens needs only the pairs that were counted, and their number.
+    So the sum over all known tokens needs only the pairs that were counted, and their number. Sets
+    with the same number of known tokens and the same broad ones form a *family*, and differ only
+    on the few labels of their narrow tokens. All other labels are therefore weighed once per
+    family, and reach a set as one row: the best of them, with the odds of all.
     """
-    evidence = (
-        token_sets.withColumn("token", F.explode("tokens"))
-        .join(counts, "token")
-        .groupingSets([("tokens", "label"), ("tokens",)], "tokens", "label")
+    weight = F.log1p(F.col("count") / SMOOTHING).cast("decimal(20,12)").alias("weight")
+    weights, family = counts.select("token", "label", weight), ["broad", "known"]
+    sets = stored(_by_breadth(token_sets, counts))
+    vocabulary = counts.agg(F.count_distinct("token")).scalar()
+
+    def scored(evidence: DataFrame) -> DataFrame:
+        unseen_cost = F.col("known") * F.log(F.col("all_tokens") + SMOOTHING * vocabulary)
+        score = F.log("examples") + F.col("evidence") - unseen_cost
+        return attach(evidence, labels, ["label"]).withColumn("score", score)
+
+    families = sets.select(*family).distinct()
+    shared = _best_and_odds(scored(_broad_evidence(families, weights)), family)
+    entries = union_all([scored(_narrow_evidence(sets, weights)), attach(sets, shared, family)])
+    verdicts = _best_and_odds(entries.where(present("score")), ["set_id"]).join(sets, "set_id")
+    confidence = F.least(1 / F.col("odds"), F.lit(1.0)).alias("confidence")
+    return verdicts.select("tokens", F.col("label").alias("predicted"), confidence)
+
+
+def _by_breadth(token_sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each set's ``broad`` and ``narrow`` tokens, and how many are ``known`` in all."""
+
+    def tokens_where(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("token"))))
+
+    is_broad = F.col("count") > NARROW_LABELS
+    tokens = token_sets.withColumn("token", F.explode("tokens"))
+    return (
+        attach(tokens, counts.groupBy("token").count(), ["token"])
+        .groupBy("tokens")
         .agg(
-            F.sum(F.log1p(F.col("count") / SMOOTHING).cast("decimal(20,12)")).alias("evidence"),
-            F.size(F.collect_set("token")).alias("known"),
+            tokens_where(is_broad).alias("broad"),
+            tokens_where(~is_broad).alias("narrow"),
         )
+        .withColumns({
+            "known": F.size(F.array_union("broad", "narrow")),
+            "set_id": F.monotonically_increasing_id(),
+        })
     )
-    vocabulary = counts.agg(F.count_distinct("token")).scalar()
-    unseen_cost = F.log(F.col("all_tokens") + SMOOTHING * vocabulary)
-    rivals, score = all_rows(["tokens"], ["label"]), F.col("score")
-    known = F.max("known").over(rivals)
+
+
+def _broad_evidence(families: DataFrame, weights: DataFrame) -> DataFrame:
     return (
-        attach(evidence, labels, ["label"])
-        .withColumn("score", F.log("examples") + F.col("evidence") - known * unseen_cost)
-        .where(present("score"))
-        .withColumn("odds", F.exp(score - F.max(score).over(rivals)))
-        .groupBy("tokens")
+        families.withColumn("token", F.explode("broad"))
+        .join(weights, "token")
+        .groupBy(*families.columns, "label")
+        .agg(F.sum("weight").alias("evidence"), F.lit(1.0).alias("odds"))
+    )
+
+
+def _narrow_evidence(sets: DataFrame, weights: DataFrame) -> DataFrame:
+    """All evidence for the labels of narrow tokens; ``odds`` leaves out what the family counts."""
+    candidate = ["set_id", "known", "label"]
+    narrow, broad = F.col("narrow_evidence"), F.sum("weight")
+    return (
+        sets.withColumn("token", F.explode("narrow"))
+        .join(weights, "token")
+        .groupBy(*candidate, "broad")
+        .agg(F.sum("weight").alias("narrow_evidence"))
+        .withColumn("token", F.explode_outer("broad"))
+        .join(weights, ["token", "label"], "left")
+        .groupBy(*candidate, narrow)
         .agg(
-            leader("label", "score")["label"].alias("predicted"),
-            (1 / F.sum("odds")).alias("confidence"),
+            (narrow + F.coalesce(broad, F.lit(0))).alias("evidence"),
+            F.when(broad.isNull(), 1.0).otherwise(-F.expm1(-narrow)).alias("odds"),
         )
     )
+
+
+def _best_and_odds(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's best ``label`` and ``score``, and the sum of all ``odds`` in units of its own."""
+    score = F.col("score")
+    relative = F.col("odds") * F.exp(score - F.max(score).over(all_rows(keys, ["label"])))
+    return entries.withColumn("odds", relative).groupBy(*keys).agg(
+        leader("label", "score")["label"].alias("label"),
+        F.max(score).alias("score"),
+        F.sum("odds").alias("odds"),
+    )
