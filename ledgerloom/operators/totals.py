@@ -9,6 +9,7 @@ from ledgerloom.functions import exact
 from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
+from ledgerloom.functions.text import matches, non_empty
 from ledgerloom.operators.quantiles import MEDIAN, quantiles
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
 from ledgerloom.skew import attach, ranked, ranked_by_amount
@@ -128,3 +129,20 @@ def category_month_table(
             for name in categories
         ))
     )
+
+
+def leading_categories_by_month(ledger: DataFrame, keys: Keys = ACCOUNT, k: int = 30) -> DataFrame:
+    """A wide table with a column for each of the ``k`` categories that the data has most.
+
+    Spellings that differ only in case, padding or punctuation share a column, ``in_<category>``.
+    The columns go from the commonest down, and ``elsewhere`` adds up all other categories, so a row
+    always sums to its month's categorized total. Only the ``k`` names are collected.
+    """
+    words = F.array_join(matches(F.lower("category"), r"[\p{L}\p{N}]++"), "_")
+    rows = ledger.where(present("txn_date", "category")).withColumn(
+        "category", F.concat(F.lit("in_"), non_empty(words))
+    )
+    sizes = rows.where(present("category")).groupBy("category").count()
+    names = [row.category for row in sizes.orderBy(F.desc("count"), "category").take(k)]
+    column = F.when(F.col("category").isin(names), F.col("category")).otherwise("elsewhere")
+    return category_month_table(rows.withColumn("category", column), [*names, "elsewhere"], keys)

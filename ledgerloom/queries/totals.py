@@ -92,6 +92,11 @@ LEFT JOIN filed USING (account_id, month_start, category)
 GROUP BY ALL"""
 
 
+def leading_categories_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly totals with a column per leading category, and one for all others."""
+    return totals.leading_categories_by_month(read_table(spark, data_dir, "ledger"))
+
+
 def spending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account's monthly totals are rising, falling or stable."""
     return trends.spending_trend(read_table(spark, data_dir, "ledger"))

@@ -266,3 +266,11 @@ def category_findings(spark, accounts, categories):
         "string(NULL) AS detail", "date(NULL) AS day", "double(NULL) AS context",
     )
     return found, rows.selectExpr(*shared, "'spending_by_category' AS chart", "6000 / id AS amount")
+
+
+def test_the_wide_table_takes_its_columns_from_the_data(spark):
+    categories = ["Food & Drink", " food/drink", "FOOD DRINK", "Éco", "éco", "Rent", "?", None]
+    rows = [{"category": name} for name in categories] + [{"txn_date": day(40), "amount": 1}]
+    table = totals.leading_categories_by_month(ledger_of(spark, rows), keys=(), k=2)
+    assert table.columns == ["month_start", "in_food_drink", "in_éco", "elsewhere"]
+    assert rows_of(table) == [(day(0), 30, 20, 20), (day(31), 0, 0, 1)]
