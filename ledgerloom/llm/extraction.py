@@ -1,5 +1,6 @@
 """Extracting the articles of web pages with wrappers that are inferred per host."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -7,16 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.main_text import Region, main_blocks
+from ledgerloom.llm.main_text import main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
+from ledgerloom.llm.regions import Region
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.llm.workers import prepare_workers
-from ledgerloom.llm.wrappers import absorb, from_json, to_json
+from ledgerloom.llm.wrappers import absorb, fold_rare_names, from_json, to_json
 from ledgerloom.skew import attach
 from ledgerloom.workspace import stored
 
 HOSTS_IN_MEMORY = 512
 SALTS = 128
+SAMPLES_PER_FOLD = 64
 
 
 def host_of(url: Column | str = "url") -> Column:
@@ -29,8 +32,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host`` with the ``wrapper``, as JSON, that was inferred from all its pages.
 
     Pages are not shuffled: each task aligns those that it reads. A host's partial wrappers are then
-    merged in salted groups, and the at most ``SALTS`` results of those are merged last. A wrapper
-    keeps every term, so it grows with the variety of its host's markup.
+    merged in salted groups, and the at most ``SALTS`` results of those are merged last. No term is
+    dropped, but rare names are folded all along, so a wrapper grows with the variety of its host's
+    layouts and not with its number of pages.
     """
     prepare_workers(pages.sparkSession)
     schema = "host string, salt int, wrapper string"
@@ -57,11 +61,15 @@ def _align(
 ) -> Iterator[pa.RecordBatch]:
     """Fold rows of host, salt and sample into wrappers. Consecutive rows of a key give one."""
     wrappers: dict[tuple[str, int], Term] = {}
+    absorbed: Counter[tuple[str, int]] = Counter()
     schema = pa.schema({"host": pa.string(), "salt": pa.int32(), "wrapper": pa.string()})
 
     def flush() -> pa.RecordBatch:
+        for wrapper in wrappers.values():
+            fold_rare_names(wrapper)
         columns = [*map(list, zip(*wrappers)), list(map(to_json, wrappers.values()))]
         wrappers.clear()
+        absorbed.clear()
         return pa.record_batch(columns, schema=schema)
 
     for hosts, salts, samples in (batch.columns for batch in batches):
@@ -69,6 +77,9 @@ def _align(
             if key not in wrappers and len(wrappers) == HOSTS_IN_MEMORY:
                 yield flush()
             absorb(wrappers.setdefault(key, Term(PAGE)), read(sample.as_py()))
+            absorbed[key] += 1
+            if absorbed[key] % SAMPLES_PER_FOLD == 0:
+                fold_rare_names(wrappers[key])
     if wrappers:
         yield flush()
 
@@ -79,6 +90,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Each page is matched to the wrapper of the host in its ``url``. The article is the part of the
     wrapper whose slots hold most of the host's varying prose, less what the template repeats, boxes
     of links, and what its tag, name or heading marks as a menu, advert, notice, form or comments.
+    A name alone never rules out the box that the article is in, and unmarked comments are known by
+    their repeated group. Where boxes tie, or none has most of the prose, all of them are kept.
 
     Without ``wrappers`` they are inferred from these pages. A page without a host or a wrapper is
     its own template. Null or empty html, or none with an article, gives an empty text. Repeated

@@ -1,84 +1,29 @@
 """Applying a wrapper to a page: which slots hold the article, and what the page has in them."""
 
-from collections.abc import Iterator
+from collections.abc import Generator
 
-from ledgerloom.llm.page_tokens import FURNITURE, LINKS, TEXT, WRAPPING_TAGS, Term
-from ledgerloom.llm.wrappers import locate, wrapper_of
+from ledgerloom.llm.page_tokens import LINKS, TEXT, Term
+from ledgerloom.llm.regions import DOMINANT_SHARE, HEADINGS, Region
+from ledgerloom.llm.wrappers import unnested
 
-# A text belongs to the template once it was the same on so many pages, and on half of all.
-FIXED_AFTER_PAGES = 3
-
-# A part holds the article if it has this share of the varying prose around it.
-DOMINANT_SHARE = 0.6
-
-# How much more the prose within <article> or <main> counts.
-DECLARED_WEIGHT = 20
-
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption".split())
 PROSE_TAGS = HEADINGS | {TEXT, LINKS, "p", "pre", "blockquote", "figure", "li", "dd"}
 LIST_TAGS = frozenset({"ul", "ol", "dl"})
 
 
-class Region:
-    """A term of a wrapper, with what all pages of the site together have in it."""
-
-    def __init__(self, term: Term, pages: int):
-        self.term, self.tag = term, term.tag
-        self.parts = [Region(part, pages) for part in term.terms]
-        content = [part for part in self.parts if not part.furniture]
-        fixed = term.literal is not None and term.seen >= max(FIXED_AFTER_PAGES, pages / 2)
-        own = term.chars if term.label == TEXT else 0
-        self.prose = (0 if fixed else own) + sum(part.prose for part in content)
-        self.fixed = (own if fixed else 0) + sum(part.fixed for part in content)
-        self.links = term.chars - own + sum(part.links for part in content)
-        self.varies = (term.chars > 0 and not fixed) or any(part.varies for part in content)
-        self.declared = self.tag in ("article", "main") or any(part.declared for part in content)
-        self.titled = (self.tag == "h1" and self.varies) or any(part.titled for part in content)
-        self.paragraphs = self.tag == "p" or any(part.paragraphs for part in content)
-        # Some sites wrap the whole article in a form, or in a box named after its sidebar.
-        holds_article = self.titled and self.paragraphs and self.tag in WRAPPING_TAGS
-        self.furniture = term.label.endswith(FURNITURE) and not holds_article
-
-    @classmethod
-    def of(cls, wrapper: Term) -> "Region":
-        """The region of a whole wrapper."""
-        return cls(wrapper, wrapper.seen)
-
-    @property
-    def weight(self) -> float:
-        """The prose that one occurrence usually holds."""
-        if self.declared:
-            return DECLARED_WEIGHT * (self.prose + self.fixed) / self.term.seen
-        return self.prose / self.term.seen
-
-    def align(self, node: Term) -> list[tuple[Term, "Region"]]:
-        """The node's parts but furniture, each with its region; a new part is its own wrapper."""
-        pairs, cursor = [], 0
-        for part in node.terms:
-            at = locate(self.term.terms, cursor, part)
-            if at is None:
-                pairs.append((part, _alone(part)))
-            else:
-                pairs.append((part, self.parts[at]))
-                cursor = at + 1
-        return [(part, region) for part, region in pairs if not region.furniture]
-
-
-def _alone(node: Term) -> Region:
-    """One page shows nothing to be part of a template, however often it says it."""
-    return Region(wrapper_of(node), pages=1 << 62)
-
-
 def main_blocks(page: Term, site: Region | None) -> list[str]:
     """The texts of the page's article, in page order.
 
     A page in which the site's wrapper finds nothing, as when all its pages are copies of one, is
     read through a wrapper of its own.
     """
-    return (site and list(_article(page, site))) or list(_article(page, _alone(page)))
 
+    def read(region: Region) -> list[str]:
+        return list(unnested(_article(page, region)))
 
-def _article(node: Term, region: Region) -> Iterator[str]:
+    return (site and read(site)) or read(Region.alone(page))
+
+
+def _article(node: Term, region: Region) -> Generator:
     """Descend for as long as one box holds most of the prose, taking along a title above it."""
     parts = region.align(node)
     weights: dict[Region, float] = {}
@@ -91,37 +36,43 @@ def _article(node: Term, region: Region) -> Iterator[str]:
     if not dominates or region.tag == "article" or (
         begins_here and not (best.declared or best.titled)
     ):
-        yield from _content(parts, region.prose)
+        yield _content(parts, region.prose)
         return
     wants_title = not best.titled
     for part, inner in parts:
         if inner is best:
             wants_title = False
-            yield from _article(part, inner)
+            yield _everything(part, inner) if inner.is_data_table else _article(part, inner)
         elif wants_title and inner.titled:
-            yield from _titles(part, inner)
+            yield _titles(part, inner)
 
 
-def _titles(node: Term, region: Region) -> Iterator[str]:
+def _titles(node: Term, region: Region) -> Generator:
     if region.tag == "h1":
-        yield from _content(region.align(node), 0)
-        return
-    for part, inner in region.align(node):
-        if inner.titled:
-            yield from _titles(part, inner)
+        yield _everything(node, region)
+    else:
+        yield from (_titles(part, inner) for part, inner in region.align(node) if inner.titled)
 
 
-def _content(parts: list[tuple[Term, Region]], article_prose: int) -> Iterator[str]:
+def _content(parts: list[tuple[Term, Region]], article_prose: int) -> Generator:
     """All texts but boxes of links and what the template adds to every article.
 
-    Headings stay even if they are fixed, and so does fixed text that outweighs the rest.
+    Headings stay even if they are fixed, and so does fixed text that outweighs the rest. A table of
+    data stays or goes as a whole.
     """
     for part, region in parts:
         if region.tag in HEADINGS:
-            yield from _content(region.align(part), 0)
+            yield _everything(part, region)
         elif not region.varies and region.fixed + region.links < article_prose:
             continue
-        elif part.text:
-            yield part.text
-        elif region.tag in PROSE_TAGS or region.titled or region.links <= 2 * region.prose:
-            yield from _content(region.align(part), article_prose)
+        elif part.text or region.is_data_table:
+            yield _everything(part, region)
+        elif region.tag in PROSE_TAGS or region.titled or not region.is_mostly_links:
+            yield _content(region.align(part), article_prose)
+
+
+def _everything(node: Term, region: Region) -> Generator:
+    if node.text:
+        yield node.text
+    else:
+        yield from (_everything(part, inner) for part, inner in region.align(node))

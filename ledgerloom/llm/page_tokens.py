@@ -10,30 +10,26 @@ import xxhash
 
 TEXT, LINKS, PAGE = "#text", "#links", "#page"
 
-# Ends the label of an element that its markup declares to be no part of an article.
-FURNITURE = "!"
-
-# A page keeps so many outer and as many inner levels. The boxes between them are dissolved.
-MAX_DEPTH = 100
+# These end the label of an element that its markup declares, or its name merely suggests, to be no
+# part of an article.
+FURNITURE, DOUBTFUL = "!", "?"
 
 INLINE_TAGS = frozenset("""
     a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr
     picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr
     area base col embed input link meta param track html head body
 """.split())
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-
-# Furniture with one of these tags may yet wrap the whole article, with its title and paragraphs.
-WRAPPING_TAGS = frozenset({"div", "form", "article"})
+FURNITURE_TAGS = frozenset("nav header footer aside menu dialog".split())
 
-# Words that mark furniture in a class, id or role.
-FURNITURE_WORDS = frozenset("""
+# Words in a class, id or role that mark readers' comments, and those that suggest any furniture.
+COMMENT_WORDS = frozenset("comment comments reply replies respond".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset("""
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
     header masthead banner footer contentinfo copyright legal disclaimer
     sidebar side aside complementary widget related recommended share sharing social
     ad ads advert adverts advertisement advertising sponsor sponsored promo
     cookie cookies consent gdpr notice alert popup modal dialog
-    newsletter subscribe signup login search comment comments reply replies respond
+    newsletter subscribe signup login search
 """.split())
 
 # Headings that mark the box they open as furniture, in English, German, French and Spanish.
@@ -69,7 +65,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_OR_TOPIC = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
+_STATE_OR_TOPIC = re.compile(
+    r"(?:has|no|with|without|is|tag|category)[-_]|.*[-_](?:enabled|disabled|allowed)$"
+)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -93,8 +91,8 @@ class Term:
 
     @property
     def tag(self) -> str:
-        """The label without the element's name and the mark of furniture."""
-        return self.label.partition(".")[0].rstrip(FURNITURE)
+        """The label without the element's name and any mark of furniture."""
+        return self.label.partition(".")[0].rstrip(FURNITURE + DOUBTFUL)
 
 
 def read_page(markup: str) -> Term:
@@ -105,7 +103,6 @@ def read_page(markup: str) -> Term:
     """
     path, tags = [Term(PAGE, seen=1)], [PAGE]
     open_tags: dict[str, int] = defaultdict(int)
-    deep_boxes: list[Term] = []
     pieces: list[str] = []
     done = linked = 0
     in_link = False
@@ -154,46 +151,16 @@ def read_page(markup: str) -> Term:
                 path.append(element)
                 tags.append(tag)
                 open_tags[tag] += 1
-                if len(path) == MAX_DEPTH:
-                    deep_boxes.append(element)
     pieces.append(_decode(markup[done:]))
     end_text()
-    for box in deep_boxes:
-        _flatten(box)
     return path[0]
 
 
-def _flatten(box: Term) -> None:
-    """Replace each element in the box that is over ``MAX_DEPTH`` levels high by its parts.
-
-    That lets pages be walked by recursion. Furniture so high goes with its parts, which would
-    otherwise lose its mark.
-    """
-    terms, article = [box], {"h1", "p"}
-    for term in terms:
-        terms.extend(term.terms)
-    heights, signs, furniture = {}, {}, set()
-    for term in reversed(terms):
-        parts = set(map(id, term.terms))
-        heights[id(term)] = 1 + max(map(heights.get, parts), default=0)
-        signs[id(term)] = (article & {term.tag}).union(*map(signs.get, parts - furniture))
-        holds_article = term.tag in WRAPPING_TAGS and signs[id(term)] == article
-        if term.label.endswith(FURNITURE) and not holds_article:
-            furniture.add(id(term))
-    pending, box.terms = box.terms[::-1], []
-    while pending:
-        term = pending.pop()
-        if heights[id(term)] <= MAX_DEPTH:
-            box.terms.append(term)
-        elif id(term) not in furniture:
-            pending.extend(reversed(term.terms))
-
-
 def _mark_by_heading(box: Term, heading: str) -> None:
     """Make a box furniture if its first part is a heading such as "12 comments"."""
     opens_box = box.tag in ("div", "section") and len(box.terms) == 1
     if opens_box and _FURNITURE_HEADING.fullmatch(heading):
-        box.label = box.label.removesuffix(FURNITURE) + FURNITURE
+        box.label = box.label.rstrip(FURNITURE + DOUBTFUL) + FURNITURE
 
 
 def _decode(text: str) -> str:
@@ -211,7 +178,9 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
         tag = values["role"]
     # The id of a heading or section is mostly made from its title, and says nothing of its role.
     own_id = values.get("id", "")
-    named_by_title = re.fullmatch("h[1-6]", tag) or len(_NAME_WORD.findall(own_id)) > 2
+    id_words = {word.lower() for word in _NAME_WORD.findall(own_id)}
+    is_chapter = tag == "section" and id_words - FURNITURE_WORDS and not id_words & COMMENT_WORDS
+    named_by_title = re.fullmatch("h[1-6]", tag) or is_chapter or len(id_words) > 2
     listed = [values.get("class", ""), "" if named_by_title else own_id, values.get("role", "")]
     names = [
         [word.lower() for word in _NAME_WORD.findall(name)]
@@ -224,4 +193,6 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
         cues -= {"header"}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     label = f"{tag}.{'-'.join(names[0])}" if names and names[0] else tag
-    return label + FURNITURE if hidden or (cues and tag != "main") else label
+    if hidden or (tag != "main" and (tag in cues or cues & COMMENT_WORDS)):
+        return label + FURNITURE
+    return label + DOUBTFUL if tag == "form" or (tag != "main" and cues) else label

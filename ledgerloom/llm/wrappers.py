@@ -3,14 +3,19 @@
 This follows RoadRunner (Crescenzi, Mecca and Merialdo, VLDB 2001). The first page is the first
 wrapper, and each further page is aligned with it, level by level. Texts that differ become slots.
 Tags that differ become a repeated group if they match something that came before, and otherwise
-optional. A wrapper can be aligned like a page, so partial wrappers can be merged.
+optional. A wrapper can be aligned like a page, so partial wrappers can be merged. Names that
+hardly recur, such as generated class names, become a wildcard, so a wrapper stops growing.
 """
 
 import json
 from collections import Counter
-from itertools import chain, groupby
+from collections.abc import Generator, Iterator
+from dataclasses import replace
+from itertools import chain, groupby, islice
+from operator import attrgetter
+from types import GeneratorType
 
-from ledgerloom.llm.page_tokens import LINKS, PAGE, TEXT, Term
+from ledgerloom.llm.page_tokens import DOUBTFUL, FURNITURE, LINKS, PAGE, TEXT, Term
 
 # Tags that lay a page out. Two of them are the same thing only if their content is alike.
 LAYOUT_TAGS = frozenset("div section table tbody tr td center".split())
@@ -18,6 +23,24 @@ LAYOUT_TAGS = frozenset("div section table tbody tr td center".split())
 # So many terms to either side are near. A match among them goes before one that is further away.
 REACH = 64
 
+# A name is rare if it was seen once, or at most once in so many pages. Rare names become wildcards
+# where more than a few of them lie side by side.
+RARE_AMONG_PAGES, FEW_NAMES = 1_000, 8
+ANY_NAME = ".*"
+
+
+def unnested(walk: Generator) -> Iterator:
+    """Run a walk that yields generators in place of recursive calls, and so has no depth limit."""
+    stack = [walk]
+    while stack:
+        for item in stack[-1]:
+            if type(item) is GeneratorType:
+                stack.append(item)
+                break
+            yield item
+        else:
+            stack.pop()
+
 
 def wrapper_of(sample: Term) -> Term:
     """The wrapper of a single page or part of one."""
@@ -28,6 +51,10 @@ def wrapper_of(sample: Term) -> Term:
 
 def absorb(wrapper: Term, sample: Term) -> None:
     """Generalize the wrapper so that it also describes the sample, which is left unchanged."""
+    next(unnested(_absorb(wrapper, sample)), None)
+
+
+def _absorb(wrapper: Term, sample: Term) -> Generator:
     first = wrapper.seen == 0
     wrapper.literal = sample.literal if first or wrapper.literal == sample.literal else None
     wrapper.seen += sample.seen
@@ -49,12 +76,12 @@ def absorb(wrapper: Term, sample: Term) -> None:
             skipped.optional = True
         for passed_again in terms[at:cursor]:
             passed_again.repeated = True
-        absorb(terms[at], part)
+        yield _absorb(terms[at], part)
         cursor = at + 1
     for missing in terms[cursor:]:
         missing.optional = True
     if len(labels) < len(terms):
-        _fold_squares(terms)
+        yield _fold_squares(terms)
 
 
 def locate(terms: list[Term], cursor: int, part: Term) -> int | None:
@@ -70,14 +97,16 @@ def locate(terms: list[Term], cursor: int, part: Term) -> int | None:
 
 def _alike_within(term: Term, other: Term) -> bool:
     """Bare layout is alike if the two share more kinds of parts than only one of them requires."""
-    if term.label not in LAYOUT_TAGS or not (term.terms or other.terms):
+    is_wildcard = ANY_NAME in term.label
+    if not (is_wildcard or term.label in LAYOUT_TAGS) or not (term.terms or other.terms):
         return True
-    shared = {part.label for part in term.terms} & {part.label for part in other.terms}
-    required = {part.label for part in chain(term.terms, other.terms) if not part.optional}
+    kind = attrgetter("tag" if is_wildcard else "label")
+    shared = set(map(kind, term.terms)) & set(map(kind, other.terms))
+    required = {kind(part) for part in chain(term.terms, other.terms) if not part.optional}
     return len(shared) > len(required - shared)
 
 
-def _fold_squares(terms: list[Term]) -> None:
+def _fold_squares(terms: list[Term]) -> Generator:
     """Merge each optional or repeated term into an earlier twin; all between them then repeats."""
     uses = Counter(term.label for term in terms)
     for at in reversed(range(len(terms))):
@@ -86,41 +115,76 @@ def _fold_squares(terms: list[Term]) -> None:
             twin = locate(terms[first:at], at - first, term)
             if twin is not None:
                 term.optional = False
-                absorb(terms[first + twin], terms.pop(at))
+                yield _absorb(terms[first + twin], terms.pop(at))
                 for member in terms[first + twin : at]:
                     member.repeated = True
 
 
-def to_json(wrapper: Term) -> str:
-    """The wrapper as nested arrays."""
+def unnamed(term: Term) -> Term:
+    """The term with a wildcard in place of its name."""
+    mark = term.label[-1] if term.label.endswith((FURNITURE, DOUBTFUL)) else ""
+    return replace(term, label=term.tag + ANY_NAME + mark)
 
-    def fields(term: Term) -> list:
-        counts = [term.seen, term.chars, term.literal, term.optional, term.repeated]
-        return [term.label, [fields(part) for part in term.terms], *counts]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+def fold_rare_names(wrapper: Term) -> None:
+    """Merge optional terms with rare names into wildcards, one for each kind of content."""
+    most = max(1, wrapper.seen // RARE_AMONG_PAGES)
 
+    def is_rare(term: Term) -> bool:
+        return term.optional and term.seen <= most and "." in term.label
 
-def from_json(text: str) -> Term:
-    """The wrapper that ``to_json`` wrote."""
+    parents = [wrapper]
+    for parent in parents:
+        if sum(map(is_rare, parent.terms)) > FEW_NAMES:
+            terms, parent.terms, wildcards = parent.terms, [], []
+            for term in terms:
+                if is_rare(term) or ANY_NAME in term.label:
+                    term = unnamed(term)
+                    if (at := locate(wildcards, 0, term)) is not None:
+                        absorb(wildcards[at], term)
+                        continue
+                    wildcards.append(term)
+                parent.terms.append(term)
+        parents.extend(parent.terms)
 
-    def build(label: str, parts: list, *counts) -> Term:
-        return Term(label, [build(*part) for part in parts], *counts)
 
-    return build(*json.loads(text))
+def to_json(wrapper: Term) -> str:
+    """The wrapper as a flat array of its terms, level by level, each with its number of parts."""
+    terms = [wrapper]
+    for term in terms:
+        terms.extend(term.terms)
+    counts = attrgetter("seen", "chars", "literal", "optional", "repeated")
+    rows = [[term.label, len(term.terms), *counts(term)] for term in terms]
+    return json.dumps(rows, separators=(",", ":"))
+
+
+def from_json(text: str) -> Term:
+    """The wrapper that ``to_json`` wrote."""
+    rows = json.loads(text)
+    terms = [Term(label, [], *counts) for label, _, *counts in rows]
+    parts = iter(terms[1:])
+    for term, (_, size, *_) in zip(terms, rows):
+        term.terms.extend(islice(parts, size))
+    return terms[0]
 
 
-def expression(term: Term) -> str:
+def expression(wrapper: Term) -> str:
     """The wrapper as a regular expression over tags, ``#PCDATA`` slots and ``#FIXED`` texts."""
-    if term.label in (TEXT, LINKS):
-        return "#PCDATA" if term.literal is None else "#FIXED"
-    inner = ""
-    for repeated, run in groupby(term.terms, key=lambda part: part.repeated):
-        parts = list(run)
-        if repeated:
-            member = "{}" if len(parts) == 1 else "({})?"
-            group = "".join(member.format(expression(part)) for part in parts)
-            inner += f"({group})" + ("*" if all(part.optional for part in parts) else "+")
-        else:
-            inner += "".join(f"({expression(p)})?" if p.optional else expression(p) for p in parts)
-    return inner if term.label == PAGE else f"<{term.label}>{inner}</{term.tag}>"
+    return "".join(unnested(_spelled(wrapper, optional=False)))
+
+
+def _spelled(term: Term, optional: bool) -> Generator:
+    if optional:
+        yield from ("(", _spelled(term, optional=False), ")?")
+    elif term.label in (TEXT, LINKS):
+        yield "#PCDATA" if term.literal is None else "#FIXED"
+    else:
+        yield "" if term.label == PAGE else f"<{term.label}>"
+        for repeated, run in groupby(term.terms, key=attrgetter("repeated")):
+            parts = list(run)
+            if repeated:
+                yield from ("(", *(_spelled(part, len(parts) > 1) for part in parts), ")")
+                yield "*" if all(part.optional for part in parts) else "+"
+            else:
+                yield from (_spelled(part, part.optional) for part in parts)
+        yield "" if term.label == PAGE else f"</{term.tag}>"

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.extraction import extract_main_text, infer_wrappers
-from ledgerloom.llm.main_text import Region, main_blocks
+from ledgerloom.llm.main_text import main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
+from ledgerloom.llm.regions import Region
 from ledgerloom.llm.wrappers import absorb, expression, from_json, to_json
 from tests.builders import rows_of
 from tests.llm.corpus import prose, with_clashing
@@ -153,6 +154,54 @@ def test_furniture_is_told_from_the_article_at_any_depth(body, depth):
         assert blocks_of(page, site) == ["T", "a", "b"]
 
 
+@pytest.mark.parametrize("depth", [40, 150, 3_000])
+def test_an_article_is_found_at_any_depth_and_height(depth):
+    down, up = "<div>" * depth, "</div>" * depth
+    page = f"{down}<p>blurb</p><article>{down}<h1>T</h1><p>a<p>b{up}</article><p>more blurb{up}"
+    assert blocks_of(page) == ["T", "a", "b"]
+
+
+STORY = "<h1>{0}</h1><p>{1}</p><p>{2}</p>"
+SIGNED = "<div class=item><b>{3}</b><p>{4}</p></div>"
+
+
+@pytest.mark.parametrize(
+    "template, expected",
+    [
+        ("<section class=layout-sidebar><article>" + STORY + "</article></section>", "0 1 2"),
+        (
+            "<div class=content-sidebar-wrap><main><article><h2>{0}</h2><p>{1}</article></main>"
+            "<div class=sidebar><p>{4}</div></div>",
+            "0 1",
+        ),
+        ("<div class=layout-sidebar><article><h2>{0}</h2><p>{1}</article></div>", "0 1"),
+        ("<h1>{0}</h1><div class='entry-content share-enabled'><p>{1}<p>{2}</div>", "0 1 2"),
+        ("<article><h1>{0}</h1><div class='text social-embeds'><p>{1}<p>{2}</div>", "0 1 2"),
+        ("<article><h1>{0}</h1><p>{4}</p><section id=social-media><p>{1}</section>", "0 4 1"),
+        ("<article>" + STORY + "<section id=legal-status><h2>{3}</h2><p>{4}", "0 1 2 3 4"),
+        ("<article>" + STORY + "<table><tr><td>Price<td>{3}</table>", "0 1 2 Price 3"),
+        ("<article><p>{1}</p><div><table><tr><td><a href=x>{0}</a><td>$5</table>", "1 0 $5"),
+        ("<div class=a>" + STORY + "</div><div class=b>" + SIGNED * 3 + "</div>", "0 1 2"),
+        ("<div>" + STORY + "</div><div>" + "<div><p>{4}</p></div>" * 3 + "</div>", "0 1 2"),
+        ("<article>" + STORY + "<div class=b>" + SIGNED * 3 + "</div></article>", "0 1 2"),
+        ("<article>" + STORY + "<h2>Steps</h2><div>" + SIGNED * 2, "0 1 2 Steps 3 4 3 4"),
+        ("<h1>{0}</h1><p>{1}</p><div>" + "<div class=block><p>{4}</p></div>" * 2, "0 1 4 4"),
+        ("<div>" + STORY + "</div><div class=sidebar><p>{4}<p>{4}<p>{4}</div>", "0 1 2"),
+        ("<div>" + STORY + "</div><div class=related><article><p>{4}</article></div>", "0 1 2"),
+        ("<article>" + STORY + "<div class=promo><p>{4}<p>{4}<p>{4}</div></article>", "0 1 2"),
+        ("<div class=left><p>{1}</div><div class=right><p>{1}</div>", "1 1"),
+    ],
+    ids=range(18),
+)
+def test_names_tables_threads_and_ties(template, expected):
+    sizes = (5, 50, 40, 2, 90)
+    texts = [[sentence(10 * seed + at, n) for at, n in enumerate(sizes)] for seed in range(10)]
+    pages = [template.format(*own) for own in texts]
+    blocks = [[own[int(b)] if b.isdigit() else b for b in expected.split()] for own in texts]
+    for site in (wrapper_for(pages), None):
+        assert [blocks_of(page, site) for page in pages] == blocks
+
+
 def test_copies_and_rare_parts_lose_no_text():
     copy = "<nav>m</nav><article><h1>T</h1><p>same</p></article><div>{}</div>"
     site = wrapper_for(copy.format(number) for number in range(9))
@@ -218,6 +267,19 @@ def test_a_layout_is_found_again_among_hundreds():
     assert all(site.align(read_page(page))[0][1] in site.parts for page in pages)
 
 
+def test_names_that_every_page_makes_up_do_not_grow_the_wrapper(spark):
+    def named_page(seed):
+        page, blocks = unmarked_page(seed)
+        names = (name_of(100 * seed + at) for at in range(100))
+        return re.sub("<div>", lambda _: f"<div class={next(names)}>", page), "\n\n".join(blocks)
+
+    pages, articles = zip(*map(named_page, range(1_200)))
+    rows = [(at, "a.example", page) for at, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    assert len(infer_wrappers(table).first().wrapper) < 10 * len(to_json(wrapper_for(pages[:1])))
+    assert rows_of(extract_main_text(table), "page_id", "text") == list(enumerate(articles))
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.S)[1].replace("<b>", "")
