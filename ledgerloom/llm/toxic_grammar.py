@@ -26,23 +26,35 @@ STEM_LETTERS, ANY_ENDING = 5, "*"
 
 
 class Word(IntEnum):
-    """The classes of words and marks, and the two kinds of hit."""
+    """The classes of words and marks, and the hits. A disowned hit is negated or reported."""
 
     OTHER = auto()
     INSULT = auto()
     HARM = auto()
     INTENT = auto()
+    SPEAKER = auto()
     TARGET = auto()
+    POSSESSIVE = auto()
+    DEAR = auto()
     LINK = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
+    UNQUOTE = auto()
     PAUSE = auto()
     INSULT_HIT = auto()
     THREAT_HIT = auto()
+    DISOWNED_INSULT = auto()
+    DISOWNED_THREAT = auto()
 
 
-HITS = {Word.INSULT_HIT: "insult", Word.THREAT_HIT: "threat"}
+DISOWNED = {Word.INSULT_HIT: Word.DISOWNED_INSULT, Word.THREAT_HIT: Word.DISOWNED_THREAT}
+HITS = {
+    Word.INSULT_HIT: "insult",
+    Word.THREAT_HIT: "threat",
+    Word.DISOWNED_INSULT: "insult",
+    Word.DISOWNED_THREAT: "threat",
+}
 
 # Common insults in English, German, French and Spanish. Labelled documents add more.
 INSULTS = """
@@ -60,8 +72,14 @@ FUNCTION_WORDS = {
         töte töten erschieße   tuer tue frapper   matar mato golpear
     """,
     Word.INTENT: "will shall gonna going i'll we'll   werde werden   vais allons   voy vamos",
+    Word.SPEAKER: "i i've we we've   ich wir   je j'ai nous   yo nosotros",
+    Word.POSSESSIVE: "your his their   dein deine deinen   ta votre   tus",
+    Word.DEAR: """
+        family wife husband kid kids child children mother father son daughter face head neck
+        familie frau kinder   famille femme enfants   familia esposa hijos
+    """,
     Word.TARGET: """
-        you you're your yourself he he's him she she's her they they're them
+        you you're yourself he he's him she she's her they they're them
         du dich ihr euch   tu toi vous   tú usted eres
     """,
     Word.LINK: """
@@ -90,10 +108,14 @@ def _insult(state: str, word: Word) -> Arc:
 
 
 def _threat(state: str, word: Word) -> Arc:
-    """A verb of harm whose object is a person is a hit, and a heavier one after "will"."""
-    if word == Word.TARGET and state in ("harm", "announced harm"):
-        weight = THREAT_WEIGHT if state == "harm" else ANNOUNCED_THREAT_WEIGHT
-        return Arc("idle", Word.THREAT_HIT, weight)
+    """Harm to a person, or to someone's kin or body, is a hit, and a heavier one after "will"."""
+    verb, _, is_owned = state.partition(" to someone's ")
+    if verb in ("harm", "announced harm"):
+        if word == (Word.DEAR if is_owned else Word.TARGET):
+            weight = THREAT_WEIGHT if verb == "harm" else ANNOUNCED_THREAT_WEIGHT
+            return Arc("idle", Word.THREAT_HIT, weight)
+        if word == Word.POSSESSIVE:
+            return Arc(f"{verb} to someone's own", word)
     if word == Word.HARM and state == "announced to someone":
         return Arc("idle", Word.THREAT_HIT, ANNOUNCED_THREAT_WEIGHT)
     if word == Word.HARM:
@@ -109,25 +131,33 @@ def _target(state: str, word: Word) -> Arc:
     """An insult weighs more if only linking words part it from a person."""
     if state == "aimed" and word in (Word.INSULT_HIT, Word.LINK, Word.NEGATION):
         return Arc(state, word, TARGET_WEIGHT if word == Word.INSULT_HIT else 1.0)
-    return Arc("aimed" if word == Word.TARGET else "idle", word)
+    return Arc("aimed" if word in (Word.TARGET, Word.POSSESSIVE) else "idle", word)
+
+
+def _disowned(state: str, word: Word, weight: float) -> Arc:
+    return Arc(state, DISOWNED.get(word, word), weight if word in HITS else 1.0)
 
 
 def _negation(state: str, word: Word) -> Arc:
     """A negation reaches to the next pause or word that is no part of any pattern."""
-    if word in (Word.OTHER, Word.PAUSE, Word.QUOTE):
+    if word in (Word.OTHER, Word.SPEAKER, Word.DEAR, Word.PAUSE, Word.QUOTE, Word.UNQUOTE):
         return Arc("idle", word)
     if word == Word.NEGATION:
         return Arc("negated", word)
-    return Arc(state, word, NEGATION_WEIGHT if state == "negated" and word in HITS else 1.0)
+    return _disowned(state, word, NEGATION_WEIGHT) if state == "negated" else Arc(state, word)
 
 
 def _reported_speech(state: str, word: Word) -> Arc:
-    """What stands in quotes, or after a verb of saying, is someone else's."""
+    """What stands in quotes, or what anyone but the speaker said, is someone else's."""
+    if state == "quoted" and word in (Word.QUOTE, Word.UNQUOTE):
+        return Arc("idle", word)
     if word == Word.QUOTE:
-        return Arc("idle" if state == "quoted" else "quoted", word)
-    if word == Word.REPORT and state == "idle":
-        return Arc("reported", word)
-    return Arc(state, word, REPORT_WEIGHT if state != "idle" and word in HITS else 1.0)
+        return Arc("quoted", word)
+    if state in ("quoted", "reported"):
+        return _disowned(state, word, REPORT_WEIGHT)
+    if word == Word.SPEAKER or (state == "speaking" and word == Word.LINK):
+        return Arc("speaking", word)
+    return Arc("reported" if word == Word.REPORT and state == "idle" else "idle", word)
 
 
 MACHINES = [
@@ -138,12 +168,16 @@ GRAMMAR = reduce(Transducer.compose, MACHINES)
 
 
 class Clause(NamedTuple):
-    """A stretch between two pauses that holds hits: the kind of the heaviest, and their sum."""
+    """A stretch between two pauses that holds hits: the kind of the heaviest, and their sum.
+
+    It is ``asserted`` unless all its hits are disowned.
+    """
 
     start: int
     end: int
     kind: str
     weight: float
+    asserted: bool
 
 
 def fold(text: str) -> str:
@@ -188,7 +222,11 @@ class ClauseMatcher:
     def _may_hit(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
 
-    def _class_of(self, word: str) -> Word:
+    def _class_of(self, token: re.Match) -> Word:
+        word, before = token[0], token.string[token.start() - 1 : token.start()]
+        if word == '"' and before.isalnum():
+            # It closes a quotation or stands for inches, but never opens one.
+            return Word.UNQUOTE
         return self._classes.get(word) or self._classes.get(stem_of(word), Word.OTHER)
 
     def _weight_of(self, word: str) -> float:
@@ -197,13 +235,17 @@ class ClauseMatcher:
 
     def _read(self, text: str, start: int, end: int) -> Iterator[Clause]:
         tokens = list(_TOKEN.finditer(text, start, end))
-        arcs = GRAMMAR.run(self._class_of(token[0]) for token in tokens)
         first, hits = 0, []
-        for at, arc in enumerate([*arcs, Arc(0, Word.PAUSE)]):
+        for at, arc in enumerate([*GRAMMAR.run(map(self._class_of, tokens)), Arc(0, Word.PAUSE)]):
             if arc.output in HITS:
-                hits.append((arc.weight * self._weight_of(tokens[at][0]), HITS[arc.output]))
+                hits.append((arc.weight * self._weight_of(tokens[at][0]), arc.output))
             elif arc.output == Word.PAUSE:
                 if hits:
-                    weight = sum(weight for weight, _ in hits)
-                    yield Clause(tokens[first].start(), tokens[at - 1].end(), max(hits)[1], weight)
+                    yield Clause(
+                        tokens[first].start(),
+                        tokens[at - 1].end(),
+                        HITS[max(hits)[1]],
+                        sum(weight for weight, _ in hits),
+                        any(hit in DISOWNED for _, hit in hits),
+                    )
                 first, hits = at + 1, []

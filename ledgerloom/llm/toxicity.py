@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.learning.logistic import fit_logistic
 from ledgerloom.llm.minhash import CirculantMinHash, shingle_hashes
 from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
@@ -35,14 +36,17 @@ SHINGLE_WORDS, BAND_PLACES = 3, 4
 DEFAULT_COEFFICIENTS = (-2.0, 4.5, -0.6)
 PRIOR_STRENGTH = 0.1
 
-_EVIDENCE = pa.struct({
-    "n_words": pa.int64(),
-    "clauses": pa.list_(
-        pa.struct(
-            {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()}
-        )
-    ),
+# The highest score of a text whose clauses are all negated or reported, whatever the labels teach.
+DISOWNED_CEILING = 0.5
+
+_CLAUSE = pa.struct({
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "kind": pa.string(),
+    "weight": pa.float64(),
+    "asserted": pa.bool_(),
 })
+_EVIDENCE = pa.struct({"n_words": pa.int64(), "clauses": pa.list_(_CLAUSE)})
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,13 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``n_words``, the matched ``clauses`` and a ``score`` from 0 to 1, from the text alone.
 
-    A text without a clause, such as a null or empty one, scores 0. Each row is scored on its own
-    and without a shuffle; result columns replace input columns of their names.
+    A text without a clause, such as a null or empty one, scores 0, and one without an asserted
+    clause at most ``DISOWNED_CEILING``. Each row is scored on its own and without a shuffle; result
+    columns replace input columns of their names.
     """
     log_odds = sum(weight * term for weight, term in zip(model.coefficients, _terms()))
-    score = F.when(F.size("clauses") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    ceiling = F.when(_asserts(), 1.0).when(F.size("clauses") > 0, DISOWNED_CEILING).otherwise(0.0)
+    score = ceiling / (1 + F.exp(-log_odds))
     return _with_clauses(docs, model.insults).withColumn("score", score)
 
 
@@ -101,10 +107,12 @@ def fit_toxicity_model(
     weight = F.when(F.col("toxic"), toxic_weight).otherwise(harmless_weight)
     examples = _with_copies(examples).withColumn("weight", weight / F.col("copies"))
     insults = _learn_insults(examples) | dict.fromkeys(INSULTS, 1.0)
-    matched = _with_clauses(examples, insults).where(F.size("clauses") > 0)
+    matched = _with_clauses(examples, insults).where(_asserts())
     rows = matched.select(*_terms(), F.col("toxic").cast("double"), "weight").collect()
     table = np.array(sorted(rows), float).reshape(-1, len(DEFAULT_COEFFICIENTS) + 2)
-    return ToxicityModel(insults, _fit_curve(table[:, :-2], table[:, -2], table[:, -1]))
+    prior = np.array(DEFAULT_COEFFICIENTS)
+    curve = fit_logistic(table[:, :-2], table[:, -2], table[:, -1], prior, PRIOR_STRENGTH)
+    return ToxicityModel(insults, tuple(curve.round(6).tolist()))
 
 
 def _with_clauses(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
@@ -116,6 +124,10 @@ def _with_clauses(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     return with_fields(docs, match, _EVIDENCE, whole_text())
 
 
+def _asserts() -> Column:
+    return F.array_contains("clauses.asserted", True)
+
+
 def _terms() -> list[Column]:
     evidence = F.aggregate("clauses.weight", F.lit(0.0), lambda total, weight: total + weight)
     return [F.lit(1.0), F.log1p(evidence), F.log1p("n_words")]
@@ -199,18 +211,3 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         .agg(F.round(F.max(certainty), 6))
         .collect()
     )
-
-
-def _fit_curve(terms: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a normal prior around the defaults, by damped Newton steps."""
-    prior = np.array(DEFAULT_COEFFICIENTS)
-    coefficients = prior.copy()
-    for _ in range(200):
-        predicted = (1 + np.tanh(terms @ coefficients / 2)) / 2
-        slope = terms.T @ (weights * (predicted - toxic)) + PRIOR_STRENGTH * (coefficients - prior)
-        curvature = (terms.T * (weights * predicted * (1 - predicted))) @ terms
-        step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
-        coefficients -= step / max(1.0, np.abs(terms @ step).max(initial=0))
-        if np.abs(step).max() < 1e-9:
-            break
-    return tuple(coefficients.round(6).tolist())

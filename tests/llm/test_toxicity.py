@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries, stages
-from ledgerloom.llm.toxic_grammar import GRAMMAR, MACHINES, ClauseMatcher, Word
+from ledgerloom.llm.toxic_grammar import FUNCTION_WORDS, GRAMMAR, MACHINES, ClauseMatcher, Word
 from ledgerloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashing
@@ -52,6 +53,10 @@ def test_the_composed_grammar_equals_its_machines_in_a_row(symbols):
         ("I will never hurt you", [("threat", 0.5)]),
         ("I will kill the process for you", []),
         ("An idiotic dumbbell", []),
+        ("I told you I will kill you", [("threat", 5)]),
+        ('Take your 5" nail you idiot', [("insult", 3)]),
+        ("I will kill your process", []),
+        ("I will hurt your family", [("threat", 5)]),
     ],
 )
 def test_clauses_are_weighed_by_their_shape(text, expected):
@@ -76,6 +81,65 @@ def test_unknown_insults_are_learned_without_the_held_out_labels(spark, tmp_path
     assert sum(row.predicted != labels[row.doc_id] for row in unseen) <= 2
 
 
+LETTERS = dict(zip(
+    "HARM INTENT SPEAKER TARGET POSSESSIVE DEAR LINK NEGATION REPORT QUOTE PAUSE".split(),
+    "hwstpdlnrq,",
+))
+
+
+def score_plainly(text, model):
+    """Spell each sentence as a letter per word, and look back from every word with patterns."""
+    letters = {w: LETTERS[kind.name] for kind, ws in FUNCTION_WORDS.items() for w in ws.split()}
+    evidence, ceiling = 0, 0
+    for sentence in re.split(r"[.!?\n]", text.lower()):
+        before, is_quoted, since_quote = "", False, 0
+        for found in re.finditer(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\",;:]", sentence):
+            word = found[0]
+            entries = (word, word[:5] + "*" * (len(word) > 5))
+            weight = 0 if word in letters else max(model.insults.get(e, 0) for e in entries)
+            letter = letters.get(word, "i" if weight else "o")
+            weight *= 3 if re.search("[tp][lni]*$", before) else 1
+            if re.search("w[ln]*(ht|hpd|th)$", before + letter):
+                letter, weight = "x", 5
+            elif re.search("(ht|hpd)$", before + letter):
+                letter, weight = "x", 2
+            discount = 0.1 if re.search("n[^osd,q]*$", before) else 1
+            if is_quoted or "r" in re.sub("sl*r", "", before[since_quote:]):
+                discount *= 0.15
+            if weight:
+                evidence += weight * discount
+                ceiling = max(ceiling, 1 if discount == 1 else 0.5)
+            if letter == "q" and (is_quoted or not sentence[: found.start()][-1:].isalnum()):
+                is_quoted, since_quote = not is_quoted, len(before)
+            before += letter
+    terms = 1, math.log1p(evidence), math.log1p(len(text.split()))
+    return ceiling / (1 + math.exp(-math.sumprod(model.coefficients, terms)))
+
+
+def test_the_fitted_query_respects_the_grammar_and_equals_a_plain_scorer(
+    spark, sample_dir, tmp_path
+):
+    harmless = [
+        "You are not an idiot", "I will never hurt you", "Sam said you are an idiot",
+        "I will kill your process", "You are not an idiot. " * 40,
+    ]
+    toxic = ["You are an idiot", "I told you I will kill you", 'A 5" nail for you idiot']
+    draw = random.Random(8)
+    words = 'I you your family will not are kill said idiot moron tea " 5" , .'.split()
+    texts = harmless + toxic + [" ".join(draw.choices(words, k=12)) for _ in range(500)]
+    given = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "source")
+    docs = given.union(docs_of(spark, texts, range(-len(texts), 0)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    model = stages.toxicity_model(spark, str(tmp_path))
+    scored = rows_of(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "score", "predicted")
+    assert [row[2] for row in scored[:8]] == [0] * len(harmless) + [1] * len(toxic)
+    expected = [score_plainly(text, model) for _, text in rows_of(docs, "doc_id", "text")]
+    assert [row[1] for row in scored] == pytest.approx(expected)
+
+
 def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     endings = iter(first + last for first in "aeiou" for last in "bdfgklmn")
     toxic = [f"{prose(at, 60)} snarg{next(endings)} snarg{next(endings)}" for at in range(20)]
