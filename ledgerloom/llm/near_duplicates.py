@@ -7,7 +7,7 @@
    among them that could be similar, and those are compared too.
 
 So no link within a bucket is lost, however large the bucket, and no bucket is expanded into all its
-pairs. Every comparison is of the full sets of words, not of hashes.
+pairs. Hashes serve only to rule pairs out: every link is confirmed on the full sets of words.
 """
 
 from collections.abc import Iterator
@@ -22,16 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.minhash import CirculantMinHash, shingle_hashes, shingle_set
-from ledgerloom.llm.prefix_filter import possible_pairs
+from ledgerloom.llm.prefix_filter import BITMAP_WORDS, bitmap_of, bitmaps_allow, possible_pairs
 from ledgerloom.llm.selection import possibly_among
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.operators.components import connected_components
 from ledgerloom.skew import all_rows, attach
 from ledgerloom.workspace import stored
 
-_SIGNATURE = pa.struct(
-    {"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())}
-)
+_SIGNATURE = pa.struct({
+    "n_shingles": pa.int64(),
+    "digest": pa.binary(),
+    "buckets": pa.list_(pa.int64()),
+    "bitmap": pa.list_(pa.int64()),
+})
 
 
 @dataclass(frozen=True)
@@ -83,8 +86,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sets = stored(
         signed.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "row_key", "buckets")))
+        .groupBy("digest", "n_shingles")
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "row_key", "buckets", "bitmap")))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     members = _bucket_members(sets)
@@ -94,8 +97,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     outer = members.where(F.col("set_id") != F.col("centre"))
     spokes = outer.select(F.col("set_id").alias("source"), F.col("centre").alias("target"))
-    families = _components(_confirmed(spokes.distinct(), texts, similarity))
-    others = _pairs_across_families(outer, families, texts, similarity)
+    families = _components(_confirmed(_plausible(spokes, sets, similarity), texts, similarity))
+    elements = _unsettled_elements(outer, families, texts, similarity)
+    others = possible_pairs(elements, sets.select("set_id", "bitmap"), similarity.ratio)
     merged = _components(_confirmed(others, texts, similarity), within=families)
 
     in_family = _labelled(sets.select("digest", "doc_id", "set_id"), "set_id", families)
@@ -116,10 +120,12 @@ def _sign(similarity: Similarity, texts: pa.Array) -> dict:
     sets = list(shingle_hashes(texts, similarity.shingle_words))
     minhash = similarity.minhash
     keys = minhash.band_keys(np.array([minhash.signature(shingles) for shingles in sets]))
+    bitmaps = np.concatenate([bitmap_of(shingles) for shingles in sets])
     return {
         "n_shingles": [len(shingles) for shingles in sets],
         "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
         "buckets": pa.FixedSizeListArray.from_arrays(keys.ravel(), minhash.bands),
+        "bitmap": pa.FixedSizeListArray.from_arrays(bitmaps, BITMAP_WORDS),
     }
 
 
@@ -143,6 +149,16 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return stored(attach(members, centres, ["bucket"]).drop("company"))
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The different pairs that their sets' bitmaps do not rule out."""
+    pairs, sketches = pairs.distinct(), sets.select("set_id", "n_shingles", "bitmap")
+    for side in ("source", "target"):
+        pairs = pairs.join(sketches.toDF(side, f"{side}_size", f"{side}_bitmap"), side)
+    sizes = F.col("source_size") + F.col("target_size")
+    allowed = bitmaps_allow(F.col("source_bitmap"), F.col("target_bitmap"), sizes, similarity.ratio)
+    return pairs.where(allowed).select("source", "target")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     for side in ("source", "target"):
@@ -161,10 +177,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return compared.where("linked").select("source", "target")
 
 
-def _pairs_across_families(
+def _unsettled_elements(
     outer: DataFrame, families: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Possible links among the sets of buckets whose outer members lie in several families."""
+    """The shingle hashes of the sets of buckets whose outer members lie in several families."""
     placed = _labelled(outer.withColumn("group", F.col("set_id")), "group", families)
     divided = placed.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("divided"))
     unsettled = stored(
@@ -177,8 +193,7 @@ def _pairs_across_families(
     fields = pa.struct({"hashes": pa.list_(pa.int64())})
     hashed = with_fields(texts.join(unsettled, "set_id"), hash_shingles, fields, F.col("text"))
     sized = stored(hashed.drop("text").withColumn("size", F.size("hashes").cast("bigint")))
-    elements = sized.select("set_id", "group", "size", F.explode("hashes").alias("element"))
-    return possible_pairs(elements, similarity.ratio)
+    return sized.select("set_id", "group", "size", F.explode("hashes").alias("element"))
 
 
 def _components(links: DataFrame, within: DataFrame | None = None) -> DataFrame:

@@ -4,27 +4,56 @@ This is the prefix, length and position filtering of Xiao, Wang, Lin and Yu (WWW
 no similar pair. With elements ordered from rare to common, the first element that two sets share
 bounds their overlap by what either has left from there on. Sets that share only a common passage
 have too little left at that point, and never meet.
+
+Texts filled in from one template have no rare element, so many of them do meet. The join itself
+dismisses those by the bitmap filter of Sandes, Teodoro and Melo (2020), at a few instructions each.
+The pairs that leave it have their overlap worked out from lists of passages, not of elements.
 """
 
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.skew import attach, up_to_row
 from ledgerloom.workspace import stored
 
+BITMAP_WORDS = 8
+SETS_PER_SLICE = 2_000
+
+# An entry of a profile is a passage's hash with its size in so many low bits.
+_SIZE_BITS = 20
+
+
+def bitmap_of(hashes: np.ndarray) -> np.ndarray:
+    """Each element flips one bit, so two sets differ in at least as many elements as bits."""
+    bits = 64 * BITMAP_WORDS
+    flips = np.bincount(hashes.view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
+def bitmaps_allow(one: Column, other: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets with these bitmaps, and so many elements together, can be similar enough."""
+    over, under = threshold.as_integer_ratio()
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
+    return differing * (over + under) <= (under - over) * sizes
+
 
-def possible_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
+def possible_pairs(elements: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (``source``, ``target``) of different groups that may reach the Jaccard threshold.
 
-    ``elements`` has a row per ``element`` of each ``set_id``, with its ``size`` and ``group``.
+    ``elements`` has a row per ``element`` of each ``set_id``, with its ``size`` and ``group``, and
+    ``bitmaps`` has each set's ``bitmap``.
+
     A set looks only for sets that are no larger than itself, by a key that holds their size, and a
-    member of the group that dominates a passage looks only among the other groups.
+    member of the group that dominates a passage looks only among the other groups. The holders of a
+    crowded passage are searched in slices, by as many tasks.
     """
     over, under = threshold.numerator, threshold.denominator
     size, reach = F.col("size"), F.col("reach")
-    prefixes = stored(_passages(elements).where(under * reach >= over * size))
+    profiles = stored(_passages(elements).join(bitmaps, "set_id"))
+    prefixes = profiles.where(under * reach >= over * size).drop("count")
     # Sets of sizes a and b are similar if their overlap is at least (a + b) * t / (1 + t).
     largest_partner = F.least(size, F.floor(reach * (over + under) / over) - size)
     findable = largest_partner == size
@@ -33,15 +62,23 @@ def possible_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
     passages = (
         by_group.agg(F.count("*").alias("sets"), F.min(size).alias("smallest"))
         .groupBy("passage")
-        .agg(F.max_by("group", "sets").alias("main_group"), F.min("smallest").alias("smallest"))
+        .agg(
+            F.max_by("group", "sets").alias("main_group"),
+            F.min("smallest").alias("smallest"),
+            F.max("sets").alias("main_sets"),
+            (F.sum("sets") - F.max("sets")).alias("other_sets"),
+        )
     )
     rows = attach(prefixes, stored(passages), ["passage"]).where(F.col("smallest").isNotNull())
     in_main_group = F.col("group") == F.col("main_group")
-    found = rows.where(findable).select(
+    sets = F.when(F.col("in_main_group"), F.col("main_sets")).otherwise(F.col("other_sets"))
+    slices = F.floor(sets / SETS_PER_SLICE) + 1
+    found = rows.where(findable).withColumn("in_main_group", in_main_group).select(
         "passage",
         _size_class(size).alias("size_class"),
-        in_main_group.alias("in_main_group"),
-        F.struct("set_id", "size", "reach", "group").alias("found"),
+        "in_main_group",
+        F.pmod(F.xxhash64("set_id"), slices).alias("slice"),
+        F.struct("set_id", "size", "reach", "group", "bitmap").alias("found"),
     )
     smallest_partner = F.greatest("smallest", F.ceil(size * over / under))
     classes = F.sequence(_size_class(smallest_partner), _size_class(largest_partner))
@@ -50,21 +87,43 @@ def possible_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("size_class", F.explode(classes))
         .withColumn("among", F.array_distinct(F.array(F.lit(False), ~in_main_group)))
         .withColumn("in_main_group", F.explode("among"))
+        .where(sets > 0)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
     other = F.col("found")
-    return (
-        seeking.join(found, ["passage", "size_class", "in_main_group"])
+    sizes = size + other["size"]
+    pairs = (
+        seeking.join(found, ["passage", "size_class", "in_main_group", "slice"])
         .where(other["group"] != F.col("group"))
         .where((other["size"] < size) | (other["set_id"] < F.col("set_id")))
         .where(other["size"] <= largest_partner)
-        .where(other["reach"] * (over + under) >= over * (size + other["size"]))
-        .select(F.col("set_id").alias("source"), other["set_id"].alias("target"))
+        .where(other["reach"] * (over + under) >= over * sizes)
+        .where(bitmaps_allow(F.col("bitmap"), other["bitmap"], sizes, threshold))
+        .select("set_id", other["set_id"], sizes)
+        .toDF("source", "target", "sizes")
         .distinct()
     )
+    is_enough = F.col("overlap") * (over + under) >= over * F.col("sizes")
+    return _with_overlap(pairs, profiles).where(is_enough).select("source", "target")
+
+
+def _with_overlap(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the number of elements that a pair shares. A clash of hashes can only make it larger."""
+    largest = (1 << _SIZE_BITS) - 1
+    entry = F.shiftleft("passage", _SIZE_BITS).bitwiseOR(F.least("count", F.lit(largest)))
+    profiles = passages.groupBy("set_id").agg(F.collect_list(entry), F.sum("count"))
+    for side in ("source", "target"):
+        pairs = attach(pairs, profiles.toDF(side, f"{side}_entries", f"{side}_total"), [side])
+    unshared = F.aggregate(
+        F.array_except("source_entries", "target_entries"),
+        F.lit(0).cast("bigint"),
+        lambda total, entry: total + entry.bitwiseAND(largest),
+    )
+    return pairs.withColumn("overlap", F.col("source_total") - unshared)
 
 
 def _passages(elements: DataFrame) -> DataFrame:
-    """A row per set and ``passage``: elements that exactly the same sets hold, counted as one.
+    """A row per set and ``passage``: a ``count`` of elements that exactly the same sets hold.
 
     ``reach`` is the number of the set's elements in this passage and all commoner ones. Elements
     that occur within one group only cannot be shared with another, and do not count.
@@ -85,7 +144,7 @@ def _passages(elements: DataFrame) -> DataFrame:
         .groupBy("set_id", "size", "group", "holders", "passage")
         .count()
         .withColumn("reach", F.sum("count").over(common_first))
-        .drop("holders", "count")
+        .drop("holders")
     )
 
 

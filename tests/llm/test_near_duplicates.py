@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import near_duplicates, prefix_filter, queries
 from ledgerloom.llm.minhash import CirculantMinHash
 from ledgerloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from ledgerloom.llm.prefix_filter import possible_pairs
+from ledgerloom.llm.prefix_filter import bitmap_of, possible_pairs
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashing
 
@@ -41,7 +42,9 @@ def pairs_of(spark, sets, groups):
         for element in own
     ]
     elements = spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(2)
-    return {tuple(sorted(pair)) for pair in possible_pairs(elements, Fraction(4, 5)).collect()}
+    bitmaps = {"set_id": range(len(sets)), "bitmap": [bitmap_of(np.array([*own])) for own in sets]}
+    pairs = possible_pairs(elements, spark.createDataFrame(pa.table(bitmaps)), Fraction(4, 5))
+    return {tuple(sorted(pair)) for pair in pairs.collect()}
 
 
 @pytest.mark.parametrize("shared", [20, 50, 80])
@@ -100,6 +103,33 @@ def test_groups_match_brute_force(spark):
     assert rows_of(grouped) == grouped_plainly(texts, 4)
 
 
+def test_form_letters_are_grouped_without_comparing_their_texts_in_pairs(
+    spark, tmp_path, monkeypatch
+):
+    draw, compared, confirmed = random.Random(7), [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    monkeypatch.setattr(prefix_filter, "SETS_PER_SLICE", 100)
+    fillings = np.array([draw.choices(range(3), k=20) for _ in range(800)])
+    texts = [
+        " ".join(f"w{at}-{own[at // 10]}" if at % 10 == 5 else f"w{at}" for at in range(200))
+        for own in fillings
+    ]
+    docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.near_duplicate_groups(spark, str(tmp_path))) == grouped_plainly(texts, 4)
+    links = np.triu((fillings[:, None] != fillings).sum(axis=2) <= 5, 1).sum()
+    with_centres, across_families = compared
+    assert with_centres <= 5 * links and 0 < across_families <= links
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert group_near_duplicates(docs_of(spark, [])).collect() == []
+
+
 def test_repeated_rows_and_clashing_columns(spark):
     texts = [prose(1, 50), prose(1, 50), prose(1, 49), prose(2, 50), prose(3, 50), None, ""]
     docs = with_clashing(docs_of(spark, texts, [5, 5, None, 5, None, 8, 9]), "kept", "row_key")
