@@ -47,7 +47,7 @@ def fit_forest(
     label: str,
     folder: str,
     trees: int = 25,
-    depth: int = 7,
+    depth: int = 9,
     seed: int = 0,
 ) -> Forest:
     """Train on numeric features without nulls and a boolean label; save into a new folder."""
@@ -55,7 +55,11 @@ def fit_forest(
         examples.select(*features, F.col(label).cast("double").alias("label"))
     )
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=2,
+        featureSubsetStrategy="0.4",
+        seed=seed,
     )
     learner.fit(vectors).save(folder)
     return Forest.load(examples.sparkSession, folder, features)

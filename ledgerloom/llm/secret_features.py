@@ -6,6 +6,25 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The published formats of some credentials.
+FORMATS = {
+    "private_key": (
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
+        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    ),
+    "aws_access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
+    "github_token": r"gh[pousr]_[A-Za-z0-9]{30,}+",
+    "slack_token": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
+    "web_token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+}
+
+# What announces a value of any shape: an assignment to a telling name, or a user in a URL.
+ASSIGNMENT = (
+    r"""(?i:password|passwd|pwd|secret|token|key|credentials?)["']?[ \t]{0,8}(?::=|=>|[:=])"""
+    r"""[ \t]{0,8}["']?"""
+)
+URL_USER = r"://[^\s:/@]{1,64}:"
+
 # Common words of English and of source code, of which harmless values tend to be made.
 DICTIONARY = """
     access account admin and api app auth base bucket build cache change class client cloud code
@@ -31,8 +50,15 @@ HARMLESS_PATHS = "test spec fixture mock example sample doc readme lock vendor".
 SENSITIVE_PATHS = "env config setting secret credential deploy prod".split()
 
 _CLASS_CHANGE = r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"
+_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
+
+# A variable, a blank in a template or a piece of code that stands for a value kept elsewhere.
+_REFERENCE = (
+    r"\A(?:\$[A-Z_]++|(?:\$\{|\{\{?|<|%\(?)[\w.-]++[}>%)]++s?|[A-Za-z_]++(?:\.[A-Za-z_]++)++)\z"
+    r"|\A[a-z_.]{4,}+[(\[][A-Za-z_.]*+[)\]]?\z"
+)
 _STEPS = [*pairwise(string.ascii_lowercase), *pairwise(string.digits)]
-_REPEAT_OR_STEP = r"(?i)(.)(?=\1)|" + "|".join(f"{one}(?={other})" for one, other in _STEPS)
+_REPEAT_OR_STEP = r"(?i)([^-])(?=\1)|" + "|".join(f"{one}(?={other})" for one, other in _STEPS)
 
 
 def features() -> dict[str, Column]:
@@ -62,6 +88,10 @@ def features() -> dict[str, Column]:
         "capital_share": count(value, "[A-Z]") / length,
         "symbol_share": count(value, "[^A-Za-z0-9]") / length,
         "dictionary_coverage": (F.length(value) - beyond_words) / length,
+        "character_classes": sum(value.rlike(members).cast("int") for members in _CLASSES),
+        "is_reference": value.rlike(_REFERENCE).cast("int"),
+        "is_announced": before.rlike(rf"(?:{ASSIGNMENT}|{URL_USER})\z").cast("int"),
+        "has_format": value.rlike(rf"\A(?:{'|'.join(FORMATS.values())})").cast("int"),
         "harmless_path": count(path, any_of(HARMLESS_PATHS)),
         "sensitive_path": count(path, any_of(SENSITIVE_PATHS)),
         "secret_words_before": count(before, any_of(SECRET_WORDS)),

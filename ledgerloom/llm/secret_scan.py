@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.forest import Forest, fit_forest
-from ledgerloom.llm.secret_features import features
+from ledgerloom.llm.secret_features import ASSIGNMENT, FORMATS, URL_USER, features
 from ledgerloom.llm.selection import bounded_sample
 from ledgerloom.llm.texts import whole_text
 from ledgerloom.skew import up_to_row
@@ -16,29 +16,11 @@ from ledgerloom.workspace import output_folder, stored
 MAX_TRAINING_FINDINGS = 20_000
 NEIGHBOUR_CHARS = 32
 
-# The published formats of some credentials.
-FORMATS = {
-    "private_key": (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
-        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-    ),
-    "aws_access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "github_token": r"gh[pousr]_[A-Za-z0-9]{30,}+",
-    "slack_token": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
-    "web_token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
-}
-
-# What announces a value of any shape: an assignment to a telling name, or a user in a URL.
-_ASSIGNMENT = (
-    r"""(?i:password|passwd|pwd|secret|token|key|credentials?)["']?[ \t]{0,8}(?::=|=>|[:=])"""
-    r"""[ \t]{0,8}["']?"""
-)
-_URL_USER = r"://[^\s:/@]{1,64}:"
 _WORD_START = r"(?<![\w+/-])"
 _CANDIDATE = "|".join([
     rf"{_WORD_START}(?:{'|'.join(FORMATS.values())})",
-    rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{6,}}+""",
-    rf"{_URL_USER}[^\s/@]{{4,256}}+(?=@)",
+    rf"""{ASSIGNMENT}(?!-----)[^\s"',;]{{6,}}+""",
+    rf"{URL_USER}[^\s/@]{{4,256}}+(?=@)",
     rf"{_WORD_START}(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{{20,}}+"
     r"""(?!["']?[ \t]{0,8}[:=][ \t]{0,8}["']|=[^\s=])={0,2}""",
 ])
@@ -75,7 +57,7 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
         F.right("found.gap", F.lit(NEIGHBOUR_CHARS)).alias("gap"),
         F.left("found.next_gap", F.lit(NEIGHBOUR_CHARS)).alias("after"),
     )
-    lead = F.regexp_extract("match", rf"\A(?:{_ASSIGNMENT}|{_URL_USER})", 0)
+    lead = F.regexp_extract("match", rf"\A(?:{ASSIGNMENT}|{URL_USER})", 0)
     value = F.substr("match", F.length(lead) + 1)
     kind = F.coalesce(
         *(F.when(value.rlike(rf"\A(?:{form})"), name) for name, form in FORMATS.items()),
