@@ -65,7 +65,9 @@ def write_tokens(
 ) -> DataFrame:
     """Write the token store, and describe each document as it reads back from the files.
 
-    The columns are ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+    The columns are ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``. The store is in the
+    order of ``doc_id``, so the repeats of a mixed document lie side by side: a trainer draws its
+    own order, which random access makes cheap.
     """
     tokenizer = TokenizerFile.read(settings.TRAINING_TOKENIZER)
     store = write_token_store(docs, output_folder(spark, output_dir), tokenizer, settings.END_ID)

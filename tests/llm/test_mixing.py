@@ -7,9 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.mixing import Recipe, leaf_budgets, mix
+from ledgerloom.llm.mixing import Recipe, leaf_budgets, mix, word_count
 from tests.builders import rows_of
-from tests.llm.corpus import with_clashing
+from tests.llm.corpus import docs_of, with_clashing
 
 SCHEMA = "doc_id bigint, domain string, lang string, source string, n_tokens bigint"
 
@@ -39,6 +39,42 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
     }
 
 
+def share_plainly(budget, capacities, weights, path=()):
+    """Deal a budget out among the children, and deal again without those that run dry."""
+    if path in capacities:
+        return {path[-1]: budget}
+    room = Counter()
+    for leaf, capacity in capacities.items():
+        if leaf[: len(path)] == path:
+            room[leaf[: len(path) + 1]] += capacity
+    given = {}
+    while wet := [child for child in room if child not in given]:
+        rate = (budget - sum(given.values())) / sum(weights[child] for child in wet)
+        dry = [child for child in wet if room[child] <= rate * weights[child]]
+        given |= {child: min(room[child], rate * weights[child]) for child in dry or wet}
+    below = (share_plainly(own, capacities, weights, child) for child, own in given.items())
+    return {source: own for budgets in below for source, own in budgets.items()}
+
+
+def test_budgets_equal_dealing_out_by_hand(spark):
+    draw = random.Random(9)
+    leaves = {
+        (draw.choice("abc"), draw.choice("wxyz"), str(at)): round(10 ** draw.uniform(1, 5))
+        for at in range(40)
+    }
+    weights = {leaf[:depth]: draw.randint(1, 9) for leaf in leaves for depth in (1, 2, 3)}
+    capacities = {leaf: 2 * tokens for leaf, tokens in leaves.items()}
+    expected = share_plainly(sum(leaves.values()), capacities, weights)
+    budgets = budgets_of(spark, leaves, Recipe(weights, max_epochs=2))
+    assert budgets == pytest.approx(expected, abs=0.51)
+
+
+def test_a_very_long_text_counts_whole_and_overshoots_its_budget_once(spark):
+    docs = docs_of(spark, ["word " * 500_000, None]).withColumn("n_tokens", word_count())
+    mixed = mix(docs, Recipe({}, levels=["source"], tokens=10))
+    assert rows_of(mixed.where("n_tokens > 0"), "n_tokens", "epoch") == [(500_000, 0)]
+
+
 def test_weight_zero_stays_out_even_when_the_corpus_is_too_small(spark):
     leaves = {("web", None, "a"): 10, ("web", "xx", "b"): 10, (None, None, None): 7}
     recipe = Recipe({("web", "xx"): 0}, tokens=1000, max_epochs=1.5)

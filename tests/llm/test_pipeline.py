@@ -42,6 +42,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["token_output"] == ids["mixing"]
 
 
+def test_a_very_long_text_without_an_id_passes_every_stage_whole(spark, tmp_path):
+    long_text = prose(9, 400_000)
+    folder = write_corpus(spark, tmp_path, docs_of(spark, [long_text], [None]))
+    rows = documents(spark, folder)
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(rows, "doc_id", "text") == [(None, long_text)]
+        rows = stored(stage(spark, rows, folder))
+    ((doc_id, start, n_tokens, _),) = rows.collect()
+    assert (doc_id, start) == (None, 0) and n_tokens > 400_000
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs_of(spark, [])))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
