@@ -24,7 +24,7 @@ def main_blocks(page: Term, site: Region | None) -> list[str]:
 
 
 def _article(node: Term, region: Region) -> Generator:
-    """Descend for as long as one box holds most of the prose, taking along a title above it."""
+    """Descend for as long as one box holds most of the prose, with a title and lead above it."""
     parts = region.align(node)
     weights: dict[Region, float] = {}
     for _, inner in parts:
@@ -48,10 +48,17 @@ def _article(node: Term, region: Region) -> Generator:
 
 
 def _titles(node: Term, region: Region) -> Generator:
+    """The title, and the varying paragraphs that follow it within its box."""
     if region.tag == "h1":
         yield _everything(node, region)
-    else:
-        yield from (_titles(part, inner) for part, inner in region.align(node) if inner.titled)
+        return
+    is_lead = False
+    for part, inner in region.align(node):
+        if inner.titled:
+            is_lead = True
+            yield _titles(part, inner)
+        elif is_lead and inner.tag == "p" and inner.long_lines:
+            yield _everything(part, inner)
 
 
 def _content(parts: list[tuple[Term, Region]], article_prose: int) -> Generator:

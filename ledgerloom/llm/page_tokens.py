@@ -32,6 +32,9 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset("""
     newsletter subscribe signup login search
 """.split())
 
+# A first class name of these words alone says that an element is content.
+CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+
 # Headings that mark the box they open as furniture, in English, German, French and Spanish.
 _FURNITURE_HEADING = re.compile(
     r"""[\W\d]*+(?:
@@ -113,8 +116,8 @@ def read_page(markup: str) -> Term:
             label = LINKS if 2 * linked > len(text) else TEXT
             digest = xxhash.xxh3_64_intdigest(text.encode())
             path[-1].terms.append(Term(label, [], 1, len(text), digest, text=text))
-            if tags[-1] in _SUBHEADINGS and not open_tags["article"]:
-                _mark_by_heading(path[-2], text)
+            if tags[-1] in _SUBHEADINGS:
+                _mark_by_heading(path[-2], text, open_tags["article"] > 0)
         pieces.clear()
         linked = 0
 
@@ -156,10 +159,18 @@ def read_page(markup: str) -> Term:
     return path[0]
 
 
-def _mark_by_heading(box: Term, heading: str) -> None:
-    """Make a box furniture if its first part is a heading such as "12 comments"."""
-    opens_box = box.tag in ("div", "section") and len(box.terms) == 1
-    if opens_box and _FURNITURE_HEADING.fullmatch(heading):
+def _mark_by_heading(box: Term, heading: str, in_article: bool) -> None:
+    """Judge a box by the heading that it opens with.
+
+    One such as "12 comments" makes it furniture. Within an article any heading makes it a chapter,
+    whatever its id suggests.
+    """
+    if box.tag not in ("div", "section") or len(box.terms) > 1:
+        return
+    if not _FURNITURE_HEADING.fullmatch(heading):
+        if in_article and ".#" in box.label:
+            box.label = box.label.removesuffix(DOUBTFUL)
+    elif not in_article:
         box.label = box.label.rstrip(FURNITURE + DOUBTFUL) + FURNITURE
 
 
@@ -172,7 +183,7 @@ def _decode(text: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag and the element's first name without digits, as in ``div.post-body``."""
+    """The tag and the element's first name without digits: ``div.post-body`` or ``div.#id``."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if values.get("role") in ("main", "article"):
         tag = values["role"]
@@ -187,12 +198,16 @@ def _label(tag: str, attributes: str, in_article: bool) -> str:
         for name in " ".join(listed).split()
         if not _STATE_OR_TOPIC.match(name)
     ]
+    if names and names[0] and CONTENT_WORDS.issuperset(names[0]):
+        # Further names such as "ad-supported" then only describe the content.
+        names[1:] = filter(FURNITURE_WORDS.issuperset, names[1:])
     cues = FURNITURE_WORDS.intersection(word for name in names for word in name)
     cues |= FURNITURE_TAGS & {tag}
     if in_article:
         cues -= {"header"}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    label = f"{tag}.{'-'.join(names[0])}" if names and names[0] else tag
+    sign = ".#" if own_id and not values.get("class") else "."
+    label = tag + sign + "-".join(names[0]) if names and names[0] else tag
     if hidden or (tag != "main" and (tag in cues or cues & COMMENT_WORDS)):
         return label + FURNITURE
     return label + DOUBTFUL if tag == "form" or (tag != "main" and cues) else label

@@ -1,6 +1,7 @@
 """What all pages of a site have in each term of its wrapper, and which terms are furniture."""
 
 from collections import Counter
+from collections.abc import Iterator
 
 from ledgerloom.llm.page_tokens import DOUBTFUL, FURNITURE, LINKS, TEXT, Term
 from ledgerloom.llm.wrappers import locate, unnamed, wrapper_of
@@ -21,6 +22,7 @@ DECLARED_WEIGHT = 20
 BYLINE_CHARS, LEAD_CHARS = 40, 400
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption".split())
+CHAPTER_HEADINGS = ("h1", "h2", "h3")
 
 # Furniture with one of these tags may yet wrap the whole article, with its title and paragraphs.
 WRAPPING_TAGS = frozenset({"div", "section", "form", "article"})
@@ -73,6 +75,13 @@ class Region:
         """Whether it has a title and paragraphs."""
         return self.titled and "p" in self.tags
 
+    @property
+    def is_whole_story(self) -> bool:
+        """Whether it is an article, and not just a title with the lead to one."""
+        seen = self.term.seen
+        is_long = self.long_lines >= 2 * seen or self.prose > LEAD_CHARS * seen
+        return "p" in self.tags and (self.tag == "article" or (self.titled and is_long))
+
     @property
     def is_mostly_links(self) -> bool:
         """Whether it is a menu or the like, and no table with links among its data."""
@@ -91,6 +100,14 @@ class Region:
                 cursor = at + 1
         return [(part, region) for part, region in pairs if not region.furniture]
 
+    def records_in(self, part: "Region") -> tuple[int, int]:
+        """How much of a part's prose lies in records, itself included, and in signed ones."""
+        repeats = part.term.repeated or self.labels[part.term.label] > 1
+        if not (repeats and part.tag in RECORD_TAGS and part.tags.isdisjoint(CHAPTER_HEADINGS)):
+            return part.in_records, part.in_signed_records
+        is_signed = min(part.short_lines, part.long_lines) >= part.term.seen
+        return part.prose, part.prose if is_signed else part.in_signed_records
+
     def _add_up(self, pages: int) -> None:
         term, content = self.term, [part for part in self.parts if not part.furniture]
         is_fixed = term.literal is not None and term.seen >= max(FIXED_AFTER_PAGES, pages / 2)
@@ -100,6 +117,7 @@ class Region:
         self.short_lines = term.seen * (0 < term.chars <= BYLINE_CHARS * term.seen)
         self.long_lines = term.seen * (self.prose > BYLINE_CHARS * term.seen)
         self.in_records = self.in_signed_records = self.longest_article = 0
+        self.rows = term.seen * (self.tag == "tr")
         self.tags, self.titled, self.has_data_table = {self.tag}, False, False
         for part in content:
             self._include(part)
@@ -108,11 +126,10 @@ class Region:
         self.declared = "article" in self.tags or "main" in self.tags
         if self.tag == "article":
             self.longest_article = self.prose / term.seen
-        # A table that lays a page out has blocks in its cells, or long texts beside its links.
+        # A table that lays a page out has blocks in its cells, or one row of links and long text.
         is_grid = self.tag == "table" and self.tags <= GRID_TAGS | {TEXT, LINKS, "p"}
-        self.is_data_table = is_grid and self.prose + self.fixed > 0 and not (
-            self.links and self.prose > LEAD_CHARS * self.long_lines > 0
-        )
+        is_layout = self.links and self.long_lines and self.rows <= term.seen
+        self.is_data_table = is_grid and self.prose + self.fixed > 0 and not is_layout
         self.has_data_table |= self.is_data_table
         if term.label.endswith(FURNITURE) and not (self.is_story and self.tag in WRAPPING_TAGS):
             self.furniture = True
@@ -121,6 +138,7 @@ class Region:
         self.prose += part.prose
         self.fixed += part.fixed
         self.links += part.links
+        self.rows += part.rows
         self.varies |= part.varies
         self.titled |= part.titled
         self.tags |= part.tags
@@ -128,14 +146,9 @@ class Region:
         self.short_lines = max(self.short_lines, part.short_lines)
         self.long_lines = max(self.long_lines, part.long_lines)
         self.longest_article = max(self.longest_article, part.longest_article)
-        repeats = part.term.repeated or self.labels[part.term.label] > 1
-        if repeats and part.tag in RECORD_TAGS and part.tags.isdisjoint(("h1", "h2", "h3")):
-            self.in_records += part.prose
-            is_signed = min(part.short_lines, part.long_lines) >= part.term.seen
-            self.in_signed_records += part.prose if is_signed else part.in_signed_records
-        else:
-            self.in_records += part.in_records
-            self.in_signed_records += part.in_signed_records
+        in_records, in_signed_records = self.records_in(part)
+        self.in_records += in_records
+        self.in_signed_records += in_signed_records
 
 
 def _judge_doubtful_boxes(root: Region) -> None:
@@ -173,34 +186,44 @@ def _judge_doubtful_boxes(root: Region) -> None:
 
 
 def _find_comment_threads(root: Region) -> None:
-    """Make furniture of the boxes of records that follow the last paragraph of a story.
-
-    Signed records always count, unless a heading within an ``article`` announces them. Others count
-    only outside any ``article``, and after a box that holds a story at full length.
-    """
+    """Make furniture of the readers' comments that nothing in the markup gives away."""
     pending = [(root, False)]
     while pending:
         region, in_article = pending.pop()
         in_article |= region.tag == "article"
-        parts = [part for part in region.parts if not part.furniture]
-        last_paragraph = max(
-            (at for at, part in enumerate(parts) if part.tag == "p" and part.long_lines), default=-1
-        )
-        has_title = has_text = has_whole_story = is_announced = False
-        for at, part in enumerate(parts):
-            if in_article and (is_announced or not part.tags.isdisjoint(("h2", "h3"))):
-                comments = 0
-            elif has_whole_story and not in_article:
-                comments = part.in_records
-            else:
-                comments = part.in_signed_records if has_title and has_text else 0
-            if at > last_paragraph and comments > DOMINANT_SHARE * part.prose and not part.titled:
-                part.furniture = True
-                continue
-            has_title |= part.titled or part.declared or in_article
-            has_text |= "p" in part.tags
-            has_whole_story |= (part.is_story or part.tag == "article") and (
-                part.prose > LEAD_CHARS * region.term.seen
-            )
-            is_announced = part.tag in HEADINGS
-            pending.append((part, in_article))
+        for thread in _threads_among_parts(region, in_article):
+            thread.furniture = True
+        pending += ((part, in_article) for part in region.parts if not part.furniture)
+
+
+def _threads_among_parts(region: Region, in_article: bool) -> Iterator[Region]:
+    """The parts that consist of records and come after a title and the last paragraph.
+
+    After a whole story any records count. After less they must be signed, and after a mere lead
+    they are the story itself. Within an ``article`` whatever has a heading or follows one is a
+    chapter, and otherwise further articles count too.
+    """
+    parts = [part for part in region.parts if not part.furniture]
+    paragraphs = (at for at, part in enumerate(parts) if part.tag == "p" and part.long_lines)
+    last_paragraph, lines = max(paragraphs, default=-1), 0
+    has_title, has_story, has_whole_story, follows_heading = in_article, False, False, False
+    for at, part in enumerate(parts):
+        records, signed_records = region.records_in(part)
+        if in_article and (follows_heading or not part.tags.isdisjoint(HEADINGS)):
+            comments = 0
+        elif in_article and "article" in part.tags:
+            comments = part.prose
+        elif has_whole_story and not in_article:
+            comments = records
+        else:
+            is_past_lead = lines >= 2 * region.term.seen or (has_story and not in_article)
+            comments = signed_records if is_past_lead else 0
+        comes_after = has_title and lines and at > last_paragraph and not part.titled
+        if comes_after and comments > DOMINANT_SHARE * part.prose:
+            yield part
+            continue
+        has_title |= part.titled or part.declared
+        has_story |= part.is_story
+        has_whole_story |= part.is_whole_story
+        follows_heading = part.tag in HEADINGS
+        lines += part.long_lines if "p" in part.tags else 0

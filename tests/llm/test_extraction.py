@@ -190,8 +190,16 @@ SIGNED = "<div class=item><b>{3}</b><p>{4}</p></div>"
         ("<div>" + STORY + "</div><div class=related><article><p>{4}</article></div>", "0 1 2"),
         ("<article>" + STORY + "<div class=promo><p>{4}<p>{4}<p>{4}</div></article>", "0 1 2"),
         ("<div class=left><p>{1}</div><div class=right><p>{1}</div>", "1 1"),
+        ("<div class=a>" + STORY + "</div>" + SIGNED * 3, "0 1 2"),
+        ("<article>" + STORY + "<section><article><p>{4}</article></section>", "0 1 2"),
+        ("<article>" + STORY + "<div id=legal><h2>Legal</h2><p>{4}</div>", "0 1 2 Legal 4"),
+        ("<article class='post comments-open'><h2>{0}</h2><p>{1}</article>", "0 1"),
+        ("<div><h1>{0}</h1><p>{2}</p></div><div class=b><p>{4}<p>{4}</div>", "0 2 4 4"),
+        ("<table><tr><td><a href=a>Home</a><td><p>{1}<p>{2}</table>", "1 2"),
+        ("<article><h1>{0}</h1><p>{1}</p><div>" + SIGNED * 2, "0 1 3 4 3 4"),
+        ("<article>" + STORY + "<section><h4>{3}</h4><p>{4}</section>" * 2, "0 1 2 3 4 3 4"),
     ],
-    ids=range(18),
+    ids=range(26),
 )
 def test_names_tables_threads_and_ties(template, expected):
     sizes = (5, 50, 40, 2, 90)
