@@ -3,6 +3,7 @@
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
+from threading import Lock
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,10 +43,11 @@ def ship_library(spark: SparkSession) -> None:
     """
     package = Path(__file__).parent
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for module in package.rglob("*.py"):
-            sources.write(module, module.relative_to(package.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+            for module in package.rglob("*.py"):
+                sources.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
