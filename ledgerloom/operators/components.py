@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.skew import attach
-from ledgerloom.workspace import cut_lineage
+from ledgerloom.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,19 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the pass, and edges within a merged node vanish. The graph shrinks by a constant share per pass
     whatever its shape, so a long chain takes logarithmically many passes. The first pass follows
     the edges' direction instead, which finishes a star that points at its centre straight away.
+
+    Passes are kept as tables. A checkpoint would inherit Spark's estimate of its size, which each
+    pass cubes, until planning is spent on multiplying numbers of millions of digits.
     """
-    edges = cut_lineage(edges.select("source", "target"))
-    components = None
+    edges, passes = stored(edges.select("source", "target")), []
     for step in count():
-        merges = cut_lineage(_merges(edges, step))
-        if components is None:
-            components = merges.withColumnRenamed("merged_into", "component")
-        else:
-            components = _follow(components, "component", merges)
+        merges = stored(_merges(edges, step))
+        passes.append(merges)
         moved = _follow(_follow(edges, "source", merges), "target", merges)
-        edges = cut_lineage(moved.where(F.col("source") != F.col("target")).distinct())
+        edges = stored(moved.where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
-            return components
+            break
+    # From the last pass back, so that only the final join is over all nodes.
+    outcome = passes.pop()
+    for merges in reversed(passes):
+        followed = _follow(merges.toDF("origin", "reached"), "reached", outcome)
+        outcome = followed.toDF(*merges.columns)
+    return outcome.withColumnRenamed("merged_into", "component")
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:

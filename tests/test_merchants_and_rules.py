@@ -77,6 +77,12 @@ def test_components_of_long_paths_a_cycle_and_a_star(spark):
     assert sorted(map(sorted, members.values())) == [list(group) for group in groups]
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    links = spark.range(50_000).where("id <> 100").selectExpr("id AS source", "id + 1 AS target")
+    sizes = connected_components(links).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(101,), (49_900,)]
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_rules_match_as_plain_substrings(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
