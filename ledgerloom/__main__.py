@@ -31,6 +31,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         action="store_true",
         help="choose each file's delimiter by all of its rows and not by its header alone",
     )
+    parser.add_argument(
+        "--strip-framing",
+        action="store_true",
+        help="set aside lines above the header, repeated headers, sums and closing remarks",
+    )
     parser.add_argument(
         "--documents",
         action=argparse.BooleanOptionalAction,

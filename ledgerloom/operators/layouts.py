@@ -26,6 +26,11 @@ def with_bands(lines: DataFrame) -> DataFrame:
     return lines if "band" in lines.columns else lines.withColumn("band", id_block("line_no"))
 
 
+def line_place() -> Column:
+    """A value that puts the lines of a file, with their bands, in order."""
+    return F.struct(*_FILE_ORDER)
+
+
 def content_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not skipped, with their bands."""
     return with_bands(lines).where(F.trim("line_text") != "")
@@ -49,7 +54,7 @@ def _with_layout(rows: DataFrame, first_line: Column) -> DataFrame:
 def header_lines(lines: DataFrame) -> DataFrame:
     """``headers``, each with the ``header`` as it is written, less any byte order mark."""
     files = content_lines(lines).groupBy("file_id").agg(
-        F.min_by("line_text", F.struct(*_FILE_ORDER)).alias("first_line"),
+        F.min_by("line_text", line_place()).alias("first_line"),
         (F.count("*") - 1).alias("data_rows"),
         _given_delimiter(lines),
     )

@@ -8,6 +8,7 @@ if it began outside and inside a cell. It then either settles the state, keeps i
 the state after any line follows from running totals, and those split into bands.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,7 +23,7 @@ from ledgerloom.functions.cells import (
     without_byte_order_mark,
 )
 from ledgerloom.functions.logic import any_of, present
-from ledgerloom.operators.layouts import headers, with_bands
+from ledgerloom.operators.layouts import content_lines, headers, line_place, with_bands
 from ledgerloom.schemas import FILE
 from ledgerloom.skew import attach, up_to_row
 from ledgerloom.workspace import stored
@@ -39,27 +40,30 @@ class Records:
     cut_off: DataFrame
 
 
-def join_quoted_lines(lines: DataFrame, layouts: DataFrame | None = None) -> Records:
+def join_quoted_lines(
+    lines: DataFrame, layouts_of: Callable[[DataFrame], DataFrame] = headers
+) -> Records:
     """Join the lines of each record, however many. A file that is cut off gives no records.
 
     Lines are joined by their ``ending``, or by a line feed if there is no such column. Files in
-    which no line leaves a cell open are passed on without a shuffle. ``layouts`` may give each
-    file's ``delimiter`` in place of the one that its header suggests.
+    which no line leaves a cell open are passed on without a shuffle. A source that stores
+    ``may_leave_open`` as the column ``doubtful`` spares the scan that looks for the others.
+
+    ``layouts_of`` gives each file's ``delimiter``, from records joined as if any could open a cell.
     """
     lines = with_bands(lines)
-    if "ending" not in lines.columns:
-        lines = lines.withColumn("ending", F.lit("\n"))
-    doubtful = lines.where(_may_leave_open()).select(*FILE)
+    defaults = {"ending": F.lit("\n"), "doubtful": may_leave_open()}
+    lines = lines.withColumns({name: defaults[name] for name in defaults.keys() - lines.columns})
+    doubtful = lines.where("doubtful").select(*FILE)
     if doubtful.isEmpty():
         return Records(lines.select(*_LINE), doubtful.limit(0))
 
     doubtful = stored(doubtful.distinct())
     own = stored(attach(lines, doubtful, FILE, "left_semi"))
-    starts = own.where(F.trim("line_text") != "").groupBy(*FILE).agg(F.min(_place()).alias("start"))
-    if layouts is None:
-        # Quotes in a header wrap whole cells, so its end is found before its delimiter is known.
-        tentative = _with_ends(own, starts.withColumn("delimiter", F.lit("".join(DELIMITERS))))
-        layouts = headers(_joined(tentative))
+    starts = content_lines(own).groupBy(*FILE).agg(F.min(line_place()).alias("start"))
+    # Quotes in a header wrap whole cells, so its end is found before its delimiter is known.
+    tentative = _with_ends(own, starts.withColumn("delimiter", F.lit("".join(DELIMITERS))))
+    layouts = layouts_of(_joined(tentative))
     files = stored(starts.join(layouts.select(*FILE, "delimiter"), "file_id", "left"))
     ended = stored(_with_ends(own, files))
     cut_off = stored(ended.where(F.isnull("end")).select(*FILE).distinct())
@@ -71,7 +75,7 @@ def join_quoted_lines(lines: DataFrame, layouts: DataFrame | None = None) -> Rec
 def self_contained(records: DataFrame) -> DataFrame:
     """Quote anew the records that would not read back as one from a file; their cells stay."""
     line, delimiter = F.col("line_text"), F.col("delimiter")
-    is_unsafe = _may_leave_open() | line.contains("\n") | line.contains("\r")
+    is_unsafe = may_leave_open() | line.contains("\n") | line.contains("\r")
     unsafe = records.where(is_unsafe)
     if unsafe.isEmpty():
         return records
@@ -85,7 +89,7 @@ def self_contained(records: DataFrame) -> DataFrame:
     return records.where(~is_unsafe).unionByName(mended.select(*records.columns))
 
 
-def _may_leave_open() -> Column:
+def may_leave_open() -> Column:
     """Whether a line leaves a cell open under any of the delimiters, as a header or otherwise."""
 
     def under_any(text: Column) -> Column:
@@ -96,10 +100,6 @@ def _may_leave_open() -> Column:
     return line.contains('"') & (under_any(line) | as_header)
 
 
-def _place() -> Column:
-    return F.struct("band", "line_no")
-
-
 def _inside_after(window: WindowSpec, starts_inside: bool) -> Column:
     """The state after a row, from what each row leaves ``from_outside`` and ``from_inside``."""
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
@@ -112,7 +112,7 @@ def _inside_after(window: WindowSpec, starts_inside: bool) -> Column:
 def _with_ends(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Add the place at which each line's record has its ``end``; null if it never ends."""
     line = F.col("line_text")
-    line = F.when(_place() == F.col("start"), without_byte_order_mark(line)).otherwise(line)
+    line = F.when(line_place() == F.col("start"), without_byte_order_mark(line)).otherwise(line)
     delimiter, in_band = F.coalesce("delimiter", F.lit(",")), up_to_row(_BAND, ["line_no"])
     tried = (
         attach(lines, files, FILE)
@@ -138,8 +138,8 @@ def _with_ends(lines: DataFrame, files: DataFrame) -> DataFrame:
     bands = (
         tried.groupBy(*_BAND)
         .agg(
-            *(F.max_by(state, "line_no").alias(state) for state in states),
-            *(F.min(F.when(~F.col(state), _place())).alias(f"end_{state}") for state in states),
+            *(F.max_by(name, "line_no").alias(name) for name in states),
+            *(F.min(F.when(~F.col(name), line_place())).alias(f"end_{name}") for name in states),
         )
         .withColumn("left_inside", _inside_after(up_to_row(FILE, ["band"]), False))
         .withColumn("entered_inside", entered_inside)
@@ -147,7 +147,8 @@ def _with_ends(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     later_bands = Window.partitionBy(*FILE).orderBy(F.desc("band"))
     later_end = F.min("first_end").over(later_bands.rowsBetween(Window.unboundedPreceding, -1))
-    own_end = F.min(F.when(~as_entered(""), _place())).over(up_to_row(_BAND, [F.desc("line_no")]))
+    from_here_on = up_to_row(_BAND, [F.desc("line_no")])
+    own_end = F.min(F.when(~as_entered(""), line_place())).over(from_here_on)
     return tried.join(
         bands.select(*_BAND, "entered_inside", later_end.alias("later_end")), _BAND
     ).select(*lines.columns, F.coalesce(own_end, "later_end").alias("end"))
@@ -155,7 +156,7 @@ def _with_ends(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _joined(ended: DataFrame) -> DataFrame:
     """One line per record that ends, numbered like the last of its lines."""
-    piece = F.concat_ws("", "line_text", F.when(_place() != F.col("end"), F.col("ending")))
+    piece = F.concat_ws("", "line_text", F.when(line_place() != F.col("end"), F.col("ending")))
     pieces = F.sort_array(F.collect_list(F.struct("band", "line_no", piece.alias("piece"))))
     return (
         ended.where(present("end"))

@@ -27,6 +27,7 @@ def statements_to_reports(
     strict: bool = False,
     documents: bool = False,
     weigh_delimiters: bool = False,
+    strip_framing: bool = False,
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
 
@@ -38,9 +39,14 @@ def statements_to_reports(
     ``run_date`` or a stand-in amount. ``documents`` adds an illustrated Markdown report per file.
     A file without a header, or one that is refused, is ``unreadable`` and has a ``reason``.
     With ``weigh_delimiters`` all rows of a file decide on its delimiter, and not only its header.
+    ``strip_framing`` keeps preambles, repeated headers, sums and trailers out of the ledger, and
+    writes them to ``framing/``.
     """
     _check_folders(spark, input_dir, output_dir)
-    exports = open_export_folder(spark, input_dir, Dialect(weigh_delimiters=weigh_delimiters))
+    dialect = Dialect(weigh_delimiters=weigh_delimiters, strip_framing=strip_framing)
+    exports = open_export_folder(spark, input_dir, dialect)
+    if strip_framing:
+        write_dataset(exports.framing, f"{output_dir}/framing")
     if strict:
         mappings, judged = import_with_quarantine(exports.records, output_dir)
         written = write_ledger_json(accepted_rows(judged.rows), f"{output_dir}/ledger")

@@ -19,6 +19,7 @@ from ledgerloom.sources.export_folder import (
 )
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table, write_dataset
+from ledgerloom.vocabulary import SUMMARY_LABELS
 from ledgerloom.workspace import fresh_folder, output_folder
 
 
@@ -181,6 +182,52 @@ def import_by_weighed_delimiters(
     return write_dataset(chosen, f"{folder}/delimiters").rows
 
 
+def import_without_framing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Import the table within each export, and count the lines around it that were set aside."""
+    lines = read_table(spark, data_dir, "statement_lines")
+    return imports.import_without_framing(lines, output_folder(spark, output_dir), run_date).rows
+
+
+IMPORT_WITHOUT_FRAMING_SQL = rf"""
+WITH content AS MATERIALIZED (
+    SELECT file_id, line_no, ltrim(line_text, chr(65279)) AS line,
+           replace(regexp_replace(line, '"[;,\t| ]*([^";,\t|]*)[^"]*"?', '\1', 'g'), ' ', '')
+               AS outline,
+           regexp_matches(outline, '(^|[;,\t|])[(+$€£.-]*[0-9]') AS has_figure,
+           regexp_matches(line, '(?i)^[;,\t| "]*({"|".join(SUMMARY_LABELS)})[: "]*([;,\t|]|$)')
+               AS is_labelled
+    FROM statement_lines WHERE NOT regexp_full_match(line_text, ' *')),
+shapes AS (
+    SELECT file_id, mark AS delimiter, min(line_no) AS header_no, max(line_no) AS last_no,
+           arg_min(line, line_no) AS header,
+           NOT arg_min(has_figure, line_no) AND 2 * count_if(has_figure) >= count(*) AS is_table
+    FROM (SELECT *, string_split(outline, mark) AS cells, len(cells) AS width
+          FROM content, (VALUES (1, ';'), (2, ','), (3, chr(9)), (4, '|')) marks(priority, mark))
+    WHERE width > 1 AND 2 * len([cell FOR cell IN cells IF cell <> '']) > width
+    GROUP BY file_id, priority, mark, width
+    QUALIFY {sql.place("file_id", "count(*) * (width - 1) DESC, priority, width DESC")} = 1),
+marked AS (
+    SELECT file_id,
+           CASE WHEN line_no < header_no THEN 'preamble'
+                WHEN line_no = header_no OR header_no IS NULL THEN NULL
+                WHEN line = header THEN 'repeated_header'
+                WHEN is_labelled AND list_count(
+                    list_transform({sql.split("line")}, lambda c: {sql.day("c")})) = 0
+                    THEN 'summary'
+                WHEN line_no > last_no
+                    AND len([cell FOR cell IN string_split(outline, delimiter) IF cell <> '']) < 2
+                    THEN 'trailer' END AS part
+    FROM content LEFT JOIN (FROM shapes WHERE is_table) USING (file_id))
+SELECT file_id, count(*) FILTER (part IS NULL) - 1 AS transactions,
+       count(*) FILTER (part = 'preamble') AS preamble_lines,
+       count(*) FILTER (part = 'repeated_header') AS repeated_header_lines,
+       count(*) FILTER (part = 'summary') AS summary_lines,
+       count(*) FILTER (part = 'trailer') AS trailer_lines
+FROM marked GROUP BY file_id HAVING count(*) > 1"""
+
+
 def uploads_to_account_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

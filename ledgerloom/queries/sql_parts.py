@@ -221,7 +221,8 @@ def trend(source: str, key: str = "account_id") -> str:
               GROUP BY ALL HAVING count(*) >= 2))"""
 
 
-def _split(line: str) -> str:
+def split(line: str) -> str:
+    """The cells of a line under the column ``delimiter``."""
     pattern = """'("(?:[^"]|"")*"|[^' || delimiter || ']*)[' || delimiter || ']'"""
     return f"""list_transform(regexp_extract_all({line} || delimiter, {pattern}, 1),
         lambda c: if(c LIKE '"%"', replace(c[2:-2], '""', '"'), c))"""
@@ -234,7 +235,7 @@ numbered AS (
            row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 2 AS row_no
     FROM statement_lines WHERE NOT regexp_full_match(line_text, ' *')),
 headers AS MATERIALIZED (
-    SELECT file_id, delimiter, {_split("header")} AS column_names
+    SELECT file_id, delimiter, {split("header")} AS column_names
     FROM (SELECT file_id, header,
                  coalesce(list_filter([';', ',', chr(9), '|'], lambda mark:
                      contains(regexp_replace(header, '"[^"]*"', '', 'g'), mark)
@@ -249,7 +250,7 @@ data_rows AS MATERIALIZED (
     SELECT *, list_transform(list_resize(written, len(column_names)), lambda c: if(
                c IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, c
            )) AS cells
-    FROM (SELECT *, {_split("line_text")} AS written
+    FROM (SELECT *, {split("line_text")} AS written
           FROM numbered JOIN headers USING (file_id) WHERE row_no >= 0)),
 data_cells AS (
     SELECT file_id, column_no, column_name, row_no, cells[column_no + 1] AS cell

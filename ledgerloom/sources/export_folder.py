@@ -7,14 +7,18 @@ before the export itself, whose arrival therefore says that it is complete.
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import FolderError
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
+from ledgerloom.functions.encodings import decoded, opens_utf16
 from ledgerloom.operators.delimiters import choose_delimiters
-from ledgerloom.operators.quoted_lines import join_quoted_lines, self_contained
+from ledgerloom.operators.framing import split_framing
+from ledgerloom.operators.layouts import headers
+from ledgerloom.operators.quoted_lines import join_quoted_lines, may_leave_open, self_contained
 from ledgerloom.schemas import FILE
 from ledgerloom.skew import attach, union_all
 from ledgerloom.sources.completeness import READ_ERROR, incomplete_reads
@@ -36,10 +40,15 @@ _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "ignoreCorruptFil
 
 @dataclass(frozen=True)
 class Dialect:
-    """Whether quoted cells may span lines, and whether all rows decide on the delimiter."""
+    """How records are found in the text.
+
+    With ``multiline`` quoted cells may span lines, with ``weigh_delimiters`` all records decide on
+    the delimiter, and ``strip_framing`` sets preambles, repeated headers and trailers aside.
+    """
 
     multiline: bool = True
     weigh_delimiters: bool = False
+    strip_framing: bool = False
 
 
 @dataclass(frozen=True)
@@ -47,14 +56,16 @@ class Exports:
     """All ``files``, the ``records`` of the sound ones, and the others as ``refused``.
 
     A file is read whole or has no records at all. It is refused for the ``reason`` ``read_error``,
-    ``damaged_archive`` or ``unclosed_quote``. If delimiters were weighed, ``delimiters`` has the
-    outcome, and the records carry theirs.
+    ``damaged_archive``, ``unsupported_encoding`` or ``unclosed_quote``. If delimiters were weighed,
+    ``delimiters`` has the outcome, and the records carry theirs. ``framing`` has any records that
+    were set aside, with their role.
     """
 
     files: DataFrame
     records: DataFrame
     refused: DataFrame
     delimiters: DataFrame | None = None
+    framing: DataFrame | None = None
 
 
 def upload_id() -> Column:
@@ -169,22 +180,28 @@ def _continued(files: DataFrame, folder: str) -> list[str]:
 
 
 def _ordered(located: DataFrame) -> DataFrame:
-    """Cut at lone carriage returns too, set each line's ``ending`` apart and count its ``bytes``.
+    """Decode, cut at lone carriage returns too, set each ``ending`` apart and count the ``bytes``.
 
     ``line_no`` rises within each band, because one task reads a split from start to end.
     """
-    text = F.concat("line_text", F.lit("\n"))
+    raw, text = F.col("line_text"), F.col("text")
     pieces = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
     line = F.rtrim("piece", F.lit("\r\n"))
-    return located.select("*", F.posexplode(pieces).alias("place", "piece")).select(
-        "file_id",
-        (F.shiftleft("volume", _BYTES_PER_VOLUME_BITS) + F.col("offset")).alias("band"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line.alias("line_text"),
-        F.substr("piece", F.length(line) + 1).alias("ending"),
-        "volume",
-        "size",
-        F.when(F.col("place") == 0, F.octet_length("line_text") + 1).alias("bytes"),
+    return (
+        located.withColumn("text", F.concat(decoded(raw), F.lit("\n")))
+        .select("*", F.posexplode(pieces).alias("place", "piece"))
+        .select(
+            "file_id",
+            (F.shiftleft("volume", _BYTES_PER_VOLUME_BITS) + F.col("offset")).alias("band"),
+            F.monotonically_increasing_id().alias("line_no"),
+            line.alias("line_text"),
+            F.substr("piece", F.length(line) + 1).alias("ending"),
+            "volume",
+            "size",
+            F.when(F.col("place") == 0, F.octet_length(raw) + 1).alias("bytes"),
+            opens_utf16(raw).alias("is_utf16"),
+        )
+        .withColumn("doubtful", may_leave_open())
     )
 
 
@@ -204,13 +221,13 @@ def _scan(files: DataFrame, text: DataFrame, folder: str, continued: list[str])
     read = lines.groupBy(*parts.columns, "size").agg(F.sum("bytes").alias("bytes"))
     path = F.when(volume > 0, F.concat_ws("/", F.lit(_VOLUMES), *parts.columns))
     tallied = parts.join(read, parts.columns, "left").withColumn("path", F.coalesce(path, *FILE))
-    failed = stored(
-        incomplete_reads(tallied, folder).groupBy(*FILE).agg(F.min("reason").alias("reason"))
-    )
+    foreign = lines.where("is_utf16").select(*FILE, F.lit("unsupported_encoding").alias("reason"))
+    faults = union_all([incomplete_reads(tallied, folder), foreign])
+    failed = stored(faults.groupBy(*FILE).agg(F.min("reason").alias("reason")))
     if not failed.isEmpty():
         lines = attach(lines, failed, FILE, "left_anti")
     files = parts.where(volume == 0).select(*FILE)
-    return Exports(files, lines.drop("volume", "size", "bytes"), failed)
+    return Exports(files, lines.drop("volume", "size", "bytes", "is_utf16"), failed)
 
 
 def _with_second_try(first: Exports, folder: str) -> Exports:
@@ -231,12 +248,22 @@ def _with_second_try(first: Exports, folder: str) -> Exports:
 def _exports(scanned: Exports, folder: str, dialect: Dialect) -> Exports:
     """From the lines that a scan gave to the records that they make up."""
     scanned = _with_second_try(scanned, folder)
-    records, refused = scanned.records.drop("ending"), scanned.refused
-    delimiters = stored(choose_delimiters(records)) if dialect.weigh_delimiters else None
+    records, refused = scanned.records.drop("ending", "doubtful"), scanned.refused
+    delimiters = framing = None
     if dialect.multiline:
-        joined = join_quoted_lines(scanned.records, delimiters)
+        joined = join_quoted_lines(scanned.records, partial(_layouts, dialect))
         cut_off = joined.cut_off.withColumn("reason", F.lit("unclosed_quote"))
         records, refused = joined.lines, union_all([refused, cut_off])
-    if delimiters is not None:
+    if dialect.strip_framing:
+        records, framing = split_framing(records)
+    if dialect.weigh_delimiters:
+        delimiters = stored(choose_delimiters(records))
         records = attach(records, delimiters.select(*FILE, "delimiter"), FILE)
-    return Exports(scanned.files, records, refused, delimiters)
+    return Exports(scanned.files, records, refused, delimiters, framing)
+
+
+def _layouts(dialect: Dialect, records: DataFrame) -> DataFrame:
+    """Each file's ``delimiter``, as the dialect finds it."""
+    if dialect.strip_framing:
+        records, _ = split_framing(stored(records))
+    return choose_delimiters(stored(records)) if dialect.weigh_delimiters else headers(records)

@@ -48,3 +48,10 @@ OTHER_CATEGORY = "Other"
 
 # Pieces of the names of columns that hold a running balance.
 BALANCE_KEYWORDS = ("balance", "saldo")
+
+# What the first cell of a line says if the line sums up others.
+SUMMARY_LABELS = (
+    "total", "totals", "subtotal", "grand total", "sum", "summe",
+    "balance", "opening balance", "closing balance", "beginning balance", "ending balance",
+    "balance brought forward", "balance carried forward", "saldo", "solde",
+)

@@ -71,9 +71,16 @@ def test_files_are_imported_under_the_chosen_delimiter(spark, tmp_path):
     ]
 
 
-def test_quoted_line_breaks_are_joined_under_the_chosen_delimiter(spark, tmp_path):
+def test_quoted_line_breaks_are_joined_under_the_delimiter_that_whole_records_bear_out(
+    spark, tmp_path
+):
     (tmp_path / "a.csv").write_text('day,memo;note,sum\n1,"two\nlines",3\n4,plain,6\n')
+    # Line by line, the semicolon would fit this file best.
+    memo = "list:\n" + "tea;2\n" * 9
+    (tmp_path / "b.csv").write_text(f'day,memo;note,sum\n1,"{memo}",3\n')
     records = read_export_folder(spark, str(tmp_path), Dialect(weigh_delimiters=True))
-    assert rows_of(data_rows(records), "row_no", "cells") == [
-        (0, ["1", "two\nlines", "3"]), (1, ["4", "plain", "6"])
+    assert rows_of(data_rows(records), "file_id", "row_no", "cells") == [
+        ("a.csv", 0, ["1", "two\nlines", "3"]),
+        ("a.csv", 1, ["4", "plain", "6"]),
+        ("b.csv", 0, ["1", memo, "3"]),
     ]

@@ -124,6 +124,23 @@ def test_restored_exports_are_spread_over_subfolders_with_their_volumes(spark, t
     assert len({path.parent for path in exports}) > len(files) / 2
 
 
+def test_windows_text_is_decoded_and_utf16_is_refused(spark, tmp_path):
+    text = "payee;note\r\nMüller;5 € “off”\rÆ;café\nplain;é"
+    for encoding in ("cp1252", "utf-8"):
+        (tmp_path / encoding).write_bytes(text.encode(encoding))
+    for encoding in ("utf-16-be", "utf-16-le"):
+        (tmp_path / encoding).write_bytes(f"﻿{text}".encode(encoding))
+    exports = open_export_folder(spark, str(tmp_path))
+    assert rows_of(data_rows(exports.records), "file_id", "row_no", "cells") == [
+        (name, row_no, cells)
+        for name in ("cp1252", "utf-8")
+        for row_no, cells in enumerate([["Müller", "5 € “off”"], ["Æ", "café"], ["plain", "é"]])
+    ]
+    assert rows_of(exports.refused) == [
+        ("utf-16-be", "unsupported_encoding"), ("utf-16-le", "unsupported_encoding")
+    ]
+
+
 LONG_TEXT = "date,amount\n" + "".join(f"2024-01-05,{n}\n" for n in range(20_000))
 
 
