@@ -79,6 +79,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def closing_day(day: Column | str, grace_days: int) -> Column:
+    """The day at whose start the day's month is closed: ``grace_days`` after it is over."""
+    return F.date_add(F.last_day(day), 1 + grace_days)
+
+
 def month_label(day: Column) -> Column:
     """The day's month as ``YYYY-MM``."""
     return F.substring_index(day.cast("string"), "-", 2)

@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import as_of
+from ledgerloom.operators import as_of, history
 from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, uploads, xml_exchange
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
+from ledgerloom.streaming.month_close import GRACE_DAYS
 from ledgerloom.streaming.replay import deliveries
 from ledgerloom.workspace import output_folder
 
@@ -140,6 +141,46 @@ LEFT JOIN statement_files f ON u.account_id = f.account_id AND received_at <= ch
 QUALIFY {sql.place("update_id", "received_at DESC, file_id DESC")} = 1"""
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each transaction had, and from when until when it stood."""
+    updates = read_table(spark, data_dir, "ledger_updates")
+    return history.transaction_history(read_table(spark, data_dir, "ledger"), updates)
+
+
+TRANSACTION_HISTORY_SQL = f"""
+SELECT txn_id, coalesce(changed_at, loaded_at) AS valid_from,
+       lead(changed_at) OVER (PARTITION BY txn_id ORDER BY changed_at NULLS FIRST, update_id)
+           AS valid_to,
+       update_id, account_id, {_FIELDS}
+FROM (FROM ledger UNION ALL BY NAME SELECT DISTINCT * FROM ledger_updates)
+QUALIFY removed IS NOT TRUE AND coalesce(valid_from < valid_to, true)"""
+
+
+def month_restatements(
+    spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """Each month that changed after it closed, with the steps from its old total to its new one."""
+    return history.month_restatements(transaction_history(spark, data_dir), grace_days)
+
+
+MONTH_RESTATEMENTS_SQL = f"""
+WITH versions AS MATERIALIZED (
+    SELECT *, {sql.MONTH} AS month_start, coalesce(amount, 0) AS counted,
+           month_start + INTERVAL 1 MONTH + INTERVAL {GRACE_DAYS} DAY AS closing_time
+    FROM ({TRANSACTION_HISTORY_SQL}) WHERE txn_date IS NOT NULL)
+SELECT account_id, month_start, count(*) FILTER (was.counted IS NULL) AS added,
+       count(*) FILTER (today.counted IS NULL) AS dropped,
+       count(*) FILTER (today.counted <> was.counted) AS corrected,
+       {sql.total("was.counted")} AS closed_total,
+       {sql.total("if(was.counted IS NULL, today.counted, 0)")} AS added_change,
+       {sql.total("if(today.counted IS NULL, -was.counted, 0)")} AS dropped_change,
+       {sql.total("today.counted::DECIMAL(28, 4) - was.counted")} AS corrected_change,
+       {sql.total("today.counted")} AS current_total
+FROM (FROM versions WHERE valid_from < closing_time AND (valid_to < closing_time) IS NOT TRUE) was
+FULL JOIN (FROM versions WHERE valid_to IS NULL) today USING (account_id, month_start, txn_id)
+GROUP BY account_id, month_start HAVING added + dropped + corrected > 0"""
+
+
 def exchange_xml_statements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.dates import closing_day, month_start
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import TABLES, TOTAL
@@ -45,9 +45,9 @@ def close_months(
     ``loaded_at``, ``disorder_days`` holds publication back by that long.
     """
     load_day = F.col("loaded_at").cast("date")
-    closing_day = F.date_add(F.last_day("txn_date"), 1 + grace_days)
+    closes_on = closing_day("txn_date", grace_days)
     # Late and undated rows get an empty window, in which they still move the watermark.
-    hours_open = F.greatest(F.datediff(closing_day, load_day), F.lit(0)) * 24
+    hours_open = F.greatest(F.datediff(closes_on, load_day), F.lit(0)) * 24
     months = (
         transactions.select(
             "account_id",
@@ -66,8 +66,8 @@ def close_months(
         is_total = present("month_start")
         reason = (
             F.when(F.isnull("txn_date"), "undated")
-            .when(closing_day <= load_day, "late")
-            .when(_midnight(closing_day) <= evicted_until(batch), "out_of_order")
+            .when(closes_on <= load_day, "late")
+            .when(_midnight(closes_on) <= evicted_until(batch), "out_of_order")
         )
         kept = stored(rows.withColumn("reason", reason).where(is_total | present("reason")))
         batch.write(CLOSED_MONTHS, kept.where(is_total))
