@@ -1,11 +1,13 @@
 """Analyses that go by the stated type of a row, and so work under any sign convention."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_index, month_start
 from ledgerloom.functions.ledger import is_type, total
-from ledgerloom.functions.logic import present
+from ledgerloom.functions.logic import first_match, present
 from ledgerloom.schemas import ACCOUNT, TOTAL, Keys
 from ledgerloom.skew import attach, ranked
 
@@ -76,6 +78,66 @@ def monthly_cash_flow(ledger: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
     )
 
 
+def spend_net_of_refunds(ledger: DataFrame, pairs: DataFrame, keys: Keys = ACCOUNT) -> DataFrame:
+    """Each month's and category's ``spend``, and its ``net_spend`` once refunds are taken off.
+
+    ``pairs`` are those of ``match_refunds``. A refund counts in the month and category of the
+    purchase that it pays back, whenever it came. Expenses without a category share a null one, and
+    those without a date count nowhere.
+    """
+    paid_back = pairs.select(F.col("purchase_txn_id").alias("txn_id"), "refunded")
+    return (
+        stated_expenses(ledger)
+        .where(present("txn_date"))
+        .join(paid_back, "txn_id", "left")
+        .groupBy(*keys, month_start("txn_date").alias("month_start"), "category")
+        .agg(
+            total("amount").alias("spend"),
+            F.count("refunded").alias("refunds"),
+            total("refunded").alias("refunded"),
+        )
+        .withColumn("net_spend", (F.col("spend") - F.col("refunded")).cast(TOTAL))
+    )
+
+
+def spending_cube(ledger: DataFrame) -> DataFrame:
+    """Spending with all its subtotals, for a dashboard that drills down without another scan.
+
+    A row covers one account or, with a null id, all; a ``period`` of a month, quarter or year from
+    ``period_start``, or all time; and one category, which may be null, or ``all_categories``.
+    Expenses without a date count nowhere.
+
+    Grouping sets copy each row once per set, so the ledger is first reduced to the finest of them.
+    """
+    starts = {name: F.trunc("txn_date", name).alias(name) for name in ("month", "quarter", "year")}
+    cells = (
+        stated_expenses(ledger)
+        .where(present("txn_date"))
+        .groupBy(*ACCOUNT, *starts.values(), "category")
+        .agg(
+            F.count("*").alias("expenses"),
+            total("amount").alias("spend"),
+            F.max("amount").alias("largest"),
+        )
+    )
+    choices = product([*ACCOUNT, None], [*starts, None], ["category", None])
+    sets = [[name for name in choice if name] for choice in choices]
+    period = first_match((present(name), name) for name in starts).otherwise("all")
+    return (
+        cells.groupingSets(sets, *ACCOUNT, *starts, "category")
+        .agg(
+            (F.grouping("category") == 1).alias("all_categories"),
+            F.sum("expenses").alias("expenses"),
+            total("spend").alias("spend"),
+            F.max("largest").alias("largest"),
+        )
+        .select(
+            *ACCOUNT, period.alias("period"), F.coalesce(*starts).alias("period_start"),
+            "category", "all_categories", "expenses", "spend", "largest",
+        )
+    )
+
+
 def merchant_leaders(ledger: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` merchants that take most spending per month and category, over all accounts."""
     market = ("month_start", "category")

@@ -187,3 +187,33 @@ SELECT refund_txn_id, chosen.account_id, bought.txn_id AS purchase_txn_id,
        (credit.txn_date - bought.txn_date)::INT AS gap_days
 FROM chosen JOIN usable credit ON credit.txn_id = refund_txn_id
 JOIN usable bought ON bought.txn_id = taken[-1]"""
+
+
+def spend_net_of_refunds(
+    spark: SparkSession, data_dir: str, return_days: int = refunds.RETURN_DAYS
+) -> DataFrame:
+    """Each account's spending per month and category, less what was paid back for it."""
+    pairs = match_refunds(spark, data_dir, return_days)
+    return spending.spend_net_of_refunds(read_table(spark, data_dir, "ledger"), pairs)
+
+
+SPEND_NET_OF_REFUNDS_SQL = f"""
+SELECT bought.account_id, {sql.MONTH} AS month_start, category, {sql.total("amount")} AS spend,
+       count(pairs.refunded) AS refunds, {sql.total("pairs.refunded")} AS refunded,
+       {sql.total("amount - coalesce(pairs.refunded, 0)")} AS net_spend
+FROM {sql.EXPENSES} bought LEFT JOIN ({MATCH_REFUNDS_SQL}) pairs ON txn_id = purchase_txn_id
+WHERE txn_date IS NOT NULL GROUP BY ALL"""
+
+
+def spending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending by account, month, quarter, year and category, with every subtotal."""
+    return spending.spending_cube(read_table(spark, data_dir, "ledger"))
+
+
+SPENDING_CUBE_SQL = f"""
+SELECT account_id, span AS period, period_start, category, grouping(category) = 1 AS all_categories,
+       count(*) AS expenses, {sql.total("amount")} AS spend, max(amount) AS largest
+FROM (SELECT *, date_trunc(nullif(span, 'all'), txn_date)::DATE AS period_start
+      FROM {sql.EXPENSES}, (VALUES ('month'), ('quarter'), ('year'), ('all')) spans(span)
+      WHERE txn_date IS NOT NULL)
+GROUP BY span, period_start, CUBE (account_id, category)"""

@@ -13,8 +13,11 @@ TRIED_ON_EMPTY_TABLES = [
     "categorize_by_own_rules",
     "chart_datasets",
     "exchange_xml_statements",
+    "import_without_framing",
+    "month_restatements",
     "refresh_monthly_totals",
     "rolling_expense_scores",
+    "spending_cube",
     "statements_to_reports",
     "stream_high_spending_days",
     "stream_missed_charges",

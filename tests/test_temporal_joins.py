@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import refunds
 from ledgerloom.operators.as_of import as_of_join, trace_updates_to_uploads
+from ledgerloom.operators.spending import spend_net_of_refunds
 from tests.builders import NEW_YEAR, day, ledger_of, rows_of, table_of, transactions
 
 
@@ -130,3 +131,16 @@ def test_a_huge_series_of_equal_amounts_is_swept_as_a_few_entries(spark, monkeyp
 
 def test_a_ledger_without_credits_has_no_refunds(spark):
     assert refunds.match_refunds(ledger_of(spark, [{}]), keys=()).collect() == []
+
+
+def test_a_refund_lowers_the_month_and_category_of_its_purchase(spark):
+    ledger = ledger_of(spark, [
+        {"amount": -80, "txn_date": day(20), "category": "Shoes"},
+        {"amount": -15, "txn_date": day(21), "category": "Shoes"},
+        {"amount": 30, "txn_date": day(40), "category": "Refunds", "txn_type": "income"},
+        {"amount": None, "txn_date": day(41), "category": None},
+        {"amount": -9, "txn_date": None},
+    ])
+    assert rows_of(spend_net_of_refunds(ledger, refunds.match_refunds(ledger))) == [
+        (1, NEW_YEAR, "Shoes", 95, 1, 30, 65), (1, day(31), None, 0, 0, 0, 0)
+    ]
