@@ -1,15 +1,16 @@
 """Finding the documents that hold passages of a benchmark, so that it is not trained on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.texts import (
@@ -21,14 +22,16 @@ from ledgerloom.llm.texts import (
     with_fields,
 )
 from ledgerloom.llm.wu_manber import WuManber
-from ledgerloom.skew import attach
+from ledgerloom.skew import attach, union_all
 from ledgerloom.workspace import stored
 
 WINDOW_WORDS = 13
 HIT_PERCENT = 5
 
-# The benchmark text that is indexed and broadcast at once. Its index is about 30 times as large.
+# The benchmark text that is indexed at once, and the number of such shards that a worker holds. An
+# index is about 7 times as large as its text.
 SHARD_BYTES = 8 << 20
+SHARDS_PER_SCAN = 4
 
 # Lower-cases A to Z, and turns every other ASCII character but the digits into a space.
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
@@ -53,7 +56,7 @@ class _Windows:
 
     length: int
     search: WuManber
-    items: pa.LargeListArray
+    items: pa.ListArray
 
 
 class BenchmarkIndex:
@@ -69,20 +72,20 @@ class BenchmarkIndex:
         fits = np.arange(len(lengths)) + lengths <= words.bounds[words.owners + 1]
         for length in np.unique(lengths).tolist():
             starts = np.flatnonzero(fits & (lengths == length))
-            patterns, pattern_of, uses = np.unique(
+            _, firsts, pattern_of, uses = np.unique(
                 sliding_window_view(words.codes, length)[starts],
-                axis=0, return_inverse=True, return_counts=True,
+                axis=0, return_index=True, return_inverse=True, return_counts=True,
             )
             holders = words.owners[starts][np.argsort(pattern_of.ravel())].astype(np.int32)
-            items = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(uses)]), holders)
-            self._windows.append(_Windows(length, WuManber(patterns), items))
+            items = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(uses)]), holders)
+            search = WuManber(words.codes, starts[firsts], length)
+            self._windows.append(_Windows(length, search, items))
 
-    def search(self, words: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
-        """Which words lie within an occurrence, and the ids of the items found in each text."""
+    def mark(self, words: Words, hit: np.ndarray, items: dict[int, set[str]]) -> None:
+        """Set ``hit`` for the words within an occurrence, and add each text's found ``items``."""
         # Words that no item holds are all alike to the search.
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(len(self._vocabulary))
         codes = known.to_numpy()[words.codes]
-        hit, items = np.zeros(len(codes), bool), {}
         for windows in self._windows:
             starts, patterns = windows.search.find(codes)
             in_one_text = words.owners[starts] == words.owners[starts + windows.length - 1]
@@ -94,7 +97,6 @@ class BenchmarkIndex:
             for owner, own in zip(owners.tolist(), np.split(found & 0xFFFFFFFF, firsts[1:])):
                 ids = self._item_ids.take(windows.items.take(own).flatten().unique())
                 items.setdefault(owner, set()).update(ids.to_pylist())
-        return hit, items
 
 
 def find_contamination(
@@ -103,6 +105,7 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     hit_percent: int = HIT_PERCENT,
     shard_bytes: int = SHARD_BYTES,
+    shards_per_scan: int = SHARDS_PER_SCAN,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``hit_spans`` and ``contaminated``.
 
@@ -117,28 +120,24 @@ def find_contamination(
     their row, and result columns replace input columns of their names.
 
     The documents are scanned in place. A benchmark of more than ``shard_bytes`` is dealt into
-    shards of about that size, with one scan each that adds to the hits of the one before.
+    shards of about that size, and a scan splits each text once for ``shards_per_scan`` of them.
+    Where that takes several scans, the earlier ones keep only their hits, and the last adds those.
     """
     passed_on = docs.drop(*_RESULTS)
     rows = passed_on.select(whole_row(passed_on), whole_text().alias("text"))
-    *earlier, last = _shards(benchmark, shard_bytes)
-
-    def scan(shard: DataFrame, hits: DataFrame | None) -> DataFrame:
-        items = [column.combine_chunks() for column in shard.toArrow().columns]
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(*items, window))
-        keyed, inputs = rows.withColumn("digest", F.sha2("text", 256)), [F.col("text")]
-        if hits is not None:
-            keyed = attach(keyed, hits, ["digest"])
-            inputs += [F.col("item_ids"), F.col("hit_spans.start"), F.col("hit_spans.end")]
-        return with_fields(keyed, partial(_match, index), _MATCHES, *inputs)
-
-    so_far = None
-    for shard in earlier:
-        found = scan(shard, so_far).where(F.col("n_hit") > 0)
-        so_far = stored(found.select("digest", "item_ids", "hit_spans").distinct())
+    *earlier, last = batched(_shards(benchmark, shard_bytes), shards_per_scan)
+
+    inputs = [F.col("text")]
+    if earlier:
+        merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hit_spans"))
+        hits = union_all(_hits(rows, _broadcast(shards, window)) for shards in earlier)
+        by_text = stored(hits.groupBy("digest").agg(*merged))
+        rows = attach(rows.select("*", _digest()), by_text, ["digest"])
+        inputs += [F.col("item_ids"), F.col("hit_spans.start"), F.col("hit_spans.end")]
+    matched = with_fields(rows, partial(_match, _broadcast(last, window)), _MATCHES, *inputs)
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words"))
-    return scan(last, so_far).select("row.*", *_MATCHES.names, contaminated.alias("contaminated"))
+    return matched.select("row.*", *_MATCHES.names, contaminated.alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -155,9 +154,34 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
 
 
-def _match(index: Broadcast, texts: pa.Array, *earlier: pa.Array) -> Iterator[tuple]:
+def _broadcast(shards: Iterable[DataFrame], window: int) -> list[Broadcast]:
+    """The index of each shard. Only one is in the driver's memory at a time."""
+    indexes = []
+    for shard in shards:
+        items = [column.combine_chunks() for column in shard.toArrow().columns]
+        indexes.append(shard.sparkSession.sparkContext.broadcast(BenchmarkIndex(*items, window)))
+    return indexes
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256).alias("digest")
+
+
+def _hits(rows: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    """A row per different text that some shards hit. Their indexes are given up afterwards."""
+    matched = with_fields(rows.select("text"), partial(_match, indexes), _MATCHES, F.col("text"))
+    found = matched.where(F.col("n_hit") > 0).select(_digest(), "item_ids", "hit_spans")
+    hits = stored(found.distinct())
+    for index in indexes:
+        index.destroy()
+    return hits
+
+
+def _match(indexes: Sequence[Broadcast], texts: pa.Array, *earlier: pa.Array) -> Iterator[tuple]:
     words = _words(texts)
-    hit, items = index.value.search(words)
+    hit, items = np.zeros(len(words.codes), bool), {}
+    for index in indexes:
+        index.value.mark(words, hit, items)
     for text, (ids, starts, ends) in enumerate(zip(*(column.to_pylist() for column in earlier))):
         if ids:
             items.setdefault(text, set()).update(ids)

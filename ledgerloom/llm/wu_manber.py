@@ -13,7 +13,9 @@ WORDS_PER_CURSOR = 256
 
 
 class WuManber:
-    """Finds every occurrence of the rows of ``patterns``, which are all equally long.
+    """Finds every occurrence of the patterns: the runs of ``length`` words from each of ``starts``.
+
+    Overlapping patterns share their words, so the tables take a few numbers per pattern.
 
     The shift table tells, from the hash of the block that ends a window, how far the window can
     move without passing an occurrence. Where that is 0, the block's bucket holds the patterns that
@@ -21,22 +23,20 @@ class WuManber:
     well are compared word by word.
     """
 
-    def __init__(self, patterns: np.ndarray):
-        count, self._length = patterns.shape
-        self._patterns = patterns
-        self._block = min(BLOCK_WORDS, self._length)
-        self._bits = min(26, max(16, (8 * patterns.size).bit_length()))
-        words, starts = patterns.ravel(), np.arange(count) * self._length
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self._words, self._starts, self._length = words, starts.astype(np.int32), length
+        self._block = min(BLOCK_WORDS, length)
+        self._bits = min(24, max(16, (8 * len(starts) * length).bit_length()))
 
-        self._shifts = np.full(1 << self._bits, min(255, self._length - self._block + 1), np.uint8)
+        self._shifts = np.full(1 << self._bits, min(255, length - self._block + 1), np.uint8)
         for shift in reversed(range(self._shifts[0])):
             self._shifts[self._suffix_hashes(words, starts - shift)] = shift
         keys = self._bucket_keys(words, starts)
-        self._by_key = np.argsort(keys)
+        self._by_key = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._by_key]
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each occurrence starts, and the row number of its pattern."""
+        """Where each occurrence starts, and the number of its pattern."""
         starts = self._possible_starts(words)
         keys = self._bucket_keys(words, starts)
         first = np.searchsorted(self._keys, keys)
@@ -44,7 +44,7 @@ class WuManber:
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         starts, rows = np.repeat(starts, sizes), self._by_key[np.repeat(first, sizes) + within]
         for offset in range(self._length):
-            same = words[starts + offset] == self._patterns[rows, offset]
+            same = words[starts + offset] == self._words[self._starts[rows] + offset]
             starts, rows = starts[same], rows[same]
         return starts, rows
 

@@ -42,12 +42,13 @@ def test_the_search_finds_every_occurrence(length, alphabet):
     strangers = draw.integers(0, alphabet, (9, length))
     patterns = np.concatenate([windows[::97], windows[-1:], strangers])
     expected = np.argwhere((windows[:, None] == patterns).all(axis=2))
-    assert sorted(zip(*WuManber(patterns).find(words))) == list(map(tuple, expected))
-    assert len(WuManber(patterns).find(words[: length - 1])[0]) == 0
+    search = WuManber(patterns.ravel(), np.arange(len(patterns)) * length, length)
+    assert sorted(zip(*search.find(words))) == list(map(tuple, expected))
+    assert len(search.find(words[: length - 1])[0]) == 0
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 250])
-def test_hits_match_brute_force_with_one_shard_or_several(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, shards_per_scan", [(1 << 20, 1), (250, 4), (70, 2)])
+def test_hits_match_brute_force_for_any_shards_and_scans(spark, shard_bytes, shards_per_scan):
     passage = prose(1, 30).split()
     items = [
         (10, " ".join(passage)), (9, " ".join(passage[5:25])), (9, "Ünï ÇODE"), (2, "one"),
@@ -61,7 +62,10 @@ def test_hits_match_brute_force_with_one_shard_or_several(spark, shard_bytes):
         quoted = ", ".join(passage[start : start + draw.randint(11, 18)]).title()
         texts.append(f"{prose(seed + 9, draw.randrange(300))} {quoted} {prose(seed + 60, 9)}")
     marked = find_contamination(
-        docs_of(spark, texts), benchmark_of(spark, items), shard_bytes=shard_bytes
+        docs_of(spark, texts),
+        benchmark_of(spark, items),
+        shard_bytes=shard_bytes,
+        shards_per_scan=shards_per_scan,
     )
     assert rows_of(marked, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == [
         (at, *found_plainly(text, items)) for at, text in enumerate(texts)
