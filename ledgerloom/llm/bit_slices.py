@@ -11,25 +11,28 @@ _WORD_BITS = 64
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
-    """Words by bit, column and group of 64 rows, for a matrix without negative entries."""
+    """Words by group of 64 rows, column and bit, for a matrix without negative entries."""
     rows, columns = values.shape
     by_column = np.zeros((columns, -(-rows // _WORD_BITS) * _WORD_BITS), np.int64)
     by_column[:, :rows] = values.T
     bits = range(max(1, int(values.max(initial=0)).bit_length()))
     planes = [np.packbits(by_column & (1 << bit) != 0, axis=1) for bit in bits]
-    return np.stack(planes).view(np.uint64)
+    return np.ascontiguousarray(np.stack(planes).view(np.uint64).T)
 
 
 def weighted_popcounts(planes: np.ndarray) -> np.ndarray:
     """For each pair of columns the sum of their products, as Python integers."""
-    bits, columns, _ = planes.shape
-    by_weight = np.zeros((2 * bits - 1, columns, columns), np.int64)
+    words, columns, bits = planes.shape
+    rows = words * _WORD_BITS
+    sums_fit = rows * 4**bits < 2**63
+    weights = np.array([1 << bit for bit in range(bits)], np.int64 if sums_fit else object)
+    upper = np.zeros((columns, columns), weights.dtype)
     for column in range(columns):
-        for bit in range(bits):
-            both = np.bitwise_count(planes[:, column:] & planes[bit, column])
-            by_weight[bit : bit + bits, column, column:] += both.sum(axis=2, dtype=np.uint32)
-    upper = sum(counts.astype(object) << weight for weight, counts in enumerate(by_weight))
-    return upper + np.triu(upper, 1).T
+        for bit, weight in enumerate(weights):
+            both = np.bitwise_count(planes[:, column:] & planes[:, column, bit, None, None])
+            counts = both.sum(axis=0, dtype=np.min_scalar_type(rows))
+            upper[column, column:] += weight * (counts @ weights)
+    return (upper + np.triu(upper, 1).T).astype(object)
 
 
 def moments(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.bit_slices import moments
@@ -28,6 +28,18 @@ _GRID_LIMIT = 2.0**62
 _DIGIT = 10**25
 _WHOLE = pa.decimal128(38, 0)
 
+# Vectors are sliced in blocks of this size, so that even wide ones fill many words of a plane.
+BLOCK_BYTES = 16 << 20
+
+_SAVED = pa.schema({
+    "count": pa.int64(),
+    "sums": pa.list_(_WHOLE),
+    "axes": pa.list_(pa.float64()),
+    "variances": pa.list_(pa.float64()),
+    "total_variance": pa.float64(),
+    "steps_per_unit": pa.int64(),
+})
+
 
 @dataclass(frozen=True, eq=False)
 class Whitening:
@@ -49,6 +61,19 @@ class Whitening:
         """Each axis's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new folder, so that later vectors can be whitened in the same way."""
+        row = {**vars(self), "axes": self.axes.ravel()}
+        spark.createDataFrame(pa.Table.from_pylist([row], _SAVED)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that ``save`` wrote, to the last bit."""
+        (row,) = spark.read.parquet(path).toArrow().to_pylist()
+        sums, variances = tuple(map(int, row["sums"])), np.array(row["variances"])
+        axes = np.reshape(row["axes"], (len(sums), len(variances)))
+        return cls(**row | {"sums": sums, "axes": axes, "variances": variances})
+
 
 def fit_whitening(
     rows: DataFrame,
@@ -73,7 +98,7 @@ def fit_whitening(
     noise = variances.max(initial=0) * len(variances) * np.finfo(float).eps
     kept = np.flatnonzero(variances > noise)[::-1][:components]
     signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
-    axes, variances = axes[:, kept] * signs, variances[kept]
+    axes, variances = np.ascontiguousarray(axes[:, kept] * signs), variances[kept]
     return Whitening(count, tuple(sums), axes, variances, covariance.trace(), steps_per_unit)
 
 
@@ -97,14 +122,34 @@ def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFr
 
 
 def identity_error(whitened: DataFrame, fit: Whitening) -> float:
-    """The largest entry, in size, of the measured covariance of ``whitened`` less the identity."""
-    coordinates = F.col("whitened")
-    errors = [
-        F.abs(F.covar_pop(coordinates[one], coordinates[other]) - int(one == other))
-        for one in range(len(fit.variances))
-        for other in range(one + 1)
-    ]
-    return whitened.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+    """The largest entry, in size, of the measured covariance of ``whitened`` less the identity.
+
+    On vectors that the fit has not seen, it tells how far they have drifted. No rows give 0.
+    """
+    size = len(fit.variances) + 1
+    summed = (
+        whitened.select("whitened")
+        .mapInArrow(partial(_task_products, size), "place bigint, product double")
+        .groupBy("place")
+        .agg(F.sum("product").alias("product"))
+        .toArrow()
+    )
+    products = np.bincount(summed["place"], summed["product"], size * size).reshape(size, size)
+    if not products[0, 0]:
+        return 0.0
+    means = products / products[0, 0]
+    covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+    return float(np.abs(covariance - np.eye(size - 1)).max(initial=0))
+
+
+def _task_products(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``W.T @ W``, where W is the coordinates, which are centred, with a column of ones first."""
+    total = np.zeros((size, size))
+    for batch in batches:
+        coordinates = batch[0].flatten().to_numpy().reshape(batch.num_rows, size - 1)
+        with_ones = np.insert(coordinates, 0, 1, axis=1)
+        total += with_ones.T @ with_ones
+    yield pa.record_batch({"place": np.arange(total.size), "product": total.ravel()})
 
 
 def _usable(rows: DataFrame, column: str, steps_per_unit: int) -> DataFrame:
@@ -130,20 +175,32 @@ def _summed_moments(rows: DataFrame, column: str, steps_per_unit: int) -> np.nda
         .mapInArrow(partial(_task_moments, steps_per_unit), schema)
         .groupBy("one", "other")
         .sum("high", "low")
-        .collect()
+        .toArrow()
     )
-    size = 1 + max((entry.other for entry in entries), default=0)
+    size = 1 + (pc.max(entries["other"]).as_py() or 0)
     products = np.zeros((size, size), object)
-    for one, other, high, low in entries:
-        products[one, other] = products[other, one] = int(high) * _DIGIT + int(low)
+    for batch in entries.to_batches():
+        for one, other, high, low in zip(*batch.to_pydict().values()):
+            products[one, other] = products[other, one] = int(high) * _DIGIT + int(low)
     return products
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    pending: list[pa.Array] = []
+    for batch in filter(len, batches):
+        pending.append(batch[0])
+        if sum(vectors.nbytes for vectors in pending) >= BLOCK_BYTES:
+            yield pa.concat_arrays(pending)
+            pending = []
+    if pending:
+        yield pa.concat_arrays(pending)
+
+
 def _task_moments(
     steps_per_unit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     total = np.zeros((1, 1), object)
-    for vectors in (batch[0] for batch in batches if batch.num_rows):
+    for vectors in _blocks(batches):
         width = max(len(total) - 1, pc.max(pc.list_value_length(vectors)).as_py())
         products = moments(_on_grid(vectors, steps_per_unit, width))
         products[: len(total), : len(total)] += total

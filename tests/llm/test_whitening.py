@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from ledgerloom.llm import whitening
 from ledgerloom.llm.bit_slices import moments
 from ledgerloom.llm.queries import whitened_embeddings
-from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
+from ledgerloom.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from tests.llm.corpus import with_clashing
 
 UNUSABLE = [None, [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0], [1e30, 0.0, 0.0]]
@@ -60,6 +61,35 @@ def test_popcounts_give_the_exact_products(values):
     assert moments(values).tolist() == (with_ones.T @ with_ones).tolist()
 
 
+@pytest.mark.parametrize("rows, largest", [(70_000, 3), (64, 2**28 - 1), (64, 2**29 - 1)])
+def test_counts_and_sums_near_the_limits_of_their_types_stay_exact(rows, largest):
+    values = np.insert(np.full((rows - 1, 2), largest), 0, 0, axis=0)
+    assert moments(values)[1:, 1:].tolist() == [[(rows - 1) * largest**2] * 2] * 2
+
+
+def test_a_task_gives_the_same_sums_in_blocks_of_any_size(monkeypatch):
+    vectors = [*correlated(70, 2), *correlated(90, 5), *correlated(40, 3)]
+    batches = table_of(vectors).select(["embedding"]).to_batches(max_chunksize=16)
+    (whole,) = whitening._task_moments(1024, iter(batches))
+    monkeypatch.setattr(whitening, "BLOCK_BYTES", 700)
+    assert list(whitening._task_moments(1024, iter(batches))) == [whole]
+
+
+def test_all_axes_of_wide_vectors_are_whitened_alike_by_a_saved_fit(spark, tmp_path):
+    vectors = np.random.default_rng(1).normal(size=(900, 256)) * np.linspace(0.1, 2, 256)
+    rows = vectors_of(spark, [*vectors.tolist(), *[vectors[0].tolist()] * 450])
+    fit = fit_whitening(rows)
+    fit.save(spark, str(tmp_path / "fit"))
+    reloaded = Whitening.load(spark, str(tmp_path / "fit"))
+    whitened = whiten(rows, reloaded)
+    assert whitened.toArrow() == whiten(rows, fit).toArrow()
+    assert len(reloaded.variances) == 256 and identity_error(whitened, reloaded) < 1e-9
+
+    drifted = whiten(vectors_of(spark, (2 * vectors + 1).tolist()), reloaded)
+    covariance = np.cov(drifted.toArrow()["whitened"].to_pylist(), rowvar=False, bias=True)
+    assert identity_error(drifted, fit) == pytest.approx(np.abs(covariance - np.eye(256)).max())
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     given_rows = pq.read_table(f"{small_dir}/embeddings.parquet").sort_by("vec_id")
     deviations, whitened, explained = brute_force(given_rows["embedding"].to_pylist())
