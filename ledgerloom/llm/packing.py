@@ -5,11 +5,12 @@ is planned from the number of pieces of each length, and every piece finds its p
 its rank among those of its length.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.best_fit import Placement, best_fit_decreasing
@@ -70,15 +71,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     serial = F.monotonically_increasing_id().alias("serial")
     lot = F.xxhash64("doc_id", "piece").alias("lot")
     rows = stored(pieces.select(whole_row(pieces), "length", lot, serial))
-    counts = stored(rows.groupBy("length").count())
-    placements = np.array(list(best_fit_decreasing(dict(counts.collect()), capacity)), np.int64)
-    columns = placements.reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), Placement._fields))
+    counts = dict(rows.groupBy("length").count().collect())
+    lengths, plan = _plan_tables(pieces.sparkSession, counts, capacity)
 
     rank = F.col("rank")
     return (
-        _ranked_by_length(rows, counts)
-        .join(F.broadcast(plan), "length")
+        _ranked_by_length(rows.join(F.broadcast(lengths), "length"))
+        .withColumn("stretch", F.expr("rank div stride"))
+        .join(F.broadcast(plan), ["length", "stretch"])
         .where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
         .selectExpr(
             "row.*",
@@ -128,10 +128,36 @@ def _pieces(
     })
 
 
-def _ranked_by_length(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in about as many bands as each band has pieces."""
-    band = F.pmod("lot", F.ceil(F.sqrt("count")))
-    banded = rows.join(F.broadcast(counts), "length").withColumn("band", band).drop("count")
+def _plan_tables(
+    spark: SparkSession, counts: Mapping[int, int], capacity: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each length's ``count`` and ``stride``, and each placement by the stretches that it covers.
+
+    A length's ranks are cut into stretches of one stride, as many as the length has placements. A
+    piece then meets about two placements, even if its length fills the gaps of thousands.
+    """
+
+    def table(rows: list[tuple], columns: Sequence[str]) -> DataFrame:
+        by_column = np.array(rows, np.int64).reshape(-1, len(columns)).T
+        return spark.createDataFrame(pa.table(list(by_column), columns))
+
+    placements = list(best_fit_decreasing(counts, capacity))
+    runs = Counter(placement.length for placement in placements)
+    strides = {length: -(-count // runs[length]) for length, count in counts.items()}
+    listed = []
+    for run in placements:
+        first, last = (rank // strides[run.length] for rank in (run.first_rank, run.end_rank - 1))
+        listed += ((stretch, *run) for stretch in range(first, last + 1))
+    sized = [(length, count, strides[length]) for length, count in counts.items()]
+    return (
+        table(sized, ["length", "count", "stride"]),
+        table(listed, ["stretch", *Placement._fields]),
+    )
+
+
+def _ranked_by_length(rows: DataFrame) -> DataFrame:
+    """Number the ``count`` pieces of each length from 0, in bands of about its square root."""
+    banded = rows.withColumn("band", F.pmod("lot", F.ceil(F.sqrt("count"))))
     return (
         ranked(banded, ["length", "band"], ["lot", "serial"])
         .join(band_offsets(banded, ["length"], F.lit(1)), ["length", "band"])

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import packing
 from ledgerloom.llm.best_fit import best_fit_decreasing
 from ledgerloom.llm.packing import pack_documents, place_pieces
 from ledgerloom.llm.queries import packed_pieces
@@ -82,6 +83,14 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
     assert len(plan) < 2 * 2048 * (math.log2(2048) + 2)
 
 
+def test_a_length_that_fills_every_gap_meets_few_placements_per_piece(spark):
+    counts = dict.fromkeys(range(1_025, 2_040), 1_000) | {3: 10**8}
+    lengths, plan = packing._plan_tables(spark, counts, 2048)
+    short = plan.join(lengths, "length").where("length = 3")
+    placements, meetings = short.agg(F.count_distinct("first_rank"), F.sum("stride")).first()
+    assert placements > 500 and meetings <= 2.01 * counts[3]
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_pieces_that_fit_no_bin_are_refused(length):
     with pytest.raises(ValueError, match="from 1 to 8"):
