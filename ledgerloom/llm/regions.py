@@ -89,11 +89,13 @@ class Region:
 
     def align(self, node: Term) -> list[tuple[Term, "Region"]]:
         """The node's parts but furniture, each with its region; a new part is its own wrapper."""
+
+        def place_of(term: Term) -> int | None:
+            return locate(self.term.terms, cursor, term) if term.label in self.labels else None
+
         pairs, cursor = [], 0
         for part in node.terms:
-            known = part if part.label in self.labels else unnamed(part)
-            at = locate(self.term.terms, cursor, known) if known.label in self.labels else None
-            if at is None:
+            if (at := place_of(part)) is None and (at := place_of(unnamed(part))) is None:
                 pairs.append((part, Region.alone(part)))
             else:
                 pairs.append((part, self.parts[at]))

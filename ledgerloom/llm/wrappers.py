@@ -15,11 +15,17 @@ from itertools import chain, groupby, islice
 from operator import attrgetter
 from types import GeneratorType
 
-from ledgerloom.llm.page_tokens import DOUBTFUL, FURNITURE, LINKS, PAGE, TEXT, Term
+from ledgerloom.llm.page_tokens import DOUBTFUL, FURNITURE, FURNITURE_TAGS, LINKS, PAGE, TEXT, Term
 
 # Tags that lay a page out. Two of them are the same thing only if their content is alike.
 LAYOUT_TAGS = frozenset("div section table tbody tr td center".split())
 
+# The other block tags that mean something. Any further tag is just a box with a name of its own.
+MEANINGFUL_TAGS = FURNITURE_TAGS | frozenset("""
+    article main form h1 h2 h3 h4 h5 h6 p pre blockquote figure figcaption ul ol li dl dt dd
+    caption colgroup thead tfoot th
+""".split()) | {TEXT, LINKS}
+
 # So many terms to either side are near. A match among them goes before one that is further away.
 REACH = 64
 
@@ -100,7 +106,7 @@ def _alike_within(term: Term, other: Term) -> bool:
     is_wildcard = ANY_NAME in term.label
     if not (is_wildcard or term.label in LAYOUT_TAGS) or not (term.terms or other.terms):
         return True
-    kind = attrgetter("tag" if is_wildcard else "label")
+    kind = _standard_tag if is_wildcard else attrgetter("label")
     shared = set(map(kind, term.terms)) & set(map(kind, other.terms))
     required = {kind(part) for part in chain(term.terms, other.terms) if not part.optional}
     return len(shared) > len(required - shared)
@@ -120,18 +126,26 @@ def _fold_squares(terms: list[Term]) -> Generator:
                     member.repeated = True
 
 
+def _standard_tag(term: Term) -> str:
+    tag = term.tag
+    return tag if tag in LAYOUT_TAGS or tag in MEANINGFUL_TAGS else "div"
+
+
 def unnamed(term: Term) -> Term:
     """The term with a wildcard in place of its name."""
     mark = term.label[-1] if term.label.endswith((FURNITURE, DOUBTFUL)) else ""
-    return replace(term, label=term.tag + ANY_NAME + mark)
+    return replace(term, label=_standard_tag(term) + ANY_NAME + mark)
 
 
 def fold_rare_names(wrapper: Term) -> None:
-    """Merge optional terms with rare names into wildcards, one for each kind of content."""
+    """Merge optional terms with rare names into wildcards, one for each kind of content.
+
+    Bare layout is known by the names within it, so a rare one counts as a rare name too.
+    """
     most = max(1, wrapper.seen // RARE_AMONG_PAGES)
 
     def is_rare(term: Term) -> bool:
-        return term.optional and term.seen <= most and "." in term.label
+        return term.optional and term.seen <= most and term.label not in MEANINGFUL_TAGS
 
     parents = [wrapper]
     for parent in parents:

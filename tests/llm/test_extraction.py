@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from ledgerloom.llm.extraction import extract_main_text, infer_wrappers
 from ledgerloom.llm.main_text import main_blocks
 from ledgerloom.llm.page_tokens import PAGE, Term, read_page
 from ledgerloom.llm.regions import Region
-from ledgerloom.llm.wrappers import absorb, expression, from_json, to_json
+from ledgerloom.llm.wrappers import absorb, expression, fold_rare_names, from_json, to_json
 from tests.builders import rows_of
 from tests.llm.corpus import prose, with_clashing
 
@@ -288,6 +289,32 @@ def test_names_that_every_page_makes_up_do_not_grow_the_wrapper(spark):
     assert rows_of(extract_main_text(table), "page_id", "text") == list(enumerate(articles))
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div><div class={name}>{title}<p>{one}<p>{two}</div></div>",
+        "<table><tr><td><div id={name}>{title}<p>{one}<p>{two}</div></table>",
+        "<div>{title}<p class={name}>{one}<p class=z{name}>{two}</div>",
+        "<x-{name}><y-{name}>{title}<p>{one}<p>{two}</x-{name}>",
+        "<div class=story>{title}<p>{one}<p>{two}<{name}></div>",
+    ],
+)
+def test_made_up_names_within_bare_layout_and_made_up_tags_are_folded_too(template):
+    def page_and_blocks(seed):
+        title, one, two = (sentence(3 * seed + at, words) for at, words in enumerate((4, 30, 30)))
+        name, heading = f"q{name_of(seed)}z", f"<h1>{title}</h1>"
+        page = template.format(name=name, title=heading, one=one, two=two)
+        return f"{page}<div><p>{sentence(0, 200)}</div>", [title, one, two]
+
+    pages, articles = zip(*map(page_and_blocks, range(1, 401)))
+    wrapper = Term(PAGE)
+    for some in batched(pages, 50):
+        absorb(wrapper, wrapper_for(some))
+        fold_rare_names(wrapper)
+    assert len(to_json(wrapper)) < 2 * len(to_json(wrapper_for(pages[:1])))
+    assert [blocks_of(page, wrapper) for page in pages] == list(articles)
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.S)[1].replace("<b>", "")
