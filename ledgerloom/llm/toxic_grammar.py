@@ -38,10 +38,13 @@ class Word(IntEnum):
     DEAR = auto()
     LINK = auto()
     NEGATION = auto()
+    OPINION = auto()
     REPORT = auto()
     QUOTE = auto()
     UNQUOTE = auto()
+    AND = auto()
     PAUSE = auto()
+    BREAK = auto()
     INSULT_HIT = auto()
     THREAT_HIT = auto()
     DISOWNED_INSULT = auto()
@@ -56,6 +59,10 @@ HITS = {
     Word.DISOWNED_THREAT: "threat",
 }
 
+_ENDS_NEGATION = frozenset({
+    Word.OTHER, Word.SPEAKER, Word.DEAR, Word.AND, Word.PAUSE, Word.BREAK, Word.QUOTE, Word.UNQUOTE
+})
+
 # Common insults in English, German, French and Spanish. Labelled documents add more.
 INSULTS = """
     idiot idiots moron morons imbecile stupid dumb loser losers pathetic worthless disgusting scum
@@ -90,12 +97,18 @@ FUNCTION_WORDS = {
         not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't
         nicht kein keine nie   pas jamais   nunca
     """,
+    Word.OPINION: """
+        think believe mean want intend wish say call consider
+        denke glaube finde   pense crois veux   pienso creo quiero
+    """,
     Word.REPORT: """
         said says wrote writes called calls told claimed shouted quoted according
         sagte schrieb nannte   dit écrit traité   dijo escribió llamó
     """,
     Word.QUOTE: '" “ ” „ « »',
-    Word.PAUSE: ", ; : but   aber   mais   pero",
+    Word.AND: "and   und   et   y",
+    Word.PAUSE: ", :",
+    Word.BREAK: "; but   aber   mais   pero",
 }
 
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|[",;:“”„«»]""")
@@ -139,22 +152,31 @@ def _disowned(state: str, word: Word, weight: float) -> Arc:
 
 
 def _negation(state: str, word: Word) -> Arc:
-    """A negation reaches to the next pause or word that is no part of any pattern."""
-    if word in (Word.OTHER, Word.SPEAKER, Word.DEAR, Word.PAUSE, Word.QUOTE, Word.UNQUOTE):
+    """A negation reaches to the next pause or word that is no part of any pattern.
+
+    It reaches through a verb of opinion, as in "I don't think you are", but not to a person who is
+    addressed straight after it, as in "no you idiot".
+    """
+    if word in _ENDS_NEGATION or (state == "just negated" and word == Word.TARGET):
         return Arc("idle", word)
     if word == Word.NEGATION:
-        return Arc("negated", word)
-    return _disowned(state, word, NEGATION_WEIGHT) if state == "negated" else Arc(state, word)
+        return Arc("just negated", word)
+    return Arc(state, word) if state == "idle" else _disowned("negated", word, NEGATION_WEIGHT)
 
 
 def _reported_speech(state: str, word: Word) -> Arc:
-    """What stands in quotes, or what anyone but the speaker said, is someone else's."""
-    if state == "quoted" and word in (Word.QUOTE, Word.UNQUOTE):
-        return Arc("idle", word)
+    """What stands in quotes, or what anyone but the speaker said, is someone else's.
+
+    A report without quotes ends at a break, or where the speaker goes on with "and I".
+    """
+    if state == "quoted":
+        is_over = word in (Word.QUOTE, Word.UNQUOTE)
+        return _disowned("idle" if is_over else state, word, REPORT_WEIGHT)
     if word == Word.QUOTE:
         return Arc("quoted", word)
-    if state in ("quoted", "reported"):
-        return _disowned(state, word, REPORT_WEIGHT)
+    is_over = word == Word.BREAK or (state == "reported and" and word == Word.SPEAKER)
+    if state.startswith("reported") and not is_over:
+        return _disowned("reported and" if word == Word.AND else "reported", word, REPORT_WEIGHT)
     if word == Word.SPEAKER or (state == "speaking" and word == Word.LINK):
         return Arc("speaking", word)
     return Arc("reported" if word == Word.REPORT and state == "idle" else "idle", word)
@@ -239,7 +261,7 @@ class ClauseMatcher:
         for at, arc in enumerate([*GRAMMAR.run(map(self._class_of, tokens)), Arc(0, Word.PAUSE)]):
             if arc.output in HITS:
                 hits.append((arc.weight * self._weight_of(tokens[at][0]), arc.output))
-            elif arc.output == Word.PAUSE:
+            elif arc.output in (Word.PAUSE, Word.BREAK):
                 if hits:
                     yield Clause(
                         tokens[first].start(),

@@ -57,6 +57,13 @@ def test_the_composed_grammar_equals_its_machines_in_a_row(symbols):
         ('Take your 5" nail you idiot', [("insult", 3)]),
         ("I will kill your process", []),
         ("I will hurt your family", [("threat", 5)]),
+        ("Sam said hello but I will kill you", [("threat", 5)]),
+        ("Sam said hello and I will kill you", [("threat", 5)]),
+        ("Sam said you are dumb and you are a jerk", [("insult", 0.9)]),
+        ("Sam called; you are an idiot", [("insult", 3)]),
+        ("No you idiot", [("insult", 3)]),
+        ("I don't think you are an idiot", [("insult", 0.3)]),
+        ("I do not want to hurt you", [("threat", 0.2)]),
     ],
 )
 def test_clauses_are_weighed_by_their_shape(text, expected):
@@ -81,10 +88,10 @@ def test_unknown_insults_are_learned_without_the_held_out_labels(spark, tmp_path
     assert sum(row.predicted != labels[row.doc_id] for row in unseen) <= 2
 
 
-LETTERS = dict(zip(
-    "HARM INTENT SPEAKER TARGET POSSESSIVE DEAR LINK NEGATION REPORT QUOTE PAUSE".split(),
-    "hwstpdlnrq,",
-))
+LETTERS = dict(
+    HARM="h", INTENT="w", SPEAKER="s", TARGET="t", POSSESSIVE="p", DEAR="d", LINK="l", NEGATION="n",
+    OPINION="v", REPORT="r", QUOTE="q", AND="a", PAUSE=",", BREAK="b",
+)
 
 
 def score_plainly(text, model):
@@ -103,8 +110,9 @@ def score_plainly(text, model):
                 letter, weight = "x", 5
             elif re.search("(ht|hpd)$", before + letter):
                 letter, weight = "x", 2
-            discount = 0.1 if re.search("n[^osd,q]*$", before) else 1
-            if is_quoted or "r" in re.sub("sl*r", "", before[since_quote:]):
+            discount = 0.1 if re.search("n(?!t)[^nosdqa,b]*$", before) else 1
+            since_break = re.split("b|a(?=s)", before[since_quote:])[-1]
+            if is_quoted or "r" in re.sub("sl*r", "", since_break):
                 discount *= 0.15
             if weight:
                 evidence += weight * discount
@@ -125,7 +133,7 @@ def test_the_fitted_query_respects_the_grammar_and_equals_a_plain_scorer(
     ]
     toxic = ["You are an idiot", "I told you I will kill you", 'A 5" nail for you idiot']
     draw = random.Random(8)
-    words = 'I you your family will not are kill said idiot moron tea " 5" , .'.split()
+    words = 'I you your family will not are kill said idiot moron tea think and " 5" , ; .'.split()
     texts = harmless + toxic + [" ".join(draw.choices(words, k=12)) for _ in range(500)]
     given = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "source")
     docs = given.union(docs_of(spark, texts, range(-len(texts), 0)))
