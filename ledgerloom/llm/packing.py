@@ -24,11 +24,18 @@ _ID = np.dtype("<u4")
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int
+    docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int, pad_id: int | None = None
 ) -> DataFrame:
-    """Tokenize, cut and pack the documents, and give the ``assemble_sequences`` of the result."""
+    """Tokenize, cut and pack the documents, and give the ``assemble_sequences`` of the result.
+
+    With a ``pad_id`` every sequence is filled up to the capacity; ``n_tokens`` leaves that out.
+    """
     pieces = cut_into_pieces(docs, tokenizer, capacity, end_id)
-    return assemble_sequences(place_pieces(pieces, capacity))
+    sequences = assemble_sequences(place_pieces(pieces, capacity))
+    if pad_id is None:
+        return sequences
+    padding = F.lit(np.array(pad_id, _ID).tobytes())
+    return sequences.withColumn("ids", F.rpad("ids", capacity * _ID.itemsize, padding))
 
 
 def cut_into_pieces(
@@ -107,6 +114,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def packing_efficiency(placed: DataFrame, capacity: int) -> DataFrame:
+    """One row that tells how near a packing is to the best that there could be.
+
+    No packing has fewer ``sequences`` than ``fewest_possible``. ``fill`` is the share of their room
+    that holds tokens, and null if there are none.
+    """
+    tokens, sequences = F.col("tokens"), F.col("sequences")
+    return placed.agg(
+        F.count_if(F.col("piece") == 0).alias("documents"),
+        F.count_if(F.col("piece") == 1).alias("cut_documents"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("tokens"),
+        F.count_if(F.col("offset") == 0).alias("sequences"),
+    ).withColumns({
+        "fewest_possible": F.ceil(tokens / capacity),
+        "fill": F.try_divide(tokens, sequences * capacity),
+    })
+
+
 def _pieces(
     doc_ids: pa.Array, encoded: pa.LargeListArray, capacity: int, end_id: int
 ) -> pa.RecordBatch:

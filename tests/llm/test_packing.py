@@ -124,6 +124,14 @@ def test_sequences_give_back_odd_long_and_repeated_documents(spark, tokenizer):
     assert pack_documents(docs_of(spark, []), tokenizer, 64, 0).collect() == []
 
 
+def test_padding_fills_every_sequence_after_its_tokens(spark, tokenizer):
+    sequences = pack_documents(docs_of(spark, [" a" * 7, " a" * 4, None]), tokenizer, 8, 0, 70_000)
+    assert sorted(
+        (row.n_tokens, np.frombuffer(row.ids, "<u4")[row.n_tokens - 1 :].tolist())
+        for row in sequences.collect()
+    ) == [(6, [0, 70_000, 70_000]), (8, [0])]
+
+
 def test_the_query_equals_brute_force(spark, tokenizer, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = sorted(
@@ -134,3 +142,7 @@ def test_the_query_equals_brute_force(spark, tokenizer, sample_dir):
     assert rows_of(result, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     loads = gapless_loads(rows_of(result, "sequence_id", "offset", "length"))
     assert loads == plain_best_fit([row[3] for row in expected], 2048)
+    cut, tokens = sum(row[1] == 1 for row in expected), sum(loads)
+    assert packing.packing_efficiency(result, 2048).first() == pytest.approx((
+        len(docs["doc_id"]), cut, tokens, len(loads), -(-tokens // 2048), tokens / 2048 / len(loads)
+    ))
