@@ -53,7 +53,9 @@ def alert_on_missed_charges(
 
         loads = stored(overdue.daily_loads(arrived, load_day))
         alert_date = F.col("alert_date")
-        woken = store.read(TIMERS).where((judged < alert_date) & (alert_date <= today))
+        is_due = (judged < alert_date) & (alert_date <= today)
+        # Both days are literals, so the timers are not even read while the day stays the same.
+        woken = store.read(TIMERS).where((judged < today) & is_due)
         before = store.lookup(SERIES_STATE, union_all([loads, woken]).select(*SERIES_KEY))
         history = union_all([before.drop("batch").withColumn("is_new", F.lit(False)), loads])
         versions = stored(overdue.schedule_versions(history, today, grace_days))
