@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.minhash import CirculantMinHash, shingle_hashes, shingle_set
 from ledgerloom.llm.prefix_filter import BITMAP_WORDS, bitmap_of, bitmaps_allow, possible_pairs
-from ledgerloom.llm.selection import possibly_among
+from ledgerloom.llm.selection import sift
 from ledgerloom.llm.texts import whole_row, whole_text, with_fields
 from ledgerloom.operators.components import connected_components
 from ledgerloom.skew import all_rows, attach
@@ -67,10 +67,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, that ``group_near_duplicates`` keeps; one per id and text."""
-    kept = stored(_grouped(docs, similarity).where("kept").select("row_key"))
-    rows = docs.select(whole_row(docs), _row_key())
-    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    """The rows, unchanged, that ``group_near_duplicates`` keeps; one per id and text.
+
+    Only the texts that may be dropped or repeated are shuffled.
+    """
+    verdicts = _grouped(docs, similarity).groupBy("row_key", "kept").count()
+    affected = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    doubtful, clear = sift(docs.select(whole_row(docs), _row_key()), affected, "row_key")
+    dropped = affected.where(~F.col("kept"))
+    spared = doubtful.dropDuplicates(["row_key"]).join(dropped, "row_key", "left_anti")
+    return clear.unionByName(spared).select("row.*")
 
 
 def _row_key() -> Column:
@@ -92,7 +98,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     members = _bucket_members(sets)
     wanted = stored(sets.join(members, "set_id", "left_semi").select("row_key", "set_id"))
-    fetched = possibly_among(rows, wanted, "row_key").join(wanted, "row_key")
+    fetched = sift(rows, wanted, "row_key")[0].join(wanted, "row_key")
     texts = stored(fetched.dropDuplicates(["row_key"]).select("set_id", "text"))
 
     outer = members.where(F.col("set_id") != F.col("centre"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _LOTS = 1 << 53
 
-# The filter of ``possibly_among`` has at most so many words of 64 bits.
+# The filter of ``sift`` has at most so many words of 64 bits.
 FILTER_WORDS = 1 << 20
 
 
@@ -20,11 +20,11 @@ def bounded_sample(rows: DataFrame, size: int) -> tuple[DataFrame, float]:
     return rows.where(lot < 2 * _LOTS / stands_for).orderBy(lot).limit(size), stands_for
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is wanted, and some others, without a shuffle. Follow it with a join.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows whose key may be wanted from those whose key surely is not.
 
     The wanted keys are folded into a Bloom filter of a fixed size, which is broadcast. It lets few
-    other rows through up to ten million keys, and gradually more beyond that.
+    other rows into the first part up to ten million keys, and gradually more beyond that.
     """
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 12), FILTER_WORDS).alias("_word")
@@ -34,9 +34,9 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     )
     mask = one.bitwiseOR(other)
     words = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_be_wanted = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) == mask
     return (
-        rows.select("*", word)
-        .join(F.broadcast(words), "_word")
-        .where(F.col("_bits").bitwiseAND(mask) == mask)
-        .drop("_word", "_bits")
+        looked_up.where(may_be_wanted).drop("_word", "_bits"),
+        looked_up.where(~may_be_wanted).drop("_word", "_bits"),
     )

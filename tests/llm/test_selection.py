@@ -19,6 +19,7 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 def test_the_filter_passes_every_wanted_row_however_full_it_is(spark, monkeypatch, words, most):
     monkeypatch.setattr(selection, "FILTER_WORDS", words)
     wanted = spark.range(0, 20_000, 40)
-    passed = rows_of(selection.possibly_among(spark.range(20_000), wanted, "id"))
+    passed, others = map(rows_of, selection.sift(spark.range(20_000), wanted, "id"))
     assert set(rows_of(wanted)) <= set(passed)
     assert len(set(passed)) == len(passed) <= most
+    assert sorted(passed + others) == [(number,) for number in range(20_000)]
