@@ -126,6 +126,7 @@ def identity_error(whitened: DataFrame, fit: Whitening) -> float:
 
     On vectors that the fit has not seen, it tells how far they have drifted. No rows give 0.
     """
+    prepare_workers(whitened.sparkSession)
     size = len(fit.variances) + 1
     summed = (
         whitened.select("whitened")
