@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import whole_cell
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
@@ -74,6 +76,11 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def midnight(day: Column) -> Column:
+    """The day's start as an instant, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's calendar month."""
     return F.trunc(day, "month")

@@ -21,8 +21,16 @@ from ledgerloom.skew import attach
 from ledgerloom.sources.export_folder import upload_id, write_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming import corrections, imports, missed_charges, monitors, month_close
+from ledgerloom.streaming import (
+    corrections,
+    imports,
+    missed_charges,
+    monitors,
+    month_close,
+    silent_accounts,
+)
 from ledgerloom.streaming.replay import deliveries, replay
+from ledgerloom.streaming.silent_accounts import Patience
 from ledgerloom.workspace import output_folder
 
 
@@ -182,3 +190,22 @@ SELECT account_id, merchant, last_date, last_date + (span // gaps)::INT AS next_
 FROM {sql.recurring("known", "account_id, since, until")}
 WHERE span > 0 AND alert_date <= until
 QUALIFY {sql.place("account_id, merchant, last_date", "since")} = 1"""
+
+
+def stream_silent_accounts(
+    spark: SparkSession, data_dir: str, patience: Patience = Patience()
+) -> DataFrame:
+    """The alerts raised, as the ledger streamed in, for accounts that stopped sending rows."""
+    landing, store = _landing_and_store(spark)
+    job = partial(silent_accounts.alert_on_silent_accounts, store=store, patience=patience)
+    replay(read_table(spark, data_dir, "ledger"), "loaded_at", landing, job)
+    return store.read(silent_accounts.SILENCES).drop("batch")
+
+
+STREAM_SILENT_ACCOUNTS_SQL = """
+WITH loads AS (
+    SELECT *, last_load - lag(last_load) OVER own AS gap, lead(last_load) OVER own AS next_load
+    FROM (SELECT DISTINCT account_id, loaded_at::DATE AS last_load FROM ledger)
+    WINDOW own AS (PARTITION BY account_id ORDER BY last_load))
+SELECT account_id, last_load, last_load + greatest(40, least(3 * gap, 120))::INT + 1 AS alert_date
+FROM loads WHERE alert_date <= coalesce(next_load, (SELECT max(last_load) FROM loads))"""

@@ -6,11 +6,11 @@ account's month end together and so merge into one, which Spark emits and evicts
 gets there.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.dates import closing_day, month_start
+from ledgerloom.functions.dates import closing_day, midnight, month_start
 from ledgerloom.functions.ledger import total
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import TABLES, TOTAL
@@ -27,7 +27,6 @@ CLOSED_MONTHS = Table(
 SET_ASIDE = Table("set_aside", f"{TABLES['ledger']}, reason string")
 
 _MONTH = ("account_id", "month_start")
-_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def close_months(
@@ -53,7 +52,7 @@ def close_months(
             "account_id",
             month_start("txn_date").alias("month_start"),
             "amount",
-            _midnight(load_day).alias("clock"),
+            midnight(load_day).alias("clock"),
             hours_open.alias("hours_open"),
         )
         .withWatermark("clock", f"{disorder_days} days")
@@ -67,7 +66,7 @@ def close_months(
         reason = (
             F.when(F.isnull("txn_date"), "undated")
             .when(closes_on <= load_day, "late")
-            .when(_midnight(closes_on) <= evicted_until(batch), "out_of_order")
+            .when(midnight(closes_on) <= evicted_until(batch), "out_of_order")
         )
         kept = stored(rows.withColumn("reason", reason).where(is_total | present("reason")))
         batch.write(CLOSED_MONTHS, kept.where(is_total))
@@ -91,8 +90,3 @@ def closed_months(store: Store) -> DataFrame:
             total("amount").alias("late_total"),
         )
     )
-
-
-def _midnight(day: Column) -> Column:
-    """The day's start as an instant, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)

@@ -1,4 +1,4 @@
-"""Month closing and missed charges, delivery by delivery and against plain loops over the days."""
+"""The jobs that go by the stream's clock, delivery by delivery and against loops over the days."""
 
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -18,6 +18,7 @@ from ledgerloom.streaming.missed_charges import (
     alert_on_missed_charges,
 )
 from ledgerloom.streaming.replay import replay
+from ledgerloom.streaming.silent_accounts import SILENCES, Patience, alert_on_silent_accounts
 from tests.builders import day, ledger_of, rows_of, table_of, transactions
 from tests.comparison import assert_same_rows
 
@@ -131,3 +132,37 @@ def test_a_timer_fires_on_another_account_s_row_and_wakes_no_other_series(spark,
 def test_a_huge_series_is_one_row_per_day_of_loading(spark):
     loads = daily_loads(copies_of(spark, {}, 60_000), F.col("loaded_at").cast("date"))
     assert rows_of(loads, "occurrences", "total", "days") == [(60_000, 600_000, [day(0)])]
+
+
+def test_silences_equal_a_look_at_every_day(spark, tmp_path):
+    random = Random(9)
+    loads = {account: random.sample(range(60), random.randint(1, 25)) for account in range(30)}
+    expected = []
+    for account, days in loads.items():
+        for today in range(min(days) + 1, max(map(max, loads.values())) + 1):
+            *_, before, last = -99, *sorted(at for at in days if at < today)
+            if today - last - 1 == min(max(2 * (last - before), 3), 6):
+                expected.append((account, day(last), day(today)))
+    ledger = ledger_of(spark, (
+        {"account_id": account, "loaded_at": loaded(at, hours)}
+        for account, days in loads.items() for at in days for hours in (0, 23)
+    ))
+    store = Store(spark, str(tmp_path / "store"))
+    job = partial(alert_on_silent_accounts, store=store, patience=Patience(3, 2))
+    replay(ledger, "loaded_at", str(tmp_path / "landing"), job, count=4)
+    assert len(expected) > 50 and rows_of(store.read(SILENCES).drop("batch")) == expected
+
+
+def test_a_huge_account_that_falls_silent_is_reported_once_and_forgotten(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "s"))
+
+    def after(rows):
+        accounts, _ = deliver(store, alert_on_silent_accounts, rows).stateOperators
+        return rows_of(store.read(SILENCES).drop("batch")), accounts.numRowsTotal
+
+    def another_s_row(*time):
+        return ledger_of(spark, [{"account_id": 2, "loaded_at": loaded(*time)}])
+
+    huge = copies_of(spark, {"loaded_at": loaded(0)}, 60_000)
+    assert after(huge.union(another_s_row(120, 23))) == ([], 2)
+    assert after(another_s_row(121, 0)) == after(another_s_row(122)) == ([(1, day(0), day(121))], 1)

@@ -10,7 +10,14 @@ from ledgerloom.queries import streams
 from ledgerloom.sources import store as store_module
 from ledgerloom.sources.export_folder import write_export_folder
 from ledgerloom.sources.store import Store
-from ledgerloom.streaming import corrections, imports, missed_charges, monitors, month_close
+from ledgerloom.streaming import (
+    corrections,
+    imports,
+    missed_charges,
+    monitors,
+    month_close,
+    silent_accounts,
+)
 from ledgerloom.streaming.replay import replay
 from tests.builders import RUN_DATE, day, ledger_of, lines_of, rows_of, table_of
 from tests.comparison import assert_matches_sql
@@ -45,6 +52,7 @@ def stops(monkeypatch):
         ("stream_ledger_updates", corrections, "apply_corrections"),
         ("stream_month_close", month_close, "close_months"),
         ("stream_missed_charges", missed_charges, "alert_on_missed_charges"),
+        ("stream_silent_accounts", silent_accounts, "alert_on_silent_accounts"),
     ],
 )
 def test_a_stopped_stream_resumes_without_losing_or_doubling(
@@ -58,7 +66,7 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
             running.awaitTermination()
         except StreamingQueryException as error:
             assert "stopped" in str(error)
-            return start(*arguments, **options)
+            return start_again_if_stopped(*arguments, **options)
         return running
 
     monkeypatch.setattr(module, job, start_again_if_stopped)
