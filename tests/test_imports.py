@@ -192,8 +192,9 @@ def export_dir(tmp_path):
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
-    # Bytes that are no UTF-8 text at all, made up for the test.
+    # Bytes that are no UTF-8 text at all, made up for the test. The first two announce UTF-16.
     (tmp_path / "in" / "broken.csv").write_bytes(b'\xff\xfe\x00"a,\n\x80",\x00\n')
+    (tmp_path / "in" / "garbled.csv").write_bytes(b'\xfe\x00"a,\n\x80",\x00\n')
     return tmp_path / "in"
 
 
@@ -209,7 +210,8 @@ def test_the_whole_job_gives_the_same_outputs_after_a_stop(
     assert rows_of(runs, "file_id", "status", "transactions", "total", "top_category") == [
         ("2024/january.CSV", "done", 4, money("2594.5"), "Other"),
         ("blank.csv", "unreadable", 0, 0, None),
-        ("broken.csv", "done", 1, 0, "Other"),
+        ("broken.csv", "unreadable", 0, 0, None),
+        ("garbled.csv", "done", 1, 0, "Other"),
         ("header only.txt", "empty", 0, 0, None),
         ("nothing.csv", "unreadable", 0, 0, None),
         ("relevé 50%+1.csv", "done", 3, money("2519.5"), "Income"),
@@ -220,7 +222,7 @@ def test_the_whole_job_gives_the_same_outputs_after_a_stop(
 
 def test_the_command_line_writes_illustrated_reports(spark, export_dir, tmp_path, capsys):
     main([str(export_dir), str(tmp_path / "out"), "--strict"])
-    assert capsys.readouterr().out.splitlines() == ["done: 2", "empty: 2", "unreadable: 2"]
+    assert capsys.readouterr().out.splitlines() == ["done: 2", "empty: 2", "unreadable: 3"]
     (folder,) = tmp_path.glob("out/reports/*/2024/january.CSV")
     assert "- **Total Expenses**: $94.50" in (folder / "report.md").read_text()
     assert len(list(folder.glob("*.svg"))) == 4
