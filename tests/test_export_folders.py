@@ -129,7 +129,7 @@ def test_windows_text_is_decoded_and_utf16_is_refused(spark, tmp_path):
     for encoding in ("cp1252", "utf-8"):
         (tmp_path / encoding).write_bytes(text.encode(encoding))
     for encoding in ("utf-16-be", "utf-16-le"):
-        (tmp_path / encoding).write_bytes(f"﻿{text}".encode(encoding))
+        (tmp_path / encoding).write_bytes(f"\ufeff{text}".encode(encoding))
     exports = open_export_folder(spark, str(tmp_path))
     assert rows_of(data_rows(exports.records), "file_id", "row_no", "cells") == [
         (name, row_no, cells)
