@@ -36,11 +36,13 @@ def spending_trend(
         )
     )
     # Both means are scaled to a common denominator, so that they compare without a division.
-    base = exact.product(exact.units(F.col("earlier_sum")), recent_months)
-    gain = exact.product(exact.units(F.col("recent_sum")), earlier_months) - base
+    base, gain = F.col("base"), F.col("gain")
+    scaled = ends.withColumn(
+        "base", exact.product(exact.units(F.col("earlier_sum")), recent_months)
+    ).withColumn("gain", exact.product(exact.units(F.col("recent_sum")), earlier_months) - base)
     is_stable = (base == 0) | (F.abs(gain) * 100 <= F.abs(base) * stable_pct)
     change = F.try_divide((gain * 100).cast("double"), base.cast("double"))
-    return ends.select(
+    return scaled.select(
         *keys,
         "months",
         exact.mean(F.col("earlier_sum"), earlier_months).alias("earlier"),
