@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.logic import any_of
+from ledgerloom.functions.logic import first_match, once
 
 # Windows-1252 is Latin-1 but for these bytes, with which it writes the euro sign, curly quotes and
 # the like.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
-# The byte order marks of UTF-16, little-endian and big-endian.
-_UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
+# The byte order marks of UTF-16, and whether each stands for little-endian.
+_UTF16_MARKS = {b"\xff\xfe": True, b"\xfe\xff": False}
+
+# Big-endian code units in hexadecimal: any but a surrogate, or a high one and then a low one.
+_WELL_FORMED_UNITS = r"\A(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+\z"
 
 
 def decoded(line: Column) -> Column:
@@ -25,7 +28,19 @@ def decoded(line: Column) -> Column:
     return F.when(F.is_valid_utf8(line), line).otherwise(as_windows)
 
 
-def opens_utf16(line: Column) -> Column:
-    """Whether the line is the first of a UTF-16 file, which cannot be cut at line feed bytes."""
-    marked = any_of(F.startswith(line.cast("binary"), F.lit(mark)) for mark in _UTF16_MARKS)
-    return ~F.is_valid_utf8(line) & marked
+def is_little_endian(opening: Column) -> Column:
+    """The byte order of bytes that start with a mark of UTF-16; null for all others."""
+    return first_match(
+        (F.startswith(opening, F.lit(mark)), little) for mark, little in _UTF16_MARKS.items()
+    )
+
+
+def from_utf16(written: Column, little_endian: Column) -> Column:
+    """The text of the bytes, less an odd last one; null if a surrogate lacks its other half."""
+    digits = F.hex(F.substr(written, F.lit(1), F.length(written).bitwiseAND(-2)))
+    big_endian = F.when(little_endian, F.regexp_replace(digits, "(..)(..)", "$2$1"))
+
+    def checked(units: Column) -> Column:
+        return F.when(units.rlike(_WELL_FORMED_UNITS), F.decode(F.unhex(units), "UTF-16BE"))
+
+    return once(big_endian.when(~little_endian, digits), checked)

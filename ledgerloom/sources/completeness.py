@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
@@ -30,6 +30,11 @@ _ARCHIVE_ENDINGS = (*_STREAM_CODECS, *_BLOCK_CODECS, ".deflate")
 _READ_BYTES = 1 << 16
 
 
+def is_archive(path: Column | str) -> Column:
+    """Whether Spark unpacks a file of this name."""
+    return F.regexp_extract(F.lower(path), r"\.\w++\z", 0).isin(*_ARCHIVE_ENDINGS)
+
+
 def incomplete_reads(files: DataFrame, folder: str) -> DataFrame:
     """The files that were not read whole, with ``DAMAGED_ARCHIVE`` or ``READ_ERROR`` as ``reason``.
 
@@ -47,11 +52,10 @@ def incomplete_reads(files: DataFrame, folder: str) -> DataFrame:
         sizes = [_text_size(file_system, f"{root}/{path}") for path in paths.to_pylist()]
         return pa.array(sizes, pa.int64())
 
-    ending = F.regexp_extract(F.lower("path"), r"\.\w++\z", 0)
-    is_archive, expected = ending.isin(*_ARCHIVE_ENDINGS), F.col("expected")
-    reason = F.when(is_archive & expected.isNull(), DAMAGED_ARCHIVE).otherwise(READ_ERROR)
+    is_packed, expected = is_archive("path"), F.col("expected")
+    reason = F.when(is_packed & expected.isNull(), DAMAGED_ARCHIVE).otherwise(READ_ERROR)
     return (
-        files.where(is_archive | F.isnull("bytes") | (F.col("bytes") < F.col("size")))
+        files.where(is_packed | F.isnull("bytes") | (F.col("bytes") < F.col("size")))
         .repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
         .withColumn("expected", text_size.asNondeterministic()("path"))
         .where(expected.isNull() | (F.coalesce("bytes", F.lit(0)) < expected))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import FolderError
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
-from ledgerloom.functions.encodings import decoded, opens_utf16
+from ledgerloom.functions.encodings import decoded, is_little_endian
 from ledgerloom.operators.delimiters import choose_delimiters
 from ledgerloom.operators.framing import split_framing
 from ledgerloom.operators.layouts import headers
@@ -25,6 +25,7 @@ from ledgerloom.sources.completeness import READ_ERROR, incomplete_reads
 from ledgerloom.sources.filesystem import is_folder
 from ledgerloom.sources.listing import list_files
 from ledgerloom.sources.named_files import path_within, write_named_files
+from ledgerloom.sources.utf16 import utf16_lines
 from ledgerloom.workspace import stored, stored_together
 
 MAX_FILES_PER_BATCH = 10_000
@@ -32,6 +33,8 @@ LINES_PER_VOLUME = 100_000
 SUBFOLDERS = 256
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
+_LINE = ("file_id", "band", "line_no", "line_text", "ending", "doubtful")
+_UNSUPPORTED_ENCODING = "unsupported_encoding"
 
 # Carriage returns are left in the text, as they may belong to a cell. A file that fails does not
 # stop the scan; ``_scan`` finds it by its missing bytes and discards what was read of it.
@@ -179,29 +182,36 @@ def _continued(files: DataFrame, folder: str) -> list[str]:
     return [name for name, in files.collect() if is_folder(spark, f"{volumes}/{name}")]
 
 
+def _cut_at_returns(rows: DataFrame) -> DataFrame:
+    """Cut each ``text`` at lone carriage returns too, and set each piece's ``ending`` apart."""
+    text, line = F.col("text"), F.rtrim("piece", F.lit("\r\n"))
+    pieces = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
+    return (
+        rows.select("*", F.posexplode(pieces).alias("place", "piece"))
+        .withColumns({"line_text": line, "ending": F.substr("piece", F.length(line) + 1)})
+        .withColumn("doubtful", may_leave_open())
+    )
+
+
 def _ordered(located: DataFrame) -> DataFrame:
-    """Decode, cut at lone carriage returns too, set each ``ending`` apart and count the ``bytes``.
+    """Decode and cut the lines, count their ``bytes``, and keep any that are no UTF-8 undecoded.
 
     ``line_no`` rises within each band, because one task reads a split from start to end.
     """
-    raw, text = F.col("line_text"), F.col("text")
-    pieces = F.when(text.contains("\r"), F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
-    line = F.rtrim("piece", F.lit("\r\n"))
+    raw, is_first = F.col("raw"), F.col("place") == 0
+    written = F.when(is_first, F.concat(raw.cast("binary"), F.lit(b"\n"))).otherwise(F.lit(b""))
+    texts = located.withColumnRenamed("line_text", "raw").withColumn(
+        "text", F.concat(decoded(raw), F.lit("\n"))
+    )
     return (
-        located.withColumn("text", F.concat(decoded(raw), F.lit("\n")))
-        .select("*", F.posexplode(pieces).alias("place", "piece"))
-        .select(
-            "file_id",
-            (F.shiftleft("volume", _BYTES_PER_VOLUME_BITS) + F.col("offset")).alias("band"),
-            F.monotonically_increasing_id().alias("line_no"),
-            line.alias("line_text"),
-            F.substr("piece", F.length(line) + 1).alias("ending"),
-            "volume",
-            "size",
-            F.when(F.col("place") == 0, F.octet_length(raw) + 1).alias("bytes"),
-            opens_utf16(raw).alias("is_utf16"),
-        )
-        .withColumn("doubtful", may_leave_open())
+        _cut_at_returns(texts)
+        .withColumns({
+            "band": F.shiftleft("volume", _BYTES_PER_VOLUME_BITS) + F.col("offset"),
+            "line_no": F.monotonically_increasing_id(),
+            "bytes": F.when(is_first, F.octet_length(raw) + 1),
+            "undecoded": F.when(~F.is_valid_utf8(raw), written),
+        })
+        .select(*_LINE, "volume", "size", "bytes", "undecoded")
     )
 
 
@@ -221,13 +231,33 @@ def _scan(files: DataFrame, text: DataFrame, folder: str, continued: list[str])
     read = lines.groupBy(*parts.columns, "size").agg(F.sum("bytes").alias("bytes"))
     path = F.when(volume > 0, F.concat_ws("/", F.lit(_VOLUMES), *parts.columns))
     tallied = parts.join(read, parts.columns, "left").withColumn("path", F.coalesce(path, *FILE))
-    foreign = lines.where("is_utf16").select(*FILE, F.lit("unsupported_encoding").alias("reason"))
+    marked = lines.where(is_little_endian(F.col("undecoded")).isNotNull())
+    foreign = marked.select(*FILE, F.lit(_UNSUPPORTED_ENCODING).alias("reason"))
     faults = union_all([incomplete_reads(tallied, folder), foreign])
     failed = stored(faults.groupBy(*FILE).agg(F.min("reason").alias("reason")))
-    if not failed.isEmpty():
-        lines = attach(lines, failed, FILE, "left_anti")
     files = parts.where(volume == 0).select(*FILE)
-    return Exports(files, lines.drop("volume", "size", "bytes", "is_utf16"), failed)
+    if failed.isEmpty():
+        return Exports(files, lines.select(*_LINE), failed)
+    sound = attach(lines, failed, FILE, "left_anti").select(*_LINE)
+    return _with_utf16(Exports(files, sound, failed), lines)
+
+
+def _with_utf16(scanned: Exports, lines: DataFrame) -> Exports:
+    """Take in the files that were set aside for their encoding, if they are well-formed UTF-16."""
+    is_foreign = F.col("reason") == _UNSUPPORTED_ENCODING
+    foreign = scanned.refused.where(is_foreign)
+    if foreign.isEmpty():
+        return scanned
+    texts = stored(utf16_lines(attach(lines, foreign, FILE, "left_semi")))
+    garbled = stored(foreign.join(texts.where(F.isnull("text")).select(*FILE).distinct(), *FILE))
+    recovered = _cut_at_returns(attach(texts, garbled, FILE, "left_anti")).withColumn(
+        "line_no", F.col("offset") + F.col("place")
+    )
+    return Exports(
+        scanned.files,
+        scanned.records.unionByName(recovered.select(*_LINE)),
+        scanned.refused.where(~is_foreign).unionByName(garbled),
+    )
 
 
 def _with_second_try(first: Exports, folder: str) -> Exports:

@@ -124,7 +124,7 @@ def test_restored_exports_are_spread_over_subfolders_with_their_volumes(spark, t
     assert len({path.parent for path in exports}) > len(files) / 2
 
 
-def test_windows_text_is_decoded_and_utf16_is_refused(spark, tmp_path):
+def test_windows_text_and_utf16_are_decoded(spark, tmp_path):
     text = "payee;note\r\nMüller;5 € “off”\rÆ;café\nplain;é"
     for encoding in ("cp1252", "utf-8"):
         (tmp_path / encoding).write_bytes(text.encode(encoding))
@@ -133,12 +133,42 @@ def test_windows_text_is_decoded_and_utf16_is_refused(spark, tmp_path):
     exports = open_export_folder(spark, str(tmp_path))
     assert rows_of(data_rows(exports.records), "file_id", "row_no", "cells") == [
         (name, row_no, cells)
-        for name in ("cp1252", "utf-8")
+        for name in ("cp1252", "utf-16-be", "utf-16-le", "utf-8")
         for row_no, cells in enumerate([["Müller", "5 € “off”"], ["Æ", "café"], ["plain", "é"]])
     ]
-    assert rows_of(exports.refused) == [
-        ("utf-16-be", "unsupported_encoding"), ("utf-16-le", "unsupported_encoding")
+    assert rows_of(exports.refused) == []
+
+
+def test_utf16_is_cut_only_at_true_line_ends_and_refused_if_garbled(spark, settings, tmp_path):
+    random = Random(5)
+    # Each of the last nine has a byte of a line feed or a carriage return, or a zero byte.
+    pieces = [*",,\n\n\ra", "\r\n", '"x\ny"', *"上ĊਅĀ😊\u0a0d\u0d0a\u0a0a\u0a00"]
+    texts = ["a,上,c\r\n" + "".join(random.choices(pieces, k=2_500))]
+    texts += [f"a,b\n1,Ā{last}" for last in dict.fromkeys(pieces)]
+    files, expected = {}, {}
+    for number, text in enumerate([*texts, "h", ""]):
+        for encoding in ("utf-16-be", "utf-16-le"):
+            files[f"{number}.{encoding}"] = f"\ufeff{text}".encode(encoding)
+            expected[f"{number}.{encoding}"] = read_plainly(text)
+    files["packed.gz"] = gzip.compress(files["0.utf-16-le"])
+    expected["packed.gz"] = expected["0.utf-16-le"]
+    garbled = {
+        "half-a-pair": "\ufeffa,b\n1,2\n\ud83d,3\n".encode("utf-16-be", "surrogatepass"),
+        "half-a-unit": "\ufeffa,b\n1,25".encode("utf-16-le")[:-1],
+        "mark-midway": b"a,bc\n" + "\ufeff1,2\n".encode("utf-16-le") + b"\n",
+    }
+    for name, content in (files | garbled).items():
+        (tmp_path / name).write_bytes(content)
+    splits = {"spark.sql.files.maxPartitionBytes": "1201", "spark.sql.files.openCostInBytes": "1"}
+    with settings(splits):
+        exports = open_export_folder(spark, str(tmp_path))
+
+    assert rows_of(data_rows(exports.records), "file_id", "row_no", "cells") == [
+        (name, row_no, cells)
+        for name in sorted(expected)
+        for row_no, (cells, _) in enumerate(expected[name])
     ]
+    assert rows_of(exports.refused) == [(name, "unsupported_encoding") for name in garbled]
 
 
 LONG_TEXT = "date,amount\n" + "".join(f"2024-01-05,{n}\n" for n in range(20_000))

@@ -192,8 +192,8 @@ def export_dir(tmp_path):
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
-    # Bytes that are no UTF-8 text at all, made up for the test. The first two announce UTF-16.
-    (tmp_path / "in" / "broken.csv").write_bytes(b'\xff\xfe\x00"a,\n\x80",\x00\n')
+    # Bytes that are no text at all, made up for the test. The first file only claims to be UTF-16.
+    (tmp_path / "in" / "broken.csv").write_bytes(b'\xff\xfe\x00\xd8a,\n\x80",\x00\n')
     (tmp_path / "in" / "garbled.csv").write_bytes(b'\xfe\x00"a,\n\x80",\x00\n')
     return tmp_path / "in"
 
