@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import display, refunds, spending, trends
+from ledgerloom.operators import display, funding, refunds, spending, trends
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.schemas import FIELDS
 from ledgerloom.sources.tables import read_table
@@ -217,3 +217,45 @@ FROM (SELECT *, date_trunc(nullif(span, 'all'), txn_date)::DATE AS period_start
       FROM {sql.EXPENSES}, (VALUES ('month'), ('quarter'), ('year'), ('all')) spans(span)
       WHERE txn_date IS NOT NULL)
 GROUP BY span, period_start, CUBE (account_id, category)"""
+
+
+def fund_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which income paid for each expense if the oldest money goes first, and what is left over."""
+    return funding.fund_expenses(read_table(spark, data_dir, "ledger"))
+
+
+FUND_EXPENSES_SQL = """
+WITH laid_out AS MATERIALIZED (
+    SELECT *, sum(size) OVER (PARTITION BY account_id, earned ORDER BY txn_date, txn_id) AS reached,
+           sum(size) OVER (PARTITION BY account_id)
+               - sum(size) OVER (PARTITION BY account_id, earned) AS other_side
+    FROM (SELECT account_id, txn_id, txn_date, abs(amount) AS size,
+                 lower(txn_type) = 'income' AS earned
+          FROM ledger
+          WHERE lower(txn_type) IN ('expense', 'income') AND txn_date IS NOT NULL AND amount <> 0))
+SELECT e.account_id, e.txn_id AS expense_txn_id, i.txn_id AS income_txn_id,
+       (least(e.reached, i.reached) - greatest(e.reached - e.size, i.reached - i.size))
+           ::DECIMAL(18, 4) AS amount,
+       e.txn_date AS spent_on, i.txn_date AS earned_on, (e.txn_date - i.txn_date)::INT AS age_days
+FROM laid_out e JOIN laid_out i USING (account_id)
+WHERE i.earned AND NOT e.earned
+  AND e.reached - e.size < i.reached AND i.reached - i.size < e.reached
+UNION ALL
+SELECT account_id, if(earned, NULL, txn_id), if(earned, txn_id, NULL),
+       least(size, reached - other_side)::DECIMAL(18, 4),
+       if(earned, NULL, txn_date), if(earned, txn_date, NULL), NULL
+FROM laid_out WHERE reached > other_side"""
+
+
+def age_of_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account paid for each month's spending, and how long the money had been there."""
+    return funding.age_of_money(fund_expenses(spark, data_dir))
+
+
+AGE_OF_MONEY_SQL = f"""
+SELECT account_id, date_trunc('month', spent_on)::DATE AS month_start,
+       {sql.total("amount")} AS spend, {sql.total("if(age_days >= 0, amount, 0)")} AS in_hand,
+       {sql.total("if(age_days < 0, amount, 0)")} AS advanced,
+       {sql.total("if(age_days IS NULL, amount, 0)")} AS unfunded,
+       sum(amount::DOUBLE * age_days) FILTER (age_days >= 0) / in_hand AS mean_age_days
+FROM ({FUND_EXPENSES_SQL}) WHERE spent_on IS NOT NULL GROUP BY account_id, month_start"""
