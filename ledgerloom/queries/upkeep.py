@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import as_of, history
-from ledgerloom.plans import ledger_updates, ledger_upkeep, monthly_totals, uploads, xml_exchange
+from ledgerloom.plans import (
+    ledger_updates,
+    ledger_upkeep,
+    monthly_totals,
+    ofx_exchange,
+    uploads,
+    xml_exchange,
+)
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.defaults import REFRESH_CUTOFF
 from ledgerloom.schemas import FIELDS
@@ -199,3 +206,26 @@ SELECT txn_id, account_id, import_id,
 FROM (SELECT *, regexp_matches(concat(description, merchant, category, txn_type),
                                '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]') AS forbidden
       FROM ledger)"""
+
+
+def exchange_ofx_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Send the ledger and its corrections through OFX files, and return what stands afterwards."""
+    ledger, updates = (read_table(spark, data_dir, name) for name in ("ledger", "ledger_updates"))
+    return ofx_exchange.exchange_downloads(ledger, updates, output_folder(spark, output_dir))
+
+
+EXCHANGE_OFX_DOWNLOADS_SQL = f"""
+SELECT account_id, txn_id, txn_date, {sql.non_blank("description")} AS description,
+       CASE kind WHEN 'expense' THEN -abs(amount) WHEN 'income' THEN abs(amount) ELSE amount END
+           AS amount,
+       {sql.non_blank("merchant")} AS merchant,
+       if(kind IN ('expense', 'income', 'transfer'), kind, NULL) AS txn_type,
+       update_id IS NOT NULL AS corrected, count(*) OVER alike AS entries
+FROM (SELECT *, lower(txn_type) AS kind, update_id::VARCHAR AS serial
+      FROM (FROM ledger UNION ALL BY NAME SELECT DISTINCT * FROM ledger_updates))
+WHERE removed OR (amount IS NOT NULL AND year(txn_date) BETWEEN 1 AND 9999)
+WINDOW alike AS (PARTITION BY account_id, txn_id)
+QUALIFY removed IS NOT TRUE AND 1 = row_number() OVER (alike ORDER BY
+    date_trunc('millisecond', changed_at) DESC NULLS LAST, length(serial) DESC, serial DESC)"""

@@ -10,8 +10,10 @@ from ledgerloom import queries
 from tests.comparison import assert_matches_sql
 
 TRIED_ON_EMPTY_TABLES = [
+    "age_of_money",
     "categorize_by_own_rules",
     "chart_datasets",
+    "exchange_ofx_downloads",
     "exchange_xml_statements",
     "import_without_framing",
     "month_restatements",
