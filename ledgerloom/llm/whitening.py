@@ -75,6 +75,68 @@ class Whitening:
         return cls(**row | {"sums": sums, "axes": axes, "variances": variances})
 
 
+@dataclass(frozen=True, eq=False)
+class Scatter:
+    """The exact ``moments`` of some vectors on a grid, which is all that a fit needs of them.
+
+    Scatters add and subtract without rounding. So a fit can follow vectors that arrive or are
+    withdrawn by scanning only those, and still equal a fresh one to the last bit.
+    """
+
+    products: np.ndarray
+    steps_per_unit: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, column: str = "embedding", steps_per_unit: int = STEPS_PER_UNIT
+    ) -> "Scatter":
+        """One scan of the vectors that ``fit_whitening`` uses."""
+        usable = _usable(rows, column, steps_per_unit)
+        return cls(_summed_moments(usable, column, steps_per_unit), steps_per_unit)
+
+    def __add__(self, other: "Scatter") -> "Scatter":
+        if self.steps_per_unit != other.steps_per_unit:
+            raise ValueError("Scatters on different grids cannot be combined")
+        narrow, wide = sorted([self.products, other.products], key=len)
+        products = wide.copy()
+        products[: len(narrow), : len(narrow)] += narrow
+        return Scatter(products, self.steps_per_unit)
+
+    def __sub__(self, other: "Scatter") -> "Scatter":
+        rest = self + Scatter(-other.products, other.steps_per_unit)
+        if rest.products.diagonal().min() < 0:
+            raise ValueError("Only vectors that a scatter holds can be taken out of it")
+        return rest
+
+    def fit(self, components: int | None = None) -> Whitening:
+        """The leading principal axes, or all. Products are centred while they are still whole."""
+        count, sums = self.products[0, 0], self.products[0, 1:]
+        centred = count * self.products[1:, 1:] - np.outer(sums, sums)
+        covariance = (centred / max(count, 1) ** 2).astype(float)
+        variances, axes = np.linalg.eigh(covariance)
+        noise = variances.max(initial=0) * len(variances) * np.finfo(float).eps
+        kept = np.flatnonzero(variances > noise)[::-1][:components]
+        signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
+        axes, total = np.ascontiguousarray(axes[:, kept] * signs), covariance.trace()
+        return Whitening(count, tuple(sums), axes, variances[kept], total, self.steps_per_unit)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the sums to a new folder; as text, since they may outgrow any type of number."""
+        rows = pa.table({
+            "place": np.arange(len(self.products)),
+            "products": self.products.astype(str).tolist(),
+            "steps_per_unit": [self.steps_per_unit] * len(self.products),
+        })
+        spark.createDataFrame(rows).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scatter":
+        """The scatter that ``save`` wrote, which has a row per dimension and one more."""
+        rows = sorted(spark.read.parquet(path).collect())
+        products = np.array([list(map(int, row.products)) for row in rows], object)
+        return cls(products, rows[0].steps_per_unit)
+
+
 def fit_whitening(
     rows: DataFrame,
     components: int | None = None,
@@ -90,16 +152,7 @@ def fit_whitening(
 
     Each task hands on one triangle of sums, and only their total is collected.
     """
-    products = _summed_moments(_usable(rows, column, steps_per_unit), column, steps_per_unit)
-    count, sums = products[0, 0], products[0, 1:]
-    scatter = count * products[1:, 1:] - np.outer(sums, sums)
-    covariance = (scatter / max(count, 1) ** 2).astype(float)
-    variances, axes = np.linalg.eigh(covariance)
-    noise = variances.max(initial=0) * len(variances) * np.finfo(float).eps
-    kept = np.flatnonzero(variances > noise)[::-1][:components]
-    signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
-    axes, variances = np.ascontiguousarray(axes[:, kept] * signs), variances[kept]
-    return Whitening(count, tuple(sums), axes, variances, covariance.trace(), steps_per_unit)
+    return Scatter.of(rows, column, steps_per_unit).fit(components)
 
 
 def whiten(rows: DataFrame, fit: Whitening, column: str = "embedding") -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis.extra.numpy import arrays
 from ledgerloom.llm import whitening
 from ledgerloom.llm.bit_slices import moments
 from ledgerloom.llm.queries import whitened_embeddings
-from ledgerloom.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from ledgerloom.llm.whitening import Scatter, Whitening, fit_whitening, identity_error, whiten
 from tests.llm.corpus import with_clashing
 
 UNUSABLE = [None, [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0], [1e30, 0.0, 0.0]]
@@ -90,6 +90,24 @@ def test_all_axes_of_wide_vectors_are_whitened_alike_by_a_saved_fit(spark, tmp_p
     assert identity_error(drifted, fit) == pytest.approx(np.abs(covariance - np.eye(256)).max())
 
 
+def test_a_saved_scatter_follows_added_and_withdrawn_vectors_to_the_last_bit(spark, tmp_path):
+    kept, arrived = correlated(60, 3), [*correlated(50, 4), *UNUSABLE]
+    withdrawn = [[1e14, -1e14, 3.0]] * 55
+    Scatter.of(vectors_of(spark, kept + withdrawn)).save(spark, str(tmp_path / "scatter"))
+    more, fewer = (Scatter.of(vectors_of(spark, vectors)) for vectors in (arrived, withdrawn))
+    followed = (Scatter.load(spark, str(tmp_path / "scatter")) + more - fewer).fit()
+
+    fresh = fit_whitening(vectors_of(spark, kept + arrived))
+    assert (followed.count, followed.sums) == (110, fresh.sums)
+    assert np.array_equal(followed.axes, fresh.axes)
+    assert np.array_equal(followed.variances, fresh.variances)
+    assert len((more - more).fit().variances) == 0
+    with pytest.raises(ValueError, match="taken out"):
+        more - fewer
+    with pytest.raises(ValueError, match="different grids"):
+        more + Scatter(more.products, 512)
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     given_rows = pq.read_table(f"{small_dir}/embeddings.parquet").sort_by("vec_id")
     deviations, whitened, explained = brute_force(given_rows["embedding"].to_pylist())
