@@ -39,7 +39,8 @@ def allocate(rows: DataFrame, keys: Keys, levels: Sequence[str]) -> DataFrame:
             *family, F.struct(*path).alias("item"), "quantity"
         )
         if cells is None:
-            pieces = _laid_out(members, family).withColumn("cell", F.lit(0))
+            in_one_cell = {"cell": F.lit(0), "start": F.lit(None), "end": F.lit(None)}
+            pieces = _laid_out(members.withColumns(in_one_cell), family)
         else:
             beside_cells = union_all([members, _by_owner(cells, keys)])
             pieces = _overlay(_laid_out(beside_cells, family), family, ["item", "cell"])
@@ -63,17 +64,13 @@ def _by_owner(cells: DataFrame, keys: Keys) -> DataFrame:
 
 
 def _laid_out(rows: DataFrame, family: Keys) -> DataFrame:
-    """Give each ``item`` a ``start`` and an ``end``, from its family's first cell or from 0 on."""
-    reached = F.sum("quantity").over(up_to_row(family, ["item"]))
-    if "cell" not in rows.columns:
-        ends = {"start": reached - F.col("quantity"), "end": reached}
-    else:
-        reached += F.min("cell").over(all_rows(family, ["item"]))
-        ends = {
-            "start": F.coalesce("start", reached - F.col("quantity")),
-            "end": F.coalesce("end", reached),
-        }
-    return rows.withColumns({name: end.cast(TOTAL) for name, end in ends.items()})
+    """Give each ``item`` a ``start`` and an ``end``, from its family's first cell on."""
+    origin = F.min("cell").over(all_rows(family, ["item"]))
+    reached = origin + F.sum("quantity").over(up_to_row(family, ["item"]))
+    return rows.withColumns({
+        "start": F.coalesce("start", reached - F.col("quantity")).cast(TOTAL),
+        "end": F.coalesce("end", reached).cast(TOTAL),
+    })
 
 
 def _overlay(intervals: DataFrame, partition: Keys, layers: Sequence[str]) -> DataFrame:
