@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
-from ledgerloom.sources.filesystem import require_only
+from ledgerloom.sources.filesystem import replacing
 from ledgerloom.sources.tables import write_dataset
 from ledgerloom.workspace import stored
 
@@ -57,8 +57,8 @@ def two_way_regression(usual: str, other: str, weights: int = 1 << 18) -> Learne
                 weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-3
             ),
         ]
-        require_only(spark, model_dir, ("metadata", "stages"))
-        Pipeline(stages=steps).fit(weighted).write().session(spark).overwrite().save(model_dir)
+        with replacing(spark, model_dir, ("metadata", "stages")) as target:
+            Pipeline(stages=steps).fit(weighted).write().session(spark).save(target)
         return PipelineModel.read().session(spark).load(model_dir).transform(unseen).select(
             *unseen.columns,
             F.when(F.col("prediction") == 1, other).otherwise(usual).alias("predicted"),

@@ -3,11 +3,15 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from ledgerloom.errors import FolderError
 
+EARLIER = "_earlier"
+
 
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,11 +51,34 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> None:
-    """Refuse a folder with an entry whose name starts with none of the prefixes."""
+@contextmanager
+def replacing(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> Iterator[str]:
+    """A path that does not exist yet, for output that is to stand at ``folder`` after the block.
+
+    Nothing is deleted. Earlier output stays in place until the new is complete, so it outlasts a
+    job that fails, and is then kept in ``_earlier/`` beside the folder. A folder with an entry
+    whose name starts with none of the prefixes is no such output, and is refused.
+    """
+    file_system, hadoop_path = _open(spark, folder)
+    if not file_system.exists(hadoop_path):
+        yield folder
+        return
     for name in entry_names(spark, folder):
         if not name.lstrip(".").startswith(prefixes):
             raise FolderError(f"{folder} is not replaced, because {name} is no earlier output")
+    parent, name = posixpath.split(file_system.makeQualified(hadoop_path).toString())
+    kept = f"{parent}/{EARLIER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{kept}-unfinished"
+    yield draft
+    _move(spark, folder, kept)
+    _move(spark, draft, folder)
+    spark.catalog.refreshByPath(folder)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, hadoop_path = _open(spark, source)
+    if not file_system.rename(hadoop_path, _open(spark, target)[1]):
+        raise FolderError(f"{source} cannot be moved to {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import TABLES
-from ledgerloom.sources.filesystem import require_only
+from ledgerloom.sources.filesystem import replacing
 
 logger = logging.getLogger(__name__)
 
@@ -37,14 +37,14 @@ def write_dataset(
 ) -> Written:
     """Write rows in place of any earlier output, with a subfolder per value of ``folders``.
 
-    A folder that holds anything other than such output is left alone, and is an error. The rows
-    are counted on their way out, and the count is logged.
+    The earlier output is kept, as ``replacing`` describes. A folder that holds anything else is
+    left alone, and is an error. The rows are counted on their way out, and the count is logged.
     """
     own_names = ("_SUCCESS", "_temporary", "part-", *(f"{name}=" for name in folders))
-    require_only(rows.sparkSession, path, own_names)
     observation = Observation()
     counted = rows.observe(observation, F.count("*").alias("rows"))
-    counted.write.save(path, file_format, "overwrite", list(folders), ignoreNullFields=False)
+    with replacing(rows.sparkSession, path, own_names) as target:
+        counted.write.save(target, file_format, partitionBy=list(folders), ignoreNullFields=False)
     count = observation.get["rows"]
     logger.info("Wrote %d rows to %s", count, path)
     stored = rows.sparkSession.read.load(path, file_format, rows.schema, mode="FAILFAST")

@@ -22,7 +22,7 @@ from ledgerloom.functions.logic import present
 from ledgerloom.functions.numbers import parse_number
 from ledgerloom.schemas import JSON_KEYS
 from ledgerloom.skew import numbered
-from ledgerloom.sources.filesystem import require_only, task_uri
+from ledgerloom.sources.filesystem import replacing, task_uri
 from ledgerloom.sources.listing import list_files
 from ledgerloom.sources.named_files import path_within
 
@@ -73,8 +73,8 @@ def write_statements(
         .agg(F.sort_array(F.collect_list(entry))["element"].alias("transaction"))
         .select(*map(attribute, (*STATEMENT, "page")), "transaction")
     )
-    require_only(ledger.sparkSession, folder, ("_SUCCESS", "_temporary", "part-"))
-    statements.write.xml(folder, mode="overwrite", rootTag="statements", rowTag="statement")
+    with replacing(ledger.sparkSession, folder, ("_SUCCESS", "_temporary", "part-")) as target:
+        statements.write.xml(target, rootTag="statements", rowTag="statement")
 
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
