@@ -36,6 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         action="store_true",
         help="set aside lines above the header, repeated headers, sums and closing remarks",
     )
+    parser.add_argument(
+        "--aligned",
+        action="store_true",
+        help="also read files without a delimiter whose columns are lined up with spaces",
+    )
     parser.add_argument(
         "--documents",
         action=argparse.BooleanOptionalAction,

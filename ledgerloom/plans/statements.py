@@ -28,6 +28,7 @@ def statements_to_reports(
     documents: bool = False,
     weigh_delimiters: bool = False,
     strip_framing: bool = False,
+    aligned: bool = False,
 ) -> Written:
     """Process every export in ``input_dir`` on its own, and return a summary row per file.
 
@@ -40,10 +41,12 @@ def statements_to_reports(
     A file without a header, or one that is refused, is ``unreadable`` and has a ``reason``.
     With ``weigh_delimiters`` all rows of a file decide on its delimiter, and not only its header.
     ``strip_framing`` keeps preambles, repeated headers, sums and trailers out of the ledger, and
-    writes them to ``framing/``.
+    writes them to ``framing/``. ``aligned`` also reads columns that are lined up with spaces.
     """
     _check_folders(spark, input_dir, output_dir)
-    dialect = Dialect(weigh_delimiters=weigh_delimiters, strip_framing=strip_framing)
+    dialect = Dialect(
+        weigh_delimiters=weigh_delimiters, strip_framing=strip_framing, aligned=aligned
+    )
     exports = open_export_folder(spark, input_dir, dialect)
     if strip_framing:
         write_dataset(exports.framing, f"{output_dir}/framing")

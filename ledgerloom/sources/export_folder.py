@@ -6,7 +6,7 @@ before the export itself, whose arrival therefore says that it is complete.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import FolderError
 from ledgerloom.functions.cells import BYTE_ORDER_MARK
 from ledgerloom.functions.encodings import decoded, is_little_endian
+from ledgerloom.operators.aligned_columns import delimit_aligned, find_aligned_files
 from ledgerloom.operators.delimiters import choose_delimiters
 from ledgerloom.operators.framing import split_framing
 from ledgerloom.operators.layouts import headers
@@ -46,12 +47,14 @@ class Dialect:
     """How records are found in the text.
 
     With ``multiline`` quoted cells may span lines, with ``weigh_delimiters`` all records decide on
-    the delimiter, and ``strip_framing`` sets preambles, repeated headers and trailers aside.
+    the delimiter, and ``strip_framing`` sets preambles, repeated headers and trailers aside. With
+    ``aligned``, files whose columns are lined up with spaces are read as if they were delimited.
     """
 
     multiline: bool = True
     weigh_delimiters: bool = False
     strip_framing: bool = False
+    aligned: bool = False
 
 
 @dataclass(frozen=True)
@@ -278,6 +281,9 @@ def _with_second_try(first: Exports, folder: str) -> Exports:
 def _exports(scanned: Exports, folder: str, dialect: Dialect) -> Exports:
     """From the lines that a scan gave to the records that they make up."""
     scanned = _with_second_try(scanned, folder)
+    if dialect.aligned:
+        lines = delimit_aligned(scanned.records, find_aligned_files(scanned.records))
+        scanned = replace(scanned, records=stored(lines.withColumn("doubtful", may_leave_open())))
     records, refused = scanned.records.drop("ending", "doubtful"), scanned.refused
     delimiters = framing = None
     if dialect.multiline:
