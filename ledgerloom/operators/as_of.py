@@ -1,14 +1,44 @@
-"""Joining each row to the latest event that had happened by its time."""
+"""Joining each row to the one event that is closest to it in time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.logic import present
 from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.skew import attach, before_row, union_all, up_to_row
 
+Direction = Literal["backward", "forward", "nearest"]
+
+EXPOSURE_DAYS = 30
+
+
+class _Side(NamedTuple):
+    """The events on one side of a moment: the order of the scan, and which of them is closest."""
+
+    name: str
+    order: Callable[[str], Column]
+    closest: Callable[[str], Column]
+
+    def within_hour(self) -> Column:
+        scanned = up_to_row(["_stretch"], [self.order("_moment")])
+        return self.closest("_event").over(scanned).alias(f"{self.name}_in_hour")
+
+    def from_other_hours(self, keys: Keys) -> Column:
+        scanned = before_row([f"_stretch.{key}" for key in keys], [self.order("_stretch._hour")])
+        return self.closest(self.name).over(scanned).alias(self.name)
+
+    def found(self) -> Column:
+        return F.coalesce(f"{self.name}_in_hour", self.name)
+
+
+_EARLIER, _LATER = _Side("_earlier", F.asc, F.max), _Side("_later", F.desc, F.min)
+_SIDES = {"backward": [_EARLIER], "forward": [_LATER], "nearest": [_EARLIER, _LATER]}
+
 
 def as_of_join(
     rows: DataFrame,
@@ -17,16 +47,23 @@ def as_of_join(
     time: str,
     event_time: str,
     ties: Sequence[str] = (),
+    direction: Direction = "backward",
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Add the other columns of the key's latest event at or before each row's ``time``.
 
-    Of simultaneous events the one with the greatest ``ties`` wins. The added columns are null for a
-    row without a time or without an event by then, and an event without a time is never matched.
+    The ``direction`` ``forward`` takes the first event at or after it instead, and ``nearest`` the
+    closer of the two, the earlier if they are equally far. Of simultaneous events the one with the
+    greatest ``ties`` wins. The added columns are null for a row without a time or without such an
+    event within the ``tolerance``, and an event without a time is never matched.
 
     No row meets more than one event. Rows and events of one moment are first reduced to one, and a
-    key's timeline is cut into hours: each is scanned on its own and hands only its last event on to
-    the later ones. So a hot key is spread over as many tasks as it has hours.
+    key's timeline is cut into hours: each is scanned on its own and hands only one event on to
+    the others. So a hot key is spread over as many tasks as it has hours.
     """
+    if direction not in _SIDES:
+        raise ValueError(f"The direction must be one of {', '.join(_SIDES)}")
+    sides = _SIDES[direction]
     added = [event_time, *ties]
     added += [name for name in events.columns if name not in (*keys, *added)]
     moment, event = F.col("_moment"), F.col("_event")
@@ -41,16 +78,25 @@ def as_of_join(
         .agg(F.max(event).alias("_event"))
         .withColumn("_stretch", F.struct(*keys, hour.alias("_hour")))
     )
-    earlier_hours = before_row([f"_stretch.{key}" for key in keys], ["_stretch._hour"])
     handed_on = (
         timeline.groupBy("_stretch")
-        .agg(F.max(event).alias("_event"))
-        .select("_stretch", F.max(event).over(earlier_hours).alias("_earlier"))
+        .agg(*(side.closest("_event").alias(side.name) for side in sides))
+        .select("_stretch", *(side.from_other_hours(keys) for side in sides))
     )
+
+    def distance(other: Column) -> Column:
+        return F.abs(other[event_time] - moment)
+
+    def closer(one: Column, other: Column) -> Column:
+        return F.when(distance(other) < distance(one), other).otherwise(F.coalesce(one, other))
+
+    match = reduce(closer, (side.found() for side in sides))
+    if tolerance is not None:
+        match = F.when(distance(match) <= F.lit(tolerance), match)
     in_force = (
-        timeline.withColumn("_event", F.max(event).over(up_to_row(["_stretch"], [moment])))
+        timeline.select("*", *(side.within_hour() for side in sides))
         .join(handed_on, "_stretch")
-        .select(*keys, moment.alias(time), F.coalesce(event, "_earlier").alias("_event"))
+        .select(*keys, moment.alias(time), match.alias("_event"))
     )
     return attach(rows, in_force, [*keys, time]).select(*rows.columns, "_event.*")
 
@@ -61,3 +107,19 @@ def trace_updates_to_uploads(updates: DataFrame, files: DataFrame) -> DataFrame:
     traced = as_of_join(distinct, files, ACCOUNT, "changed_at", "received_at", ties=["file_id"])
     age = (F.col("changed_at") - F.col("received_at")).cast("bigint").alias("age_seconds")
     return traced.select("update_id", "txn_id", *ACCOUNT, "file_id", "file_name", age)
+
+
+def corrections_before_uploads(
+    updates: DataFrame, files: DataFrame, days: int = EXPOSURE_DAYS
+) -> DataFrame:
+    """The corrections whose account uploads again within ``days``, each once, with that upload.
+
+    An export that overlaps the last one brings a corrected or removed row back as it was.
+    """
+    distinct = updates.select("update_id", "txn_id", *ACCOUNT, "changed_at").distinct()
+    followed = as_of_join(
+        distinct, files, ACCOUNT, "changed_at", "received_at",
+        ties=["file_id"], direction="forward", tolerance=timedelta(days),
+    ).where(present("received_at"))
+    wait = (F.col("received_at") - F.col("changed_at")).cast("bigint").alias("wait_seconds")
+    return followed.select("update_id", "txn_id", *ACCOUNT, "file_id", "file_name", wait)
