@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import as_of, history
+from ledgerloom.functions.ledger import category_label
+from ledgerloom.operators import arrivals, as_of, history
 from ledgerloom.plans import (
     ledger_updates,
     ledger_upkeep,
@@ -229,3 +230,63 @@ WHERE removed OR (amount IS NOT NULL AND year(txn_date) BETWEEN 1 AND 9999)
 WINDOW alike AS (PARTITION BY account_id, txn_id)
 QUALIFY removed IS NOT TRUE AND 1 = row_number() OVER (alike ORDER BY
     date_trunc('millisecond', changed_at) DESC NULLS LAST, length(serial) DESC, serial DESC)"""
+
+
+def corrections_before_uploads(
+    spark: SparkSession, data_dir: str, days: int = as_of.EXPOSURE_DAYS
+) -> DataFrame:
+    """The corrections that their account's next upload may undo, each with that upload."""
+    updates = read_table(spark, data_dir, "ledger_updates")
+    files = read_table(spark, data_dir, "statement_files")
+    return as_of.corrections_before_uploads(updates, files, days)
+
+
+CORRECTIONS_BEFORE_UPLOADS_SQL = f"""
+SELECT update_id, txn_id, account_id, file_id, file_name,
+       (epoch_us(received_at) - epoch_us(changed_at)) // 1000000 AS wait_seconds
+FROM ledger_updates JOIN statement_files USING (account_id)
+WHERE received_at BETWEEN changed_at AND changed_at + INTERVAL 30 DAY
+QUALIFY {sql.place("update_id", "received_at, file_id DESC")} = 1"""
+
+
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and months each choice of the days before a month closes would have missed."""
+    return arrivals.grace_period_tradeoff(read_table(spark, data_dir, "ledger"))
+
+
+GRACE_PERIOD_TRADEOFF_SQL = f"""
+WITH dated AS (
+    SELECT *, (account_id, {sql.MONTH}) AS own_month,
+           greatest(loaded_at::DATE - last_day(txn_date), 0)::INT AS needed
+    FROM ledger WHERE txn_date IS NOT NULL)
+SELECT grace_days, count(*) FILTER (needed > grace_days) AS late_transactions,
+       {sql.total("if(needed > grace_days, abs(amount), 0)")} AS late_volume,
+       count(DISTINCT own_month) FILTER (needed > grace_days) AS restated_months,
+       1 - restated_months / count(DISTINCT own_month) AS complete_share
+FROM dated, (SELECT DISTINCT needed AS grace_days FROM dated) GROUP BY grace_days"""
+
+
+def nowcast_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's spending per month over all accounts: so far, and once late rows are in."""
+    labelled = read_table(spark, data_dir, "ledger").withColumn("category", category_label())
+    return arrivals.nowcast_monthly_spend(labelled, by=["category"])
+
+
+NOWCAST_MONTHLY_SPEND_SQL = f"""
+WITH aged AS (
+    SELECT {sql.LABEL} AS label, {sql.MONTH} AS month_start, amount,
+           greatest(datediff('month', month_start, clock), 0)::INT AS age_months,
+           greatest(datediff('month', month_start, loaded_at)
+                    + (day(loaded_at) > day(clock))::INT, 0) AS age_at_load
+    FROM {sql.EXPENSES}, (SELECT max(loaded_at) AS clock FROM ledger) WHERE txn_date IS NOT NULL),
+factors AS (
+    SELECT step, (sum(amount) FILTER (age_at_load <= step))::DOUBLE
+                 / nullif(sum(amount) FILTER (age_at_load < step), 0)::DOUBLE AS factor
+    FROM aged JOIN (SELECT DISTINCT age_at_load AS step FROM aged) ON step <= age_months
+    GROUP BY step)
+SELECT label AS category, month_start, age_months, known_spend,
+       1 / coalesce(product(factor), 1) AS completeness,
+       known_spend::DOUBLE / completeness AS expected_spend
+FROM (SELECT label, month_start, age_months, {sql.total("amount")} AS known_spend
+      FROM aged GROUP BY ALL)
+LEFT JOIN factors ON step > age_months GROUP BY label, month_start, age_months, known_spend"""
