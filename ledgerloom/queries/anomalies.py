@@ -1,9 +1,11 @@
-"""Unusual amounts and unusual days."""
+"""Unusual amounts, unusual days and charges that were made twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import high_days, outliers, peeling, rolling
+from ledgerloom.operators import double_charges as doubles
+from ledgerloom.operators import high_days, outliers, peeling, rolling, sliding_distinct
 from ledgerloom.queries import sql_parts as sql
+from ledgerloom.queries.upkeep import DROP_REIMPORTED_ROWS_SQL
 from ledgerloom.sources.tables import read_table
 
 
@@ -131,3 +133,61 @@ SELECT txn_id, account_id, txn_date, amount AS spend, coalesce(len(earlier), 0)
        (spread::DECIMAL(30, 0) * 0.000025)::DECIMAL(20, 6) AS mad,
        2 * (2 * whole - centre) / nullif(spread, 0) AS score
 FROM spends LEFT JOIN baselines USING (account_id, txn_date)"""
+
+
+def rolling_merchant_counts(
+    spark: SparkSession, data_dir: str, days: int = sliding_distinct.WINDOW_DAYS
+) -> DataFrame:
+    """For each day of spending, its merchants, the unfamiliar ones, and all of the last days."""
+    ledger = read_table(spark, data_dir, "ledger")
+    return sliding_distinct.rolling_merchant_counts(ledger, days=days)
+
+
+ROLLING_MERCHANT_COUNTS_SQL = f"""
+WITH visits AS MATERIALIZED (
+    SELECT DISTINCT account_id, txn_date, lower({sql.strip("merchant")}) AS shop
+    FROM {sql.EXPENSES} WHERE shop NOT IN ('', 'unknown', 'no') AND txn_date IS NOT NULL)
+SELECT account_id, txn_date, count(*) FILTER (is_today) AS on_day,
+       count(*) FILTER (is_today AND coalesce(absence > 90, true)) AS unfamiliar,
+       count(*) FILTER (is_today AND absence IS NULL) AS new,
+       count(*) FILTER (is_today OR absence < 90) AS in_window
+FROM (SELECT account_id, days.txn_date, bool_or(visits.txn_date = days.txn_date) AS is_today,
+             min(nullif(days.txn_date - visits.txn_date, 0)) AS absence
+      FROM (SELECT DISTINCT account_id, txn_date FROM visits) days JOIN visits USING (account_id)
+      WHERE visits.txn_date <= days.txn_date GROUP BY account_id, days.txn_date, shop)
+GROUP BY account_id, txn_date"""
+
+
+def double_charges(
+    spark: SparkSession, data_dir: str, rule: doubles.Doubling = doubles.Doubling()
+) -> DataFrame:
+    """Equal charges in quick succession, how many were reversed, and the money still at stake."""
+    return doubles.double_charges(read_table(spark, data_dir, "ledger"), rule=rule)
+
+
+_IN_SERIES = "PARTITION BY account_id, shop, size"
+
+DOUBLE_CHARGES_SQL = f"""
+WITH usable AS MATERIALIZED (
+    SELECT txn_id, account_id, lower({sql.strip("merchant")}) AS shop, abs(amount) AS size,
+           txn_date, lower(txn_type) AS kind
+    FROM ledger SEMI JOIN ({DROP_REIMPORTED_ROWS_SQL}) USING (txn_id)
+    WHERE shop NOT IN ('', 'unknown', 'no') AND txn_date IS NOT NULL AND amount <> 0),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 3) OVER ({_IN_SERIES} ORDER BY txn_date) AS burst
+    FROM (SELECT *, txn_date - lag(txn_date) OVER ({_IN_SERIES} ORDER BY txn_date) AS gap
+          FROM usable WHERE kind = 'expense')),
+bursts AS (
+    SELECT account_id, shop, size, first(txn_id ORDER BY txn_date, txn_id) AS first_txn_id,
+           min(txn_date) AS first_date, max(txn_date) AS last_date, count(*) AS charges,
+           lead(min(txn_date)) OVER ({_IN_SERIES} ORDER BY burst) AS next_date,
+           sum(if(count(*) > 1, count(DISTINCT txn_date), 0)) OVER ({_IN_SERIES}) >= 5 AS habitual
+    FROM numbered GROUP BY account_id, shop, size, burst)
+SELECT account_id, shop AS merchant, size AS amount, first_txn_id, first_date, last_date, charges,
+       least(credits, charges - 1) AS reversed,
+       (size::DECIMAL(28, 4) * (charges - 1 - reversed))::DECIMAL(28, 4) AS at_stake, habitual
+FROM (SELECT bursts.*,
+             count(*) FILTER (txn_date BETWEEN first_date AND least(last_date + 30, next_date - 1))
+                 AS credits
+      FROM bursts LEFT JOIN (FROM usable WHERE kind = 'income') USING (account_id, shop, size)
+      WHERE charges > 1 GROUP BY ALL)"""

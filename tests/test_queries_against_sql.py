@@ -13,12 +13,17 @@ TRIED_ON_EMPTY_TABLES = [
     "age_of_money",
     "categorize_by_own_rules",
     "chart_datasets",
+    "corrections_before_uploads",
+    "double_charges",
     "exchange_ofx_downloads",
     "exchange_xml_statements",
+    "grace_period_tradeoff",
     "import_without_framing",
     "month_restatements",
+    "nowcast_monthly_spend",
     "refresh_monthly_totals",
     "rolling_expense_scores",
+    "rolling_merchant_counts",
     "spending_cube",
     "statements_to_reports",
     "stream_high_spending_days",
