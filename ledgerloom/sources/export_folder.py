@@ -282,7 +282,8 @@ def _exports(scanned: Exports, folder: str, dialect: Dialect) -> Exports:
     """From the lines that a scan gave to the records that they make up."""
     scanned = _with_second_try(scanned, folder)
     if dialect.aligned:
-        lines = delimit_aligned(scanned.records, find_aligned_files(scanned.records))
+        aligned = find_aligned_files(scanned.records, framed=dialect.strip_framing)
+        lines = delimit_aligned(scanned.records, aligned)
         scanned = replace(scanned, records=stored(lines.withColumn("doubtful", may_leave_open())))
     records, refused = scanned.records.drop("ending", "doubtful"), scanned.refused
     delimiters = framing = None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.aligned_columns import delimit_aligned, find_aligned_files
 from ledgerloom.operators.layouts import data_rows
 from ledgerloom.plans.imports import import_aligned_text
-from ledgerloom.sources.export_folder import Dialect, read_export_folder
+from ledgerloom.sources.export_folder import Dialect, open_export_folder, read_export_folder
 from tests.builders import RUN_DATE, day, lines_of, money, rows_of
 
 PRINTOUT = [
@@ -23,8 +23,8 @@ def random_table(random):
     """Rows of cells, and the lines that show them flush left or right under a header."""
 
     def phrase(most_words):
-        words = random.choices(["a", "éé", "😀bc", "12.50", 'x"'], k=random.randint(1, most_words))
-        return " ".join(words)
+        words = ["a", "éé", "😀bc", "12.50", 'x"']
+        return " ".join(random.choices(words, k=random.randint(1, most_words)))
 
     columns = range(random.randint(2, 5))
     names = [phrase(2) for _ in columns]
@@ -84,12 +84,32 @@ def test_a_folder_may_mix_printouts_with_unruly_lines_and_delimited_files(spark,
     }
 
 
+def test_a_printout_is_found_between_its_letterhead_and_its_sum(spark, tmp_path):
+    header, *rows = (line.lstrip("\ufeff") for line in PRINTOUT)
+    letterhead = ["Some Bank, Main Street", "Account:  Checking", "From:  2024-01-01  To:  today"]
+    closing = [header, "Total                         112904.75", "Thank_you_for_your_custom"]
+    (tmp_path / "a.txt").write_text("\n".join([*letterhead, header, *rows, *closing]))
+    delimited = ["Account:  Checking", "day;memo;sum", "1;Herbal tea;4", "2;Tinned soup;3"]
+    (tmp_path / "b.csv").write_text("\n".join(delimited))
+    exports = open_export_folder(spark, str(tmp_path), Dialect(strip_framing=True, aligned=True))
+    assert rows_of(data_rows(exports.records), "file_id", "cells") == [
+        ("a.txt", ["2024-01-05", "Tea, green", "4.50"]),
+        ("a.txt", ["2024-01-06", "Rent", "112900.00"]),
+        ("a.txt", ["2024-01-07", 'Nails,"5  inch', "0.25"]),
+        ("b.csv", ["1", "Herbal tea", "4"]),
+        ("b.csv", ["2", "Tinned soup", "3"]),
+    ]
+    assert rows_of(exports.framing.groupBy("role").count()) == [
+        ("preamble", 4), ("repeated_header", 1), ("summary", 1), ("trailer", 1)
+    ]
+
+
 def test_the_last_row_of_a_huge_file_moves_the_cut(spark):
     number = F.col("id")
     text = F.when(number == 0, "Memo     Sum").when(number == 99_999, "Car    25000")
     lines = spark.range(100_000).select(F.lit(7), number, text.otherwise("Tea        4"))
     aligned = find_aligned_files(lines.toDF("file_id", "line_no", "line_text"))
-    assert rows_of(aligned) == [(7, [6], 99_999, 99_999)]
+    assert rows_of(aligned.drop("start")) == [(7, [6], 99_999, 99_999)]
 
 
 def test_printouts_are_imported_beside_delimited_files(spark, tmp_path):
@@ -101,7 +121,8 @@ def test_printouts_are_imported_beside_delimited_files(spark, tmp_path):
         (0, day(6), 'Nails,"5  inch', money("0.25")),
         (1, day(7), "Bus", 2),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "columns"))) == [(0, [11, 29], 3, 3)]
+    columns = spark.read.parquet(str(tmp_path / "columns"))
+    assert rows_of(columns) == [(0, [11, 29], (0, 0), 3, 3)]
 
 
 def test_no_lines_give_no_files(spark):
