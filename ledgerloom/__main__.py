@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the whole job and print how many files ended in each status."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("input_dir", help="folder of CSV exports, in any mix of layouts")
-    parser.add_argument("output_dir", help="folder for the results; earlier ones are replaced")
+    parser.add_argument("output_dir", help="folder for the results; earlier ones go to _earlier/")
     parser.add_argument(
         "--run-date",
         type=date.fromisoformat,
