@@ -21,6 +21,7 @@ from ledgerloom.operators.framing import split_framing
 from ledgerloom.operators.layouts import headers
 from ledgerloom.operators.quoted_lines import join_quoted_lines, may_leave_open, self_contained
 from ledgerloom.schemas import FILE
+from ledgerloom.session import list_in_few_tasks
 from ledgerloom.skew import attach, union_all
 from ledgerloom.sources.completeness import READ_ERROR, incomplete_reads
 from ledgerloom.sources.filesystem import is_folder
@@ -142,6 +143,7 @@ def arriving_exports(
     spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the exports that land in a folder. Pass each batch to ``complete_exports``."""
+    list_in_few_tasks(spark)
     reader = spark.readStream.options(
         **_READ_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch
     )
