@@ -11,6 +11,7 @@ from ledgerloom.functions.ledger import category_label, leader
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.text import letter_runs, title_case
 from ledgerloom.skew import attach
+from ledgerloom.workspace import stored
 
 _ANCHOR_LENGTH = 6
 
@@ -18,26 +19,33 @@ _ANCHOR_LENGTH = 6
 def with_matching_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule_ids``: the ids of all rules that match the row, lowest first.
 
-    Every short piece of each different description is joined to the keywords that begin with that
-    piece, so the cost does not grow with the number of rules and no rule set is too large.
+    Each place in each different description is looked up once, by a ``head`` as long as the
+    shortest keyword. Only where keywords begin like that are their longer anchors cut out and
+    joined to them. So no text is tried against all rules, and no rule set is too large.
     """
     keywords = (
         rules.where(present("rule_label"))
         .select("rule_id", F.explode("keywords").alias("keyword"))
         .where(present("keyword"))
     )
-    anchored = keywords.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH))
-    lengths = anchored.agg(F.collect_set(F.length("anchor"))).scalar()
+    anchor, length = F.substring("keyword", 1, _ANCHOR_LENGTH).cast("binary"), F.length("anchor")
+    anchored = keywords.withColumn("anchor", anchor)
+    head_length = anchored.agg(F.coalesce(F.min(F.when(length > 0, length)), F.lit(1))).scalar()
+    head = F.substr("anchor", F.lit(1), head_length)
+    heads = stored(anchored.select(head.alias("head"), length.alias("length")).distinct())
     rows = ledger.withColumn("_text", F.lower("description"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1)))
-    pieces = F.transform(starts, lambda start: F.substring("_text", start, F.col("length")))
+    # Places count bytes, which are found without walking the text. The one after the last has an
+    # empty head, and so finds the empty keywords.
+    starts = F.sequence(F.lit(1), F.length("bytes") + 1)
     matched = (
         rows.select("_text")
         .where(present("_text"))
         .distinct()
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .select("_text", F.explode(F.array_distinct(pieces)).alias("anchor"))
+        .withColumn("bytes", F.col("_text").cast("binary"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("head", F.substr("bytes", "start", head_length))
+        .join(heads, "head")
+        .select("_text", F.substr("bytes", "start", "length").alias("anchor"))
         .join(anchored, "anchor")
         .where(F.col("_text").contains(F.col("keyword")))
         .groupBy("_text")
