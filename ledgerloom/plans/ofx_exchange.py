@@ -21,23 +21,38 @@ def standing_transactions(entries: DataFrame) -> DataFrame:
     itself be corrected. Among repeats or rival corrections the latest statement wins, then the
     highest id, then the greatest values. ``subject`` is the id that the winner corrects or else its
     own, and ``entries`` counts all that speak of it. They are reduced where they are read.
+
+    Only a correction can win and yet be replaced, so corrections are settled among themselves
+    first. All other entries are then shuffled once.
     """
-    entry_id = F.col("entry_id")
-    precedence = present("corrects").alias("corrected"), "as_of", F.length(entry_id).alias("digits")
-    winners = (
-        entries.groupBy(*BANK_ACCOUNT, F.coalesce("corrects", entry_id).alias("subject"))
-        .agg(
-            F.max(F.struct(*precedence, entry_id, "removed", *FIELDS)).alias("winner"),
-            F.count("*").alias("entries"),
+    entry_id, winner, subject = F.col("entry_id"), F.col("winner"), [*BANK_ACCOUNT, "subject"]
+
+    def reduced(rivals: DataFrame) -> DataFrame:
+        return rivals.groupBy(*subject).agg(
+            F.max(winner).alias("winner"), F.sum("entries").alias("entries")
         )
-        .select(*BANK_ACCOUNT, "subject", "winner.*", "entries")
-        .where(~F.col("removed"))
+
+    precedence = present("corrects").alias("corrected"), "as_of", F.length(entry_id).alias("digits")
+    claims = entries.select(
+        *BANK_ACCOUNT,
+        F.coalesce("corrects", entry_id).alias("subject"),
+        F.struct(*precedence, entry_id, "removed", *FIELDS).alias("winner"),
+        F.lit(1).alias("entries"),
     )
     replaced = entries.where(F.col("corrects") != entry_id).select(
-        *BANK_ACCOUNT, F.col("corrects").alias("entry_id")
+        *BANK_ACCOUNT, F.col("corrects").alias("entry_id"), F.lit(True).alias("replaced")
+    )
+    latest = reduced(claims.where(winner["corrected"])).withColumn("entry_id", winner["entry_id"])
+    corrections = (
+        attach(latest, replaced.distinct(), [*BANK_ACCOUNT, "entry_id"])
+        .withColumn("winner", winner.withField("removed", winner["removed"] | present("replaced")))
+        .select(*claims.columns)
     )
-    return attach(winners, replaced.distinct(), replaced.columns, "left_anti").select(
-        *BANK_ACCOUNT, "subject", "entry_id", *FIELDS, "corrected", "entries"
+    return (
+        reduced(claims.where(~winner["corrected"]).unionByName(corrections))
+        .select(*subject, "winner.*", "entries")
+        .where(~F.col("removed"))
+        .select(*subject, "entry_id", *FIELDS, "corrected", "entries")
     )
 
 
@@ -75,7 +90,7 @@ def as_entries(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         "entry_id": txn_id,
         "removed": F.lit(False),
     })
-    corrections = updates.dropDuplicates(["update_id"]).withColumns({
+    corrections = stored(updates.dropDuplicates(["update_id"])).withColumns({
         "file_id": in_file("corrections", "update_id"),
         "as_of": F.col("changed_at"),
         "entry_id": F.concat(F.lit("C"), "update_id"),
@@ -105,7 +120,7 @@ def exchange_downloads(ledger: DataFrame, updates: DataFrame, output_dir: str) -
     is_dated = F.year("txn_date").between(1, 9999)
     fits = F.col("removed") | (present("txn_date", "amount") & is_dated)
     write_dataset(entries.where(~fits), f"{output_dir}/withheld")
-    sent, folder = stored(entries.where(fits)), fresh_folder(output_dir, "downloads")
+    sent, folder = entries.where(fits), fresh_folder(output_dir, "downloads")
     write_downloads(sent, folder)
 
     received, standing = import_downloads(ledger.sparkSession, folder, output_dir)

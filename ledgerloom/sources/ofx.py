@@ -9,8 +9,12 @@ can take it. The text is cut at every ``<STMTTRN>`` instead, which any number of
 one file. Each *entry* then takes its account from the last heading before it, handed on by splits.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +83,9 @@ def read_downloads(spark: SparkSession, folder: str) -> Downloads:
         F.monotonically_increasing_id().alias("position"),
         decoded(F.col("value")).alias("text"),
     )
-    files, pieces = stored_together(list_files(spark, folder), _parsed(text))
+    files, pieces = stored_together(list_files(spark, folder), _carried_in_splits(_parsed(text)))
     refused = stored(_faults(files, pieces))
-    entries = _under_headings(attach(pieces, refused, FILE, "left_anti")).where("is_entry")
+    entries = _under_headings(attach(pieces, refused, FILE, "left_anti"))
     problem = (
         F.when(F.isnull("heading.account"), "no_account")
         .when(F.isnull("entry_id"), "no_id")
@@ -221,13 +225,41 @@ def _faults(files: DataFrame, pieces: DataFrame) -> DataFrame:
     return union_all([files, pieces]).groupBy(*FILE).agg(reason).where(present("reason"))
 
 
+def _carried_in_splits(pieces: DataFrame) -> DataFrame:
+    """Add ``carried``, the last heading before each piece in its split, to pieces as scanned.
+
+    One task reads a split from start to end, so this needs neither a shuffle nor a sort.
+    """
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            is_heading = np.array(batch["heading"].is_valid())
+            headings = pa.concat_batches(
+                [*held, batch.select([*_SPLIT, "heading"]).filter(pa.array(is_heading))]
+            )
+            latest = np.cumsum(is_heading) - is_heading + len(held) - 1
+            before = headings.take(pa.array(latest, mask=latest < 0))
+            is_own = pc.and_(*(pc.equal(before[name], batch[name]) for name in _SPLIT))
+            own = pc.if_else(is_own, pa.array(latest), None)
+            yield batch.append_column("carried", headings["heading"].take(own))
+            held = [headings.slice(len(headings) - 1)] if len(headings) else []
+
+    return pieces.mapInArrow(carry, pieces.withColumn("carried", F.col("heading")).schema)
+
+
 def _under_headings(pieces: DataFrame) -> DataFrame:
-    """Give each piece the last ``heading`` before it in its file, in place of its own."""
+    """The entries, each with the last ``heading`` before it in its file in place of its own.
+
+    Only those that precede all headings of their split are joined to what earlier splits hand on.
+    """
     last_of_split = F.max_by("heading", F.when(present("heading"), F.col("position")))
     from_earlier = F.last(last_of_split, ignorenulls=True).over(before_row(FILE, ["split"]))
-    from_own = F.last("heading", ignorenulls=True).over(before_row(_SPLIT, ["position"]))
-    return (
-        pieces.withColumn("heading", from_own)
-        .join(pieces.groupBy(*_SPLIT).agg(from_earlier.alias("handed_on")), _SPLIT)
-        .withColumn("heading", F.coalesce("heading", "handed_on"))
+    entries = pieces.where("is_entry").drop("heading").withColumnRenamed("carried", "heading")
+    waiting = entries.where(F.isnull("heading")).drop("heading")
+    handed_on = (
+        union_all([pieces.where(present("heading")), waiting.select(*_SPLIT).distinct()])
+        .groupBy(*_SPLIT)
+        .agg(from_earlier.alias("heading"))
     )
+    return entries.where(present("heading")).unionByName(attach(waiting, stored(handed_on), _SPLIT))
