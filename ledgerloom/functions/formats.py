@@ -1,10 +1,29 @@
 """Values as a reader of a report expects to see them."""
 
+import re
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_AVAILABLE = "n/a"
 
+_PLAIN_WORDS = r"\A[!-~]++(?: [!-~]++)*+\z"
+
+
+def filled(template: str, *values: Column) -> Column:
+    """``format_string`` for ``%s``, ``%d`` and ``%.1f``, which may be numbered as in ``%2$s``.
+
+    The template is taken apart here, once, where Java's formatter would do so for every row.
+    """
+    opening, *rest = re.split(r"%(?:(\d+)\$)?([sd]|\.1f)", template)
+    pieces, in_turn = [F.lit(opening)], count()
+    for number, kind, text in zip(rest[::3], rest[1::3], rest[2::3]):
+        value = values[int(number) - 1 if number else next(in_turn)]
+        shown = F.format_string("%.1f", value) if kind == ".1f" else value.cast("string")
+        pieces += [F.coalesce(shown, F.lit("null")), F.lit(text)]
+    return F.concat(*pieces)
+
 
 def money(amount: Column) -> Column:
     """``$1,234.56`` or ``-$5.00``; ``n/a`` for null."""
@@ -38,7 +57,9 @@ def long_month(day: Column) -> Column:
 def one_line(text: Column) -> Column:
     """The text with each run of white space or control characters as one space, or ``(blank)``."""
     flat = F.trim(F.regexp_replace(text, r"[\p{IsWhite_Space}\p{Cc}\x{FFFE}\x{FFFF}]++", " "))
-    return F.regexp_replace(flat, r"\A\z", "(blank)")
+    return F.when(text.rlike(_PLAIN_WORDS), text).otherwise(
+        F.regexp_replace(flat, r"\A\z", "(blank)")
+    )
 
 
 def markdown_text(text: Column) -> Column:

@@ -7,7 +7,7 @@ is the largest amount of a chart. A picture is the text of a chart, then any bar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.formats import NOT_AVAILABLE, money, xml_text
+from ledgerloom.functions.formats import NOT_AVAILABLE, filled, money, xml_text
 
 END = "</svg>"
 
@@ -24,7 +24,7 @@ def _picture(title: Column, height: Column, content: Column) -> Column:
         f'<rect width="{_WIDTH}" height="%1$d" fill="{_PAPER}"/>'
         f'<text x="{_MARGIN}" y="28" font-size="16" font-weight="bold">%2$s</text>%3$s'
     )
-    return F.format_string(template, height + _TOP + _MARGIN, title, content)
+    return filled(template, height + _TOP + _MARGIN, title, content)
 
 
 def _scaled(point: Column, peak: Column, span: int) -> Column:
@@ -54,7 +54,7 @@ def bar(point: Column, peak: Column) -> Column:
         f'<rect x="{_BAR_START}" width="%4$.1f" height="18" fill="{_MARK}"/>'
         f'<text x="{_BAR_START + 6}" dx="%4$.1f" y="13">%3$s</text></g>'
     )
-    return F.format_string(
+    return filled(
         template,
         (point["place"].cast("bigint") - 1) * _BAR_PITCH + _TOP,
         _label(point),
@@ -71,7 +71,7 @@ def line_chart(title: Column, points: Column, peak: Column) -> Column:
     def for_each_point(template: str) -> Column:
         pieces = F.transform(
             points,
-            lambda point, index: F.format_string(
+            lambda point, index: filled(
                 template,
                 index * pitch + _PLOT_LEFT,
                 floor - _scaled(point, peak, _PLOT_HEIGHT),
@@ -81,7 +81,7 @@ def line_chart(title: Column, points: Column, peak: Column) -> Column:
         )
         return F.array_join(pieces, " ")
 
-    content = F.format_string(
+    content = filled(
         f'<path d="M{_PLOT_LEFT} {_TOP}H{right}M{_PLOT_LEFT} {floor}H{right}" stroke="{_RULE}"/>'
         f'<g text-anchor="end"><text x="{_PLOT_LEFT - 10}" y="{_TOP + 4}">%s</text>'
         f'<text x="{_PLOT_LEFT - 10}" y="{floor + 4}">$0</text></g>'

@@ -57,10 +57,10 @@ def _finding_text() -> Column:
 
     def item(title: Column, value: Column, note: Column | None = None) -> Column:
         if note is None:
-            return F.format_string("- **%s**: %s", title, value)
-        return F.format_string("- **%s**: %s (%s)", title, value, note)
+            return formats.filled("- **%s**: %s", title, value)
+        return formats.filled("- **%s**: %s (%s)", title, value, note)
 
-    outlier_count = F.format_string(
+    outlier_count = formats.filled(
         "Found **%s**.\n", formats.counted(tally, "unusual transaction")
     )
     outlier_details = F.concat_ws(
@@ -71,7 +71,7 @@ def _finding_text() -> Column:
             first_match((label == key, title) for key, title in _STATISTIC_TITLES.items()),
             F.when(label == "transactions", F.format_number(figure, 0)).otherwise(amount),
         ),
-        "trend": F.format_string(
+        "trend": formats.filled(
             "- **Trend**: %s\n- **Change**: %s over %s",
             label, percent, formats.counted(tally, "month"),
         ),

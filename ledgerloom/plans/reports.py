@@ -13,7 +13,7 @@ from ledgerloom.operators.validation import validate_ledger
 from ledgerloom.schemas import ACCOUNT, Keys
 from ledgerloom.sources.named_files import write_named_files
 from ledgerloom.sources.tables import Written, write_dataset
-from ledgerloom.workspace import fresh_folder, side_by_side
+from ledgerloom.workspace import fresh_folder, side_by_side, stored
 
 REPORT_NAME = "report.md"
 
@@ -49,7 +49,7 @@ def write_documents(found: DataFrame, points: DataFrame, keys: Keys, output_dir:
         return lines.select(*keys, F.concat_ws("/", *keys, name).alias("path"), "position", "text")
 
     folder = fresh_folder(f"{output_dir}/reports", f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
-    reports = as_file(report_lines(found, keys), F.lit(REPORT_NAME))
+    reports = as_file(stored(report_lines(found, keys)), F.lit(REPORT_NAME))
     ledgers = found.select(*keys).distinct()
     images = as_file(chart_lines(ledgers, points, keys), F.concat("chart", F.lit(".svg")))
     write_named_files(reports.unionByName(images), folder)
