@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ledger import name_core
 from ledgerloom.functions.logic import first_match
 from ledgerloom.learning.logistic import fit_logistic
+from ledgerloom.operators.sieve import may_be_among
 from ledgerloom.schemas import ACCOUNT, FIELDS
 from ledgerloom.skew import attach, before_row, union_all
+from ledgerloom.workspace import stored
 
 # The fields that a block's rows share, and the one in which the nearest of them are sought.
 BLOCKINGS = (
@@ -47,13 +49,12 @@ def candidate_pairs(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each ``update_id`` the ledger rows worth comparing: ``txn_id``, ``row`` and ``levels``.
 
     A version has three per blocking at most. Of rows with equal fields the lowest id stands for
-    all.
+    all. The ledger is sifted where it is read, so rows that no version seeks are seldom shuffled.
     """
     slot = ["block", "position"]
     sought = versions.select("update_id", _slots())
-    held = attach(
-        ledger.select("txn_id", _slots()), sought.select("block").distinct(), ["block"], "left_semi"
-    )
+    near = ledger.select("txn_id", _slots()).where(may_be_among(sought, "block"))
+    held = attach(near, sought.select("block").distinct(), ["block"], "left_semi")
     below, above = (
         F.last("txn_id", ignorenulls=True).over(before_row(["block"], [order]))
         for order in (F.asc("position"), F.desc("position"))
@@ -67,10 +68,12 @@ def candidate_pairs(versions: DataFrame, ledger: DataFrame) -> DataFrame:
         .select(*slot, "nearest")
     )
     pairs = attach(sought, nearest, slot).select("update_id", F.explode("nearest").alias("txn_id"))
+    pairs = stored(pairs.distinct())
+    rows = ledger.where(may_be_among(pairs, "txn_id"))
     return (
-        pairs.distinct()
+        pairs
         .join(versions.select("update_id", *ACCOUNT, transaction().alias("version")), "update_id")
-        .join(ledger.select("txn_id", *ACCOUNT, transaction().alias("row")), ["txn_id", *ACCOUNT])
+        .join(rows.select("txn_id", *ACCOUNT, transaction().alias("row")), ["txn_id", *ACCOUNT])
         .select("update_id", "txn_id", "row", _levels(F.col("version"), F.col("row")))
     )
 

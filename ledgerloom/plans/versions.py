@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import moment
 from ledgerloom.functions.logic import present
 from ledgerloom.learning.record_linkage import best_links, candidate_pairs, fit_weights, transaction
+from ledgerloom.operators.sieve import may_be_among
 from ledgerloom.schemas import ACCOUNT, FIELDS
 from ledgerloom.skew import ranked, union_all
 from ledgerloom.sources.tables import write_dataset
@@ -38,10 +39,11 @@ def link_versions(
     ``model/``, and with the reloaded weights ``links/``, ``quality/`` and the merged ``ledger/``.
     """
     versions = stored(updates.where(~F.col("removed")).dropDuplicates(["update_id"]))
+    named = ledger.where(may_be_among(versions, "txn_id"))
     pairs, truths = stored_together(
         candidate_pairs(versions, ledger),
         versions.select("update_id", "txn_id")
-        .join(ledger.select("txn_id", transaction().alias("true_row")), "txn_id", "left")
+        .join(named.select("txn_id", transaction().alias("true_row")), "txn_id", "left")
         .drop("txn_id"),
     )
     is_history = F.col("changed_at") < moment(cutoff)
@@ -77,8 +79,10 @@ def merge_versions(ledger: DataFrame, links: DataFrame) -> DataFrame:
     versions = links.withColumnRenamed("linked_txn_id", "txn_id")
     newest_first = [F.desc("changed_at"), F.desc("update_id")]
     latest = ranked(versions.where(present("txn_id")), ["txn_id"], newest_first, k=1)
+    in_doubt = may_be_among(versions, "txn_id")
+    cleared = ledger.where(in_doubt).join(latest, "txn_id", "left_anti")
     by_origin = {
-        "kept": ledger.join(latest, "txn_id", "left_anti"),
+        "kept": ledger.where(~in_doubt).unionByName(cleared),
         "updated": latest,
         "inserted": versions.where(F.isnull("txn_id")),
     }
