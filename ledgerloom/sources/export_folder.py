@@ -33,6 +33,7 @@ from ledgerloom.workspace import stored, stored_together
 MAX_FILES_PER_BATCH = 10_000
 LINES_PER_VOLUME = 100_000
 SUBFOLDERS = 256
+_SCAN_TASKS_PER_CORE = 4
 _VOLUMES = "_volumes"
 _BYTES_PER_VOLUME_BITS = 40
 _LINE = ("file_id", "band", "line_no", "line_text", "ending", "doubtful")
@@ -129,6 +130,7 @@ def open_export_folder(spark: SparkSession, folder: str, dialect: Dialect = Dial
     A file that fails is read a second time before it is refused. If more than
     ``MAX_FILES_PER_BATCH`` fail, the storage is taken to be at fault and ``FolderError`` is raised.
     """
+    list_in_few_tasks(spark)
     text = _located(spark.read.options(**_READ_OPTIONS).text(folder), folder)
     continued = [""] if is_folder(spark, f"{folder}/{_VOLUMES}") else []
     return _exports(_scan(list_files(spark, folder), text, folder, continued), folder, dialect)
@@ -220,6 +222,17 @@ def _ordered(located: DataFrame) -> DataFrame:
     )
 
 
+def _in_few_tasks(text: DataFrame) -> DataFrame:
+    """Let a task read many small files in turn.
+
+    Spark counts each file as 4 MB at least, so a task would otherwise get a few dozen exports, and
+    leave a tiny Parquet file that every later pass has to open.
+    """
+    spark = text.sparkSession
+    for_cores = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return text.coalesce(max(for_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _scan(files: DataFrame, text: DataFrame, folder: str, continued: list[str]) -> Exports:
     """Read the text once into a table, and keep the lines of the files that came out whole."""
     spark, volumes = files.sparkSession, f"{folder}/{_VOLUMES}"
@@ -231,7 +244,7 @@ def _scan(files: DataFrame, text: DataFrame, folder: str, continued: list[str])
         }
         parts = parts.unionByName(list_files(spark, volumes, continued).withColumns(of_export))
         text = text.unionByName(_named_texts(spark, volumes, continued).withColumns(of_export))
-    parts, lines = stored_together(parts, _ordered(text))
+    parts, lines = stored_together(parts, _ordered(_in_few_tasks(text)))
 
     read = lines.groupBy(*parts.columns, "size").agg(F.sum("bytes").alias("bytes"))
     path = F.when(volume > 0, F.concat_ws("/", F.lit(_VOLUMES), *parts.columns))
