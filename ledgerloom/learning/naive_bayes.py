@@ -14,6 +14,9 @@ SMOOTHING = 0.1
 # A token that was seen with more labels than this is broad, and the others are narrow.
 NARROW_LABELS = 16
 
+# Pairs of a token set and a label compress so well that their bytes say little about their number.
+CANDIDATES_PER_TASK = 250_000
+
 
 def naive_bayes(examples: DataFrame, unseen: DataFrame, model_dir: str) -> DataFrame:
     """Save the counts of ``examples`` and score ``unseen`` by joining it to the saved tables.
@@ -45,10 +48,13 @@ def _likeliest(token_sets: DataFrame, counts: DataFrame, labels: DataFrame) -> D
     with the same number of known tokens and the same broad ones form a *family*, and differ only
     on the few labels of their narrow tokens. All other labels are therefore weighed once per
     family, and reach a set as one row: the best of them, with the odds of all.
+
+    The sets are dealt to as many tasks as their candidate labels need.
     """
     weight = F.log1p(F.col("count") / SMOOTHING).cast("decimal(20,12)").alias("weight")
     weights, family = counts.select("token", "label", weight), ["broad", "known"]
     sets = stored(_by_breadth(token_sets, counts))
+    tasks = _tasks_for(sets, labels)
     vocabulary = counts.agg(F.count_distinct("token")).scalar()
 
     def scored(evidence: DataFrame) -> DataFrame:
@@ -58,14 +64,18 @@ def _likeliest(token_sets: DataFrame, counts: DataFrame, labels: DataFrame) -> D
 
     families = sets.select(*family).distinct()
     shared = _best_and_odds(scored(_broad_evidence(families, weights)), family)
-    entries = union_all([scored(_narrow_evidence(sets, weights)), attach(sets, shared, family)])
-    verdicts = _best_and_odds(entries.where(present("score")), ["set_id"]).join(sets, "set_id")
+    own = scored(_narrow_evidence(sets, weights, tasks))
+    entries = union_all([own, attach(sets, shared, family)]).where(present("score"))
+    verdicts = _best_and_odds(entries.repartition(tasks, "set_id"), ["set_id"]).join(sets, "set_id")
     confidence = F.least(1 / F.col("odds"), F.lit(1.0)).alias("confidence")
     return verdicts.select("tokens", F.col("label").alias("predicted"), confidence)
 
 
 def _by_breadth(token_sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each set's ``broad`` and ``narrow`` tokens, and how many are ``known`` in all."""
+    """Each set's ``broad`` and ``narrow`` tokens, and how many are ``known`` in all.
+
+    ``reach`` is the sum of the narrow tokens' numbers of labels.
+    """
 
     def tokens_where(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("token"))))
@@ -78,6 +88,7 @@ def _by_breadth(token_sets: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(
             tokens_where(is_broad).alias("broad"),
             tokens_where(~is_broad).alias("narrow"),
+            F.sum(F.when(~is_broad, F.col("count")).otherwise(0)).alias("reach"),
         )
         .withColumns({
             "known": F.size(F.array_union("broad", "narrow")),
@@ -86,6 +97,13 @@ def _by_breadth(token_sets: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _tasks_for(sets: DataFrame, labels: DataFrame) -> int:
+    """How many tasks share the sets' candidates, each of which counts once per broad token."""
+    candidates = F.least("reach", F.lit(labels.count())) * F.greatest(F.size("broad"), F.lit(1))
+    rows = sets.agg(F.sum(candidates + 1)).first()[0] or 0
+    return max(rows // CANDIDATES_PER_TASK + 1, sets.sparkSession.sparkContext.defaultParallelism)
+
+
 def _broad_evidence(families: DataFrame, weights: DataFrame) -> DataFrame:
     return (
         families.withColumn("token", F.explode("broad"))
@@ -95,22 +113,42 @@ def _broad_evidence(families: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _narrow_evidence(sets: DataFrame, weights: DataFrame) -> DataFrame:
-    """All evidence for the labels of narrow tokens; ``odds`` leaves out what the family counts."""
-    candidate = ["set_id", "known", "label"]
+def _narrow_evidence(sets: DataFrame, weights: DataFrame, tasks: int) -> DataFrame:
+    """All evidence for the labels of narrow tokens; ``odds`` leaves out what the family counts.
+
+    Sets without a broad token stay out of the second join, where all would meet by their label.
+    """
+    candidate, has_broad = ["set_id", "known", "label"], F.size("broad") > 0
     narrow, broad = F.col("narrow_evidence"), F.sum("weight")
+    tokens = weights.groupBy("token").count().where(F.col("count") <= NARROW_LABELS)
+    by_token = stored(
+        attach(weights, tokens, ["token"], "left_semi")
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("label", "weight")).alias("weights"))
+    )
+
+    def candidates(some: DataFrame) -> DataFrame:
+        return (
+            some.withColumn("token", F.explode("narrow"))
+            .join(by_token, "token")
+            .repartition(tasks, "set_id")
+            .select("set_id", "known", "broad", F.inline("weights"))
+            .groupBy(*candidate, "broad")
+            .agg(F.sum("weight").alias("narrow_evidence"))
+        )
+
+    plain = candidates(sets.where(~has_broad)).withColumns({"evidence": narrow, "odds": F.lit(1.0)})
     return (
-        sets.withColumn("token", F.explode("narrow"))
-        .join(weights, "token")
-        .groupBy(*candidate, "broad")
-        .agg(F.sum("weight").alias("narrow_evidence"))
-        .withColumn("token", F.explode_outer("broad"))
+        candidates(sets.where(has_broad))
+        .withColumn("token", F.explode("broad"))
         .join(weights, ["token", "label"], "left")
+        .repartition(tasks, "set_id")
         .groupBy(*candidate, narrow)
         .agg(
             (narrow + F.coalesce(broad, F.lit(0))).alias("evidence"),
             F.when(broad.isNull(), 1.0).otherwise(-F.expm1(-narrow)).alias("odds"),
         )
+        .unionByName(plain.drop("broad"))
     )
 
 

@@ -55,3 +55,22 @@ def test_a_token_of_every_label_does_not_multiply_the_rows(spark, tmp_path, monk
     )
     assert bayes.naive_bayes(rows, rows, str(tmp_path)).where("predicted = label").count() == 6_000
     assert sum(weighed) == 1_500 + 2 * 6_000
+
+
+def test_more_candidates_get_more_tasks(spark, tmp_path, monkeypatch):
+    largest, best_and_odds = [], bayes._best_and_odds
+
+    def counted(entries, keys):
+        if keys == ["set_id"]:
+            by_task = entries.groupBy(F.spark_partition_id()).count()
+            largest.append(by_task.agg(F.max("count")).first()[0])
+        return best_and_odds(entries, keys)
+
+    monkeypatch.setattr(bayes, "_best_and_odds", counted)
+    monkeypatch.setattr(bayes, "CANDIDATES_PER_TASK", 1_000)
+    rows = spark.range(2_000).select(
+        F.array(F.col("id").cast("string"), F.lit("size=3")).alias("tokens"),
+        (F.col("id") % 10).cast("string").alias("label"),
+    )
+    assert bayes.naive_bayes(rows, rows, str(tmp_path)).where("predicted = label").count() == 2_000
+    assert largest[0] < 1_500
