@@ -4,57 +4,85 @@ A rule (``rule_id``, ``rule_label``, ``keywords``) matches a row if one of its k
 literally and as written, occurs in the lower-cased description. The lowest matching id wins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ledger import category_label, leader
 from ledgerloom.functions.logic import present
 from ledgerloom.functions.text import letter_runs, title_case
+from ledgerloom.operators.sieve import may_be_among
 from ledgerloom.skew import attach
 from ledgerloom.workspace import stored
 
 _ANCHOR_LENGTH = 6
+_DIGEST_LENGTH = 64
 
 
 def with_matching_rules(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``rule_ids``: the ids of all rules that match the row, lowest first.
 
-    Each place in each different description is looked up once, by a ``head`` as long as the
-    shortest keyword. Only where keywords begin like that are their longer anchors cut out and
-    joined to them. So no text is tried against all rules, and no rule set is too large.
+    Each different description is searched once for places where a keyword may start. Only those
+    are joined to the keywords, by a hash of their first characters, and then compared in full.
+    So no text is tried against all rules, and no rule set is too large.
     """
-    keywords = (
+    keywords = stored(
         rules.where(present("rule_label"))
         .select("rule_id", F.explode("keywords").alias("keyword"))
         .where(present("keyword"))
+        .withColumn("opening", F.substring("keyword", 1, _ANCHOR_LENGTH).cast("binary"))
+        .withColumns({"keyword": F.col("keyword").cast("binary"), "anchor": F.xxhash64("opening")})
     )
-    anchor, length = F.substring("keyword", 1, _ANCHOR_LENGTH).cast("binary"), F.length("anchor")
-    anchored = keywords.withColumn("anchor", anchor)
-    head_length = anchored.agg(F.coalesce(F.min(F.when(length > 0, length)), F.lit(1))).scalar()
-    head = F.substr("anchor", F.lit(1), head_length)
-    heads = stored(anchored.select(head.alias("head"), length.alias("length")).distinct())
-    rows = ledger.withColumn("_text", F.lower("description"))
-    # Places count bytes, which are found without walking the text. The one after the last has an
-    # empty head, and so finds the empty keywords.
-    starts = F.sequence(F.lit(1), F.length("bytes") + 1)
+    text = F.lower("description")
+    texts = ledger.where(present("description")).select(text.alias("text")).distinct()
     matched = (
-        rows.select("_text")
-        .where(present("_text"))
-        .distinct()
-        .withColumn("bytes", F.col("_text").cast("binary"))
-        .withColumn("start", F.explode(starts))
-        .withColumn("head", F.substr("bytes", "start", head_length))
-        .join(heads, "head")
-        .select("_text", F.substr("bytes", "start", "length").alias("anchor"))
-        .join(anchored, "anchor")
-        .where(F.col("_text").contains(F.col("keyword")))
-        .groupBy("_text")
+        _likely_places(texts, keywords)
+        .join(keywords, "anchor")
+        .where(F.startswith("ahead", "keyword"))
+        .groupBy("_text_key")
         .agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"))
     )
     return (
-        attach(rows, matched, ["_text"])
+        attach(ledger.withColumn("_text_key", _text_key(text)), matched, ["_text_key"])
         .withColumn("rule_ids", F.coalesce("rule_ids", F.array()))
-        .drop("_text")
+        .drop("_text_key")
+    )
+
+
+def _text_key(text: Column) -> Column:
+    """The text if it is shorter than a digest, and else its digest."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def _likely_places(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Every place at which a text has the ``opening`` of a keyword, and a few others.
+
+    A place is sifted by its ``head``, which is as long as the shortest opening, and then by an
+    ``anchor`` for each length that openings have. Neither takes a join. In place of the text, the
+    rest carry its key and as many bytes ``ahead`` as the longest keyword has, so that a shuffle of
+    them grows with the length of a text and not with its square.
+    """
+    sizes = keywords.agg(F.collect_set(F.length("opening")), F.max(F.length("keyword"))).first()
+    lengths, longest = sorted(set(sizes[0]) - {0}) or [1], sizes[1] or 0
+
+    def piece(length: int) -> Column:
+        return F.substr("bytes", "start", F.lit(length))
+
+    def hashes(of_lengths: list[int]) -> Column:
+        # A filter reads an exploded value, whereas it would compute a plain one anew at each use.
+        return F.explode(F.array(*(F.xxhash64(piece(length)) for length in of_lengths)))
+
+    heads = keywords.select(F.xxhash64(F.substring("opening", 1, lengths[0])).alias("head"))
+    # Places count bytes, which are found without walking the text. The one after the last has an
+    # empty head, and so finds the empty keywords.
+    starts, text = F.sequence(F.lit(1), F.length("bytes") + 1), F.col("text")
+    return (
+        texts.select(_text_key(text).alias("_text_key"), text.cast("binary").alias("bytes"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("head", hashes(lengths[:1]))
+        .where(may_be_among(heads, "head"))
+        .withColumn("anchor", hashes(lengths))
+        .where(may_be_among(keywords, "anchor"))
+        .select("_text_key", "anchor", piece(longest).alias("ahead"))
     )
 
 

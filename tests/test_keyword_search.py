@@ -1,11 +1,13 @@
 """Keywords of any length are found without cutting every text into pieces of every length."""
 
+from hashlib import sha256
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from ledgerloom.operators import keyword_rules
-from tests.builders import ledger_of, table_of
+from ledgerloom.operators import keyword_rules, sieve
+from tests.builders import ledger_of, rows_of, table_of
 
 
 def rules_of(spark, keywords):
@@ -25,3 +27,38 @@ def test_matches_equal_a_plain_search(spark, capsys, lengths):
     )
     matched.explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def shuffled_so_far(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("words", [50, 200])
+def test_a_long_text_is_not_shuffled_once_per_place(spark, settings, words):
+    random = Random(5)
+    texts = [
+        " coffee ".join("".join(random.choices(ascii_lowercase, k=22)) for _ in range(words))
+        for _ in range(4)
+    ]
+    ledger = ledger_of(spark, [{"description": text} for text in texts])
+    rules = rules_of(spark, ["coffee", " cof", "coffeehouse"])
+    before = shuffled_so_far(spark)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        coverage = rows_of(keyword_rules.keyword_rule_coverage(ledger, rules))
+    assert coverage == [(0, 4, 4, None), (1, 4, 0, 0), (2, 0, 0, None)]
+    assert 0 < shuffled_so_far(spark) - before < 10 * sum(map(len, texts))
+
+
+def test_long_texts_and_a_full_sieve_leave_matches_exact(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 1)
+    stem = "standing order " * 9
+    texts = [stem + "rent", stem + "gas", *(stem[:length] for length in range(60, 68))]
+    texts.append(sha256(texts[0].encode()).hexdigest())
+    keywords = ["rent", stem + "g", stem[:64], stem + "rents", *map(str, range(200))]
+    ledger = ledger_of(spark, [{"description": text} for text in texts])
+    matched = keyword_rules.with_matching_rules(ledger, rules_of(spark, keywords))
+    assert rows_of(matched, "description", "rule_ids") == sorted(
+        (text, [n for n, keyword in enumerate(keywords) if keyword in text]) for text in texts
+    )
